@@ -1,0 +1,132 @@
+"""The shape of typed mirrors: which relations feed which table, and with what columns and types."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.columns import SOURCE_TABLE, TABLE
+from wakeline.functions.cells import DATE, NUMERIC, TIMESTAMP, TIMESTAMPTZ, value_type
+from wakeline.functions.json_text import JSON_NULL, string_value
+from wakeline.functions.times import server_time
+from wakeline.operators.messages import NEW
+from wakeline.plans.grouping import aggregate, last_per
+
+RELATION = ("source_id", "rel_id")
+
+SHAPE = (*RELATION, *TABLE, "columns")
+"""One definition of one relation. A catalog has a row per shape, with the position where it was `last_used`."""
+
+MIRROR_KEY = ("_source_id", "_rel_id", "_key")
+_BOOKKEEPING_SCHEMA = "_source_id STRING, _rel_id BIGINT, _key STRING, _lsn BIGINT, _unconverted MAP<STRING, STRING>"
+_RESERVED_NAMES = (*MIRROR_KEY, "_lsn", "_unconverted", "_gone", "_removed", "_hash", "_chosen", "batch_id")
+
+
+def typed_columns() -> Column:
+    """The name and mirror type of each column of an envelope's relation."""
+
+    def typed(column: Column) -> Column:
+        type_oid, modifier = column["type_oid"], column["type_mod"].cast("long") - 4
+        precision, scale = F.shiftright(modifier, 16), modifier.bitwiseAND(0xFFFF)
+        fits_decimal = (type_oid == NUMERIC) & precision.between(1, 38) & (scale <= precision)
+        mirror_type = (
+            F.when(fits_decimal, F.format_string("decimal(%d,%d)", precision, scale))
+            .when(type_oid == DATE, "date")
+            .when(type_oid == TIMESTAMP, "timestamp_ntz")
+            .when(type_oid == TIMESTAMPTZ, "timestamp_ltz")
+            .otherwise(value_type(type_oid))
+        )
+        return F.struct(column["name"].alias("name"), mirror_type.alias("type"))
+
+    return F.transform("relation.columns", typed)
+
+
+def row_identity(image: str) -> Column:
+    """What tells a row from the others: its `id`, else a digest of the columns that the server flags as its identity.
+
+    A table with neither can only be inserted into, and its rows are told apart by where they arrived.
+    """
+    value = "if(substr(kinds, at + 1, 1) = 'u', old_values[at], values[at])" if image == NEW else "old_values[at]"
+    flagged = f"array_join(transform(relation.columns, (col, at) -> if(col.is_key, {value}, NULL)), ',')"
+    digest = f"sha2(nullif({flagged}, ''), 256)"
+    return F.expr(f"coalesce(row_key, {digest}, seq || '/' || msg_idx)" if image == NEW else f"coalesce(old_key, {digest})")
+
+
+def live_relations(catalog: DataFrame) -> DataFrame:
+    """The relation that now stands behind each table of each source, with the table's fleet-wide `layout`.
+
+    A renamed relation counts under its latest name. Of relations with one name, the one used last has
+    replaced the others. A column is in the layout while any source has it, as a string if they disagree
+    on its type. `visible_after` gives, per column, the position up to which rows lack a value for it.
+    """
+    live = last_per(last_per(catalog, RELATION, ["last_used"]), SOURCE_TABLE, ["last_used"])
+    columns = live.selectExpr(*RELATION, *TABLE, "inline_outer(columns)")
+    types = aggregate(columns, [*TABLE, "name"], type="if(min(type) = max(type), min(type), 'string')")
+    layouts = aggregate(types, TABLE, layout="sort_array(collect_list(struct(name, type)) FILTER (WHERE name IS NOT NULL))")
+
+    absences = aggregate(
+        columns.join(catalog.select(*RELATION, "columns", "last_used"), list(RELATION)),
+        [*RELATION, *TABLE, "name"],
+        absent_until="max(last_used) FILTER (WHERE NOT array_contains(columns.name, name))",
+    )
+    since = "sort_array(collect_list(struct(name, absent_until)) FILTER (WHERE name IS NOT NULL))"
+    return aggregate(absences, [*RELATION, *TABLE], visible_after=since).join(layouts, list(TABLE))
+
+
+def visible_members() -> Column:
+    """A row's `members` without those of columns that were dropped since it was written, even if they came back."""
+    still_there = "col -> col.name = name AND (col.absent_until IS NULL OR struct(seq, msg_idx) > col.absent_until)"
+    return F.expr(f"map_filter(members, (name, value) -> value != '{JSON_NULL}' AND exists(visible_after, {still_there}))")
+
+
+class MirrorLayout:
+    """The columns of one mirror. Names that Spark could not tell apart get underscores appended."""
+
+    def __init__(self, layout: Sequence[tuple[str, str]]) -> None:
+        taken = set(_RESERVED_NAMES)
+        self._columns: dict[str, tuple[str, str]] = {}
+        for member, mirror_type in layout:
+            name = member.replace("`", "_")
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            self._columns[name] = (member, mirror_type)
+
+    @property
+    def names(self) -> list[str]:
+        """The quoted names of the table's own columns."""
+        return [f"`{name}`" for name in self._columns]
+
+    @property
+    def description(self) -> str:
+        """The table's own columns and their types, for people."""
+        return ", ".join(f"{name} {mirror_type}" for name, (_, mirror_type) in self._columns.items())
+
+    @property
+    def schema(self) -> str:
+        """The DDL of the stored table. JSON is kept as canonical text."""
+        own = [f"`{name}` {'string' if kind == 'json' else kind}" for name, (_, kind) in self._columns.items()]
+        return ", ".join([_BOOKKEEPING_SCHEMA, *own])
+
+    def convert(self, rows: DataFrame) -> DataFrame:
+        """Spread `members` over typed columns. What a type cannot hold, like `NaN`, is kept in `_unconverted`."""
+        typed = [_typed_value(F.col("members")[member], kind).alias(name) for name, (member, kind) in self._columns.items()]
+        renamed = {"source_id": "_source_id", "rel_id": "_rel_id", "key": "_key", "lsn": "_lsn", "gone": "_gone"}
+        bookkeeping = [F.col(old).alias(new) for old, new in (renamed | {"members": "_unconverted"}).items()]
+        empty = [F.when(F.isnull(f"`{name}`"), member) for name, (member, _) in self._columns.items()]
+        return rows.select(*bookkeeping, *typed).withColumn(
+            "_unconverted", F.map_filter("_unconverted", lambda member, _: F.coalesce(member.isin(empty), F.lit(False)))
+        )
+
+
+def _typed_value(json: Column, mirror_type: str) -> Column:
+    if mirror_type == "json":
+        return json
+    if mirror_type in ("boolean", "bigint", "double"):
+        return json.try_cast(mirror_type)
+    if mirror_type == "string":
+        return F.coalesce(string_value(json), json)
+    text = F.btrim(json, F.lit('"'))
+    return server_time(text) if mirror_type == "timestamp_ltz" else text.try_cast(mirror_type)

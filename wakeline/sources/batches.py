@@ -1,0 +1,109 @@
+"""Parquet tables that are written one numbered batch at a time.
+
+Batch N reads what the batches before it wrote and writes only its own folder. Repeating a batch
+after a failure therefore gives the same result, and readers never see a half-written one.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wakeline.plans.grouping import last_per
+from wakeline.sources import files
+from wakeline.sources.sinks import FLAT, Folders
+
+DELTAS_PER_SNAPSHOT = 16
+
+
+class BatchLog:
+    """A folder per batch: an append-only table, or a small state of which each batch writes a new version."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, folders: Folders = FLAT) -> None:
+        self._spark, self._path, self._folders = spark, path, folders
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.columns = [f"`{name}`" for name in self.schema.names]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in place of an earlier attempt at it."""
+        writer = self._folders.writer(rows.selectExpr(*self.columns))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
+
+    def batch_ids(self, before: float = math.inf) -> list[int]:
+        """The batches that were written to the end, ascending."""
+        names = files.finished_folders(self._spark, self._path)
+        return sorted(batch_id for name in names if (batch_id := int(name.partition("=")[2])) < before)
+
+    def read(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
+        """The rows of a range of batches, each with its `batch_id`."""
+        return self.read_batches([batch_id for batch_id in self.batch_ids(before) if batch_id >= since])
+
+    def latest(self, before: float = math.inf) -> DataFrame:
+        """The rows of the last batch before a given one; none if there was no such batch."""
+        return self.read_batches(self.batch_ids(before)[-1:]).drop("batch_id")
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, each with its `batch_id`."""
+        schema = StructType(self.schema.fields[:]).add("batch_id", "long")
+        if not batch_ids:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        return reader.parquet(*map(self._folder, batch_ids)).selectExpr(*self.columns, "batch_id")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"
+
+
+class KeyedTable:
+    """A table with upserts and deletes. A batch writes only the keys it changes; readers take the last word on each.
+
+    Every `deltas_per_snapshot` batches the whole table is written out, which bounds what a reader merges.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        deltas_per_snapshot: int = DELTAS_PER_SNAPSHOT,
+    ) -> None:
+        self._key, self._deltas_per_snapshot = list(key), deltas_per_snapshot
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self.deltas = BatchLog(spark, f"{path}/deltas", f"{schema}, _removed BOOLEAN")
+
+    def last_batch_id(self) -> int | None:
+        """The last batch that changed the table, if any did."""
+        return max([*self._snapshots.batch_ids(), *self.deltas.batch_ids()], default=None)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the whole table as of a batch."""
+        self._snapshots.write(rows, batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int, remove_if: str = "false") -> None:
+        """Set each key, given at most once, to its row; or delete it where the SQL condition `remove_if` holds."""
+        self.deltas.write(rows.withColumn("_removed", F.expr(remove_if)), batch_id)
+        snapshot, deltas = self._parts(batch_id)
+        if len(deltas) + 1 >= self._deltas_per_snapshot:
+            self.replace(self._merged(snapshot, [*deltas, batch_id]), batch_id)
+
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it was before a batch. `matching` holds values of key columns, and limits the merge to them."""
+        return self._merged(*self._parts(before), matching)
+
+    def _parts(self, before: float) -> tuple[list[int], list[int]]:
+        snapshot = self._snapshots.batch_ids(before)[-1:]
+        return snapshot, [delta for delta in self.deltas.batch_ids(before) if not snapshot or delta > snapshot[0]]
+
+    def _merged(self, snapshot: list[int], deltas: list[int], matching: DataFrame | None = None) -> DataFrame:
+        versions = self._snapshots.read_batches(snapshot).withColumn("_removed", F.lit(False))
+        versions = versions.unionByName(self.deltas.read_batches(deltas))
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "left_semi")
+        if len(snapshot) + len(deltas) > 1:
+            versions = last_per(versions, self._key, ["batch_id"])
+        return versions.where("NOT _removed").selectExpr(*self._snapshots.columns)

@@ -1,0 +1,88 @@
+"""Writing results so that running a job again does no harm."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from wakeline.columns import POSITION
+from wakeline.sources import files
+
+
+def folder_name(column: str) -> str:
+    """SQL for a folder name that any file system accepts: the text itself if it is plain, else a stem and a hash."""
+    stem = f"left(regexp_replace({column}, '[^A-Za-z0-9_.-]', '_'), 100)"
+    return f"if({column} = {stem} AND {column} != '', {column}, concat({stem}, '~', hex(xxhash64({column}))))"
+
+
+@dataclass(frozen=True)
+class Folders:
+    """How a stored table is laid out: partition columns as SQL, and the order of the rows in each folder.
+
+    The partition columns are derived, and the true values stay in the files, because subjects and
+    table names can hold characters that do not survive as folder names.
+    """
+
+    columns: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together. Either way a large folder is shared among several tasks."""
+        if not self.columns:
+            return rows
+        labelled = rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})
+        if not self.order:
+            return labelled.hint("rebalance", *self.columns)
+        return labelled.repartitionByRange(*self.columns, *self.order).sortWithinPartitions(*self.columns, *self.order)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that produces this layout."""
+        return self.arrange(rows).write.partitionBy(*self.columns)
+
+
+FLAT = Folders()
+BY_SUBJECT = Folders({"subject_folder": folder_name("subject")}, order=("source_id", *POSITION))
+BY_TABLE = Folders({"schema_folder": folder_name("schema_name"), "table_folder": folder_name("table_name")})
+_LOG_FOLDERS = Folders({"source_folder": folder_name("source_id")}, order=POSITION)
+
+
+def replace_table(rows: DataFrame, path: str, folders: Folders = FLAT) -> DataFrame:
+    """Make `rows` the contents of a derived table, and return them as read back from it."""
+    folders.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return read_like(rows, path)
+
+
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], folders: Folders = FLAT) -> DataFrame:
+    """Add the rows whose `key` the table lacks, creating it if need be, and return the whole table.
+
+    What is stored is never rewritten, so a second execution adds nothing and completes an interrupted one.
+    """
+    if files.exists(rows.sparkSession, path):
+        missing = rows.join(read_like(rows, path).select(*key), list(key), "left_anti").select(*rows.columns)
+    else:
+        missing = rows
+    folders.writer(missing).mode("append").parquet(path)
+    return read_like(rows, path)
+
+
+def write_lines(envelopes: DataFrame, path: str) -> None:
+    """Write each `payload` as a line of UTF-8 text. A source's files, taken by name, hold its lines in order.
+
+    The logs of the sources among `envelopes` are replaced; those of other sources are left alone.
+    """
+    lines = _LOG_FOLDERS.arrange(envelopes.select("source_id", *POSITION, "payload"))
+    writer = lines.select(*_LOG_FOLDERS.columns, "payload").write.partitionBy(*_LOG_FOLDERS.columns)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` that `write_lines` stored at `path`, with its `source_folder`."""
+    return spark.read.schema("line STRING, source_folder STRING").text(path).select("source_folder", "line")
+
+
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, with the columns that `rows` have."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*(f"`{name}`" for name in rows.columns))
