@@ -1,8 +1,9 @@
 """Comparing query results with expected rows, in any order."""
 
 from collections import Counter
+from datetime import UTC, datetime
 
-from tests.model import capture, feed, monitoring
+from tests.model import capture, feed, mirrors, monitoring
 from tests.model.basics import Accepts, grouped
 
 
@@ -11,9 +12,14 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def in_utc(row):
+    """A row with its naive timestamps read as UTC."""
+    return tuple(value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row)
+
+
 def modelled(name):
-    """The model's function for a query, if it has one."""
-    return next((getattr(module, name) for module in (capture, feed, monitoring) if hasattr(module, name)), None)
+    """The model's function for a query."""
+    return next(getattr(module, name) for module in (capture, feed, mirrors, monitoring) if hasattr(module, name))
 
 
 def assert_same_rows(actual, expected):

@@ -49,9 +49,8 @@ def value_type(type_oid: Column) -> Column:
 
 
 def embedded_document(type_oid: Column, kind: Column, cell: Column) -> Column:
-    """The bytes of a cell that must hold JSON, else null. Binary jsonb starts with a version byte."""
-    is_text, is_binary = type_oid.isin(*JSON_TYPES) & (kind == "t"), (type_oid == JSONB) & (kind == "b")
-    return F.when(is_text, cell).when(is_binary, F.substr(cell, F.lit(2)))
+    """The JSON bytes in a cell of one of the `JSON_TYPES`. Binary jsonb starts with a version byte."""
+    return F.when(kind == "t", cell).when(type_oid == JSONB, F.substr(cell, F.lit(2)))
 
 
 def cell_json(type_oid: Column, kind: Column, cell: Column, document: Column) -> Column:
@@ -60,8 +59,8 @@ def cell_json(type_oid: Column, kind: Column, cell: Column, document: Column) ->
     `document` is the cell's `embedded_document` in canonical form.
     """
     return (
-        F.when(kind == "t", _text_json(type_oid, cell.cast("string"), document))
-        .when(kind != "b", JSON_NULL)
+        F.when(cell.isNull(), JSON_NULL)
+        .when(kind.startswith("t"), _text_json(type_oid, cell.cast("string"), document))
         .when(type_oid == JSONB, document)
         .otherwise(F.coalesce(_fixed_width_json(type_oid, cell), _fallback_json(type_oid, cell)))
     )

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 JSON_NULL = "null"
 
+_NOTHING_TO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
 def quoted(text: Column) -> Column:
     """`text` as a JSON string. Only quotes, backslashes and control characters are escaped."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(_NOTHING_TO_ESCAPE), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)
 
 
 def object_text(members: Column) -> Column:
@@ -26,7 +28,7 @@ def object_text(members: Column) -> Column:
 def string_value(json: Column) -> Column:
     """The string that a JSON text holds, or null if it holds something else."""
     unescaped = F.from_json(F.concat(F.lit("["), json, F.lit("]")), "ARRAY<STRING>")[0]
-    plain = F.btrim(json, F.lit('"'))
+    plain = F.replace(json, F.lit('"'))
     return F.when(json.startswith('"'), F.when(json.contains("\\"), unescaped).otherwise(plain))
 
 

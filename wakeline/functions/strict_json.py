@@ -52,7 +52,7 @@ def json_fields(text: Column, fields: dict[str, Field]) -> Column:
     struct_type = pa.struct([(name, kind.arrow_type) for name, (_, kind) in fields.items()])
 
     def read_json_fields(texts: pa.Array) -> pa.Array:
-        found = {"": _parse_all(texts.to_pylist())}
+        found = {"": _parse_all(texts)}
         columns = [_column(_values_at(found, path), kind) for path, kind in fields.values()]
         return pa.StructArray.from_arrays(columns, fields=list(struct_type))
 
@@ -60,10 +60,13 @@ def json_fields(text: Column, fields: dict[str, Field]) -> Column:
 
 
 def canonical_json_each(documents: Column) -> Column:
-    """Respell each of an array of UTF-8 documents as canonical JSON; invalid ones become null."""
+    """Respell each of an array of UTF-8 documents as canonical JSON; invalid ones become null.
+
+    Pass an empty array, not null, for a row without documents: Arrow is slow to write long runs of null lists.
+    """
 
     def canonical_json(arrays: pa.Array) -> pa.Array:
-        texts = [None if value is ... else _canonical(value) for value in _parse_all(arrays.values.to_pylist())]
+        texts = [None if value is ... else _canonical(value) for value in _parse_all(arrays.values)]
         return pa.ListArray.from_arrays(arrays.offsets, pa.array(texts, pa.string()))
 
     return F.arrow_udf(canonical_json, "ARRAY<STRING>")(documents)
@@ -81,21 +84,21 @@ def _finite(text: str) -> float:
     return number
 
 
-def _parse_all(documents: list[str | bytes | None]) -> list[Any]:
+def _parse_all(documents: pa.Array) -> list[Any]:
     """The value of each document. `...` marks a missing or invalid one, since `None` is JSON's null."""
-    decode = json.JSONDecoder(parse_float=_finite, parse_constant=_finite).decode
+    decode = json.JSONDecoder(parse_float=_finite, parse_constant=_finite).raw_decode
 
     def parse(document: str | bytes) -> Any:
         try:
-            text = document.decode() if isinstance(document, bytes) else document
-            value = decode(text)
-            if "\\ud" in text or "\\uD" in text:
+            text = (document.decode() if type(document) is bytes else document).strip(" \t\n\r")
+            value, end = decode(text)
+            if "\\" in text and "\\ud" in text.lower():
                 _canonical(value).encode()  # Fails on half of a surrogate pair.
         except (ValueError, RecursionError):
             return ...
-        return value
+        return value if end == len(text) else ...
 
-    return [... if document is None else parse(document) for document in documents]
+    return [... if document is None else parse(document) for document in documents.to_numpy(zero_copy_only=False)]
 
 
 def _values_at(found: dict[str, list[Any]], path: str) -> list[Any]:

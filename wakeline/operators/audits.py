@@ -45,7 +45,7 @@ def broker_deliveries(snapshot: DataFrame, messages: DataFrame, connectors: Data
 
 def capture_deliveries(snapshot: DataFrame, events: DataFrame, connectors: DataFrame) -> DataFrame:
     """For each expected row, whether the connector gets its insert out of the capture, or why not."""
-    envelopes = Ledger.of(events, *TABLE, "row_key", settings=resolve_settings(connectors)).envelopes
+    envelopes = Ledger.of_fleet(events, resolve_settings(connectors), *TABLE, "row_key").envelopes
     fates = aggregate(
         envelopes.where(is_table(EVENTS)).where("op = 'insert'").withColumnRenamed("row_key", "id"),
         EVENT,

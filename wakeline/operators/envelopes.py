@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.cells import kind_at
 from wakeline.functions.framing import Layout
-from wakeline.functions.json_text import key_value
+from wakeline.functions.json_text import key_value, quoted
 from wakeline.functions.lsn import lsn_text
 from wakeline.operators.events import ACTED_ON, kind_is, lsn_or_zero, run_timeline, stamp_transactions
 from wakeline.operators.messages import NEW, OLD, bind_relations, split_messages, typed_messages
@@ -50,17 +50,21 @@ def decode_capture(
 @cache
 def envelope_json() -> Column:
     """An envelope as compact JSON. An unknown `tx_xid` and an absent `old_row` are left out."""
-    schema, table = F.col("schema_name").alias("schema"), F.col("table_name").alias("table")
-    header = F.to_json(F.struct("lsn_hex", "tx_xid", "op", schema, table, "rel_id"), {"ignoreNullFields": "true"})
-    old_row = F.coalesce(F.concat(F.lit(',"old_row":'), "old_row_json"), F.lit(""))
-    text = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"row":'), "row_json", old_row, F.lit("}"))
-    return F.when(F.col("row_json").isNotNull(), text)
+    return F.concat(
+        F.expr("""concat('{"lsn_hex":"', lsn_hex, '"', coalesce(',"tx_xid":' || tx_xid, ''), ',"op":"', op, '"')"""),
+        F.lit(',"schema":'),
+        quoted(F.col("schema_name")),
+        F.lit(',"table":'),
+        quoted(F.col("table_name")),
+        F.expr("""concat(',"rel_id":', rel_id, ',"row":', row_json, coalesce(',"old_row":' || old_row_json, ''), '}')"""),
+    )
 
 
 @cache
 def unchanged_columns() -> Column:
     """The names of the row's long values that the server did not resend, in column order."""
-    return F.filter("relation.columns", lambda column, at: kind_at(F.col("kinds"), at) == "u")["name"]
+    names = F.filter("relation.names", lambda name, at: kind_at(F.col("kinds"), at) == "u")
+    return F.when(F.col("kinds").contains("u"), names).otherwise(F.array())
 
 
 @cache
@@ -71,11 +75,10 @@ def row_members(image: str = NEW, kinds: str = "tbn") -> Column:
     """
     letters, values = F.col(f"{image}kinds"), F.col(f"{image}values")
 
-    def entry(member: Column) -> Column:
-        known = kind_at(letters, member["at"]).isin(*kinds)
-        return F.struct(member["name"], F.when(known, values[member["at"]]))
+    def entry(at: Column) -> Column:
+        return F.struct(F.col("relation.names")[at], F.when(kind_at(letters, at).isin(*kinds), values[at]))
 
-    return F.when(values.isNotNull(), F.map_from_entries(F.transform("relation.members", entry)))
+    return F.when(values.isNotNull(), F.map_from_entries(F.transform("relation.member_places", entry)))
 
 
 @cache
@@ -86,12 +89,12 @@ def _envelope_columns() -> dict[str, Column]:
         "table_name": F.col("relation.table_name"),
         "row_json": _row_json(NEW),
         "old_row_json": _row_json(OLD),
-        "row_key": key_value(F.get("values", F.col("relation.key_at"))),
-        "old_key": key_value(F.get("old_values", F.col("relation.key_at"))),
+        "row_key": key_value(F.get("values", F.col("relation.key_place"))),
+        "old_key": key_value(F.get("old_values", F.col("relation.key_place"))),
     }
 
 
 def _row_json(image: str) -> Column:
     values = F.col(f"{image}values")
-    pairs = F.transform("relation.members", lambda member: F.concat(member["label"], values[member["at"]]))
+    pairs = F.transform("relation.member_places", lambda at: F.concat(F.col("relation.labels")[at], values[at]))
     return F.when(values.isNotNull(), F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))

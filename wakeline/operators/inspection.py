@@ -59,7 +59,7 @@ def relation_matches(events: DataFrame) -> DataFrame:
             "relation.msg_idx AS relation_msg_idx",
             "relation.schema_name",
             "relation.table_name",
-            "array_size(relation.columns) AS column_count",
+            "array_size(relation.names) AS column_count",
             "status",
         )
     )
@@ -114,20 +114,21 @@ def bad_chunks(ledger: Ledger) -> DataFrame:
 
 def column_profile(events: DataFrame) -> DataFrame:
     """Per column and type across the fleet: how its cells are sent in inserts and updates, and how large they are."""
-    cells = F.expr(
-        "transform(relation.columns, (col, at) -> "
-        "struct(col.name AS column_name, col.type_oid, substr(kinds, at + 1, 1) AS kind, "
-        "coalesce(length(get(cells, at)), 0) AS size)) AS cell_sizes"
+    sizes = F.expr("transform(cells, cell -> coalesce(length(cell), 0)) AS sizes")
+    ledger = Ledger.of(events, *TABLE, "relation.names", "relation.type_oids", "kinds", sizes)
+    cells = (
+        ledger.envelopes.where("op != 'delete'")
+        .selectExpr("*", "posexplode(names) AS (at, column_name)")
+        .selectExpr("*", "type_oids[at] AS type_oid", "substr(kinds, at + 1, 1) AS cell_kind", "sizes[at] AS size")
     )
-    puts = Ledger.of(events, *TABLE, cells).envelopes.where("op != 'delete'")
     return aggregate(
-        puts.selectExpr(*TABLE, "inline(cell_sizes) AS (column_name, type_oid, kind, size)"),
+        cells,
         [*TABLE, "column_name", "type_oid"],
         cells="count(*)",
-        null_cells="count_if(kind = 'n')",
-        unchanged_cells="count_if(kind = 'u')",
-        text_cells="count_if(kind = 't')",
-        binary_cells="count_if(kind = 'b')",
+        null_cells="count_if(cell_kind = 'n')",
+        unchanged_cells="count_if(cell_kind = 'u')",
+        text_cells="count_if(cell_kind = 't')",
+        binary_cells="count_if(cell_kind = 'b')",
         total_bytes="sum(size)",
         max_bytes="bigint(max(size))",
     )
@@ -143,24 +144,16 @@ def _typed_cells(messages: DataFrame, wanted: str, status: Column) -> DataFrame:
     place = ("source_id", *POSITION)
     tuples = typed_messages(messages).selectExpr(
         *place,
-        "relation.columns",
+        "relation.names AS column_name",
+        "relation.type_oids AS type_oid",
         "stack(2, 'row', kinds, cells, values, 'old_row', old_kinds, old_cells, old_values) "
         "AS (image, kinds, cell, value_json)",
     )
-    cells = tuples.selectExpr(
-        *place, "image", "kinds", "posexplode(arrays_zip(columns, cell, value_json)) AS (column_idx, item)"
-    ).selectExpr(
-        *place,
-        "image",
-        "column_idx",
-        "item.columns.name AS column_name",
-        "item.columns.type_oid",
-        "item.cell",
-        "item.value_json",
-        "substr(kinds, column_idx + 1, 1) AS cell_kind",
-    )
+    items = "posexplode(arrays_zip(column_name, type_oid, cell, value_json)) AS (column_idx, item)"
     return (
-        cells.where(wanted)
+        tuples.selectExpr(*place, "image", "kinds", items)
+        .selectExpr(*place, "image", "column_idx", "item.*", "substr(kinds, column_idx + 1, 1) AS cell_kind")
+        .where(wanted)
         .withColumn("status", status)
         .selectExpr(*place, "image", "column_idx", "column_name", "type_oid", "status", "value_json")
     )

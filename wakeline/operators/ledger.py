@@ -67,17 +67,23 @@ class Ledger:
         """Every message and event, marked as `live`, `sound` and `handled`."""
 
     @classmethod
-    def of(
-        cls, events: DataFrame, *keep: str | Column, settings: DataFrame | None = None, layout: Layout | None = None
-    ) -> Ledger:
-        """Decode a capture. Sources that have a limit in the resolved `settings` are gated under it."""
-        decoded = decode_capture(events, layout=layout)
-        return cls(decoded if settings is None else apply_gate(decoded.join(settings, "source_id", "left")), *keep)
+    def of(cls, events: DataFrame, *keep: str | Column, layout: Layout | None = None) -> Ledger:
+        """Decode a capture, with no size gate."""
+        return cls(decode_capture(events, layout=layout), *keep)
+
+    @classmethod
+    def of_fleet(cls, events: DataFrame, settings: DataFrame, *keep: str | Column) -> Ledger:
+        """Decode a capture, and gate the sources that have a limit in the resolved `settings`."""
+        return cls(apply_gate(decode_capture(events).join(broadcast_if_small(settings), "source_id", "left")), *keep)
 
     @classmethod
-    def of_connectors(cls, events: DataFrame, settings: DataFrame, *keep: str | Column) -> Ledger:
+    def of_connectors(
+        cls, events: DataFrame, settings: DataFrame, *keep: str | Column, layout: Layout | None = None
+    ) -> Ledger:
         """Decode and gate only the sources that have a row in the resolved `settings`."""
-        return cls.of(events.join(settings, "source_id", "left_semi"), *keep, settings=settings)
+        settings = broadcast_if_small(settings)
+        decoded = decode_capture(events.join(settings, "source_id", "left_semi"), layout=layout)
+        return cls(apply_gate(decoded.join(settings, "source_id", "left")), *keep)
 
     @property
     def events(self) -> DataFrame:

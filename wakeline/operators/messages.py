@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,7 @@ def row_messages(events: DataFrame, layout: Layout | None = None) -> DataFrame:
 @cache
 def misfit(image: str) -> Column:
     """Whether a tuple has another number of cells than its relation has columns; null if either is absent."""
-    return F.array_size(f"{image}cells") != F.array_size("relation.columns")
+    return F.array_size(f"{image}cells") != F.array_size("relation.names")
 
 
 def typed_messages(bound: DataFrame) -> DataFrame:
@@ -87,59 +88,65 @@ def typed_messages(bound: DataFrame) -> DataFrame:
 
 @cache
 def _first_error() -> Column:
+    def has_bad_cell(image: str) -> Column:
+        # No JSON text is empty, so this search is undecided exactly if the array holds a null.
+        return F.expr(f"{image}values IS NOT NULL AND array_contains({image}values, '') IS NULL")
+
     return (
         F.when(F.col("op").isNull(), F.col("parse_error"))
         .when(F.col("relation").isNull(), "unknown_relation")
         .when(misfit(OLD), "column_count")
-        .when(F.exists("old_values", F.isnull), "bad_cell")
+        .when(has_bad_cell(OLD), "bad_cell")
         .when(misfit(NEW), "column_count")
-        .when(F.exists("values", F.isnull), "bad_cell")
+        .when(has_bad_cell(NEW), "bad_cell")
     )
 
 
 @cache
 def _documents(image: str) -> Column:
-    kinds, cells = F.col(f"{image}kinds"), F.col(f"{image}cells")
+    kinds, cells, type_oids = F.col(f"{image}kinds"), F.col(f"{image}cells"), F.col("relation.type_oids")
     documents = F.transform(
-        "relation.columns", lambda column, at: embedded_document(column["type_oid"], kind_at(kinds, at), cells[at])
+        "relation.document_places", lambda at: embedded_document(type_oids[at], kind_at(kinds, at), cells[at])
     )
-    return F.when(F.col("relation.has_documents") & ~misfit(image), documents)
+    return F.when(~misfit(image), documents).otherwise(F.array())
 
 
 @cache
 def _values(image: str) -> Column:
-    kinds, cells, documents = (F.col(f"{image}{name}") for name in ("kinds", "cells", "documents"))
-    values = F.transform(
-        "relation.columns",
-        lambda column, at: cell_json(column["type_oid"], kind_at(kinds, at), cells[at], documents[at]),
-    )
-    return F.when(~misfit(image), values)
+    def value(cell: Column, at: Column) -> Column:
+        document = F.element_at(f"{image}documents", F.array_position("relation.document_places", at).cast("int"))
+        return cell_json(F.col("relation.type_oids")[at], kind_at(F.col(f"{image}kinds"), at), cell, document)
+
+    return F.when(~misfit(image), F.transform(f"{image}cells", value))
 
 
 @cache
 def _relation() -> Column:
-    """A Relation message's definition with everything worked out that all its rows share.
+    """A Relation message's definition, in flat arrays, with everything worked out that all its rows share.
 
-    `members` lists the columns that a row's JSON has, in JSON order: by name, the last of a repeated name winning.
+    `member_places` lists the columns that a row's JSON has, in JSON order: by name, and of a repeated
+    name only the last. `labels` holds each column's name as it precedes its value there.
     """
-    definition, columns = F.col("definition"), F.col("definition.columns")
-    by_name = F.sort_array(
-        F.transform(columns, lambda column, at: F.struct(column["name"].alias("name"), at.alias("at")))
-    )
+    names, type_oids = F.col("definition.columns.name"), F.col("definition.columns.type_oid")
+
+    def places(items: Column, test: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform(items, lambda item, at: F.when(test(item), at)))
 
-    def members_of(ordered: Column) -> Column:
-        last = F.filter(ordered, lambda column, at: ~F.get(ordered, at + 1)["name"].eqNullSafe(column["name"]))
-        return F.transform(last, lambda column: column.withField("label", F.concat(quoted(column["name"]), F.lit(":"))))
+    def last_place(name: Column) -> Column:
+        return (F.array_size(names) - F.array_position(F.reverse(names), name)).cast("int")
 
-    key_places = F.transform(columns, lambda column, at: F.when(column["name"] == KEY_COLUMN, at))
     prepared = F.struct(
-        definition["schema_name"].alias("schema_name"),
-        definition["table_name"].alias("table_name"),
-        columns.alias("columns"),
-        F.transform(F.array(by_name), members_of)[0].alias("members"),
-        F.array_max(key_places).alias("key_at"),
-        F.exists(columns, lambda column: column["type_oid"].isin(*JSON_TYPES)).alias("has_documents"),
-        F.col("seq"),
-        F.col("msg_idx"),
+        "seq",
+        "msg_idx",
+        "definition.schema_name",
+        "definition.table_name",
+        names.alias("names"),
+        type_oids.alias("type_oids"),
+        F.col("definition.columns.type_mod").alias("type_mods"),
+        F.col("definition.columns.is_key").alias("key_flags"),
+        F.transform(names, lambda name: F.concat(quoted(name), F.lit(":"))).alias("labels"),
+        F.transform(F.sort_array(F.array_distinct(names)), last_place).alias("member_places"),
+        places(type_oids, lambda type_oid: type_oid.isin(*JSON_TYPES)).alias("document_places"),
+        F.array_max(places(names, lambda name: name == KEY_COLUMN)).alias("key_place"),
     )
-    return F.when(definition.isNotNull(), prepared)
+    return F.when(F.col("definition").isNotNull(), prepared)

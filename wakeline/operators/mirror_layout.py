@@ -27,8 +27,8 @@ _RESERVED_NAMES = (*MIRROR_KEY, "_lsn", "_unconverted", "_gone", "_removed", "_h
 def typed_columns() -> Column:
     """The name and mirror type of each column of an envelope's relation."""
 
-    def typed(column: Column) -> Column:
-        type_oid, modifier = column["type_oid"], column["type_mod"].cast("long") - 4
+    def typed(name: Column, at: Column) -> Column:
+        type_oid, modifier = F.col("relation.type_oids")[at], F.col("relation.type_mods")[at].cast("long") - 4
         precision, scale = F.shiftright(modifier, 16), modifier.bitwiseAND(0xFFFF)
         fits_decimal = (type_oid == NUMERIC) & precision.between(1, 38) & (scale <= precision)
         mirror_type = (
@@ -38,9 +38,9 @@ def typed_columns() -> Column:
             .when(type_oid == TIMESTAMPTZ, "timestamp_ltz")
             .otherwise(value_type(type_oid))
         )
-        return F.struct(column["name"].alias("name"), mirror_type.alias("type"))
+        return F.struct(name.alias("name"), mirror_type.alias("type"))
 
-    return F.transform("relation.columns", typed)
+    return F.transform("relation.names", typed)
 
 
 def row_identity(image: str) -> Column:
@@ -48,8 +48,10 @@ def row_identity(image: str) -> Column:
 
     A table with neither can only be inserted into, and its rows are told apart by where they arrived.
     """
-    value = "if(substr(kinds, at + 1, 1) = 'u', old_values[at], values[at])" if image == NEW else "old_values[at]"
-    flagged = f"array_join(transform(relation.columns, (col, at) -> if(col.is_key, {value}, NULL)), ',')"
+    value = "old_values[at]"
+    if image == NEW:
+        value = f"coalesce(if(substr(kinds, at + 1, 1) = 'u', {value}, NULL), values[at])"
+    flagged = f"array_join(transform(relation.key_flags, (is_key, at) -> if(is_key, {value}, NULL)), ',')"
     digest = f"sha2(nullif({flagged}, ''), 256)"
     return F.expr(f"coalesce(row_key, {digest}, seq || '/' || msg_idx)" if image == NEW else f"coalesce(old_key, {digest})")
 

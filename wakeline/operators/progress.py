@@ -15,7 +15,7 @@ from wakeline.plans.timeline import Timeline, along_timeline, preceding, running
 
 def applied_lsn_trace(events: DataFrame, settings: DataFrame) -> DataFrame:
     """After each commit and chunk, the position its source may confirm. It never falls, although replays do."""
-    ledger = Ledger.of(events, settings=settings)
+    ledger = Ledger.of_fleet(events, settings)
     steps = ledger.events.where(kind_is(COMMIT, CHUNK)).select(*RUN, "seq", "kind", "lsn", "handled")
     return along_timeline(steps, ["source_id"], ["seq"], applied_lsn=running_max(F.expr("if(handled, lsn, NULL)")))
 
@@ -24,7 +24,7 @@ def last_positions(events: DataFrame, settings: DataFrame) -> DataFrame:
     """Per run, the latest commit and chunk that it handled. These need not have the largest positions."""
     commit_seq, chunk_seq = (f"if(kind = '{kind}', seq, NULL)" for kind in (COMMIT, CHUNK))
     latest = aggregate(
-        Ledger.of(events, settings=settings).rows.where(MOVES_PROGRESS),
+        Ledger.of_fleet(events, settings).rows.where(MOVES_PROGRESS),
         RUN,
         last_commit_seq=f"max({commit_seq})",
         last_commit_lsn=f"max_by(lsn, {commit_seq})",
@@ -37,7 +37,7 @@ def last_positions(events: DataFrame, settings: DataFrame) -> DataFrame:
 def source_lag(events: DataFrame, settings: DataFrame) -> DataFrame:
     """Per source, the bytes of log between the highest position it has seen and the one it may confirm."""
     heads = aggregate(events, ["source_id"], head_lsn="max(coalesce(lsn, 0))")
-    applied = Ledger.of(events, settings=settings).progress("source_id")
+    applied = Ledger.of_fleet(events, settings).progress("source_id")
     return heads.join(applied, "source_id", "left").select(
         "source_id",
         "head_lsn",

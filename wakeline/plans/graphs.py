@@ -50,7 +50,7 @@ def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     while True:
         edges = materialize(edges.select(*scope, "node", "parent").distinct())
         slices = Timeline(edges, scope, ["node", "parent"]).by_slice(edges)
-        stars = materialize(slices.applyInArrow(_stars, edges.schema))
+        stars = materialize(slices.applyInArrow(lambda table: _stars(table, scope), edges.schema))
         if _all_stars(stars, scope):
             return stars.withColumnRenamed("parent", "root")
         upward = aggregate(stars, [*scope, "node"], grandparent="min(parent)").withColumnRenamed("node", "parent")
@@ -66,7 +66,7 @@ def _all_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     return roles.where("parents > 0 AND edges > 1").isEmpty()
 
 
-def _stars(edges: pa.Table) -> pa.Table:
+def _stars(edges: pa.Table, scope: Sequence[str]) -> pa.Table:
     """Replace one slice's edges by an edge from each node to the smallest that the slice connects it to."""
     nodes, ends = np.unique([edges["node"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
     left, right = ends.reshape(2, -1)
@@ -76,5 +76,5 @@ def _stars(edges: pa.Table) -> pa.Table:
         while (root[root] != root).any():
             root = root[root]
     children = np.flatnonzero(root != np.arange(len(nodes)))
-    scope = edges.drop_columns(["node", "parent"]).slice(0, len(children))
-    return scope.append_column("node", [nodes[children]]).append_column("parent", [nodes[root[children]]])
+    stars = edges.select(scope).slice(0, len(children))
+    return stars.append_column("node", [nodes[children]]).append_column("parent", [nodes[root[children]]])

@@ -21,6 +21,9 @@ from wakeline.sources import files
 BROADCAST_BYTES_SETTING = "spark.wakeline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
+"""Parquet options under which a table's size on disk reflects its size in memory."""
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,12 +40,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: store it, measure it, and broadcast it only if it is small.
 
-    It is stored unencoded, so that its size on disk reflects its size in memory. A larger table is
-    joined by shuffle. Both sides then come straight from an exchange, which is the shape in which
-    adaptive execution splits the partition of a hot key.
+    A larger table is joined by shuffle. Both sides then come straight from an exchange, which is the
+    shape in which adaptive execution splits the partition of a hot key.
     """
-    spark = rows.sparkSession
-    stored, path = _store(rows, rows.write.option("compression", "none").option("parquet.enable.dictionary", "false"))
+    return broadcast_stored_if_small(*_store(rows, rows.write.options(**UNENCODED)))
+
+
+def broadcast_stored_if_small(stored: DataFrame, path: str) -> DataFrame:
+    """Mark a table for broadcast if its `UNENCODED` files at `path` are within the limit."""
+    spark = stored.sparkSession
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(stored) if files.stored_bytes(spark, path) <= limit else stored
 

@@ -47,10 +47,11 @@ def subject_sink(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def log_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the connectors that write a log, the dry runs and those that mirror, and read their lines back."""
+    """Run the sources that write a log, the dry runs and those that mirror, and read their lines back."""
     folder = output_folder(spark, output)
-    logging_connectors = resolve_settings(CONNECTORS.load(spark, data_dir)).where("writes_log")
-    replication.replicate(WAL_EVENTS.load(spark, data_dir), logging_connectors, folder)
+    events = WAL_EVENTS.load(spark, data_dir)
+    sources = events.select("source_id").distinct().join(CONNECTORS.load(spark, data_dir), "source_id", "left")
+    replication.replicate(events, resolve_settings(sources).where("writes_log"), folder)
     return read_lines(spark, f"{folder}/log")
 
 

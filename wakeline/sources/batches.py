@@ -8,30 +8,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.plans.grouping import last_per
+from wakeline.plans.scratch import UNENCODED, broadcast_if_small, broadcast_stored_if_small
 from wakeline.sources import files
 from wakeline.sources.sinks import FLAT, Folders
 
 DELTAS_PER_SNAPSHOT = 16
 
+_MARKED_WHEN_COMPLETE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class BatchLog:
-    """A folder per batch: an append-only table, or a small state of which each batch writes a new version."""
+    """An append-only table with a folder per batch."""
+
+    _write_options: ClassVar[dict[str, str]] = _MARKED_WHEN_COMPLETE
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, folders: Folders = FLAT) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, folders: Folders = FLAT) -> None:
         self._spark, self._path, self._folders = spark, path, folders
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns = [f"`{name}`" for name in self.schema.names]
+        self._schema = StructType.fromDDL(f"{schema}, batch_id BIGINT")
+        self.columns = [f"`{name}`" for name in self._schema.names[:-1]]
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of an earlier attempt at it."""
         writer = self._folders.writer(rows.selectExpr(*self.columns))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
+        writer.mode("overwrite").options(**self._write_options).parquet(self._folder(batch_id))
 
     def batch_ids(self, before: float = math.inf) -> list[int]:
         """The batches that were written to the end, ascending."""
@@ -42,22 +48,33 @@ class BatchLog:
         """The rows of a range of batches, each with its `batch_id`."""
         return self.read_batches([batch_id for batch_id in self.batch_ids(before) if batch_id >= since])
 
-    def latest(self, before: float = math.inf) -> DataFrame:
-        """The rows of the last batch before a given one; none if there was no such batch."""
-        return self.read_batches(self.batch_ids(before)[-1:]).drop("batch_id")
-
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch_id`."""
-        schema = StructType(self.schema.fields[:]).add("batch_id", "long")
         if not batch_ids:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*map(self._folder, batch_ids)).selectExpr(*self.columns, "batch_id")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
 
 
+class StateTable(BatchLog):
+    """A table of which each batch writes a whole new version."""
+
+    _write_options = _MARKED_WHEN_COMPLETE | UNENCODED
+
+    def latest(self, before: float = math.inf) -> DataFrame:
+        """The last version before a given batch; no rows if there is none."""
+        return self.read_batches(self.batch_ids(before)[-1:]).drop("batch_id")
+
+    def lookup(self, before: float = math.inf) -> DataFrame:
+        """The `latest` version as the lookup side of a join, which is broadcast only if it is small."""
+        last = self.batch_ids(before)[-1:]
+        rows = self.read_batches(last).drop("batch_id")
+        return broadcast_stored_if_small(rows, self._folder(last[0])) if last else rows
+
+
 class KeyedTable:
     """A table with upserts and deletes. A batch writes only the keys it changes; readers take the last word on each.
 
@@ -76,9 +93,9 @@ class KeyedTable:
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self.deltas = BatchLog(spark, f"{path}/deltas", f"{schema}, _removed BOOLEAN")
 
-    def last_batch_id(self) -> int | None:
+    def last_batch_id(self, before: float = math.inf) -> int | None:
         """The last batch that changed the table, if any did."""
-        return max([*self._snapshots.batch_ids(), *self.deltas.batch_ids()], default=None)
+        return max([*self._snapshots.batch_ids(before), *self.deltas.batch_ids(before)], default=None)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table as of a batch."""
@@ -102,8 +119,27 @@ class KeyedTable:
     def _merged(self, snapshot: list[int], deltas: list[int], matching: DataFrame | None = None) -> DataFrame:
         versions = self._snapshots.read_batches(snapshot).withColumn("_removed", F.lit(False))
         versions = versions.unionByName(self.deltas.read_batches(deltas))
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+        if matching is not None and (snapshot or deltas):
+            versions = versions.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
         if len(snapshot) + len(deltas) > 1:
             versions = last_per(versions, self._key, ["batch_id"])
         return versions.where("NOT _removed").selectExpr(*self._snapshots.columns)
+
+
+class SeenSet:
+    """The identities of all rows that earlier batches handled, as SHA-256 digests, for recognizing late copies."""
+
+    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str]) -> None:
+        self._digest = f"unhex(sha2(to_json(struct({', '.join(identity)})), 256)) AS digest"
+        self._table = KeyedTable(spark, path, "digest BINARY", ["digest"])
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the stored `rows` that no batch before this one has added. The set is scanned, not shuffled."""
+        if self._table.last_batch_id(batch_id) is None:
+            return rows
+        repeats = self._table.read(before=batch_id, matching=rows.selectExpr(self._digest))
+        return rows.selectExpr("*", self._digest).join(broadcast_if_small(repeats), "digest", "left_anti").drop("digest")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Remember `rows`, which must be distinct and unseen."""
+        self._table.upsert(rows.selectExpr(self._digest), batch_id)

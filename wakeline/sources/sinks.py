@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +23,24 @@ class Folders:
     """How a stored table is laid out: partition columns as SQL, and the order of the rows in each folder.
 
     The partition columns are derived, and the true values stay in the files, because subjects and
-    table names can hold characters that do not survive as folder names.
+    table names can hold characters that do not survive as folder names. Each file is sorted. With
+    `files_in_order` a folder's files also follow one another by name, at the price of a sampling pass.
     """
 
     columns: Mapping[str, str] = field(default_factory=dict)
     order: Sequence[str] = ()
+    files_in_order: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together. Either way a large folder is shared among several tasks."""
         if not self.columns:
             return rows
         labelled = rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})
-        if not self.order:
-            return labelled.hint("rebalance", *self.columns)
-        return labelled.repartitionByRange(*self.columns, *self.order).sortWithinPartitions(*self.columns, *self.order)
+        if self.files_in_order:
+            grouped = labelled.repartitionByRange(*self.columns, *self.order)
+        else:
+            grouped = labelled.hint("rebalance", *self.columns)
+        return grouped.sortWithinPartitions(*self.columns, *self.order)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that produces this layout."""
@@ -45,8 +49,9 @@ class Folders:
 
 FLAT = Folders()
 BY_SUBJECT = Folders({"subject_folder": folder_name("subject")}, order=("source_id", *POSITION))
+BY_SUBJECT_IN_ORDER = replace(BY_SUBJECT, files_in_order=True)
 BY_TABLE = Folders({"schema_folder": folder_name("schema_name"), "table_folder": folder_name("table_name")})
-_LOG_FOLDERS = Folders({"source_folder": folder_name("source_id")}, order=POSITION)
+_LOG_FOLDERS = Folders({"source_folder": folder_name("source_id")}, order=POSITION, files_in_order=True)
 
 
 def replace_table(rows: DataFrame, path: str, folders: Folders = FLAT) -> DataFrame:

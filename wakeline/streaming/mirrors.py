@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import POSITION, TABLE
 from wakeline.functions.framing import Layout
-from wakeline.operators.changes import CAPTURED_COPY, COPY_SCHEMA, captured_changes, effects
+from wakeline.operators.changes import CAPTURED_COPY, captured_changes, effects
 from wakeline.operators.images import image_columns, last_images
 from wakeline.operators.ledger import Ledger
 from wakeline.operators.messages import NEW, OLD
@@ -28,7 +28,7 @@ from wakeline.operators.mirror_layout import (
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
-from wakeline.sources.batches import BatchLog, KeyedTable
+from wakeline.sources.batches import KeyedTable, SeenSet, StateTable
 from wakeline.streaming.capture import CaptureStream
 
 _PLACE = "STRUCT<seq BIGINT, msg_idx INT>"
@@ -50,9 +50,9 @@ class MirrorStream(CaptureStream):
 
     def __init__(self, spark: SparkSession, output: str, layout: Layout | None = None) -> None:
         super().__init__(spark, output, layout=layout)
-        self._seen = BatchLog(spark, f"{output}/seen", f"{COPY_SCHEMA}, change_idx INT")
-        self._catalog = BatchLog(spark, f"{output}/catalog", _CATALOG_SCHEMA)
-        self._live = BatchLog(spark, f"{output}/live_relations", _LIVE_SCHEMA)
+        self._seen = SeenSet(spark, f"{output}/seen", CAPTURED_COPY)
+        self._catalog = StateTable(spark, f"{output}/catalog", _CATALOG_SCHEMA)
+        self._live = StateTable(spark, f"{output}/live_relations", _LIVE_SCHEMA)
         self._rows = KeyedTable(spark, f"{output}/rows", _ROWS_SCHEMA, [*RELATION, "key"])
 
     def table(self, schema_name: str, table_name: str) -> DataFrame:
@@ -74,13 +74,12 @@ class MirrorStream(CaptureStream):
 
     def deliver(self, ledger: Ledger, batch_id: int) -> None:
         arrived = captured_changes(ledger, "rel_id", "members", "old_members", "identity", "old_identity", "columns")
-        joinable = arrived.fillna({"row_key": ""})
-        changes = materialize(joinable.join(self._seen.read(before=batch_id), list(CAPTURED_COPY), "left_anti"))
+        changes = self._seen.unseen(materialize(arrived), batch_id)
         _, routes, _ = concurrently(
             self.spark,
             lambda: self._update_rows(changes, batch_id),
             lambda: self._update_catalog(changes, batch_id),
-            lambda: self._seen.write(changes, batch_id),
+            lambda: self._seen.add(changes, batch_id),
         )
         self._update_mirrors(routes, batch_id)
 

@@ -16,7 +16,7 @@ from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, following
-from wakeline.sources.batches import BatchLog, KeyedTable
+from wakeline.sources.batches import KeyedTable, StateTable
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.traffic import MAX_LATENESS
 
@@ -42,7 +42,7 @@ class ClaimArrivalStream(StreamJob):
         super().__init__(spark, output)
         self._lead_us, self._window_us, self._lateness_us = micros(earliest), micros(earliest + latest), micros(lateness)
         message = "source_id STRING, stream_seq BIGINT, claim_uri STRING"
-        self.waiting = BatchLog(spark, f"{output}/waiting", f"{message}, at_us BIGINT, is_object BOOLEAN, found_us BIGINT")
+        self.waiting = StateTable(spark, f"{output}/waiting", f"{message}, at_us BIGINT, is_object BOOLEAN, found_us BIGINT")
         self.verdicts = KeyedTable(spark, f"{output}/verdicts", f"{message}, stored_at TIMESTAMP, status STRING", MESSAGE)
 
     def combine(self, messages: DataFrame, objects: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ class SlotAlertStream(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self._thresholds = (alert_above, clear_at)
-        self._clocks = BatchLog(spark, f"{output}/clocks", "source_id STRING, seen_until TIMESTAMP")
+        self._clocks = StateTable(spark, f"{output}/clocks", "source_id STRING, seen_until TIMESTAMP")
         schema = "source_id STRING, opened_at TIMESTAMP, cleared_at TIMESTAMP, samples BIGINT, peak_lag_bytes BIGINT"
         self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["source_id", "opened_at"])
 

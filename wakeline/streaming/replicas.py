@@ -29,7 +29,7 @@ from wakeline.plans.grouping import aggregate, first_per, last_per
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import Timeline, following
-from wakeline.sources.batches import BatchLog, KeyedTable
+from wakeline.sources.batches import BatchLog, KeyedTable, SeenSet, StateTable
 from wakeline.sources.tables import BROKER_MESSAGES
 from wakeline.streaming.job import StreamJob
 
@@ -61,7 +61,7 @@ class ReplicaStream(StreamJob):
         concurrently(
             self.spark,
             lambda: self._apply(parsed.where(f"message_type = '{ENVELOPE}'"), batch_id),
-            lambda: self.quarantine.write(parsed.where(f"message_type = '{INVALID}'"), batch_id),
+            lambda: self.quarantine.write(parsed.where(f"message_type = '{INVALID}'").distinct(), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -70,7 +70,7 @@ class ReplicaStream(StreamJob):
     def _apply(self, envelopes: DataFrame, batch_id: int) -> None:
         keyed = with_keys_only(envelopes)
         arrived = effects(first_copies(keyed, "row_json")).selectExpr(*self._EFFECT, "stream_seq", _ROW_AFTER)
-        known = self._effects.read(before=batch_id, matching=keyed.select(*COPY).distinct())
+        known = self._effects.read(before=batch_id, matching=keyed.select(*COPY))
         rivals = arrived.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
         judged = rivals.selectExpr("*", f"stream_seq = min(stream_seq) OVER (PARTITION BY {', '.join(COPY)}) AS stands")
         news = first_per(judged, self._EFFECT, ["stream_seq", "new"]).where("new = stands")
@@ -87,12 +87,13 @@ class OrderedFeedStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._seen = BatchLog(spark, f"{output}/seen", COPY_SCHEMA)
+        self._seen = SeenSet(spark, f"{output}/seen", COPY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.changes_in(batch).join(self._seen.read(before=batch_id), list(COPY), "left_anti")
-        changes = materialize(unseen)
-        concurrently(self.spark, lambda: self.apply(effects(changes), batch_id), lambda: self._seen.write(changes, batch_id))
+        changes = self._seen.unseen(materialize(self.changes_in(batch)), batch_id)
+        concurrently(
+            self.spark, lambda: self.apply(effects(changes), batch_id), lambda: self._seen.add(changes, batch_id)
+        )
 
     @abstractmethod
     def changes_in(self, messages: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ class HistoryStream(OrderedFeedStream):
 
     def apply(self, new_effects: DataFrame, batch_id: int) -> None:
         steps = new_effects.selectExpr(*ROW, "stream_seq AS from_seq", _ROW_AFTER)
-        current = self.history.read(before=batch_id, matching=steps.select(*ROW).distinct()).where("to_seq IS NULL")
+        current = self.history.read(before=batch_id, matching=steps.select(*ROW)).where("to_seq IS NULL")
         versions = Timeline(steps, ROW, ["from_seq"]).annotate(
             steps.unionByName(current.drop("to_seq")), {"to_seq": following(F.col("from_seq"))}
         )
@@ -138,7 +139,7 @@ class PaymentTotalsStream(OrderedFeedStream):
         super().__init__(spark, output)
         group = "source_id STRING, currency STRING, status STRING"
         self._payments = KeyedTable(spark, f"{output}/payments", f"{group}, key STRING, amount DECIMAL(28,2)", self._PAYMENT)
-        self.totals = BatchLog(spark, f"{output}/totals", f"{group}, payments BIGINT, total_amount DECIMAL(28,2)")
+        self.totals = StateTable(spark, f"{output}/totals", f"{group}, payments BIGINT, total_amount DECIMAL(28,2)")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:
         fields = {name: (f"row.{name}", STRING) for name in ("currency", "status", "amount")}
@@ -147,7 +148,7 @@ class PaymentTotalsStream(OrderedFeedStream):
     def apply(self, new_effects: DataFrame, batch_id: int) -> None:
         words = new_effects.selectExpr(*self._GROUP, "key", "stream_seq", "effect", "coalesce(amount, 0) AS amount")
         latest = last_per(words, self._PAYMENT, ["stream_seq"])
-        replaced = self._payments.read(before=batch_id, matching=words.select(*self._PAYMENT).distinct())
+        replaced = self._payments.read(before=batch_id, matching=words.select(*self._PAYMENT))
         entries = (
             latest.where(IS_PUT)
             .selectExpr(*self._GROUP, "1L AS payments", "amount AS total_amount")

@@ -13,8 +13,8 @@ from wakeline.operators.ledger import RUN_HAS_ENDED, Ledger
 from wakeline.operators.transactions import TRANSACTION, first_commits
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
-from wakeline.plans.scratch import broadcast_if_small
-from wakeline.sources.batches import BatchLog
+from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.sources.batches import BatchLog, SeenSet
 from wakeline.streaming.capture import CaptureStream
 
 
@@ -30,7 +30,7 @@ class TransactionStream(CaptureStream):
         released_schema = f"{LOCATION_SCHEMA}, payload STRING, commit_seq BIGINT, commit_lsn BIGINT, tx_size BIGINT"
         self.released = BatchLog(spark, f"{output}/released", released_schema)
         self._held = BatchLog(spark, f"{output}/held", f"{LOCATION_SCHEMA}, begin_seq BIGINT, op STRING, payload STRING")
-        self._commits = BatchLog(spark, f"{output}/commits", "source_id STRING, commit_lsn BIGINT")
+        self._commits = SeenSet(spark, f"{output}/commits", ["source_id", "commit_lsn"])
 
     def kept_columns(self) -> Sequence[str]:
         return ("begin_seq", "payload")
@@ -44,12 +44,12 @@ class TransactionStream(CaptureStream):
     def _release(self, ledger: Ledger, batch_id: int) -> None:
         sound = ledger.rows.where("sound").select(*LOCATION, "kind", "lsn", "begin_seq", "op", "payload")
         rows = sound.unionByName(self._held_for(sound.where(kind_is(COMMIT)), batch_id), allowMissingColumns=True)
-        unseen = first_commits(rows).join(self._commits.read(before=batch_id), ["source_id", "commit_lsn"], "left_anti")
+        unseen = self._commits.unseen(materialize(first_commits(rows)), batch_id)
         commits = broadcast_if_small(unseen.drop("run_id"))
         concurrently(
             self.spark,
             lambda: self.released.write(rows.where("op IS NOT NULL").join(commits, list(TRANSACTION)), batch_id),
-            lambda: self._commits.write(commits.where("commit_lsn != 0"), batch_id),
+            lambda: self._commits.add(commits.where("commit_lsn != 0"), batch_id),
         )
 
     def _held_for(self, commits: DataFrame, batch_id: int) -> DataFrame:
