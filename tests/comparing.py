@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
+
 from tests.model import capture, feed, mirrors, monitoring
 from tests.model.basics import Accepts, grouped
 
@@ -12,6 +14,11 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def stored_rows(path, *columns):
+    """Some columns of a Parquet table, sorted, as another program than Spark reads them."""
+    return sorted(tuple(row[name] for name in columns) for row in pq.read_table(path).to_pylist())
+
+
 def in_utc(row):
     """A row with its naive timestamps read as UTC."""
     return tuple(value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row)

@@ -14,7 +14,7 @@ _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 def quoted(text: Column) -> Column:
     """`text` as a JSON string. Only quotes, backslashes and control characters are escaped."""
     escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    return F.when(text.rlike(_NOTHING_TO_ESCAPE), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)
+    return F.when(~text.rlike(_NOTHING_TO_ESCAPE), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def object_text(members: Column) -> Column:

@@ -43,9 +43,9 @@ def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Map every `node` to the smallest node it is connected to, its `root`. The roots themselves get no row.
 
     `edges` link an integer `node` to a smaller `parent`. They are rewritten until every component is
-    a star, by turns as in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    Their small-star step is widened here to a whole slice of edges, which one task solves exactly,
-    so a scope that fits in a slice is done in one pass. No step adds edges.
+    a star, with the small-star and large-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). Before those, one task solves each slice of the edges exactly, so a
+    scope that fits in a slice is done in one pass. No step adds edges.
     """
     while True:
         edges = materialize(edges.select(*scope, "node", "parent").distinct())
@@ -53,10 +53,18 @@ def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         stars = materialize(slices.applyInArrow(lambda table: _stars(table, scope), edges.schema))
         if _all_stars(stars, scope):
             return stars.withColumnRenamed("parent", "root")
-        upward = aggregate(stars, [*scope, "node"], grandparent="min(parent)").withColumnRenamed("node", "parent")
-        edges = stars.join(broadcast_if_small(upward), [*scope, "parent"], "left").selectExpr(
-            *scope, "node", "coalesce(grandparent, parent) AS parent"
-        )
+        edges = _star_steps(stars, scope)
+
+
+def _star_steps(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Hang each node's other parents under its lowest, and then move every edge up to its parent's lowest."""
+    lowest = broadcast_if_small(aggregate(edges, [*scope, "node"], lowest="min(parent)"))
+    return (
+        edges.join(lowest, [*scope, "node"])
+        .selectExpr(*scope, "if(parent = lowest, node, parent) AS node", "lowest AS parent")
+        .join(lowest.withColumnRenamed("node", "parent"), [*scope, "parent"], "left")
+        .selectExpr(*scope, "node", "coalesce(lowest, parent) AS parent")
+    )
 
 
 def _all_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
