@@ -81,7 +81,7 @@ def _text_json(type_oid: Column, text: Column, document: Column) -> Column:
         .when(
             type_oid.isin(*FLOAT_TYPES), F.when(text.rlike(_FLOAT), float_json).when(text.rlike(_NON_FINITE), JSON_NULL)
         )
-        .when(F.is_valid_utf8(text), quoted(text))
+        .when(F.try_validate_utf8(text).isNotNull(), quoted(text))
     )
 
 

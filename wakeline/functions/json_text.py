@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 JSON_NULL = "null"
 
-_NOTHING_TO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
+# Quotes, backslashes and control characters. Listed singly, not as a range, they are matched by one table lookup.
+_NEEDS_ESCAPING = '["\\\\' + "".join(f"\\x{code:02x}" for code in range(0x20)) + "]"
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
 def quoted(text: Column) -> Column:
     """`text` as a JSON string. Only quotes, backslashes and control characters are escaped."""
     escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    return F.when(~text.rlike(_NOTHING_TO_ESCAPE), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
+    return F.when(text.rlike(_NEEDS_ESCAPING), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def object_text(members: Column) -> Column:

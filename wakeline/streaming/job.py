@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.plans.scratch import scratch_scope
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint, state and results all lie under `output`.
@@ -36,21 +42,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as of its last complete batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every `interval`, such as `1 minute`; without one, stop once what has arrived is done."""
+    def start(self, stream: DataFrame, interval: str | None = None, max_partitions: int | None = None) -> StreamingQuery:
+        """Run a batch every `interval`, such as `1 minute`; without one, stop once what has arrived is done.
+
+        `max_partitions` lowers the session's shuffle partitions for this query. Operator state is
+        committed partition by partition in every batch, and adaptive execution cannot merge those.
+        """
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._process_in_scope)
         )
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        with _at_most_partitions(self.spark, max_partitions):
+            return writer.start()
 
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, stream: DataFrame, max_partitions: int | None = None) -> None:
         """Process everything that has arrived and stop cleanly. A failing batch raises its own exception."""
         self._failure = None
         try:
-            self.start(stream).awaitTermination()
+            self.start(stream, max_partitions=max_partitions).awaitTermination()
         except StreamingQueryException as wrapped:
             if self._failure is None:
                 raise
@@ -63,3 +75,15 @@ class StreamJob(ABC):
         except Exception as failure:
             self._failure = failure
             raise
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A query copies its session's settings as it starts, so they can be put back at once."""
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), limit) if limit else usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

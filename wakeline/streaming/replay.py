@@ -37,6 +37,7 @@ def consecutive_ranges(rows: DataFrame, position: str, batches: int = REPLAY_BAT
 def replay(job: StreamJob, table: Table, rows: DataFrame, batches: Sequence[str]) -> DataFrame:
     """Stream `rows` through `job`, a batch for each SQL condition with a restart after it, and return its result."""
     inbox = Inbox(job.spark, table, job.output)
+    partitions = max(job.spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
     for condition in batches:
-        job.drain(inbox.land(rows.where(condition)))
+        job.drain(inbox.land(rows.where(condition)), max_partitions=partitions)
     return job.result()
