@@ -41,7 +41,8 @@ def assert_same_rows(actual, expected):
     extra, missing = sorted(map(repr, got - wanted)), sorted(map(repr, wanted - got))
     if extra or missing:
         samples = [f"+ {row[:500]}" for row in extra[:3]] + [f"- {row[:500]}" for row in missing[:3]]
-        raise AssertionError("\n".join([f"{len(extra)} extra and {len(missing)} missing of {len(expected)} rows", *samples]))
+        summary = f"{len(extra)} extra and {len(missing)} missing of {len(expected)} rows"
+        raise AssertionError("\n".join([summary, *samples]))
     by_exact = grouped(expected if loose else [], exact)
     for row in actual if loose else []:
         candidates = by_exact[exact(row)]

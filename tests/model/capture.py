@@ -368,7 +368,8 @@ def reject_bad_chunks(tables):
         chunks = [event for event in run.events if event.is_chunk]
         for before, chunk in enumerate(chunks):
             if chunk.error:
-                yield *chunk.at, lsn_text(chunk.position), chunk.error, chunk is run.bad, before, len(chunks) - before - 1
+                after = len(chunks) - before - 1
+                yield *chunk.at, lsn_text(chunk.position), chunk.error, chunk is run.bad, before, after
 
 
 def table_filter(tables):

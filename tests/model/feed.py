@@ -323,7 +323,8 @@ def stream_change_rates(tables):
         quarter = m.published_at.replace(minute=m.published_at.minute // 15 * 15, second=0, microsecond=0)
         placed += [((m.source_id, m.subject, quarter - back * HOUR / 4), m) for back in range(4)]
     for window, items in grouped(placed, lambda item: item[0]).items():
-        ops, total = Counter(m.op for _, m in items if m.type == "envelope"), sum(size(m.payload or "") for _, m in items)
+        ops = Counter(m.op for _, m in items if m.type == "envelope")
+        total = sum(size(m.payload or "") for _, m in items)
         yield *window, len(items), ops["insert"], ops["update"], ops["delete"], total
 
 

@@ -58,7 +58,7 @@ def holds(row, layout):
     def test(text):
         typed = json.loads(text)
         plain = {"boolean": bool, "bigint": int, "double": float, "string": object, "json": object}
-        checked = [name for name, kind in layout.items() if isinstance(row.get(name), (plain.get(kind, ()), type(None)))]
+        checked = [n for n, kind in layout.items() if row.get(n) is None or isinstance(row[n], plain.get(kind, ()))]
         return list(typed) == list(layout) and all(typed[n] == expected(row.get(n), layout[n]) for n in checked)
 
     return Accepts(f"the typed form of {row}", test)

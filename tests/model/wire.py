@@ -88,7 +88,8 @@ def read_change(tag, body):
         old = reader.cells()
         reader.letter("N")
     op = {"I": "insert", "U": "update", "D": "delete"}[tag]
-    change = Record(op=op, rel_id=rel_id, old_kind=None if marker == "N" else marker, cells=reader.cells(), old_cells=old)
+    old_kind = None if marker == "N" else marker
+    change = Record(op=op, rel_id=rel_id, old_kind=old_kind, cells=reader.cells(), old_cells=old)
     return change, reader.rest
 
 

@@ -32,13 +32,13 @@ CONNECTORS = [
     },
     {"source_id": "tiny_limit", "broker_url": "broker", "max_payload_bytes": "170", "oversized_policy": "dead_letter"},
     {"source_id": "dry_run", "max_payload_bytes": "10", "slot_created_at": WEEK_START},
-    {"source_id": "illegal", "broker_url": "broker", "slot_name": "slot\n", "max_payload_bytes": "18446744073709551615"},
+    {"source_id": "illegal", "broker_url": "broker", "slot_name": "slot\n", "max_payload_bytes": str(2**64 - 1)},
     {
         "source_id": "o/dd süd=1",
         "broker_url": "broker",
         "subject_prefix": "süd/📦",
         "dlq_subject": "",
-        "max_payload_bytes": "18446744073709551616",
+        "max_payload_bytes": str(2**64),
         "oversized_policy": "DEAD_LETTER",
         "max_attempts": "many",
         "retry_initial_ms": "9000",
@@ -86,6 +86,8 @@ SERVER_TIMES = [
     "infinity",
 ]
 IDS = ["e1", "e2", "e3", "E1", "e1 ", "é", "é", "", 'q"', "4", "5"]
+FILTERS = [None, ">", "*", "", "cdc.>", "cdc.*", "*.*.*", "cdc.>.events", "cdc.bill*.>", "CDC.>", "cdc.dlq.>", "*..*"]
+CLAIM_METAS = [{"bytes": 10}, {"bytes": "10"}, {"checksum": "a"}, {"bytes": 2**70}, {"bytes": 10.0}, [], None]
 URIS = [f"blob://objects/{number}" for number in range(40)]
 
 
@@ -97,7 +99,9 @@ def build(folder, seed=1):
         tables.CONNECTORS: CONNECTORS,
         tables.BROKER_MESSAGES: repeated(rng, [row for source in FED for row in feed(rng, source)]),
         tables.LOG_LINES: repeated(rng, [row for source in LOGGED for row in log(rng, source)]),
-        tables.SNAPSHOT_ROWS: [exported(rng, s, key) for s in [*CAPTURED, *FED, *LOGGED[:2]] for key in [*IDS[1:], "x"]],
+        tables.SNAPSHOT_ROWS: [
+            exported(rng, source, key) for source in [*CAPTURED, *FED, *LOGGED[:2]] for key in [*IDS[1:], "x"]
+        ],
         tables.CLAIM_OBJECTS: repeated(rng, [stored_object(rng) for _ in range(150)]),
         tables.SLOT_SAMPLES: repeated(rng, [row for source in [*LOGGED, "feed_b"] for row in samples(rng, source)]),
         tables.PUBLICATION_TABLES: [
@@ -107,9 +111,7 @@ def build(folder, seed=1):
         ],
         tables.SUBSCRIPTIONS: [
             {"consumer_id": number, "source_id": FED[number % 2], "filter_subject": pattern}
-            for number, pattern in enumerate(
-                [None, ">", "*", "", "cdc.>", "cdc.*", "*.*.*", "cdc.>.events", "cdc.bill*.>", "CDC.>", "cdc.dlq.>", "*..*"]
-            )
+            for number, pattern in enumerate(FILTERS)
         ],
     }
     for table, rows in contents.items():
@@ -224,7 +226,7 @@ def envelope(rng, lsn):
                 "correlation_id": ["flow-1", "flow-1", "flow-10", "", 7, None],
                 "kind": ["made", "sent", "sent", 'a "b"', None],
                 "claim_uri": [*URIS, None, 3],
-                "claim_meta": [{"bytes": 10}, {"bytes": "10"}, {"checksum": "a"}, {"bytes": 2**70}, {"bytes": 10.0}, [], None],
+                "claim_meta": CLAIM_METAS,
                 "created_at": [*SERVER_TIMES, None, 5],
             },
             "accounts": {
@@ -257,7 +259,8 @@ def envelope(rng, lsn):
 def payload(rng, members):
     """One of many spellings of an envelope, a notice in its place, or damage."""
     text = json.dumps(dict(rng.sample(list(members.items()), len(members))), ensure_ascii=rng.random() < 0.5)
-    notice = {"row": 1, "error": "OVERSIZED_PAYLOAD", "bytes": rng.choice([900, "9"]), "max": rng.choice([50, 999, None])}
+    sizes = {"bytes": rng.choice([900, "9"]), "max": rng.choice([50, 999, None])}
+    notice = {"row": 1, "error": "OVERSIZED_PAYLOAD", **sizes}
     flaw = rng.choice([{"lsn_hex": "80000000/0"}, {"op": "INSERT"}, {"rel_id": "1"}, {"rel_id": 1.0}, {"row": None}])
     oddities = [
         text.replace('"1/', '"00000001/0').replace('"events"', '"\\u0065vents"'),
@@ -289,7 +292,8 @@ def log(rng, source):
         event = rng.choice(
             [f"cdc_envelope json={payload(rng, envelope(rng, place))}"] * 12
             + ["started slot=s", "started", "shutdown", "publish_retry attempt=1", "dead_letter", "cdc_envelope"]
-            + ["fatal reason=decode x=1", "fatal no_reason=1", "fatal", "progress note=cdc_envelope json={}", " started"]
+            + ["fatal reason=decode x=1", "fatal no_reason=1", "fatal", "progress note=cdc_envelope json={}"]
+            + [" started"]
         )
         line = f"{moment(rng, place / 150):%Y-%m-%dT%H:%M:%S.%f}Z  INFO cdc::main: {event}"
         coloured = "\x1b[2m" + line.replace(" INFO", "\x1b[1;32m INFO\x1b[m")

@@ -9,6 +9,7 @@ from tests.model.basics import Tables
 from tests.wire import WEEK_START
 from wakeline.jobs import auditing, ingestion
 from wakeline.jobs.replicas import DailyReplica
+from wakeline.operators.typed_tables import restore_table
 from wakeline.queries.consuming import merge_into_snapshot
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, LOG_LINES, SNAPSHOT_ROWS
 
@@ -42,13 +43,26 @@ def test_an_audit_fails_the_source_and_lists_what_to_redeliver(spark, output):
     assert stored_rows(f"{output}/redeliver", "id") == [("b",)]
 
 
+def test_any_table_can_be_restored_under_a_schema_of_choice(spark):
+    rows = [{"id": 1, "op": "add", "tries": 2, "done": 0.5, "due": "2025-09-01"}, {"id": 2, "tries": "2", "done": 1}]
+    jobs = [message(row["id"], row["id"], "insert", row, table="ops.jobs") for row in rows]
+    schema = "op STRING, tries BIGINT, done DOUBLE, due DATE"
+    restored = restore_table(frame(spark, BROKER_MESSAGES, jobs), ("ops", "jobs"), schema)
+    expected = [("shop", "1", "add", 2, 0.5, WEEK_START.date(), 1), ("shop", "2", None, None, 1.0, None, 2)]
+    assert_same_rows(rows_of(restored), expected)
+
+
 def test_merging_the_same_changes_again_changes_nothing(spark, odd_dir, output):
     merge_into_snapshot(spark, odd_dir, output)
     assert_same_rows(rows_of(merge_into_snapshot(spark, odd_dir, output)), feed.merge_into_snapshot(Tables(odd_dir)))
 
 
 def test_days_merge_one_at_a_time_despite_copies_late_changes_and_a_failure(spark, output):
-    monday = [message(1, 10, "insert", {"id": 1}), message(3, 30, "delete", {"id": 1}), message(4, 40, "insert", {"id": 2})]
+    monday = [
+        message(1, 10, "insert", {"id": 1}),
+        message(3, 30, "delete", {"id": 1}),
+        message(4, 40, "insert", {"id": 2}),
+    ]
     tuesday = [
         message(2, 20, "update", {"id": 1}, hours=25),
         message(5, 10, "insert", {"id": 1}, hours=25),

@@ -13,7 +13,7 @@ from wakeline.functions.strict_json import canonical_json
 from wakeline.functions.subjects import subject_matches, subject_of
 from wakeline.functions.times import server_time, utc_date
 from wakeline.operators.settings import resolve_settings
-from wakeline.sources.sinks import folder_name
+from wakeline.sinks.tables import folder_name
 from wakeline.sources.tables import CONNECTORS
 
 
@@ -28,7 +28,8 @@ def test_positions_as_text(spark):
 
 def test_positions_from_text(spark):
     unreadable = dict.fromkeys(["80000000/0", "1/123456789", "1:A", "/1", "1/A\n", " 1/A", "", None])
-    assert_maps(spark, lsn_number, {"1/a": 2**32 + 10, "00000000/0000000F": 15, "7fffffff/ffffffff": 2**63 - 1} | unreadable)
+    readable = {"1/a": 2**32 + 10, "00000000/0000000F": 15, "7fffffff/ffffffff": 2**63 - 1}
+    assert_maps(spark, lsn_number, readable | unreadable)
 
 
 def test_canonical_json(spark):

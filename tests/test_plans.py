@@ -54,7 +54,8 @@ def test_a_hot_group_is_cut_into_even_slices_however_its_positions_bunch(spark):
 
 
 def test_long_chains_are_followed_to_their_starts(spark):
-    links = spark.range(600).selectExpr("id % 2 AS scope", "id div 2 AS node", "if(node % 200 = 0, NULL, node - 1) AS parent")
+    nodes = spark.range(600).selectExpr("id % 2 AS scope", "id div 2 AS node")
+    links = nodes.selectExpr("*", "if(node % 200 = 0, NULL, node - 1) AS parent")
     expected = [(scope, node, node - node % 200, node % 200) for scope in (0, 1) for node in range(300)]
     assert_same_rows(rows_of(chain_starts(links, ["scope"])), expected)
 

@@ -12,11 +12,11 @@ from tests import wire
 from tests.comparing import rows_of, stored_rows
 from tests.frames import frame
 from wakeline.errors import PublishFailed, SchemaMismatch
-from wakeline.jobs import landing, publishing, replication
+from wakeline.jobs import landing, publishing, recovery, replication
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.settings import resolve_settings
-from wakeline.sources.sender import Sender
-from wakeline.sources.stand_ins import broker_down_from, healthy_broker
+from wakeline.sinks.sender import Sender
+from wakeline.sinks.stand_ins import broker_down_from, healthy_broker
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 
 DEFINE = wire.relation(9, "public.events", [("id", wire.INT8), ("pad", wire.TEXT)])
@@ -44,7 +44,8 @@ def test_each_connector_follows_its_own_policy_and_a_second_run_adds_nothing(spa
     settings = settings_for(
         spark, stalls=limited, goes_on=limited | {"oversized_policy": "dead_letter", "log_envelope": "1"}, dry={}
     )
-    events = frame(spark, WAL_EVENTS, [event for name in ("stalls", "goes_on", "dry") for event in small_huge_small(name)])
+    captures = [event for name in ("stalls", "goes_on", "dry") for event in small_huge_small(name)]
+    events = frame(spark, WAL_EVENTS, captures)
     for _ in range(2):
         replication.replicate(events, settings, output)
 
@@ -61,7 +62,8 @@ def test_each_connector_follows_its_own_policy_and_a_second_run_adds_nothing(spa
 
 
 def test_a_payload_at_the_limit_passes_and_a_notice_over_it_stalls(spark, output):
-    size = len('{"lsn_hex":"0/20","op":"insert","schema":"public","table":"events","rel_id":9,"row":{"id":1,"pad":"ü"}}'.encode())
+    payload = '{"lsn_hex":"0/20","op":"insert","schema":"public","table":"events","rel_id":9,"row":{"id":1,"pad":"ü"}}'
+    size = len(payload.encode())
     limits = {"at": size, "under": size - 1}
     connectors = {
         name: {"broker_url": "broker", "max_payload_bytes": str(limit), "oversized_policy": "dead_letter"}
@@ -86,13 +88,13 @@ def test_logs_and_the_outbox_read_back_in_order_across_files(spark, output):
 
 
 def test_a_higher_limit_drains_the_backlog_from_the_stalled_chunk(spark, output, caplog):
-    decoded = replication.decoded_for_gating(decode_capture(frame(spark, WAL_EVENTS, small_huge_small("shop"))))
-    replication.deliver_backlog(decoded, 2500, output)
+    decoded = recovery.decoded_for_gating(decode_capture(frame(spark, WAL_EVENTS, small_huge_small("shop"))))
+    recovery.deliver_backlog(decoded, 2500, output)
     assert stored_rows(f"{output}/passes", "handled_seq", "applied_lsn") == [(2, 32)]
     assert "the limit is 2500" in caplog.text
 
-    replication.deliver_backlog(decoded, 786_432, output)
-    stored = stored_rows(f"{output}/messages", "seq", "msg_idx", "delivered_pass", "payload")
+    recovery.deliver_backlog(decoded, 786_432, output)
+    stored = stored_rows(f"{output}/delivered", "seq", "msg_idx", "delivered_pass", "payload")
     assert [message[:3] for message in stored] == [(2, 0, 1), (3, 0, 1), (3, 1, 2), (4, 0, 2)]
     assert json.loads(stored[2][3])["row"]["pad"] == "x" * 12_000
 
@@ -145,7 +147,8 @@ def test_landing_twice_adds_no_rows_and_flags_come_with_reasons(spark, output):
 
 
 def test_a_missing_or_mistyped_column_is_refused(spark, output):
-    frame(spark, WAL_EVENTS, wire.run(b"")).selectExpr("* EXCEPT (xid, lsn)", "string(lsn) AS lsn").write.parquet(output)
+    events = frame(spark, WAL_EVENTS, wire.run(b""))
+    events.selectExpr("* EXCEPT (xid, lsn)", "string(lsn) AS lsn").write.parquet(output)
     with pytest.raises(SchemaMismatch, match="xid should be bigint but is missing; lsn should be bigint but is string"):
         WAL_EVENTS.read_checked(spark, output)
 

@@ -1,7 +1,9 @@
 """What the streaming jobs show between batches, and how they take repeats, disorder and restarts."""
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -11,11 +13,11 @@ from tests.frames import frame, message
 from tests.wire import UNCHANGED, WEEK_START
 from wakeline.errors import OutOfOrderBatch
 from wakeline.operators.settings import resolve_settings
+from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.capture import EnvelopeStream, MetricsStream
+from wakeline.streaming.capture import EnvelopeStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
-from wakeline.streaming.replay import Inbox
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
 from wakeline.streaming.traffic import DedupeStream, RateStream
 from wakeline.streaming.transactions import TransactionStream
@@ -41,6 +43,20 @@ def test_state_carries_across_restarts_and_a_batch_that_goes_back_is_refused(spa
     assert rows_of(job.runs.latest().select("ended", "applied_lsn")) == [(True, 48)]
 
 
+def test_a_dry_run_appends_lines_in_order_and_reports_what_arrived(spark, output):
+    events = wire.run(DEFINE, wire.insert(9, [1]), wire.insert(9, [2]), wire.commit(100))
+    job, inbox = LogStream(spark, output), Inbox(spark, WAL_EVENTS, output)
+    for part in (events[:2], events[2:]):
+        query = job.start(inbox.land(frame(spark, WAL_EVENTS, part)))
+        query.awaitTermination()
+
+    files = sorted(Path(output, "log").glob("*/*/part-*"))
+    assert [json.loads(file.read_text())["row"] for file in files] == [{"id": 1}, {"id": 2}]
+    assert job.result().count() == 2
+    observed = query.lastProgress.observedMetrics["capture"]
+    assert (observed.xlog_data_events, observed.commit_events) == (1, 1)
+
+
 def test_a_repeated_batch_is_not_counted_twice(spark, output):
     events = wire.run(DEFINE, wire.insert(9, [1]), wire.insert(9, [2]))
     job = MetricsStream(spark, output, resolve_settings(frame(spark, CONNECTORS, [])))

@@ -15,7 +15,7 @@ from wakeline.operators.settings import broker_settings, resolve_settings
 from wakeline.queries import auditing, capture_reports, consuming, decoding, delivery, monitoring, streams
 from wakeline.session import build_session
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.capture import BrokerStream, EnvelopeStream, MetricsStream
+from wakeline.streaming.capture import BrokerStream, EnvelopeStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import SlotAlertStream
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
@@ -34,6 +34,7 @@ STREAM_JOBS = {
     "broker": (BrokerStream, WAL_EVENTS, broker_settings),
     "metrics": (MetricsStream, WAL_EVENTS, resolve_settings),
     "envelopes": (EnvelopeStream, WAL_EVENTS, None),
+    "log": (LogStream, WAL_EVENTS, None),
     "transactions": (TransactionStream, WAL_EVENTS, None),
     "mirrors": (MirrorStream, WAL_EVENTS, None),
     "dedupe": (DedupeStream, BROKER_MESSAGES, None),
@@ -59,7 +60,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def follow(
-    spark: SparkSession, job: str, folder: str, output: str, settings: str | None, every: str | None, max_files: int | None
+    spark: SparkSession,
+    job: str,
+    folder: str,
+    output: str,
+    settings: str | None,
+    every: str | None,
+    max_files: int | None,
 ) -> DataFrame:
     """Run a streaming job on the files that land in a folder."""
     job_class, table, resolve = STREAM_JOBS[job]
@@ -76,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, function: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
         command.set_defaults(command=function)
         return command
 

@@ -9,6 +9,9 @@ POSITION = ("seq", "msg_idx")
 LOCATION = (*RUN, *POSITION)
 """Where in the capture a message came from."""
 
+ENVELOPE_ID = ("source_id", *POSITION)
+"""One captured envelope. A replay of it is another."""
+
 TABLE = ("schema_name", "table_name")
 
 SOURCE_TABLE = ("source_id", *TABLE)

@@ -13,6 +13,10 @@ class NoSharedFolder(WakelineError):
     """The cluster names no folder that all executors can reach."""
 
 
+class ForeignFolder(WakelineError):
+    """A job would have to write over a folder that it did not create."""
+
+
 class OutOfOrderBatch(WakelineError):
     """A stream delivered events of a source that lie before ones already processed."""
 

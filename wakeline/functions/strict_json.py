@@ -47,6 +47,11 @@ Field = tuple[str, Kind]
 """A dotted path into a JSON object, and how to return what is there."""
 
 
+def object_without_key(member: str) -> Kind:
+    """Like `OBJECT`, but spares itself the work for objects that their `member` identifies."""
+    return OBJECT._replace(convert=lambda row: None if type(row.get(member)) in KEY.accepted else _canonical(row))
+
+
 def json_fields(text: Column, fields: dict[str, Field]) -> Column:
     """Parse `text` once and return a struct of the named fields, all null where it is not one JSON value."""
     struct_type = pa.struct([(name, kind.arrow_type) for name, (_, kind) in fields.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wakeline.operators.audits import broker_deliveries
 from wakeline.operators.event_table import EVENT
 from wakeline.plans.grouping import aggregate
-from wakeline.sources.sinks import replace_table
+from wakeline.sinks.tables import replace_table
 
 
 def record_audit(findings: DataFrame, passes: str, output: str) -> DataFrame:

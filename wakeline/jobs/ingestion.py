@@ -9,7 +9,7 @@ from wakeline.operators.feed import ENVELOPE, INVALID, NOTICE, ROW_JSON, TX_XID,
 from wakeline.operators.logs import LINE, logged_envelopes
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
-from wakeline.sources.sinks import BY_TABLE, append_missing
+from wakeline.sinks.tables import BY_TABLE, append_missing
 
 
 def ingest_messages(messages: DataFrame, output: str) -> DataFrame:
@@ -31,7 +31,8 @@ def ingest_logs(lines: DataFrame, output: str) -> DataFrame:
     """Sort a log's envelope entries into `output/changes` and `output/quarantine`, and return them all."""
     entries = logged_envelopes(lines, tx_xid=TX_XID, row_json=ROW_JSON)
     entries = materialize(entries.selectExpr("* EXCEPT (line_text)", "if(valid, NULL, line_text) AS line_text"))
-    valid, damaged = entries.where("valid").drop("valid", "line_text"), entries.where("NOT valid").select(*lines.columns)
+    valid = entries.where("valid").drop("valid", "line_text")
+    damaged = entries.where("NOT valid").select(*lines.columns)
     concurrently(
         lines.sparkSession,
         lambda: append_missing(valid, f"{output}/changes", LINE, BY_TABLE),

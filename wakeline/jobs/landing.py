@@ -15,7 +15,7 @@ from wakeline.operators.ledger import IS_SOUND, Ledger
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small
-from wakeline.sources.sinks import Folders, append_missing, folder_name, replace_table
+from wakeline.sinks.tables import Folders, append_missing, folder_name, replace_table
 
 _EVENT = ["source_id", "seq"]
 _BY_SOURCE_AND_DAY = Folders({"source_folder": folder_name("source_id"), "capture_date": "capture_date"})
@@ -59,7 +59,9 @@ def quarantine_bad_chunks(events: DataFrame, output: str) -> DataFrame:
         with_bytes = events.select(*_EVENT, "data").join(found, _EVENT).select(*found.columns, "data")
         return replace_table(with_bytes, f"{output}/bad_chunks")
 
-    stored, _ = concurrently(events.sparkSession, store_bad_chunks, lambda: replace_table(sound, f"{output}/sound_events"))
+    stored, _ = concurrently(
+        events.sparkSession, store_bad_chunks, lambda: replace_table(sound, f"{output}/sound_events")
+    )
     return stored.drop("data")
 
 
@@ -74,4 +76,4 @@ def backfill_day(events: DataFrame, day: date, output: str) -> DataFrame:
     needed = events.join(broadcast_if_small(reach), list(RUN)).where("seq <= last_seq").drop("last_seq")
     ledger = Ledger.of(needed, "captured_at", *TABLE, F.when(on_day, F.col("payload")).alias("payload"))
     envelopes = ledger.envelopes.where(on_day).select(*LOCATION, "captured_at", *TABLE, "payload")
-    return replace_table(envelopes, f"{output}/envelopes/capture_date={day.isoformat()}")
+    return replace_table(envelopes, f"{output}/envelopes", partition=f"capture_date={day.isoformat()}")

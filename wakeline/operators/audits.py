@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 
 from wakeline.columns import MESSAGE, SOURCE_TABLE, TABLE
 from wakeline.functions.strict_json import STRING
+from wakeline.functions.table_names import EVENTS, is_table
 from wakeline.operators.event_table import EVENT
 from wakeline.operators.feed import (
     ENVELOPE,
-    EVENTS,
     INVALID,
     NOTICE,
     NOTICE_BYTES,
     NOTICE_LIMIT,
     feed_envelopes,
-    is_table,
     parse_payloads,
 )
 from wakeline.operators.gate import DEAD_LETTER, PUBLISHED

@@ -8,30 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import MESSAGE
-from wakeline.functions.json_text import decimal_value
-from wakeline.functions.strict_json import BOOLEAN, KEY, STRING
-from wakeline.functions.times import instant, server_time
+from wakeline.functions.strict_json import KEY, STRING
+from wakeline.functions.table_names import ACCOUNTS, PAYMENTS, is_table
 from wakeline.operators.changes import IS_PUT, effects
-from wakeline.operators.feed import ACCOUNTS, PAYMENTS, feed_changes, is_table, keyed_changes
-from wakeline.plans.grouping import last_per
+from wakeline.operators.feed import feed_changes
+from wakeline.operators.typed_tables import restore_table
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, preceding
 
 _ACCOUNT = ["source_id", "account_id"]
+_ACCOUNTS_SCHEMA = "name STRING, tier STRING, zone STRING, active BOOLEAN, balance DECIMAL(14,2), updated_at TIMESTAMP"
 
 
 def accounts_as_of(messages: DataFrame, moment: datetime) -> DataFrame:
     """The typed accounts table of every source, as consumers saw it at `moment`."""
-    fields = {name: (f"row.{name}", STRING) for name in ("name", "tier", "zone", "balance", "updated_at")}
-    changes = keyed_changes(messages, ACCOUNTS, active=("row.active", BOOLEAN), **fields)
-    seen = effects(changes.where(F.col("published_at") <= instant(moment)))
-    words = seen.selectExpr("source_id", "key AS account_id", "stream_seq", "effect", "active", *fields)
-    return (
-        last_per(words, _ACCOUNT, ["stream_seq"])
-        .where(IS_PUT)
-        .withColumns({"balance": decimal_value(F.col("balance"), 14, 2), "updated_at": server_time(F.col("updated_at"))})
-        .selectExpr(*_ACCOUNT, "name", "tier", "zone", "active", "balance", "updated_at", "stream_seq")
-    )
+    return restore_table(messages, ACCOUNTS, _ACCOUNTS_SCHEMA, moment).withColumnRenamed("row_key", "account_id")
 
 
 def payments_with_accounts(messages: DataFrame) -> DataFrame:
@@ -43,9 +34,8 @@ def payments_with_accounts(messages: DataFrame) -> DataFrame:
     fields = {"account_id": ("row.account_id", KEY), "tier": ("row.tier", STRING), "balance": ("row.balance", STRING)}
     changes = materialize(feed_changes(messages, ACCOUNTS, PAYMENTS, **fields))
     payments = changes.where(is_table(PAYMENTS)).where("op = 'insert'")
-    versions = effects(changes.where(is_table(ACCOUNTS))).selectExpr(
-        *MESSAGE, "key AS account_id", f"struct(stream_seq, if({IS_PUT}, struct(tier, balance), NULL) AS row) AS version"
-    )
+    version = f"struct(stream_seq, if({IS_PUT}, struct(tier, balance), NULL) AS row) AS version"
+    versions = effects(changes.where(is_table(ACCOUNTS))).selectExpr(*MESSAGE, "key AS account_id", version)
     both = versions.unionByName(payments.select(*MESSAGE, "account_id", "row_key"), allowMissingColumns=True)
     return (
         along_timeline(both, _ACCOUNT, ["stream_seq"], account=preceding(F.col("version")))

@@ -32,6 +32,9 @@ MOVED = "moved"
 
 IS_PUT = f"effect = '{PUT}'"
 
+ROW_AFTER = f"if({IS_PUT}, row_json, NULL) AS row_json"
+"""What an effect leaves under its key."""
+
 IS_MOVE = "coalesce(op = 'update' AND old_key != row_key, false)"
 """Holds for an update that changes its row's key."""
 

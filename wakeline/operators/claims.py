@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from wakeline.columns import MESSAGE
 from wakeline.functions.json_text import integer_text
 from wakeline.functions.strict_json import JSON, STRING, Field
+from wakeline.functions.table_names import EVENTS
 from wakeline.functions.times import micros
 from wakeline.operators.changes import IS_PUT, effects
 from wakeline.operators.event_table import EVENT
-from wakeline.operators.feed import EVENTS, feed_changes, keyed_changes
+from wakeline.operators.feed import feed_changes, keyed_changes
 from wakeline.plans.grouping import aggregate, last_per
 from wakeline.plans.scratch import broadcast_if_small, materialize
 

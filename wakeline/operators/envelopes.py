@@ -50,14 +50,18 @@ def decode_capture(
 @cache
 def envelope_json() -> Column:
     """An envelope as compact JSON. An unknown `tx_xid` and an absent `old_row` are left out."""
-    return F.concat(
-        F.expr("""concat('{"lsn_hex":"', lsn_hex, '"', coalesce(',"tx_xid":' || tx_xid, ''), ',"op":"', op, '"')"""),
-        F.lit(',"schema":'),
-        quoted(F.col("schema_name")),
-        F.lit(',"table":'),
-        quoted(F.col("table_name")),
-        F.expr("""concat(',"rel_id":', rel_id, ',"row":', row_json, coalesce(',"old_row":' || old_row_json, ''), '}')"""),
-    )
+    members = {
+        "tx_xid": F.col("tx_xid").cast("string"),
+        "op": quoted(F.col("op")),
+        "schema": quoted(F.col("schema_name")),
+        "table": quoted(F.col("table_name")),
+        "rel_id": F.col("rel_id").cast("string"),
+        "row": F.col("row_json"),
+        "old_row": F.col("old_row_json"),
+    }
+    present = [F.concat(F.lit(f',"{name}":'), value) for name, value in members.items()]
+    text = F.concat_ws("", F.lit('{"lsn_hex":"'), "lsn_hex", F.lit('"'), *present, F.lit("}"))
+    return F.when(F.col("row_json").isNotNull(), text)
 
 
 @cache

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.json_text import string_value
 from wakeline.functions.strict_json import JSON, canonical_json
+from wakeline.functions.table_names import EVENTS
 from wakeline.functions.times import server_time
 from wakeline.operators.changes import IS_PUT, effects
-from wakeline.operators.feed import EVENTS, keyed_changes
+from wakeline.operators.feed import keyed_changes
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import spread
 from wakeline.plans.scratch import broadcast_if_small
@@ -35,8 +36,9 @@ def event_patches(changes: DataFrame) -> DataFrame:
     struct `patch` holds each column's typed value from its latest member since then, and `sent`
     whether there was such a member.
     """
-    latest = {name: f"max_by({name}, if({IS_PUT} AND {name} IS NOT NULL, stream_seq, NULL))" for name in VALUE_COLUMNS}
-    latest_seq = {f"{name}_seq": f"max(if({IS_PUT} AND {name} IS NOT NULL, stream_seq, NULL))" for name in VALUE_COLUMNS}
+    sent_at = {name: f"if({IS_PUT} AND {name} IS NOT NULL, stream_seq, NULL)" for name in VALUE_COLUMNS}
+    latest = {name: f"max_by({name}, {seq})" for name, seq in sent_at.items()}
+    latest_seq = {f"{name}_seq": f"max({seq})" for name, seq in sent_at.items()}
     folded = aggregate(
         effects(changes).withColumnRenamed("key", "id"),
         ["id", "source_id"],

@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import MESSAGE, TABLE
 from wakeline.functions.lsn import lsn_number
-from wakeline.functions.strict_json import BIGINT, IS_OBJECT, KEY, OBJECT, STRING, Field, json_fields
+from wakeline.functions.strict_json import (
+    BIGINT,
+    IS_OBJECT,
+    KEY,
+    OBJECT,
+    STRING,
+    Field,
+    json_fields,
+    object_without_key,
+)
+from wakeline.functions.table_names import TableName, is_table
 from wakeline.operators.changes import COPY
 from wakeline.operators.envelopes import ROW_DIGEST
 from wakeline.operators.gate import NOTICE_ERROR
@@ -20,18 +30,13 @@ ENVELOPE = "envelope"
 NOTICE = "notice"
 INVALID = "invalid"
 
-TableName = tuple[str, str]
-
-EVENTS: TableName = ("public", "events")
-ACCOUNTS: TableName = ("billing", "accounts")
-PAYMENTS: TableName = ("billing", "payments")
-
 TX_XID: Field = ("tx_xid", BIGINT)
 ROW_JSON: Field = ("row", OBJECT)
 OLD_ROW_JSON: Field = ("old_row", OBJECT)
 NOTICE_BYTES: Field = ("bytes", BIGINT)
 NOTICE_LIMIT: Field = ("max", BIGINT)
 
+_KEYLESS_ROW_JSON: Field = ("row", object_without_key("id"))
 _HEADER: dict[str, Field] = {
     "lsn_hex": ("lsn_hex", STRING),
     "op": ("op", STRING),
@@ -104,7 +109,7 @@ def feed_envelopes(messages: DataFrame, *tables: TableName, **fields: Field) ->
 
 def feed_changes(messages: DataFrame, *tables: TableName, **fields: Field) -> DataFrame:
     """The first copy of every envelope, with its `published_at` and the named `fields`."""
-    envelopes = feed_envelopes(messages, *tables, **{"row_json": ROW_JSON, **fields})
+    envelopes = feed_envelopes(messages, *tables, **{"row_json": _KEYLESS_ROW_JSON, **fields})
     return first_copies(envelopes.withColumn("row_digest", F.expr(ROW_DIGEST)), *fields)
 
 
@@ -132,14 +137,6 @@ def changes_with_copy_counts(messages: DataFrame) -> DataFrame:
     return changes.selectExpr(*MESSAGE, "published_at", *TABLE, "lsn", "op", "row_key", "row_json", "copies")
 
 
-def is_table(*tables: TableName) -> Column:
-    """Whether an envelope belongs to one of `tables`."""
-    matches = F.lit(False)
-    for schema_name, table_name in tables:
-        matches |= (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
-    return matches
-
-
 @cache
 def _lsn() -> Column:
     return lsn_number(F.col("lsn_hex"))

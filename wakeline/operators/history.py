@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.columns import MESSAGE, ROW, SOURCE_TABLE, TABLE
 from wakeline.functions.json_text import JSON_NULL
 from wakeline.functions.strict_json import MEMBERS, json_fields
-from wakeline.operators.changes import IS_MOVE, IS_ON_REPLACED_ROW, IS_PUT, MOVED, PUT, effects
+from wakeline.operators.changes import IS_MOVE, IS_ON_REPLACED_ROW, IS_PUT, MOVED, PUT, ROW_AFTER, effects
 from wakeline.operators.feed import OLD_ROW_JSON, ROW_JSON, TX_XID, feed_changes, keyed_changes
 from wakeline.plans.graphs import chain_starts, component_roots
 from wakeline.plans.grouping import aggregate, last_per
@@ -21,7 +21,7 @@ _ORDER = ["stream_seq"]
 def compacted_log(messages: DataFrame) -> DataFrame:
     """The last word on every key, tombstones included. Applying these rows equals applying every change."""
     words = effects(keyed_changes(messages, row_json=ROW_JSON)).selectExpr(
-        *ROW, "stream_seq", "lsn", f"NOT {IS_PUT} AS tombstone", f"if({IS_PUT}, row_json, NULL) AS row_json"
+        *ROW, "stream_seq", "lsn", f"NOT {IS_PUT} AS tombstone", ROW_AFTER
     )
     return last_per(words, ROW, _ORDER, superseded="count(*) - 1").withColumnRenamed("key", "row_key")
 

@@ -32,6 +32,10 @@ MOVES_PROGRESS = f"(kind IN ('{COMMIT}', '{CHUNK}') AND handled)"
 RUN_HAS_ENDED = "(stop_seq IS NOT NULL OR bad IS NOT NULL OR stall IS NOT NULL)"
 
 STALL_ERROR = "payload_too_large"
+FAILURES_SCHEMA = (
+    "source_id STRING, run_id BIGINT, seq BIGINT, lsn_hex STRING, error STRING, payload_bytes BIGINT, "
+    "limit_bytes BIGINT"
+)
 
 MESSAGE_COLUMNS = ("destination", "payload", "notice")
 """What a ledger must keep in order to give its `messages`."""

@@ -63,11 +63,11 @@ def routed_log_envelopes(lines: DataFrame, connectors: DataFrame) -> DataFrame:
 
 def process_lifetimes(lines: DataFrame) -> DataFrame:
     """One row per `started` entry: what the process did, and whether it shut down, failed, died or still runs."""
-    reason = "nullif(regexp_extract(fields, '(?:^| )reason=([^ ]*)'), '')"
-    entries = log_entries(lines).selectExpr(*LINE, "logged_at", "event", f"if(event = 'fatal', {reason}, NULL) AS reason")
+    reason = "if(event = 'fatal', nullif(regexp_extract(fields, '(?:^| )reason=([^ ]*)'), ''), NULL) AS reason"
+    entries = materialize(log_entries(lines).selectExpr(*LINE, "logged_at", "event", reason).distinct())
     start = F.expr("if(event = 'started', line_seq, NULL)")
     placed = along_timeline(
-        materialize(entries.distinct()), ["source_id"], ["line_seq"], start_seq=running_max(start), restart=following(start)
+        entries, ["source_id"], ["line_seq"], start_seq=running_max(start), restart=following(start)
     )
     sessions = aggregate(
         placed.where("start_seq IS NOT NULL"),

@@ -53,7 +53,8 @@ def row_identity(image: str) -> Column:
         value = f"coalesce(if(substr(kinds, at + 1, 1) = 'u', {value}, NULL), values[at])"
     flagged = f"array_join(transform(relation.key_flags, (is_key, at) -> if(is_key, {value}, NULL)), ',')"
     digest = f"sha2(nullif({flagged}, ''), 256)"
-    return F.expr(f"coalesce(row_key, {digest}, seq || '/' || msg_idx)" if image == NEW else f"coalesce(old_key, {digest})")
+    choices = f"row_key, {digest}, seq || '/' || msg_idx" if image == NEW else f"old_key, {digest}"
+    return F.expr(f"coalesce({choices})")
 
 
 def live_relations(catalog: DataFrame) -> DataFrame:
@@ -66,21 +67,22 @@ def live_relations(catalog: DataFrame) -> DataFrame:
     live = last_per(last_per(catalog, RELATION, ["last_used"]), SOURCE_TABLE, ["last_used"])
     columns = live.selectExpr(*RELATION, *TABLE, "inline_outer(columns)")
     types = aggregate(columns, [*TABLE, "name"], type="if(min(type) = max(type), min(type), 'string')")
-    layouts = aggregate(types, TABLE, layout="sort_array(collect_list(struct(name, type)) FILTER (WHERE name IS NOT NULL))")
+    layouts = aggregate(types, TABLE, layout=_per_column("type"))
 
     absences = aggregate(
         columns.join(catalog.select(*RELATION, "columns", "last_used"), list(RELATION)),
         [*RELATION, *TABLE, "name"],
         absent_until="max(last_used) FILTER (WHERE NOT array_contains(columns.name, name))",
     )
-    since = "sort_array(collect_list(struct(name, absent_until)) FILTER (WHERE name IS NOT NULL))"
-    return aggregate(absences, [*RELATION, *TABLE], visible_after=since).join(layouts, list(TABLE))
+    relations = aggregate(absences, [*RELATION, *TABLE], visible_after=_per_column("absent_until"))
+    return relations.join(layouts, list(TABLE))
 
 
 def visible_members() -> Column:
     """A row's `members` without those of columns that were dropped since it was written, even if they came back."""
     still_there = "col -> col.name = name AND (col.absent_until IS NULL OR struct(seq, msg_idx) > col.absent_until)"
-    return F.expr(f"map_filter(members, (name, value) -> value != '{JSON_NULL}' AND exists(visible_after, {still_there}))")
+    visible = f"value != '{JSON_NULL}' AND exists(visible_after, {still_there})"
+    return F.expr(f"map_filter(members, (name, value) -> {visible})")
 
 
 class MirrorLayout:
@@ -114,7 +116,8 @@ class MirrorLayout:
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """Spread `members` over typed columns. What a type cannot hold, like `NaN`, is kept in `_unconverted`."""
-        typed = [_typed_value(F.col("members")[member], kind).alias(name) for name, (member, kind) in self._columns.items()]
+        members = F.col("members")
+        typed = [_typed_value(members[member], kind).alias(name) for name, (member, kind) in self._columns.items()]
         renamed = {"source_id": "_source_id", "rel_id": "_rel_id", "key": "_key", "lsn": "_lsn", "gone": "_gone"}
         bookkeeping = [F.col(old).alias(new) for old, new in (renamed | {"members": "_unconverted"}).items()]
         empty = [F.when(F.isnull(f"`{name}`"), member) for name, (member, _) in self._columns.items()]
@@ -123,6 +126,10 @@ class MirrorLayout:
         )
 
 
+def _per_column(value: str) -> str:
+    return f"sort_array(collect_list(struct(name, {value})) FILTER (WHERE name IS NOT NULL))"
+
+
 def _typed_value(json: Column, mirror_type: str) -> Column:
     if mirror_type == "json":
         return json

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import LOCATION, SOURCE_TABLE, TABLE
 from wakeline.functions.framing import Layout
+from wakeline.functions.table_names import EVENTS, is_table
 from wakeline.operators.envelopes import decode_capture, unchanged_columns
-from wakeline.operators.feed import EVENTS, is_table
 from wakeline.operators.ledger import Ledger
 from wakeline.plans.scratch import broadcast_if_small
 

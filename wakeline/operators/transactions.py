@@ -22,7 +22,8 @@ def transaction_summary(events: DataFrame) -> DataFrame:
     """One row per sound begin: how the transaction ended, and how much it changed."""
     sound = Ledger.of(events, "xid", "begin_seq", *TABLE, "payload_bytes").rows.where("sound")
     begins = sound.where(f"kind = '{BEGIN}'").selectExpr(*RUN, "seq AS begin_seq", "xid")
-    contents = sound.where("begin_seq IS NOT NULL").select(*RUN, "begin_seq", "kind", "lsn", "op", *TABLE, "payload_bytes")
+    inside = sound.where("begin_seq IS NOT NULL")
+    contents = inside.select(*RUN, "begin_seq", "kind", "lsn", "op", *TABLE, "payload_bytes")
     return aggregate(
         begins.unionByName(contents, allowMissingColumns=True),
         [*RUN, "begin_seq"],
@@ -51,8 +52,9 @@ def first_commits(rows: DataFrame) -> DataFrame:
         commit_lsn=f"max(if(kind = '{COMMIT}', lsn, NULL))",
         tx_size="count(op)",
     )
-    committed = transactions.where("commit_seq IS NOT NULL").selectExpr("*", "if(commit_lsn = 0, begin_seq, NULL) AS alone")
-    return first_per(committed, ["source_id", "commit_lsn", "alone"], ["commit_seq"]).drop("alone")
+    committed = transactions.where("commit_seq IS NOT NULL")
+    told_apart = committed.selectExpr("*", "if(commit_lsn = 0, begin_seq, NULL) AS alone")
+    return first_per(told_apart, ["source_id", "commit_lsn", "alone"], ["commit_seq"]).drop("alone")
 
 
 def committed_changes(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from wakeline.columns import MESSAGE, TABLE
 from wakeline.jobs import ingestion, replicas
 from wakeline.operators import billing, claims, event_table, feed, history, traffic
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
-from wakeline.sources.sinks import BY_TABLE, replace_table
+from wakeline.sinks.tables import BY_TABLE, replace_table
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SNAPSHOT_ROWS, SUBSCRIPTIONS
 
 

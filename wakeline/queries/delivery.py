@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.columns import LOCATION
-from wakeline.jobs import publishing, replication
+from wakeline.jobs import publishing, recovery, replication
 from wakeline.operators import metrics, progress
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.gate import DEAD_LETTER, PUBLISHED, apply_gate
@@ -13,8 +13,8 @@ from wakeline.operators.ledger import MESSAGE_COLUMNS, Ledger
 from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings, uniform_settings
 from wakeline.plans.grouping import aggregate
 from wakeline.queries.defaults import output_folder
-from wakeline.sources.sinks import read_lines
-from wakeline.sources.stand_ins import flaky_broker
+from wakeline.sinks.stand_ins import flaky_broker
+from wakeline.sinks.tables import read_lines
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 
 
@@ -84,9 +84,9 @@ def stall_then_drain(
 ) -> DataFrame:
     """Stall under a low limit, then restart under a higher one and deliver the backlog with no gap."""
     folder = output_folder(spark, output)
-    decoded = replication.decoded_for_gating(decode_capture(WAL_EVENTS.load(spark, data_dir)))
-    replication.deliver_backlog(decoded, low_limit, folder)
-    return replication.deliver_backlog(decoded, high_limit, folder)
+    decoded = recovery.decoded_for_gating(decode_capture(WAL_EVENTS.load(spark, data_dir)))
+    recovery.deliver_backlog(decoded, low_limit, folder)
+    return recovery.deliver_backlog(decoded, high_limit, folder)
 
 
 def publish_acked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def ordered_delivery(spark: SparkSession, data_dir: str, output: str | None = No
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover from the capture the changes that dead-lettering dropped, and say which are safe to republish."""
-    return replication.redrive_dead_letters(*_broker_inputs(spark, data_dir), output_folder(spark, output))
+    return recovery.redrive_dead_letters(*_broker_inputs(spark, data_dir), output_folder(spark, output))
 
 
 def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:

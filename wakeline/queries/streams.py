@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.settings import broker_settings, resolve_settings
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
+from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS, Table
 from wakeline.streaming import drills
 from wakeline.streaming.capture import BrokerStream, EnvelopeStream, MetricsStream
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
-from wakeline.streaming.replay import Inbox, consecutive_ranges, replay
+from wakeline.streaming.replay import consecutive_ranges, replay
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
 from wakeline.streaming.traffic import DedupeStream, RateStream
 from wakeline.streaming.transactions import TransactionStream
@@ -102,8 +103,9 @@ def stream_claim_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = CLAIM_OBJECTS.load(spark, data_dir).selectExpr("*", "unix_micros(stored_at) AS arrival")
     feed, listing = Inbox(spark, BROKER_MESSAGES, job.output), Inbox(spark, CLAIM_OBJECTS, job.output)
     for period in consecutive_ranges(messages, "arrival"):
-        arrivals = feed.land(messages.where(period).drop("arrival")), listing.land(objects.where(period).drop("arrival"))
-        job.drain(job.combine(*arrivals))
+        message_stream = feed.land(messages.where(period).drop("arrival"))
+        object_stream = listing.land(objects.where(period).drop("arrival"))
+        job.drain(job.combine(message_stream, object_stream))
     return job.result()
 
 

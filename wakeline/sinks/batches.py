@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from wakeline.plans.grouping import last_per
 from wakeline.plans.scratch import UNENCODED, broadcast_if_small, broadcast_stored_if_small
+from wakeline.sinks.tables import FLAT, Folders, claim
 from wakeline.sources import files
-from wakeline.sources.sinks import FLAT, Folders
 
 DELTAS_PER_SNAPSHOT = 16
 
@@ -36,6 +36,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of an earlier attempt at it."""
+        claim(self._spark, self._path)
         writer = self._folders.writer(rows.selectExpr(*self.columns))
         writer.mode("overwrite").options(**self._write_options).parquet(self._folder(batch_id))
 
@@ -137,8 +138,8 @@ class SeenSet:
         """Those of the stored `rows` that no batch before this one has added. The set is scanned, not shuffled."""
         if self._table.last_batch_id(batch_id) is None:
             return rows
-        repeats = self._table.read(before=batch_id, matching=rows.selectExpr(self._digest))
-        return rows.selectExpr("*", self._digest).join(broadcast_if_small(repeats), "digest", "left_anti").drop("digest")
+        repeats = broadcast_if_small(self._table.read(before=batch_id, matching=rows.selectExpr(self._digest)))
+        return rows.selectExpr("*", self._digest).join(repeats, "digest", "left_anti").drop("digest")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Remember `rows`, which must be distinct and unseen."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.columns import POSITION
+from wakeline.errors import ForeignFolder
 from wakeline.sources import files
 
 
@@ -51,13 +53,24 @@ FLAT = Folders()
 BY_SUBJECT = Folders({"subject_folder": folder_name("subject")}, order=("source_id", *POSITION))
 BY_SUBJECT_IN_ORDER = replace(BY_SUBJECT, files_in_order=True)
 BY_TABLE = Folders({"schema_folder": folder_name("schema_name"), "table_folder": folder_name("table_name")})
-_LOG_FOLDERS = Folders({"source_folder": folder_name("source_id")}, order=POSITION, files_in_order=True)
 
 
-def replace_table(rows: DataFrame, path: str, folders: Folders = FLAT) -> DataFrame:
-    """Make `rows` the contents of a derived table, and return them as read back from it."""
-    folders.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_like(rows, path)
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark `path` as a table of this library before it is first written, and refuse a folder that lacks the mark."""
+    parent, _, name = path.rpartition("/")
+    file_system, mark = files.locate(spark, f"{parent}/_wakeline.{name}")
+    if not file_system.exists(mark):
+        if files.exists(spark, path):
+            raise ForeignFolder(f"{path} was not created by this job; choose another output folder")
+        file_system.create(mark).close()
+
+
+def replace_table(rows: DataFrame, path: str, folders: Folders = FLAT, partition: str | None = None) -> DataFrame:
+    """Make `rows` the contents of a derived table, or of one `partition` like `day=1`, and return them as read back."""
+    claim(rows.sparkSession, path)
+    target = f"{path}/{partition}" if partition else path
+    folders.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    return read_like(rows, target)
 
 
 def append_missing(rows: DataFrame, path: str, key: Sequence[str], folders: Folders = FLAT) -> DataFrame:
@@ -69,18 +82,22 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str], folders: Fold
         missing = rows.join(read_like(rows, path).select(*key), list(key), "left_anti").select(*rows.columns)
     else:
         missing = rows
-    folders.writer(missing).mode("append").parquet(path)
+    # With an attempt number of its own, this write cannot commit files that a killed one left pending.
+    writer = folders.writer(missing).option("mapreduce.job.application.attempt.id", random.randrange(2**31))
+    writer.mode("append").parquet(path)
     return read_like(rows, path)
 
 
-def write_lines(envelopes: DataFrame, path: str) -> None:
-    """Write each `payload` as a line of UTF-8 text. A source's files, taken by name, hold its lines in order.
+def write_lines(envelopes: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Write each `payload` as a line of UTF-8 text. A source's files, taken by path, hold its lines in order.
 
-    The logs of the sources among `envelopes` are replaced; those of other sources are left alone.
+    The sources among `envelopes` have their log replaced, or only that batch of it. Others are left alone.
     """
-    lines = _LOG_FOLDERS.arrange(envelopes.select("source_id", *POSITION, "payload"))
-    writer = lines.select(*_LOG_FOLDERS.columns, "payload").write.partitionBy(*_LOG_FOLDERS.columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+    claim(envelopes.sparkSession, path)
+    batch = {} if batch_id is None else {"batch": f"'{batch_id:012}'"}
+    folders = Folders({"source_folder": folder_name("source_id"), **batch}, POSITION, files_in_order=True)
+    lines = folders.arrange(envelopes.select("source_id", *POSITION, "payload")).select(*folders.columns, "payload")
+    lines.write.partitionBy(*folders.columns).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1 +1 @@
-"""Where rows come from and go to: declared input tables, sinks and tables kept between batches."""
+"""Where rows come from: the declared input tables, and folders in which their files land."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,4 +29,5 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in `path` that a Spark job wrote to the end."""
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
+    return re.findall(r"([^/]+)/_SUCCESS\b", spark._jvm.java.util.Arrays.deepToString(found))

@@ -42,7 +42,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as of its last complete batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None, max_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: str | None = None, max_partitions: int | None = None
+    ) -> StreamingQuery:
         """Run a batch every `interval`, such as `1 minute`; without one, stop once what has arrived is done.
 
         `max_partitions` lowers the session's shuffle partitions for this query. Operator state is

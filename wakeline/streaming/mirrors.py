@@ -28,7 +28,7 @@ from wakeline.operators.mirror_layout import (
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
-from wakeline.sources.batches import KeyedTable, SeenSet, StateTable
+from wakeline.sinks.batches import KeyedTable, SeenSet, StateTable
 from wakeline.streaming.capture import CaptureStream
 
 _PLACE = "STRUCT<seq BIGINT, msg_idx INT>"
@@ -36,8 +36,12 @@ _COLUMNS = "ARRAY<STRUCT<name STRING, type STRING>>"
 _NAMED_RELATION = "source_id STRING, rel_id BIGINT, schema_name STRING, table_name STRING"
 _CATALOG_SCHEMA = f"{_NAMED_RELATION}, columns {_COLUMNS}, last_used {_PLACE}"
 _LIVE_SCHEMA = f"{_NAMED_RELATION}, visible_after ARRAY<STRUCT<name STRING, absent_until {_PLACE}>>, layout {_COLUMNS}"
-_ROWS_SCHEMA = "source_id STRING, rel_id BIGINT, key STRING, seq BIGINT, msg_idx INT, lsn BIGINT, members MAP<STRING, STRING>"
-_LISTING_SCHEMA = "schema_name STRING, table_name STRING, source_id STRING, row_key STRING, column_types STRING, row_json STRING"
+_ROWS_SCHEMA = (
+    "source_id STRING, rel_id BIGINT, key STRING, seq BIGINT, msg_idx INT, lsn BIGINT, members MAP<STRING, STRING>"
+)
+_LISTING_SCHEMA = (
+    "schema_name STRING, table_name STRING, source_id STRING, row_key STRING, column_types STRING, row_json STRING"
+)
 
 
 class MirrorStream(CaptureStream):
@@ -96,8 +100,9 @@ class MirrorStream(CaptureStream):
 
     def _update_catalog(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Record the definitions in use. Returns a route from each relation to its table, and to any it has left."""
-        used = changes.selectExpr(*SHAPE, "struct(seq, msg_idx) AS last_used").unionByName(self._catalog.latest(batch_id))
-        self._catalog.write(aggregate(used, SHAPE, last_used="max(last_used)"), batch_id)
+        used = changes.selectExpr(*SHAPE, "struct(seq, msg_idx) AS last_used")
+        known = used.unionByName(self._catalog.latest(batch_id))
+        self._catalog.write(aggregate(known, SHAPE, last_used="max(last_used)"), batch_id)
         self._live.write(live_relations(self._catalog.latest(batch_id + 1)), batch_id)
 
         before, after = self._live.latest(batch_id), self._live.latest(batch_id + 1)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.columns import MESSAGE
+from wakeline.functions.table_names import EVENTS
 from wakeline.functions.times import micros
 from wakeline.operators.claims import CLAIM_URI
-from wakeline.operators.feed import EVENTS, feed_envelopes
+from wakeline.operators.feed import feed_envelopes
 from wakeline.operators.slots import ALERT_ABOVE_BYTES, CLEAR_AT_BYTES, lag_alerts, measured_samples
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, following
-from wakeline.sources.batches import KeyedTable, StateTable
+from wakeline.sinks.batches import KeyedTable, StateTable
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.traffic import MAX_LATENESS
 
@@ -40,10 +41,13 @@ class ClaimArrivalStream(StreamJob):
         lateness: timedelta = MAX_LATENESS,
     ) -> None:
         super().__init__(spark, output)
-        self._lead_us, self._window_us, self._lateness_us = micros(earliest), micros(earliest + latest), micros(lateness)
-        message = "source_id STRING, stream_seq BIGINT, claim_uri STRING"
-        self.waiting = StateTable(spark, f"{output}/waiting", f"{message}, at_us BIGINT, is_object BOOLEAN, found_us BIGINT")
-        self.verdicts = KeyedTable(spark, f"{output}/verdicts", f"{message}, stored_at TIMESTAMP, status STRING", MESSAGE)
+        self._lead_us, self._window_us = micros(earliest), micros(earliest + latest)
+        self._lateness_us = micros(lateness)
+        event = "source_id STRING, stream_seq BIGINT, claim_uri STRING"
+        waiter = f"{event}, at_us BIGINT, is_object BOOLEAN, found_us BIGINT"
+        verdict = f"{event}, stored_at TIMESTAMP, status STRING"
+        self.waiting = StateTable(spark, f"{output}/waiting", waiter)
+        self.verdicts = KeyedTable(spark, f"{output}/verdicts", verdict, MESSAGE)
 
     def combine(self, messages: DataFrame, objects: DataFrame) -> DataFrame:
         """Make the job's one input stream from the broker feed and the object listing."""

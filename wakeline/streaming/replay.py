@@ -5,27 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wakeline.plans.parallel import spread
+from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import Table
 from wakeline.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
 
-class Inbox:
-    """A folder in which the files of a table land, and from which a job streams them."""
-
-    def __init__(self, spark: SparkSession, table: Table, output: str) -> None:
-        self._spark, self._table, self._path = spark, table, f"{output}/inbox/{table.name}"
-
-    def land(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` as new files, and return the stream of all files."""
-        spread(rows, *self._table.identity).write.mode("append").parquet(self._path)
-        return self._table.stream(self._spark, self._path)
-
-
 def consecutive_ranges(rows: DataFrame, position: str, batches: int = REPLAY_BATCHES) -> list[str]:
     """SQL conditions that divide all values of the integer `position` into ranges with about equally many rows."""
     shares = ", ".join(f"{part}D / {batches}" for part in range(1, batches + 1))

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from wakeline.columns import ROW, ROW_SCHEMA, SOURCE_TABLE
 from wakeline.functions.json_text import decimal_value
 from wakeline.functions.strict_json import STRING
-from wakeline.operators.changes import COPY, COPY_SCHEMA, IS_PUT, effects
+from wakeline.functions.table_names import PAYMENTS
+from wakeline.operators.changes import COPY, COPY_SCHEMA, IS_PUT, ROW_AFTER, effects
 from wakeline.operators.feed import (
     ENVELOPE,
     INVALID,
-    PAYMENTS,
     ROW_JSON,
     first_copies,
     keyed_changes,
@@ -29,12 +29,10 @@ from wakeline.plans.grouping import aggregate, first_per, last_per
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import Timeline, following
-from wakeline.sources.batches import BatchLog, KeyedTable, SeenSet, StateTable
+from wakeline.sinks.batches import BatchLog, KeyedTable, SeenSet, StateTable
 from wakeline.sources.tables import BROKER_MESSAGES
 from wakeline.streaming.job import StreamJob
 
-_ROW_AFTER = f"if({IS_PUT}, row_json, NULL) AS row_json"
-
 
 class ReplicaStream(StreamJob):
     """Keeps `output/replica` current from messages that arrive in any order.
@@ -69,7 +67,7 @@ class ReplicaStream(StreamJob):
 
     def _apply(self, envelopes: DataFrame, batch_id: int) -> None:
         keyed = with_keys_only(envelopes)
-        arrived = effects(first_copies(keyed, "row_json")).selectExpr(*self._EFFECT, "stream_seq", _ROW_AFTER)
+        arrived = effects(first_copies(keyed, "row_json")).selectExpr(*self._EFFECT, "stream_seq", ROW_AFTER)
         known = self._effects.read(before=batch_id, matching=keyed.select(*COPY))
         rivals = arrived.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
         judged = rivals.selectExpr("*", f"stream_seq = min(stream_seq) OVER (PARTITION BY {', '.join(COPY)}) AS stands")
@@ -77,7 +75,8 @@ class ReplicaStream(StreamJob):
         self._effects.upsert(news, batch_id, remove_if="NOT stands")
 
         touched = self._effects.deltas.read_batches([batch_id]).select(*ROW).distinct()
-        candidates = self._effects.read(before=batch_id + 1, matching=touched).select(*ROW, "row_json", "lsn", "stream_seq")
+        standing = self._effects.read(before=batch_id + 1, matching=touched)
+        candidates = standing.select(*ROW, "row_json", "lsn", "stream_seq")
         decided = last_per(candidates.unionByName(touched, allowMissingColumns=True), ROW, ["stream_seq"])
         self.replica.upsert(decided, batch_id, remove_if="row_json IS NULL")
 
@@ -116,7 +115,7 @@ class HistoryStream(OrderedFeedStream):
         return keyed_changes(messages, row_json=ROW_JSON)
 
     def apply(self, new_effects: DataFrame, batch_id: int) -> None:
-        steps = new_effects.selectExpr(*ROW, "stream_seq AS from_seq", _ROW_AFTER)
+        steps = new_effects.selectExpr(*ROW, "stream_seq AS from_seq", ROW_AFTER)
         current = self.history.read(before=batch_id, matching=steps.select(*ROW)).where("to_seq IS NULL")
         versions = Timeline(steps, ROW, ["from_seq"]).annotate(
             steps.unionByName(current.drop("to_seq")), {"to_seq": following(F.col("from_seq"))}
@@ -138,7 +137,8 @@ class PaymentTotalsStream(OrderedFeedStream):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         group = "source_id STRING, currency STRING, status STRING"
-        self._payments = KeyedTable(spark, f"{output}/payments", f"{group}, key STRING, amount DECIMAL(28,2)", self._PAYMENT)
+        payment = f"{group}, key STRING, amount DECIMAL(28,2)"
+        self._payments = KeyedTable(spark, f"{output}/payments", payment, self._PAYMENT)
         self.totals = StateTable(spark, f"{output}/totals", f"{group}, payments BIGINT, total_amount DECIMAL(28,2)")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:

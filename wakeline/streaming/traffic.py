@@ -14,7 +14,7 @@ from wakeline.operators.envelopes import ROW_DIGEST
 from wakeline.operators.feed import ENVELOPE, ROW_JSON, feed_envelopes, parse_payloads
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.thinning import drop_local_repeats
-from wakeline.sources.batches import BatchLog, KeyedTable
+from wakeline.sinks.batches import BatchLog, KeyedTable
 from wakeline.streaming.job import StreamJob
 
 MAX_LATENESS = timedelta(hours=48)
@@ -48,7 +48,7 @@ class DedupeStream(StreamJob):
 
 
 class RateStream(StreamJob):
-    """Keeps `output/rates` current: messages and bytes per source and subject in sliding windows, open ones included."""
+    """Keeps `output/rates` current: messages and bytes per source and subject in sliding windows, even open ones."""
 
     output_mode = "update"
 

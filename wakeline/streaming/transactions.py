@@ -14,7 +14,7 @@ from wakeline.operators.transactions import TRANSACTION, first_commits
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
-from wakeline.sources.batches import BatchLog, SeenSet
+from wakeline.sinks.batches import BatchLog, SeenSet
 from wakeline.streaming.capture import CaptureStream
 
 
@@ -29,7 +29,8 @@ class TransactionStream(CaptureStream):
         super().__init__(spark, output, layout=layout)
         released_schema = f"{LOCATION_SCHEMA}, payload STRING, commit_seq BIGINT, commit_lsn BIGINT, tx_size BIGINT"
         self.released = BatchLog(spark, f"{output}/released", released_schema)
-        self._held = BatchLog(spark, f"{output}/held", f"{LOCATION_SCHEMA}, begin_seq BIGINT, op STRING, payload STRING")
+        held_schema = f"{LOCATION_SCHEMA}, begin_seq BIGINT, op STRING, payload STRING"
+        self._held = BatchLog(spark, f"{output}/held", held_schema)
         self._commits = SeenSet(spark, f"{output}/commits", ["source_id", "commit_lsn"])
 
     def kept_columns(self) -> Sequence[str]:
