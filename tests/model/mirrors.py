@@ -1,11 +1,18 @@
-"""The typed mirrors. Values are checked for the plain types; the others have tests of their own."""
+"""The typed mirrors."""
 
 import hashlib
 import json
+import math
+import struct
 from collections import defaultdict
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
-from tests.model.basics import Accepts, canonical, first_copies
+import numpy as np
+
+from tests.model.basics import Accepts, canonical, first_copies, key_text
 from tests.model.capture import cell_kinds, envelopes_of
+from tests.model.wire import cell_value
 
 # The types that a mirror gives to PostgreSQL type OIDs, other than string and decimal.
 TYPES = {
@@ -21,45 +28,101 @@ TYPES = {
     1184: "timestamp_ltz",
     3802: "json",
 }
-
-
-def column_type(column):
-    precision, scale = divmod(column.mod - 4, 65536)
-    is_decimal = column.oid == 1700 and scale <= precision <= 38
-    return f"decimal({precision},{scale})" if is_decimal else TYPES.get(column.oid, "string")
-
-
-def digest(change, row):
-    flagged = ",".join(canonical(row[column.name]) for column in change.relation.columns if column.flags & 1)
-    return hashlib.sha256(flagged.encode()).hexdigest() if flagged else None
+EPOCH = datetime(2000, 1, 1)
+
+
+def common_type(columns):
+    digits = [divmod(column.mod - 4, 65536) for column in columns if column.oid == 1700 and column.mod > 0]
+    if len(digits) == len(columns):
+        scale = max(scale for _, scale in digits)
+        return f"decimal({max(precision - own for precision, own in digits) + scale},{scale})"
+    kinds = {TYPES.get(column.oid, "string") for column in columns}
+    return kinds.pop() if len(kinds) == 1 else "string"
+
+
+def unpacked(oid, raw):
+    """The value of a binary cell that envelopes pass on in base64, or `...` if there is no telling."""
+    number = int.from_bytes(raw, signed=True)
+    match oid, len(raw):
+        case 21, 2:
+            return number
+        case (700, 4) | (701, 8):
+            value = float(str(np.frombuffer(raw, f">f{len(raw)}")[0]))
+            return value if math.isfinite(value) else None
+        case 1082, 4:
+            return str((EPOCH + timedelta(days=number)).date())
+        case 1114 | 1184, 8 if abs(number) < 2**57:
+            return str(EPOCH + timedelta(microseconds=number)) + "+00" * (oid == 1184)
+        case 1700, _ if raw[4] < 0x80:
+            _, weight, sign, scale, *digits = struct.unpack(f">{len(raw) // 2}h", raw)
+            value = sum(digit * Decimal(10_000) ** (weight - place) for place, digit in enumerate(digits))
+            return f"{-value if sign else value:.{scale}f}"
+        case 17, _:
+            return "\\x" + raw.hex()
+    return raw.decode() if oid in (25, 1042, 1043) or oid >= 16384 else ...
+
+
+def members(change, cells):
+    """A tuple as JSON texts by column name."""
+    texts = {}
+    for column, (kind, raw) in zip(change.relation.columns, cells or []):
+        value, status = cell_value(column.oid, kind, raw)
+        better = unpacked(column.oid, raw) if status == "fallback" else ...
+        verbatim = (status, column.oid) == ("fallback", 114)
+        texts[column.name] = raw.decode() if verbatim else canonical(value if better is ... else better)
+    return texts
+
+
+def identity(change, row):
+    flagged = ",".join(row[column.name] for column in change.relation.columns if column.flags & 1)
+    key = key_text(json.loads(row.get("id", "null")))
+    return hashlib.sha256(flagged.encode()).hexdigest() if key is None and flagged else key
 
 
 def apply(rows, c):
+    """Each row is kept twice: as it was put, for filling unchanged cells, and without the columns dropped since."""
+    new, old = members(c, c.cells), members(c, c.old_cells)
     unchanged = [name for name, kind in cell_kinds(c, c.cells).items() if kind == "u"]
-    key = c.key if c.key is not None else digest(c, c.row | {name: (c.old_row or {}).get(name) for name in unchanged})
-    old_key = c.old_key if c.old_key is not None or c.old_row is None else digest(c, c.old_row)
-    key = f"{c.seq}/{c.msg_idx}" if key is None else key
-    before = rows.pop(key if old_key is None else old_key, {})
-    for row in rows.values():
-        for dropped in row.keys() - c.row.keys():
+    key = identity(c, new | {name: old.get(name, "null") for name in unchanged})
+    key, old_key = f"{c.seq}/{c.msg_idx}" if key is None else key, identity(c, old) if old else None
+    before, _ = rows.pop(key if old_key is None else old_key, ({}, {}))
+    for _, row in rows.values():
+        for dropped in row.keys() - new.keys():
             del row[dropped]
     if c.op != "delete":
         sent = cell_kinds(c, c.old_cells if c.old_kind == "O" else None)
-        filled = {name: c.old_row[name] if sent.get(name) in ("t", "b") else before.get(name) for name in unchanged}
-        rows[key] = c.row | (filled if c.op == "update" else {})
+        filled = {name: old[name] if sent.get(name) in ("t", "b") else before.get(name, "null") for name in unchanged}
+        put = new | (filled if c.op == "update" else {})
+        rows[key] = put, dict(put)
+
+
+def typed(value, kind):
+    """A JSON value as a Python value of a mirror type, or `None` if it does not fit."""
+    readers = {
+        "boolean": {True: True, False: False}.__getitem__,
+        "bigint": int,
+        "double": float,
+        "date": date.fromisoformat,
+        "timestamp_ntz": datetime.fromisoformat,
+        "timestamp_ltz": datetime.fromisoformat,
+    }
+    try:
+        converted = readers.get(kind, Decimal)(value)
+    except (TypeError, ValueError, KeyError):
+        return None
+    return None if isinstance(converted, Decimal) and not converted.is_finite() else converted
 
 
 def holds(row, layout):
-    def expected(value, kind):
-        if value is None or kind in ("boolean", "bigint", "double"):
-            return value
-        return value if kind == "string" and isinstance(value, str) else canonical(value)
+    def agrees(found, text, kind):
+        value = json.loads(text)
+        if kind not in ("string", "json"):
+            return typed(found, kind) == typed(value, kind)
+        return found == (value if value is None or (kind == "string" and isinstance(value, str)) else text)
 
-    def test(text):
-        typed = json.loads(text)
-        plain = {"boolean": bool, "bigint": int, "double": float, "string": object, "json": object}
-        checked = [n for n, kind in layout.items() if row.get(n) is None or isinstance(row[n], plain.get(kind, ()))]
-        return list(typed) == list(layout) and all(typed[n] == expected(row.get(n), layout[n]) for n in checked)
+    def test(listed):
+        found = json.loads(listed, parse_float=Decimal)
+        return list(found) == list(layout) and all(agrees(found[n], row.get(n, "null"), layout[n]) for n in layout)
 
     return Accepts(f"the typed form of {row}", test)
 
@@ -71,12 +134,12 @@ def stream_typed_mirrors(tables):
         latest[change.source_id, change.rel_id] = change
     live = {(c.source_id, c.table): c for c in sorted(latest.values(), key=lambda c: (c.seq, c.msg_idx))}.values()
 
-    types = defaultdict(lambda: defaultdict(set))
+    columns = defaultdict(lambda: defaultdict(list))
     for c in live:
         for column in c.relation.columns:
-            types[c.table][column.name].add(column_type(column))
+            columns[c.table][column.name].append(column)
     for c in live:
-        layout = {name: "string" if len(kinds) > 1 else min(kinds) for name, kinds in sorted(types[c.table].items())}
+        layout = {name: common_type(columns[c.table][name]) for name in sorted(columns[c.table])}
         description = ", ".join(f"{name} {kind}" for name, kind in layout.items())
-        for key, row in rows[c.source_id, c.rel_id].items():
+        for key, (_, row) in rows[c.source_id, c.rel_id].items():
             yield *c.table, c.source_id, key, description, holds(row, layout)

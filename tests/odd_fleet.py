@@ -50,7 +50,7 @@ CONNECTORS = [
     {"source_id": "log_a", "subject_prefix": ".", "wal_keep_bytes": 2**30, "slot_created_at": WEEK_START},
 ]
 
-TEXTS = ["plain", "", " padded ", 'quote " and \\', "line\nbreak\t\x07", "größe 📦  \x7f", "null", "[1]", "}"]
+TEXTS = ["plain", "", " padded ", 'quote " and \\', "a\n\t\x07\x1f\\u001F", "größe 📦 \u2028\x7f", "null", "[1]", "}"]
 DOCUMENTS = [
     '{"b": 1, "a": {"z": null, "y": [1.50, -0.25, 123456789012345678901234567890]}, "b": 2}',
     '{"\\uffff": 1, "📦": 2, "\\u00e9": "\\ud83d\\udce6\\/"}',
@@ -73,7 +73,7 @@ BAD_CELLS = {
     wire.BOOL: ["true", ""],
     wire.INT4: ["3.0", " 1", "1\n", "9223372036854775808", "٣", "+"],
     wire.FLOAT4: ["1d", "0x1p3", "1e", ".", "1_0"],
-    wire.JSONB: ["{} x", "", "NaN", "01", '"\\ud800"', "1e999", "[1,]", "﻿1", Binary(b""), Binary(b"\1")],
+    wire.JSONB: ["{} x", "", "NaN", "01", '"\\ud800"', "1e999", "[1,]", "\ufeff1", Binary(b""), Binary(b"\1")],
     wire.TEXT: [b"\xff", b"\xed\xa0\x80", b"\xc0\x80"],
 }
 SERVER_TIMES = [
@@ -85,7 +85,7 @@ SERVER_TIMES = [
     "2025-09-01 00:00:00",
     "infinity",
 ]
-IDS = ["e1", "e2", "e3", "E1", "e1 ", "é", "é", "", 'q"', "4", "5"]
+IDS = ["e1", "e2", "e3", "E1", "e1 ", "é", "e\u0301", "", 'q"', "4", "5"]
 FILTERS = [None, ">", "*", "", "cdc.>", "cdc.*", "*.*.*", "cdc.>.events", "cdc.bill*.>", "CDC.>", "cdc.dlq.>", "*..*"]
 CLAIM_METAS = [{"bytes": 10}, {"bytes": "10"}, {"checksum": "a"}, {"bytes": 2**70}, {"bytes": 10.0}, [], None]
 URIS = [f"blob://objects/{number}" for number in range(40)]

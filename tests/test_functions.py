@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.frames import frame
+from wakeline.functions.binary_cells import decoded_fallback
 from wakeline.functions.json_text import decimal_value, key_value, quoted
 from wakeline.functions.lsn import lsn_number, lsn_text
 from wakeline.functions.strict_json import canonical_json
@@ -36,7 +37,7 @@ def test_canonical_json(spark):
     respelled = {
         ' {"b": 1, "a": [3.0, 0.10, 1e2], "b": 2} ': '{"a":[3.0,0.1,100.0],"b":2}',
         "1" * 50: "1" * 50,
-        '{"📦": 1, "\\uffff": "\\u00e9\\/\\u0007"}': '{"￿":"é/\\u0007","📦":1}',
+        '{"📦": 1, "\\uffff": "\\u00e9\\/\\u0007"}': '{"\uffff":"é/\\u0007","📦":1}',
         "null": "null",
     }
     invalid = dict.fromkeys(["", "{} {}", "[1,]", "NaN", "1e999", "'a'", '"\\ud800"', "[" * 100_000, None])
@@ -104,6 +105,31 @@ def test_unset_settings_take_their_defaults(spark):
 
 
 def test_an_unknown_policy_stalls(spark):
-    policies = {"": False, "stall": False, "deadletter": False, "DEAD_LETTER": True, " dead-letter\n": True}
+    policies = {"": False, "stall": False, "deadletter": False, "DEAD_LETTER": True, "\u2003dead-letter\n": True}
     connectors = frame(spark, CONNECTORS, [{"source_id": text, "oversized_policy": text} for text in policies])
     assert dict(rows_of(resolve_settings(connectors).select("source_id", "dead_letter_oversized"))) == policies
+
+
+def test_binary_formats_read_as_their_text_would(spark):
+    expected = {
+        (21, "fffe"): "-2",
+        (700, "3dcccccd"): "0.1",
+        (701, "c066251eb851eb85"): "-177.16",
+        (701, "0000000000000001"): "4.9E-324",
+        (701, "7ff8000000000000"): "null",
+        (1082, "ffffffff"): '"1999-12-31"',
+        (1184, "00000000000f4241"): '"2000-01-01 00:00:01.000001+00"',
+        (1184, "7fffffffffffffff"): None,
+        (1700, "0002 0000 4000 0002 01da 1fa4"): '"-474.81"',
+        (1700, "0001 0002 0000 0000 0001"): '"100000000"',
+        (1700, "0001 fffe 0000 0006 0064"): '"0.000001"',
+        (1700, "0000 0000 0000 0002"): '"0.00"',
+        (1700, "0000 0000 c000 0000"): None,
+        (17, "00ff"): '"\\\\x00ff"',
+        (25, "22"): '"\\""',
+        (25, "ff"): None,
+        (600, "00"): None,
+    }
+    cells = spark.createDataFrame(list(expected), "type_oid BIGINT, digits STRING")
+    decoded = decoded_fallback(F.col("type_oid"), F.expr("unhex(replace(digits, ' '))"))
+    assert {row[:2]: row[2] for row in rows_of(cells.withColumn("decoded", decoded))} == expected

@@ -65,11 +65,12 @@ def test_query_agrees_with_the_model(answers, folders, name, dataset):
 @pytest.mark.parametrize("dataset", ["stored"])
 @pytest.mark.parametrize("name", SQL)
 def test_query_agrees_with_its_sql(answers, folders, name, dataset):
-    database = duckdb.connect()
-    for path in Path(folders[dataset]).glob("*.parquet"):
-        database.read_parquet(str(path)).create_view(path.stem)
-    expected = database.sql(SQL[name])
+    with duckdb.connect() as database:
+        for path in Path(folders[dataset]).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        expected = database.execute(SQL[name]).fetchall()
+        expected_columns = [column[0] for column in database.description]
 
     columns, rows = answers[name, dataset].result()
-    assert columns == expected.columns
-    assert_same_rows(rows, map(in_utc, expected.fetchall()))
+    assert columns == expected_columns
+    assert_same_rows(rows, map(in_utc, expected))

@@ -9,18 +9,23 @@ from wakeline.functions.json_text import JSON_NULL, quoted
 
 # PostgreSQL type OIDs.
 BOOL = 16
+BYTEA = 17
 INT8 = 20
 INT2 = 21
 INT4 = 23
+TEXT = 25
 JSON = 114
 FLOAT4 = 700
 FLOAT8 = 701
+CHAR = 1042
+VARCHAR = 1043
 DATE = 1082
 TIMESTAMP = 1114
 TIMESTAMPTZ = 1184
 NUMERIC = 1700
 UUID = 2950
 JSONB = 3802
+FIRST_USER_TYPE = 16384
 
 INTEGER_TYPES = (INT8, INT2, INT4)
 FLOAT_TYPES = (FLOAT4, FLOAT8)
@@ -71,6 +76,12 @@ def needs_fallback(type_oid: Column, cell: Column) -> Column:
     return (type_oid != JSONB) & _fixed_width_json(type_oid, cell).isNull()
 
 
+def big_endian(raw: Column) -> Column:
+    """The signed integer in one to eight bytes. They are padded to eight, to put the sign where `conv` looks for it."""
+    padded = F.conv(F.rpad(F.hex(raw), 16, "0"), 16, -10).cast("long")
+    return F.when(F.length(raw).between(1, 8), F.call_function("shiftright", padded, 64 - 8 * F.length(raw)))
+
+
 def _text_json(type_oid: Column, text: Column, document: Column) -> Column:
     number = text.try_cast("double")
     float_json = F.when(F.abs(number) == float("inf"), JSON_NULL).otherwise(number.cast("string"))
@@ -87,13 +98,10 @@ def _text_json(type_oid: Column, text: Column, document: Column) -> Column:
 
 def _fixed_width_json(type_oid: Column, cell: Column) -> Column:
     size, digits = F.length(cell), F.hex(cell)
-    # Padded to eight bytes, a four-byte number has its sign where `conv` looks for it.
-    int4 = F.shiftright(F.conv(F.rpad(digits, 16, "0"), 16, -10).cast("long"), 32)
     uuid = F.regexp_replace(F.lower(digits), "(.{8})(.{4})(.{4})(.{4})(.{12})", '"$1-$2-$3-$4-$5"')
     return (
         F.when((type_oid == BOOL) & (size == 1), (digits != "00").cast("string"))
-        .when((type_oid == INT4) & (size == 4), int4.cast("string"))
-        .when((type_oid == INT8) & (size == 8), F.conv(digits, 16, -10))
+        .when((type_oid == INT4) & (size == 4) | (type_oid == INT8) & (size == 8), big_endian(cell).cast("string"))
         .when((type_oid == UUID) & (size == 16), uuid)
     )
 

@@ -9,12 +9,22 @@ JSON_NULL = "null"
 
 # Quotes, backslashes and control characters. Listed singly, not as a range, they are matched by one table lookup.
 _NEEDS_ESCAPING = '["\\\\' + "".join(f"\\x{code:02x}" for code in range(0x20)) + "]"
+
+# Spark writes escapes in upper-case hex and canonical JSON in lower case. While they are respelled, escaped
+# backslashes wait as line feeds, which JSON text never holds, so that no plain text is taken for an escape.
+_HEX_ESCAPES = [rf"array(r'\u{code:04X}', r'\u{code:04x}')" for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))]
+_RESPELLINGS = rf"array(array(r'\\', chr(10)), {', '.join(_HEX_ESCAPES)}, array(chr(10), r'\\'))"
+
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
 def quoted(text: Column) -> Column:
     """`text` as a JSON string. Only quotes, backslashes and control characters are escaped."""
-    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = F.aggregate(
+        F.expr(_RESPELLINGS),
+        F.btrim(F.to_json(F.array(text)), F.lit("[]")),
+        lambda json, pair: F.replace(json, pair[0], pair[1]),
+    )
     return F.when(text.rlike(_NEEDS_ESCAPING), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 

@@ -52,7 +52,7 @@ def envelope_json() -> Column:
     """An envelope as compact JSON. An unknown `tx_xid` and an absent `old_row` are left out."""
     members = {
         "tx_xid": F.col("tx_xid").cast("string"),
-        "op": quoted(F.col("op")),
+        "op": F.concat(F.lit('"'), "op", F.lit('"')),
         "schema": quoted(F.col("schema_name")),
         "table": quoted(F.col("table_name")),
         "rel_id": F.col("rel_id").cast("string"),

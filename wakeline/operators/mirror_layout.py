@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import SOURCE_TABLE, TABLE
-from wakeline.functions.cells import DATE, NUMERIC, TIMESTAMP, TIMESTAMPTZ, value_type
-from wakeline.functions.json_text import JSON_NULL, string_value
+from wakeline.functions.binary_cells import decoded_fallback
+from wakeline.functions.cells import DATE, NUMERIC, TIMESTAMP, TIMESTAMPTZ, kind_at, value_type
+from wakeline.functions.json_text import JSON_NULL, key_value, string_value
 from wakeline.functions.times import server_time
 from wakeline.operators.messages import NEW
 from wakeline.plans.grouping import aggregate, last_per
@@ -23,7 +25,30 @@ MIRROR_KEY = ("_source_id", "_rel_id", "_key")
 _BOOKKEEPING_SCHEMA = "_source_id STRING, _rel_id BIGINT, _key STRING, _lsn BIGINT, _unconverted MAP<STRING, STRING>"
 _RESERVED_NAMES = (*MIRROR_KEY, "_lsn", "_unconverted", "_gone", "_removed", "_hash", "_chosen", "batch_id")
 
+# The type that holds a column of all sources: their own if they agree, a wide enough decimal, or else a string.
+_PRECISION, _SCALE = (rf"try_cast(regexp_extract(type, r'(\d+),(\d+)', {group}) AS INT)" for group in (1, 2))
+_WIDEST = f"max({_PRECISION} - {_SCALE}) + max({_SCALE})"
+_COMMON_TYPE = f"""
+    CASE WHEN min(type) = max(type) THEN min(type)
+         WHEN every(startswith(type, 'decimal')) AND {_WIDEST} <= 38
+             THEN format_string('decimal(%d,%d)', {_WIDEST}, max({_SCALE}))
+         ELSE 'string' END
+"""
 
+
+@cache
+def readable_values(image: str) -> Column:
+    """A tuple's values with the base64 fallbacks decoded, as far as their formats are known."""
+    kinds, cells, values = (F.col(f"{image}{name}") for name in ("kinds", "cells", "values"))
+
+    def readable(value: Column, at: Column) -> Column:
+        decoded = decoded_fallback(F.col("relation.type_oids")[at], cells[at])
+        return F.coalesce(F.when(kind_at(kinds, at) == "b", decoded), value)
+
+    return F.when(kinds.contains("b"), F.transform(values, readable)).otherwise(values)
+
+
+@cache
 def typed_columns() -> Column:
     """The name and mirror type of each column of an envelope's relation."""
 
@@ -43,6 +68,7 @@ def typed_columns() -> Column:
     return F.transform("relation.names", typed)
 
 
+@cache
 def row_identity(image: str) -> Column:
     """What tells a row from the others: its `id`, else a digest of the columns that the server flags as its identity.
 
@@ -52,21 +78,23 @@ def row_identity(image: str) -> Column:
     if image == NEW:
         value = f"coalesce(if(substr(kinds, at + 1, 1) = 'u', {value}, NULL), values[at])"
     flagged = f"array_join(transform(relation.key_flags, (is_key, at) -> if(is_key, {value}, NULL)), ',')"
-    digest = f"sha2(nullif({flagged}, ''), 256)"
-    choices = f"row_key, {digest}, seq || '/' || msg_idx" if image == NEW else f"old_key, {digest}"
-    return F.expr(f"coalesce({choices})")
+    return F.coalesce(
+        key_value(F.get(f"{image}values", F.col("relation.key_place"))),
+        F.expr(f"sha2(nullif({flagged}, ''), 256)"),
+        F.expr("seq || '/' || msg_idx" if image == NEW else "NULL"),
+    )
 
 
 def live_relations(catalog: DataFrame) -> DataFrame:
     """The relation that now stands behind each table of each source, with the table's fleet-wide `layout`.
 
     A renamed relation counts under its latest name. Of relations with one name, the one used last has
-    replaced the others. A column is in the layout while any source has it, as a string if they disagree
-    on its type. `visible_after` gives, per column, the position up to which rows lack a value for it.
+    replaced the others. A column is in the layout while any source has it. `visible_after` gives, per
+    column, the position up to which rows lack a value for it.
     """
     live = last_per(last_per(catalog, RELATION, ["last_used"]), SOURCE_TABLE, ["last_used"])
     columns = live.selectExpr(*RELATION, *TABLE, "inline_outer(columns)")
-    types = aggregate(columns, [*TABLE, "name"], type="if(min(type) = max(type), min(type), 'string')")
+    types = aggregate(columns, [*TABLE, "name"], type=_COMMON_TYPE)
     layouts = aggregate(types, TABLE, layout=_per_column("type"))
 
     absences = aggregate(

@@ -6,23 +6,32 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources import files
+
 MAX_CONCURRENT_JOBS = 8
 
+SPLIT_BYTES = 128 * 1024 * 1024
+"""The usual size of a Parquet row group, which is the least that one task can read."""
+
 Result = TypeVar("Result")
 
 
 def spread(rows: DataFrame, *unique_by: str) -> DataFrame:
-    """Deal `rows` out to all cores ahead of costly per-row work, if they come from too few files to be there already.
+    """Deal `rows` out to all cores ahead of costly per-row work, if their files are too few and small to occupy them.
 
-    Large tables have many files and pass through without a shuffle.
+    Large tables pass through without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
-    return rows.repartition(cores, *unique_by) if too_few_files else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    inputs = [] if rows.isStreaming else rows.inputFiles()
+    if 0 < len(inputs) < cores and sum(files.stored_bytes(spark, unquote(uri)) for uri in inputs) < cores * SPLIT_BYTES:
+        return rows.repartition(cores, *unique_by)
+    return rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wakeline.plans.scratch import broadcast_if_small
+from wakeline.plans.scratch import broadcast_if_small, materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.wakeline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -148,6 +149,16 @@ class Timeline:
         """Group `rows` by slice, for work that can be done on any part of a group."""
         return self._sliced(rows).groupBy(*self._keys, *([self._slice] if self._cuts else []))
 
+    def in_turns(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The first slice of every group, then the second, and so on, for work that must be done in order."""
+        if not self._cuts:
+            yield rows
+            return
+        turn = f"{self._slice_of(self._point)} - {self._slice_of(f'array({self._group})')} AS _turn"
+        stored = materialize(rows.selectExpr("*", turn).hint("rebalance", "_turn"), "_turn")
+        for number in range(max(Counter(cut[0] for cut in self._cuts).values()) + 1):
+            yield stored.where(f"_turn = {number}").drop("_turn")
+
     def _choose_cuts(self, rows: DataFrame) -> list[list[int]]:
         """Every `SAMPLES_PER_SLICE`-th sampled point of each group, ascending. Short groups have none."""
         conf = rows.sparkSession.conf

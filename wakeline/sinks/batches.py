@@ -107,24 +107,32 @@ class KeyedTable:
         self.deltas.write(rows.withColumn("_removed", F.expr(remove_if)), batch_id)
         snapshot, deltas = self._parts(batch_id)
         if len(deltas) + 1 >= self._deltas_per_snapshot:
-            self.replace(self._merged(snapshot, [*deltas, batch_id]), batch_id)
+            self.replace(self._merged(snapshot, [*deltas, batch_id], self._snapshots.columns), batch_id)
 
-    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it was before a batch. `matching` holds values of key columns, and limits the merge to them."""
-        return self._merged(*self._parts(before), matching)
+    def read(
+        self, before: float = math.inf, matching: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The table as it was before a batch.
+
+        `matching` holds values of key columns, and `columns` names some of the others. Only those are merged.
+        """
+        wanted = self._snapshots.columns if columns is None else [*self._key, *columns]
+        return self._merged(*self._parts(before), wanted, matching)
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batch_ids(before)[-1:]
         return snapshot, [delta for delta in self.deltas.batch_ids(before) if not snapshot or delta > snapshot[0]]
 
-    def _merged(self, snapshot: list[int], deltas: list[int], matching: DataFrame | None = None) -> DataFrame:
+    def _merged(
+        self, snapshot: list[int], deltas: list[int], columns: Sequence[str], matching: DataFrame | None = None
+    ) -> DataFrame:
         versions = self._snapshots.read_batches(snapshot).withColumn("_removed", F.lit(False))
-        versions = versions.unionByName(self.deltas.read_batches(deltas))
+        versions = versions.unionByName(self.deltas.read_batches(deltas)).selectExpr(*columns, "batch_id", "_removed")
         if matching is not None and (snapshot or deltas):
             versions = versions.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
         if len(snapshot) + len(deltas) > 1:
             versions = last_per(versions, self._key, ["batch_id"])
-        return versions.where("NOT _removed").selectExpr(*self._snapshots.columns)
+        return versions.where("NOT _removed").selectExpr(*columns)
 
 
 class SeenSet:

@@ -102,7 +102,8 @@ def write_lines(envelopes: DataFrame, path: str, batch_id: int | None = None) ->
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` that `write_lines` stored at `path`, with its `source_folder`."""
-    return spark.read.schema("line STRING, source_folder STRING").text(path).select("source_folder", "line")
+    source_folder = "regexp_extract(_metadata.file_path, '.*/source_folder=([^/]+)') AS source_folder"
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(source_folder, "value AS line")
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

@@ -30,4 +30,4 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in `path` that a Spark job wrote to the end."""
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
-    return re.findall(r"([^/]+)/_SUCCESS\b", spark._jvm.java.util.Arrays.deepToString(found))
+    return re.findall(r"([^/]+)/_SUCCESS\b", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found))

@@ -21,6 +21,7 @@ from wakeline.operators.mirror_layout import (
     SHAPE,
     MirrorLayout,
     live_relations,
+    readable_values,
     row_identity,
     typed_columns,
     visible_members,
@@ -76,6 +77,9 @@ class MirrorStream(CaptureStream):
         identities = row_identity(NEW).alias("identity"), row_identity(OLD).alias("old_identity")
         return (*image_columns(), *identities, typed_columns().alias("columns"))
 
+    def refine(self, decoded: DataFrame) -> DataFrame:
+        return decoded.withColumns({f"{image}values": readable_values(image) for image in (NEW, OLD)})
+
     def deliver(self, ledger: Ledger, batch_id: int) -> None:
         arrived = captured_changes(ledger, "rel_id", "members", "old_members", "identity", "old_identity", "columns")
         changes = self._seen.unseen(materialize(arrived), batch_id)
@@ -88,9 +92,12 @@ class MirrorStream(CaptureStream):
         self._update_mirrors(routes, batch_id)
 
     def _update_rows(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply changes on top of the stored rows they touch, which take part as inserts."""
+        """Apply changes on top of the stored rows they touch, which take part as inserts.
+
+        The relation id stands in for the table's name, so that a row keeps its history through a rename.
+        """
         keyed = changes.withColumns({"row_key": F.col("identity"), "old_key": F.col("old_identity")})
-        stored = self._rows.read(before=batch_id, matching=effects(keyed).select(*RELATION, "key").distinct())
+        stored = self._rows.read(before=batch_id, matching=effects(keyed).select(*RELATION, "key"))
         earlier = materialize(stored.withColumnRenamed("key", "row_key").withColumn("op", F.lit("insert")))
         by_relation = keyed.unionByName(earlier, allowMissingColumns=True).withColumns(
             {"schema_name": F.lit(""), "table_name": F.col("rel_id")}

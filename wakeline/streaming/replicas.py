@@ -38,15 +38,15 @@ class ReplicaStream(StreamJob):
     """Keeps `output/replica` current from messages that arrive in any order.
 
     A change stands at the lowest `stream_seq` of its copies. If that copy comes last, the change moves
-    back in time and another may decide its row. So the effects of all changes are kept, and a row is
-    decided afresh whenever one of its effects is added, moved or withdrawn.
+    back in time and another may decide its row. So the effects of all changes are kept too. A removed
+    row stays in the stored replica with a null `row_json`, so that no older change can bring it back.
     """
 
     _EFFECT = (*COPY, "key")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        effects_schema = f"{COPY_SCHEMA}, key STRING, stream_seq BIGINT, row_json STRING"
+        effects_schema = f"{COPY_SCHEMA}, key STRING, stream_seq BIGINT, row_json STRING, displaces BOOLEAN"
         self._effects = KeyedTable(spark, f"{output}/effects", effects_schema, self._EFFECT)
         self.replica = KeyedTable(
             spark, f"{output}/replica", f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT", ROW
@@ -63,22 +63,35 @@ class ReplicaStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.replica.read().withColumnRenamed("key", "row_key")
+        return self.replica.read().where("row_json IS NOT NULL").withColumnRenamed("key", "row_key")
 
     def _apply(self, envelopes: DataFrame, batch_id: int) -> None:
-        keyed = with_keys_only(envelopes)
-        arrived = effects(first_copies(keyed, "row_json")).selectExpr(*self._EFFECT, "stream_seq", ROW_AFTER)
-        known = self._effects.read(before=batch_id, matching=keyed.select(*COPY))
-        rivals = arrived.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
-        judged = rivals.selectExpr("*", f"stream_seq = min(stream_seq) OVER (PARTITION BY {', '.join(COPY)}) AS stands")
-        news = first_per(judged, self._EFFECT, ["stream_seq", "new"]).where("new = stands")
+        news = self._news(with_keys_only(envelopes), batch_id)
         self._effects.upsert(news, batch_id, remove_if="NOT stands")
-
-        touched = self._effects.deltas.read_batches([batch_id]).select(*ROW).distinct()
-        standing = self._effects.read(before=batch_id + 1, matching=touched)
-        candidates = standing.select(*ROW, "row_json", "lsn", "stream_seq")
-        decided = last_per(candidates.unionByName(touched, allowMissingColumns=True), ROW, ["stream_seq"])
-        self.replica.upsert(decided, batch_id, remove_if="row_json IS NULL")
+        revised = self._effects.deltas.read_batches([batch_id])
+
+        # A row's stored winner still counts unless one of the row's effects has moved back. Only then is its past read.
+        word = (*ROW, "row_json", "lsn", "stream_seq")
+        reopened = revised.where("displaces").select(*ROW)
+        winners = self.replica.read(before=batch_id, matching=revised.select(*ROW))
+        candidates = (
+            revised.where("NOT _removed")
+            .select(*word)
+            .unionByName(winners.join(reopened.distinct(), list(ROW), "left_anti"))
+            .unionByName(reopened, allowMissingColumns=True)
+        )
+        if not reopened.isEmpty():
+            candidates = candidates.unionByName(self._effects.read(batch_id + 1, matching=reopened).select(*word))
+        self.replica.upsert(last_per(candidates, ROW, ["stream_seq"]), batch_id)
+
+    def _news(self, keyed: DataFrame, batch_id: int) -> DataFrame:
+        """The effects of copies that come before all known ones, and the known effects that no longer stand."""
+        changes = first_copies(keyed, "row_json")
+        arrived = effects(changes).selectExpr(*self._EFFECT, "stream_seq", ROW_AFTER, "true AS new")
+        known = self._effects.read(before=batch_id, matching=keyed.select(*COPY), columns=["stream_seq"])
+        rivals = arrived.unionByName(known.withColumn("new", F.lit(False)), allowMissingColumns=True)
+        judged = rivals.selectExpr("*", f"stream_seq = min(stream_seq) OVER (PARTITION BY {', '.join(COPY)}) AS stands")
+        return first_per(judged, self._EFFECT, ["stream_seq", "new"], displaces="any(NOT new)").where("new = stands")
 
 
 class OrderedFeedStream(StreamJob):
