@@ -1,18 +1,20 @@
 """Decoding, on chunks whose outcome is written out by hand. The corrupted ones are made up for the test."""
 
 import json
+import random
 
 import pytest
 
-from tests import wire
-from tests.comparing import rows_of
-from tests.frames import frame
-from tests.model.basics import grouped
+from tests import odd_fleet, wire
+from tests.comparing import assert_same_rows, modelled, rows_of
+from tests.frames import frame, store
+from tests.model.basics import Tables, grouped
 from tests.wire import UNCHANGED, Binary
+from wakeline.cli import QUERIES
 from wakeline.functions.framing import Layout
 from wakeline.operators.ledger import Ledger
 from wakeline.operators.selection import change_envelopes_of
-from wakeline.sources.tables import WAL_EVENTS
+from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 
 COLUMNS = [("kind", wire.TEXT)]
 DEFINE = wire.relation(9, "public.events", COLUMNS)
@@ -103,3 +105,27 @@ def test_a_named_layout_admits_any_names(spark):
     assert rows_of(envelopes.select("schema_name", "table_name", "row_json")) == [
         ("lager-süd", "order items", '{"a \\"b\\"":"x"}')
     ]
+
+
+def mutated(rng, raw, alphabet):
+    at = rng.randrange(len(raw) + 1)
+    return raw[:at] + bytes(rng.choices(alphabet, k=rng.randrange(2))) + raw[at + rng.randrange(2) :]
+
+
+@pytest.fixture(scope="module")
+def mutated_dir(spark, tmp_path_factory):
+    """Thousands of good chunks and cells, each with one byte added, lost or changed at random."""
+    rng, folder = random.Random(0), tmp_path_factory.mktemp("mutated")
+    events = [event for lsn in range(1200) for event in odd_fleet.transaction(rng, lsn, {}, counted=lsn % 2)]
+    chunks = [mutated(rng, event["data"], b"\0\1\xffKONRYTtbnu") for event in events if event.get("data")]
+    cells = [(oid, cell.encode()) for oid, good in odd_fleet.GOOD_CELLS.items() for cell in good if type(cell) is str]
+    for oid, cell in cells * 100:
+        chunks += one_cell(oid, mutated(rng, cell, b' \n+-.,"\\dx]\xc3'))
+    store(folder, WAL_EVENTS, wire.run(*chunks))
+    store(folder, CONNECTORS, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["decode_changes", "relation_versions", "reject_bad_chunks"])
+def test_mutated_chunks_fare_as_in_the_model(spark, mutated_dir, name):
+    assert_same_rows(rows_of(QUERIES[name](spark, mutated_dir)), modelled(name)(Tables(mutated_dir)))

@@ -1,6 +1,7 @@
 """What the streaming jobs show between batches, and how they take repeats, disorder and restarts."""
 
 import json
+import threading
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,7 @@ from wakeline.errors import OutOfOrderBatch
 from wakeline.operators.settings import resolve_settings
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.capture import EnvelopeStream, LogStream, MetricsStream
+from wakeline.streaming.connectors import EnvelopeStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
@@ -57,6 +58,23 @@ def test_a_dry_run_appends_lines_in_order_and_reports_what_arrived(spark, output
     assert (observed.xlog_data_events, observed.commit_events) == (1, 1)
 
 
+def test_a_clean_stop_finishes_the_batch_in_flight(spark, output):
+    begun = threading.Event()
+
+    class Watched(EnvelopeStream):
+        def process(self, batch, batch_id):
+            begun.set()
+            super().process(batch, batch_id)
+
+    job, events = Watched(spark, output), frame(spark, WAL_EVENTS, wire.run(DEFINE, wire.insert(9, [1])))
+    query = job.start(Inbox(spark, WAL_EVENTS, output).land(events), interval="1 second")
+    assert begun.wait(timeout=120)
+    job.stop(query)
+    assert not query.isActive
+    assert job.result().count() == 1
+    assert Path(output, "checkpoint", "commits", "0").exists()
+
+
 def test_a_repeated_batch_is_not_counted_twice(spark, output):
     events = wire.run(DEFINE, wire.insert(9, [1]), wire.insert(9, [2]))
     job = MetricsStream(spark, output, resolve_settings(frame(spark, CONNECTORS, [])))

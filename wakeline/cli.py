@@ -5,17 +5,21 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.framing import SERVER_LAYOUTS, Layout
 from wakeline.jobs.replication import run_connectors
 from wakeline.operators.settings import broker_settings, resolve_settings
 from wakeline.queries import auditing, capture_reports, consuming, decoding, delivery, monitoring, streams
 from wakeline.session import build_session
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.capture import BrokerStream, EnvelopeStream, LogStream, MetricsStream
+from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import SlotAlertStream
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
@@ -67,16 +71,36 @@ def follow(
     settings: str | None,
     every: str | None,
     max_files: int | None,
+    layout: Layout | None,
 ) -> DataFrame:
-    """Run a streaming job on the files that land in a folder."""
+    """Run a streaming job on the files that land in a folder. SIGINT and SIGTERM stop it after the current batch."""
     job_class, table, resolve = STREAM_JOBS[job]
     if resolve and not settings:
         raise SystemExit(f"the {job} job needs --settings")
-    running = job_class(spark, output, *([resolve(CONNECTORS.read_checked(spark, settings))] if resolve else []))
-    running.start(table.stream(spark, folder, max_files), every).awaitTermination()
+    options = {"layout": layout} if table is WAL_EVENTS else {}
+    if resolve:
+        options["settings"] = resolve(CONNECTORS.read_checked(spark, settings))
+    running = job_class(spark, output, **options)
+
+    with _stop_requests() as stop_requested:
+        query = running.start(table.stream(spark, folder, max_files), every)
+        while not query.awaitTermination(timeout=1):
+            if stop_requested.is_set():
+                running.stop(query)
     return running.result()
 
 
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    requested = threading.Event()
+    usual = {number: signal.signal(number, lambda *_: requested.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield requested
+    finally:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -100,6 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
+    for command in (fleet, stream):
+        command.add_argument("--layout", type=_layout, help=f"{' or '.join(SERVER_LAYOUTS)}; guessed if not given")
+
     for name, query in QUERIES.items():
         command = add(name, query)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -110,6 +137,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _layout(name: str) -> Layout:
+    if name not in SERVER_LAYOUTS:
+        raise argparse.ArgumentTypeError(f"unknown layout {name!r}")
+    return SERVER_LAYOUTS[name]
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

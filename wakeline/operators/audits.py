@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.columns import MESSAGE, SOURCE_TABLE, TABLE
 from wakeline.functions.strict_json import STRING
@@ -100,8 +101,11 @@ def dead_letter_recoveries(messages: DataFrame) -> DataFrame:
         limit_bytes="min(max_bytes)",
     )
     noticed = materialize(noticed)
-    oversized = headers.where(f"message_type = '{ENVELOPE}'").join(noticed, change).where("size > limit_bytes")
-    recovered = aggregate(oversized, change, recovered_stream_seq="min(stream_seq)")
+    over_any_limit = F.col("size") > noticed.selectExpr("min(limit_bytes)").scalar()
+    large = headers.where(f"message_type = '{ENVELOPE}'").where(over_any_limit)
+    sizes = aggregate(large, [*change, "size"], first_seq="min(stream_seq)")
+    oversized = sizes.join(noticed, change).where("size > limit_bytes")
+    recovered = aggregate(oversized, change, recovered_stream_seq="min(first_seq)")
     return noticed.join(recovered, change, "left").selectExpr("*", "recovered_stream_seq IS NULL AS lost")
 
 

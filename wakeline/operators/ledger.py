@@ -28,6 +28,7 @@ IS_EVENT = "(msg_idx IS NULL OR msg_idx <= 0)"
 """Holds for exactly one ledger row of each event."""
 
 IS_ENVELOPE = "(op IS NOT NULL AND sound)"
+IS_SENT = f"outcome IN ('{PUBLISHED}', '{DEAD_LETTER}')"
 MOVES_PROGRESS = f"(kind IN ('{COMMIT}', '{CHUNK}') AND handled)"
 RUN_HAS_ENDED = "(stop_seq IS NOT NULL OR bad IS NOT NULL OR stall IS NOT NULL)"
 
@@ -99,15 +100,11 @@ class Ledger:
         """The row changes of sound chunks, each with its `outcome` at the gate."""
         return self.rows.where(IS_ENVELOPE)
 
-    @property
-    def outgoing(self) -> DataFrame:
-        """The envelopes for which something goes to the broker: they themselves, or a notice."""
-        return self.envelopes.where(f"outcome IN ('{PUBLISHED}', '{DEAD_LETTER}')")
-
     @property
     def messages(self) -> DataFrame:
-        """The `outgoing` envelopes with the `subject` and `payload` that are actually sent."""
-        return self.outgoing.withColumns({"subject": F.col("destination"), "payload": F.coalesce("notice", "payload")})
+        """What goes to the broker, as `subject` and `payload`: published envelopes and dead-letter notices."""
+        outgoing = self.envelopes.where(IS_SENT)
+        return outgoing.withColumns({"subject": F.col("destination"), "payload": F.coalesce("notice", "payload")})
 
     @property
     def failures(self) -> DataFrame:

@@ -8,8 +8,8 @@ from wakeline.columns import LOCATION
 from wakeline.jobs import publishing, recovery, replication
 from wakeline.operators import metrics, progress
 from wakeline.operators.envelopes import decode_capture
-from wakeline.operators.gate import DEAD_LETTER, PUBLISHED, apply_gate
-from wakeline.operators.ledger import MESSAGE_COLUMNS, Ledger
+from wakeline.operators.gate import DEAD_LETTER, apply_gate
+from wakeline.operators.ledger import IS_SENT, MESSAGE_COLUMNS, Ledger
 from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings, uniform_settings
 from wakeline.plans.grouping import aggregate
 from wakeline.queries.defaults import output_folder
@@ -65,13 +65,12 @@ def size_gate_dead_letter(spark: SparkSession, data_dir: str, limit_bytes: int =
     """The dead-letter policy for all sources: a small notice replaces each oversized payload."""
     settings = uniform_settings(limit_bytes, dead_letter_oversized=True)
     gated = apply_gate(decode_capture(WAL_EVENTS.load(spark, data_dir)).withColumns(settings))
-    sent = f"outcome IN ('{PUBLISHED}', '{DEAD_LETTER}')"
     return Ledger(gated, *MESSAGE_COLUMNS, "payload_bytes").envelopes.selectExpr(
         *LOCATION,
         "payload_bytes AS envelope_bytes",
         "outcome",
-        f"if({sent}, destination, NULL) AS subject",
-        f"if({sent}, coalesce(notice, payload), NULL) AS payload",
+        f"if({IS_SENT}, destination, NULL) AS subject",
+        f"if({IS_SENT}, coalesce(notice, payload), NULL) AS payload",
     )
 
 

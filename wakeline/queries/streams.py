@@ -15,7 +15,7 @@ from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS, Table
 from wakeline.streaming import drills
-from wakeline.streaming.capture import BrokerStream, EnvelopeStream, MetricsStream
+from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, MetricsStream
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream

@@ -131,7 +131,8 @@ class KeyedTable:
         if matching is not None and (snapshot or deltas):
             versions = versions.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
         if len(snapshot) + len(deltas) > 1:
-            versions = last_per(versions, self._key, ["batch_id"])
+            # Asking for this shuffle keeps the merge from inheriting the join's partitions, which may be skewed.
+            versions = last_per(versions.repartition(*self._key), self._key, ["batch_id"])
         return versions.where("NOT _removed").selectExpr(*columns)
 
 

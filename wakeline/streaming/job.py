@@ -29,6 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.output = spark, output
         self._failure: Exception | None = None
+        self._last_begun = -1
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming operators."""
@@ -70,7 +71,15 @@ class StreamJob(ABC):
                 raise
             raise self._failure from wrapped
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop a started query cleanly: let the batch in flight finish and be recorded first."""
+        in_flight = self._last_begun
+        while query.isActive and (query.lastProgress.batchId if query.lastProgress else -1) < in_flight:
+            query.awaitTermination(timeout=1)
+        query.stop()
+
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        self._last_begun = batch_id
         try:
             with scratch_scope(self.spark):
                 self.process(batch, batch_id)
