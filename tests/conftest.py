@@ -8,7 +8,7 @@ import pytest
 
 from tests import odd_fleet
 from wakeline.plans.scratch import BROADCAST_BYTES_SETTING
-from wakeline.plans.timeline import MIN_SLICE_ROWS_SETTING
+from wakeline.plans.timeline import LONG_GROUP_ROWS_SETTING
 from wakeline.session import build_session
 
 
@@ -34,7 +34,7 @@ def strained_spark(spark):
     Its time zone is far from UTC, which must change nothing either.
     """
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    session.conf.set(LONG_GROUP_ROWS_SETTING, "8")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -114,7 +114,7 @@ def mutated(rng, raw, alphabet):
 
 @pytest.fixture(scope="module")
 def mutated_dir(spark, tmp_path_factory):
-    """Thousands of good chunks and cells, each with one byte added, lost or changed at random."""
+    """Made up for the test: thousands of good chunks and cells, each with one byte added, lost or changed."""
     rng, folder = random.Random(0), tmp_path_factory.mktemp("mutated")
     events = [event for lsn in range(1200) for event in odd_fleet.transaction(rng, lsn, {}, counted=lsn % 2)]
     chunks = [mutated(rng, event["data"], b"\0\1\xffKONRYTtbnu") for event in events if event.get("data")]

@@ -21,6 +21,9 @@ from wakeline.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PARSED_AT_ONCE = 512
+"""Parsed documents are large Python objects. This many stay in the processor's cache."""
+
 _canonical = json.JSONEncoder(ensure_ascii=False, sort_keys=True, separators=(",", ":"), check_circular=False).encode
 
 
@@ -56,11 +59,15 @@ def json_fields(text: Column, fields: dict[str, Field]) -> Column:
     """Parse `text` once and return a struct of the named fields, all null where it is not one JSON value."""
     struct_type = pa.struct([(name, kind.arrow_type) for name, (_, kind) in fields.items()])
 
-    def read_json_fields(texts: pa.Array) -> pa.Array:
+    def read_part(texts: pa.Array) -> pa.Array:
         found = {"": _parse_all(texts)}
         columns = [_column(_values_at(found, path), kind) for path, kind in fields.values()]
         return pa.StructArray.from_arrays(columns, fields=list(struct_type))
 
+    def read_json_fields(texts: pa.Array) -> pa.Array:
+        starts = range(0, max(len(texts), 1), _PARSED_AT_ONCE)
+        return pa.concat_arrays([read_part(texts.slice(start, _PARSED_AT_ONCE)) for start in starts])
+
     return F.arrow_udf(read_json_fields, from_arrow_type(struct_type))(text)
 
 

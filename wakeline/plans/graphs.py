@@ -49,7 +49,7 @@ def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     while True:
         edges = materialize(edges.select(*scope, "node", "parent").distinct())
-        slices = Timeline(edges, scope, ["node", "parent"]).by_slice(edges)
+        slices = Timeline(edges, scope, ["node", "parent"], fineness=1).by_slice(edges)
         stars = materialize(slices.applyInArrow(lambda table: _stars(table, scope), edges.schema))
         if _all_stars(stars, scope):
             return stars.withColumnRenamed("parent", "root")

@@ -13,6 +13,7 @@ how even the tasks are: the answers are exact for any cuts, and without cuts the
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from wakeline.plans.scratch import broadcast_if_small, materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.wakeline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-SLICES_PER_PARTITION = 8
+LONG_GROUP_ROWS_SETTING = "spark.wakeline.longGroupRows"
+"""From how many rows on a group is cut. If unset: half of a partition's share, but at least `MIN_LONG_GROUP_ROWS`."""
+
+MIN_LONG_GROUP_ROWS = 20_000
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 50
+SAMPLES_PER_LONG_GROUP = 128
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -94,17 +96,18 @@ class Timeline:
     """The slices of the groups of a table. Annotating twice along one timeline shuffles only once.
 
     `order` names integer or timestamp columns. There are at most about `MAX_SLICES` cuts, however
-    large the table is.
+    large the table is. A group that is just long enough is cut into `fineness` slices: many small
+    slices fall more evenly on the partitions than a few large ones.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fineness: int = 8) -> None:
         types = dict(rows.dtypes)
         numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
         self._keys, self._order = list(keys), list(order)
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
         self._group = f"xxhash64({', '.join(keys)})"
         self._point = f"array({self._group}, {', '.join(numbers)})"
-        self._cuts = self._choose_cuts(rows)
+        self._cuts = self._choose_cuts(rows, fineness)
 
     def annotate(
         self,
@@ -159,20 +162,24 @@ class Timeline:
         for number in range(max(Counter(cut[0] for cut in self._cuts).values()) + 1):
             yield stored.where(f"_turn = {number}").drop("_turn")
 
-    def _choose_cuts(self, rows: DataFrame) -> list[list[int]]:
-        """Every `SAMPLES_PER_SLICE`-th sampled point of each group, ascending. Short groups have none."""
-        conf = rows.sparkSession.conf
-        slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        total = rows.count()
-        slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
-        if total <= slice_rows:
+    def _choose_cuts(self, rows: DataFrame, fineness: int) -> list[list[int]]:
+        """Evenly spaced points of each long group, ascending."""
+        conf, total = rows.sparkSession.conf, rows.count()
+        usual = max(MIN_LONG_GROUP_ROWS, total // (2 * int(conf.get("spark.sql.shuffle.partitions"))))
+        long_rows = max(int(conf.get(LONG_GROUP_ROWS_SETTING, str(usual))), total * fineness // MAX_SLICES)
+        if total <= long_rows:
             return []
-        step = min(SAMPLES_PER_SLICE, slice_rows)
+        long_samples = min(SAMPLES_PER_LONG_GROUP, long_rows)
         return (
             rows.selectExpr(f"{self._point} AS point")
-            .sample(step / slice_rows, seed=0)
-            .selectExpr("point", "row_number() OVER (PARTITION BY point[0] ORDER BY point) AS place")
-            .where(f"place % {step} = 0")
+            .sample(long_samples / long_rows, seed=0)
+            .selectExpr("point", "point[0] AS owner")
+            .selectExpr(
+                "point",
+                "row_number() OVER (PARTITION BY owner ORDER BY point) AS place",
+                "count(*) OVER (PARTITION BY owner) AS samples",
+            )
+            .where(f"samples > {long_samples} AND place % {math.ceil(long_samples / fineness)} = 0")
             .selectExpr("sort_array(collect_set(point))")
             .first()[0]
         )

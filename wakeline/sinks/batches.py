@@ -18,6 +18,7 @@ from wakeline.plans.grouping import last_per
 from wakeline.plans.scratch import UNENCODED, broadcast_if_small, broadcast_stored_if_small
 from wakeline.sinks.tables import FLAT, Folders, claim
 from wakeline.sources import files
+from wakeline.sources.tables import no_rows
 
 DELTAS_PER_SNAPSHOT = 16
 
@@ -52,7 +53,7 @@ class BatchLog:
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch_id`."""
         if not batch_ids:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*map(self._folder, batch_ids)).selectExpr(*self.columns, "batch_id")
 

@@ -50,6 +50,11 @@ class Table:
         return reader.parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table. The filter lets the optimizer see that it is empty, and drop the joins that use it."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 WAL_EVENTS = Table(
     "wal_events",
     "source_id STRING, run_id BIGINT, seq BIGINT, kind STRING, xid BIGINT, lsn BIGINT, data BINARY, "

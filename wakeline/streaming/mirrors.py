@@ -30,6 +30,7 @@ from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.sinks.batches import KeyedTable, SeenSet, StateTable
+from wakeline.sources.tables import no_rows
 from wakeline.streaming.capture import CaptureStream
 
 _PLACE = "STRUCT<seq BIGINT, msg_idx INT>"
@@ -71,7 +72,7 @@ class MirrorStream(CaptureStream):
     def result(self) -> DataFrame:
         """All mirrors in one listing: each typed row written back as JSON, beside its table's column types."""
         listings = [self._listing(entry) for entry in _each(self._live.latest().select(*TABLE, "layout"))]
-        return reduce(DataFrame.union, listings, self.spark.createDataFrame([], _LISTING_SCHEMA).limit(0))
+        return reduce(DataFrame.union, listings, no_rows(self.spark, _LISTING_SCHEMA))
 
     def kept_columns(self) -> Sequence[str | Column]:
         identities = row_identity(NEW).alias("identity"), row_identity(OLD).alias("old_identity")
