@@ -18,7 +18,9 @@ from wakeline.plans.scratch import broadcast_if_small
 from wakeline.sinks.tables import Folders, append_missing, folder_name, replace_table
 
 _EVENT = ["source_id", "seq"]
-_BY_SOURCE_AND_DAY = Folders({"source_folder": folder_name("source_id"), "capture_date": "capture_date"})
+_BY_SOURCE_AND_DAY = Folders(
+    {"source_folder": folder_name("source_id"), "capture_date": "capture_date"}, order=["seq"], files_in_order=True
+)
 
 
 def land_capture(events: DataFrame, output: str) -> DataFrame:

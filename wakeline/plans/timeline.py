@@ -158,7 +158,7 @@ class Timeline:
             yield rows
             return
         turn = f"{self._slice_of(self._point)} - {self._slice_of(f'array({self._group})')} AS _turn"
-        stored = materialize(rows.selectExpr("*", turn).hint("rebalance", "_turn"), "_turn")
+        stored = materialize(rows.selectExpr("*", turn), "_turn")
         for number in range(max(Counter(cut[0] for cut in self._cuts).values()) + 1):
             yield stored.where(f"_turn = {number}").drop("_turn")
 

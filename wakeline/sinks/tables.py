@@ -25,8 +25,9 @@ class Folders:
     """How a stored table is laid out: partition columns as SQL, and the order of the rows in each folder.
 
     The partition columns are derived, and the true values stay in the files, because subjects and
-    table names can hold characters that do not survive as folder names. Each file is sorted. With
-    `files_in_order` a folder's files also follow one another by name, at the price of a sampling pass.
+    table names can hold characters that do not survive as folder names. Each task writes sorted files of
+    its own, without a shuffle. With `files_in_order` the rows are shuffled by range first, so that a
+    folder has few files and they follow one another by name.
     """
 
     columns: Mapping[str, str] = field(default_factory=dict)
@@ -34,15 +35,13 @@ class Folders:
     files_in_order: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together. Either way a large folder is shared among several tasks."""
+        """Label and sort `rows` for writing. A large folder is always shared among many tasks."""
         if not self.columns:
             return rows
         labelled = rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})
         if self.files_in_order:
-            grouped = labelled.repartitionByRange(*self.columns, *self.order)
-        else:
-            grouped = labelled.hint("rebalance", *self.columns)
-        return grouped.sortWithinPartitions(*self.columns, *self.order)
+            labelled = labelled.repartitionByRange(*self.columns, *self.order)
+        return labelled.sortWithinPartitions(*self.columns, *self.order)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that produces this layout."""
