@@ -6,20 +6,22 @@ from tests import wire
 from tests.comparing import stored_rows
 from tests.frames import frame, store
 from wakeline.cli import main
+from wakeline.sinks.tables import read_lines
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
     events = wire.run(wire.relation(9, "public.events", [("id", wire.INT8)]), wire.insert(9, [1]), {"kind": "stopped"})
-    frame(spark, WAL_EVENTS, events).write.parquet(WAL_EVENTS.path_in(tmp_path))
-    store(tmp_path, CONNECTORS, [{"source_id": "shop", "broker_url": "broker"}])
-    return str(tmp_path)
+    folder = str(tmp_path / "input tables")
+    frame(spark, WAL_EVENTS, events).coalesce(1).write.parquet(WAL_EVENTS.path_in(folder))
+    store(folder, CONNECTORS, [{"source_id": "shop", "broker_url": "broker", "log_envelope": "1"}])
+    return folder
 
 
 def test_the_fleet_command_reports_each_connector(spark, data_dir, output, capsys):
     locations = ["--capture", WAL_EVENTS.path_in(data_dir), "--settings", CONNECTORS.path_in(data_dir)]
-    main(["fleet", *locations, "--output", output], spark)
+    main(["fleet", *locations, "--output", output, "--layout", "plain"], spark)
     assert "stopped" in capsys.readouterr().out
     assert stored_rows(f"{output}/messages", "subject") == [("cdc.public.events",)]
 
@@ -30,9 +32,10 @@ def test_a_query_takes_its_parameters_as_options(spark, data_dir, output):
 
 
 def test_following_a_folder_twice_reads_it_once(spark, data_dir, output):
-    command = ["follow", "broker", WAL_EVENTS.path_in(data_dir), "--output", output]
+    command = ["follow", "fleet", WAL_EVENTS.path_in(data_dir), "--output", output]
     with pytest.raises(SystemExit, match="needs --settings"):
         main(command, spark)
     for _ in range(2):
         main([*command, "--settings", CONNECTORS.path_in(data_dir)], spark)
     assert stored_rows(f"{output}/messages", "batch_id", "seq") == [(0, 2)]
+    assert read_lines(spark, f"{output}/log").count() == 1

@@ -9,6 +9,7 @@ from tests.model.basics import Tables
 from tests.wire import WEEK_START
 from wakeline.jobs import auditing, ingestion
 from wakeline.jobs.replicas import DailyReplica
+from wakeline.operators.feed import parse_payloads
 from wakeline.operators.typed_tables import restore_table
 from wakeline.queries.consuming import merge_into_snapshot
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, LOG_LINES, SNAPSHOT_ROWS
@@ -26,6 +27,12 @@ def test_messages_are_sorted_into_changes_notices_and_quarantine(spark, output):
     assert stored_rows(f"{output}/quarantine", "stream_seq", "payload") == [(3, cut["payload"])]
 
 
+def test_a_payload_cut_inside_a_character_is_invalid_and_fails_nothing(spark):
+    # Made up for the test: the text {"a":" and the first half of a two-byte character.
+    cut = spark.sql("SELECT string(X'7B2261223A22C3') AS payload")
+    assert rows_of(parse_payloads(cut).select("message_type")) == [("invalid",)]
+
+
 def test_damaged_log_lines_are_quarantined_as_they_were(spark, output):
     # A log line made up for the test, whole and cut short.
     line = "2025-09-01T08:00:00.000000Z  INFO cdc: cdc_envelope json=" + message(1, 10, "insert", {"id": 1})["payload"]

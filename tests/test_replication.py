@@ -123,6 +123,14 @@ def test_sends_keep_their_order_and_failed_acknowledgements_are_retried(spark, o
     assert rows_of(receipts.select("attempts", "waited_ms")) == [(5, 1 + 2 + 4 + 5)] * 20
 
 
+def test_a_long_lane_is_sent_in_consecutive_turns(strained_spark, output):
+    events = frame(strained_spark, WAL_EVENTS, wire.run(DEFINE, *map(row, range(20))))
+    publishing.publish(events, settings_for(strained_spark, shop={"broker_url": "broker"}), healthy_broker(), output)
+    receipts = stored_rows(f"{output}/receipts", "batch_id", "seq")
+    assert [seq for _, seq in receipts] == list(range(2, 22))
+    assert len({turn for turn, _ in receipts}) > 1
+
+
 def test_running_out_of_attempts_fails_without_progress_and_sends_nothing_further(spark, output):
     outage = wire.WEEK_START + timedelta(hours=1)
     events = frame(spark, WAL_EVENTS, wire.run(DEFINE, row(1), {"data": row(2), "captured_at": outage}, row(3)))

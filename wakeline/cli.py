@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.framing import SERVER_LAYOUTS, Layout
 from wakeline.jobs.replication import run_connectors
-from wakeline.operators.settings import broker_settings, resolve_settings
+from wakeline.operators.settings import broker_settings, resolve_settings, valid_settings
 from wakeline.queries import auditing, capture_reports, consuming, decoding, delivery, monitoring, streams
 from wakeline.session import build_session
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, LogStream, MetricsStream
+from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, FleetStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import SlotAlertStream
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
@@ -35,6 +35,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 # Each streaming job with the table it reads and, if it needs connector settings, how to resolve them.
 STREAM_JOBS = {
+    "fleet": (FleetStream, WAL_EVENTS, valid_settings),
     "broker": (BrokerStream, WAL_EVENTS, broker_settings),
     "metrics": (MetricsStream, WAL_EVENTS, resolve_settings),
     "envelopes": (EnvelopeStream, WAL_EVENTS, None),

@@ -68,7 +68,7 @@ def json_fields(text: Column, fields: dict[str, Field]) -> Column:
         starts = range(0, max(len(texts), 1), _PARSED_AT_ONCE)
         return pa.concat_arrays([read_part(texts.slice(start, _PARSED_AT_ONCE)) for start in starts])
 
-    return F.arrow_udf(read_json_fields, from_arrow_type(struct_type))(text)
+    return F.arrow_udf(read_json_fields, from_arrow_type(struct_type))(text.cast("binary"))
 
 
 def canonical_json_each(documents: Column) -> Column:
@@ -97,12 +97,12 @@ def _finite(text: str) -> float:
 
 
 def _parse_all(documents: pa.Array) -> list[Any]:
-    """The value of each document. `...` marks a missing or invalid one, since `None` is JSON's null."""
+    """The value of each UTF-8 document. `...` marks a missing or invalid one, since `None` is JSON's null."""
     decode = json.JSONDecoder(parse_float=_finite, parse_constant=_finite).raw_decode
 
-    def parse(document: str | bytes) -> Any:
+    def parse(document: bytes) -> Any:
         try:
-            text = (document.decode() if type(document) is bytes else document).strip(" \t\n\r")
+            text = document.decode().strip(" \t\n\r")
             value, end = decode(text)
             if "\\" in text and "\\ud" in text.lower():
                 _canonical(value).encode()  # Fails on half of a surrogate pair.

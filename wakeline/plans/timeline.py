@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from wakeline.plans.scratch import broadcast_if_small, materialize
 
 LONG_GROUP_ROWS_SETTING = "spark.wakeline.longGroupRows"
-"""From how many rows on a group is cut. If unset: half of a partition's share, but at least `MIN_LONG_GROUP_ROWS`."""
+"""From how many rows on a group is cut. If unset: half of a partition's share, within the bounds below."""
 
 MIN_LONG_GROUP_ROWS = 20_000
+MAX_LONG_GROUP_ROWS = 10_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_LONG_GROUP = 128
 
@@ -165,7 +166,8 @@ class Timeline:
     def _choose_cuts(self, rows: DataFrame, fineness: int) -> list[list[int]]:
         """Evenly spaced points of each long group, ascending."""
         conf, total = rows.sparkSession.conf, rows.count()
-        usual = max(MIN_LONG_GROUP_ROWS, total // (2 * int(conf.get("spark.sql.shuffle.partitions"))))
+        half_share = total // (2 * int(conf.get("spark.sql.shuffle.partitions")))
+        usual = min(max(half_share, MIN_LONG_GROUP_ROWS), MAX_LONG_GROUP_ROWS)
         long_rows = max(int(conf.get(LONG_GROUP_ROWS_SETTING, str(usual))), total * fineness // MAX_SLICES)
         if total <= long_rows:
             return []

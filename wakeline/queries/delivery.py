@@ -91,9 +91,7 @@ def stall_then_drain(
 def publish_acked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Send every message in order to a stand-in for a flaky broker, and report each one's attempts and waits."""
     receipts = publishing.publish(*_broker_inputs(spark, data_dir), flaky_broker(), output_folder(spark, output))
-    return receipts.selectExpr(
-        *LOCATION, "subject", "bigint(octet_length(payload)) AS payload_bytes", "attempts", "waited_ms"
-    )
+    return receipts.drop("payload")
 
 
 def ordered_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
