@@ -117,6 +117,12 @@ def test_decoding_shuffles_once_for_both_transactions_and_definitions(spark, sto
     assert "BatchEvalPython" not in plan
 
 
+def test_slicing_long_runs_adds_no_join(strained_spark, stored_dir, plan_of):
+    plan = plan_of(decode_capture(WAL_EVENTS.load(strained_spark, stored_dir)).select("payload", "error"))
+    assert plan.partition("Union")[0].count("Exchange") == 1
+    assert "Join" not in plan
+
+
 def test_payloads_are_parsed_once(spark, stored_dir, plan_of):
     changes = keyed_changes(BROKER_MESSAGES.load(spark, stored_dir), row_json=ROW_JSON).where("op = 'insert'")
     assert plan_of(changes).count("ArrowEvalPython") == 1

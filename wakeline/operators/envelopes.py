@@ -11,20 +11,14 @@ from wakeline.functions.cells import kind_at
 from wakeline.functions.framing import Layout
 from wakeline.functions.json_text import key_value, quoted
 from wakeline.functions.lsn import lsn_text
-from wakeline.operators.events import ACTED_ON, kind_is, lsn_or_zero, run_timeline, stamp_transactions
-from wakeline.operators.messages import NEW, OLD, bind_relations, split_messages, typed_messages
+from wakeline.operators.events import ACTED_ON, kind_is, lsn_or_zero, open_transactions, run_timeline
+from wakeline.operators.messages import NEW, OLD, relations_in_force, split_messages, typed_messages
 
 ROW_DIGEST = "if(row_key IS NULL, sha2(row_json, 256), '')"
 """Stands in for the key of a row that has none, when envelopes are compared."""
 
 
-def decode_capture(
-    events: DataFrame,
-    *,
-    layout: Layout | None = None,
-    already_open: DataFrame | None = None,
-    already_defined: DataFrame | None = None,
-) -> DataFrame:
+def decode_capture(events: DataFrame, *, layout: Layout | None = None, history: DataFrame | None = None) -> DataFrame:
     """Decode a capture into one row per message, and one for each begin, commit, stop and empty chunk.
 
     Row messages get the envelope columns `lsn_hex`, `tx_xid`, `op`, `schema_name`, `table_name`,
@@ -33,14 +27,17 @@ def decode_capture(
 
     Chunks are split where they are read. One shuffle, by slice of a run, then serves both the open
     transaction and the table definitions. Runs are not yet cut at stops and bad chunks: a `Ledger` does that.
+
+    `history` holds the decoded begins, commits and Relation messages that are still in force from before `events`.
     """
-    runs = run_timeline(events)
     acted_on = events.where(kind_is(*ACTED_ON)).withColumns(
         {"lsn": lsn_or_zero(), "data_bytes": F.expr("bigint(coalesce(length(data), 0))")}
     )
-    stamped = stamp_transactions(split_messages(acted_on, layout), events, runs, already_open)
+    in_context = run_timeline(events).annotate(
+        split_messages(acted_on, layout), open_transactions(events), relations_in_force(events, layout), history=history
+    )
     return (
-        typed_messages(bind_relations(stamped, events, runs, layout, already_defined))
+        typed_messages(in_context.selectExpr("*", "open.*"))
         .withColumns(_envelope_columns())
         .withColumns({"payload": envelope_json(), "row_digest": F.expr(ROW_DIGEST)})
         .withColumn("payload_bytes", F.expr("bigint(octet_length(payload))"))

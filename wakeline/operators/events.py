@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import RUN
 from wakeline.plans.scratch import broadcast_if_small
-from wakeline.plans.timeline import Timeline, preceding
+from wakeline.plans.timeline import Scan, Timeline, preceding
 
 BEGIN = "begin"
 COMMIT = "commit"
@@ -64,26 +64,17 @@ def run_timeline(events: DataFrame) -> Timeline:
     return Timeline(events, RUN, ["seq"])
 
 
+def open_transactions(events: DataFrame) -> Scan:
+    """Finds, as `open`, the `begin_seq` and `tx_xid` of the transaction that was open when each event arrived.
+
+    So a commit is stamped with the transaction it ends, and a begin with the one it cuts short.
+    """
+    return Scan({"open": preceding(_transaction_after())}, contributors=lambda: events.where(kind_is(BEGIN, COMMIT)))
+
+
 @cache
-def transaction_after() -> Column:
+def _transaction_after() -> Column:
     """The open transaction once an event is through: set by a begin, emptied by a commit, else null."""
     opens = kind_is(BEGIN)
     fields = F.when(opens, F.col("seq")).alias("begin_seq"), F.when(opens, F.col("xid")).alias("tx_xid")
     return F.when(kind_is(BEGIN, COMMIT), F.struct(*fields))
-
-
-def stamp_transactions(
-    rows: DataFrame, events: DataFrame, runs: Timeline, already_open: DataFrame | None = None
-) -> DataFrame:
-    """Add `begin_seq` and `tx_xid` of the transaction that was open when each row's event arrived.
-
-    `rows` are `events` or the messages in them. A commit is stamped with the transaction it ends, and
-    a begin with the one it cuts short. `already_open` gives the `transaction` of runs that started earlier.
-    """
-    stamped = runs.annotate(
-        rows, {"open": preceding(transaction_after())}, contributors=lambda: events.where(kind_is(BEGIN, COMMIT))
-    )
-    if already_open is not None:
-        stamped = stamped.join(already_open.select(*RUN, "transaction"), list(RUN), "left")
-        stamped = stamped.withColumn("open", F.coalesce("open", "transaction")).drop("transaction")
-    return stamped.select("*", "open.*").drop("open")

@@ -9,7 +9,7 @@ from wakeline.columns import LOCATION, POSITION, RUN, TABLE
 from wakeline.functions.cells import kind_at, needs_fallback
 from wakeline.functions.framing import Layout
 from wakeline.functions.lsn import lsn_text
-from wakeline.operators.events import CHUNK, kind_is, live_events, lsn_or_zero, run_timeline, stamp_transactions
+from wakeline.operators.events import CHUNK, kind_is, live_events, lsn_or_zero, open_transactions, run_timeline
 from wakeline.operators.ledger import IS_EVENT, Ledger
 from wakeline.operators.messages import NEW, OLD, misfit, row_messages, split_messages, typed_messages
 from wakeline.plans.grouping import aggregate
@@ -19,9 +19,9 @@ from wakeline.plans.timeline import along_timeline, running_count
 
 def stamped_chunks(events: DataFrame) -> DataFrame:
     """Every live chunk with the transaction that was open when it arrived, and its position as text."""
-    stamped = stamp_transactions(live_events(events), events, run_timeline(events))
+    stamped = run_timeline(events).annotate(live_events(events), open_transactions(events))
     return stamped.where(kind_is(CHUNK)).select(
-        *RUN, "seq", "tx_xid", "begin_seq", lsn_text(lsn_or_zero()).alias("lsn_hex")
+        *RUN, "seq", "open.tx_xid", "open.begin_seq", lsn_text(lsn_or_zero()).alias("lsn_hex")
     )
 
 

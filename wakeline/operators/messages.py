@@ -8,14 +8,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.columns import RUN
 from wakeline.functions.cells import JSON_TYPES, cell_json, embedded_document, kind_at
 from wakeline.functions.framing import Layout, chunk_messages
 from wakeline.functions.json_text import quoted
 from wakeline.functions.strict_json import canonical_json_each
 from wakeline.operators.events import CHUNK, kind_is, live_events, run_timeline
 from wakeline.plans.parallel import spread
-from wakeline.plans.timeline import Timeline, preceding
+from wakeline.plans.timeline import Scan, preceding
 
 KEY_COLUMN = "id"
 
@@ -36,36 +35,24 @@ def definitions(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     return split_messages(candidates, layout).where("definition IS NOT NULL")
 
 
-def bind_relations(
-    messages: DataFrame,
-    events: DataFrame,
-    runs: Timeline,
-    layout: Layout | None = None,
-    already_defined: DataFrame | None = None,
-) -> DataFrame:
-    """Give each of the `messages` in `events` the `relation` that its run last defined for its `rel_id`.
+def relations_in_force(events: DataFrame, layout: Layout | None = None) -> Scan:
+    """Finds for each message of `events` the `relation` that its run last defined for its `rel_id`.
 
     This is an as-of join, done as a running value so that often resent definitions cost nothing extra.
-    `already_defined` gives the `definition` per run and `rel_id` from before these events.
     """
-    bound = runs.annotate(
-        messages,
+    return Scan(
         {"relation": preceding(_relation())},
         within=["rel_id"],
         then_by=["msg_idx"],
         contributors=lambda: definitions(events, layout),
     )
-    if already_defined is None:
-        return bound
-    earlier = already_defined.select(*RUN, "rel_id", _relation().alias("earlier"))
-    bound = bound.join(earlier, [*RUN, "rel_id"], "left")
-    return bound.withColumn("relation", F.coalesce("relation", "earlier")).drop("earlier")
 
 
 def row_messages(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The inserts, updates and deletes of all live chunks that parse, each with its `relation` if it has one."""
     chunks = live_events(events).where(kind_is(CHUNK))
-    return bind_relations(split_messages(chunks, layout), chunks, run_timeline(events), layout).where("op IS NOT NULL")
+    bound = run_timeline(events).annotate(split_messages(chunks, layout), relations_in_force(events, layout))
+    return bound.where("op IS NOT NULL")
 
 
 @cache

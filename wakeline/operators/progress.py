@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.columns import POSITION, RUN
+from wakeline.columns import ENVELOPE_ID, POSITION, RUN
 from wakeline.functions.lsn import lsn_text
 from wakeline.operators.events import CHUNK, COMMIT, kind_is
 from wakeline.operators.ledger import MOVES_PROGRESS, Ledger
 from wakeline.plans.grouping import aggregate
-from wakeline.plans.timeline import Timeline, along_timeline, preceding, running_count, running_max
+from wakeline.plans.scratch import materialize
+from wakeline.plans.timeline import Scan, Timeline, along_timeline, preceding, running_count, running_max
 
 
 def applied_lsn_trace(events: DataFrame, settings: DataFrame) -> DataFrame:
@@ -50,8 +51,9 @@ def source_lag(events: DataFrame, settings: DataFrame) -> DataFrame:
 
 def numbered_messages(messages: DataFrame) -> DataFrame:
     """Number outgoing messages per source and per subject, so that a consumer of any subject can detect gaps."""
-    sources = Timeline(messages, ["source_id"], POSITION)
-    in_source = sources.annotate(messages, {"source_no": running_count()})
+    places = messages.select(*ENVELOPE_ID, "subject")
+    sources = Timeline(places, ["source_id"], POSITION)
+    in_source = materialize(sources.annotate(places, Scan({"source_no": running_count()})))
     per_subject = {"subject_no": running_count(), "previous_source_no": preceding(F.col("source_no"))}
-    in_subject = sources.annotate(in_source, per_subject, within=["subject"])
-    return in_subject.selectExpr(*messages.columns, "source_no", *per_subject)
+    numbers = sources.annotate(in_source, Scan(per_subject, within=["subject"])).drop("subject")
+    return messages.join(numbers, list(ENVELOPE_ID)).selectExpr(*messages.columns, "source_no", *per_subject)

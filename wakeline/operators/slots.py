@@ -15,7 +15,7 @@ from wakeline.functions.lsn import lsn_number
 from wakeline.functions.times import MICROS_PER_HOUR, utc_date
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import broadcast_if_small
-from wakeline.plans.timeline import Timeline, along_timeline, following, preceding
+from wakeline.plans.timeline import Scan, Timeline, along_timeline, following, preceding
 
 ALERT_ABOVE_BYTES = 1024**3
 CLEAR_AT_BYTES = 256 * 1024**2
@@ -55,7 +55,7 @@ def daily_retention(samples: DataFrame, connectors: DataFrame) -> DataFrame:
 def outages(samples: DataFrame) -> DataFrame:
     """The stretches in which no connector was attached to a slot. Those of one outage share the sample that ends it."""
     answered = measured_samples(samples).where("active IS NOT NULL")
-    recovery = {"recovered_at": following(F.expr("if(active, sampled_at, NULL)"))}
+    recovery = Scan({"recovered_at": following(F.expr("if(active, sampled_at, NULL)"))})
     stretches = aggregate(
         Timeline(samples, ["source_id"], ["sampled_at"]).annotate(answered, recovery).where("NOT active"),
         ["source_id", "recovered_at"],

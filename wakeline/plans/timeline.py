@@ -4,25 +4,30 @@ Most questions about a change log look back or ahead in a group: the open transa
 the previous version of a row, the number of a message. A window answers them, but sorts each
 group in one task, and one source or key may hold a third of all rows.
 
-A `Timeline` cuts long groups into slices of consecutive rows, at points taken from a sample.
-Windows run inside the slices. Each slice of a long group is also reduced to one summary row, and
-a window over those few rows tells every slice what the others contribute. The sample only decides
-how even the tasks are: the answers are exact for any cuts, and without cuts the plan is one window.
+A `Timeline` cuts long groups into slices of consecutive rows, at points taken from a sample, and
+runs the window inside each slice:
+
+1. Each slice of a long group is reduced to one summary row.
+2. A window over those few rows works out what the other slices contribute to each.
+3. That is added to the slice as seed rows, one at either end, which are dropped after the window.
+
+Seeds travel in the same shuffle as the rows, so nothing is joined or broadcast. The sample only
+decides how even the tasks are: the answers are exact for any cuts, and without cuts the plan is one window.
 """
 
 from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.grouping import aggregate
+from wakeline.plans.scratch import materialize
 
 LONG_GROUP_ROWS_SETTING = "spark.wakeline.longGroupRows"
 """From how many rows on a group is cut. If unset: half of a partition's share, within the bounds below."""
@@ -44,8 +49,8 @@ class Running:
     """Accumulates `{value}` over the other rows of `{window}`, leaving out the current one."""
     summary: str
     """Reduces the `{value}` of one slice's rows, each at its `{position}`, to what the slice passes on."""
-    result: str
-    """Combines the row's `{own}` value with those from `{near}`, its slice, and `{far}`, the other slices."""
+    result: str = "{others}"
+    """Combines what `{others}` accumulated with the row's own `{value}`."""
 
 
 def preceding(value: Column) -> Running:
@@ -54,7 +59,6 @@ def preceding(value: Column) -> Running:
         value,
         along=f"last({{value}}) IGNORE NULLS OVER ({{window}} {_EARLIER})",
         summary="max_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)",
-        result="coalesce({near}, {far})",
     )
 
 
@@ -64,7 +68,6 @@ def following(value: Column) -> Running:
         value,
         along="lead({value}) IGNORE NULLS OVER ({window})",
         summary="min_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)",
-        result="coalesce({near}, {far})",
     )
 
 
@@ -74,7 +77,7 @@ def running_max(value: Column) -> Running:
         value,
         along=f"max({{value}}) OVER ({{window}} {_EARLIER})",
         summary="max({value})",
-        result="greatest({own}, {near}, {far})",
+        result="greatest({value}, {others})",
     )
 
 
@@ -84,17 +87,35 @@ def running_count(condition: str = "true") -> Running:
         F.expr(f"if({condition}, 1L, 0L)"),
         along=f"sum({{value}}) OVER ({{window}} {_EARLIER})",
         summary="sum({value})",
-        result="{own} + coalesce({near}, 0) + coalesce({far}, 0)",
+        result="{value} + coalesce({others}, 0)",
     )
 
 
+@dataclass(frozen=True)
+class Scan:
+    """Running values that share a window, by the names of the columns they become."""
+
+    values: Mapping[str, Running]
+    within: Sequence[str] = ()
+    """Columns that split the timeline's groups further."""
+    then_by: Sequence[str] = ()
+    """Columns that break ties in the timeline's order."""
+    contributors: Callable[[], DataFrame] | None = None
+    """A cheaper way to read just the rows whose values are not null, if there is one."""
+
+    @property
+    def inputs(self) -> dict[str, Column]:
+        """The values to accumulate, as helper columns."""
+        return {f"_{name}": running.value for name, running in self.values.items()}
+
+
 def along_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
     """Add running `values` per `keys` in `order`. Reads `rows` more than once, so store costly ones first."""
-    return Timeline(rows, keys, order).annotate(rows, values).selectExpr(*rows.columns, *values)
+    return Timeline(rows, keys, order).annotate(rows, Scan(values))
 
 
 class Timeline:
-    """The slices of the groups of a table. Annotating twice along one timeline shuffles only once.
+    """The slices of the groups of a table.
 
     `order` names integer or timestamp columns. There are at most about `MAX_SLICES` cuts, however
     large the table is. A group that is just long enough is cut into `fineness` slices: many small
@@ -105,53 +126,34 @@ class Timeline:
         types = dict(rows.dtypes)
         numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
         self._keys, self._order = list(keys), list(order)
-        self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
         self._group = f"xxhash64({', '.join(keys)})"
         self._point = f"array({self._group}, {', '.join(numbers)})"
         self._cuts = self._choose_cuts(rows, fineness)
 
-    def annotate(
-        self,
-        rows: DataFrame,
-        values: dict[str, Running],
-        *,
-        within: Sequence[str] = (),
-        then_by: Sequence[str] = (),
-        contributors: Callable[[], DataFrame] | None = None,
-    ) -> DataFrame:
-        """Add one column per entry of `values`.
-
-        `within` splits the groups further and `then_by` breaks ties in the order. `contributors`
-        is a cheaper way to read the rows whose values are not null, if there is one.
+    def annotate(self, rows: DataFrame, *scans: Scan, history: DataFrame | None = None) -> DataFrame:
+        """Add the values of `scans` to `rows`. One shuffle serves them all if the first has no `within`.
+
+        The rows of `history` count towards the values but are not returned.
         """
-        keys, order = [*self._keys, *within], [*self._order, *then_by]
-        window = _window([*keys, self._slice] if self._cuts else keys, order)
-        own = {f"_own_{name}": running.value for name, running in values.items()}
-        results = {
-            name: running.result.format(
-                own=f"_own_{name}", near=f"_near_{name}", far=f"_far_{name}" if self._cuts else "NULL"
-            )
-            for name, running in values.items()
-        }
-        parts = self._sliced(rows).withColumns(own).selectExpr("*", *_along(values, "_own_", window, "_near_"))
+        given = rows.selectExpr("*", "true AS _wanted")
+        marked = self._sliced(_with(given, history)).selectExpr("*", "0 AS _edge")
+        marked = marked.withColumns({name: value for scan in scans for name, value in scan.inputs.items()})
         if self._cuts:
-            if contributors is None:
-                summaries = self._summaries(rows.withColumns(own), keys, order, values)
-            else:
-                summaries = self._summaries(contributors().withColumns(own), keys, order, values)
-                summaries = self._with_empty_slices(summaries, keys, list(own))
-            carried = summaries.selectExpr(
-                f"struct({', '.join(keys)}, {self._slice}) AS _of",
-                *_along(values, "_own_", _window(keys, [self._slice]), "_far_"),
-            )
-            same_slice = " AND ".join(f"{key} <=> _of.{key}" for key in (*keys, self._slice))
-            parts = parts.join(broadcast_if_small(carried), F.expr(same_slice), "left")
-        helpers = [f"_{part}_{name}" for name in values for part in ("own", "near", "far")]
-        return parts.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop("_of", *helpers)
+            for scan in scans:
+                marked = _with(marked, self._seeds(rows, scan, history))
+
+        for scan in scans:
+            window = _window([*self._keys, "_slice", *scan.within], ["_edge", *self._order, *scan.then_by])
+            results = {
+                name: F.expr(running.result.format(value=f"_{name}", others=_others(name, running, window)))
+                for name, running in scan.values.items()
+            }
+            marked = marked.withColumns(results)
+        return marked.where("_wanted").selectExpr(*rows.columns, *(name for scan in scans for name in scan.values))
 
     def by_slice(self, rows: DataFrame) -> GroupedData:
         """Group `rows` by slice, for work that can be done on any part of a group."""
-        return self._sliced(rows).groupBy(*self._keys, *([self._slice] if self._cuts else []))
+        return self._sliced(rows).groupBy(*self._keys, "_slice")
 
     def in_turns(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The first slice of every group, then the second, and so on, for work that must be done in order."""
@@ -194,42 +196,50 @@ class Timeline:
         return f"transform(array({point}), sought -> aggregate(array({strides}), 0, {step}))[0]"
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        if not self._cuts or self._slice in rows.columns:
-            return rows
-        return rows.withColumn(self._slice, F.expr(self._slice_of(self._point)))
-
-    def _summaries(self, rows: DataFrame, keys: list[str], order: list[str], values: dict[str, Running]) -> DataFrame:
-        """One row per slice of each group that was cut."""
-        cut_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self._cuts}))
-        position = f"struct({', '.join(order)})"
-        summaries = [
-            F.expr(running.summary.format(value=f"_own_{name}", position=position)).alias(f"_own_{name}")
-            for name, running in values.items()
-        ]
-        return self._sliced(rows.where(f"{self._group} IN ({cut_groups})")).groupBy(*keys, self._slice).agg(*summaries)
+        return rows.withColumn("_slice", F.expr(self._slice_of(self._point) if self._cuts else "0"))
+
+    def _seeds(self, rows: DataFrame, scan: Scan, history: DataFrame | None) -> DataFrame:
+        """For each slice of a long group, a row before it and one after it with what the other slices contribute."""
+        keys, position = [*self._keys, *scan.within], f"struct({', '.join([*self._order, *scan.then_by])})"
+        long_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self._cuts}))
+        contributors = _with(scan.contributors() if scan.contributors else rows, history)
+        summaries = aggregate(
+            self._sliced(contributors.where(f"{self._group} IN ({long_groups})")).withColumns(scan.inputs),
+            [*keys, "_slice"],
+            **{
+                f"_{name}": running.summary.format(value=f"_{name}", position=position)
+                for name, running in scan.values.items()
+            },
+        )
+        if scan.contributors:
+            summaries = self._with_empty_slices(summaries, keys, list(scan.inputs))
+        across = _window(keys, ["_slice"])
+        passed_on = [f"{_others(name, running, across)} AS _{name}" for name, running in scan.values.items()]
+        return summaries.selectExpr(*keys, "_slice", *passed_on).selectExpr("*", "explode(array(-1, 1)) AS _edge")
 
     def _with_empty_slices(self, summaries: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
         """Give the slices that contribute nothing a row too, so that they are told about the others."""
-        here, across = self._slice, _window(keys, [self._slice])
+        across = _window(keys, ["_slice"])
         first = self._slice_of(f"array({self._group})")
         last = self._slice_of(f"array({self._group}{f', {2**63 - 1}L' * len(self._order)})")
         return (
             summaries.selectExpr(
                 "*",
-                f"if(lag({here}) OVER ({across}) IS NULL, {first}, {here}) AS _from",
-                f"coalesce(lead({here}) OVER ({across}) - 1, {last}) AS _to",
+                f"if(lag(_slice) OVER ({across}) IS NULL, {first}, _slice) AS _from",
+                f"coalesce(lead(_slice) OVER ({across}) - 1, {last}) AS _to",
             )
             .selectExpr("*", "explode(sequence(_from, _to)) AS _each")
-            .selectExpr(*keys, f"_each AS {here}", *(f"if(_each = {here}, {name}, NULL) AS {name}" for name in names))
+            .selectExpr(*keys, "_each AS _slice", *(f"if(_each = _slice, {name}, NULL) AS {name}" for name in names))
         )
 
 
+def _with(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
-def _along(values: dict[str, Running], source_prefix: str, window: str, result_prefix: str) -> list[str]:
-    return [
-        f"{running.along.format(value=source_prefix + name, window=window)} AS {result_prefix}{name}"
-        for name, running in values.items()
-    ]
+def _others(name: str, running: Running, window: str) -> str:
+    return running.along.format(value=f"_{name}", window=window)

@@ -28,7 +28,7 @@ from wakeline.operators.feed import (
 from wakeline.plans.grouping import aggregate, first_per, last_per
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
-from wakeline.plans.timeline import Timeline, following
+from wakeline.plans.timeline import Scan, Timeline, following
 from wakeline.sinks.batches import BatchLog, KeyedTable, SeenSet, StateTable
 from wakeline.sources.tables import BROKER_MESSAGES
 from wakeline.streaming.job import StreamJob
@@ -131,7 +131,7 @@ class HistoryStream(OrderedFeedStream):
         steps = new_effects.selectExpr(*ROW, "stream_seq AS from_seq", ROW_AFTER)
         current = self.history.read(before=batch_id, matching=steps.select(*ROW)).where("to_seq IS NULL")
         versions = Timeline(steps, ROW, ["from_seq"]).annotate(
-            steps.unionByName(current.drop("to_seq")), {"to_seq": following(F.col("from_seq"))}
+            steps.unionByName(current.drop("to_seq")), Scan({"to_seq": following(F.col("from_seq"))})
         )
         self.history.upsert(versions.where("row_json IS NOT NULL"), batch_id)
 

@@ -55,9 +55,10 @@ class TransactionStream(CaptureStream):
 
     def _held_for(self, commits: DataFrame, batch_id: int) -> DataFrame:
         """The envelopes that earlier batches held back for these commits."""
-        were_open = self.runs.latest(batch_id).select("source_id", "transaction.begin_seq", "transaction_batch")
+        begins = self.in_force.latest(batch_id).where(kind_is(BEGIN))
+        were_open = begins.selectExpr("source_id", "seq AS begin_seq", "arrived_in")
         ending = broadcast_if_small(commits.select(*TRANSACTION).join(were_open, list(TRANSACTION)))
-        oldest = ending.selectExpr(f"coalesce(min(transaction_batch), {batch_id})").first()[0]
+        oldest = ending.selectExpr(f"coalesce(min(arrived_in), {batch_id})").first()[0]
         return self._held.read(since=oldest, before=batch_id).join(ending, list(TRANSACTION), "left_semi")
 
     def _hold(self, ledger: Ledger, batch_id: int) -> None:
