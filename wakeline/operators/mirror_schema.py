@@ -12,7 +12,6 @@ from wakeline.columns import SOURCE_TABLE, TABLE
 from wakeline.functions.binary_cells import decoded_fallback
 from wakeline.functions.cells import DATE, NUMERIC, TIMESTAMP, TIMESTAMPTZ, kind_at, value_type
 from wakeline.functions.json_text import JSON_NULL, key_value, string_value
-from wakeline.functions.times import server_time
 from wakeline.operators.messages import NEW
 from wakeline.plans.grouping import aggregate, last_per
 
@@ -86,16 +85,16 @@ def row_identity(image: str) -> Column:
 
 
 def live_relations(catalog: DataFrame) -> DataFrame:
-    """The relation that now stands behind each table of each source, with the table's fleet-wide `layout`.
+    """The relation that now stands behind each table of each source, with the table's `merged_columns`.
 
     A renamed relation counts under its latest name. Of relations with one name, the one used last has
-    replaced the others. A column is in the layout while any source has it. `visible_after` gives, per
+    replaced the others. A column is merged in while any source has it. `visible_after` gives, per
     column, the position up to which rows lack a value for it.
     """
     live = last_per(last_per(catalog, RELATION, ["last_used"]), SOURCE_TABLE, ["last_used"])
     columns = live.selectExpr(*RELATION, *TABLE, "inline_outer(columns)")
     types = aggregate(columns, [*TABLE, "name"], type=_COMMON_TYPE)
-    layouts = aggregate(types, TABLE, layout=_per_column("type"))
+    merged = aggregate(types, TABLE, merged_columns=_per_column("type"))
 
     absences = aggregate(
         columns.join(catalog.select(*RELATION, "columns", "last_used"), list(RELATION)),
@@ -103,7 +102,7 @@ def live_relations(catalog: DataFrame) -> DataFrame:
         absent_until="max(last_used) FILTER (WHERE NOT array_contains(columns.name, name))",
     )
     relations = aggregate(absences, [*RELATION, *TABLE], visible_after=_per_column("absent_until"))
-    return relations.join(layouts, list(TABLE))
+    return relations.join(merged, list(TABLE))
 
 
 def visible_members() -> Column:
@@ -113,13 +112,13 @@ def visible_members() -> Column:
     return F.expr(f"map_filter(members, (name, value) -> {visible})")
 
 
-class MirrorLayout:
+class MirrorSchema:
     """The columns of one mirror. Names that Spark could not tell apart get underscores appended."""
 
-    def __init__(self, layout: Sequence[tuple[str, str]]) -> None:
+    def __init__(self, merged_columns: Sequence[tuple[str, str]]) -> None:
         taken = set(_RESERVED_NAMES)
         self._columns: dict[str, tuple[str, str]] = {}
-        for member, mirror_type in layout:
+        for member, mirror_type in merged_columns:
             name = member.replace("`", "_")
             while name.lower() in taken:
                 name += "_"
@@ -144,13 +143,16 @@ class MirrorLayout:
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """Spread `members` over typed columns. What a type cannot hold, like `NaN`, is kept in `_unconverted`."""
-        members = F.col("members")
-        typed = [_typed_value(members[member], kind).alias(name) for name, (member, kind) in self._columns.items()]
-        renamed = {"source_id": "_source_id", "rel_id": "_rel_id", "key": "_key", "lsn": "_lsn", "gone": "_gone"}
-        bookkeeping = [F.col(old).alias(new) for old, new in (renamed | {"members": "_unconverted"}).items()]
-        empty = [F.when(F.isnull(f"`{name}`"), member) for name, (member, _) in self._columns.items()]
-        return rows.select(*bookkeeping, *typed).withColumn(
-            "_unconverted", F.map_filter("_unconverted", lambda member, _: F.coalesce(member.isin(empty), F.lit(False)))
+        bookkeeping = {"source_id": "_source_id", "rel_id": "_rel_id", "key": "_key", "lsn": "_lsn", "gone": "_gone"}
+        typed = {
+            name: F.col("members")[member] if kind == "json" else F.col("texts")[member].try_cast(kind)
+            for name, (member, kind) in self._columns.items()
+        }
+        empty = [F.when(typed[name].isNull(), member) for name, (member, _) in self._columns.items()]
+        return rows.withColumn("texts", _member_texts()).select(
+            *(F.col(old).alias(new) for old, new in bookkeeping.items()),
+            F.map_filter("members", lambda member, _: member.isin(empty).eqNullSafe(True)).alias("_unconverted"),
+            *(value.alias(name) for name, value in typed.items()),
         )
 
 
@@ -158,12 +160,6 @@ def _per_column(value: str) -> str:
     return f"sort_array(collect_list(struct(name, {value})) FILTER (WHERE name IS NOT NULL))"
 
 
-def _typed_value(json: Column, mirror_type: str) -> Column:
-    if mirror_type == "json":
-        return json
-    if mirror_type in ("boolean", "bigint", "double"):
-        return json.try_cast(mirror_type)
-    if mirror_type == "string":
-        return F.coalesce(string_value(json), json)
-    text = F.btrim(json, F.lit('"'))
-    return server_time(text) if mirror_type == "timestamp_ltz" else text.try_cast(mirror_type)
+@cache
+def _member_texts() -> Column:
+    return F.transform_values("members", lambda _, json: F.coalesce(string_value(json), json))

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators.settings import broker_settings, resolve_settings
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
 from wakeline.sources.inbox import Inbox
-from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS, Table
+from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
 from wakeline.streaming import drills
 from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, MetricsStream
-from wakeline.streaming.job import StreamJob
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
 from wakeline.streaming.replay import consecutive_ranges, replay
@@ -29,29 +28,29 @@ _PUBLICATION_TIME = "unix_micros(published_at)"
 
 def stream_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the capture continuously into a table of change envelopes."""
-    return _replayed(EnvelopeStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
+    return replay(EnvelopeStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
 
 
 def stream_replicate_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job continuously, carrying schemas, open transactions and failures from batch to batch."""
     job = BrokerStream(spark, output_folder(spark), broker_settings(CONNECTORS.load(spark, data_dir)))
-    return _replayed(job, WAL_EVENTS, data_dir, "seq")
+    return replay(job, WAL_EVENTS, data_dir, "seq")
 
 
 def stream_connector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each connector's running counters of events, envelopes, acknowledgements and dead letters."""
     job = MetricsStream(spark, output_folder(spark), resolve_settings(CONNECTORS.load(spark, data_dir)))
-    return _replayed(job, WAL_EVENTS, data_dir, "seq")
+    return replay(job, WAL_EVENTS, data_dir, "seq")
 
 
 def stream_committed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold live changes back until their commit, so that consumers only see whole transactions, each once."""
-    return _replayed(TransactionStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
+    return replay(TransactionStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
 
 
 def stream_typed_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every captured table into its own typed table, following schema changes, renames and re-creations."""
-    return _replayed(MirrorStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
+    return replay(MirrorStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
 
 
 def stream_resume(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
@@ -68,32 +67,32 @@ def resume_after_broker_outage(spark: SparkSession, data_dir: str, moment: datet
 
 def stream_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered changes from the live feed, remembering each change only for a limited time."""
-    return _replayed(DedupeStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
+    return replay(DedupeStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message and byte rates per source and subject in sliding windows, counting late arrivals."""
-    return _replayed(RateStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
+    return replay(RateStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of all tables current, despite late, repeated and replayed messages."""
-    return _replayed(ReplicaStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
+    return replay(ReplicaStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
 
 
 def stream_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of row versions current, closing each version when its successor arrives."""
-    return _replayed(HistoryStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
+    return replay(HistoryStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
 
 
 def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of payments, taking back a row's old contribution when it is updated or deleted."""
-    return _replayed(PaymentTotalsStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
+    return replay(PaymentTotalsStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
 
 
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear alerts on replication slots that fall behind, without flapping."""
-    return _replayed(SlotAlertStream(spark, output_folder(spark)), SLOT_SAMPLES, data_dir, "unix_micros(sampled_at)")
+    return replay(SlotAlertStream(spark, output_folder(spark)), SLOT_SAMPLES, data_dir, "unix_micros(sampled_at)")
 
 
 def stream_claim_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +106,3 @@ def stream_claim_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         object_stream = listing.land(objects.where(period).drop("arrival"))
         job.drain(job.combine(message_stream, object_stream))
     return job.result()
-
-
-def _replayed(job: StreamJob, table: Table, data_dir: str, position: str) -> DataFrame:
-    rows = table.load(job.spark, data_dir)
-    return replay(job, table, rows, consecutive_ranges(rows, position))

@@ -92,9 +92,15 @@ class StreamJob(ABC):
 def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
     """A query copies its session's settings as it starts, so they can be put back at once."""
     with _starting:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), limit) if limit else usual)
+        explicit = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        if limit is None or limit >= int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+            yield
+            return
+        spark.conf.set(_SHUFFLE_PARTITIONS, limit)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            if explicit is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, explicit)

@@ -15,11 +15,11 @@ from wakeline.operators.changes import CAPTURED_COPY, captured_changes, effects
 from wakeline.operators.images import image_columns, last_images
 from wakeline.operators.ledger import Ledger
 from wakeline.operators.messages import NEW, OLD
-from wakeline.operators.mirror_layout import (
+from wakeline.operators.mirror_schema import (
     MIRROR_KEY,
     RELATION,
     SHAPE,
-    MirrorLayout,
+    MirrorSchema,
     live_relations,
     readable_values,
     row_identity,
@@ -37,7 +37,9 @@ _PLACE = "STRUCT<seq BIGINT, msg_idx INT>"
 _COLUMNS = "ARRAY<STRUCT<name STRING, type STRING>>"
 _NAMED_RELATION = "source_id STRING, rel_id BIGINT, schema_name STRING, table_name STRING"
 _CATALOG_SCHEMA = f"{_NAMED_RELATION}, columns {_COLUMNS}, last_used {_PLACE}"
-_LIVE_SCHEMA = f"{_NAMED_RELATION}, visible_after ARRAY<STRUCT<name STRING, absent_until {_PLACE}>>, layout {_COLUMNS}"
+_LIVE_SCHEMA = (
+    f"{_NAMED_RELATION}, visible_after ARRAY<STRUCT<name STRING, absent_until {_PLACE}>>, merged_columns {_COLUMNS}"
+)
 _ROWS_SCHEMA = (
     "source_id STRING, rel_id BIGINT, key STRING, seq BIGINT, msg_idx INT, lsn BIGINT, members MAP<STRING, STRING>"
 )
@@ -71,7 +73,7 @@ class MirrorStream(CaptureStream):
 
     def result(self) -> DataFrame:
         """All mirrors in one listing: each typed row written back as JSON, beside its table's column types."""
-        listings = [self._listing(entry) for entry in _each(self._live.latest().select(*TABLE, "layout"))]
+        listings = [self._listing(entry) for entry in _each(self._live.latest().select(*TABLE, "merged_columns"))]
         return reduce(DataFrame.union, listings, no_rows(self.spark, _LISTING_SCHEMA))
 
     def kept_columns(self) -> Sequence[str | Column]:
@@ -115,8 +117,8 @@ class MirrorStream(CaptureStream):
 
         before, after = self._live.latest(batch_id), self._live.latest(batch_id + 1)
         unaltered = before.withColumn("unaltered", F.lit(True))
-        same_layout = before.select(*TABLE, "layout").distinct().withColumn("same_layout", F.lit(True))
-        current = after.join(unaltered, before.columns, "left").join(same_layout, [*TABLE, "layout"], "left")
+        same_columns = before.select(*TABLE, "merged_columns").distinct().withColumn("same_columns", F.lit(True))
+        current = after.join(unaltered, before.columns, "left").join(same_columns, [*TABLE, "merged_columns"], "left")
         left = before.select(*RELATION, *TABLE).join(after, [*RELATION, *TABLE], "left_anti")
         routes = current.unionByName(left, allowMissingColumns=True)
         return broadcast_if_small(routes.selectExpr("*", "md5(to_json(struct(schema_name, table_name))) AS mirror_id"))
@@ -125,33 +127,35 @@ class MirrorStream(CaptureStream):
         changed = self._rows.deltas.read_batches([batch_id]).select(*RELATION, "key", *POSITION, "lsn", "members")
         altered = self._rows.read(before=batch_id, matching=routes.where("unaltered IS NULL").select(*RELATION))
         rows = changed.unionByName(altered.join(changed, [*RELATION, "key"], "left_anti")).join(routes, list(RELATION))
-        outgoing = rows.withColumns({"gone": F.expr("members IS NULL OR layout IS NULL"), "members": visible_members()})
+        gone = F.expr("members IS NULL OR merged_columns IS NULL")
+        outgoing = rows.withColumns({"gone": gone, "members": visible_members()})
         outgoing = materialize(outgoing.select(*RELATION, "key", "lsn", "members", "gone", "mirror_id"), "mirror_id")
 
         def update(entry: Row) -> None:
-            typed = MirrorLayout(entry.layout).convert(outgoing.where(F.col("mirror_id") == entry.mirror_id))
-            if entry.same_layout:
+            typed = MirrorSchema(entry.merged_columns).convert(outgoing.where(F.col("mirror_id") == entry.mirror_id))
+            if entry.same_columns:
                 self._mirror(entry).upsert(typed, batch_id, remove_if="_gone")
             else:
                 self._mirror(entry).replace(typed.where("NOT _gone"), batch_id)
 
-        tables = routes.where("layout IS NOT NULL").select(*TABLE, "mirror_id", "layout", "same_layout")
+        current = routes.where("merged_columns IS NOT NULL")
+        tables = current.select(*TABLE, "mirror_id", "merged_columns", "same_columns")
         touched = outgoing.select("mirror_id").distinct().withColumn("touched", F.lit(True))
-        due = tables.join(touched, "mirror_id", "left").where("touched OR same_layout IS NULL")
+        due = tables.join(touched, "mirror_id", "left").where("touched OR same_columns IS NULL")
         concurrently(self.spark, *(partial(update, entry) for entry in _each(due)))
 
     def _mirror(self, entry: Row) -> KeyedTable:
         schema_folder, table_folder = (quote(entry[name], safe="") for name in TABLE)
         path = f"{self.output}/tables/schema-{schema_folder}/table-{table_folder}"
-        return KeyedTable(self.spark, path, MirrorLayout(entry.layout).schema, MIRROR_KEY)
+        return KeyedTable(self.spark, path, MirrorSchema(entry.merged_columns).schema, MIRROR_KEY)
 
     def _listing(self, entry: Row) -> DataFrame:
-        layout = MirrorLayout(entry.layout)
+        schema = MirrorSchema(entry.merged_columns)
         times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
         options = {**times, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
         table = [F.lit(entry[name]) for name in TABLE]
-        row_json = F.to_json(F.struct(*layout.names), options)
-        return self._mirror(entry).read().select(*table, "_source_id", "_key", F.lit(layout.description), row_json)
+        row_json = F.to_json(F.struct(*schema.names), options)
+        return self._mirror(entry).read().select(*table, "_source_id", "_key", F.lit(schema.description), row_json)
 
 
 def _each(tables: DataFrame) -> Iterator[Row]:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from wakeline.sources import files
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import Table
 from wakeline.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
+STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
 def consecutive_ranges(rows: DataFrame, position: str, batches: int = REPLAY_BATCHES) -> list[str]:
@@ -22,10 +23,11 @@ def consecutive_ranges(rows: DataFrame, position: str, batches: int = REPLAY_BAT
     return [f"{past_start} AND NOT {past_end}" for past_start, past_end in pairwise(above)]
 
 
-def replay(job: StreamJob, table: Table, rows: DataFrame, batches: Sequence[str]) -> DataFrame:
-    """Stream `rows` through `job`, a batch for each SQL condition with a restart after it, and return its result."""
-    inbox = Inbox(job.spark, table, job.output)
-    partitions = max(job.spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    for condition in batches:
+def replay(job: StreamJob, table: Table, data_dir: str, position: str) -> DataFrame:
+    """Stream a table through `job` in the order of `position`, with a restart after each batch. Returns its result."""
+    spark, inbox = job.spark, Inbox(job.spark, table, job.output)
+    rows, stored_bytes = table.load(spark, data_dir), files.stored_bytes(spark, table.path_in(data_dir))
+    partitions = max(spark.sparkContext.defaultParallelism, stored_bytes // STORED_BYTES_PER_PARTITION)
+    for condition in consecutive_ranges(rows, position):
         job.drain(inbox.land(rows.where(condition)), max_partitions=partitions)
     return job.result()
