@@ -68,7 +68,8 @@ def capture_deliveries(snapshot: DataFrame, events: DataFrame, connectors: DataF
 
 def log_deliveries(snapshot: DataFrame, lines: DataFrame, connectors: DataFrame) -> DataFrame:
     """For each workflow of the dry-run sources, how many of its expected rows the log shows."""
-    dry_lines = lines.join(connectors.where("broker_url IS NOT NULL"), "source_id", "left_anti")
+    broker_sources = broadcast_if_small(connectors.where("broker_url IS NOT NULL").select("source_id"))
+    dry_lines = lines.join(broker_sources, "source_id", "left_anti")
     envelopes = logged_envelopes(dry_lines, correlation_id=("row.correlation_id", STRING))
     inserts = envelopes.where("valid AND op = 'insert'").where(is_table(EVENTS)).withColumnRenamed("row_key", "id")
     logged = aggregate(inserts, [*EVENT, "correlation_id"], lines="count(*)")

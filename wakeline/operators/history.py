@@ -91,7 +91,7 @@ def key_lineage(messages: DataFrame) -> DataFrame:
     origins = moves.where("parent IS NULL").selectExpr("source_id", "node AS start", "old_key AS origin_key")
     return (
         moves.join(chain_starts(moves, ["source_id"]), ["source_id", "node"])
-        .join(origins, ["source_id", "start"])
+        .join(broadcast_if_small(origins), ["source_id", "start"])
         .selectExpr(
             "source_id",
             "node AS stream_seq",
@@ -114,7 +114,8 @@ def independent_groups(messages: DataFrame) -> DataFrame:
     changes = materialize(feed_changes(messages, tx_xid=TX_XID).where("tx_xid IS NOT NULL"))
     transaction = ["source_id", "tx_xid"]
     transactions = materialize(aggregate(changes, transaction, node="min(stream_seq)", changes="count(*)"))
-    touches = effects(changes).select(*ROW, "tx_xid").distinct().join(transactions, transaction)
+    nodes = broadcast_if_small(transactions.drop("changes"))
+    touches = effects(changes).select(*ROW, "tx_xid").join(nodes, transaction)
     pioneers = broadcast_if_small(aggregate(touches, ROW, parent="min(node)", last="max(node)").where("parent < last"))
     roots = component_roots(touches.join(pioneers, list(ROW)).where("parent < node"), ["source_id"])
 

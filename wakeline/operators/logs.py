@@ -12,7 +12,7 @@ from wakeline.operators.feed import ENVELOPE, parse_payloads
 from wakeline.operators.settings import subject_prefix
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import spread
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.plans.timeline import along_timeline, following, running_max
 
 LINE = ("source_id", "line_seq")
@@ -57,8 +57,8 @@ def routed_log_envelopes(lines: DataFrame, connectors: DataFrame) -> DataFrame:
     """The valid envelopes of a log, each with the subject that a broker would have got it on."""
     envelopes = logged_envelopes(lines).where("valid")
     subject = subject_of(subject_prefix(F.col("subject_prefix")), F.col("schema_name"), F.col("table_name"))
-    with_prefix = envelopes.join(connectors.select("source_id", "subject_prefix"), "source_id", "left")
-    return with_prefix.select(*LINE, *TABLE, "op", subject.alias("subject"))
+    prefixes = broadcast_if_small(connectors.select("source_id", "subject_prefix"))
+    return envelopes.join(prefixes, "source_id", "left").select(*LINE, *TABLE, "op", subject.alias("subject"))
 
 
 def process_lifetimes(lines: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def lag_alerts(readings: DataFrame, alert_above: int = ALERT_ABOVE_BYTES, clear_
 
 
 def _with_cap(rows: DataFrame, connectors: DataFrame) -> DataFrame:
-    return rows.join(connectors.select("source_id", "wal_keep_bytes"), "source_id", "left")
+    return rows.join(broadcast_if_small(connectors.select("source_id", "wal_keep_bytes")), "source_id", "left")
 
 
 @cache

@@ -11,40 +11,61 @@ from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS,
 
 
 def delivery_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Prove that every source row reached the broker at least once, and list gaps and repeats."""
+    """Prove that every source row reached the broker at least once, and list gaps and repeats.
+
+    One row per exported row created since its slot exists. Only `missing` fails a source.
+    """
     inputs = [table.load(spark, data_dir) for table in (SNAPSHOT_ROWS, BROKER_MESSAGES, CONNECTORS)]
     return audit_broker(*inputs, output_folder(spark, output))
 
 
 def capture_delivery_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Say for every source row whether the connector delivers it across kills and restarts, or why not."""
+    """Say for every source row whether the connector delivers it across kills and restarts, or why not.
+
+    `status` is `delivered`, `dead_letter`, `held` behind a stall, or `missing` from the sound capture.
+    """
     inputs = [table.load(spark, data_dir) for table in (SNAPSHOT_ROWS, WAL_EVENTS, CONNECTORS)]
     return record_audit(audits.capture_deliveries(*inputs), "status = 'delivered'", output_folder(spark, output))
 
 
 def log_delivery_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check dry runs: every correlation id of the source table must show up in the log."""
+    """Check dry runs: every correlation id of the source table must show up in the log.
+
+    One row per source and correlation id, `complete` if all its rows were logged.
+    """
     inputs = [table.load(spark, data_dir) for table in (SNAPSHOT_ROWS, LOG_LINES, CONNECTORS)]
     return record_audit(audits.log_deliveries(*inputs), "complete", output_folder(spark, output))
 
 
 def reconcile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row on which the replica built from the feed has drifted from the source's own export."""
+    """Every row on which the replica built from the feed has drifted from the source's own export.
+
+    `finding` is `extra` in the replica, `missing` from it, or `differs` in the columns listed.
+    """
     inputs = [table.load(spark, data_dir) for table in (SNAPSHOT_ROWS, BROKER_MESSAGES, CONNECTORS)]
     return event_table.snapshot_drift(*inputs)
 
 
 def dead_letter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that were replaced by dead-letter notices, and which of them still need recovering."""
+    """The changes that were replaced by dead-letter notices, and which of them still need recovering.
+
+    A change is `lost` unless an envelope for it, too large for the limit, is somewhere in the feed.
+    """
     return audits.dead_letter_recoveries(BROKER_MESSAGES.load(spark, data_dir))
 
 
 def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost or reordered messages in the feed alone: changes that contradict their row's previous one."""
+    """Signs of lost or reordered messages in the feed alone: changes that contradict their row's previous one.
+
+    One row per finding: `insert_of_present`, `change_of_absent`, `lsn_went_back` or `old_row_mismatch`.
+    """
     return history.sequence_findings(BROKER_MESSAGES.load(spark, data_dir))
 
 
 def orphan_claim_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored objects that no surviving event points at, as candidates for clean-up."""
+    """Stored objects that no surviving event points at, as candidates for clean-up.
+
+    One row per uri that is at least a day old. Nothing is deleted.
+    """
     inputs = [table.load(spark, data_dir) for table in (CLAIM_OBJECTS, SNAPSHOT_ROWS, BROKER_MESSAGES)]
     return claims.orphaned_objects(*inputs)

@@ -15,7 +15,10 @@ from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS,
 
 
 def parse_broker_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read broker messages into a typed change table, apart from dead-letter notices and invalid payloads."""
+    """Read broker messages into a typed change table, apart from dead-letter notices and invalid payloads.
+
+    One row per message. Its payload alone decides its `message_type`.
+    """
     classified = ingestion.ingest_messages(BROKER_MESSAGES.load(spark, data_dir), output_folder(spark, output))
     return classified.selectExpr(
         *MESSAGE, "message_type", "lsn", "tx_xid", "op", *TABLE, "rel_id", "row_key", "row_json", "old_row_json"
@@ -23,71 +26,111 @@ def parse_broker_messages(spark: SparkSession, data_dir: str, output: str | None
 
 
 def dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without its redeliveries, which are recognized by business key and log position."""
+    """The feed without its redeliveries, which are recognized by business key and log position.
+
+    One row per change, from its first delivery, with its number of `copies`.
+    """
     return feed.changes_with_copy_counts(BROKER_MESSAGES.load(spark, data_dir))
 
 
 def apply_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild each source's current, typed events table, unharmed by redelivery."""
+    """Rebuild each source's current, typed events table, unharmed by redelivery.
+
+    One row per event that is present at the end. A null member keeps the column's earlier value.
+    """
     events = event_table.current_events(BROKER_MESSAGES.load(spark, data_dir))
     return replace_table(events, f"{output_folder(spark, output)}/current_events")
 
 
 def merge_into_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start a replica from an export and merge in the later changes, so that it has the rows older than the slot."""
+    """Start a replica from an export and merge in the later changes, so that it has the rows older than the slot.
+
+    One row per event. `origin` tells untouched `snapshot` rows from `updated` and `inserted` ones.
+    """
     inputs = [table.load(spark, data_dir) for table in (SNAPSHOT_ROWS, BROKER_MESSAGES, CONNECTORS)]
     return replicas.merge_into_snapshot(*inputs, output_folder(spark, output))
 
 
 def incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge each day's changes into a stored replica of all tables, and report what every merge did."""
+    """Merge each day's changes into a stored replica of all tables, and report what every merge did.
+
+    One row per source, table and day. Given the same `output` again, it merges only the days after the last.
+    """
     replica = replicas.DailyReplica(spark, output_folder(spark, output))
     replica.merge(BROKER_MESSAGES.load(spark, data_dir))
     return replica.report()
 
 
 def compact_change_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Shrink the feed to the last word on every key, so that new consumers can start quickly."""
+    """Shrink the feed to the last word on every key, so that new consumers can start quickly.
+
+    One row per key ever touched: its latest row, or a tombstone.
+    """
     log = history.compacted_log(BROKER_MESSAGES.load(spark, data_dir))
     return replace_table(log, f"{output_folder(spark, output)}/compacted_log", BY_TABLE)
 
 
 def row_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A history table of every row version with its validity interval, for audits and time travel."""
+    """A history table of every row version with its validity interval, for audits and time travel.
+
+    `ended_by` says whether a version was `replaced`, `deleted` or `moved`; it is null for a current one.
+    """
     versions = history.row_versions(BROKER_MESSAGES.load(spark, data_dir))
     return replace_table(versions, f"{output_folder(spark, output)}/row_history")
 
 
 def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """The typed accounts table of every source, as consumers saw it at a given time."""
+    """The typed accounts table of every source, as consumers saw it at a given time.
+
+    One row per account that was present then. Values that do not fit their column are null.
+    """
     return billing.accounts_as_of(BROKER_MESSAGES.load(spark, data_dir), moment)
 
 
 def temporal_join_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new payment with the state that its account had at that moment."""
+    """Each new payment with the state that its account had at that moment.
+
+    `account_state` is `found`, `removed` or `unknown`. Later changes to the account never alter a row.
+    """
     return billing.payments_with_accounts(BROKER_MESSAGES.load(spark, data_dir))
 
 
 def subject_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's own ordered feed of the messages that match its subject filter."""
+    """Each consumer's own ordered feed of the messages that match its subject filter.
+
+    One row per subscription and matching message, numbered from 1 for each consumer.
+    """
     return traffic.consumer_feeds(BROKER_MESSAGES.load(spark, data_dir), SUBSCRIPTIONS.load(spark, data_dir))
 
 
 def correlation_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of each workflow, gathered into a trace with its order, duration and kinds."""
+    """The events of each workflow, gathered into a trace with its order, duration and kinds.
+
+    One row per source and correlation id, over the inserts of the events table.
+    """
     return traffic.workflow_traces(BROKER_MESSAGES.load(spark, data_dir))
 
 
 def resolve_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each new event to the stored object it points at, and verify size and checksum."""
+    """Match each new event to the stored object it points at, and verify size and checksum.
+
+    `status` is `ok`, `unverified`, `missing`, `size_mismatch` or `checksum_mismatch`.
+    """
     return claims.resolved_claims(BROKER_MESSAGES.load(spark, data_dir), CLAIM_OBJECTS.load(spark, data_dir))
 
 
 def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow key changes back to each row's original key, to join its history across renumberings."""
+    """Follow key changes back to each row's original key, to join its history across renumberings.
+
+    One row per move, with the first key of its chain and the number of `hops` since. A reused key starts a new
+    chain.
+    """
     return history.key_lineage(BROKER_MESSAGES.load(spark, data_dir))
 
 
 def independent_transaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each source's transactions into groups that share no rows and can be applied in parallel."""
+    """Split each source's transactions into groups that share no rows and can be applied in parallel.
+
+    One row per transaction. A group is known by `group_seq`, the position of its first change.
+    """
     return history.independent_groups(BROKER_MESSAGES.load(spark, data_dir))

@@ -17,49 +17,76 @@ from wakeline.sources.tables import PUBLICATION_TABLES, WAL_EVENTS
 
 
 def wal_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the capture by source and day, flag suspect events, and summarize what is stored."""
+    """Land the capture by source and day, flag suspect events, and summarize what is stored.
+
+    One row per source and UTC day. A table with a missing or mistyped column is refused.
+    """
     events = WAL_EVENTS.read_checked(spark, WAL_EVENTS.path_in(data_dir))
     return landing.land_capture(events, output_folder(spark, output))
 
 
 def event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events a connector acts on: no keep-alives, no logical messages, nothing after a run's stop."""
+    """The events a connector acts on: no keep-alives, no logical messages, nothing after a run's stop.
+
+    One row per begin, commit and chunk that counts, and one for the stop itself.
+    """
     events = live_events(WAL_EVENTS.load(spark, data_dir))
     return events.selectExpr(*RUN, "seq", "kind", "xid", "lsn", "bigint(length(data)) AS data_bytes")
 
 
 def stamp_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chunk with the transaction that was open when it arrived."""
+    """Every chunk with the transaction that was open when it arrived.
+
+    `tx_xid` and `begin_seq` are null between transactions. Nothing waits for a commit.
+    """
     return inspection.stamped_chunks(WAL_EVENTS.load(spark, data_dir))
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relation, insert, update and delete messages in the binary chunks, in every wire layout."""
+    """The relation, insert, update and delete messages in the binary chunks, in every wire layout.
+
+    One row per message, or a single row with an `error` for a chunk that does not parse.
+    """
     return inspection.message_listing(WAL_EVENTS.load(spark, data_dir))
 
 
 def relation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versioned schema catalog that the capture declares."""
+    """The versioned schema catalog that the capture declares.
+
+    One row per Relation message, with its columns and the position of the one that replaces it in its run.
+    """
     return catalog.relation_versions(WAL_EVENTS.load(spark, data_dir))
 
 
 def schema_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row change with the table definition in force when it arrived, also if there is none or it does not fit."""
+    """Every row change with the table definition in force when it arrived, also if there is none or it does not fit.
+
+    `status` is `ok`, `unknown_relation` or `column_count`.
+    """
     return inspection.relation_matches(WAL_EVENTS.load(spark, data_dir))
 
 
 def type_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All text, null and unchanged cells, named and typed, marking values that their type does not allow."""
+    """All text, null and unchanged cells, named and typed, marking values that their type does not allow.
+
+    One row per cell, with its value as canonical JSON. `status` is `ok`, `null`, `unchanged` or `bad`.
+    """
     return inspection.text_cells(WAL_EVENTS.load(spark, data_dir))
 
 
 def type_binary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All binary cells, named and typed, in base64 where there is no decoder."""
+    """All binary cells, named and typed, in base64 where there is no decoder.
+
+    One row per cell, with its value as canonical JSON. `status` is `ok`, `fallback` or `bad`.
+    """
     return inspection.binary_cells(WAL_EVENTS.load(spark, data_dir))
 
 
 def change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert, update and delete envelopes of the capture, with what their JSON form loses."""
+    """The insert, update and delete envelopes of the capture, with what their JSON form loses.
+
+    One row per row change up to its run's stop or first bad chunk, replays included.
+    """
     return change_envelopes_of(WAL_EVENTS.load(spark, data_dir))
 
 
@@ -91,17 +118,26 @@ def label_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_bad_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine every chunk that cannot be decoded, and show how much of its run it holds back."""
+    """Quarantine every chunk that cannot be decoded, and show how much of its run it holds back.
+
+    One row per bad chunk. `ends_run` marks the first of each run, at which a connector gives up.
+    """
     return landing.quarantine_bad_chunks(WAL_EVENTS.load(spark, data_dir), output_folder(spark, output))
 
 
 def table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes of the tables that each source's publication names."""
+    """The changes of the tables that each source's publication names.
+
+    Names must match exactly. A source that names no table keeps `public.events`.
+    """
     return published_envelopes(WAL_EVENTS.load(spark, data_dir), PUBLICATION_TABLES.load(spark, data_dir))
 
 
 def backfill_capture_day(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = DEFAULT_MOMENT.date()
 ) -> DataFrame:
-    """Rebuild one day of the envelope table, although that day starts in the middle of runs and transactions."""
+    """Rebuild one day of the envelope table, although that day starts in the middle of runs and transactions.
+
+    One row per envelope captured on that UTC day, exactly as decoding the whole capture would give it.
+    """
     return landing.backfill_day(WAL_EVENTS.load(spark, data_dir), day, output_folder(spark, output))

@@ -19,18 +19,29 @@ from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 
 
 def run_connectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole fleet: check each connector's settings, replicate to its sink and report how it ended."""
+    """Run the whole fleet: check each connector's settings, replicate to its sink and report how it ended.
+
+    One row per connector, with its sink and status, the envelopes delivered, the notices sent, the runs that
+    failed and the applied LSN.
+    """
     capture, connectors = WAL_EVENTS.path_in(data_dir), CONNECTORS.path_in(data_dir)
     return replication.run_connectors(spark, capture, connectors, output_folder(spark, output))
 
 
 def replicate_to_broker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job: store the broker sources' messages by subject, with size limits, dead letters and progress."""
+    """The main job: store the broker sources' messages by subject, with size limits, dead letters and progress.
+
+    One row per message in the store: a published envelope on its own subject, or a notice on the dead-letter
+    subject. Replays are stored too, since delivery is at least once.
+    """
     return replication.replicate(*_broker_inputs(spark, data_dir), output_folder(spark, output)).messages
 
 
 def replicate_to_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The dry run: write every envelope as a JSON line, with no routing or size limit."""
+    """The dry run: write every envelope as a JSON line, with no routing or size limit.
+
+    One row per line written, with the place in the capture that it came from. Connector settings are ignored.
+    """
     return replication.dry_run(WAL_EVENTS.load(spark, data_dir), output_folder(spark, output))
 
 
@@ -47,7 +58,10 @@ def subject_sink(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def log_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the sources that write a log, the dry runs and those that mirror, and read their lines back."""
+    """Run the sources that write a log, the dry runs and those that mirror, and read their lines back.
+
+    One row per line. A source without settings counts as a dry run.
+    """
     folder = output_folder(spark, output)
     events = WAL_EVENTS.load(spark, data_dir)
     sources = events.select("source_id").distinct().join(CONNECTORS.load(spark, data_dir), "source_id", "left")
@@ -56,13 +70,21 @@ def log_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 
 def size_gate_stall(spark: SparkSession, data_dir: str, limit_bytes: int = 16_384) -> DataFrame:
-    """The default policy for all sources: each run stops at its first payload over the limit, skipping nothing."""
+    """The default policy for all sources: each run stops at its first payload over the limit, skipping nothing.
+
+    One row per envelope: `published` before the run's first oversized one, which is `stalled`, and `withheld`
+    after it.
+    """
     gated = apply_gate(decode_capture(WAL_EVENTS.load(spark, data_dir)).withColumns(uniform_settings(limit_bytes)))
     return Ledger(gated, "subject", "payload_bytes").envelopes.select(*LOCATION, "subject", "payload_bytes", "outcome")
 
 
 def size_gate_dead_letter(spark: SparkSession, data_dir: str, limit_bytes: int = 4096) -> DataFrame:
-    """The dead-letter policy for all sources: a small notice replaces each oversized payload."""
+    """The dead-letter policy for all sources: a small notice replaces each oversized payload.
+
+    One row per envelope, with the subject and payload that go out for it. Both are null from a notice that is
+    itself too large to the end of its run.
+    """
     settings = uniform_settings(limit_bytes, dead_letter_oversized=True)
     gated = apply_gate(decode_capture(WAL_EVENTS.load(spark, data_dir)).withColumns(settings))
     return Ledger(gated, *MESSAGE_COLUMNS, "payload_bytes").envelopes.selectExpr(
@@ -81,7 +103,10 @@ def stall_then_drain(
     low_limit: int = 2500,
     high_limit: int = DEFAULT_LIMIT_BYTES,
 ) -> DataFrame:
-    """Stall under a low limit, then restart under a higher one and deliver the backlog with no gap."""
+    """Stall under a low limit, then restart under a higher one and deliver the backlog with no gap.
+
+    One row per envelope, with the pass that stored it. What is too large for both limits stays stalled.
+    """
     folder = output_folder(spark, output)
     decoded = recovery.decoded_for_gating(decode_capture(WAL_EVENTS.load(spark, data_dir)))
     recovery.deliver_backlog(decoded, low_limit, folder)
@@ -89,38 +114,63 @@ def stall_then_drain(
 
 
 def publish_acked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Send every message in order to a stand-in for a flaky broker, and report each one's attempts and waits."""
+    """Send every message in order to a stand-in for a flaky broker, and report each one's attempts and waits.
+
+    One row per acknowledged message. To publish for real, call `wakeline.jobs.publishing.publish` with your own
+    sender.
+    """
     receipts = publishing.publish(*_broker_inputs(spark, data_dir), flaky_broker(), output_folder(spark, output))
     return receipts.drop("payload")
 
 
 def ordered_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Lay outgoing messages out in arrival order per source and subject, numbered so that gaps show."""
+    """Lay outgoing messages out in arrival order per source and subject, numbered so that gaps show.
+
+    One row per message. `source_no` and `subject_no` count from 1, and `previous_source_no` points at the
+    message before it on the same subject.
+    """
     return replication.deliver_in_order(*_broker_inputs(spark, data_dir), output_folder(spark, output)).drop("payload")
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover from the capture the changes that dead-lettering dropped, and say which are safe to republish."""
+    """Recover from the capture the changes that dead-lettering dropped, and say which are safe to republish.
+
+    One row per change that never went out whole, with its full envelope. A `superseded` one would overwrite
+    newer data.
+    """
     return recovery.redrive_dead_letters(*_broker_inputs(spark, data_dir), output_folder(spark, output))
 
 
 def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each connector published, dead-lettered, stalled on or held back, by subject and operation."""
+    """What each connector published, dead-lettered, stalled on or held back, by subject and operation.
+
+    Envelopes count under their own subject and with their own size, also where a notice replaced them.
+    """
     return metrics.delivery_counts(*_broker_inputs(spark, data_dir))
 
 
 def applied_lsn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log position that each connector may safely confirm to its server, after every event."""
+    """The log position that each connector may safely confirm to its server, after every event.
+
+    One row per commit and chunk. Only `handled` ones move the position, and it never moves back.
+    """
     return progress.applied_lsn_trace(*_fleet_inputs(spark, data_dir))
 
 
 def last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest commit and chunk that each run handled."""
+    """The latest commit and chunk that each run handled.
+
+    One row per run. The positions are null where it handled no such event.
+    """
     return progress.last_positions(*_fleet_inputs(spark, data_dir))
 
 
 def source_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of log each connector is behind the head of its capture."""
+    """How many bytes of log each connector is behind the head of its capture.
+
+    One row per source. Keep-alives raise the head but not the applied LSN, so a stalled source falls ever
+    further behind.
+    """
     return progress.source_lag(*_fleet_inputs(spark, data_dir))
 
 

@@ -27,76 +27,120 @@ _PUBLICATION_TIME = "unix_micros(published_at)"
 
 
 def stream_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the capture continuously into a table of change envelopes."""
+    """Decode the capture continuously into a table of change envelopes.
+
+    The table equals what decoding the capture in one go gives, wherever the batches are cut.
+    """
     return replay(EnvelopeStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
 
 
 def stream_replicate_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job continuously, carrying schemas, open transactions and failures from batch to batch."""
+    """Run the main job continuously, carrying schemas, open transactions and failures from batch to batch.
+
+    The stored messages equal those of `replicate_to_broker`.
+    """
     job = BrokerStream(spark, output_folder(spark), broker_settings(CONNECTORS.load(spark, data_dir)))
     return replay(job, WAL_EVENTS, data_dir, "seq")
 
 
 def stream_connector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connector's running counters of events, envelopes, acknowledgements and dead letters."""
+    """Each connector's running counters of events, envelopes, acknowledgements and dead letters.
+
+    One row per source. A run counts up to and including the chunk at which it fails.
+    """
     job = MetricsStream(spark, output_folder(spark), resolve_settings(CONNECTORS.load(spark, data_dir)))
     return replay(job, WAL_EVENTS, data_dir, "seq")
 
 
 def stream_committed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold live changes back until their commit, so that consumers only see whole transactions, each once."""
+    """Hold live changes back until their commit, so that consumers only see whole transactions, each once.
+
+    One row per released envelope. Torn transactions and replays of committed ones are never released.
+    """
     return replay(TransactionStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
 
 
 def stream_typed_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror every captured table into its own typed table, following schema changes, renames and re-creations."""
+    """Mirror every captured table into its own typed table, following schema changes, renames and re-creations.
+
+    One row per mirrored row, read back from its typed table and written as JSON beside that table's column
+    types.
+    """
     return replay(MirrorStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
 
 
 def stream_resume(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """Stop, crash and restart the streaming connector without losing a change or storing one twice."""
+    """Stop, crash and restart the streaming connector without losing a change or storing one twice.
+
+    One row per stored message; `resumed` marks those that came after the stop at `moment`.
+    """
     settings = broker_settings(CONNECTORS.load(spark, data_dir))
     return drills.crash_drill(WAL_EVENTS.load(spark, data_dir), settings, moment, output_folder(spark))
 
 
 def resume_after_broker_outage(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """Fail loudly when the broker stays down, then restart and deliver everything at least once."""
+    """Fail loudly when the broker stays down, then restart and deliver everything at least once.
+
+    The broker goes down at `moment`. One row per message, with how often it was acknowledged.
+    """
     settings = broker_settings(CONNECTORS.load(spark, data_dir))
     return drills.outage_drill(WAL_EVENTS.load(spark, data_dir), settings, moment, output_folder(spark))
 
 
 def stream_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop redelivered changes from the live feed, remembering each change only for a limited time."""
+    """Drop redelivered changes from the live feed, remembering each change only for a limited time.
+
+    One row per change that passed. A copy that comes more than 48 hours later may pass again.
+    """
     return replay(DedupeStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message and byte rates per source and subject in sliding windows, counting late arrivals."""
+    """Message and byte rates per source and subject in sliding windows, counting late arrivals.
+
+    One row per window of an hour, starting every 15 minutes. A message may be up to 48 hours late.
+    """
     return replay(RateStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a replica of all tables current, despite late, repeated and replayed messages."""
+    """Keep a replica of all tables current, despite late, repeated and replayed messages.
+
+    One row per present key. The order of arrival does not matter.
+    """
     return replay(ReplicaStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, _PUBLICATION_TIME)
 
 
 def stream_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the history of row versions current, closing each version when its successor arrives."""
+    """Keep the history of row versions current, closing each version when its successor arrives.
+
+    One row per version, valid from one `stream_seq` to the next that touches its key.
+    """
     return replay(HistoryStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
 
 
 def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live totals of payments, taking back a row's old contribution when it is updated or deleted."""
+    """Live totals of payments, taking back a row's old contribution when it is updated or deleted.
+
+    One row per source, currency and status that has any payments.
+    """
     return replay(PaymentTotalsStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
 
 
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise and clear alerts on replication slots that fall behind, without flapping."""
+    """Raise and clear alerts on replication slots that fall behind, without flapping.
+
+    One row per alert. It opens above 1 GiB of lag and clears at 256 MiB.
+    """
     return replay(SlotAlertStream(spark, output_folder(spark)), SLOT_SAMPLES, data_dir, "unix_micros(sampled_at)")
 
 
 def stream_claim_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the live event feed with the live object listing, to flag events whose object does not turn up in time."""
+    """Join the live event feed with the live object listing, to flag events whose object does not turn up in time.
+
+    One row per message that inserts an event. Its object counts if stored from 24 hours before to 1 hour after
+    it.
+    """
     job = ClaimArrivalStream(spark, output_folder(spark))
     messages = BROKER_MESSAGES.load(spark, data_dir).selectExpr("*", f"{_PUBLICATION_TIME} AS arrival")
     objects = CLAIM_OBJECTS.load(spark, data_dir).selectExpr("*", "unix_micros(stored_at) AS arrival")
