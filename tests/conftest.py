@@ -8,7 +8,7 @@ import pytest
 
 from tests import odd_fleet
 from wakeline.plans.scratch import BROADCAST_BYTES_SETTING
-from wakeline.plans.timeline import LONG_GROUP_ROWS_SETTING
+from wakeline.plans.skew import LONG_GROUP_ROWS_SETTING
 from wakeline.session import build_session
 
 

@@ -11,6 +11,7 @@ from tests.model.basics import grouped, largest
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.feed import ROW_JSON, keyed_changes
 from wakeline.plans.graphs import chain_starts, component_roots
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.scratch import broadcast_if_small, materialize, scratch_scope
 from wakeline.plans.thinning import drop_local_repeats
 from wakeline.plans.timeline import Timeline, along_timeline, following, preceding, running_count, running_max
@@ -98,6 +99,22 @@ def test_beyond_the_limit_the_hot_key_of_a_lookup_is_split(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_lookup_deals_out_hot_keys_and_loses_no_row(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.wakeline.broadcastBytes", "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = session.range(400_000).selectExpr("CASE id % 5 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 0 END AS name", "id")
+    entries = session.range(0, 400_000, 10).selectExpr("id AS name", "-id AS value")
+
+    joined, plain = Lookup(entries).join_to(facts, ["name"], how, salt_by=["id"]), facts.join(entries, "name", how)
+    fingerprint = "count(*)", "bit_xor(xxhash64(*))"
+    assert joined.selectExpr(*fingerprint).first() == plain.selectExpr(*fingerprint).first()
+    task_sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(task_sizes) < sum(task_sizes) / 4
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -15,6 +15,7 @@ from wakeline.operators.ledger import FAILURES_SCHEMA, STALL_ERROR, Ledger
 from wakeline.operators.messages import NEW
 from wakeline.operators.settings import uniform_settings
 from wakeline.plans.grouping import aggregate, first_per
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.sinks.batches import BatchLog
@@ -89,9 +90,8 @@ def redrive_dead_letters(events: DataFrame, settings: DataFrame, output: str) ->
     changes = materialize(changes)
     rows = aggregate(effects(changes), ROW, last_touch="max(struct(seq, msg_idx))", affected="any(lost)")
     lost = (
-        changes.where("lost")
-        .withColumn("key", F.col("row_key"))
-        .join(broadcast_if_small(rows.where("affected")), list(ROW), "left")
+        Lookup(rows.where("affected"))
+        .join_to(changes.where("lost").withColumn("key", F.col("row_key")), ROW, "left", salt_by=POSITION)
         .selectExpr(*ENVELOPE_ID, "coalesce(last_touch > struct(seq, msg_idx), false) AS superseded")
     )
     recovered = ledger.envelopes.join(broadcast_if_small(lost), list(ENVELOPE_ID)).selectExpr(

@@ -16,7 +16,8 @@ from wakeline.operators.changes import IS_PUT, effects
 from wakeline.operators.event_table import EVENT
 from wakeline.operators.feed import feed_changes, keyed_changes
 from wakeline.plans.grouping import aggregate, last_per
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.lookup import Lookup
+from wakeline.plans.scratch import materialize
 
 CLAIM_URI: Field = ("row.claim_uri", STRING)
 
@@ -46,7 +47,8 @@ def resolved_claims(messages: DataFrame, objects: DataFrame) -> DataFrame:
              ELSE 'unverified' END
     """
     return (
-        claims.join(broadcast_if_small(latest), "claim_uri", "left")
+        Lookup(latest)
+        .join_to(materialize(claims), ["claim_uri"], "left", salt_by=MESSAGE)
         .withColumns(agreement)
         .selectExpr(*MESSAGE, "row_key AS id", "claim_uri", "size_bytes", "stored_at", f"{status} AS status")
     )
@@ -59,12 +61,9 @@ def orphaned_objects(
     touched = effects(keyed_changes(messages, EVENTS, claim_uri=CLAIM_URI))
     touched = materialize(touched.selectExpr("source_id", "key AS id", "stream_seq", f"{IS_PUT} AS put", "claim_uri"))
     gone = aggregate(touched, EVENT, gone="NOT max_by(put, stream_seq)").where("gone")
-    pointers = touched.where("put").select(*EVENT, "claim_uri").union(snapshot.select(*EVENT, "claim_uri"))
-    pointed_at = aggregate(
-        pointers.join(broadcast_if_small(gone), EVENT, "left").withColumnRenamed("claim_uri", "uri"),
-        ["uri"],
-        in_use="any(gone IS NULL)",
-    )
+    pointers = touched.where("put").unionByName(snapshot.select(*EVENT, "claim_uri"), allowMissingColumns=True)
+    fates = Lookup(gone).join_to(pointers, EVENT, "left", salt_by=["stream_seq"])
+    pointed_at = aggregate(fates.withColumnRenamed("claim_uri", "uri"), ["uri"], in_use="any(gone IS NULL)")
     listed = aggregate(
         objects.distinct(), ["uri"], versions="count(*)", total_bytes="sum(size_bytes)", last_stored_at="max(stored_at)"
     )

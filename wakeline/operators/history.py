@@ -12,7 +12,8 @@ from wakeline.operators.changes import IS_MOVE, IS_ON_REPLACED_ROW, IS_PUT, MOVE
 from wakeline.operators.feed import OLD_ROW_JSON, ROW_JSON, TX_XID, feed_changes, keyed_changes
 from wakeline.plans.graphs import chain_starts, component_roots
 from wakeline.plans.grouping import aggregate, last_per
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.lookup import Lookup
+from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, following, preceding, running_count
 
 _ORDER = ["stream_seq"]
@@ -89,9 +90,10 @@ def key_lineage(messages: DataFrame) -> DataFrame:
     )
     moves = materialize(moves)
     origins = moves.where("parent IS NULL").selectExpr("source_id", "node AS start", "old_key AS origin_key")
+    traced = moves.join(chain_starts(moves, ["source_id"]), ["source_id", "node"])
     return (
-        moves.join(chain_starts(moves, ["source_id"]), ["source_id", "node"])
-        .join(broadcast_if_small(origins), ["source_id", "start"])
+        Lookup(origins)
+        .join_to(traced, ["source_id", "start"], salt_by=["node"])
         .selectExpr(
             "source_id",
             "node AS stream_seq",
@@ -113,16 +115,15 @@ def independent_groups(messages: DataFrame) -> DataFrame:
     """
     changes = materialize(feed_changes(messages, tx_xid=TX_XID).where("tx_xid IS NOT NULL"))
     transaction = ["source_id", "tx_xid"]
-    transactions = materialize(aggregate(changes, transaction, node="min(stream_seq)", changes="count(*)"))
-    nodes = broadcast_if_small(transactions.drop("changes"))
-    touches = effects(changes).select(*ROW, "tx_xid").join(nodes, transaction)
-    pioneers = broadcast_if_small(aggregate(touches, ROW, parent="min(node)", last="max(node)").where("parent < last"))
-    roots = component_roots(touches.join(pioneers, list(ROW)).where("parent < node"), ["source_id"])
-
-    sizes = aggregate(roots, ["source_id", F.expr("root AS group_seq")], others="count(*)")
-    return (
-        transactions.join(roots, ["source_id", "node"], "left")
-        .selectExpr(*transaction, "node AS first_seq", "changes", "coalesce(root, node) AS group_seq")
-        .join(broadcast_if_small(sizes), ["source_id", "group_seq"], "left")
-        .selectExpr(*transaction, "first_seq", "changes", "group_seq", "coalesce(others, 0) + 1 AS group_size")
+    transactions = Lookup(aggregate(changes, transaction, node="min(stream_seq)", changes="count(*)"))
+    touches = transactions.join_to(effects(changes), transaction, salt_by=["stream_seq"])
+    touches = materialize(touches.select(*ROW, "node"))
+    pioneers = Lookup(aggregate(touches, ROW, parent="min(node)", last="max(node)").where("parent < last"))
+    roots = component_roots(pioneers.join_to(touches, ROW, salt_by=["node"]).where("parent < node"), ["source_id"])
+
+    grouped = transactions.rows.join(roots, ["source_id", "node"], "left").selectExpr(
+        *transaction, "node AS first_seq", "changes", "coalesce(root, node) AS group_seq"
     )
+    sizes = Lookup(aggregate(roots, ["source_id", F.expr("root AS group_seq")], others="count(*)"))
+    sized = sizes.join_to(grouped, ["source_id", "group_seq"], "left", salt_by=["first_seq"])
+    return sized.selectExpr(*grouped.columns, "coalesce(others, 0) + 1 AS group_size")

@@ -12,7 +12,8 @@ from wakeline.columns import LOCATION, POSITION, RUN, TABLE
 from wakeline.operators.events import BEGIN, COMMIT
 from wakeline.operators.ledger import Ledger
 from wakeline.plans.grouping import aggregate, first_per
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.lookup import Lookup
+from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, running_count
 
 TRANSACTION = ("source_id", "begin_seq")
@@ -63,8 +64,6 @@ def committed_changes(events: DataFrame) -> DataFrame:
     kept = materialize(first_commits(ledger.rows.where("sound")).where("tx_size > 0").drop("run_id"))
     transactions = along_timeline(kept, ["source_id"], ["commit_seq"], tx_no=running_count())
     inside = ledger.envelopes.where("begin_seq IS NOT NULL").select(*LOCATION, "begin_seq", "op", *TABLE, "row_json")
-    return (
-        along_timeline(inside, TRANSACTION, POSITION, change_no=running_count())
-        .join(broadcast_if_small(transactions), list(TRANSACTION))
-        .selectExpr(*LOCATION, "op", *TABLE, "row_json", "commit_lsn", "tx_no", "change_no", "tx_size")
-    )
+    numbered = along_timeline(inside, TRANSACTION, POSITION, change_no=running_count())
+    changes = Lookup(transactions).join_to(numbered, TRANSACTION, salt_by=POSITION)
+    return changes.selectExpr(*LOCATION, "op", *TABLE, "row_json", "commit_lsn", "tx_no", "change_no", "tx_size")

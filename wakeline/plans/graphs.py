@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.plans.grouping import aggregate
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.lookup import Lookup
+from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import Timeline
 
 ship_with_tasks(__name__)
@@ -58,13 +59,12 @@ def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _star_steps(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hang each node's other parents under its lowest, and then move every edge up to its parent's lowest."""
-    lowest = broadcast_if_small(aggregate(edges, [*scope, "node"], lowest="min(parent)"))
-    return (
-        edges.join(lowest, [*scope, "node"])
-        .selectExpr(*scope, "if(parent = lowest, node, parent) AS node", "lowest AS parent")
-        .join(lowest.withColumnRenamed("node", "parent"), [*scope, "parent"], "left")
-        .selectExpr(*scope, "node", "coalesce(lowest, parent) AS parent")
+    lowest = Lookup(aggregate(edges, [*scope, "node"], lowest="min(parent)"))
+    hung = lowest.join_to(edges, [*scope, "node"], salt_by=["parent"]).selectExpr(
+        *scope, "if(parent = lowest, node, parent) AS child", "lowest AS node"
     )
+    raised = lowest.join_to(hung, [*scope, "node"], "left", salt_by=["child"])
+    return raised.selectExpr(*scope, "child AS node", "coalesce(lowest, node) AS parent")
 
 
 def _all_stars(edges: DataFrame, scope: Sequence[str]) -> bool:

@@ -37,20 +37,26 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _store(rows, rows.write.partitionBy(*partition_by))[0]
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Store `rows`, and say whether they are small enough to broadcast."""
+    stored, path = _store(rows, rows.write.options(**UNENCODED))
+    return stored, fits_broadcast(rows.sparkSession, path)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: store it, measure it, and broadcast it only if it is small.
 
     A larger table is joined by shuffle. Both sides then come straight from an exchange, which is the
-    shape in which adaptive execution splits the partition of a hot key.
+    shape in which adaptive execution splits the partition of a hot key. Where both a large table and
+    hot keys are to be expected, use a `Lookup`.
     """
-    return broadcast_stored_if_small(*_store(rows, rows.write.options(**UNENCODED)))
+    stored, is_small = measured(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
-def broadcast_stored_if_small(stored: DataFrame, path: str) -> DataFrame:
-    """Mark a table for broadcast if its `UNENCODED` files at `path` are within the limit."""
-    spark = stored.sparkSession
-    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if files.stored_bytes(spark, path) <= limit else stored
+def fits_broadcast(spark: SparkSession, path: str) -> bool:
+    """Whether the `UNENCODED` table at `path` is within the broadcast limit."""
+    return files.stored_bytes(spark, path) <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 @contextmanager

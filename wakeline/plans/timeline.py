@@ -28,14 +28,7 @@ from pyspark.sql import functions as F
 
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import materialize
-
-LONG_GROUP_ROWS_SETTING = "spark.wakeline.longGroupRows"
-"""From how many rows on a group is cut. If unset: half of a partition's share, within the bounds below."""
-
-MIN_LONG_GROUP_ROWS = 20_000
-MAX_LONG_GROUP_ROWS = 10_000_000
-MAX_SLICES = 32_768
-SAMPLES_PER_LONG_GROUP = 128
+from wakeline.plans.skew import FINENESS, sample_groups
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -117,12 +110,11 @@ def along_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 class Timeline:
     """The slices of the groups of a table.
 
-    `order` names integer or timestamp columns. There are at most about `MAX_SLICES` cuts, however
-    large the table is. A group that is just long enough is cut into `fineness` slices: many small
-    slices fall more evenly on the partitions than a few large ones.
+    `order` names integer or timestamp columns. A group that is just long enough is cut into `fineness`
+    slices, and the cuts of all groups together are bounded by `skew.MAX_PIECES`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fineness: int = 8) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fineness: int = FINENESS) -> None:
         types = dict(rows.dtypes)
         numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
         self._keys, self._order = list(keys), list(order)
@@ -167,23 +159,17 @@ class Timeline:
 
     def _choose_cuts(self, rows: DataFrame, fineness: int) -> list[list[int]]:
         """Evenly spaced points of each long group, ascending."""
-        conf, total = rows.sparkSession.conf, rows.count()
-        half_share = total // (2 * int(conf.get("spark.sql.shuffle.partitions")))
-        usual = min(max(half_share, MIN_LONG_GROUP_ROWS), MAX_LONG_GROUP_ROWS)
-        long_rows = max(int(conf.get(LONG_GROUP_ROWS_SETTING, str(usual))), total * fineness // MAX_SLICES)
-        if total <= long_rows:
+        sample = sample_groups(rows.selectExpr(f"{self._point} AS point"), fineness)
+        if sample is None:
             return []
-        long_samples = min(SAMPLES_PER_LONG_GROUP, long_rows)
         return (
-            rows.selectExpr(f"{self._point} AS point")
-            .sample(long_samples / long_rows, seed=0)
-            .selectExpr("point", "point[0] AS owner")
+            sample.rows.selectExpr("point", "point[0] AS owner")
             .selectExpr(
                 "point",
                 "row_number() OVER (PARTITION BY owner ORDER BY point) AS place",
                 "count(*) OVER (PARTITION BY owner) AS samples",
             )
-            .where(f"samples > {long_samples} AND place % {math.ceil(long_samples / fineness)} = 0")
+            .where(f"samples > {sample.long_count} AND place % {math.ceil(sample.long_count / fineness)} = 0")
             .selectExpr("sort_array(collect_set(point))")
             .first()[0]
         )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.plans.grouping import last_per
-from wakeline.plans.scratch import UNENCODED, broadcast_if_small, broadcast_stored_if_small
+from wakeline.plans.lookup import Lookup
+from wakeline.plans.scratch import UNENCODED, broadcast_if_small, fits_broadcast
 from wakeline.sinks.tables import FLAT, Folders, claim
 from wakeline.sources import files
 from wakeline.sources.tables import no_rows
@@ -74,7 +75,7 @@ class StateTable(BatchLog):
         """The `latest` version as the lookup side of a join, which is broadcast only if it is small."""
         last = self.batch_ids(before)[-1:]
         rows = self.read_batches(last).drop("batch_id")
-        return broadcast_stored_if_small(rows, self._folder(last[0])) if last else rows
+        return F.broadcast(rows) if last and fits_broadcast(self._spark, self._folder(last[0])) else rows
 
 
 class KeyedTable:
@@ -130,10 +131,9 @@ class KeyedTable:
         versions = self._snapshots.read_batches(snapshot).withColumn("_removed", F.lit(False))
         versions = versions.unionByName(self.deltas.read_batches(deltas)).selectExpr(*columns, "batch_id", "_removed")
         if matching is not None and (snapshot or deltas):
-            versions = versions.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
+            versions = Lookup(matching.distinct()).join_to(versions, matching.columns, "left_semi", salt_by=self._key)
         if len(snapshot) + len(deltas) > 1:
-            # Asking for this shuffle keeps the merge from inheriting the join's partitions, which may be skewed.
-            versions = last_per(versions.repartition(*self._key), self._key, ["batch_id"])
+            versions = last_per(versions, self._key, ["batch_id"])
         return versions.where("NOT _removed").selectExpr(*columns)
 
 

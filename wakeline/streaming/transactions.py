@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.columns import LOCATION, LOCATION_SCHEMA, RUN
+from wakeline.columns import LOCATION, LOCATION_SCHEMA, POSITION, RUN
 from wakeline.functions.framing import Layout
 from wakeline.operators.events import BEGIN, COMMIT, kind_is
 from wakeline.operators.ledger import RUN_HAS_ENDED, Ledger
 from wakeline.operators.transactions import TRANSACTION, first_commits
 from wakeline.plans.grouping import aggregate
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.sinks.batches import BatchLog, SeenSet
@@ -46,11 +47,12 @@ class TransactionStream(CaptureStream):
         sound = ledger.rows.where("sound").select(*LOCATION, "kind", "lsn", "begin_seq", "op", "payload")
         rows = sound.unionByName(self._held_for(sound.where(kind_is(COMMIT)), batch_id), allowMissingColumns=True)
         unseen = self._commits.unseen(materialize(first_commits(rows)), batch_id)
-        commits = broadcast_if_small(unseen.drop("run_id"))
+        commits = Lookup(unseen.drop("run_id"))
+        envelopes = commits.join_to(rows.where("op IS NOT NULL"), TRANSACTION, salt_by=POSITION)
         concurrently(
             self.spark,
-            lambda: self.released.write(rows.where("op IS NOT NULL").join(commits, list(TRANSACTION)), batch_id),
-            lambda: self._commits.add(commits.where("commit_lsn != 0"), batch_id),
+            lambda: self.released.write(envelopes, batch_id),
+            lambda: self._commits.add(commits.rows.where("commit_lsn != 0"), batch_id),
         )
 
     def _held_for(self, commits: DataFrame, batch_id: int) -> DataFrame:
