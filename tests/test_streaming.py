@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from tests import wire
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, modelled, rows_of
 from tests.frames import frame, message
+from tests.model.basics import Tables
 from tests.wire import UNCHANGED, WEEK_START
 from wakeline.errors import OutOfOrderBatch
 from wakeline.operators.settings import resolve_settings
@@ -19,6 +20,7 @@ from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS,
 from wakeline.streaming.connectors import EnvelopeStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
+from wakeline.streaming.replay import replay
 from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
 from wakeline.streaming.traffic import DedupeStream, RateStream
 from wakeline.streaming.transactions import TransactionStream
@@ -142,6 +144,12 @@ def test_a_change_moves_back_when_its_first_copy_arrives_last(spark, output):
     assert job.quarantine.read().count() == 1
 
 
+@pytest.mark.parametrize("arrival", ["-stream_seq", "hash(stream_seq)"])
+def test_the_replica_is_the_same_if_messages_arrive_backwards_or_scrambled(spark, odd_dir, output, arrival):
+    replica = replay(ReplicaStream(spark, output), BROKER_MESSAGES, odd_dir, arrival)
+    assert_same_rows(rows_of(replica), modelled("stream_apply_changes")(Tables(odd_dir)))
+
+
 def test_a_later_copy_neither_opens_nor_closes_a_version(spark, output):
     job = HistoryStream(spark, output)
     later = [message(2, 20, "update", {"id": 1}), message(3, 10, "insert", {"id": 1})]

@@ -33,14 +33,19 @@ _VERDICT = f"""
 def apply_gate(envelopes: DataFrame) -> DataFrame:
     """Judge each envelope on its own, given its source's settings as columns.
 
-    Adds its own `subject`, a `notice` if it is oversized and may be dead-lettered, the `destination`
-    of whichever is sent, and a `verdict`. A notice that is itself too large stalls. What a stall
-    does to the rest of its run is left to the `Ledger`.
+    Adds its own `subject`, a `verdict`, and the `destination` and `body` of what is sent for it: itself
+    or a notice. A notice that is itself too large stalls. What a stall does to the rest of its run is
+    left to the `Ledger`.
     """
     return (
         envelopes.withColumn("subject", _own_subject())
         .withColumn("notice", F.when(F.expr("payload_bytes > limit_bytes AND dead_letter_oversized"), _notice_json()))
-        .withColumns({"verdict": F.expr(_VERDICT), "destination": F.expr("if(notice IS NULL, subject, dlq_subject)")})
+        .selectExpr(
+            "*",
+            f"{_VERDICT} AS verdict",
+            "if(notice IS NULL, subject, dlq_subject) AS destination",
+            "if(payload_bytes > limit_bytes, notice, payload) AS body",
+        )
     )
 
 

@@ -38,7 +38,7 @@ FAILURES_SCHEMA = (
     "limit_bytes BIGINT"
 )
 
-MESSAGE_COLUMNS = ("destination", "payload", "notice")
+MESSAGE_COLUMNS = ("destination", "body")
 """What a ledger must keep in order to give its `messages`."""
 
 _ALWAYS_KEPT = (*LOCATION, "kind", "lsn", "op", "error", "verdict", "oversize")
@@ -104,7 +104,7 @@ class Ledger:
     def messages(self) -> DataFrame:
         """What goes to the broker, as `subject` and `payload`: published envelopes and dead-letter notices."""
         outgoing = self.envelopes.where(IS_SENT)
-        return outgoing.withColumns({"subject": F.col("destination"), "payload": F.coalesce("notice", "payload")})
+        return outgoing.withColumns({"subject": F.col("destination"), "payload": F.col("body")})
 
     @property
     def failures(self) -> DataFrame:

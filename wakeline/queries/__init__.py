@@ -1,5 +1,5 @@
 """Ready-made queries over a folder that holds the input tables, one Parquet table per name.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Those that store tables also take `output`,
-which defaults to a new folder under `spark.checkpoint.dir`.
+Each takes `(spark, data_dir)` and returns a DataFrame. Batch queries that store tables also take
+`output`, which defaults to a new folder under `spark.checkpoint.dir`.
 """

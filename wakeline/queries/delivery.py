@@ -92,7 +92,7 @@ def size_gate_dead_letter(spark: SparkSession, data_dir: str, limit_bytes: int =
         "payload_bytes AS envelope_bytes",
         "outcome",
         f"if({IS_SENT}, destination, NULL) AS subject",
-        f"if({IS_SENT}, coalesce(notice, payload), NULL) AS payload",
+        f"if({IS_SENT}, body, NULL) AS payload",
     )
 
 

@@ -20,7 +20,7 @@ _DEFAULTS = {
     # A streaming batch generates more classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
