@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
 """Parquet options under which a table's size on disk reflects its size in memory."""
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,13 +36,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` now and return them as a stored table without lineage."""
-    return _store(rows, rows.write.partitionBy(*partition_by))[0]
+    return _store(rows, rows.write.partitionBy(*partition_by), _scope.get())
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and remove all scratch tables that it made on the way."""
+    outer = _scope.get()
+    with scratch_scope(spark):
+        rows = build()
+        return _store(rows, rows.write, outer)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folders.pop(table))
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Store `rows`, and say whether they are small enough to broadcast."""
-    stored, path = _store(rows, rows.write.options(**UNENCODED))
-    return stored, fits_broadcast(rows.sparkSession, path)
+    stored = _store(rows, rows.write.options(**UNENCODED), _scope.get())
+    return stored, fits_broadcast(rows.sparkSession, _folders[stored])
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -68,18 +84,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
 
 
-def _store(rows: DataFrame, writer: DataFrameWriter) -> tuple[DataFrame, str]:
-    spark, scope = rows.sparkSession, _scope.get()
+def _store(rows: DataFrame, writer: DataFrameWriter, scope: str | None) -> DataFrame:
+    spark = rows.sparkSession
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
     writer.parquet(path)
     if not scope:
         file_system, location = files.locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path), path
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
