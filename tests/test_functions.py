@@ -1,21 +1,28 @@
 """Column functions, on values written out by hand."""
 
+import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import wire
 from tests.comparing import rows_of
-from tests.frames import frame
+from tests.frames import frame, message
 from wakeline.functions.binary_cells import decoded_fallback
 from wakeline.functions.json_text import decimal_value, key_value, quoted
 from wakeline.functions.lsn import lsn_number, lsn_text
 from wakeline.functions.strict_json import canonical_json
 from wakeline.functions.subjects import subject_matches, subject_of
 from wakeline.functions.times import server_time, utc_date
+from wakeline.functions.unbounded_json import read_unbounded, write_unbounded
+from wakeline.operators.feed import classified_messages
+from wakeline.operators.ledger import Ledger
 from wakeline.operators.settings import resolve_settings
 from wakeline.sinks.tables import folder_name
-from wakeline.sources.tables import CONNECTORS
+from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, WAL_EVENTS
 
 
 def assert_maps(spark, function, expected, input_type="STRING"):
@@ -133,3 +140,43 @@ def test_binary_formats_read_as_their_text_would(spark):
     cells = spark.createDataFrame(list(expected), "type_oid BIGINT, digits STRING")
     decoded = decoded_fallback(F.col("type_oid"), F.expr("unhex(replace(digits, ' '))"))
     assert {row[:2]: row[2] for row in rows_of(cells.withColumn("decoded", decoded))} == expected
+
+
+def test_no_integer_is_too_long_and_no_nesting_too_deep_for_a_cell(spark):
+    digits, nested = "7" * 5000, '{"a":[' * 20_000 + "]}" * 20_000
+    inserts = [
+        wire.insert(9, [cell]) for text in (digits, nested) for cell in (text, wire.Binary(b"\1" + text.encode()))
+    ]
+    events = wire.run(wire.relation(9, "public.notes", [("doc", wire.JSONB)]), *inserts)
+    rows = Ledger.of(frame(spark, WAL_EVENTS, events), "row_json").envelopes.orderBy("seq").select("row_json")
+    assert rows_of(rows) == [(f'{{"doc":{text}}}',) for text in (digits, digits, nested, nested)]
+
+
+def test_no_integer_is_too_long_and_no_nesting_too_deep_for_a_payload(spark):
+    digits, nested = "-" + "7" * 5000, "[" * 40_000 + "]" * 40_000
+    whole = message(1, 10, "insert", {"id": "DIGITS", "doc": "NESTED"})
+    whole["payload"] = whole["payload"].replace('"DIGITS"', digits).replace('"NESTED"', nested)
+    # The payload that is cut short is made up for the test.
+    cut = whole | {"stream_seq": 2, "payload": whole["payload"][:-1]}
+    parsed = classified_messages(frame(spark, BROKER_MESSAGES, [whole, cut])).orderBy("stream_seq")
+    assert rows_of(parsed.select("message_type", "row_key", "row_json")) == [
+        ("envelope", digits, f'{{"doc":{nested},"id":{digits}}}'),
+        ("invalid", None, None),
+    ]
+
+
+@settings(max_examples=1500, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from([*'[]{},: "1-\f', '"a"', '"\\""', '{"b":', "0.5", "null", "[1,"]), max_size=9).map("".join)
+)
+def test_the_unbounded_codec_agrees_with_the_usual_one(text):
+    def respelled(read, write):
+        try:
+            return write(read(text))
+        except ValueError:
+            return None
+
+    usual = respelled(json.loads, lambda value: json.dumps(value, sort_keys=True, separators=(",", ":")))
+    assert respelled(
+        lambda text: read_unbounded(text, float), lambda value: write_unbounded(value, json.dumps)
+    ) == usual

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from wakeline.functions.unbounded_json import Verbatim, read_unbounded, write_unbounded
 from wakeline.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,7 +25,14 @@ ship_with_tasks(__name__)
 _PARSED_AT_ONCE = 512
 """Parsed documents are large Python objects. This many stay in the processor's cache."""
 
-_canonical = json.JSONEncoder(ensure_ascii=False, sort_keys=True, separators=(",", ":"), check_circular=False).encode
+_encode = json.JSONEncoder(ensure_ascii=False, sort_keys=True, separators=(",", ":"), check_circular=False).encode
+
+
+def _canonical(value: Any) -> str:
+    try:
+        return _encode(value)
+    except (RecursionError, TypeError):
+        return write_unbounded(value, _encode)
 
 
 class Kind(NamedTuple):
@@ -38,8 +46,8 @@ class Kind(NamedTuple):
 STRING = Kind(pa.string(), (str,))
 BOOLEAN = Kind(pa.bool_(), (bool,))
 BIGINT = Kind(pa.int64(), (int,), lambda number: number if -(2**63) <= number < 2**63 else None)
-KEY = Kind(pa.string(), (str, int), str)
-JSON = Kind(pa.string(), (str, int, float, bool, list, dict), _canonical)
+KEY = Kind(pa.string(), (str, int, Verbatim), str)
+JSON = Kind(pa.string(), (str, int, Verbatim, float, bool, list, dict), _canonical)
 OBJECT = Kind(pa.string(), (dict,), _canonical)
 IS_OBJECT = Kind(pa.bool_(), (dict,), lambda _: True)
 MEMBERS = Kind(
@@ -100,13 +108,21 @@ def _parse_all(documents: pa.Array) -> list[Any]:
     """The value of each UTF-8 document. `...` marks a missing or invalid one, since `None` is JSON's null."""
     decode = json.JSONDecoder(parse_float=_finite, parse_constant=_finite).raw_decode
 
+    def read(text: str) -> tuple[Any, int]:
+        try:
+            return decode(text)
+        except json.JSONDecodeError:
+            raise
+        except (RecursionError, ValueError):
+            return read_unbounded(text, _finite), len(text)
+
     def parse(document: bytes) -> Any:
         try:
             text = document.decode().strip(" \t\n\r")
-            value, end = decode(text)
+            value, end = read(text)
             if "\\" in text and "\\ud" in text.lower():
                 _canonical(value).encode()  # Fails on half of a surrogate pair.
-        except (ValueError, RecursionError):
+        except ValueError:
             return ...
         return value if end == len(text) else ...
 
