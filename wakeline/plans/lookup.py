@@ -12,6 +12,9 @@ from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import materialize, measured
 from wakeline.plans.skew import FINENESS, sample_groups
 
+MAX_HOT_KEYS = 1 << 20
+"""The most keys that are salted, which bounds their list at 16 MB. It takes ten trillion rows to have more."""
+
 
 class Lookup:
     """A stored table with few rows per key. It is broadcast if it is small, and otherwise joined with salt."""
@@ -39,9 +42,10 @@ class Lookup:
         if sample is None:
             return rows.join(self.rows, list(keys), how)
 
-        # One narrow row per long group, so at most `MAX_PIECES`. It is stored because both sides must agree on it.
+        # The list of hot keys is stored, because both sides must agree on it.
         pieces = aggregate(sample.rows, ["_group"], _pieces=f"count(*) * {FINENESS} div {sample.long_count}")
-        hot = F.broadcast(materialize(pieces.where(f"_pieces >= {FINENESS}")))
+        hottest = pieces.where(f"_pieces >= {FINENESS}").orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS)
+        hot = F.broadcast(materialize(hottest))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             counted = side.selectExpr("*", group).join(hot, "_group", "left").fillna(1, ["_pieces"])

@@ -19,9 +19,6 @@ SAMPLES_PER_LONG_GROUP = 128
 FINENESS = 8
 """The pieces of a group that is just long enough. Many small ones fall more evenly on partitions than a few large."""
 
-MAX_PIECES = 32_768
-"""About the most pieces that all long groups of a table make together, however large it is."""
-
 
 class GroupSample(NamedTuple):
     """Some of a table's `rows`, of which a long group has more than `long_count`."""
@@ -30,12 +27,12 @@ class GroupSample(NamedTuple):
     long_count: int
 
 
-def sample_groups(rows: DataFrame, fineness: int = FINENESS) -> GroupSample | None:
-    """A sample of bounded size that shows the long groups of `rows`; nothing if there are too few rows for one."""
+def sample_groups(rows: DataFrame) -> GroupSample | None:
+    """A thin sample that shows the long groups of `rows`; nothing if there are too few rows for one."""
     conf, total = rows.sparkSession.conf, rows.count()
     half_share = total // (2 * int(conf.get("spark.sql.shuffle.partitions")))
     usual = min(max(half_share, MIN_LONG_GROUP_ROWS), MAX_LONG_GROUP_ROWS)
-    long_rows = max(int(conf.get(LONG_GROUP_ROWS_SETTING, str(usual))), total * fineness // MAX_PIECES)
+    long_rows = int(conf.get(LONG_GROUP_ROWS_SETTING, str(usual)))
     if total <= long_rows:
         return None
     long_count = min(SAMPLES_PER_LONG_GROUP, long_rows)

@@ -11,24 +11,22 @@ runs the window inside each slice:
 2. A window over those few rows works out what the other slices contribute to each.
 3. That is added to the slice as seed rows, one at either end, which are dropped after the window.
 
-Seeds travel in the same shuffle as the rows, so nothing is joined or broadcast. The sample only
-decides how even the tasks are: the answers are exact for any cuts, and without cuts the plan is one window.
+Seeds travel in the same shuffle as the rows. The sample only decides how even the tasks are: the
+answers are exact for any cuts, and without cuts the plan is one window.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wakeline.plans.cuts import Cuts
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import materialize
-from wakeline.plans.skew import FINENESS, sample_groups
+from wakeline.plans.skew import FINENESS
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -76,8 +74,13 @@ def running_max(value: Column) -> Running:
 
 def running_count(condition: str = "true") -> Running:
     """The number of rows up to and including each row that meet the SQL `condition`."""
+    return running_sum(F.expr(f"if({condition}, 1L, 0L)"))
+
+
+def running_sum(value: Column) -> Running:
+    """The sum of the non-null `value` up to and including each row."""
     return Running(
-        F.expr(f"if({condition}, 1L, 0L)"),
+        value,
         along=f"sum({{value}}) OVER ({{window}} {_EARLIER})",
         summary="sum({value})",
         result="{value} + coalesce({others}, 0)",
@@ -111,16 +114,14 @@ class Timeline:
     """The slices of the groups of a table.
 
     `order` names integer or timestamp columns. A group that is just long enough is cut into `fineness`
-    slices, and the cuts of all groups together are bounded by `skew.MAX_PIECES`.
+    slices, and a longer one into more of the same size.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fineness: int = FINENESS) -> None:
         types = dict(rows.dtypes)
         numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
         self._keys, self._order = list(keys), list(order)
-        self._group = f"xxhash64({', '.join(keys)})"
-        self._point = f"array({self._group}, {', '.join(numbers)})"
-        self._cuts = self._choose_cuts(rows, fineness)
+        self._cuts = Cuts(rows, f"xxhash64({', '.join(keys)})", f"array({', '.join(numbers)})", fineness)
 
     def annotate(self, rows: DataFrame, *scans: Scan, history: DataFrame | None = None) -> DataFrame:
         """Add the values of `scans` to `rows`. One shuffle serves them all if the first has no `within`.
@@ -128,9 +129,9 @@ class Timeline:
         The rows of `history` count towards the values but are not returned.
         """
         given = rows.selectExpr("*", "true AS _wanted")
-        marked = self._sliced(_with(given, history)).selectExpr("*", "0 AS _edge")
+        marked = self._cuts.sliced(_with(given, history)).selectExpr("*", "0 AS _edge")
         marked = marked.withColumns({name: value for scan in scans for name, value in scan.inputs.items()})
-        if self._cuts:
+        if self._cuts.most:
             for scan in scans:
                 marked = _with(marked, self._seeds(rows, scan, history))
 
@@ -145,52 +146,25 @@ class Timeline:
 
     def by_slice(self, rows: DataFrame) -> GroupedData:
         """Group `rows` by slice, for work that can be done on any part of a group."""
-        return self._sliced(rows).groupBy(*self._keys, "_slice")
+        return self._cuts.sliced(rows).groupBy(*self._keys, "_slice")
 
     def in_turns(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The first slice of every group, then the second, and so on, for work that must be done in order."""
-        if not self._cuts:
+        if not self._cuts.most:
             yield rows
             return
-        turn = f"{self._slice_of(self._point)} - {self._slice_of(f'array({self._group})')} AS _turn"
-        stored = materialize(rows.selectExpr("*", turn), "_turn")
-        for number in range(max(Counter(cut[0] for cut in self._cuts).values()) + 1):
-            yield stored.where(f"_turn = {number}").drop("_turn")
-
-    def _choose_cuts(self, rows: DataFrame, fineness: int) -> list[list[int]]:
-        """Evenly spaced points of each long group, ascending."""
-        sample = sample_groups(rows.selectExpr(f"{self._point} AS point"), fineness)
-        if sample is None:
-            return []
-        return (
-            sample.rows.selectExpr("point", "point[0] AS owner")
-            .selectExpr(
-                "point",
-                "row_number() OVER (PARTITION BY owner ORDER BY point) AS place",
-                "count(*) OVER (PARTITION BY owner) AS samples",
-            )
-            .where(f"samples > {sample.long_count} AND place % {math.ceil(sample.long_count / fineness)} = 0")
-            .selectExpr("sort_array(collect_set(point))")
-            .first()[0]
-        )
-
-    def _slice_of(self, point: str) -> str:
-        """How many cuts lie at or before `point`, found by binary search."""
-        cuts = f"from_json('{json.dumps(self._cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self._cuts).bit_length())))
-        step = f"(passed, stride) -> if(try_element_at({cuts}, passed + stride) <= sought, passed + stride, passed)"
-        return f"transform(array({point}), sought -> aggregate(array({strides}), 0, {step}))[0]"
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", F.expr(self._slice_of(self._point) if self._cuts else "0"))
+        sliced = self._cuts.sliced(rows)
+        yield sliced.where("_slice = 0").drop("_slice")
+        later = materialize(sliced.where("_slice > 0"), "_slice")
+        for number in range(1, self._cuts.most + 1):
+            yield later.where(f"_slice = {number}").drop("_slice")
 
     def _seeds(self, rows: DataFrame, scan: Scan, history: DataFrame | None) -> DataFrame:
         """For each slice of a long group, a row before it and one after it with what the other slices contribute."""
         keys, position = [*self._keys, *scan.within], f"struct({', '.join([*self._order, *scan.then_by])})"
-        long_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self._cuts}))
         contributors = _with(scan.contributors() if scan.contributors else rows, history)
         summaries = aggregate(
-            self._sliced(contributors.where(f"{self._group} IN ({long_groups})")).withColumns(scan.inputs),
+            self._cuts.sliced(self._cuts.of_long_groups(contributors).drop("_n_cuts")).withColumns(scan.inputs),
             [*keys, "_slice"],
             **{
                 f"_{name}": running.summary.format(value=f"_{name}", position=position)
@@ -206,13 +180,12 @@ class Timeline:
     def _with_empty_slices(self, summaries: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
         """Give the slices that contribute nothing a row too, so that they are told about the others."""
         across = _window(keys, ["_slice"])
-        first = self._slice_of(f"array({self._group})")
-        last = self._slice_of(f"array({self._group}{f', {2**63 - 1}L' * len(self._order)})")
         return (
-            summaries.selectExpr(
+            self._cuts.of_long_groups(summaries)
+            .selectExpr(
                 "*",
-                f"if(lag(_slice) OVER ({across}) IS NULL, {first}, _slice) AS _from",
-                f"coalesce(lead(_slice) OVER ({across}) - 1, {last}) AS _to",
+                f"if(lag(_slice) OVER ({across}) IS NULL, 0, _slice) AS _from",
+                f"coalesce(lead(_slice) OVER ({across}) - 1, _n_cuts) AS _to",
             )
             .selectExpr("*", "explode(sequence(_from, _to)) AS _each")
             .selectExpr(*keys, "_each AS _slice", *(f"if(_each = _slice, {name}, NULL) AS {name}" for name in names))
