@@ -14,6 +14,14 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def rows_scanned(frame):
+    """Compute `frame`, which needs a session without adaptive execution, and count the rows that its scans read."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def stored_rows(path, *columns):
     """Some columns of a Parquet table, sorted, as another program than Spark reads them."""
     return sorted(tuple(row[name] for name in columns) for row in pq.read_table(path).to_pylist())

@@ -11,6 +11,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from inspect import signature
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +28,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
 """Parquet options under which a table's size on disk reflects its size in memory."""
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -50,7 +56,7 @@ def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) ->
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again."""
     for table in tables:
-        _remove(table.sparkSession, _folders.pop(table))
+        files.remove(table.sparkSession, _folders.pop(table))
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -84,7 +90,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        _remove(spark, folder)
+        files.remove(spark, folder)
+
+
+def releases_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a job in a `scratch_scope`. It takes a DataFrame first, and returns only what it has stored for good."""
+
+    @wraps(job)
+    def scoped(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        with scratch_scope(signature(job).bind(*arguments, **options).args[0].sparkSession):
+            return job(*arguments, **options)
+
+    return scoped
 
 
 def _store(rows: DataFrame, writer: DataFrameWriter, scope: str | None) -> DataFrame:
@@ -99,11 +116,6 @@ def _store(rows: DataFrame, writer: DataFrameWriter, scope: str | None) -> DataF
     return stored
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = files.locate(spark, own_folder)
-    file_system.delete(location, True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

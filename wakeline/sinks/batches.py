@@ -6,9 +6,10 @@ after a failure therefore gives the same result, and readers never see a half-wr
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from wakeline.plans.grouping import last_per
 from wakeline.plans.lookup import Lookup
+from wakeline.plans.pruning import reach_of
 from wakeline.plans.scratch import UNENCODED, broadcast_if_small, fits_broadcast
 from wakeline.sinks.tables import FLAT, Folders, claim
 from wakeline.sources import files
 from wakeline.sources.tables import no_rows
 
-DELTAS_PER_SNAPSHOT = 16
+MAX_PARTS = 16
+KEPT_VERSIONS = 16
 
 _MARKED_WHEN_COMPLETE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -40,13 +43,29 @@ class BatchLog:
         """Store a batch, in place of an earlier attempt at it."""
         claim(self._spark, self._path)
         writer = self._folders.writer(rows.selectExpr(*self.columns))
-        writer.mode("overwrite").options(**self._write_options).parquet(self._folder(batch_id))
+        writer.mode("overwrite").options(**self._write_options).parquet(self.folder(batch_id))
 
     def batch_ids(self, before: float = math.inf) -> list[int]:
         """The batches that were written to the end, ascending."""
         names = files.finished_folders(self._spark, self._path)
         return sorted(batch_id for name in names if (batch_id := int(name.partition("=")[2])) < before)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch was written to the end."""
+        return files.exists(self._spark, f"{self.folder(batch_id)}/_SUCCESS")
+
+    def last_batch_id(self, before: float = math.inf) -> int | None:
+        """The last batch that was written to the end. The one just before is tried first, without any listing."""
+        if before < math.inf and self.has_batch(int(before) - 1):
+            return int(before) - 1
+        begun = sorted(files.numbers_in(self._spark, self._path, "batch_id="), reverse=True)
+        return next((batch_id for batch_id in begun if batch_id < before and self.has_batch(batch_id)), None)
+
+    def next_batch_id(self) -> int:
+        """The number after the last batch, or 0 if there is none."""
+        last = self.last_batch_id()
+        return 0 if last is None else last + 1
+
     def read(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
         """The rows of a range of batches, each with its `batch_id`."""
         return self.read_batches([batch_id for batch_id in self.batch_ids(before) if batch_id >= since])
@@ -56,32 +75,61 @@ class BatchLog:
         if not batch_ids:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, batch_ids)).selectExpr(*self.columns, "batch_id")
+        return reader.parquet(*map(self.folder, batch_ids)).selectExpr(*self.columns, "batch_id")
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where a batch is stored."""
         return f"{self._path}/batch_id={batch_id}"
 
 
 class StateTable(BatchLog):
-    """A table of which each batch writes a whole new version."""
+    """A table of which each batch writes a whole new version.
+
+    An instance removes the versions that it wrote itself once it has written `KEPT_VERSIONS` newer ones.
+    """
 
     _write_options = _MARKED_WHEN_COMPLETE | UNENCODED
 
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, schema)
+        self._written: set[int] = set()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, batch_id)
+        self._written.add(batch_id)
+        for superseded in sorted(self._written)[:-KEPT_VERSIONS]:
+            files.remove(self._spark, self.folder(superseded))
+            self._written.remove(superseded)
+
     def latest(self, before: float = math.inf) -> DataFrame:
         """The last version before a given batch; no rows if there is none."""
-        return self.read_batches(self.batch_ids(before)[-1:]).drop("batch_id")
+        return self._version(self.last_batch_id(before))
 
     def lookup(self, before: float = math.inf) -> DataFrame:
         """The `latest` version as the lookup side of a join, which is broadcast only if it is small."""
-        last = self.batch_ids(before)[-1:]
-        rows = self.read_batches(last).drop("batch_id")
-        return F.broadcast(rows) if last and fits_broadcast(self._spark, self._folder(last[0])) else rows
+        last = self.last_batch_id(before)
+        is_small = last is not None and fits_broadcast(self._spark, self.folder(last))
+        return F.broadcast(self._version(last)) if is_small else self._version(last)
+
+    def _version(self, batch_id: int | None) -> DataFrame:
+        return self.read_batches([] if batch_id is None else [batch_id]).drop("batch_id")
+
+
+class _Part(NamedTuple):
+    """The changes of one batch, or if it `is_merged` of several up to that one."""
+
+    batch_id: int
+    is_merged: bool
 
 
 class KeyedTable:
     """A table with upserts and deletes. A batch writes only the keys it changes; readers take the last word on each.
 
-    Every `deltas_per_snapshot` batches the whole table is written out, which bounds what a reader merges.
+    Each batch also notes which parts make up the table after it. Once there are `max_parts`, the newest are
+    merged, but with an older one only when they have reached its size. So a large table is rarely rewritten.
+
+    `sorted_by` names a source and a position among the key columns. Parts are sorted by them, and a read
+    that is `matching` both skips what lies outside their ranges.
     """
 
     def __init__(
@@ -90,26 +138,28 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        deltas_per_snapshot: int = DELTAS_PER_SNAPSHOT,
+        sorted_by: tuple[str, str] | None = None,
+        max_parts: int = MAX_PARTS,
     ) -> None:
-        self._key, self._deltas_per_snapshot = list(key), deltas_per_snapshot
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._spark, self._path, self._key = spark, path, list(key)
+        self._sorted_by, self._max_parts = sorted_by, max_parts
         self.deltas = BatchLog(spark, f"{path}/deltas", f"{schema}, _removed BOOLEAN")
+        self._merged = BatchLog(spark, f"{path}/merged", f"{schema}, _removed BOOLEAN")
+        self._columns = self.deltas.columns[:-1]
 
     def last_batch_id(self, before: float = math.inf) -> int | None:
         """The last batch that changed the table, if any did."""
-        return max([*self._snapshots.batch_ids(before), *self.deltas.batch_ids(before)], default=None)
+        return self.deltas.last_batch_id(before)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table as of a batch."""
-        self._snapshots.write(rows, batch_id)
+        self._write([], rows.withColumn("_removed", F.lit(False)), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: str = "false") -> None:
         """Set each key, given at most once, to its row; or delete it where the SQL condition `remove_if` holds."""
-        self.deltas.write(rows.withColumn("_removed", F.expr(remove_if)), batch_id)
-        snapshot, deltas = self._parts(batch_id)
-        if len(deltas) + 1 >= self._deltas_per_snapshot:
-            self.replace(self._merged(snapshot, [*deltas, batch_id], self._snapshots.columns), batch_id)
+        parts = self._parts(batch_id)
+        earlier = self._compacted(parts) if len(parts) >= self._max_parts else parts
+        self._write(earlier, rows.withColumn("_removed", F.expr(remove_if)), batch_id)
 
     def read(
         self, before: float = math.inf, matching: DataFrame | None = None, columns: Sequence[str] | None = None
@@ -118,39 +168,82 @@ class KeyedTable:
 
         `matching` holds values of key columns, and `columns` names some of the others. Only those are merged.
         """
-        wanted = self._snapshots.columns if columns is None else [*self._key, *columns]
-        return self._merged(*self._parts(before), wanted, matching)
-
-    def _parts(self, before: float) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [delta for delta in self.deltas.batch_ids(before) if not snapshot or delta > snapshot[0]]
-
-    def _merged(
-        self, snapshot: list[int], deltas: list[int], columns: Sequence[str], matching: DataFrame | None = None
-    ) -> DataFrame:
-        versions = self._snapshots.read_batches(snapshot).withColumn("_removed", F.lit(False))
-        versions = versions.unionByName(self.deltas.read_batches(deltas)).selectExpr(*columns, "batch_id", "_removed")
-        if matching is not None and (snapshot or deltas):
-            versions = Lookup(matching.distinct()).join_to(versions, matching.columns, "left_semi", salt_by=self._key)
-        if len(snapshot) + len(deltas) > 1:
-            versions = last_per(versions, self._key, ["batch_id"])
-        return versions.where("NOT _removed").selectExpr(*columns)
+        wanted = self._columns if columns is None else [*self._key, *columns]
+        return self._last_words(self._parts(before), wanted, matching).where("NOT _removed").selectExpr(*wanted)
+
+    def keys_ever_matching(self, values: DataFrame, before: float = math.inf) -> DataFrame:
+        """The keys whose rows have some of these `values` of other columns, and perhaps some that once had."""
+        columns = list(dict.fromkeys([*self._key, *values.columns]))
+        return self._versions(self._parts(before), columns, values).select(*self._key)
+
+    def _write(self, earlier: list[_Part], rows: DataFrame, batch_id: int) -> None:
+        claim(self._spark, f"{self._path}/parts")
+        files.write_text(self._spark, self._note(batch_id), json.dumps([*earlier, _Part(batch_id, is_merged=False)]))
+        self.deltas.write(rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows, batch_id)
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self._path}/parts/{batch_id}.json"
+
+    def _parts(self, before: float) -> list[_Part]:
+        last = self.last_batch_id(before)
+        noted = [] if last is None else json.loads(files.read_text(self._spark, self._note(last)))
+        return [_Part(*part) for part in noted]
+
+    def _folder(self, part: _Part) -> str:
+        return (self._merged if part.is_merged else self.deltas).folder(part.batch_id)
+
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+        sizes, first = [files.stored_bytes(self._spark, self._folder(part)) for part in parts], len(parts) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._last_words(parts[first:], self._columns)
+        if first == 0:
+            rows = rows.where("NOT _removed")
+        if self._sorted_by:
+            rows = rows.repartitionByRange(*self._sorted_by, F.xxhash64(*self._key))
+            rows = rows.sortWithinPartitions(*self._sorted_by)
+        self._merged.write(rows, parts[-1].batch_id)
+        return [*parts[:first], _Part(parts[-1].batch_id, is_merged=True)]
+
+    def _last_words(self, parts: list[_Part], columns: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        versions = self._versions(parts, columns, matching)
+        return last_per(versions, self._key, ["batch_id"]) if len(parts) > 1 else versions
+
+    def _versions(self, parts: list[_Part], columns: Sequence[str], matching: DataFrame | None) -> DataFrame:
+        merged = self._merged.read_batches([part.batch_id for part in parts if part.is_merged])
+        single = self.deltas.read_batches([part.batch_id for part in parts if not part.is_merged])
+        versions = merged.unionByName(single).selectExpr(*columns, "batch_id", "_removed")
+        if matching is None or not parts:
+            return versions
+        sought = Lookup(matching.distinct())
+        # Finding the ranges takes a job, which scanning a small table does not repay.
+        is_large = not all(fits_broadcast(self._spark, self._folder(part)) for part in parts)
+        if is_large and self._sorted_by and set(self._sorted_by) <= set(matching.columns):
+            versions = versions.where(reach_of(sought.rows, *self._sorted_by))
+        return sought.join_to(versions, matching.columns, "left_semi", salt_by=self._key)
 
 
 class SeenSet:
-    """The identities of all rows that earlier batches handled, as SHA-256 digests, for recognizing late copies."""
+    """The identities of all rows that earlier batches handled, as SHA-256 digests, for recognizing late copies.
+
+    Copies share their source and log `position`. The set is sorted by these, so a batch reads only the
+    stretch of each source's log that it covers itself, however long the history.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str], position: str = "lsn") -> None:
         self._digest = f"unhex(sha2(to_json(struct({', '.join(identity)})), 256)) AS digest"
-        self._table = KeyedTable(spark, path, "digest BINARY", ["digest"])
+        self._entry = ("source_id", f"{position} AS position", self._digest)
+        schema, key = "source_id STRING, position BIGINT, digest BINARY", ["source_id", "position", "digest"]
+        self._table = KeyedTable(spark, path, schema, key, sorted_by=("source_id", "position"))
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Those of the stored `rows` that no batch before this one has added. The set is scanned, not shuffled."""
+        """Those of the stored `rows` that no batch before this one has added."""
         if self._table.last_batch_id(batch_id) is None:
             return rows
-        repeats = broadcast_if_small(self._table.read(before=batch_id, matching=rows.selectExpr(self._digest)))
+        known = self._table.read(before=batch_id, matching=rows.selectExpr(*self._entry))
+        repeats = broadcast_if_small(known.select("digest"))
         return rows.selectExpr("*", self._digest).join(repeats, "digest", "left_anti").drop("digest")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Remember `rows`, which must be distinct and unseen."""
-        self._table.upsert(rows.selectExpr(self._digest), batch_id)
+        self._table.upsert(rows.selectExpr(*self._entry), batch_id)

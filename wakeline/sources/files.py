@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,6 +29,36 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in `path` that a Spark job wrote to the end."""
-    file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
-    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
-    return re.findall(r"([^/]+)/_SUCCESS\b", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found))
+    return re.findall(r"([^/]+)/_SUCCESS\b", _matching(spark, f"{path}/*/_SUCCESS"))
+
+
+def numbers_in(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers that follow `prefix` in the names in `path`. This lists `path` itself and nothing below it."""
+    return [int(number) for number in re.findall(rf"/{prefix}(-?\d+)[,}}]", _matching(spark, f"{path}/{prefix}*"))]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the contents of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has itself written, earlier in this application."""
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
+def _matching(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a pattern, in one string so that they cross from the JVM at once."""
+    file_system, location = locate(spark, pattern)
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
