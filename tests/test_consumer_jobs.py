@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.comparing import assert_same_rows, rows_of, stored_rows
 from tests.frames import frame, message
 from tests.model import feed
 from tests.model.basics import Tables
 from tests.wire import WEEK_START
-from wakeline.jobs import auditing, ingestion
+from wakeline.jobs import auditing, ingestion, replicas
 from wakeline.jobs.replicas import DailyReplica
 from wakeline.operators.feed import parse_payloads
 from wakeline.operators.typed_tables import restore_table
@@ -85,3 +87,39 @@ def test_days_merge_one_at_a_time_despite_copies_late_changes_and_a_failure(spar
     report = replica.report().orderBy("merge_date").select("inserted", "updated", "deleted", "rows_after")
     assert rows_of(report) == [(1, 0, 0, 1), (0, 1, 0, 1)]
     assert dict(rows_of(replica.table.read().select("key", "row_json"))) == {"1": None, "2": '{"id":2,"tier":"gold"}'}
+
+
+@pytest.mark.parametrize("whole_table", [True, False])
+def test_a_growing_feed_merges_like_the_final_one(spark, output, whole_table):
+    first = [
+        message(1, 10, "insert", {"id": 1}, hours=1),
+        message(8, 40, "insert", {"id": 4}, hours=30),
+        message(9, 90, "insert", {"id": 9}, hours=55),
+    ]
+    # A row of Monday that lands 36 hours late, one of Tuesday, and the first copy of what seemed Wednesday's change.
+    late = [
+        message(2, 20, "insert", {"id": 2}, hours=20),
+        message(3, 30, "delete", {"id": 1}, hours=25),
+        message(4, 90, "insert", {"id": 9}, hours=26),
+    ]
+    for messages in (first, first * whole_table + late):
+        replica = DailyReplica(spark, output)
+        replica.merge(frame(spark, BROKER_MESSAGES, messages))
+    report = replica.report().orderBy("merge_date").select("inserted", "updated", "deleted", "rows_after")
+    assert rows_of(report) == [(2, 0, 0, 2), (2, 0, 1, 3)]
+    assert sorted(rows_of(replica.table.read().where("row_json IS NOT NULL").select("key"))) == [("2",), ("4",), ("9",)]
+
+
+def test_two_merges_into_a_snapshot_equal_one(spark, output):
+    def event(seq, lsn, op, **members):
+        return message(seq, lsn, op, {"id": "a", **members}, table="public.events")
+
+    snapshot = frame(spark, SNAPSHOT_ROWS, [{"source_id": "shop", "id": "a", "kind": "old", "claim_uri": "uri"}])
+    connectors = frame(spark, CONNECTORS, [{"source_id": "shop", "snapshot_lsn": 5}])
+    removal, return_and_replay = [event(1, 10, "delete")], [event(2, 20, "insert", kind="new"), event(3, 10, "delete")]
+    merged = [
+        rows_of(table.select("kind", "claim_uri", "origin"))
+        for part in (removal, return_and_replay, removal)
+        for table in [replicas.merge_into_snapshot(snapshot, frame(spark, BROKER_MESSAGES, part), connectors, output)]
+    ]
+    assert merged == [[], [("new", None, "updated")], [("new", None, "updated")]]

@@ -1,6 +1,7 @@
 """The plan shapes: exact answers, bounded tasks, and no work done twice."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.model.basics import grouped, largest
-from wakeline.operators.envelopes import decode_capture
+from wakeline.operators.envelopes import decode_capture, shared_decoding
 from wakeline.operators.feed import ROW_JSON, keyed_changes
+from wakeline.operators.metrics import change_summary
 from wakeline.plans.graphs import chain_starts, component_roots
 from wakeline.plans.lookup import Lookup
-from wakeline.plans.scratch import broadcast_if_small, materialize, scratch_scope
+from wakeline.plans.scratch import broadcast_if_small, materialize, materialize_outcome, release, scratch_scope
+from wakeline.plans.skew import LONG_GROUP_ROWS_SETTING
 from wakeline.plans.thinning import drop_local_repeats
 from wakeline.plans.timeline import Timeline, along_timeline, following, preceding, running_count, running_max
 from wakeline.queries.capture_reports import event_counts
+from wakeline.queries.delivery import replicate_to_broker
 from wakeline.sources.tables import BROKER_MESSAGES, WAL_EVENTS
 
 
@@ -54,6 +58,16 @@ def test_a_hot_group_is_cut_into_even_slices_however_its_positions_bunch(spark):
     assert sizes.where("name != -1").count() == 1000
 
 
+@pytest.mark.parametrize("n_rows", [3000, 150_000])
+def test_slices_do_not_grow_with_the_table(spark, n_rows):
+    session = spark.newSession()
+    session.conf.set(LONG_GROUP_ROWS_SETTING, "16")
+    rows = session.range(1, n_rows).selectExpr("'hot' AS name", "id AS at")
+    slices = Timeline(rows, ["name"], ["at"]).by_slice(rows).agg(F.count("*").alias("n"), F.max("at").alias("last"))
+    assert slices.count() == n_rows // 2
+    assert slices.where("n > 2 OR last != 2 * _slice + 1").isEmpty()
+
+
 def test_long_chains_are_followed_to_their_starts(spark):
     nodes = spark.range(600).selectExpr("id % 2 AS scope", "id div 2 AS node")
     links = nodes.selectExpr("*", "if(node % 200 = 0, NULL, node - 1) AS parent")
@@ -127,6 +141,19 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own
     assert lasting.count() == 3
 
 
+def test_a_finished_job_leaves_no_scratch_tables(spark, odd_dir, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    assert not replicate_to_broker(session, odd_dir, output).isEmpty()
+    assert list((tmp_path / "shared").iterdir()) == []
+
+    outcome = materialize_outcome(session, lambda: materialize(session.range(3)).where("id > 0"))
+    assert outcome.count() == 2 and len(list((tmp_path / "shared").iterdir())) == 1
+    release(outcome)
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_decoding_shuffles_once_for_both_transactions_and_definitions(spark, stored_dir, plan_of):
     plan = plan_of(decode_capture(WAL_EVENTS.load(spark, stored_dir)).select("payload", "error"))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
@@ -134,10 +161,20 @@ def test_decoding_shuffles_once_for_both_transactions_and_definitions(spark, sto
     assert "BatchEvalPython" not in plan
 
 
-def test_slicing_long_runs_adds_no_join(strained_spark, stored_dir, plan_of):
-    plan = plan_of(decode_capture(WAL_EVENTS.load(strained_spark, stored_dir)).select("payload", "error"))
-    assert plan.partition("Union")[0].count("Exchange") == 1
-    assert "Join" not in plan
+def test_slicing_long_runs_adds_no_shuffle_of_the_rows(spark, stored_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set(LONG_GROUP_ROWS_SETTING, "200")
+    plan = plan_of(decode_capture(WAL_EVENTS.load(session, stored_dir)).select("payload", "error"))
+    assert "Union" in plan and plan.partition("Union")[0].count("Exchange") == 1
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
+def test_reports_can_share_one_decoding(spark, odd_dir, plan_of):
+    events = WAL_EVENTS.load(spark, odd_dir)
+    with shared_decoding(events):
+        assert "split_chunks" not in plan_of(decode_capture(events))
+        summary = change_summary(events)
+    assert_same_rows(rows_of(summary), rows_of(change_summary(events)))
 
 
 def test_payloads_are_parsed_once(spark, stored_dir, plan_of):

@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import Future
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,11 +11,15 @@ import pytest
 
 from tests import wire
 from tests.comparing import rows_of, stored_rows
-from tests.frames import frame
+from tests.frames import frame, store
 from wakeline.errors import PublishFailed, SchemaMismatch
-from wakeline.jobs import landing, publishing, recovery, replication
+from wakeline.functions.framing import SERVER_LAYOUTS
+from wakeline.jobs import landing, publishing, recovery, replicas, replication
+from wakeline.jobs.retention import RetainedCapture
+from wakeline.operators import catalog, progress
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.settings import resolve_settings
+from wakeline.queries import delivery
 from wakeline.sinks.sender import Sender
 from wakeline.sinks.stand_ins import broker_down_from, healthy_broker
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
@@ -35,7 +40,7 @@ def settings_for(spark, **connectors):
 
 
 def logged_keys(output, source_id):
-    files = sorted(Path(output, "log", f"source_folder={source_id}").glob("part-*"))
+    files = sorted(Path(output, "log", f"source_folder={source_id}").glob("*/part-*"))
     return [json.loads(line)["row"]["id"] for file in files for line in file.read_text().splitlines()]
 
 
@@ -57,8 +62,8 @@ def test_each_connector_follows_its_own_policy_and_a_second_run_adds_nothing(spa
     assert [logged_keys(output, name) for name in ("dry", "goes_on", "stalls")] == [[1, 2, 3, 4], [1, 2, 4], []]
     failures = stored_rows(f"{output}/failures", "source_id", "seq", "error", "limit_bytes")
     assert failures == [("stalls", 3, "payload_too_large", 4096)]
-    progress = stored_rows(f"{output}/progress", "source_id", "applied_lsn")
-    assert progress == [("dry", 1000), ("goes_on", 1000), ("stalls", 32)]
+    confirmed = stored_rows(f"{output}/progress", "source_id", "applied_lsn")
+    assert confirmed == [("dry", 1000), ("goes_on", 1000), ("stalls", 32)]
 
 
 def test_a_payload_at_the_limit_passes_and_a_notice_over_it_stalls(spark, output):
@@ -87,6 +92,16 @@ def test_logs_and_the_outbox_read_back_in_order_across_files(spark, output):
     assert [number for file in files for number in pq.read_table(file)["subject_no"].to_pylist()] == list(range(1, 301))
 
 
+@pytest.mark.parametrize("query", ["run_connectors", "log_sink", "replicate_to_log", "replicate_to_broker"])
+def test_a_log_keeps_earlier_captures_and_repeating_one_adds_nothing(spark, tmp_path, output, query):
+    captures = [wire.run(DEFINE, row(1), row(2)), wire.run(DEFINE, row(3), run_id=2, first_seq=10)]
+    store(tmp_path, CONNECTORS, [{"source_id": "shop", "broker_url": "broker", "log_envelope": "1"}])
+    for capture in (*captures, captures[0] + captures[1]):
+        store(tmp_path, WAL_EVENTS, capture)
+        getattr(delivery, query)(spark, str(tmp_path), output)
+    assert logged_keys(output, "shop") == [1, 2, 3]
+
+
 def test_a_higher_limit_drains_the_backlog_from_the_stalled_chunk(spark, output, caplog):
     decoded = recovery.decoded_for_gating(decode_capture(frame(spark, WAL_EVENTS, small_huge_small("shop"))))
     recovery.deliver_backlog(decoded, 2500, output)
@@ -140,10 +155,79 @@ def test_running_out_of_attempts_fails_without_progress_and_sends_nothing_furthe
     assert stored_rows(f"{output}/receipts", "seq", "attempts") == [(2, 1), (3, 4)]
     assert not Path(output, "progress").exists()
 
-    assert publishing.publish(events, settings, healthy_broker(), output).count() == 3
+    assert publishing.publish(events, settings, healthy_broker(), output).count() == 2
     assert stored_rows(f"{output}/progress", "handled_seq") == [(4,)]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_refused_lane_holds_up_no_other_whether_or_not_lanes_are_sliced(request, output, session):
+    spark, outage = request.getfixturevalue(session), wire.WEEK_START + timedelta(hours=1)
+    healthy, refused = (wire.run(DEFINE, *map(row, range(20)), source_id=name) for name in ("healthy", "refused"))
+    refused[3]["captured_at"] = outage
+    settings = settings_for(spark, healthy={"broker_url": "a"}, refused={"broker_url": "b"})
+    with pytest.raises(PublishFailed, match="4/0 of refused"):
+        publishing.publish(frame(spark, WAL_EVENTS, healthy + refused), settings, broker_down_from(outage), output)
+    handed_over = [("healthy", seq) for seq in range(2, 22)] + [("refused", seq) for seq in (2, 3, 4)]
+    assert stored_rows(f"{output}/receipts", "source_id", "seq") == handed_over
+
+
+def test_a_later_call_sends_only_what_is_new(spark, output):
+    events, settings = wire.run(DEFINE, row(1), row(2), row(3)), settings_for(spark, shop={"broker_url": "broker"})
+    sent = [
+        rows_of(publishing.publish(frame(spark, WAL_EVENTS, capture), settings, healthy_broker(), output).select("seq"))
+        for capture in (events[:3], events[:3], events)
+    ]
+    assert sent == [[(2,), (3,)], [], [(4,)]]
+
+
+def test_a_silent_broker_times_out_and_its_client_is_closed(spark, tmp_path, output):
+    journal = tmp_path / "journal.txt"
+
+    @contextmanager
+    def connect():
+        with journal.open("a") as notes:
+            yield lambda message: print("sent", file=notes) or Future()
+            print("closed", file=notes)
+
+    settings = settings_for(spark, shop={"broker_url": "broker", "max_attempts": "2", "retry_initial_ms": "1"})
+    events = frame(spark, WAL_EVENTS, wire.run(DEFINE, row(1)))
+    with pytest.raises(PublishFailed, match="TimeoutError"):
+        publishing.publish(events, settings, Sender(connect, ack_timeout_s=0.01), output)
+    assert journal.read_text().split() == ["sent", "sent", "closed"]
+
+
+def test_a_released_capture_still_decodes_and_releases_add_up(spark, output):
+    tuesday, wednesday = (wire.WEEK_START + timedelta(days=days) for days in (1, 2))
+    recent = {"data": row(2), "captured_at": tuesday}
+    shop = wire.run(DEFINE, wire.begin(7), row(1), recent, row(3))
+    stopped = wire.run(DEFINE, {"kind": "stopped"}, recent, source_id="stopped")
+    events, settings = frame(spark, WAL_EVENTS, shop[:4] + stopped), settings_for(spark)
+    retained = RetainedCapture(spark, output)
+    for _ in range(2):
+        retained.release(events, settings, tuesday)
+    assert stored_rows(f"{output}/events", "batch_id", "source_id", "seq") == [(0, "shop", 4), (0, "stopped", 3)]
+    assert rows_of(retained.ledger("tx_xid").envelopes.select("source_id", "seq", "tx_xid")) == [("shop", 4, 7)]
+
+    retained.release(events, settings, wednesday)
+    runs = retained.runs.latest().select("source_id", "boundary_seq", "released_events", "applied_lsn")
+    assert sorted(rows_of(runs)) == [("shop", None, 4, 64), ("stopped", None, 3, 16)]
+    continued = retained.ledger("tx_xid", continued_by=frame(spark, WAL_EVENTS, shop))
+    assert rows_of(continued.envelopes.select("seq", "tx_xid")) == [(5, 7)]
+
+
+def test_audits_and_replicas_read_the_names_that_a_named_layout_allows(spark, output):
+    capture = wire.run(wire.relation(9, "shop.order-items", [("id", wire.INT8)]), wire.insert(9, [1]))
+    events, plain = frame(spark, WAL_EVENTS, capture), SERVER_LAYOUTS["plain"]
+    assert landing.quarantine_bad_chunks(events, output, plain).isEmpty()
+    assert rows_of(progress.source_lag(events, settings_for(spark), plain).select("lag_bytes")) == [(0,)]
+    for named in (
+        landing.backfill_day(events, wire.WEEK_START.date(), output, plain),
+        replicas.replica_from_capture(events, output, plain),
+        catalog.sound_definitions(events, plain),
+    ):
+        assert rows_of(named.select("table_name")) == [("order-items",)]
+
+
 def test_landing_twice_adds_no_rows_and_flags_come_with_reasons(spark, output):
     events = wire.run(wire.begin(2**32), wire.chunk(None, 5), wire.chunk(b"", 6), wire.commit(-1), {"kind": "Begin"})
     landing.land_capture(frame(spark, WAL_EVENTS, events[:2]), output)

@@ -23,3 +23,7 @@ class OutOfOrderBatch(WakelineError):
 
 class PublishFailed(WakelineError):
     """A message used up its attempts without being acknowledged."""
+
+
+class DrillFailed(WakelineError):
+    """The failure that a drill staged did not happen, so the drill has shown nothing."""

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import LOCATION, RUN, TABLE
+from wakeline.functions.framing import Layout
 from wakeline.functions.times import utc_date
 from wakeline.operators.events import CHUNK, kind_is, validation_failure
 from wakeline.operators.inspection import bad_chunks
 from wakeline.operators.ledger import IS_SOUND, Ledger
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
-from wakeline.plans.scratch import broadcast_if_small
+from wakeline.plans.scratch import broadcast_if_small, releases_scratch
 from wakeline.sinks.tables import Folders, append_missing, folder_name, replace_table
 
 _EVENT = ["source_id", "seq"]
@@ -48,12 +49,13 @@ def land_capture(events: DataFrame, output: str) -> DataFrame:
     )
 
 
-def quarantine_bad_chunks(events: DataFrame, output: str) -> DataFrame:
+@releases_scratch
+def quarantine_bad_chunks(events: DataFrame, output: str, layout: Layout | None = None) -> DataFrame:
     """Split a capture into `output/bad_chunks`, with their bytes and errors, and `output/sound_events`.
 
     Returns the bad chunks without their bytes.
     """
-    ledger = Ledger.of(events)
+    ledger = Ledger.of(events, layout=layout)
     sound = events.join(ledger.ends, list(RUN), "left").where(IS_SOUND).select(*events.columns)
 
     def store_bad_chunks() -> DataFrame:
@@ -67,7 +69,8 @@ def quarantine_bad_chunks(events: DataFrame, output: str) -> DataFrame:
     return stored.drop("data")
 
 
-def backfill_day(events: DataFrame, day: date, output: str) -> DataFrame:
+@releases_scratch
+def backfill_day(events: DataFrame, day: date, output: str, layout: Layout | None = None) -> DataFrame:
     """Replace one UTC day of `output/envelopes` and return it.
 
     A day's envelopes depend on all that came before them in their run. So the runs that have chunks
@@ -76,6 +79,6 @@ def backfill_day(events: DataFrame, day: date, output: str) -> DataFrame:
     on_day = utc_date(F.col("captured_at")) == F.lit(day)
     reach = aggregate(events.where(kind_is(CHUNK) & on_day), RUN, last_seq="max(seq)")
     needed = events.join(broadcast_if_small(reach), list(RUN)).where("seq <= last_seq").drop("last_seq")
-    ledger = Ledger.of(needed, "captured_at", *TABLE, F.when(on_day, F.col("payload")).alias("payload"))
+    ledger = Ledger.of(needed, "captured_at", *TABLE, F.when(on_day, F.col("payload")).alias("payload"), layout=layout)
     envelopes = ledger.envelopes.where(on_day).select(*LOCATION, "captured_at", *TABLE, "payload")
     return replace_table(envelopes, f"{output}/envelopes", partition=f"capture_date={day.isoformat()}")

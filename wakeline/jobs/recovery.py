@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import ENVELOPE_ID, LOCATION, POSITION, ROW, RUN
+from wakeline.functions.framing import Layout
 from wakeline.operators.changes import CAPTURED_COPY, CHANGE_COLUMNS, effects
 from wakeline.operators.envelopes import row_members
 from wakeline.operators.gate import DEAD_LETTER, GATE_INPUTS, PUBLISHED, apply_gate
@@ -17,7 +18,7 @@ from wakeline.operators.settings import uniform_settings
 from wakeline.plans.grouping import aggregate, first_per
 from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.scratch import broadcast_if_small, materialize, releases_scratch
 from wakeline.sinks.batches import BatchLog
 from wakeline.sinks.tables import BY_SUBJECT, append_missing
 
@@ -67,7 +68,10 @@ def decoded_for_gating(decoded: DataFrame) -> DataFrame:
     return materialize(decoded.selectExpr(*LOCATION, "kind", "lsn", "error", "payload", *GATE_INPUTS))
 
 
-def redrive_dead_letters(events: DataFrame, settings: DataFrame, output: str) -> DataFrame:
+@releases_scratch
+def redrive_dead_letters(
+    events: DataFrame, settings: DataFrame, output: str, layout: Layout | None = None
+) -> DataFrame:
     """Add to `output/recovered` the whole envelopes of changes that only ever went out as notices.
 
     `superseded` warns that a later change has touched the same row, so that republishing would
@@ -78,9 +82,8 @@ def redrive_dead_letters(events: DataFrame, settings: DataFrame, output: str) ->
         lambda member: F.struct(-F.octet_length(member["value"]), member["key"].alias("name")),
     )
     payload = ("subject", "payload", "payload_bytes")
-    ledger = Ledger.of_connectors(
-        events, settings, *CHANGE_COLUMNS, *payload, F.array_min(by_size)["name"].alias("largest_column")
-    )
+    largest_column = F.array_min(by_size)["name"].alias("largest_column")
+    ledger = Ledger.of_connectors(events, settings, *CHANGE_COLUMNS, *payload, largest_column, layout=layout)
     changes = first_per(
         ledger.envelopes.select(*LOCATION, "lsn", "op", *CHANGE_COLUMNS, "outcome"),
         CAPTURED_COPY,

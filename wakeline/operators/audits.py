@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import MESSAGE, SOURCE_TABLE, TABLE
+from wakeline.functions.framing import Layout
 from wakeline.functions.strict_json import STRING
 from wakeline.functions.table_names import EVENTS, is_table
 from wakeline.operators.event_table import EVENT
@@ -43,9 +44,11 @@ def broker_deliveries(snapshot: DataFrame, messages: DataFrame, connectors: Data
     )
 
 
-def capture_deliveries(snapshot: DataFrame, events: DataFrame, connectors: DataFrame) -> DataFrame:
+def capture_deliveries(
+    snapshot: DataFrame, events: DataFrame, connectors: DataFrame, layout: Layout | None = None
+) -> DataFrame:
     """For each expected row, whether the connector gets its insert out of the capture, or why not."""
-    envelopes = Ledger.of_fleet(events, resolve_settings(connectors), *TABLE, "row_key").envelopes
+    envelopes = Ledger.of_fleet(events, resolve_settings(connectors), *TABLE, "row_key", layout=layout).envelopes
     fates = aggregate(
         envelopes.where(is_table(EVENTS)).where("op = 'insert'").withColumnRenamed("row_key", "id"),
         EVENT,

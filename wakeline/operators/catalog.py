@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import LOCATION, POSITION, RUN, SOURCE_TABLE, TABLE
 from wakeline.functions.cells import value_type
+from wakeline.functions.framing import Layout
 from wakeline.operators.events import live_events
 from wakeline.operators.ledger import Ledger
 from wakeline.operators.messages import definitions
@@ -15,9 +16,9 @@ from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, following, preceding
 
 
-def relation_versions(events: DataFrame) -> DataFrame:
+def relation_versions(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """One row per Relation message of a live chunk, valid until its run defines that `rel_id` again."""
-    sent = materialize(definitions(live_events(events)).select(*LOCATION, "rel_id", "definition"))
+    sent = materialize(definitions(live_events(events), layout=layout).select(*LOCATION, "rel_id", "definition"))
     versions = along_timeline(sent, [*RUN, "rel_id"], POSITION, successor=following(F.struct(*POSITION)))
     column_text = "concat_ws(':', col.name, string(col.type_oid), string(col.type_mod), if(col.is_key, '1', '0'))"
     return versions.selectExpr(
@@ -33,9 +34,9 @@ def relation_versions(events: DataFrame) -> DataFrame:
     )
 
 
-def sound_definitions(events: DataFrame) -> DataFrame:
+def sound_definitions(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The table definitions that a connector acted on, one row per Relation message."""
-    rows = Ledger.of(events, "rel_id", "definition").rows
+    rows = Ledger.of(events, "rel_id", "definition", layout=layout).rows
     return rows.where("sound AND definition IS NOT NULL").select(*LOCATION, "rel_id", "definition.*")
 
 

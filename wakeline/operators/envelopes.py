@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +15,26 @@ from wakeline.functions.json_text import key_value, quoted
 from wakeline.functions.lsn import lsn_text
 from wakeline.operators.events import ACTED_ON, kind_is, lsn_or_zero, open_transactions, run_timeline
 from wakeline.operators.messages import NEW, OLD, relations_in_force, split_messages, typed_messages
+from wakeline.plans.scratch import materialize, release
 
 ROW_DIGEST = "if(row_key IS NULL, sha2(row_json, 256), '')"
 """Stands in for the key of a row that has none, when envelopes are compared."""
 
+_shared: dict[tuple[DataFrame, Layout | None], DataFrame] = {}
+
+
+@contextmanager
+def shared_decoding(events: DataFrame, layout: Layout | None = None) -> Iterator[None]:
+    """Decode `events` once for all reports that are called on this very DataFrame inside the block.
+
+    Their results stay valid after it, since each stores the few columns that it needs.
+    """
+    _shared[events, layout] = materialize(decode_capture(events, layout=layout))
+    try:
+        yield
+    finally:
+        release(_shared.pop((events, layout)))
+
 
 def decode_capture(events: DataFrame, *, layout: Layout | None = None, history: DataFrame | None = None) -> DataFrame:
     """Decode a capture into one row per message, and one for each begin, commit, stop and empty chunk.
@@ -30,6 +48,8 @@ def decode_capture(events: DataFrame, *, layout: Layout | None = None, history:
 
     `history` holds the decoded begins, commits and Relation messages that are still in force from before `events`.
     """
+    if history is None and (events, layout) in _shared:
+        return _shared[events, layout]
     acted_on = events.where(kind_is(*ACTED_ON)).withColumns(
         {"lsn": lsn_or_zero(), "data_bytes": F.expr("bigint(coalesce(length(data), 0))")}
     )

@@ -50,6 +50,7 @@ def event_patches(changes: DataFrame) -> DataFrame:
     members = folded.selectExpr(
         *EVENT,
         "put_seq",
+        "greatest(put_seq, removal_seq) AS last_seq",
         "coalesce(put_seq > removal_seq, removal_seq IS NULL) AS present",
         "removal_seq IS NOT NULL AS emptied",
         *(f"if({name}_seq < removal_seq, NULL, {name}) AS {name}" for name in VALUE_COLUMNS),
@@ -77,12 +78,17 @@ def exported_events(snapshot: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def patched_events(patches: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each patch, the event that results from applying it to the `stored` one, if any."""
-    return patches.join(stored, EVENT, "left").selectExpr(
+    """For each patch, the event that results from applying it to the `stored` one, unless that is already newer.
+
+    A removed event is stored too, without values, so that its `origin` is remembered if it comes back.
+    """
+    applicable = patches.join(stored.drop("present"), EVENT, "left").where("coalesce(last_seq >= merged_seq, true)")
+    return applicable.selectExpr(
         *EVENT,
         *(f"if(sent.{name} OR emptied, patch.{name}, {name}) AS {name}" for name in VALUE_COLUMNS),
         "if(origin IN ('snapshot', 'updated'), 'updated', 'inserted') AS origin",
         "present",
+        "last_seq AS merged_seq",
     )
 
 

@@ -41,7 +41,7 @@ def message_listing(events: DataFrame, layout: Layout | None = None) -> DataFram
     )
 
 
-def relation_matches(events: DataFrame) -> DataFrame:
+def relation_matches(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Every row message with the table definition in force when it arrived, and whether the two fit."""
     status = (
         F.when(F.col("relation").isNull(), "unknown_relation")
@@ -49,7 +49,7 @@ def relation_matches(events: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        row_messages(events)
+        row_messages(events, layout=layout)
         .withColumn("status", status)
         .selectExpr(
             *LOCATION,
@@ -65,23 +65,23 @@ def relation_matches(events: DataFrame) -> DataFrame:
     )
 
 
-def text_cells(events: DataFrame) -> DataFrame:
+def text_cells(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """One row per text, null or unchanged cell, with its column and its value as canonical JSON."""
     status = F.expr(
         "CASE WHEN cell_kind = 'n' THEN 'null' WHEN cell_kind = 'u' THEN 'unchanged' "
         "WHEN value_json IS NULL THEN 'bad' ELSE 'ok' END"
     )
-    return _typed_cells(row_messages(events), "cell_kind != 'b'", status)
+    return _typed_cells(row_messages(events, layout=layout), "cell_kind != 'b'", status)
 
 
-def binary_cells(events: DataFrame) -> DataFrame:
+def binary_cells(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """One row per binary cell, with its column and its value as canonical JSON or as a base64 fallback."""
     status = (
         F.when(F.col("value_json").isNull(), "bad")
         .when(needs_fallback(F.col("type_oid"), F.col("cell")), "fallback")
         .otherwise("ok")
     )
-    with_binary_cells = row_messages(events).where("contains(kinds, 'b') OR contains(old_kinds, 'b')")
+    with_binary_cells = row_messages(events, layout=layout).where("contains(kinds, 'b') OR contains(old_kinds, 'b')")
     return _typed_cells(with_binary_cells, "cell_kind = 'b'", status)
 
 
@@ -112,10 +112,10 @@ def bad_chunks(ledger: Ledger) -> DataFrame:
     )
 
 
-def column_profile(events: DataFrame) -> DataFrame:
+def column_profile(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Per column and type across the fleet: how its cells are sent in inserts and updates, and how large they are."""
     sizes = F.expr("transform(cells, cell -> coalesce(length(cell), 0)) AS sizes")
-    ledger = Ledger.of(events, *TABLE, "relation.names", "relation.type_oids", "kinds", sizes)
+    ledger = Ledger.of(events, *TABLE, "relation.names", "relation.type_oids", "kinds", sizes, layout=layout)
     cells = (
         ledger.envelopes.where("op != 'delete'")
         .selectExpr("*", "posexplode(names) AS (at, column_name)")

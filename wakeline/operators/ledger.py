@@ -32,6 +32,14 @@ IS_SENT = f"outcome IN ('{PUBLISHED}', '{DEAD_LETTER}')"
 MOVES_PROGRESS = f"(kind IN ('{COMMIT}', '{CHUNK}') AND handled)"
 RUN_HAS_ENDED = "(stop_seq IS NOT NULL OR bad IS NOT NULL OR stall IS NOT NULL)"
 
+STALLED_RUN = "stalled"
+BAD_CHUNK = "bad_chunk"
+RUN_ENDING = (
+    f"CASE WHEN stall IS NOT NULL THEN '{STALLED_RUN}' WHEN bad IS NOT NULL THEN '{BAD_CHUNK}' "
+    f"WHEN stop_seq IS NOT NULL THEN '{STOPPED}' END"
+)
+"""What ended a run, given its `ends`; null if nothing has."""
+
 STALL_ERROR = "payload_too_large"
 FAILURES_SCHEMA = (
     "source_id STRING, run_id BIGINT, seq BIGINT, lsn_hex STRING, error STRING, payload_bytes BIGINT, "
@@ -77,9 +85,12 @@ class Ledger:
         return cls(decode_capture(events, layout=layout), *keep)
 
     @classmethod
-    def of_fleet(cls, events: DataFrame, settings: DataFrame, *keep: str | Column) -> Ledger:
+    def of_fleet(
+        cls, events: DataFrame, settings: DataFrame, *keep: str | Column, layout: Layout | None = None
+    ) -> Ledger:
         """Decode a capture, and gate the sources that have a limit in the resolved `settings`."""
-        return cls(apply_gate(decode_capture(events).join(broadcast_if_small(settings), "source_id", "left")), *keep)
+        decoded = decode_capture(events, layout=layout)
+        return cls(apply_gate(decoded.join(broadcast_if_small(settings), "source_id", "left")), *keep)
 
     @classmethod
     def of_connectors(

@@ -41,7 +41,7 @@ def relations_in_force(events: DataFrame, layout: Layout | None = None) -> Scan:
     This is an as-of join, done as a running value so that often resent definitions cost nothing extra.
     """
     return Scan(
-        {"relation": preceding(_relation())},
+        {"relation": preceding(declared_relation())},
         within=["rel_id"],
         then_by=["msg_idx"],
         contributors=lambda: definitions(events, layout),
@@ -108,7 +108,7 @@ def _values(image: str) -> Column:
 
 
 @cache
-def _relation() -> Column:
+def declared_relation() -> Column:
     """A Relation message's definition, in flat arrays, with everything worked out that all its rows share.
 
     `member_places` lists the columns that a row's JSON has, in JSON order: by name, and of a repeated
@@ -127,6 +127,7 @@ def _relation() -> Column:
         "msg_idx",
         "definition.schema_name",
         "definition.table_name",
+        "definition.replica_identity",
         names.alias("names"),
         type_oids.alias("type_oids"),
         F.col("definition.columns.type_mod").alias("type_mods"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wakeline.columns import RUN, SOURCE_TABLE, TABLE
+from wakeline.functions.framing import Layout
 from wakeline.operators.changes import CAPTURED_COPY, CHANGE_COLUMNS
 from wakeline.operators.events import CHUNK, live_events
 from wakeline.operators.ledger import Ledger
@@ -25,10 +26,10 @@ def event_counts(events: DataFrame) -> DataFrame:
     return aggregate(live_events(events), ["source_id", "kind"], events="count(*)")
 
 
-def change_summary(events: DataFrame) -> DataFrame:
+def change_summary(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Per table and operation across the fleet: envelopes, and distinct changes, transactions and keys."""
     per_source = aggregate(
-        Ledger.of(events, *CHANGE_COLUMNS, "tx_xid").envelopes,
+        Ledger.of(events, *CHANGE_COLUMNS, "tx_xid", layout=layout).envelopes,
         [*SOURCE_TABLE, "op"],
         envelopes="count(*)",
         changes="count(DISTINCT lsn, change_idx, coalesce(row_key, ''), row_digest)",
@@ -46,16 +47,16 @@ def change_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def delivery_counts(events: DataFrame, settings: DataFrame) -> DataFrame:
+def delivery_counts(events: DataFrame, settings: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Envelopes and their bytes by their own `subject`, operation and outcome at the gate."""
-    ledger = Ledger.of_connectors(events, settings, "subject", "payload_bytes")
+    ledger = Ledger.of_connectors(events, settings, "subject", "payload_bytes", layout=layout)
     keys = ["source_id", "subject", "op", "outcome"]
     return aggregate(ledger.envelopes, keys, envelopes="count(*)", envelope_bytes="sum(payload_bytes)")
 
 
-def size_distributions(events: DataFrame) -> DataFrame:
+def size_distributions(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Per source, the spread of chunk sizes, envelopes per chunk and envelope sizes."""
-    ledger = Ledger.of(events, "data_bytes", "payload_bytes")
+    ledger = Ledger.of(events, "data_bytes", "payload_bytes", layout=layout)
     received = ledger.events.where(f"kind = '{CHUNK}' AND (sound OR seq = bad.seq)")
     decoded = aggregate(ledger.rows.where(f"kind = '{CHUNK}' AND sound"), ["source_id", "seq"], envelopes="count(op)")
     values = (
@@ -75,9 +76,10 @@ def size_distributions(events: DataFrame) -> DataFrame:
     return summary.selectExpr("* EXCEPT (marks)", "marks[0] AS p50", "marks[1] AS p90", "marks[2] AS p99")
 
 
-def limit_sweep(events: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
+def limit_sweep(events: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS, layout: Layout | None = None) -> DataFrame:
     """For each source and candidate limit, what dead-lettering would drop and what stalling would hold back."""
-    sizes = Ledger.of(events, "payload_bytes").envelopes.selectExpr(*RUN, "struct(seq, msg_idx) AS at", "payload_bytes")
+    envelopes = Ledger.of(events, "payload_bytes", layout=layout).envelopes
+    sizes = envelopes.selectExpr(*RUN, "struct(seq, msg_idx) AS at", "payload_bytes")
     first_over = ", ".join(f"min(at) FILTER (WHERE payload_bytes > {limit})" for limit in limits)
     stalls = aggregate(sizes.where(f"payload_bytes > {min(limits)}"), RUN, stalls=f"array({first_over})")
     candidates = ", ".join(f"{limit}L" for limit in limits)
@@ -95,13 +97,13 @@ def limit_sweep(events: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) ->
     )
 
 
-def restart_costs(events: DataFrame) -> DataFrame:
+def restart_costs(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Per run: how long its source had been offline, and how much of it an earlier run had already sent."""
     spans = aggregate(events, RUN, started_at="min_by(captured_at, seq)", ended_at="max_by(captured_at, seq)")
     spans = materialize(spans)
     spans = along_timeline(spans, ["source_id"], ["run_id"], offline_since=preceding(spans["ended_at"]))
 
-    envelopes = Ledger.of(events, *CHANGE_COLUMNS, "payload_bytes").envelopes
+    envelopes = Ledger.of(events, *CHANGE_COLUMNS, "payload_bytes", layout=layout).envelopes
     sent = aggregate(envelopes, RUN, envelopes="count(*)", bytes="sum(payload_bytes)")
     copies_per_run = aggregate(envelopes, [*CAPTURED_COPY, "run_id"], copies="count(*)", bytes="sum(payload_bytes)")
     in_first_run = aggregate(

@@ -8,12 +8,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.columns import SOURCE_TABLE, TABLE
+from wakeline.columns import POSITION, RUN, SOURCE_TABLE, TABLE
 from wakeline.functions.binary_cells import decoded_fallback
 from wakeline.functions.cells import DATE, NUMERIC, TIMESTAMP, TIMESTAMPTZ, kind_at, value_type
 from wakeline.functions.json_text import JSON_NULL, key_value, string_value
-from wakeline.operators.messages import NEW
+from wakeline.operators.ledger import MOVES_PROGRESS, Ledger
+from wakeline.operators.messages import KEY_COLUMN, NEW
 from wakeline.plans.grouping import aggregate, last_per
+from wakeline.plans.scratch import broadcast_if_small
+from wakeline.plans.timeline import along_timeline, running_sum
 
 RELATION = ("source_id", "rel_id")
 
@@ -21,8 +24,13 @@ SHAPE = (*RELATION, *TABLE, "columns")
 """One definition of one relation. A catalog has a row per shape, with the position where it was `last_used`."""
 
 MIRROR_KEY = ("_source_id", "_rel_id", "_key")
-_BOOKKEEPING_SCHEMA = "_source_id STRING, _rel_id BIGINT, _key STRING, _lsn BIGINT, _unconverted MAP<STRING, STRING>"
-_RESERVED_NAMES = (*MIRROR_KEY, "_lsn", "_unconverted", "_gone", "_removed", "_hash", "_chosen", "batch_id")
+_BOOKKEEPING_SCHEMA = (
+    "_source_id STRING, _rel_id BIGINT, _key STRING, _lsn BIGINT, _copies BIGINT, _unconverted MAP<STRING, STRING>"
+)
+_RESERVED_NAMES = (*MIRROR_KEY, "_lsn", "_copies", "_unconverted", "_gone", "_removed", "_hash", "_chosen", "batch_id")
+
+HAS_FULL_IDENTITY = "relation.replica_identity = ascii('f')"
+"""Holds for a table whose rows are identified by all their values, which several may share."""
 
 # The type that holds a column of all sources: their own if they agree, a wide enough decimal, or else a string.
 _PRECISION, _SCALE = (rf"try_cast(regexp_extract(type, r'(\d+),(\d+)', {group}) AS INT)" for group in (1, 2))
@@ -69,21 +77,83 @@ def typed_columns() -> Column:
 
 @cache
 def row_identity(image: str) -> Column:
-    """What tells a row from the others: its `id`, else a digest of the columns that the server flags as its identity.
+    """What tells a row from the others: the key that its table declares, as a digest unless that is just `id`.
 
-    A table with neither can only be inserted into, and its rows are told apart by where they arrived.
+    A table with full identity has no key. Its rows go by their `id`, or else by a digest of all their values.
+    A table with none of these can only be inserted into, and its rows are told apart by where they arrived.
     """
     value = "old_values[at]"
     if image == NEW:
         value = f"coalesce(if(substr(kinds, at + 1, 1) = 'u', {value}, NULL), values[at])"
-    flagged = f"array_join(transform(relation.key_flags, (is_key, at) -> if(is_key, {value}, NULL)), ',')"
+    identifying = f"transform(relation.key_flags, (is_key, at) -> if(is_key OR {HAS_FULL_IDENTITY}, {value}, NULL))"
+    other_keys = f"zip_with(relation.key_flags, relation.names, (is_key, name) -> is_key AND name != '{KEY_COLUMN}')"
+    goes_by_id = F.expr(f"{HAS_FULL_IDENTITY} OR NOT array_contains({other_keys}, true)")
     return F.coalesce(
-        key_value(F.get(f"{image}values", F.col("relation.key_place"))),
-        F.expr(f"sha2(nullif({flagged}, ''), 256)"),
+        F.when(goes_by_id, key_value(F.get(f"{image}values", F.col("relation.key_place")))),
+        F.expr(f"sha2(nullif(array_join({identifying}, ','), ''), 256)"),
         F.expr("seq || '/' || msg_idx" if image == NEW else "NULL"),
     )
 
 
+def twin_counts(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """How many `copies` the `changes` leave of each row that is identified by all its values, and those as `twin`.
+
+    Removing a row that was never seen, because it is older than the slot, removes nothing.
+    """
+    row, whole = [*RELATION, "key"], changes.where("has_full_identity")
+
+    def steps(condition: str, key: str, change: str, members: str) -> DataFrame:
+        columns = f"{key} AS key", f"{change} AS change", f"{members} AS members"
+        return whole.where(condition).selectExpr(*RELATION, *POSITION, *columns)
+
+    own = steps("row_key IS NULL", "identity", "if(op = 'delete', -1L, 1L)", "members")
+    replaced = steps(
+        "op = 'update' AND if(old_identity IS NULL, row_key, old_key) IS NULL",
+        "coalesce(old_identity, identity)",
+        "-1L",
+        "old_members",
+    )
+    arrived = own.union(replaced)
+    known = stored.join(arrived, row, "left_semi").selectExpr(*row, *POSITION, "copies AS change", "members")
+    balances = along_timeline(
+        arrived.unionByName(known), row, [*POSITION, "change"], balance=running_sum(F.col("change"))
+    )
+    last_values = "max_by(members, struct(seq, msg_idx, change)) FILTER (WHERE members IS NOT NULL)"
+    counted = aggregate(balances, row, copies="sum(change) - least(min(balance), 0)", twin=last_values)
+    return counted.withColumn("twin", F.transform_values("twin", lambda _, value: F.coalesce(value, F.lit(JSON_NULL))))
+
+
+def catalog_after(catalog: DataFrame, changes: DataFrame, ledger: Ledger, runs: DataFrame) -> DataFrame:
+    """The `catalog` once a batch has used some shapes for its `changes`, and declared some in its `ledger`.
+
+    A Relation message takes effect without waiting for a row. But a run begins by replaying old ones. So
+    a known shape counts again only once its run has passed all log that the source's earlier `runs` reached.
+    """
+    declared = ledger.rows.where("sound AND definition IS NOT NULL").join(_replay_ends(ledger, runs), list(RUN), "left")
+    place = "struct(seq, msg_idx)"
+    mentions = (
+        declared.selectExpr(*SHAPE, f"if(seq >= replay_end, {place}, NULL) AS last_used", f"{place} AS declared_at")
+        .unionByName(changes.selectExpr(*SHAPE, f"{place} AS last_used"), allowMissingColumns=True)
+        .unionByName(catalog.selectExpr("*", "true AS is_known"), allowMissingColumns=True)
+    )
+    return aggregate(mentions, SHAPE, last_used="greatest(max(last_used), if(any(is_known), NULL, min(declared_at)))")
+
+
+def _replay_ends(ledger: Ledger, runs: DataFrame) -> DataFrame:
+    """For each run, the first `seq` of the batch at which it has been further in the log than all runs before it."""
+    handled = ledger.rows.where(MOVES_PROGRESS).select(*RUN, "seq", "lsn")
+    before = runs.selectExpr(*RUN, "last_seq AS seq", "applied_lsn AS lsn", "applied_lsn")
+    reach = aggregate(
+        handled.unionByName(before, allowMissingColumns=True),
+        RUN,
+        **{name: f"max({name})" for name in ("seq", "lsn", "applied_lsn")},
+    )
+    earlier_runs = "PARTITION BY source_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    horizons = broadcast_if_small(reach.selectExpr(*RUN, "applied_lsn", f"max(lsn) OVER ({earlier_runs}) AS horizon"))
+    beyond = handled.join(horizons, list(RUN)).where("horizon IS NULL OR greatest(lsn, applied_lsn) > horizon")
+    return aggregate(beyond, RUN, replay_end="min(seq)")
+
+
 def live_relations(catalog: DataFrame) -> DataFrame:
     """The relation that now stands behind each table of each source, with the table's `merged_columns`.
 
@@ -143,14 +213,13 @@ class MirrorSchema:
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """Spread `members` over typed columns. What a type cannot hold, like `NaN`, is kept in `_unconverted`."""
-        bookkeeping = {"source_id": "_source_id", "rel_id": "_rel_id", "key": "_key", "lsn": "_lsn", "gone": "_gone"}
         typed = {
             name: F.col("members")[member] if kind == "json" else F.col("texts")[member].try_cast(kind)
             for name, (member, kind) in self._columns.items()
         }
         empty = [F.when(typed[name].isNull(), member) for name, (member, _) in self._columns.items()]
         return rows.withColumn("texts", _member_texts()).select(
-            *(F.col(old).alias(new) for old, new in bookkeeping.items()),
+            *(F.col(name).alias(f"_{name}") for name in (*RELATION, "key", "lsn", "copies", "gone")),
             F.map_filter("members", lambda member, _: member.isin(empty).eqNullSafe(True)).alias("_unconverted"),
             *(value.alias(name) for name, value in typed.items()),
         )

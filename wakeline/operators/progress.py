@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import ENVELOPE_ID, POSITION, RUN
+from wakeline.functions.framing import Layout
 from wakeline.functions.lsn import lsn_text
 from wakeline.operators.events import CHUNK, COMMIT, kind_is
-from wakeline.operators.ledger import MOVES_PROGRESS, Ledger
+from wakeline.operators.ledger import BAD_CHUNK, MOVES_PROGRESS, STALLED_RUN, Ledger
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import Scan, Timeline, along_timeline, preceding, running_count, running_max
 
 
-def applied_lsn_trace(events: DataFrame, settings: DataFrame) -> DataFrame:
+def applied_lsn_trace(events: DataFrame, settings: DataFrame, layout: Layout | None = None) -> DataFrame:
     """After each commit and chunk, the position its source may confirm. It never falls, although replays do."""
-    ledger = Ledger.of_fleet(events, settings)
+    ledger = Ledger.of_fleet(events, settings, layout=layout)
     steps = ledger.events.where(kind_is(COMMIT, CHUNK)).select(*RUN, "seq", "kind", "lsn", "handled")
     return along_timeline(steps, ["source_id"], ["seq"], applied_lsn=running_max(F.expr("if(handled, lsn, NULL)")))
 
 
-def last_positions(events: DataFrame, settings: DataFrame) -> DataFrame:
+def last_positions(events: DataFrame, settings: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Per run, the latest commit and chunk that it handled. These need not have the largest positions."""
     commit_seq, chunk_seq = (f"if(kind = '{kind}', seq, NULL)" for kind in (COMMIT, CHUNK))
     latest = aggregate(
-        Ledger.of_fleet(events, settings).rows.where(MOVES_PROGRESS),
+        Ledger.of_fleet(events, settings, layout=layout).rows.where(MOVES_PROGRESS),
         RUN,
         last_commit_seq=f"max({commit_seq})",
         last_commit_lsn=f"max_by(lsn, {commit_seq})",
@@ -35,10 +36,10 @@ def last_positions(events: DataFrame, settings: DataFrame) -> DataFrame:
     return events.select(*RUN).distinct().join(latest, list(RUN), "left")
 
 
-def source_lag(events: DataFrame, settings: DataFrame) -> DataFrame:
+def source_lag(events: DataFrame, settings: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Per source, the bytes of log between the highest position it has seen and the one it may confirm."""
     heads = aggregate(events, ["source_id"], head_lsn="max(coalesce(lsn, 0))")
-    applied = Ledger.of_fleet(events, settings).progress("source_id")
+    applied = Ledger.of_fleet(events, settings, layout=layout).progress("source_id")
     return heads.join(applied, "source_id", "left").select(
         "source_id",
         "head_lsn",
@@ -49,6 +50,33 @@ def source_lag(events: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def connector_status(settings: DataFrame, runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per connector, from the `ending` and `applied_lsn` of its `runs` and some `counts` by source.
+
+    The status is `invalid`, `idle` without events, or else that of the connector's latest run:
+    `stalled`, `bad_chunk`, `stopped` or `open`.
+    """
+    sources = aggregate(
+        runs,
+        ["source_id"],
+        last_ending="max_by(coalesce(ending, 'open'), run_id)",
+        failed_runs=f"count_if(ending IN ('{STALLED_RUN}', '{BAD_CHUNK}'))",
+        applied_lsn="max(applied_lsn)",
+    )
+    counted = [*counts.drop("source_id").columns, "failed_runs"]
+    return (
+        settings.join(sources, "source_id", "left")
+        .join(counts, "source_id", "left")
+        .selectExpr(
+            "source_id",
+            "sink",
+            "if(valid, coalesce(last_ending, 'idle'), 'invalid') AS status",
+            *(f"coalesce({name}, 0) AS {name}" for name in counted),
+            "applied_lsn",
+        )
+    )
+
+
 def numbered_messages(messages: DataFrame) -> DataFrame:
     """Number outgoing messages per source and per subject, so that a consumer of any subject can detect gaps."""
     places = messages.select(*ENVELOPE_ID, "subject")

@@ -32,12 +32,12 @@ def change_envelopes_of(events: DataFrame, op: str | None = None, layout: Layout
     return Ledger(decoded, *header, *body).envelopes.where(wanted).selectExpr(*LOCATION, *header, "op", *body)
 
 
-def published_envelopes(events: DataFrame, publications: DataFrame) -> DataFrame:
+def published_envelopes(events: DataFrame, publications: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The envelopes of the tables that each source's publication names; `public.events` if it names none."""
     named = broadcast_if_small(publications.selectExpr(*SOURCE_TABLE, "true AS named").distinct())
     configured = broadcast_if_small(publications.selectExpr("source_id", "true AS configured").distinct())
     decoded = (
-        decode_capture(events)
+        decode_capture(events, layout=layout)
         .join(named, list(SOURCE_TABLE), "left")
         .join(configured, "source_id", "left")
         .withColumn("wanted", F.when(F.col("configured"), F.col("named")).otherwise(is_table(EVENTS)))

@@ -35,11 +35,6 @@ def broker_settings(connectors: DataFrame) -> DataFrame:
     return resolve_settings(connectors).where(F.col("sink") == BROKER_SINK)
 
 
-def valid_settings(connectors: DataFrame) -> DataFrame:
-    """The settings of the connectors that may run."""
-    return resolve_settings(connectors).where("valid")
-
-
 def uniform_settings(
     limit_bytes: int = DEFAULT_LIMIT_BYTES, dead_letter_oversized: bool = False, prefix: str = DEFAULT_PREFIX
 ) -> dict[str, Column]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wakeline.columns import LOCATION, POSITION, RUN, TABLE
+from wakeline.functions.framing import Layout
 from wakeline.operators.events import BEGIN, COMMIT
 from wakeline.operators.ledger import Ledger
 from wakeline.plans.grouping import aggregate, first_per
@@ -19,9 +20,9 @@ from wakeline.plans.timeline import along_timeline, running_count
 TRANSACTION = ("source_id", "begin_seq")
 
 
-def transaction_summary(events: DataFrame) -> DataFrame:
+def transaction_summary(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """One row per sound begin: how the transaction ended, and how much it changed."""
-    sound = Ledger.of(events, "xid", "begin_seq", *TABLE, "payload_bytes").rows.where("sound")
+    sound = Ledger.of(events, "xid", "begin_seq", *TABLE, "payload_bytes", layout=layout).rows.where("sound")
     begins = sound.where(f"kind = '{BEGIN}'").selectExpr(*RUN, "seq AS begin_seq", "xid")
     inside = sound.where("begin_seq IS NOT NULL")
     contents = inside.select(*RUN, "begin_seq", "kind", "lsn", "op", *TABLE, "payload_bytes")
@@ -58,9 +59,9 @@ def first_commits(rows: DataFrame) -> DataFrame:
     return first_per(told_apart, ["source_id", "commit_lsn", "alone"], ["commit_seq"]).drop("alone")
 
 
-def committed_changes(events: DataFrame) -> DataFrame:
+def committed_changes(events: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The envelopes of whole committed transactions, each transaction once, numbered in commit order."""
-    ledger = Ledger.of(events, "begin_seq", *TABLE, "row_json")
+    ledger = Ledger.of(events, "begin_seq", *TABLE, "row_json", layout=layout)
     kept = materialize(first_commits(ledger.rows.where("sound")).where("tx_size > 0").drop("run_id"))
     transactions = along_timeline(kept, ["source_id"], ["commit_seq"], tx_no=running_count())
     inside = ledger.envelopes.where("begin_seq IS NOT NULL").select(*LOCATION, "begin_seq", "op", *TABLE, "row_json")

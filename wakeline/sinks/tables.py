@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import POSITION
 from wakeline.errors import ForeignFolder
+from wakeline.plans.pruning import reach_of
 from wakeline.sources import files
 
 
@@ -76,9 +77,11 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str], folders: Fold
     """Add the rows whose `key` the table lacks, creating it if need be, and return the whole table.
 
     What is stored is never rewritten, so a second execution adds nothing and completes an interrupted one.
+    `key` begins with a source and a position, and of each source only the range that `rows` span is read.
     """
     if files.exists(rows.sparkSession, path):
-        missing = rows.join(read_like(rows, path).select(*key), list(key), "left_anti").select(*rows.columns)
+        nearby = read_like(rows, path).where(reach_of(rows, *key[:2]))
+        missing = rows.join(nearby.select(*key), list(key), "left_anti").select(*rows.columns)
     else:
         missing = rows
     # With an attempt number of its own, this write cannot commit files that a killed one left pending.
@@ -87,24 +90,6 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str], folders: Fold
     return read_like(rows, path)
 
 
-def write_lines(envelopes: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write each `payload` as a line of UTF-8 text. A source's files, taken by path, hold its lines in order.
-
-    The sources among `envelopes` have their log replaced, or only that batch of it. Others are left alone.
-    """
-    claim(envelopes.sparkSession, path)
-    batch = {} if batch_id is None else {"batch": f"'{batch_id:012}'"}
-    folders = Folders({"source_folder": folder_name("source_id"), **batch}, POSITION, files_in_order=True)
-    lines = folders.arrange(envelopes.select("source_id", *POSITION, "payload")).select(*folders.columns, "payload")
-    lines.write.partitionBy(*folders.columns).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` that `write_lines` stored at `path`, with its `source_folder`."""
-    source_folder = "regexp_extract(_metadata.file_path, '.*/source_folder=([^/]+)') AS source_folder"
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(source_folder, "value AS line")
-
-
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """The table at `path`, with the columns that `rows` have."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*(f"`{name}`" for name in rows.columns))
