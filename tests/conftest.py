@@ -43,6 +43,8 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def stored_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,9 +1,11 @@
 """The queries over the raw capture."""
 
+import math
 import re
 from collections import Counter
+from datetime import timedelta
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from tests.model.basics import (
     EVENTS,
@@ -197,6 +199,12 @@ def run_connectors(tables):
         yield connector.source_id, "broker" if settings.is_broker else "log", status, *counts, applied(runs)
 
 
+def stream_run_connectors(tables):
+    for source_id, sink, status, delivered, dead_letters, *rest in run_connectors(tables):
+        published, logged = delivered * (sink == "broker"), delivered * settings_of(tables, source_id).writes_log
+        yield source_id, sink, status, published, dead_letters, logged, *rest
+
+
 def replicate_to_broker(tables):
     return [(*fate.at, fate.outcome, fate.subject, fate.payload) for fate in sent(tables)]
 
@@ -220,6 +228,11 @@ def replicate_to_log(tables):
     return [(*e.at, e.payload) for e in envelopes_of(tables)]
 
 
+def stream_replicate_to_log(tables):
+    logs = grouped(envelopes_of(tables), lambda e: e.source_id).values()
+    return [(*e.at, number, e.payload) for log in logs for number, e in enumerate(log, 1)]
+
+
 def envelope_json(tables):
     return [(*e.at, e.payload, e.size) for e in envelopes_of(tables)]
 
@@ -233,9 +246,51 @@ def stream_envelopes(tables):
         yield *e.at, lsn_text(e.lsn), e.xid, e.op, *e.table, canonical(e.row), canonical_or_none(e.old_row)
 
 
+def midweek_turns(tables, kind=None):
+    """The `seq` of each source's first event, of one kind or any, from midweek on."""
+    late = [event for event in events_of(tables) if kind in (None, event.kind) and event.captured_at >= MIDWEEK]
+    return {source: events[0].seq for source, events in grouped(late, lambda event: event.source_id).items()}
+
+
+def resume_publishing(tables):
+    turns = midweek_turns(tables, "xlog_data")
+    for f in sent(tables):
+        refused = "broker-1" in tables.setting(f.at[0], "broker_url") and f.at[2] >= turns.get(f.at[0], math.inf)
+        yield *f.at, f.subject, f.payload, 2 if refused else 1
+
+
+def stream_publish(tables):
+    numbers = Counter()
+    for f in sent(tables):
+        is_lost = (f.at[2] + f.at[3]) % 97 == 0 and settings_of(tables, f.at[0]).attempts > 1
+        for acknowledged in [False] * is_lost + [True]:
+            numbers[f.at[0], f.subject] += 1
+            yield *f.at, f.subject, f.payload, acknowledged, numbers[f.at[0], f.subject]
+
+
+def drain_stalled_stream(tables):
+    turns = midweek_turns(tables)
+    for low, high in zip(broker_fates(tables, 2500), broker_fates(tables, 786432)):
+        early = "first_start" if low.outcome == "published" else "drain"
+        stored_by = early if high.at[2] < turns.get(high.at[0], math.inf) else "second_start"
+        if high.outcome == "published":
+            yield *high.at, high.subject, high.payload, stored_by
+
+
+def release_confirmed_capture(tables):
+    cutoff = MIDWEEK + timedelta(hours=12)
+    for run in gated_runs(tables):
+        released = list(takewhile(lambda e: e not in (run.stall, run.bad) and e.captured_at < cutoff, run.events))
+        kept = run.events[len(released) :]
+        boundary = None, None
+        if kept:
+            boundary = kept[0].seq, {run.stall: "stalled", run.bad: "bad_chunk"}.get(kept[0], "recent")
+        gone = len(released), sum(len(event.data or b"") for event in released)
+        yield run.source_id, run.run_id, *boundary, *gone, len(kept), sum(len(event.envelopes) for event in kept)
+
+
 def stream_resume(tables):
-    late = [event for event in events_of(tables) if event.kind == "xlog_data" and event.captured_at >= MIDWEEK]
-    turns = {source: events[0].seq for source, events in grouped(late, lambda event: event.source_id).items()}
+    turns = midweek_turns(tables, "xlog_data")
     return [(*f.at, f.subject, f.payload, f.at[2] > turns.get(f.at[0], f.at[2])) for f in sent(tables)]
 
 
@@ -255,7 +310,7 @@ def publish_acked(tables):
 
 
 def resume_after_broker_outage(tables):
-    return [(*f.at, f.subject, f.payload, Accepts("at least 1", lambda count: count >= 1)) for f in sent(tables)]
+    return [(*f.at, f.subject, f.payload, 1) for f in sent(tables)]
 
 
 def wal_scan(tables):

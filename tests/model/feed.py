@@ -224,6 +224,15 @@ def stream_payment_totals(tables):
         yield *key, len(payments), sum(money(c.row.get("amount"), 28) or Decimal(0) for c in payments)
 
 
+def stream_joined_payments(tables):
+    accounts = {(c.source_id, c.key): c for c in current_puts(changes_of(tables, ACCOUNTS)).values()}
+    for c in current_puts(changes_of(tables, PAYMENTS)).values():
+        account_id = key_text(c.row.get("account_id"))
+        account = accounts.get((c.source_id, account_id))
+        joined = (account.stream_seq, canonical(account.row)) if account else (None, None)
+        yield c.source_id, c.key, c.stream_seq, canonical(c.row), account_id, *joined
+
+
 def subject_fanout(tables):
     by_source = grouped(messages_of(tables), lambda m: m.source_id)
     for subscription in tables.subscriptions:

@@ -11,7 +11,7 @@ from decimal import Decimal
 import numpy as np
 
 from tests.model.basics import Accepts, canonical, first_copies, key_text
-from tests.model.capture import cell_kinds, envelopes_of
+from tests.model.capture import cell_kinds, envelopes_of, runs_of
 from tests.model.wire import cell_value
 
 # The types that a mirror gives to PostgreSQL type OIDs, other than string and decimal.
@@ -74,26 +74,44 @@ def members(change, cells):
 
 
 def identity(change, row):
-    flagged = ",".join(row[column.name] for column in change.relation.columns if column.flags & 1)
-    key = key_text(json.loads(row.get("id", "null")))
-    return hashlib.sha256(flagged.encode()).hexdigest() if key is None and flagged else key
+    is_full = change.relation.identity == ord("f")
+    flagged = [column.name for column in change.relation.columns if column.flags & 1 or is_full]
+    key = key_text(json.loads(row.get("id", "null"))) if is_full or set(flagged) <= {"id"} else None
+    return hashlib.sha256(",".join(map(row.get, flagged)).encode()).hexdigest() if key is None and flagged else key
 
 
 def apply(rows, c):
-    """Each row is kept twice: as it was put, for filling unchanged cells, and without the columns dropped since."""
+    """A key holds a list of equal rows, each twice: as it was put, and without the columns dropped since."""
     new, old = members(c, c.cells), members(c, c.old_cells)
     unchanged = [name for name, kind in cell_kinds(c, c.cells).items() if kind == "u"]
     key = identity(c, new | {name: old.get(name, "null") for name in unchanged})
     key, old_key = f"{c.seq}/{c.msg_idx}" if key is None else key, identity(c, old) if old else None
-    before, _ = rows.pop(key if old_key is None else old_key, ({}, {}))
-    for _, row in rows.values():
-        for dropped in row.keys() - new.keys():
-            del row[dropped]
+    replaced = rows.get(key if old_key is None else old_key)
+    before, _ = replaced.pop() if replaced and c.op != "insert" else ({}, {})
     if c.op != "delete":
         sent = cell_kinds(c, c.old_cells if c.old_kind == "O" else None)
         filled = {name: old[name] if sent.get(name) in ("t", "b") else before.get(name, "null") for name in unchanged}
         put = new | (filled if c.op == "update" else {})
-        rows[key] = put, dict(put)
+        twins = rows.get(key, []) if c.relation.identity == ord("f") and c.key is None else []
+        rows[key] = [*twins, (put, dict(put))]
+
+
+def definitions_in_force(tables):
+    """Each source's changes and the Relation messages that are no replays, in order, each with its definition."""
+    changes, shapes, horizons = {c.at for c in first_copies(envelopes_of(tables))}, set(), {}
+    for (source_id, _), events in runs_of(tables).items():
+        horizon, reached = horizons.get(source_id, -math.inf), -math.inf
+        for event in (event for event in events if event.sound and event.kind in ("commit", "xlog_data")):
+            reached, envelopes = max(reached, event.position), {e.msg_idx: e for e in event.envelopes}
+            for m in event.messages:
+                if m.op and envelopes[m.msg_idx].at in changes:
+                    yield source_id, m.relation, envelopes[m.msg_idx]
+                elif not m.op:
+                    shape = source_id, m.rel_id, m.table, *((c.name, common_type([c])) for c in m.columns)
+                    if reached > horizon or shape not in shapes:
+                        shapes.add(shape)
+                        yield source_id, m, None
+        horizons[source_id] = max(horizon, reached)
 
 
 def typed(value, kind):
@@ -129,17 +147,24 @@ def holds(row, layout):
 
 def stream_typed_mirrors(tables):
     rows, latest = defaultdict(dict), {}
-    for change in first_copies(envelopes_of(tables)):
-        apply(rows[change.source_id, change.rel_id], change)
-        latest[change.source_id, change.rel_id] = change
-    live = {(c.source_id, c.table): c for c in sorted(latest.values(), key=lambda c: (c.seq, c.msg_idx))}.values()
+    for source_id, relation, change in definitions_in_force(tables):
+        stored, names = rows[source_id, relation.rel_id], {column.name for column in relation.columns}
+        for _, row in (twin for twins in stored.values() for twin in twins):
+            for dropped in row.keys() - names:
+                del row[dropped]
+        if change:
+            apply(stored, change)
+        latest.pop((source_id, relation.rel_id), None)
+        latest[source_id, relation.rel_id] = relation
+    live = {(source_id, relation.table): relation for (source_id, _), relation in latest.items()}
 
     columns = defaultdict(lambda: defaultdict(list))
-    for c in live:
-        for column in c.relation.columns:
-            columns[c.table][column.name].append(column)
-    for c in live:
-        layout = {name: common_type(columns[c.table][name]) for name in sorted(columns[c.table])}
+    for relation in live.values():
+        for column in relation.columns:
+            columns[relation.table][column.name].append(column)
+    for (source_id, table), relation in live.items():
+        layout = {name: common_type(columns[table][name]) for name in sorted(columns[table])}
         description = ", ".join(f"{name} {kind}" for name, kind in layout.items())
-        for key, (_, row) in rows[c.source_id, c.rel_id].items():
-            yield *c.table, c.source_id, key, description, holds(row, layout)
+        for key, twins in rows[source_id, relation.rel_id].items():
+            for number, (_, row) in enumerate(twins, 1):
+                yield *table, source_id, key if number == 1 else f"{key}#{number}", description, holds(row, layout)

@@ -6,7 +6,7 @@ from tests import wire
 from tests.comparing import stored_rows
 from tests.frames import frame, store
 from wakeline.cli import main
-from wakeline.sinks.tables import read_lines
+from wakeline.sinks.text_log import TextLog
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 
 
@@ -38,4 +38,20 @@ def test_following_a_folder_twice_reads_it_once(spark, data_dir, output):
     for _ in range(2):
         main([*command, "--settings", CONNECTORS.path_in(data_dir)], spark)
     assert stored_rows(f"{output}/messages", "batch_id", "seq") == [(0, 2)]
-    assert read_lines(spark, f"{output}/log").count() == 1
+    assert TextLog(spark, output).lines().count() == 1
+
+
+def test_a_stream_publishes_through_a_named_sender_and_is_drained_after_a_stall(spark, data_dir, output):
+    common = ["--output", output, "--settings", CONNECTORS.path_in(data_dir)]
+    follow = ["follow", "publish", WAL_EVENTS.path_in(data_dir), *common]
+    with pytest.raises(SystemExit, match="needs --sender"):
+        main(follow, spark)
+
+    sender = ["--sender", "wakeline.sinks.stand_ins:healthy_broker"]
+    store(data_dir, CONNECTORS, [{"source_id": "shop", "broker_url": "broker", "max_payload_bytes": "10"}])
+    main([*follow, *sender], spark)
+    assert stored_rows(f"{output}/receipts", "seq") == []
+
+    store(data_dir, CONNECTORS, [{"source_id": "shop", "broker_url": "broker"}])
+    main(["drain", "publish", *common, *sender], spark)
+    assert stored_rows(f"{output}/receipts", "seq", "attempts") == [(2, 1)]

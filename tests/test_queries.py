@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows, in_utc, modelled, rows_of
 from tests.model.basics import Tables
@@ -33,6 +34,8 @@ SQL = {
     "stream_slot_alerts": duckdb_sql.LAG_ALERTS,
 }
 
+COLUMNS = dict(line.split(": ", 1) for line in Path(__file__).with_name("columns.txt").read_text().splitlines())
+
 tables_in = cache(Tables)
 
 
@@ -43,11 +46,11 @@ def folders(stored_dir, odd_dir):
 
 @pytest.fixture(scope="module")
 def answers(request, pool, spark, strained_spark, folders):
-    """The columns and rows of the selected queries, computed ahead of the tests that look at them."""
+    """The typed columns and rows of the selected queries, computed ahead of the tests that look at them."""
 
     def answer(name, dataset):
         frame = QUERIES[name](spark if dataset == "stored" else strained_spark, folders[dataset])
-        return frame.columns, rows_of(frame)
+        return frame.dtypes, rows_of(frame)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = dict.fromkeys((params["name"], params["dataset"]) for params in selected)
@@ -57,7 +60,8 @@ def answers(request, pool, spark, strained_spark, folders):
 @pytest.mark.parametrize("dataset", ["stored", "odd"])
 @pytest.mark.parametrize("name", list(reversed(QUERIES)))
 def test_query_agrees_with_the_model(answers, folders, name, dataset):
-    _, rows = answers[name, dataset].result()
+    columns, rows = answers[name, dataset].result()
+    assert columns == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(COLUMNS[name])]
     assert rows, "the input should give every query something to find"
     assert_same_rows(rows, modelled(name)(tables_in(folders[dataset])))
 
@@ -72,5 +76,5 @@ def test_query_agrees_with_its_sql(answers, folders, name, dataset):
         expected_columns = [column[0] for column in database.description]
 
     columns, rows = answers[name, dataset].result()
-    assert columns == expected_columns
+    assert [column for column, _ in columns] == expected_columns
     assert_same_rows(rows, map(in_utc, expected))

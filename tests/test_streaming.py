@@ -9,23 +9,30 @@ from pathlib import Path
 import pytest
 
 from tests import wire
-from tests.comparing import assert_same_rows, modelled, rows_of
+from tests.comparing import assert_same_rows, modelled, rows_of, stored_rows
 from tests.frames import frame, message
 from tests.model.basics import Tables
 from tests.wire import UNCHANGED, WEEK_START
-from wakeline.errors import OutOfOrderBatch
+from wakeline.errors import DrillFailed, OutOfOrderBatch, PublishFailed
 from wakeline.operators.settings import resolve_settings
+from wakeline.sinks.stand_ins import broker_down_from, healthy_broker
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.connectors import EnvelopeStream, LogStream, MetricsStream
+from wakeline.streaming import drills
+from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, LogStream, MetricsStream, PublishingStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
 from wakeline.streaming.replay import replay
-from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
+from wakeline.streaming.replicas import HistoryStream, JoinedPaymentsStream, PaymentTotalsStream, ReplicaStream
 from wakeline.streaming.traffic import DedupeStream, RateStream
 from wakeline.streaming.transactions import TransactionStream
 
 DEFINE = wire.relation(9, "public.events", [("id", wire.INT8)])
+LATER = WEEK_START + timedelta(hours=1)
+
+
+def broker(spark, **raw):
+    return resolve_settings(frame(spark, CONNECTORS, [{"source_id": "shop", "broker_url": "broker", **raw}]))
 
 
 def shown(job, *columns):
@@ -43,7 +50,7 @@ def test_state_carries_across_restarts_and_a_batch_that_goes_back_is_refused(spa
 
     assert shown(job, "tx_xid", "row_json") == [(7, '{"id":1}')]
     assert rows_of(job.failures.read().select("batch_id", "error")) == [(1, "truncate")]
-    assert rows_of(job.runs.latest().select("ended", "applied_lsn")) == [(True, 48)]
+    assert rows_of(job.runs.latest().select("ending", "applied_lsn")) == [("bad_chunk", 48)]
 
 
 def test_a_dry_run_appends_lines_in_order_and_reports_what_arrived(spark, output):
@@ -60,21 +67,84 @@ def test_a_dry_run_appends_lines_in_order_and_reports_what_arrived(spark, output
     assert (observed.xlog_data_events, observed.commit_events) == (1, 1)
 
 
-def test_a_clean_stop_finishes_the_batch_in_flight(spark, output):
-    begun = threading.Event()
+def test_a_clean_stop_under_backlog_finishes_the_batch_in_flight_and_begins_no_other(spark, output):
+    begun, has_begun = [], threading.Event()
 
     class Watched(EnvelopeStream):
         def process(self, batch, batch_id):
-            begun.set()
+            begun.append(batch_id)
+            has_begun.set()
             super().process(batch, batch_id)
 
-    job, events = Watched(spark, output), frame(spark, WAL_EVENTS, wire.run(DEFINE, wire.insert(9, [1])))
-    query = job.start(Inbox(spark, WAL_EVENTS, output).land(events), interval="1 second")
-    assert begun.wait(timeout=120)
+    job, folder = Watched(spark, output), f"{output}/landing"
+    for run_id in (1, 2, 3):
+        events = wire.run(DEFINE, wire.insert(9, [run_id]), run_id=run_id, first_seq=10 * run_id)
+        frame(spark, WAL_EVENTS, events).coalesce(1).write.mode("append").parquet(folder)
+    query = job.start(WAL_EVENTS.stream(spark, folder, max_files_per_batch=1), interval="0 seconds")
+    assert has_begun.wait(timeout=120)
+    job.request_stop()
+    while query.isActive and not Path(output, "checkpoint", "offsets", "1").exists():
+        query.awaitTermination(timeout=1)
+    query.awaitTermination(timeout=2)
     job.stop(query)
-    assert not query.isActive
-    assert job.result().count() == 1
-    assert Path(output, "checkpoint", "commits", "0").exists()
+
+    assert not query.isActive and query.exception() is None
+    assert begun == [0] and [commit.name for commit in Path(output, "checkpoint", "commits").glob("[0-9]")] == ["0"]
+    job.drain(WAL_EVENTS.stream(spark, folder))
+    assert shown(job, "run_id") == [(1,), (2,), (3,)]
+
+
+def test_an_outage_fails_the_stream_without_progress_and_a_restart_sends_the_rest(spark, output):
+    refused = {"data": wire.insert(9, [3]), "captured_at": LATER}
+    events = wire.run(DEFINE, wire.insert(9, [1]), wire.insert(9, [2]), refused, wire.commit(1000))
+    inbox = Inbox(spark, WAL_EVENTS, output)
+    doomed = PublishingStream(spark, output, broker(spark), broker_down_from(LATER))
+    doomed.drain(inbox.land(frame(spark, WAL_EVENTS, events[:2])))
+    stream = inbox.land(frame(spark, WAL_EVENTS, events[2:]))
+    with pytest.raises(PublishFailed, match="failed 8 times"):
+        doomed.drain(stream)
+    assert rows_of(doomed.runs.latest().select("applied_lsn")) == [(32,)]
+
+    restarted = PublishingStream(spark, output, broker(spark), healthy_broker())
+    restarted.drain(stream)
+    assert shown(restarted, "seq", "deliveries") == [(2, 1), (3, 1), (4, 1)]
+    assert rows_of(restarted.runs.latest().select("applied_lsn")) == [(1000,)]
+
+
+@pytest.mark.parametrize("drill", [drills.crash_drill, drills.outage_drill])
+def test_a_drill_fails_if_its_failure_does_not_happen(spark, output, monkeypatch, drill):
+    monkeypatch.setattr(drills, "_CrashingBrokerStream", BrokerStream)
+    monkeypatch.setattr(drills, "broker_down_from", lambda moment: healthy_broker())
+    events = frame(spark, WAL_EVENTS, wire.run(DEFINE, {"data": wire.insert(9, [1]), "captured_at": LATER}, b""))
+    with pytest.raises(DrillFailed):
+        drill(events, broker(spark), LATER, output)
+
+
+def test_a_stalled_run_waits_for_its_release_and_then_goes_on(spark, output):
+    def row(key, pad=0):
+        return wire.insert(9, [key, "x" * pad])
+
+    def job_with(limit, job_class=BrokerStream):
+        return job_class(spark, output, broker(spark, max_payload_bytes=str(limit)))
+
+    define = wire.relation(9, "public.events", [("id", wire.INT8), ("pad", wire.TEXT)])
+    events = wire.run(define, wire.begin(7), row(1) + row(2, pad=3000), row(3), row(4, pad=9000), row(5))
+    job_with(1000).process(frame(spark, WAL_EVENTS, events[:3]), 0)
+    job = job_with(5000)
+    job.process(frame(spark, WAL_EVENTS, events[3:5]), 1)
+    assert shown(job, "seq", "msg_idx") == [(3, 0)]
+
+    assert rows_of(job.release_stalled().select("seq", "limit_bytes")) == [(5, 5000)]
+    with pytest.raises(drills.StagedCrash):
+        job_with(20_000, drills._CrashingBrokerStream).release_stalled()
+    assert rows_of(job.runs.latest().select("ending", "applied_lsn")) == [("stalled", 64)]
+
+    job = job_with(20_000)
+    assert job.release_stalled().isEmpty() and job.release_stalled().isEmpty()
+    for batch_id, part in [(1, events[3:5]), (2, events[5:])]:
+        job.process(frame(spark, WAL_EVENTS, part), batch_id)
+    envelopes = [json.loads(payload) for *_, payload in shown(job, "seq", "msg_idx", "payload")]
+    assert [(envelope["row"]["id"], envelope["tx_xid"]) for envelope in envelopes] == [(key, 7) for key in range(1, 6)]
 
 
 def test_a_repeated_batch_is_not_counted_twice(spark, output):
@@ -127,6 +197,37 @@ def test_mirrors_follow_added_dropped_and_retyped_columns_renames_and_re_creatio
         job.table("shop", "draft")
 
 
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_mirrors_keep_composite_keys_equal_rows_and_renames_without_rows(spark, output, is_cut):
+    key, tenant, word = ("id", wire.INT8), ("tenant", wire.INT8), ("word", wire.TEXT)
+    draft = wire.relation(3, "shop.draft", [key]) + wire.insert(3, [1])
+    first = wire.run(
+        wire.relation(1, "shop.orders", [tenant, key], keys=("tenant", "id")),
+        wire.insert(1, [1, 7]) + wire.insert(1, [2, 7]) + wire.insert(1, [3, 7]),
+        wire.relation(2, "shop.words", [word], keys=("word",), identity=b"f") + wire.delete(2, ["b"], b"O"),
+        wire.insert(2, ["a"]) * 4 + wire.insert(2, ["b"]),
+        draft,
+    )
+    second = wire.run(
+        wire.delete(1, [3, 7]),
+        wire.delete(2, ["a"], b"O") + wire.update(2, ["b"], old=["a"]),
+        wire.relation(3, "shop.final", [key]),
+        first_seq=10,
+    )
+    # The next run replays the old name and breaks off before the new one.
+    second += wire.run(wire.chunk(draft, first[-1]["lsn"]), run_id=2, first_seq=20)
+    job = MirrorStream(spark, output)
+    for batch_id, events in enumerate([first, second] if is_cut else [first + second]):
+        job.process(frame(spark, WAL_EVENTS, events), batch_id)
+    assert shown(job, "table_name", "row_json") == [
+        ("final", '{"id":1}'),
+        ("orders", '{"id":7,"tenant":1}'),
+        ("orders", '{"id":7,"tenant":2}'),
+        *[("words", '{"word":"a"}')] * 2,
+        *[("words", '{"word":"b"}')] * 2,
+    ]
+
+
 def test_a_change_moves_back_when_its_first_copy_arrives_last(spark, output):
     early = [
         message(9, 10, "insert", {"id": 1}),
@@ -156,6 +257,21 @@ def test_a_later_copy_neither_opens_nor_closes_a_version(spark, output):
     for batch_id, part in [(0, [message(1, 10, "insert", {"id": 1})]), (1, later), (1, later)]:
         job.process(frame(spark, BROKER_MESSAGES, part), batch_id)
     assert shown(job, "from_seq", "to_seq", "is_current") == [(1, 2, False), (2, None, True)]
+    assert rows_of(job.current.read().select("from_seq")) == [(2,)]
+    assert stored_rows(f"{output}/closed", "from_seq") == [(1,)]
+
+
+def test_payments_are_revised_as_their_account_comes_and_goes(spark, output):
+    batches = [
+        message(1, 10, "insert", {"id": 1, "account_id": "7"}, table="billing.payments"),
+        message(2, 20, "insert", {"id": 7}),
+        message(3, 30, "update", {"id": 8}, old_row={"id": 7}),
+    ]
+    job, seen = JoinedPaymentsStream(spark, output), []
+    for batch_id in (0, 1, 1, 2):
+        job.process(frame(spark, BROKER_MESSAGES, [batches[batch_id]]), batch_id)
+        seen += shown(job, "account_id", "account_seq")
+    assert seen == [("7", None), ("7", 2), ("7", 2), ("7", None)]
 
 
 def test_totals_take_back_old_contributions_once(spark, output):

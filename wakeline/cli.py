@@ -5,24 +5,36 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.framing import SERVER_LAYOUTS, Layout
 from wakeline.jobs.replication import run_connectors
-from wakeline.operators.settings import broker_settings, resolve_settings, valid_settings
+from wakeline.operators.settings import broker_settings, resolve_settings
 from wakeline.queries import auditing, capture_reports, consuming, decoding, delivery, monitoring, streams
 from wakeline.session import build_session
+from wakeline.sinks.sender import Sender
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
-from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, FleetStream, LogStream, MetricsStream
+from wakeline.streaming.connectors import (
+    BrokerStream,
+    ConnectorStream,
+    EnvelopeStream,
+    FleetStream,
+    LogStream,
+    MetricsStream,
+    PublishingStream,
+)
+from wakeline.streaming.job import StreamJob
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import SlotAlertStream
-from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
+from wakeline.streaming.replicas import HistoryStream, JoinedPaymentsStream, PaymentTotalsStream, ReplicaStream
 from wakeline.streaming.traffic import DedupeStream, RateStream
 from wakeline.streaming.transactions import TransactionStream
 
@@ -35,8 +47,9 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 # Each streaming job with the table it reads and, if it needs connector settings, how to resolve them.
 STREAM_JOBS = {
-    "fleet": (FleetStream, WAL_EVENTS, valid_settings),
+    "fleet": (FleetStream, WAL_EVENTS, resolve_settings),
     "broker": (BrokerStream, WAL_EVENTS, broker_settings),
+    "publish": (PublishingStream, WAL_EVENTS, broker_settings),
     "metrics": (MetricsStream, WAL_EVENTS, resolve_settings),
     "envelopes": (EnvelopeStream, WAL_EVENTS, None),
     "log": (LogStream, WAL_EVENTS, None),
@@ -47,6 +60,7 @@ STREAM_JOBS = {
     "replica": (ReplicaStream, BROKER_MESSAGES, None),
     "history": (HistoryStream, BROKER_MESSAGES, None),
     "payment-totals": (PaymentTotalsStream, BROKER_MESSAGES, None),
+    "joined-payments": (JoinedPaymentsStream, BROKER_MESSAGES, None),
     "slot-alerts": (SlotAlertStream, SLOT_SAMPLES, None),
 }
 
@@ -65,24 +79,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def follow(
-    spark: SparkSession,
-    job: str,
-    folder: str,
-    output: str,
-    settings: str | None,
-    every: str | None,
-    max_files: int | None,
-    layout: Layout | None,
+    spark: SparkSession, job: str, folder: str, every: str | None, max_files: int | None, **options: Any
 ) -> DataFrame:
     """Run a streaming job on the files that land in a folder. SIGINT and SIGTERM stop it after the current batch."""
-    job_class, table, resolve = STREAM_JOBS[job]
-    if resolve and not settings:
-        raise SystemExit(f"the {job} job needs --settings")
-    options = {"layout": layout} if table is WAL_EVENTS else {}
-    if resolve:
-        options["settings"] = resolve(CONNECTORS.read_checked(spark, settings))
-    running = job_class(spark, output, **options)
-
+    running, (_, table, _) = _stream_job(spark, job, **options), STREAM_JOBS[job]
     with _stop_requests() as stop_requested:
         query = running.start(table.stream(spark, folder, max_files), every)
         while not query.awaitTermination(timeout=1):
@@ -91,6 +91,27 @@ def follow(
     return running.result()
 
 
+def drain(spark: SparkSession, job: str, **options: Any) -> DataFrame:
+    """Deliver what a stopped stream holds back behind its stalls, under new limits, and list the stalls left."""
+    return _stream_job(spark, job, **options).release_stalled()
+
+
+def _stream_job(
+    spark: SparkSession, job: str, output: str, settings: str | None, sender: Sender | None, layout: Layout | None
+) -> StreamJob:
+    job_class, table, resolve = STREAM_JOBS[job]
+    options = {"layout": layout} if table is WAL_EVENTS else {}
+    if resolve:
+        if not settings:
+            raise SystemExit(f"the {job} job needs --settings")
+        options["settings"] = resolve(CONNECTORS.read_checked(spark, settings))
+    if job_class is PublishingStream:
+        if not sender:
+            raise SystemExit(f"the {job} job needs --sender")
+        options["sender"] = sender
+    return job_class(spark, output, **options)
+
+
 @contextmanager
 def _stop_requests() -> Iterator[threading.Event]:
     requested = threading.Event()
@@ -120,12 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("follow", follow)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("folder", help="where the input files land")
-    stream.add_argument("--output", required=True, help="the job's own folder; give the same one to resume")
-    stream.add_argument("--settings", help="the table of connectors")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
-    for command in (fleet, stream):
+    stalled = add("drain", drain)
+    gated = [name for name, (job_class, *_) in STREAM_JOBS.items() if issubclass(job_class, ConnectorStream)]
+    stalled.add_argument("job", choices=gated)
+
+    for command in (stream, stalled):
+        command.add_argument("--output", required=True, help="the job's own folder; give the same one to resume")
+        command.add_argument("--settings", help="the table of connectors")
+        command.add_argument("--sender", type=_sender, help="module:function that returns the Sender to publish with")
+    for command in (fleet, stream, stalled):
         command.add_argument("--layout", type=_layout, help=f"{' or '.join(SERVER_LAYOUTS)}; guessed if not given")
 
     for name, query in QUERIES.items():
@@ -144,6 +171,14 @@ def _layout(name: str) -> Layout:
     return SERVER_LAYOUTS[name]
 
 
+def _sender(name: str) -> Sender:
+    try:
+        build = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot load {name!r}: {error}") from error
+    return build()
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -54,7 +54,8 @@ def merge_into_snapshot(spark: SparkSession, data_dir: str, output: str | None =
 def incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day's changes into a stored replica of all tables, and report what every merge did.
 
-    One row per source, table and day. Given the same `output` again, it merges only the days after the last.
+    One row per source, table and day. Given the same `output` again, it merges only from the oldest day that has
+    gained messages.
     """
     replica = replicas.DailyReplica(spark, output_folder(spark, output))
     replica.merge(BROKER_MESSAGES.load(spark, data_dir))

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.columns import LOCATION
-from wakeline.jobs import publishing, recovery, replication
+from wakeline.jobs import publishing, recovery, replication, retention
 from wakeline.operators import metrics, progress
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.gate import DEAD_LETTER, apply_gate
 from wakeline.operators.ledger import IS_SENT, MESSAGE_COLUMNS, Ledger
 from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings, uniform_settings
 from wakeline.plans.grouping import aggregate
-from wakeline.queries.defaults import output_folder
+from wakeline.plans.scratch import scratch_scope
+from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
 from wakeline.sinks.stand_ins import flaky_broker
-from wakeline.sinks.tables import read_lines
+from wakeline.sinks.text_log import TextLog
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
+from wakeline.streaming import drills
+
+DEFAULT_CUTOFF = datetime(2025, 9, 5, tzinfo=UTC)
 
 
 def run_connectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +40,8 @@ def replicate_to_broker(spark: SparkSession, data_dir: str, output: str | None =
     One row per message in the store: a published envelope on its own subject, or a notice on the dead-letter
     subject. Replays are stored too, since delivery is at least once.
     """
-    return replication.replicate(*_broker_inputs(spark, data_dir), output_folder(spark, output)).messages
+    with scratch_scope(spark):
+        return replication.replicate(*_broker_inputs(spark, data_dir), output_folder(spark, output)).messages
 
 
 def replicate_to_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,8 +72,9 @@ def log_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     folder = output_folder(spark, output)
     events = WAL_EVENTS.load(spark, data_dir)
     sources = events.select("source_id").distinct().join(CONNECTORS.load(spark, data_dir), "source_id", "left")
-    replication.replicate(events, resolve_settings(sources).where("writes_log"), folder)
-    return read_lines(spark, f"{folder}/log")
+    with scratch_scope(spark):
+        replication.replicate(events, resolve_settings(sources).where("writes_log"), folder)
+    return TextLog(spark, folder).lines()
 
 
 def size_gate_stall(spark: SparkSession, data_dir: str, limit_bytes: int = 16_384) -> DataFrame:
@@ -123,6 +131,31 @@ def publish_acked(spark: SparkSession, data_dir: str, output: str | None = None)
     return receipts.drop("payload")
 
 
+def resume_publishing(
+    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT, broker: str = "broker-1"
+) -> DataFrame:
+    """Publish in three calls that each send only what is unconfirmed, although one broker fails during the first.
+
+    Brokers whose URL contains `broker` go down at `moment`. One row per message, with the call that got it
+    acknowledged.
+    """
+    connectors = CONNECTORS.load(spark, data_dir)
+    affected = connectors.where(connectors["broker_url"].contains(broker)).select("source_id")
+    return drills.partial_outage_drill(*_broker_inputs(spark, data_dir), affected, moment, output_folder(spark))
+
+
+def release_confirmed_capture(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Store a smaller capture without the events that were handled before `cutoff`, and that still decodes.
+
+    One row per run, with where and why its release ended, what went, and what the stored rest holds.
+    """
+    retained = retention.RetainedCapture(spark, output_folder(spark, output))
+    retained.release(*_fleet_inputs(spark, data_dir), cutoff)
+    return retained.report()
+
+
 def ordered_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay outgoing messages out in arrival order per source and subject, numbered so that gaps show.
 

@@ -10,16 +10,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.settings import broker_settings, resolve_settings
+from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
 from wakeline.streaming import drills
-from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, MetricsStream
+from wakeline.streaming.connectors import BrokerStream, EnvelopeStream, FleetStream, LogStream, MetricsStream
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import ClaimArrivalStream, SlotAlertStream
 from wakeline.streaming.replay import consecutive_ranges, replay
-from wakeline.streaming.replicas import HistoryStream, PaymentTotalsStream, ReplicaStream
+from wakeline.streaming.replicas import HistoryStream, JoinedPaymentsStream, PaymentTotalsStream, ReplicaStream
 from wakeline.streaming.traffic import DedupeStream, RateStream
 from wakeline.streaming.transactions import TransactionStream
 
@@ -43,6 +43,47 @@ def stream_replicate_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, WAL_EVENTS, data_dir, "seq")
 
 
+def stream_replicate_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the dry run continuously, appending every envelope to its source's log across restarts.
+
+    One row per line read back from the logs, with its envelope and its number in its source's log.
+    """
+    return replay(LogStream(spark, output_folder(spark)), WAL_EVENTS, data_dir, "seq")
+
+
+def stream_run_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole fleet continuously, each connector into its broker store, its log or both.
+
+    One row per connector, with its status, what is stored for it, the runs that failed and the applied LSN.
+    """
+    job = FleetStream(spark, output_folder(spark), resolve_settings(CONNECTORS.load(spark, data_dir)))
+    return replay(job, WAL_EVENTS, data_dir, "seq")
+
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the live capture through a sender, surviving lost acknowledgements and a clean stop under backlog.
+
+    One row per send that a stand-in broker received, numbered per source and subject. To publish for real, run
+    `follow publish` with your own sender.
+    """
+    settings = broker_settings(CONNECTORS.load(spark, data_dir))
+    return drills.clean_stop_drill(WAL_EVENTS.load(spark, data_dir), settings, output_folder(spark))
+
+
+def drain_stalled_stream(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = DEFAULT_MOMENT,
+    low_limit: int = 2500,
+    high_limit: int = DEFAULT_LIMIT_BYTES,
+) -> DataFrame:
+    """Free a stream that stalled on oversized rows: raise the limit, drain its backlog and carry on with no gap.
+
+    The limit is raised at `moment`. One row per stored message, with the start or drain that stored it.
+    """
+    return drills.stall_drill(WAL_EVENTS.load(spark, data_dir), low_limit, high_limit, moment, output_folder(spark))
+
+
 def stream_connector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each connector's running counters of events, envelopes, acknowledgements and dead letters.
 
@@ -127,6 +168,14 @@ def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(PaymentTotalsStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
 
 
+def stream_joined_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current payments joined to their current accounts, revising them whenever either side changes.
+
+    One row per current payment. The account's columns are null while it names none that exists.
+    """
+    return replay(JoinedPaymentsStream(spark, output_folder(spark)), BROKER_MESSAGES, data_dir, "stream_seq")
+
+
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear alerts on replication slots that fall behind, without flapping.
 

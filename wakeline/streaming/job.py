@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.plans.scratch import scratch_scope
+from wakeline.sources import files
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_POLL_SECONDS = 0.2
 _starting = threading.Lock()
 
 
@@ -29,7 +33,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.output = spark, output
         self._failure: Exception | None = None
-        self._last_begun = -1
+        self._query: StreamingQuery | None = None
+        self._last_begun: int | None = None
+        self._is_stopping, self._beginning = False, threading.Lock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming operators."""
@@ -51,6 +57,7 @@ class StreamJob(ABC):
         `max_partitions` lowers the session's shuffle partitions for this query. Operator state is
         committed partition by partition in every batch, and adaptive execution cannot merge those.
         """
+        self._query, self._last_begun, self._is_stopping = None, None, False
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -59,7 +66,8 @@ class StreamJob(ABC):
             .foreachBatch(self._process_in_scope)
         )
         with _at_most_partitions(self.spark, max_partitions):
-            return writer.start()
+            self._query = writer.start()
+        return self._query
 
     def drain(self, stream: DataFrame, max_partitions: int | None = None) -> None:
         """Process everything that has arrived and stop cleanly. A failing batch raises its own exception."""
@@ -71,15 +79,30 @@ class StreamJob(ABC):
                 raise
             raise self._failure from wrapped
 
+    def request_stop(self) -> None:
+        """Begin no further batch. The query idles from then on, until `stop` ends it."""
+        with self._beginning:
+            self._is_stopping = True
+
     def stop(self, query: StreamingQuery) -> None:
-        """Stop a started query cleanly: let the batch in flight finish and be recorded first."""
-        in_flight = self._last_begun
-        while query.isActive and (query.lastProgress.batchId if query.lastProgress else -1) < in_flight:
-            query.awaitTermination(timeout=1)
+        """Stop a started query cleanly: the batch in flight is finished and committed, and no other is begun."""
+        self.request_stop()
+        commit = f"{self.output}/checkpoint/commits/{self._last_begun}"
+        while self._last_begun is not None and query.isActive and not files.exists(self.spark, commit):
+            query.awaitTermination(timeout=_POLL_SECONDS)
         query.stop()
+        query.awaitTermination()
 
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
-        self._last_begun = batch_id
+        with self._beginning:
+            may_begin = not self._is_stopping
+            if may_begin:
+                self._last_begun = batch_id
+        if not may_begin:
+            # Returning would commit a batch that was never done.
+            while self._query is None or self._query.isActive:
+                time.sleep(_POLL_SECONDS)
+            _raise_interruption(self.spark)
         try:
             with scratch_scope(self.spark):
                 self.process(batch, batch_id)
@@ -88,6 +111,19 @@ class StreamJob(ABC):
             raise
 
 
+def _raise_interruption(spark: SparkSession) -> None:
+    """End the batch of a stopped query with the one exception that Spark does not take for a failure."""
+    try:
+        spark._jvm.Thread.currentThread().interrupt()
+        spark._jvm.Thread.sleep(1000)
+    except Py4JJavaError as interruption:
+        # Spark knows its own interruption by a pattern in the message, which overflows the stack on a long trace.
+        no_frames = spark.sparkContext._gateway.new_array(spark._jvm.StackTraceElement, 0)
+        interruption.java_exception.setStackTrace(no_frames)
+        raise
+    raise InterruptedError("the query was stopped before this batch began")
+
+
 @contextmanager
 def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
     """A query copies its session's settings as it starts, so they can be put back at once."""

@@ -9,24 +9,25 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.columns import POSITION, TABLE
+from wakeline.columns import TABLE
 from wakeline.functions.framing import Layout
 from wakeline.operators.changes import CAPTURED_COPY, captured_changes, effects
 from wakeline.operators.images import image_columns, last_images
 from wakeline.operators.ledger import Ledger
-from wakeline.operators.messages import NEW, OLD
+from wakeline.operators.messages import NEW, OLD, declared_relation
 from wakeline.operators.mirror_schema import (
+    HAS_FULL_IDENTITY,
     MIRROR_KEY,
     RELATION,
-    SHAPE,
     MirrorSchema,
+    catalog_after,
     live_relations,
     readable_values,
     row_identity,
+    twin_counts,
     typed_columns,
     visible_members,
 )
-from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.sinks.batches import KeyedTable, SeenSet, StateTable
@@ -41,7 +42,8 @@ _LIVE_SCHEMA = (
     f"{_NAMED_RELATION}, visible_after ARRAY<STRUCT<name STRING, absent_until {_PLACE}>>, merged_columns {_COLUMNS}"
 )
 _ROWS_SCHEMA = (
-    "source_id STRING, rel_id BIGINT, key STRING, seq BIGINT, msg_idx INT, lsn BIGINT, members MAP<STRING, STRING>"
+    "source_id STRING, rel_id BIGINT, key STRING, seq BIGINT, msg_idx INT, lsn BIGINT, copies BIGINT, "
+    "members MAP<STRING, STRING>"
 )
 _LISTING_SCHEMA = (
     "schema_name STRING, table_name STRING, source_id STRING, row_key STRING, column_types STRING, row_json STRING"
@@ -61,7 +63,7 @@ class MirrorStream(CaptureStream):
         self._seen = SeenSet(spark, f"{output}/seen", CAPTURED_COPY)
         self._catalog = StateTable(spark, f"{output}/catalog", _CATALOG_SCHEMA)
         self._live = StateTable(spark, f"{output}/live_relations", _LIVE_SCHEMA)
-        self._rows = KeyedTable(spark, f"{output}/rows", _ROWS_SCHEMA, [*RELATION, "key"])
+        self._rows = KeyedTable(spark, f"{output}/rows", _ROWS_SCHEMA, [*RELATION, "key"], RELATION)
 
     def table(self, schema_name: str, table_name: str) -> DataFrame:
         """One mirror. Columns that start with an underscore say where each row came from."""
@@ -69,7 +71,7 @@ class MirrorStream(CaptureStream):
         entry = self._live.latest().where(wanted).first()
         if entry is None:
             raise KeyError(f"no source has a table {schema_name}.{table_name}")
-        return self._mirror(entry).read()
+        return self._contents(entry)
 
     def result(self) -> DataFrame:
         """All mirrors in one listing: each typed row written back as JSON, beside its table's column types."""
@@ -78,18 +80,24 @@ class MirrorStream(CaptureStream):
 
     def kept_columns(self) -> Sequence[str | Column]:
         identities = row_identity(NEW).alias("identity"), row_identity(OLD).alias("old_identity")
-        return (*image_columns(), *identities, typed_columns().alias("columns"))
+        shape = typed_columns().alias("columns"), F.expr(f"{HAS_FULL_IDENTITY} AS has_full_identity")
+        return (*image_columns(), *identities, *shape)
 
     def refine(self, decoded: DataFrame) -> DataFrame:
-        return decoded.withColumns({f"{image}values": readable_values(image) for image in (NEW, OLD)})
+        readable = decoded.withColumns({f"{image}values": readable_values(image) for image in (NEW, OLD)})
+        # A Relation message is described by its own definition, not by the one that it replaces.
+        described = readable.withColumn("relation", F.coalesce(declared_relation(), "relation"))
+        return described.withColumns({name: F.col("relation")[name] for name in TABLE})
 
     def deliver(self, ledger: Ledger, batch_id: int) -> None:
-        arrived = captured_changes(ledger, "rel_id", "members", "old_members", "identity", "old_identity", "columns")
+        arrived = captured_changes(
+            ledger, "rel_id", "members", "old_members", "identity", "old_identity", "columns", "has_full_identity"
+        )
         changes = self._seen.unseen(materialize(arrived), batch_id)
         _, routes, _ = concurrently(
             self.spark,
             lambda: self._update_rows(changes, batch_id),
-            lambda: self._update_catalog(changes, batch_id),
+            lambda: self._update_catalog(changes, ledger, batch_id),
             lambda: self._seen.add(changes, batch_id),
         )
         self._update_mirrors(routes, batch_id)
@@ -100,19 +108,24 @@ class MirrorStream(CaptureStream):
         The relation id stands in for the table's name, so that a row keeps its history through a rename.
         """
         keyed = changes.withColumns({"row_key": F.col("identity"), "old_key": F.col("old_identity")})
-        stored = self._rows.read(before=batch_id, matching=effects(keyed).select(*RELATION, "key"))
-        earlier = materialize(stored.withColumnRenamed("key", "row_key").withColumn("op", F.lit("insert")))
+        stored = materialize(self._rows.read(before=batch_id, matching=effects(keyed).select(*RELATION, "key")))
+        earlier = stored.withColumnRenamed("key", "row_key").withColumn("op", F.lit("insert"))
         by_relation = keyed.unionByName(earlier, allowMissingColumns=True).withColumns(
             {"schema_name": F.lit(""), "table_name": F.col("rel_id")}
         )
-        images = last_images(by_relation).withColumnRenamed("table_name", "rel_id")
-        self._rows.upsert(images, batch_id, remove_if="members IS NULL")
-
-    def _update_catalog(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Record the definitions in use. Returns a route from each relation to its table, and to any it has left."""
-        used = changes.selectExpr(*SHAPE, "struct(seq, msg_idx) AS last_used")
-        known = used.unionByName(self._catalog.latest(batch_id))
-        self._catalog.write(aggregate(known, SHAPE, last_used="max(last_used)"), batch_id)
+        images, twins = concurrently(
+            self.spark,
+            lambda: last_images(by_relation).withColumnRenamed("table_name", "rel_id"),
+            lambda: broadcast_if_small(twin_counts(changes, stored).where("copies > 0")),
+        )
+        counted = images.join(twins, [*RELATION, "key"], "left").fillna(1, ["copies"])
+        surviving = counted.withColumn("members", F.coalesce("members", "twin"))
+        self._rows.upsert(surviving, batch_id, remove_if="members IS NULL")
+
+    def _update_catalog(self, changes: DataFrame, ledger: Ledger, batch_id: int) -> DataFrame:
+        """Record the definitions in force. Returns a route from each relation to its table, and to any it has left."""
+        catalog = catalog_after(self._catalog.latest(batch_id), changes, ledger, self.runs.latest(batch_id))
+        self._catalog.write(catalog, batch_id)
         self._live.write(live_relations(self._catalog.latest(batch_id + 1)), batch_id)
 
         before, after = self._live.latest(batch_id), self._live.latest(batch_id + 1)
@@ -124,12 +137,13 @@ class MirrorStream(CaptureStream):
         return broadcast_if_small(routes.selectExpr("*", "md5(to_json(struct(schema_name, table_name))) AS mirror_id"))
 
     def _update_mirrors(self, routes: DataFrame, batch_id: int) -> None:
-        changed = self._rows.deltas.read_batches([batch_id]).select(*RELATION, "key", *POSITION, "lsn", "members")
+        changed = self._rows.deltas.read_batches([batch_id]).drop("_removed", "batch_id")
         altered = self._rows.read(before=batch_id, matching=routes.where("unaltered IS NULL").select(*RELATION))
         rows = changed.unionByName(altered.join(changed, [*RELATION, "key"], "left_anti")).join(routes, list(RELATION))
         gone = F.expr("members IS NULL OR merged_columns IS NULL")
         outgoing = rows.withColumns({"gone": gone, "members": visible_members()})
-        outgoing = materialize(outgoing.select(*RELATION, "key", "lsn", "members", "gone", "mirror_id"), "mirror_id")
+        passed_on = (*RELATION, "key", "lsn", "copies", "members", "gone", "mirror_id")
+        outgoing = materialize(outgoing.select(*passed_on), "mirror_id")
 
         def update(entry: Row) -> None:
             typed = MirrorSchema(entry.merged_columns).convert(outgoing.where(F.col("mirror_id") == entry.mirror_id))
@@ -149,13 +163,18 @@ class MirrorStream(CaptureStream):
         path = f"{self.output}/tables/schema-{schema_folder}/table-{table_folder}"
         return KeyedTable(self.spark, path, MirrorSchema(entry.merged_columns).schema, MIRROR_KEY)
 
+    def _contents(self, entry: Row) -> DataFrame:
+        """A mirror with each row as often as its source has it. Further copies get `#2`, `#3`... after their key."""
+        each_key = "explode(transform(sequence(1L, _copies), copy -> if(copy = 1, _key, _key || '#' || copy)))"
+        return self._mirror(entry).read().withColumn("_key", F.expr(each_key)).drop("_copies")
+
     def _listing(self, entry: Row) -> DataFrame:
         schema = MirrorSchema(entry.merged_columns)
         times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
         options = {**times, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
         table = [F.lit(entry[name]) for name in TABLE]
         row_json = F.to_json(F.struct(*schema.names), options)
-        return self._mirror(entry).read().select(*table, "_source_id", "_key", F.lit(schema.description), row_json)
+        return self._contents(entry).select(*table, "_source_id", "_key", F.lit(schema.description), row_json)
 
 
 def _each(tables: DataFrame) -> Iterator[Row]:

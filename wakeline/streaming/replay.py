@@ -11,14 +11,15 @@ from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import Table
 from wakeline.streaming.job import StreamJob
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
+STORED_BYTES_PER_BATCH = 64 * 1024**3
 STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
-def consecutive_ranges(rows: DataFrame, position: str, batches: int = REPLAY_BATCHES) -> list[str]:
+def consecutive_ranges(rows: DataFrame, position: str, batches: int = MIN_BATCHES) -> list[str]:
     """SQL conditions that divide all values of the integer `position` into ranges with about equally many rows."""
     shares = ", ".join(f"{part}D / {batches}" for part in range(1, batches + 1))
-    marks = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] or []
+    marks = rows.selectExpr(f"percentile_approx({position}, array({shares}), {32 * batches})").first()[0] or []
     above = ["true", *(f"{position} > {mark}L" for mark in marks[:-1]), "false"]
     return [f"{past_start} AND NOT {past_end}" for past_start, past_end in pairwise(above)]
 
@@ -28,6 +29,6 @@ def replay(job: StreamJob, table: Table, data_dir: str, position: str) -> DataFr
     spark, inbox = job.spark, Inbox(job.spark, table, job.output)
     rows, stored_bytes = table.load(spark, data_dir), files.stored_bytes(spark, table.path_in(data_dir))
     partitions = max(spark.sparkContext.defaultParallelism, stored_bytes // STORED_BYTES_PER_PARTITION)
-    for condition in consecutive_ranges(rows, position):
+    for condition in consecutive_ranges(rows, position, max(MIN_BATCHES, stored_bytes // STORED_BYTES_PER_BATCH)):
         job.drain(inbox.land(rows.where(condition)), max_partitions=partitions)
     return job.result()

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import ROW, ROW_SCHEMA, SOURCE_TABLE
 from wakeline.functions.json_text import decimal_value
-from wakeline.functions.strict_json import STRING
-from wakeline.functions.table_names import PAYMENTS
+from wakeline.functions.strict_json import KEY, STRING
+from wakeline.functions.table_names import ACCOUNTS, PAYMENTS, is_table
 from wakeline.operators.changes import COPY, COPY_SCHEMA, IS_PUT, ROW_AFTER, effects
 from wakeline.operators.feed import (
     ENVELOPE,
@@ -26,6 +26,7 @@ from wakeline.operators.feed import (
     with_keys_only,
 )
 from wakeline.plans.grouping import aggregate, first_per, last_per
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import Scan, Timeline, following
@@ -33,6 +34,8 @@ from wakeline.sinks.batches import BatchLog, KeyedTable, SeenSet, StateTable
 from wakeline.sources.tables import BROKER_MESSAGES
 from wakeline.streaming.job import StreamJob
 
+_BY_KEY = ("source_id", "key")
+
 
 class ReplicaStream(StreamJob):
     """Keeps `output/replica` current from messages that arrive in any order.
@@ -47,9 +50,9 @@ class ReplicaStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         effects_schema = f"{COPY_SCHEMA}, key STRING, stream_seq BIGINT, row_json STRING, displaces BOOLEAN"
-        self._effects = KeyedTable(spark, f"{output}/effects", effects_schema, self._EFFECT)
+        self._effects = KeyedTable(spark, f"{output}/effects", effects_schema, self._EFFECT, ("source_id", "lsn"))
         self.replica = KeyedTable(
-            spark, f"{output}/replica", f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT", ROW
+            spark, f"{output}/replica", f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT", ROW, _BY_KEY
         )
         self.quarantine = BatchLog(spark, f"{output}/quarantine", BROKER_MESSAGES.schema)
 
@@ -117,30 +120,89 @@ class OrderedFeedStream(StreamJob):
 
 
 class HistoryStream(OrderedFeedStream):
-    """Keeps `output/history` current: one row per version, closed when the next effect on its key arrives."""
+    """Keeps the history of every row: its open version in `output/current`, and all earlier ones in `output/closed`.
+
+    A version is closed when the next effect on its key arrives. It is then appended once and never read again.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        schema = f"{ROW_SCHEMA}, from_seq BIGINT, to_seq BIGINT, row_json STRING"
-        self.history = KeyedTable(spark, f"{output}/history", schema, [*ROW, "from_seq"])
+        schema = f"{ROW_SCHEMA}, from_seq BIGINT, row_json STRING"
+        self.current = KeyedTable(spark, f"{output}/current", schema, ROW, _BY_KEY)
+        self.closed = BatchLog(spark, f"{output}/closed", f"{schema}, to_seq BIGINT")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:
         return keyed_changes(messages, row_json=ROW_JSON)
 
     def apply(self, new_effects: DataFrame, batch_id: int) -> None:
         steps = new_effects.selectExpr(*ROW, "stream_seq AS from_seq", ROW_AFTER)
-        current = self.history.read(before=batch_id, matching=steps.select(*ROW)).where("to_seq IS NULL")
-        versions = Timeline(steps, ROW, ["from_seq"]).annotate(
-            steps.unionByName(current.drop("to_seq")), Scan({"to_seq": following(F.col("from_seq"))})
+        current = self.current.read(before=batch_id, matching=steps.select(*ROW))
+        successors = Scan({"to_seq": following(F.col("from_seq"))})
+        versions = materialize(Timeline(steps, ROW, ["from_seq"]).annotate(steps.unionByName(current), successors))
+        concurrently(
+            self.spark,
+            lambda: self.closed.write(versions.where("to_seq IS NOT NULL AND row_json IS NOT NULL"), batch_id),
+            lambda: self.current.upsert(versions.where("to_seq IS NULL"), batch_id, remove_if="row_json IS NULL"),
         )
-        self.history.upsert(versions.where("row_json IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.history.read().selectExpr(
+        unfinished = min(self.closed.next_batch_id(), self.current.deltas.next_batch_id())
+        closed, current = self.closed.read(before=unfinished), self.current.read(before=unfinished)
+        return closed.unionByName(current, allowMissingColumns=True).selectExpr(
             *SOURCE_TABLE, "key AS row_key", "from_seq", "to_seq", "to_seq IS NULL AS is_current", "row_json"
         )
 
 
+class JoinedPaymentsStream(OrderedFeedStream):
+    """Keeps `output/joined` current: each current payment with the current account that it names, if there is one.
+
+    A batch revises the payments that it changes, and all those that name an account that it changes.
+    """
+
+    _PAYMENT = ("source_id", "payment_id")
+    _ACCOUNT = ("source_id", "account_id")
+    _OF_PAYMENT = ("payment_seq", "payment_json", "account_id")
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        account = "account_id STRING, account_seq BIGINT, account_json STRING"
+        joined = f"source_id STRING, payment_id STRING, payment_seq BIGINT, payment_json STRING, {account}"
+        self._accounts = KeyedTable(
+            spark, f"{output}/accounts", f"source_id STRING, {account}", self._ACCOUNT, self._ACCOUNT
+        )
+        self.joined = KeyedTable(spark, f"{output}/joined", joined, self._PAYMENT, self._PAYMENT)
+
+    def changes_in(self, messages: DataFrame) -> DataFrame:
+        return keyed_changes(messages, PAYMENTS, ACCOUNTS, row_json=ROW_JSON, account_id=("row.account_id", KEY))
+
+    def apply(self, new_effects: DataFrame, batch_id: int) -> None:
+        words = new_effects.selectExpr(*ROW, "stream_seq", "account_id", ROW_AFTER)
+        latest = materialize(last_per(words, ROW, ["stream_seq"]))
+        accounts = latest.where(is_table(ACCOUNTS)).selectExpr(
+            "source_id", "key AS account_id", "stream_seq AS account_seq", "row_json AS account_json"
+        )
+        payments = latest.where(is_table(PAYMENTS)).selectExpr(
+            "source_id", "key AS payment_id", "stream_seq AS payment_seq", "row_json AS payment_json", "account_id"
+        )
+        due, _ = concurrently(
+            self.spark,
+            lambda: self._due(payments, accounts, batch_id),
+            lambda: self._accounts.upsert(accounts, batch_id, remove_if="account_json IS NULL"),
+        )
+        named = Lookup(self._accounts.read(before=batch_id + 1, matching=due.select(*self._ACCOUNT)))
+        revised = named.join_to(due, self._ACCOUNT, "left", salt_by=["payment_id"])
+        self.joined.upsert(revised, batch_id, remove_if="payment_json IS NULL")
+
+    def result(self) -> DataFrame:
+        return self.joined.read()
+
+    def _due(self, payments: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
+        """The changed `payments`, and the stored ones that name any of the changed `accounts`."""
+        naming = self.joined.keys_ever_matching(accounts.select(*self._ACCOUNT), before=batch_id)
+        stored = self.joined.read(before=batch_id, matching=naming, columns=self._OF_PAYMENT)
+        return materialize(last_per(payments.unionByName(stored), self._PAYMENT, ["payment_seq"]))
+
+
 class PaymentTotalsStream(OrderedFeedStream):
     """Keeps `output/totals` current: a changed payment takes its old contribution back and adds its new one."""
 
@@ -151,7 +213,7 @@ class PaymentTotalsStream(OrderedFeedStream):
         super().__init__(spark, output)
         group = "source_id STRING, currency STRING, status STRING"
         payment = f"{group}, key STRING, amount DECIMAL(28,2)"
-        self._payments = KeyedTable(spark, f"{output}/payments", payment, self._PAYMENT)
+        self._payments = KeyedTable(spark, f"{output}/payments", payment, self._PAYMENT, _BY_KEY)
         self.totals = StateTable(spark, f"{output}/totals", f"{group}, payments BIGINT, total_amount DECIMAL(28,2)")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:

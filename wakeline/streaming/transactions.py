@@ -32,7 +32,7 @@ class TransactionStream(CaptureStream):
         self.released = BatchLog(spark, f"{output}/released", released_schema)
         held_schema = f"{LOCATION_SCHEMA}, begin_seq BIGINT, op STRING, payload STRING"
         self._held = BatchLog(spark, f"{output}/held", held_schema)
-        self._commits = SeenSet(spark, f"{output}/commits", ["source_id", "commit_lsn"])
+        self._commits = SeenSet(spark, f"{output}/commits", ["source_id", "commit_lsn"], position="commit_lsn")
 
     def kept_columns(self) -> Sequence[str]:
         return ("begin_seq", "payload")
@@ -61,7 +61,7 @@ class TransactionStream(CaptureStream):
         were_open = begins.selectExpr("source_id", "seq AS begin_seq", "arrived_in")
         ending = broadcast_if_small(commits.select(*TRANSACTION).join(were_open, list(TRANSACTION)))
         oldest = ending.selectExpr(f"coalesce(min(arrived_in), {batch_id})").first()[0]
-        return self._held.read(since=oldest, before=batch_id).join(ending, list(TRANSACTION), "left_semi")
+        return self._held.read_batches(range(oldest, batch_id)).join(ending, list(TRANSACTION), "left_semi")
 
     def _hold(self, ledger: Ledger, batch_id: int) -> None:
         boundaries = aggregate(ledger.rows.where(kind_is(BEGIN, COMMIT)), RUN, last_boundary="max(seq)")
