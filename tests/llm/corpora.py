@@ -22,7 +22,9 @@ def edited(text, seed, n_edits):
 
 
 def stored_rows(folder, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def with_clashing_columns(frame, *names):

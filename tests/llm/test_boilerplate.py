@@ -18,7 +18,9 @@ def plain_counting(rows, max_ratio=0.1):
         return [line for line in (text or "").split("\n") if line.strip(" \t\r")]
 
     totals = Counter(host for _, host, _ in rows)
-    counts = Counter((host, line) for _, host, text in rows if host for line in {line.strip(" \t\r") for line in lines(text)})
+    counts = Counter(
+        (host, line) for _, host, text in rows if host for line in {line.strip(" \t\r") for line in lines(text)}
+    )
     common = {(host, line) for (host, line), count in counts.items() if count >= 2 and count / totals[host] > max_ratio}
     for page_id, host, text in rows:
         kept = [line for line in lines(text) if (host, line.strip(" \t\r")) not in common]
@@ -45,12 +47,20 @@ def test_a_line_goes_only_where_its_share_exceeds_the_ratio(spark):
 def test_odd_rows_with_a_hot_host_and_clashing_columns(strained_spark):
     rng = random.Random(0)
     rows = [
-        (number, rng.choice(["hot"] * 4 + ["b", "c", None]), "\n".join(f"line {int(rng.paretovariate(0.5))}" for _ in range(9)))
+        (
+            number,
+            rng.choice(["hot"] * 4 + ["b", "c", None]),
+            "\n".join(f"line {int(rng.paretovariate(0.5))}" for _ in range(9)),
+        )
         for number in range(400)
     ]
     long_page = "\n".join(f"row {number}" for number in range(30_000))
-    rows += [(None, "hot", ""), (None, None, None), rows[0], (500, "long", long_page), (501, "long", long_page + "\nend")]
-    pages = with_clashing_columns(strained_spark.createDataFrame(rows, PAGES), "n_lines", "lines", "page", "boilerplate")
+    rows += [
+        (None, "hot", ""), (None, None, None), rows[0], (500, "long", long_page), (501, "long", long_page + "\nend")
+    ]
+    pages = with_clashing_columns(
+        strained_spark.createDataFrame(rows, PAGES), "n_lines", "lines", "page", "boilerplate"
+    )
     cleaned = remove_boilerplate(pages).where("lines = 'clash' AND page = 'clash'")
     assert bag(cleaned.select("page_id", "host", "text", "n_lines", "n_dropped").collect()) == bag(plain_counting(rows))
 
@@ -80,7 +90,9 @@ def test_visible_text(spark):
 
 
 def test_the_stored_pages(spark, stored_dir):
-    pages = queries.load(spark, stored_dir, "pages").select("page_id", host_of(F.col("url")), visible_text(F.col("html")))
+    pages = queries.load(spark, stored_dir, "pages").select(
+        "page_id", host_of(F.col("url")), visible_text(F.col("html"))
+    )
     cleaned = queries.line_dedup(spark, stored_dir)
     assert bag(cleaned.collect()) == bag(plain_counting(pages.collect()))
     assert not cleaned.where("n_dropped > 0").isEmpty() and not runs_python(cleaned)

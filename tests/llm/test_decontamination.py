@@ -46,14 +46,18 @@ def test_an_overlap_is_located_by_its_words(spark):
 
 def test_a_widely_leaked_item_without_broadcasts(strained_spark):
     rows = [(number, f"{prose(number, number % 7)} {edited(QUESTION, number, number % 20)}") for number in range(200)]
-    docs, benchmark = strained_spark.createDataFrame(rows, DOCUMENTS), strained_spark.createDataFrame([(7, QUESTION)], BENCHMARK)
+    docs, benchmark = strained_spark.createDataFrame(rows, DOCUMENTS), strained_spark.createDataFrame(
+        [(7, QUESTION)], BENCHMARK
+    )
     clean = [row for row in rows if not overlaps(row[1], QUESTION)]
     assert 10 < len(clean) < 150 and bag(drop_contaminated(docs, benchmark).collect()) == bag(clean)
 
 
 def test_odd_rows_with_clashing_columns(spark):
     short, nameless = prose("short", 8), prose("nameless", 20)
-    items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (3, short), (4, "yes or no"), (5, None), (6, ""), (None, nameless)]
+    items = [
+        (1, QUESTION), (1, QUESTION), (2, QUESTION), (3, short), (4, "yes or no"), (5, None), (6, ""), (None, nameless)
+    ]
     expected = [
         (1, None, False, ()),
         (2, "", False, ()),
@@ -67,13 +71,17 @@ def test_odd_rows_with_clashing_columns(spark):
         (7, " ".join(QUESTION.split()[:12]), False, ()),
         (8, f"{prose('long', 100_000)} {QUESTION}", True, (1, 2)),
     ]
-    docs = with_clashing_columns(spark.createDataFrame([row[:2] for row in expected], DOCUMENTS), "row", "doc", "item_ids")
+    docs = with_clashing_columns(
+        spark.createDataFrame([row[:2] for row in expected], DOCUMENTS), "row", "doc", "item_ids"
+    )
     flagged = flag_contaminated(docs, with_clashing_columns(spark.createDataFrame(items, BENCHMARK), "item")).collect()
     assert bag((row.doc_id, row.text, row.contaminated, tuple(row.item_ids)) for row in flagged) == bag(expected)
 
 
 def test_empty_tables(spark):
-    docs, benchmark = spark.createDataFrame([(1, QUESTION)], DOCUMENTS), spark.createDataFrame([(1, QUESTION)], BENCHMARK)
+    docs, benchmark = spark.createDataFrame(
+        [(1, QUESTION)], DOCUMENTS
+    ), spark.createDataFrame([(1, QUESTION)], BENCHMARK)
     assert flag_contaminated(docs.where("false"), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.where("false")).collect() == docs.collect()
 

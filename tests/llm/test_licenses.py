@@ -14,7 +14,12 @@ NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general",
 
 def plain_search(doc_id, text):
     words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
-    places = [(i, label) for i in range(len(words)) for name, label in NAMES.items() if tuple(words[i : i + len(name)]) == name]
+    places = [
+        (i, label)
+        for i in range(len(words))
+        for name, label in NAMES.items()
+        if tuple(words[i : i + len(name)]) == name
+    ]
     starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -43,7 +48,9 @@ def test_a_reworded_notice_needs_its_key_phrases_and_its_words_in_place(spark):
 
 def test_templates_of_ones_own(spark):
     templates = [Template("house", "Use it freely but feed the zebra", ("feed the zebra",))]
-    assert notices_in(spark, "USE IT FREELY, but feed the zebra!", "MIT License", templates=templates) == [{"house": 1}, {}]
+    assert notices_in(
+        spark, "USE IT FREELY, but feed the zebra!", "MIT License", templates=templates
+    ) == [{"house": 1}, {}]
     with pytest.raises(ValueError):
         notices_in(spark, "text", templates=[Template("blank", "...")])
 
@@ -74,7 +81,9 @@ def test_an_empty_table_and_a_plan_without_shuffle_or_python(spark, output):
 
 
 def test_the_stored_corpus(spark, stored_dir):
-    rows, scanned = stored_rows(stored_dir, "documents", "doc_id", "text"), queries.license_scan(spark, stored_dir).collect()
+    rows, scanned = stored_rows(
+        stored_dir, "documents", "doc_id", "text"
+    ), queries.license_scan(spark, stored_dir).collect()
     assert bag(row[:6] for row in scanned) == bag(plain_search(*row) for row in rows)
     creative_commons = {doc_id for doc_id, text in rows if "Licensed under CC BY-NC 4.0" in text}
     assert creative_commons and creative_commons <= {row.doc_id for row in scanned if "cc-by-nc-4.0" in row.labels}

@@ -62,7 +62,9 @@ def test_shuffle_keys_can_be_restored(spark):
 
 
 def test_odd_rows_with_clashing_columns(spark):
-    rows = [(1, None, "a"), (2, "", "b"), (None, "x", None), (3, "twice", "c"), (3, "twice", "c"), (4, "y" * 10**6, "d")]
+    rows = [
+        (1, None, "a"), (2, "", "b"), (None, "x", None), (3, "twice", "c"), (3, "twice", "c"), (4, "y" * 10**6, "d")
+    ]
     docs = with_clashing_columns(spark.createDataFrame(rows, SOURCED), "copy", "rate", "doc", "identity")
     mixed = mix_sources(docs, exponent=1, scale=12)
     assert mixed.columns == [*docs.columns, "shuffle_key"]

@@ -41,7 +41,9 @@ def test_recall_with_clusters_uneven_lengths_and_a_flood_of_copies(spark):
 
 
 def test_odd_rows_with_clashing_columns(strained_spark):
-    usable = {0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 5.0], 3: [1.0, 0.0], 4: [-2.0, 1.0], -20: [0.0, 1e30], 6: [3.0, 0.0]}
+    usable = {
+        0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 5.0], 3: [1.0, 0.0], 4: [-2.0, 1.0], -20: [0.0, 1e30], 6: [3.0, 0.0]
+    }
     unusable = [(7, None), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [float("nan"), 1.0]), (11, [float("inf"), 1.0])]
     rows = [*(usable | {6: [3.0]}).items(), *unusable, (12, []), (None, [9.0, 9.0]), (2, [1.0, 5.0]), (4, [7.0, 7.0])]
     graph = build_graph(with_clashing_columns(strained_spark.createDataFrame(rows, EMBEDDINGS), "node", "vector"))

@@ -37,7 +37,9 @@ def tagger(spark):
 def test_viterbi_finds_the_best_of_all_taggings(length):
     rng = np.random.default_rng(length)
     emissions, transitions = rng.normal(size=(length, 3)), 2 * rng.normal(size=(3, 3))
-    best = max(map(list, itertools.product(range(3), repeat=length)), key=lambda tags: path_score(emissions, transitions, tags))
+    best = max(
+        map(list, itertools.product(range(3), repeat=length)), key=lambda tags: path_score(emissions, transitions, tags)
+    )
     assert crf.viterbi(emissions, transitions).tolist() == best
 
 
@@ -57,7 +59,9 @@ def test_gradients_equal_the_slope_of_the_enumerated_likelihood():
 
     def log_likelihood():
         emissions = model.emissions(features)[:, 0]
-        scores = [path_score(emissions, model.transitions, list(path)) for path in itertools.product(range(3), repeat=4)]
+        scores = [
+            path_score(emissions, model.transitions, list(path)) for path in itertools.product(range(3), repeat=4)
+        ]
         return path_score(emissions, model.transitions, tags[:, 0]) - np.logaddexp.reduce(scores)
 
     base = log_likelihood()
@@ -96,7 +100,9 @@ def test_odd_rows_with_clashing_columns(spark, tagger):
         "token=short token=a=secret=longenough ſecret=abcdefgh toKen=abcdefgh passwd\t=abcdefgh",
         "kalo mine " * 250_000 + key,
     ]
-    docs = with_clashing_columns(spark.createDataFrame([(None, text) for text in texts * 2], DOCUMENTS), "secrets", "draw")
+    docs = with_clashing_columns(
+        spark.createDataFrame([(None, text) for text in texts * 2], DOCUMENTS), "secrets", "draw"
+    )
     rows = scan_secrets(docs, tagger).select("secrets", "draw").collect()
     assert [[tuple(span) for span in row.secrets if span.kind != "crf"] for row in rows] == [
         pattern_spans(text or "") for text in texts * 2

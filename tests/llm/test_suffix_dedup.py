@@ -39,7 +39,9 @@ def odd_rows():
     rows += [(number, edited(base, number, 4)) for number in range(200, 215)]
     rows += [(5, base), (6, base), (6, base), (-3, base[100:400]), (None, base), (None, None), (7, None), (8, "")]
     rows += [(9, "short"), (10, "short"), (11, "a" * 49), (12, "a" * 50), (13, "a" * 3000), (14, "ab" * 500)]
-    rows += [(15, prose("twin", 40)), (15, prose("twin", 50)), (16, prose("own", 30) * 3), (17, "\0" * 70), (18, "\0" * 60)]
+    rows += [
+        (15, prose("twin", 40)), (15, prose("twin", 50)), (16, prose("own", 30) * 3), (17, "\0" * 70), (18, "\0" * 60)
+    ]
     return rows + [(20, long_text), (19, long_text[40_000:40_200]), (21, edited(long_text, 1, 30)), (22, "ba" * 40)]
 
 

@@ -87,14 +87,18 @@ def test_odd_rows_round_trip_with_clashing_columns(spark, tmp_path, name, by_wor
     docs = with_clashing_columns(spark.createDataFrame(ODD_ROWS, DOCUMENTS), "start", "tie", "key_0", "n_tokens")
     path = str(tmp_path / "a store")
     write_token_store(docs, path, Encoder(tokenizer_file(name), by_word=by_word), 2)
-    assert list(map(tuple, read_documents(spark, path).orderBy("start").collect())) == list(plain_layout(ODD_ROWS, name))
+    assert list(
+        map(tuple, read_documents(spark, path).orderBy("start").collect())
+    ) == list(plain_layout(ODD_ROWS, name))
 
 
 def test_any_token_is_read_directly_across_pages_and_files(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    write_token_store(session.createDataFrame(ODD_ROWS, DOCUMENTS), output, Encoder(tokenizer_file()), 2, page_tokens=200)
+    write_token_store(
+        session.createDataFrame(ODD_ROWS, DOCUMENTS), output, Encoder(tokenizer_file()), 2, page_tokens=200
+    )
     pages = read_manifest(session, output).collect()
     assert len(pages) > len({page.file for page in pages}) > 1
 
@@ -115,5 +119,7 @@ def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, out
 
 
 def test_the_stored_corpus(spark, stored_dir):
-    expected = [(*row[:3], zlib.crc32(row[3])) for row in plain_layout(stored_rows(stored_dir, "documents", "doc_id", "text"))]
+    expected = [
+        (*row[:3], zlib.crc32(row[3])) for row in plain_layout(stored_rows(stored_dir, "documents", "doc_id", "text"))
+    ]
     assert sorted(map(tuple, queries.token_files(spark, stored_dir).collect())) == expected

@@ -29,7 +29,7 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 
 def equal_prefixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Number the strings of `length` bytes, at least eight, at the distinct `starts` in sorted order, equal ones alike."""
+    """Rank the strings of `length` bytes, at least eight, at the distinct `starts`. Equal ones share a rank."""
     keys = grams(data)
     wanted = np.zeros(len(data), bool)
     wanted[starts] = True

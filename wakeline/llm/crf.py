@@ -81,7 +81,7 @@ def fit(
 
 
 def gradients(model: ChainModel, features: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slope of the log-likelihood in weights and transitions: observed less expected counts, by forward-backward."""
+    """The slopes of the log-likelihood: observed counts less those that the forward-backward algorithm expects."""
     emissions, one_hot = model.emissions(features), np.eye(len(model.transitions))
     odds, moves = np.exp(emissions - emissions.max(axis=2, keepdims=True)), np.exp(model.transitions)
     forward = np.empty((len(tags) + 1, *odds.shape[1:]))

@@ -120,8 +120,8 @@ def _join(docs: DataFrame, shingle_words: int, threshold: float, task_shingles:
     wordless = Lookup(profiles.where("n_shingles = 0").select("digest", "n_shingles").distinct())
     exact = wordless.join_to(copies.later, ["digest"], "left", salt_by=["doc_id"]).where("n_shingles IS NULL")
     links = links.union(exact.selectExpr("doc_id", "first_id", "1D")).where("doc_id != other_id")
-    ordered = links.selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id", "similarity")
-    return _Joined(copies, profiles, ordered)
+    ends = "greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id"
+    return _Joined(copies, profiles, links.selectExpr(*ends, "similarity"))
 
 
 def _roots(links: DataFrame) -> Lookup:
@@ -176,12 +176,12 @@ def _plans(members: DataFrame, task_shingles: int) -> DataFrame:
             for side, on in is_on.items()
         },
     )
-    fits = f"load <= {task_shingles}"
+    fits, has_shrunk = f"load <= {task_shingles}", "coalesce(load < 0.75 * parent_load, true)"
     return totals.where("n_sets > 1 AND least(left_pieces, right_pieces) > 0").selectExpr(
         "region",
         "load",
         *(f"if({fits}, 1, {side}_pieces) AS {side}_pieces" for side in is_on),
-        f"NOT {fits} AND least(left_pieces, right_pieces) > 2 AND coalesce(load < 0.75 * parent_load, true) AS is_split",
+        f"NOT {fits} AND least(left_pieces, right_pieces) > 2 AND {has_shrunk} AS is_split",
     )
 
 
@@ -237,7 +237,8 @@ class _Signatures:
         keys, family = keys[order], family[order]
 
         n_unique = np.diff(self._offsets) - np.bincount(family, minlength=len(self._rows))
-        is_rare = n_unique[family] + place_in_run(run_offsets(family)) <= self._similarity.leeway(sizes[self._rows[family]])
+        n_rarer = n_unique[family] + place_in_run(run_offsets(family))
+        is_rare = n_rarer <= self._similarity.leeway(sizes[self._rows[family]])
         n_rare = np.bincount(self._rows[family[is_rare]], minlength=len(sizes))
         shingles = np.concatenate([np.zeros(0, np.int64), *(self._sets[row] for row in np.flatnonzero(n_rare))])
         return pa.table(

@@ -42,7 +42,7 @@ class LanguageProfiles:
     size: int
 
     def closest(self, text: str | None) -> tuple[str, float]:
-        """The nearest language, the first by name among equals, and 1 less its share of the largest possible distance."""
+        """The nearest language, the first by name among equals, and 1 less its share of the greatest distance."""
         grams, counts = gram_counts(text or "")
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0

@@ -114,7 +114,8 @@ class _Descent:
 
     def improve(self, lists: DataFrame) -> DataFrame:
         """Introduce the neighbours of each node to each other."""
-        circles = self.nearest_edges(lists).selectExpr("stack(2, node, other, other, node) AS (circle, node)", "is_fresh")
+        both_ways = "stack(2, node, other, other, node) AS (circle, node)"
+        circles = self.nearest_edges(lists).selectExpr(both_ways, "is_fresh")
         return self._round(lists, circles, n_proposals=max(self.degree // 3, 2))
 
     def nearest_edges(self, lists: DataFrame) -> DataFrame:
@@ -127,9 +128,9 @@ class _Descent:
         def shard_of(column: str) -> str:
             return f"pmod(xxhash64({column}), {self.n_shards})"
 
-        members = circles.join(
-            lists.selectExpr("node", "code", f"coalesce(get(scores, {self.degree - 1}), float('-inf')) AS floor"), "node"
-        ).selectExpr("*", f"{shard_of('node')} AS shard", f"{shard_of('circle')} AS batch")
+        floor = f"coalesce(get(scores, {self.degree - 1}), float('-inf')) AS floor"
+        members = circles.join(lists.selectExpr("node", "code", floor), "node")
+        members = members.selectExpr("*", f"{shard_of('node')} AS shard", f"{shard_of('circle')} AS batch")
         proposals = members.groupBy("batch").applyInArrow(lambda batch: _propose(batch, n_proposals), _PROPOSALS)
         owners, degree = lists.selectExpr("*", f"{shard_of('node')} AS shard"), self.degree
         shards = owners.groupBy("shard").cogroup(proposals.groupBy("shard"))

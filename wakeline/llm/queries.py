@@ -37,7 +37,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all 50-byte strings that an earlier one has are cut out, and a digest of the rest."""
+    """What each document loses with the 50-byte strings that an earlier one has, and a digest of the rest."""
     return remove_repeats(load(spark, data_dir, "documents"), min_bytes=50).selectExpr(
         "doc_id",
         "n_bytes",
@@ -137,4 +137,5 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document shares 13 words, with at most two replaced, with a benchmark item, and with which."""
     flagged = flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
-    return flagged.selectExpr("doc_id", "contaminated", "n_equal", "array_join(CAST(item_ids AS ARRAY<STRING>), ',') AS items")
+    items = "array_join(CAST(item_ids AS ARRAY<STRING>), ',') AS items"
+    return flagged.selectExpr("doc_id", "contaminated", "n_equal", items)

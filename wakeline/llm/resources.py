@@ -36,7 +36,7 @@ def run_in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFra
 
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block when it ends, not at some later garbage collection."""
+    """Have Spark drop the shuffle files of each action in the block as it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

@@ -37,8 +37,12 @@ _PREFIXED = (
 )
 # Credentials that are recognizable by what introduces them, and such introductions.
 _BARE = ("<hex:16-64>", "<base62:10-48>", "<base64:40-40>", "<base64:22-42>==", "<upper:1-1><lower:4-8><digit:2-4>")
-_NAMES = "password passwd pwd passphrase secret client_secret token auth_token api_key apiKey ACCESS_KEY credential".split()
-_SETTINGS = ("{name}={}", "{name}: {}", '{name} = "{}"', "{name}='{}'", '"{name}": "{}",', "export {name}={}", "--{name} {}")
+_NAMES = (
+    "password passwd pwd passphrase secret client_secret token auth_token api_key apiKey ACCESS_KEY credential"
+).split()
+_SETTINGS = (
+    "{name}={}", "{name}: {}", '{name} = "{}"', "{name}='{}'", '"{name}": "{}",', "export {name}={}", "--{name} {}"
+)
 _INTRODUCTIONS = (*_SETTINGS, "the {name} is {}", "Authorization: Bearer {}", "postgres://admin:{}@db.example.com/app")
 # Things with digits and signs that are no secrets, and settings that hold none.
 _LOOK_ALIKES = (

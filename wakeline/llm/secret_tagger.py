@@ -68,7 +68,8 @@ class SecretTagger:
         tags = np.full(len(tokens.starts), OUTSIDE)
         for base, (_, spans) in zip(tokens.text_offsets, examples):
             for start, end in spans:
-                first, after = np.searchsorted(tokens.ends, base + start, "right"), np.searchsorted(tokens.starts, base + end)
+                first = np.searchsorted(tokens.ends, base + start, "right")
+                after = np.searchsorted(tokens.starts, base + end)
                 tags[first:after], tags[first] = INSIDE, BEGIN
         chains = np.resize(np.arange(len(tags)), (-(-len(tags) // _CHAIN_TOKENS), _CHAIN_TOKENS)).T
         features = np.stack([numbers[chains] for numbers in tokens.features()])

@@ -49,7 +49,7 @@ class Similarity:
         return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
 
     def sets(self, texts: ArrowColumn) -> list[np.ndarray]:
-        """The ascending, distinct shingles of each text. A text with too few words is one shingle, unless it has none."""
+        """The ascending, distinct shingles of each text. Too few words make one shingle, and no words none."""
         vocabulary, occurrences, offsets = split_words(pc.ascii_lower(texts))
         words = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary)).view(np.int64)[occurrences]
         shingles, found = _runs(words, self.shingle_words), []

@@ -46,7 +46,8 @@ class RegionJoin:
     def split(self, members: pa.Table, pivots: pa.Table) -> pa.Table:
         """Deal any part of a region's `members` into the cells and windows of the region's `pivots`."""
         columns = ["doc_id", "side", "shingles"]
-        table = pa.concat_tables([pivots.sort_by("slot").select(columns), members.select(columns)], promote_options="permissive")
+        pivots_first = [pivots.sort_by("slot").select(columns), members.select(columns)]
+        table = pa.concat_tables(pivots_first, promote_options="permissive")
         region = _Region(self, table)
         rows = np.arange(pivots.num_rows, table.num_rows)
         rows, children, sides = region.route(rows, numbers(table["side"])[rows], np.arange(pivots.num_rows))
