@@ -84,7 +84,8 @@ def test_hosts(spark, url, host):
 
 
 def test_visible_text(spark):
-    html = '<!DOCTYPE html><SCRIPT>t="</p>"</script><p class=a>1 < 2 <b>&amp;lt;</b><br/>x<!-- <p>no --><pre>&copy;<style>p'
+    html = '<!DOCTYPE html><SCRIPT>t="</p>"</script><p class=a>1 < 2 <b>&amp;lt;</b><br/>x'
+    html += "<!-- <p>no --><pre>&copy;<style>p"
     text = spark.range(1).select(visible_text(F.lit(html))).first()[0]
     assert [line for line in text.split("\n") if line] == ["1 < 2 &lt;", "x", "©"]
 

@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import stored_rows, with_clashing_columns
 from wakeline.llm import queries
-from wakeline.llm.graph_search import nearest_neighbours
+from wakeline.llm.graph_search import measure_recall, nearest_neighbours
 from wakeline.llm.nn_descent import build_graph
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -35,8 +35,13 @@ def test_recall_with_clusters_uneven_lengths_and_a_flood_of_copies(spark):
     assert graph.nodes.selectExpr("max(size(links))").first()[0] <= 3 * 16
 
     # Small shards leave each query few entry points, so that it has to walk the graph.
-    found = nearest_neighbours(graph, graph.vectors.where("vec_id % 20 = 0"), 10, 40, shard_nodes=30).collect()
-    assert recall(found, brute_force(vectors, range(0, 4000, 20), 10)) >= 0.95
+    result = nearest_neighbours(graph, graph.vectors.where("vec_id % 20 = 0"), 10, 40, shard_nodes=30)
+    found, expected = result.collect(), list(brute_force(vectors, range(0, 4000, 20), 10))
+    assert recall(found, expected) >= 0.95
+    nearest_seven = result.where("rank <= 7")
+    assert measure_recall(graph, nearest_seven, 10) == pytest.approx(
+        recall(nearest_seven.collect(), expected), abs=0.01
+    )
     assert all(row.score == pytest.approx(points[row.query_id] @ points[row.vec_id], abs=1e-12) for row in found)
 
 

@@ -15,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import flat_lists, list_column, numbers, offsets_of, row_of_each, run_offsets
@@ -34,7 +35,7 @@ _ENTRY_POINTS = 512
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 80, *, shard_nodes: int = SHARD_NODES
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 200, *, shard_nodes: int = SHARD_NODES
 ) -> DataFrame:
     """The `k` rows found nearest to each of the `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -47,12 +48,50 @@ def nearest_neighbours(
     return run_in_steps(queries.sparkSession, lambda: _ranked(graph, search.beams(graph.nodes, asked), k))
 
 
+def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int = 20, n_queries: int = 200) -> float:
+    """The share of their `k` true neighbours that a sample of at most `n_queries` has `found`; 1 if there are none.
+
+    The sample is compared with every row, so use this to choose a beam width for new data.
+    """
+    asked = graph.vectors.join(found.selectExpr("query_id AS vec_id"), "vec_id", "left_semi")
+    sample = asked.orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
+    if not sample.num_rows:
+        return 1.0
+    scored = graph.vectors.sortWithinPartitions("vec_id").mapInArrow(
+        lambda batches: (_best_rows(sample, batch, k + 1) for batch in batches),
+        "query_id BIGINT, vec_id BIGINT, distance DOUBLE",
+    )
+    hits = _first_ranks(scored, k).join(
+        found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left"
+    )
+    return hits.selectExpr("count(hit) / count(*)").first()[0]
+
+
+def _best_rows(queries: pa.Table, rows: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    distances = -_matrix(queries) @ _matrix(rows).T
+    best = np.argsort(distances, axis=1, kind="stable")[:, :count]
+    return pa.record_batch(
+        {
+            "query_id": np.repeat(numbers(queries["vec_id"]), best.shape[1]),
+            "vec_id": numbers(rows["vec_id"])[best].ravel(),
+            "distance": np.take_along_axis(distances, best, axis=1).ravel(),
+        }
+    )
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return flat_lists(rows["vector"])[0].reshape(rows.num_rows, -1)
+
+
 def _ranked(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
     """Turn the best nodes back into rows. One more than `k` is carried along, in case it is the query's own."""
     by_id = "OVER (PARTITION BY vector ORDER BY vec_id)"
     firsts = graph.vectors.selectExpr("*", f"row_number() {by_id} AS place").where(f"place <= {k + 1}")
     rows = firsts.selectExpr("vec_id", f"first(vec_id) {by_id} AS node")
-    found = beams.selectExpr("query_id", f"inline(slice(beam, 1, {k + 1}))").join(rows, "node")
+    return _first_ranks(beams.selectExpr("query_id", f"inline(slice(beam, 1, {k + 1}))").join(rows, "node"), k)
+
+
+def _first_ranks(found: DataFrame, k: int) -> DataFrame:
     return (
         found.where("vec_id != query_id")
         .selectExpr(
@@ -135,8 +174,7 @@ def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 def _score(held: pa.Table, requests: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """The best `width` candidates within each request's limit. A request without any gets entry points."""
-    nodes, vectors = numbers(held["node"]), flat_lists(held["vector"])[0].reshape(held.num_rows, -1)
-    asked = flat_lists(requests["vector"])[0].reshape(requests.num_rows, -1)
+    nodes, vectors, asked = numbers(held["node"]), _matrix(held), _matrix(requests)
     candidates, offsets = flat_lists(requests["candidates"])
     places, distances = [], []
     for query_id, vector, limit, (start, end) in zip(
@@ -146,7 +184,7 @@ def _score(held: pa.Table, requests: pa.RecordBatch, width: int) -> pa.RecordBat
             rows = np.searchsorted(nodes, candidates[start:end])
         else:
             rows = (query_id % len(nodes) + np.arange(min(_ENTRY_POINTS, len(nodes)))) % len(nodes)
-        away = -(vectors.take(rows, axis=0) * vector).sum(axis=1)
+        away = -np.einsum("ij,j->i", vectors.take(rows, axis=0), vector)
         rows, away = rows[away <= limit], away[away <= limit]
         best = np.lexsort((rows, away))[:width]
         places.append(rows[best])

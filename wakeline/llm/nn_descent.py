@@ -45,7 +45,7 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 24, *, min_change: float = 0.08, max_rounds: int = 20
+    embeddings: DataFrame, degree: int = 24, *, min_change: float = 0.1, max_rounds: int = 20
 ) -> NeighbourGraph:
     """Index every row of `embeddings` (`vec_id`, `embedding`), linking it to about its `degree` nearest and back.
 
