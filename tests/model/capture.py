@@ -10,7 +10,6 @@ from itertools import pairwise, takewhile
 from tests.model.basics import (
     EVENTS,
     MIDWEEK,
-    Accepts,
     Record,
     canonical,
     canonical_or_none,
