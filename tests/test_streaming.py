@@ -153,6 +153,8 @@ def test_a_repeated_batch_is_not_counted_twice(spark, output):
     for batch_id, part in [(0, events[:2]), (1, events[2:]), (1, events[2:])]:
         job.process(frame(spark, WAL_EVENTS, part), batch_id)
     assert shown(job, "chunks", "logged") == [(3, 2)]
+    with pytest.raises(OutOfOrderBatch, match="checkpoint is at 0"):
+        job.process(frame(spark, WAL_EVENTS, events), 0)
 
 
 def test_a_transaction_appears_only_with_its_commit_and_then_whole(spark, output):
