@@ -1,7 +1,7 @@
 """Greedy search of a neighbour graph, for many queries at once.
 
-A query keeps a *beam* of the best nodes it has met. In each round it follows the links of those that are
-new in the beam, and it is done when a round brings none. The graph stays partitioned: a query sends its
+A query keeps a *beam* of the best nodes it has met. At each hop it follows the links of those that are
+new in the beam, and it is done when a hop brings none. The graph stays partitioned: a query sends its
 vector to the shards that hold its candidates, and gets back those that beat the worst of its beam.
 """
 

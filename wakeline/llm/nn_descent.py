@@ -1,11 +1,11 @@
 """A graph of nearest neighbours by inner product, built with NN-descent.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (2011). A neighbour of a neighbour is likely to be a neighbour. In each round, a join brings
+Measures" (2011). A neighbour of a neighbour is likely to be a neighbour. In each pass, a join brings
 together the vectors of every node's *circle*, the nodes it lists and those that list it. The members of a
 circle are proposed to each other, and every node keeps the best it has seen.
 
-A node is in a bounded number of circles, each of bounded size, so a round is linear in the nodes and has
+A node is in a bounded number of circles, each of bounded size, so a pass is linear in the nodes and has
 no hot key. Equal vectors are one node.
 """
 
@@ -27,7 +27,7 @@ from wakeline.plans.scratch import materialize, release
 ship_with_tasks(__name__)
 
 _LISTS = "node BIGINT, code ARRAY<FLOAT>, near ARRAY<BIGINT>, scores ARRAY<FLOAT>, fresh ARRAY<BOOLEAN>"
-"""Each node's vector in single precision, its neighbours from the best on, and which of them the last round found."""
+"""Each node's vector in single precision, its neighbours from the best on, and which of them the last pass found."""
 _PROPOSALS = "shard BIGINT, nodes ARRAY<BIGINT>, others ARRAY<BIGINT>, scores ARRAY<FLOAT>"
 _SHARD_NODES = 512
 _CIRCLES_AT_A_TIME = 64
@@ -45,11 +45,11 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 24, *, min_change: float = 0.1, max_rounds: int = 20
+    embeddings: DataFrame, degree: int = 24, *, min_change: float = 0.1, max_passes: int = 20
 ) -> NeighbourGraph:
     """Index every row of `embeddings` (`vec_id`, `embedding`), linking it to about its `degree` nearest and back.
 
-    Rounds end when they replace less than `min_change` of all neighbours, or after `max_rounds`.
+    Passes end when they replace less than `min_change` of all neighbours, or after `max_passes`.
 
     A row takes no part if its id is null, or if its vector is null, zero or holds a null or non-finite
     number. Of several vectors under one id the one that sorts first counts. Shorter vectors are padded
@@ -65,7 +65,7 @@ def build_graph(
         # One common scale keeps all products within single precision, and in the same order.
         code = f"transform(vector, x -> float(x / {largest or 1.0!r}D)) AS code"
         lists = materialize(descent.first_lists(distinct.selectExpr("node", code), n_nodes))
-        for _ in range(max_rounds):
+        for _ in range(max_passes):
             earlier, lists = lists, materialize(descent.improve(lists))
             release(earlier)
             changes = lists.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0
@@ -91,7 +91,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Descent:
-    """Rounds over lists of `degree` neighbours. Circles and nodes are handled in `n_shards` groups."""
+    """Passes over lists of `degree` neighbours. Circles and nodes are handled in `n_shards` groups."""
 
     degree: int
     n_shards: int
@@ -110,13 +110,13 @@ class _Descent:
             "node",
             "true AS is_fresh",
         )
-        return self._round(lists, circles, n_proposals=self.degree)
+        return self._pass(lists, circles, n_proposals=self.degree)
 
     def improve(self, lists: DataFrame) -> DataFrame:
         """Introduce the neighbours of each node to each other."""
         both_ways = "stack(2, node, other, other, node) AS (circle, node)"
         circles = self.nearest_edges(lists).selectExpr(both_ways, "is_fresh")
-        return self._round(lists, circles, n_proposals=max(self.degree // 3, 2))
+        return self._pass(lists, circles, n_proposals=max(self.degree // 3, 2))
 
     def nearest_edges(self, lists: DataFrame) -> DataFrame:
         """Each `node` with each `other` that it lists. Of the many that may list a popular one, only the best count."""
@@ -124,7 +124,7 @@ class _Descent:
         ranked = edges.selectExpr("*", "row_number() OVER (PARTITION BY other ORDER BY score DESC, node) AS place")
         return ranked.where(f"place <= {2 * self.degree}")
 
-    def _round(self, lists: DataFrame, circles: DataFrame, n_proposals: int) -> DataFrame:
+    def _pass(self, lists: DataFrame, circles: DataFrame, n_proposals: int) -> DataFrame:
         def shard_of(column: str) -> str:
             return f"pmod(xxhash64({column}), {self.n_shards})"
 
