@@ -20,7 +20,7 @@ class Lookup:
     """A stored table with few rows per key. It is broadcast if it is small, and otherwise joined with salt."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows, self._is_small = measured(rows)
+        self.rows, self.is_small = measured(rows)
 
     def join_to(
         self,
@@ -35,7 +35,7 @@ class Lookup:
         The rows of a hot key are dealt out by their `salt_by` columns, into more pieces the hotter it
         is, and only that key's entries are copied to meet them.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         group = f"xxhash64({', '.join(keys)}) AS _group"
         sample = sample_groups(rows.selectExpr(group))
