@@ -23,6 +23,8 @@ from wakeline.plans.scratch import broadcast_if_small, materialize
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), r'[\p{L}\p{M}\p{N}]+', 0)"
 _ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 """Identifies a row although ids may be null or repeated."""
+_SCREEN_SLOTS = 1 << 21
+"""The rows of the Bloom filter for large benchmarks, which make 32 MB whatever its input."""
 
 
 def _hashed_offsets(mask: str) -> list[int]:
@@ -100,7 +102,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
     item_seeds = _seeds(items.rows.selectExpr("item", "item_words AS words").distinct(), "item", rule.masks)
     doc_seeds = _seeds(texts.selectExpr("row", f"{_WORDS} AS words"), "row", rule.masks)
-    hits = Lookup(item_seeds.withColumnRenamed("place", "item_place")).join_to(doc_seeds, ["seed"], salt_by=["row"])
+    index = Lookup(item_seeds.withColumnRenamed("place", "item_place").dropna())
+    if not index.is_small:
+        doc_seeds = materialize(_screened(doc_seeds, index.rows))
+    hits = index.join_to(doc_seeds, ["seed"], salt_by=["row"])
     alignments = materialize(hits.selectExpr("row", "item", "place - item_place AS shift").distinct())
 
     # Only documents with a hit are split into words again, and each of them once.
@@ -119,6 +124,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     return _verified(compared, rule).distinct()
 
 
+def _screened(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Drop most seeds that no item has before they are shuffled, by a Bloom filter with two bits in one 64-bit slot."""
+    slot = F.expr(f"pmod(seed, {_SCREEN_SLOTS}) AS slot")
+    bits = "(shiftleft(1L, int(seed >> 52 & 63)) | shiftleft(1L, int(seed >> 58 & 63)))"
+    screen = F.broadcast(aggregate(item_seeds, [slot], taken=f"bit_or({bits})"))
+    return doc_seeds.select("*", slot).join(screen, "slot").where(f"(taken & {bits}) = {bits}").drop("slot", "taken")
+
+
 def _verified(compared: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments with a window, inside both texts, in which enough words are equal."""
     sized = compared.selectExpr(
