@@ -63,9 +63,11 @@ def train_tagger(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> Secr
     of your own, call `SecretTagger.train` instead.
     """
     drawn = docs.select("text", F.xxhash64(F.lit(seed), "text").alias("draw")).dropna()
+    # Without this thinning, every task of a large scan would hand in a full sample of its own.
+    drawn = drawn.where(F.xxhash64("draw") % max(docs.count() // (4 * n_examples), 1) == 0)
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
     sample = drawn.select("draw", F.substring("text", start, _EXCERPT_CHARACTERS).alias("excerpt"))
-    excerpts = [_labelled(row.excerpt) for row in sample.orderBy("draw", "excerpt").take(n_examples)]
+    excerpts = [_labelled(row.excerpt) for row in sample.distinct().orderBy("draw", "excerpt").take(n_examples)]
     return SecretTagger.train(practice_examples(excerpts, n_examples, seed))
 
 
