@@ -27,7 +27,7 @@ from wakeline.llm.copies import DIGEST, Copies, find_copies
 from wakeline.llm.resources import run_in_steps
 from wakeline.llm.shared_keys import KeyCounts, map_with_key_counts
 from wakeline.llm.shingles import Similarity
-from wakeline.llm.voronoi import LINKS, N_PIVOTS, ROUTED, RegionJoin
+from wakeline.llm.voronoi import LINKS, N_PIVOTS, ROUTED, SET_COLUMNS, RegionJoin
 from wakeline.plans.graphs import component_roots
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.lookup import Lookup
@@ -40,7 +40,11 @@ TASK_SHINGLES = 1 << 19
 
 _WEIGHT = "size(shingles) + 32"
 """What a set adds to the load of a task. The constant bounds the number of tiny ones."""
-_PROFILES = "doc_id BIGINT, digest BINARY, n_shingles BIGINT, signatures ARRAY<BIGINT>, shingles ARRAY<BIGINT>"
+_PROFILES = (
+    "doc_id BIGINT, digest BINARY, n_shingles BIGINT, signatures ARRAY<BIGINT>, shingles ARRAY<BIGINT>, "
+    "centrality BIGINT"
+)
+"""`centrality` is how often a text's rarest signature occurs. Among near copies it is highest for their original."""
 
 
 class _Joined(NamedTuple):
@@ -137,8 +141,9 @@ def _first_regions(profiles: DataFrame) -> DataFrame:
     ends = aggregate(holders, ["signature"], other_id="min(doc_id)", last_id="max(doc_id)")
     firsts = Lookup(ends.where("other_id < last_id").drop("last_id"))
     roots = _roots(firsts.join_to(holders, ["signature"], salt_by=["doc_id"]).where("doc_id > other_id"))
+    carried = "doc_id", "shingles", "centrality"
     return roots.join_to(candidates, ["doc_id"], "left", salt_by=["digest"]).selectExpr(
-        "array(coalesce(root, doc_id)) AS region", "bigint(NULL) AS parent_load", "0 AS side", "doc_id", "shingles"
+        "array(coalesce(root, doc_id)) AS region", "bigint(NULL) AS parent_load", "0 AS side", *carried
     )
 
 
@@ -155,7 +160,7 @@ def _join_regions(members: DataFrame, join: RegionJoin, task_shingles: int) -> D
         routed = materialize(_split(planned.where("is_split"), join, task_shingles))
         links.append(routed.where("child IS NULL").select("doc_id", "other_id", "similarity"))
         members = routed.where("child IS NOT NULL").selectExpr(
-            "array_append(region, bigint(child)) AS region", "load AS parent_load", "side", "doc_id", "shingles"
+            "array_append(region, bigint(child)) AS region", "load AS parent_load", *SET_COLUMNS
         )
 
 
@@ -186,15 +191,18 @@ def _plans(members: DataFrame, task_shingles: int) -> DataFrame:
 
 
 def _split(members: DataFrame, join: RegionJoin, task_shingles: int) -> DataFrame:
-    """Draw each region's pivots, and route its members in parts that each meet a copy of them."""
+    """Choose each region's pivots, and route its members in parts that each meet a copy of them.
+
+    The first pivot is the most central set, whose core takes in a flood of its near copies. The others are random.
+    """
     n_parts = f"ceil(4 * load / {task_shingles})"
     drawn = members.selectExpr("*", "xxhash64(region, doc_id) AS draw")
     pivots = aggregate(
-        drawn.withColumn("slot", F.pmod("draw", F.lit(N_PIVOTS))),
+        drawn.selectExpr("*", f"explode(array(0, 1 + pmod(draw, {N_PIVOTS - 1}))) AS slot"),
         ["region", "load", "slot"],
-        pivot="min_by(struct(doc_id, side, shingles), draw)",
+        pivot=f"max_by(struct({', '.join(SET_COLUMNS)}), struct(if(slot = 0, centrality, 0), draw))",
     ).selectExpr("region", "load", "slot", "pivot.*", f"explode(sequence(0L, {n_parts} - 1)) AS part")
-    parts = drawn.selectExpr("region", "load", f"pmod(xxhash64(draw), {n_parts}) AS part", "doc_id", "side", "shingles")
+    parts = drawn.selectExpr("region", "load", f"pmod(xxhash64(draw), {n_parts}) AS part", *SET_COLUMNS)
 
     def route(key: tuple[pa.Scalar, ...], part: pa.Table, its_pivots: pa.Table) -> pa.Table:
         routed = join.split(part, its_pivots)
@@ -231,7 +239,8 @@ class _Signatures:
     def profiles(self, counts_of: KeyCounts) -> pa.Table:
         """Each text's size; the shared ones among its rarest signatures; and its set, if there are any such."""
         sizes = np.array([len(shingles) for shingles in self._sets], np.int64)
-        counts = counts_of(self.keys)
+        counts, centrality = counts_of(self.keys), np.zeros_like(sizes)
+        np.maximum.at(centrality, self._rows, np.minimum.reduceat(counts, self._offsets[:-1]))
         keys, family, counts = (column[counts > 1] for column in (self.keys, row_of_each(self._offsets), counts))
         order = np.lexsort((keys, counts, family))
         keys, family = keys[order], family[order]
@@ -248,5 +257,6 @@ class _Signatures:
                 "n_shingles": sizes,
                 "signatures": list_column(keys[is_rare], offsets_of(n_rare)),
                 "shingles": list_column(shingles, offsets_of(sizes * (n_rare > 0))),
+                "centrality": centrality,
             }
         )

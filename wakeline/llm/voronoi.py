@@ -27,8 +27,9 @@ from wakeline.llm.shingles import Similarity
 
 ship_with_tasks(__name__)
 
+SET_COLUMNS = ["doc_id", "side", "shingles", "centrality"]
 LINKS = "doc_id BIGINT, other_id BIGINT, similarity DOUBLE"
-ROUTED = f"{LINKS}, child INT, side INT, shingles ARRAY<BIGINT>"
+ROUTED = f"{LINKS}, child INT, side INT, shingles ARRAY<BIGINT>, centrality BIGINT"
 """Either a set in a `child` of its region, or a link that routing has already found."""
 
 N_PIVOTS = 8
@@ -45,8 +46,7 @@ class RegionJoin:
 
     def split(self, members: pa.Table, pivots: pa.Table) -> pa.Table:
         """Deal any part of a region's `members` into the cells and windows of the region's `pivots`."""
-        columns = ["doc_id", "side", "shingles"]
-        pivots_first = [pivots.sort_by("slot").select(columns), members.select(columns)]
+        pivots_first = [pivots.sort_by("slot").select(SET_COLUMNS), members.select(SET_COLUMNS)]
         table = pa.concat_tables(pivots_first, promote_options="permissive")
         region = _Region(self, table)
         rows = np.arange(pivots.num_rows, table.num_rows)
