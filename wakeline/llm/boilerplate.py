@@ -18,23 +18,26 @@ _BLOCK_TAGS = (
     "address article aside blockquote body br dd div dl dt figcaption figure footer form h[1-6] head header hr li "
     "main nav ol option p pre section table td th title tr ul"
 ).split()
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
+# Common HTML character references, without their `&` and `;`.
 _ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
+    "amp": "&",
+    "lt": "<",
+    "gt": ">",
+    "quot": '"',
+    "apos": "'",
+    "#39": "'",
+    "#x27": "'",
+    "nbsp": " ",
+    "copy": "©",
+    "middot": "·",
 }
 _HIDDEN = r"(?:script\b.*?(?:</script\s*>|\z)|style\b.*?(?:</style\s*>|\z)|!--.*?(?:-->|\z))"
 _LINE_BREAK = rf"(?is)<(?:{_HIDDEN}|/?(?:{'|'.join(_BLOCK_TAGS)})(?:[\s/][^<>]*)?>)"
 _OTHER_TAG = r"<[A-Za-z/!?][^<>]*>"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
-_TRIMMED = r"btrim(line, ' \t\r')"
+# Trimming the right end walks the whole line, so it is done only where there is something to trim.
+_TRIMMED = r"""if(endswith(line, ' ') OR endswith(line, '\t') OR endswith(line, '\r'),
+                  trim(BOTH ' \t\r' FROM line), trim(LEADING ' \t\r' FROM line))"""
 
 
 def host_of(url: Column) -> Column:
@@ -45,9 +48,15 @@ def host_of(url: Column) -> Column:
 def visible_text(html: Column) -> Column:
     """The text of a page with a line for each block, and without tags, scripts, styles and comments."""
     text = F.regexp_replace(F.regexp_replace(html, _LINE_BREAK, "\n"), _OTHER_TAG, "")
-    for reference, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(reference), F.lit(character))
-    return text
+
+    def decoded(piece: Column, place: Column) -> Column:
+        choices = F.when(place == 0, piece)
+        for name, character in _ENTITIES.items():
+            rest = F.substr(piece, F.lit(len(name) + 2))
+            choices = choices.when(piece.startswith(f"{name};"), F.concat(F.lit(character), rest))
+        return choices.otherwise(F.concat(F.lit("&"), piece))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
 
 
 def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
