@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from functools import cache
 
 import numpy as np
 import pytest
@@ -18,9 +19,14 @@ def replaced(text, places):
     return " ".join("other" if place in places else word for place, word in enumerate(text.split()))
 
 
+@cache
+def hashed_words(text):
+    return np.array([hash(word) for word in re.findall(r"[^\W_]+", text.lower())])
+
+
 def overlaps(text, item):
     """Whether any 13 aligned words differ in at most two places."""
-    ours, theirs = (np.array([hash(word) for word in re.findall(r"[^\W_]+", each.lower())]) for each in (text, item))
+    ours, theirs = hashed_words(item), hashed_words(text)
     if min(len(ours), len(theirs)) < 13:
         return False
     equal = (ours[:, None] == theirs).astype(np.int8)
