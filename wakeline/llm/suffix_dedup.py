@@ -62,7 +62,7 @@ def remove_repeats(
     """
     if not GRAM_BYTES <= min_bytes <= _STRIDE:
         raise ValueError(f"min_bytes must be between {GRAM_BYTES} and {_STRIDE}")
-    windows = _Windows(min_bytes, max(GRAM_BYTES, min_bytes * 3 // 5), hot_bucket)
+    windows = _Windows(min_bytes, max(GRAM_BYTES, min_bytes // 2), hot_bucket)
     repeats = run_in_steps(docs.sparkSession, lambda: _repeats(docs, windows, piece_bytes))
 
     texts = identified_texts(docs).selectExpr("doc_id", "variant", "binary(text) AS content")
@@ -254,7 +254,18 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
 
 
 def _without_content(segments: pa.Table) -> pa.Table:
-    """Mark segments as known repeats, and scatter them so that they burden no bucket."""
-    scattered = scramble(scramble(numbers(segments["doc_id"])) + numbers(segments["start"]))
-    spans = segments.select(_SPAN_COLUMNS).add_column(0, "bucket", [scattered])
-    return spans.append_column("content", pa.nulls(segments.num_rows, pa.binary()))
+    """Turn known repeats into bare spans: one for each overlapping run, scattered so that they burden no bucket."""
+    doc_ids, variants, starts, ends = (numbers(segments[name]) for name in _SPAN_COLUMNS)
+    extends = (np.roll(starts, 1) <= starts) & (starts <= np.roll(ends, 1)) & (np.roll(ends, 1) <= ends)
+    runs = run_offsets(doc_ids, variants, np.cumsum(~extends))
+    first, last = runs[:-1], runs[1:] - 1
+    return pa.table(
+        {
+            "bucket": scramble(scramble(doc_ids[first]) + starts[first]),
+            "doc_id": doc_ids[first],
+            "variant": variants[first],
+            "start": starts[first],
+            "end": ends[last],
+            "content": pa.nulls(len(first), pa.binary()),
+        }
+    )
