@@ -61,7 +61,9 @@ def release(*tables: DataFrame) -> None:
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Store `rows`, and say whether they are small enough to broadcast."""
-    stored = _store(rows, rows.write.options(**UNENCODED), _scope.get())
+    # Such tables are mostly small, and a file for every shuffle partition would be mostly footers.
+    writer = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).write.options(**UNENCODED)
+    stored = _store(rows, writer, _scope.get())
     return stored, fits_broadcast(rows.sparkSession, _folders[stored])
 
 
