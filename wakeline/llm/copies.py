@@ -12,7 +12,7 @@ from wakeline.plans.lookup import Lookup
 from wakeline.plans.scratch import materialize, measured
 
 DIGEST = "unhex(sha2(text, 256))"
-VARIANT = "hash(text)"
+VARIANT = "xxhash64(text)"
 """Tells apart rows that share a `doc_id` but not their text."""
 
 
@@ -24,7 +24,7 @@ class Copies(NamedTuple):
     later: DataFrame
     """`doc_id`, `variant` and `digest` of the rows whose text also has a smaller id, the smallest being `first_id`."""
     first: DataFrame
-    """`doc_id`, `variant` and `text` of all other rows."""
+    """`doc_id`, `variant` and `text` of all other rows, each once however often it is repeated."""
     total_bytes: int
     """The size of all texts together."""
 
@@ -39,13 +39,21 @@ def find_copies(docs: DataFrame) -> Copies:
     """Compare the texts of `docs` by their SHA-256. Only digests are grouped, and partly before the shuffle."""
     texts = identified_texts(docs)
     digests = materialize(texts.selectExpr("doc_id", "variant", f"{DIGEST} AS digest", "octet_length(text) AS n_bytes"))
-    groups = aggregate(digests, ["digest"], first_id="min(doc_id)", last_id="max(doc_id)")
-    repeated = Lookup(groups.where("first_id < last_id").drop("last_id"))
-    later = repeated.join_to(digests, ["digest"], salt_by=["doc_id"]).where("doc_id > first_id")
-    later, is_small = measured(later.select("doc_id", "variant", "digest", "first_id").distinct())
+    groups = aggregate(digests, ["digest"], first_id="min(doc_id)", n_rows="count(*)")
+    shared = Lookup(groups.where("n_rows > 1").drop("n_rows")).join_to(digests, ["digest"], salt_by=["doc_id"])
+    counted = aggregate(shared, ["doc_id", "variant", "digest", "first_id"], n_rows="count(*)")
+    is_later = F.expr("coalesce(doc_id > first_id, false)")
+    surplus, is_small = measured(counted.where(is_later | (F.col("n_rows") > 1)).drop("n_rows"))
+
+    def texts_against(listed: DataFrame, how: str) -> DataFrame:
+        keys = listed.selectExpr("doc_id AS listed_id", "variant AS listed_variant")
+        is_same = F.expr("doc_id <=> listed_id AND variant = listed_variant")
+        return texts.join(F.broadcast(keys) if is_small else keys, is_same, how)
+
+    first, repeated = texts_against(surplus, "left_anti"), surplus.where(~is_later)
     return Copies(
         digests=digests.select("doc_id", "digest"),
-        later=later,
-        first=texts.join(F.broadcast(later) if is_small else later, ["doc_id", "variant"], "left_anti"),
+        later=surplus.where(is_later),
+        first=first if repeated.isEmpty() else first.union(texts_against(repeated, "left_semi").distinct()),
         total_bytes=digests.selectExpr("coalesce(sum(n_bytes), 0)").first()[0],
     )

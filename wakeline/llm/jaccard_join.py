@@ -40,6 +40,8 @@ TASK_SHINGLES = 1 << 19
 
 _WEIGHT = "size(shingles) + 32"
 """What a set adds to the load of a task. The constant bounds the number of tiny ones."""
+_DRAW = "xxhash64(region, doc_id, shingles)"
+"""Deals out the sets of a region, also if they have one `doc_id`."""
 _PROFILES = (
     "doc_id BIGINT, digest BINARY, n_shingles BIGINT, signatures ARRAY<BIGINT>, shingles ARRAY<BIGINT>, "
     "centrality BIGINT"
@@ -196,7 +198,7 @@ def _split(members: DataFrame, join: RegionJoin, task_shingles: int) -> DataFram
     The first pivot is the most central set, whose core takes in a flood of its near copies. The others are random.
     """
     n_parts = f"ceil(4 * load / {task_shingles})"
-    drawn = members.selectExpr("*", "xxhash64(region, doc_id) AS draw")
+    drawn = members.selectExpr("*", f"{_DRAW} AS draw")
     pivots = aggregate(
         drawn.selectExpr("*", f"explode(array(0, 1 + pmod(draw, {N_PIVOTS - 1}))) AS slot"),
         ["region", "load", "slot"],
@@ -218,7 +220,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Let each piece of one side meet each of the other, for regions that pivots do not shrink. Most are one tile."""
     pieces = members.selectExpr(
         "*",
-        "pmod(xxhash64(doc_id, region), if(side = 2, right_pieces, left_pieces)) AS own",
+        f"pmod({_DRAW}, if(side = 2, right_pieces, left_pieces)) AS own",
         "explode(sequence(0L, if(side = 2, left_pieces, right_pieces) - 1)) AS other",
     )
     sided = pieces.withColumn("side", F.expr("if(side = 0, int(own < other) + 2 * int(own > other), side)"))

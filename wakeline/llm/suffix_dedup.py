@@ -34,9 +34,9 @@ from wakeline.plans.scratch import broadcast_if_small
 
 ship_with_tasks(__name__)
 
-_SEGMENTS = "bucket BIGINT, doc_id BIGINT, variant INT, start INT, end INT, content BINARY"
+_SEGMENTS = "bucket BIGINT, doc_id BIGINT, variant BIGINT, start INT, end INT, content BINARY"
 """Bytes `start` to `end` of a text. Without `content`, they are already known to be a repeat."""
-_SPANS = "doc_id BIGINT, variant INT, start INT, end INT"
+_SPANS = "doc_id BIGINT, variant BIGINT, start INT, end INT"
 _SPAN_COLUMNS = ["doc_id", "variant", "start", "end"]
 
 _PLACE_BITS = 20
