@@ -50,6 +50,13 @@ def test_an_overlap_is_located_by_its_words(spark):
     ]
 
 
+def test_a_long_text_that_aligns_with_an_item_at_every_word(spark):
+    docs = spark.createDataFrame([(1, "la " * 20_000)], DOCUMENTS)
+    found = find_overlaps(docs, spark.createDataFrame([(7, "la " * 40)], BENCHMARK))
+    spans = [(max(shift, 0), min(shift + 40, 20_000)) for shift in range(13 - 40, 20_000 - 13 + 1)]
+    assert bag(found.collect()) == bag((1, 7, start, end, end - start) for start, end in spans)
+
+
 def test_a_widely_leaked_item_without_broadcasts(strained_spark):
     rows = [(number, f"{prose(number, number % 7)} {edited(QUESTION, number, number % 20)}") for number in range(200)]
     docs, benchmark = strained_spark.createDataFrame(rows, DOCUMENTS), strained_spark.createDataFrame(

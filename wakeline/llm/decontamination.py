@@ -107,21 +107,23 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         doc_seeds = materialize(_screened(doc_seeds, index.rows))
     hits = index.join_to(doc_seeds, ["seed"], salt_by=["row"])
     alignments = materialize(hits.selectExpr("row", "item", "place - item_place AS shift").distinct())
+    return _verified(_compared(texts, items, alignments), rule).distinct()
 
-    # Only documents with a hit are split into words again, and each of them once.
-    candidates = aggregate(
-        items.join_to(alignments, ["item"], salt_by=["row"]),
-        ["row"],
-        candidates="collect_list(struct(item_id, item_words, shift))",
-    )
-    suspects = texts.join(broadcast_if_small(candidates), "row").selectExpr("row", "candidates", f"{_WORDS} AS words")
-    compare = "transform(each.item_words, (word, i) -> int(word = get(words, i + each.shift)))"
-    compared = suspects.selectExpr(
-        "row",
-        "size(words) AS n_words",
-        f"inline(transform(candidates, each -> struct(each.item_id, each.shift, {compare} AS is_equal)))",
-    )
-    return _verified(compared, rule).distinct()
+
+def _compared(texts: DataFrame, items: Lookup, alignments: DataFrame) -> DataFrame:
+    """For each alignment, whether each word of its item `is_equal` to the document's.
+
+    Only documents with a hit are split into words again. They are cut into overlapping stretches of twice the
+    longest item, and an alignment meets just the one it lies in, so no row grows with a document's hits or length.
+    """
+    stride = items.rows.selectExpr("max(size(item_words))").first()[0] or 1
+    placed = alignments.selectExpr("*", f"int(greatest(shift, 0) div {stride} * {stride}) AS base")
+    candidates = broadcast_if_small(items.join_to(placed, ["item"], salt_by=["row", "base"]))
+    suspects = texts.join(candidates.select("row"), "row", "left_semi").selectExpr("row", f"{_WORDS} AS words")
+    stretch = f"struct(base, size(words) AS n_words, slice(words, base + 1, {2 * stride}) AS stretch)"
+    stretches = suspects.selectExpr("row", f"inline(transform(sequence(0, size(words), {stride}), base -> {stretch}))")
+    is_equal = "transform(item_words, (word, i) -> int(word = get(stretch, i + shift - base))) AS is_equal"
+    return stretches.join(candidates, ["row", "base"]).selectExpr("row", "n_words", "item_id", "shift", is_equal)
 
 
 def _screened(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
