@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import bag, with_clashing_columns
-from wakeline.llm import queries
+from wakeline.llm import mixing, queries
 from wakeline.llm.mixing import mix_sources, poisson_quantiles, restore_shuffle_keys
 
 SOURCED = "doc_id BIGINT, text STRING, source STRING"
@@ -61,6 +61,25 @@ def test_shuffle_keys_can_be_restored(spark):
     assert bag(restored.collect()) == bag(mixed.select("doc_id", "text", "shuffle_key").collect())
 
 
+def test_a_tiny_source_with_a_large_weight_is_copied_on_many_tasks_to_the_same_mix(spark, monkeypatch):
+    docs = corpus(spark).union(spark.createDataFrame([(-1, "only text", "tiny")], SOURCED))
+    mixed = mix_sources(docs, {"web": 2, "tiny": 1})
+    rows = mixed.collect()
+    numbers = sorted(row.copy for row in rows if row.source == "tiny")
+    assert len(numbers) > mixing.MAX_MEETING_COPIES and numbers == list(range(len(numbers)))
+    assert bag(restore_shuffle_keys(mixed).collect()) == bag((row.doc_id, row.text, row.shuffle_key) for row in rows)
+
+    monkeypatch.setattr(mixing, "MAX_LOCAL_RATE", math.inf)
+    assert mix_sources(docs, {"web": 2, "tiny": 1}).collect() == rows
+
+
+def test_any_number_of_copies_can_be_dealt_out(spark, monkeypatch):
+    docs = corpus(spark).where("doc_id % 10 = 0")
+    rows = mix_sources(docs, scale=2).collect()
+    monkeypatch.setattr(mixing, "MAX_LOCAL_RATE", 0)
+    assert mix_sources(docs, scale=2).collect() == rows
+
+
 def test_odd_rows_with_clashing_columns(spark):
     rows = [
         (1, None, "a"), (2, "", "b"), (None, "x", None), (3, "twice", "c"), (3, "twice", "c"), (4, "y" * 10**6, "d")

@@ -19,11 +19,17 @@ from pyspark.sql import functions as F
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import numbers
 from wakeline.llm.resources import partitions_for
+from wakeline.plans.grouping import aggregate
 from wakeline.plans.lookup import Lookup
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import broadcast_if_small, materialize
 
 ship_with_tasks(__name__)
 
+MAX_LOCAL_RATE = 16
+"""Up to this rate, the task that reads a document makes all its copies. No result depends on it."""
+MAX_MEETING_COPIES = 4096
+"""The most copies of a document that meet in one task to be numbered again. No result depends on it."""
+
 _TAIL_DEVIATIONS = 12
 """Further from its mean, a Poisson distribution has less mass than a 53-bit draw can reach."""
 
@@ -59,12 +65,17 @@ def mix_sources(
     identity = _identity(F.col("doc.doc_id"), F.col("doc.text"), seed)
     rated = rates.join_to(rows.withColumn("identity", identity), ["source"], salt_by=["identity"])
     uniform = F.shiftrightunsigned("identity", 11) / float(1 << 53)
-    n_copies = F.arrow_udf(_poisson_counts, "BIGINT")(uniform, "rate")
-    repeated = rated.select("doc", "identity", F.explode(F.sequence(F.lit(-1), n_copies - 1)).alias("copy"))
-    keyed = repeated.where("copy >= 0").withColumn("shuffle_key", _shuffle_key(F.col("identity"), F.col("copy")))
+    counted = rated.withColumn("n_copies", F.arrow_udf(_poisson_counts, "BIGINT")(uniform, "rate"))
+    partitions = partitions_for(docs.sparkSession, scale * total_size)
+
+    # A small source with a large weight is read by few tasks, which must not write its whole share.
+    is_lifted = F.col("rate") > MAX_LOCAL_RATE
+    repeated = _copies(counted.where(~is_lifted), F.lit(0), F.col("n_copies"))
+    if not rates.rows.where(is_lifted).isEmpty():
+        repeated = repeated.union(_copies_on_many_tasks(counted.where(is_lifted), partitions))
+    keyed = repeated.withColumn("shuffle_key", _shuffle_key(F.col("identity"), F.col("copy")))
 
     # The keys are uniform, so their ranges are known without sampling.
-    partitions = partitions_for(docs.sparkSession, scale * total_size)
     key_range = F.expr(f"int(shuffle_key div {min(2**63 // partitions + 1, 2**63 - 1)})")
     shuffled = keyed.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
     marked = F.col("doc").withField("copy", F.col("copy")).withField("shuffle_key", F.col("shuffle_key"))
@@ -72,10 +83,19 @@ def mix_sources(
 
 
 def restore_shuffle_keys(mixed: DataFrame, seed: int = 0) -> DataFrame:
-    """Give `shuffle_key` back to a mix that was stored with only the columns of its documents."""
+    """The `doc_id`, `text` and `shuffle_key` of each row of a mix that was stored without its keys.
+
+    The copies of a document meet to be numbered. If there are very many, they are counted and made anew instead.
+    """
     identity = _identity(F.col("doc_id"), F.col("text"), seed)
-    copy = F.row_number().over(Window.partitionBy(identity).orderBy("doc_id")) - 1
-    return mixed.withColumn("shuffle_key", _shuffle_key(identity, copy))
+    rows = mixed.select(F.struct("doc_id", "text").alias("doc"), identity.alias("identity"))
+    floods = broadcast_if_small(rows.groupBy("identity").count().where(F.col("count") > MAX_MEETING_COPIES))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy("doc.doc_id")) - 1
+    numbered = rows.join(floods, "identity", "left_anti").withColumn("copy", copy)
+    if not floods.isEmpty():
+        counted = aggregate(rows.join(floods, "identity", "left_semi"), ["doc", "identity"], n_copies="count(*)")
+        numbered = numbered.unionByName(_copies_on_many_tasks(counted, partitions_for(mixed.sparkSession, 0)))
+    return numbered.select("doc.*", _shuffle_key(F.col("identity"), F.col("copy")).alias("shuffle_key"))
 
 
 def poisson_quantiles(probabilities: np.ndarray, mean: float) -> np.ndarray:
@@ -90,6 +110,19 @@ def poisson_quantiles(probabilities: np.ndarray, mean: float) -> np.ndarray:
     return counts[np.searchsorted(cumulative / cumulative[-1], probabilities, "right")]
 
 
+def _copies(rows: DataFrame, first: Column, end: Column) -> DataFrame:
+    """Each `doc` and its `identity`, once for every `copy` from `first` to before `end`."""
+    return rows.select("doc", "identity", F.explode(F.when(first < end, F.sequence(first, end - 1))).alias("copy"))
+
+
+def _copies_on_many_tasks(rows: DataFrame, partitions: int) -> DataFrame:
+    """All `n_copies` of each row. They are dealt out in runs of their square root before they are made."""
+    first, n_copies = F.col("first"), F.col("n_copies")
+    run = F.floor(F.sqrt(n_copies)) + 1
+    runs = rows.select("doc", "identity", n_copies, F.explode(F.sequence(F.lit(0), n_copies, run)).alias("first"))
+    return _copies(runs.repartition(partitions, "identity", first), first, F.least(first + run, n_copies))
+
+
 def _poisson_counts(uniforms: pa.Array, rates: pa.Array) -> pa.Array:
     draws, means = numbers(uniforms), numbers(rates)
     counts = np.zeros(len(draws), np.int64)
