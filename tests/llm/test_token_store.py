@@ -110,6 +110,16 @@ def test_any_token_is_read_directly_across_pages_and_files(spark, output):
     assert read_documents(session, output).count() == len(ODD_ROWS)
 
 
+def test_a_flood_of_one_row_is_written_by_many_tasks(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = session.range(0, 4000, numPartitions=8).selectExpr("7 AS doc_id", "'again and again' AS text")
+    write_token_store(flood, output, Encoder(tokenizer_file()), 2)
+    assert max(page.n_docs for page in read_manifest(session, output).collect()) <= 1000
+    stored = read_documents(session, output).collect()
+    assert sorted(map(tuple, stored)) == list(plain_layout([(7, "again and again")] * 4000))
+
+
 def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, output):
     nothing, encoder = spark.createDataFrame([], DOCUMENTS), Encoder(tokenizer_file())
     write_token_store(nothing, output, encoder, 2)

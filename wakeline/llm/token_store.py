@@ -59,15 +59,16 @@ def write_token_store(
     """Encode every whole `text`, end it with `end_id`, and store all in ascending `order_by` at the new folder `path`.
 
     A null or empty text is just the end id. Every row is written, also a repeated one or one with a null
-    `doc_id`. Nulls sort first, and ties by the CRC-32 of their text. Other columns are ignored, and an
-    empty table gives an empty store. There is a file for each shuffle partition that has rows.
+    `doc_id`. Nulls sort first, and ties by the CRC-32 of their text and then by id. Other columns are ignored,
+    and an empty table gives an empty store. There is a file for each shuffle partition that has rows.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds a token store")
     limit_batch_bytes(spark)
     keys = {f"key_{number}": F.col(name) for number, name in enumerate(order_by)}
-    keys["tie"] = F.crc32(F.col("text").cast("binary"))
+    # `origin` orders only rows that are otherwise equal, so that a flood of them spans several ranges.
+    keys |= {"tie": F.crc32(F.col("text").cast("binary")), "tied_id": F.col("doc_id"), "origin": F.spark_partition_id()}
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", *(key.alias(name) for name, key in keys.items()))
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
 
