@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import stored_rows, with_clashing_columns
 from wakeline.llm import queries
 from wakeline.llm.graph_search import measure_recall, nearest_neighbours
-from wakeline.llm.nn_descent import build_graph
+from wakeline.llm.nn_descent import NeighbourGraph, build_graph
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -45,6 +45,32 @@ def test_recall_with_clusters_uneven_lengths_and_a_flood_of_copies(spark):
     assert all(row.score == pytest.approx(points[row.query_id] @ points[row.vec_id], abs=1e-12) for row in found)
 
 
+def random_graph(spark, n_nodes, degree):
+    """Random unit vectors, and a graph in which each links to exactly its `degree` nearest."""
+    points = np.random.default_rng(1).normal(size=(n_nodes, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    links = np.argsort(-points @ points.T, axis=1)[:, 1 : degree + 1]
+    rows = zip(range(n_nodes), points.tolist(), links.tolist())
+    nodes = spark.createDataFrame(rows, "node BIGINT, vector ARRAY<DOUBLE>, links ARRAY<BIGINT>")
+    graph = NeighbourGraph(nodes.selectExpr("node AS vec_id", "vector"), nodes, n_nodes)
+    return dict(enumerate(points.tolist())), graph
+
+
+def test_a_beam_that_is_too_narrow_for_the_table_is_widened(spark):
+    vectors, graph = random_graph(spark, 2000, degree=8)
+    found = nearest_neighbours(graph, graph.vectors.where("vec_id % 5 = 0"), 30, 31, shard_nodes=200)
+    # A recall of 1 would mean that the search gave up and scanned all nodes.
+    assert 0.9 <= recall(found.collect(), brute_force(vectors, range(0, 2000, 5), 30)) < 1
+
+
+def test_neighbours_that_no_link_leads_to_are_found_for_queries_outside_the_graph(spark):
+    vectors, graph = random_graph(spark, 2000, degree=0)
+    query = [-x for x in vectors[0]]
+    asked = spark.createDataFrame([(-1, query)], graph.vectors.schema)
+    found = nearest_neighbours(graph, asked, shard_nodes=1000).collect()
+    assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(vectors | {-1: query}, [-1], 20)]
+
+
 def test_odd_rows_with_clashing_columns(strained_spark):
     usable = {
         0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 5.0], 3: [1.0, 0.0], 4: [-2.0, 1.0], -20: [0.0, 1e30], 6: [3.0, 0.0]

@@ -7,7 +7,7 @@ vector to the shards that hold its candidates, and gets back those that beat the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -22,7 +22,7 @@ from wakeline.llm.arrays import flat_lists, list_column, numbers, offsets_of, ro
 from wakeline.llm.nn_descent import NeighbourGraph
 from wakeline.llm.resources import run_in_steps
 from wakeline.plans.grouping import aggregate
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -32,43 +32,86 @@ _BEAM = "ARRAY<STRUCT<distance: DOUBLE, node: BIGINT>>"
 """Nodes with their inner product negated, so that ascending order is best first and then by id."""
 _REQUESTS = "shard BIGINT, query_id BIGINT, vector ARRAY<DOUBLE>, limit DOUBLE, candidates ARRAY<BIGINT>"
 _ENTRY_POINTS = 512
+_SAMPLE_QUERIES = 200
+_WIDEST_BEAM = 1 << 13
+"""A beam is one row. Where it would have to grow beyond this, all nodes are scanned instead."""
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 200, *, shard_nodes: int = SHARD_NODES
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    beam_width: int = 200,
+    *,
+    min_recall: float = 0.9,
+    shard_nodes: int = SHARD_NODES,
 ) -> DataFrame:
     """The `k` rows found nearest to each of the `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     `queries` are rows like those of `graph.vectors`, and none finds the row with its own id. The score is
-    the exact inner product in double precision, and ties go to the smaller id. A wider beam misses fewer
-    of the true neighbours; a graph with no more nodes than the beam is searched completely.
+    the exact inner product in double precision, and ties go to the smaller id.
+
+    The beam starts at `beam_width`, and is doubled until the mean recall of a sample of the queries is at least
+    three standard errors above `min_recall`. If no beam gets there, as in a graph that falls into many pieces,
+    every query is compared with every node, which is exact but quadratic.
     """
-    search = _Search(max(beam_width, k + 1), max(graph.n_nodes // shard_nodes, 1))
+    spark, n_shards = queries.sparkSession, max(graph.n_nodes // shard_nodes, 1)
     asked = queries.selectExpr("vec_id AS query_id", "vector")
-    return run_in_steps(queries.sparkSession, lambda: _ranked(graph, search.beams(graph.nodes, asked), k))
 
+    def found_by(beams: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        return run_in_steps(spark, lambda: _ranked(graph, beams(graph.nodes, asked), k))
+
+    wanted = _true_neighbours(graph, queries, k, _SAMPLE_QUERIES)
+    width = max(beam_width, k + 1)
+    # The links of an eighth of the nodes reach nearly all, so that a scan is cheaper than a wider beam.
+    widest = max(width, min(graph.n_nodes // 8, _WIDEST_BEAM))
+    while width <= widest:
+        found = found_by(_Search(width, n_shards).beams)
+        recalls = _recalls(wanted, found)
+        if max(recalls.mean() - 3 * recalls.std() / np.sqrt(len(recalls)), 0) >= min_recall:
+            return found
+        release(found)
+        width *= 2
+    return found_by(_Search(k + 1, n_shards, n_entries=graph.n_nodes).enter_everywhere)
 
-def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int = 20, n_queries: int = 200) -> float:
+
+def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int = 20, n_queries: int = _SAMPLE_QUERIES) -> float:
     """The share of their `k` true neighbours that a sample of at most `n_queries` has `found`; 1 if there are none.
 
-    The sample is compared with every row, so use this to choose a beam width for new data.
+    The sample is compared with every row.
     """
     asked = graph.vectors.join(found.selectExpr("query_id AS vec_id"), "vec_id", "left_semi")
-    sample = asked.orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
+    return float(_recalls(_true_neighbours(graph, asked, k, n_queries), found).mean())
+
+
+def _true_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, n_queries: int) -> dict[int, set[int]]:
+    """The ids of the `k` nearest rows of each of a sample of at most `n_queries`."""
+    sample = queries.select("vec_id", "vector").orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
     if not sample.num_rows:
-        return 1.0
+        return {}
     scored = graph.vectors.sortWithinPartitions("vec_id").mapInArrow(
         lambda batches: (_best_rows(sample, batch, k + 1) for batch in batches),
         "query_id BIGINT, vec_id BIGINT, distance DOUBLE",
     )
-    hits = _first_ranks(scored, k).join(
-        found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left"
-    )
-    return hits.selectExpr("count(hit) / count(*)").first()[0]
+    return _ids_by_query(_first_ranks(scored, k))
+
+
+def _recalls(wanted: dict[int, set[int]], found: DataFrame) -> np.ndarray:
+    """For each query, the share of its `wanted` ids that it has `found`; a single 1 if none are wanted."""
+    given = _ids_by_query(found.where(F.col("query_id").isin(list(wanted))))
+    return np.array([len(ids & given.get(query_id, set())) / len(ids) for query_id, ids in wanted.items()] or [1.0])
+
+
+def _ids_by_query(found: DataFrame) -> dict[int, set[int]]:
+    ids: dict[int, set[int]] = {}
+    for query_id, vec_id in found.select("query_id", "vec_id").collect():
+        ids.setdefault(query_id, set()).add(vec_id)
+    return ids
 
 
 def _best_rows(queries: pa.Table, rows: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    distances = -_matrix(queries) @ _matrix(rows).T
+    # Unlike a matrix product, this rounds alike for equal vectors wherever they stand, so their ties go by id.
+    distances = -np.einsum("ij,kj->ik", _matrix(queries), _matrix(rows))
     best = np.argsort(distances, axis=1, kind="stable")[:, :count]
     return pa.record_batch(
         {
@@ -108,6 +151,7 @@ def _first_ranks(found: DataFrame, k: int) -> DataFrame:
 class _Search:
     width: int
     n_shards: int
+    n_entries: int = _ENTRY_POINTS
 
     def beams(self, nodes: DataFrame, queries: DataFrame) -> DataFrame:
         """The final `beam` of each query."""
@@ -123,6 +167,12 @@ class _Search:
                 return reduce(DataFrame.union, finished)
             requests = self._follow_links(nodes, active)
 
+    def enter_everywhere(self, nodes: DataFrame, queries: DataFrame) -> DataFrame:
+        """The `beam` of each query among the entry points of all shards, without following a link."""
+        active = queries.selectExpr("*", f"CAST(array() AS {_BEAM}) AS beam")
+        shards = f"explode(sequence(0L, {self.n_shards - 1}L)) AS shard"
+        return self._advance(active, self._ask(nodes, queries.selectExpr("*", shards, "double('inf') AS limit")))
+
     def _shard_of(self, column: str) -> str:
         return f"pmod(xxhash64({column}), {self.n_shards})"
 
@@ -144,9 +194,11 @@ class _Search:
         held = nodes.selectExpr(
             f"{self._shard_of('node')} AS shard", "node", "vector", "CAST(NULL AS ARRAY<BIGINT>) AS candidates"
         )
-        both, width = held.unionByName(requests, allowMissingColumns=True), self.width
+        both, width, n_entries = held.unionByName(requests, allowMissingColumns=True), self.width, self.n_entries
         in_order = both.repartition("shard").sortWithinPartitions("shard", "query_id", "node")
-        return in_order.mapInArrow(lambda batches: _answer(batches, width), f"query_id BIGINT, found {_BEAM}")
+        return in_order.mapInArrow(
+            lambda batches: _answer(batches, width, n_entries), f"query_id BIGINT, found {_BEAM}"
+        )
 
     def _advance(self, active: DataFrame, answers: DataFrame) -> DataFrame:
         found = aggregate(answers.repartition("query_id"), ["query_id"], found="flatten(collect_list(found))")
@@ -159,7 +211,7 @@ class _Search:
         return merged.selectExpr("query_id", "vector", "beam", "array_except(beam.node, known) AS fresh")
 
 
-def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], width: int, n_entries: int) -> Iterator[pa.RecordBatch]:
     shard, held = None, []
     for batch in batches:
         shards, is_request = numbers(batch["shard"]), numbers(batch["query_id"].is_valid())
@@ -169,10 +221,10 @@ def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             if not is_request[start]:
                 held.append(batch[start:end])
             elif held:
-                yield _score(pa.Table.from_batches(held), batch[start:end], width)
+                yield _score(pa.Table.from_batches(held), batch[start:end], width, n_entries)
 
 
-def _score(held: pa.Table, requests: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _score(held: pa.Table, requests: pa.RecordBatch, width: int, n_entries: int) -> pa.RecordBatch:
     """The best `width` candidates within each request's limit. A request without any gets entry points."""
     nodes, vectors, asked = numbers(held["node"]), _matrix(held), _matrix(requests)
     candidates, offsets = flat_lists(requests["candidates"])
@@ -183,7 +235,7 @@ def _score(held: pa.Table, requests: pa.RecordBatch, width: int) -> pa.RecordBat
         if end > start:
             rows = np.searchsorted(nodes, candidates[start:end])
         else:
-            rows = (query_id % len(nodes) + np.arange(min(_ENTRY_POINTS, len(nodes)))) % len(nodes)
+            rows = (query_id % len(nodes) + np.arange(min(n_entries, len(nodes)))) % len(nodes)
         away = -np.einsum("ij,j->i", vectors.take(rows, axis=0), vector)
         rows, away = rows[away <= limit], away[away <= limit]
         best = np.lexsort((rows, away))[:width]
