@@ -90,10 +90,18 @@ def test_visible_text(spark):
     assert [line for line in text.split("\n") if line] == ["1 < 2 &lt;", "x", "©"]
 
 
+def test_rotating_adverts_go_and_a_story_that_is_printed_twice_stays(spark, tmp_path):
+    # These pages are made up for the test.
+    rows = [(n, f"https://example.org/{n}", f"<div>advert {n % 60}</div><p>story {n // 2}</p>") for n in range(300)]
+    spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").write.parquet(f"{tmp_path}/pages.parquet")
+    cleaned = queries.line_dedup(spark, str(tmp_path)).collect()
+    assert {row.page_id: row.text for row in cleaned} == {n: f"story {n // 2}" for n in range(300)}
+
+
 def test_the_stored_pages(spark, stored_dir):
     pages = queries.load(spark, stored_dir, "pages").select(
         "page_id", host_of(F.col("url")), visible_text(F.col("html"))
     )
     cleaned = queries.line_dedup(spark, stored_dir)
-    assert bag(cleaned.collect()) == bag(plain_counting(pages.collect()))
+    assert bag(cleaned.collect()) == bag(plain_counting(pages.collect(), max_ratio=0.01))
     assert not cleaned.where("n_dropped > 0").isEmpty() and not runs_python(cleaned)

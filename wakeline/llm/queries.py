@@ -123,10 +123,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of each page, without the lines that stand on more than a tenth of its host's pages."""
+    """The visible text of each page, without the lines that its host repeats on more than a hundredth of its pages.
+
+    Sites rotate their menus, adverts and footers, so that each one stands on only a small share of the pages.
+    """
     pages = load(spark, data_dir, "pages")
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
-    return remove_boilerplate(texts, max_ratio=0.1)
+    return remove_boilerplate(texts, max_ratio=0.01, min_pages=2)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
