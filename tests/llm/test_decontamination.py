@@ -42,6 +42,19 @@ def test_two_substitutions_are_found_anywhere_and_three_are_not(spark):
     assert [row[2:] for row in flagged.orderBy("doc_id").collect()] == expected
 
 
+def test_short_items_may_differ_in_proportion_to_their_length(spark):
+    items = {length: " ".join(f"w{length}x{place}" for place in range(length)) for length in range(1, 14)}
+    allowed = dict(zip(items, [0] * 6 + [1] * 6 + [2]))
+    cases = [(n, places) for n in items for count in range(3) for places in itertools.combinations(range(n), count)]
+    rows = [
+        (number, f"{'before ' * (number % 3)}{replaced(items[n], places)}{' after' * (number % 2)}")
+        for number, (n, places) in enumerate(cases)
+    ]
+    flagged = flag_contaminated(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items.items(), BENCHMARK))
+    expected = [(True, [n], n - len(places)) if len(places) <= allowed[n] else (False, [], 0) for n, places in cases]
+    assert [row[2:] for row in flagged.orderBy("doc_id").collect()] == expected
+
+
 def test_an_overlap_is_located_by_its_words(spark):
     text = f"{prose(1, 10)}\n\n{replaced(QUESTION, [20]).upper().replace(' ', ', ')}! {prose(2, 10)}"
     docs, benchmark = spark.createDataFrame([(1, text)], DOCUMENTS), spark.createDataFrame([(7, QUESTION)], BENCHMARK)
@@ -78,8 +91,10 @@ def test_odd_rows_with_clashing_columns(spark):
         (3, QUESTION, True, (1, 2)),
         (3, "a clean text under the same id", False, ()),
         (None, f"{short} {QUESTION}", True, (1, 2, 3)),
-        (None, "yes or no", False, ()),
-        (5, replaced(short, [4]), False, ()),
+        (None, "yes or no", True, (4,)),
+        (None, "yes and no", False, ()),
+        (5, replaced(short, [4]), True, (3,)),
+        (5, replaced(short, [4, 6]), False, ()),
         (6, nameless, True, ()),
         (7, " ".join(QUESTION.split()[:12]), False, ()),
         (8, f"{prose('long', 100_000)} {QUESTION}", True, (1, 2)),

@@ -35,8 +35,9 @@ def _hashed_offsets(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
 
-    An item shorter than the window must occur whole and exactly. One shorter than every mask is too
-    short to be evidence, and matches nothing.
+    An item shorter than the window must occur whole, and may differ in the same share of its words, rounded
+    down: by default in one of 7 to 12 words, and in none of fewer. So even an item of one word matches
+    every text that has this word.
     """
 
     window: int = 13
@@ -52,6 +53,15 @@ class OverlapRule:
             ):
                 raise ValueError(f"no mask survives substitutions at words {replaced} of the window")
 
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Masks that see every overlap with an item of `n_words`.
+
+        Of a short item cut into one piece more than it may have substitutions, some piece is unchanged.
+        """
+        if n_words >= self.window:
+            return self.masks
+        return ("1" * (n_words // (n_words * self.substitutions // self.window + 1)),)
+
 
 DEFAULT_RULE = OverlapRule()
 
@@ -100,8 +110,17 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     worded = benchmark.selectExpr("item_id", f"{_WORDS} AS item_words").distinct()
     items = Lookup(worded.selectExpr("*", "xxhash64(item_words) AS item"))
 
-    item_seeds = _seeds(items.rows.selectExpr("item", "item_words AS words").distinct(), "item", rule.masks)
-    doc_seeds = _seeds(texts.selectExpr("row", f"{_WORDS} AS words"), "row", rule.masks)
+    # Documents are hashed only under the masks that some item needs.
+    searched = items.rows.selectExpr("item", "item_words AS words").where("size(words) > 0")
+    width = f"least(size(words), {rule.window})"
+    widths = sorted(row[0] for row in searched.selectExpr(width).distinct().collect()) or [rule.window]
+    masks = tuple(dict.fromkeys(mask for n_words in widths for mask in rule.masks_for(n_words)))
+    by_width = " ".join(
+        f"WHEN {n_words} THEN array({', '.join(str(masks.index(mask)) for mask in rule.masks_for(n_words))})"
+        for n_words in widths
+    )
+    item_seeds = _seeds(searched.distinct(), "item", masks, f"CASE {width} {by_width} END")
+    doc_seeds = _seeds(texts.selectExpr("row", f"{_WORDS} AS words"), "row", masks, f"sequence(0, {len(masks) - 1})")
     index = Lookup(item_seeds.withColumnRenamed("place", "item_place").dropna())
     if not index.is_small:
         doc_seeds = materialize(_screened(doc_seeds, index.rows))
@@ -136,10 +155,8 @@ def _screened(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
 
 def _verified(compared: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments with a window, inside both texts, in which enough words are equal."""
-    sized = compared.selectExpr(
-        "*",
-        f"least(size(is_equal), {rule.window}) AS width",
-        f"if(size(is_equal) < {rule.window}, size(is_equal), {rule.window - rule.substitutions}) AS needed",
+    sized = compared.selectExpr("*", f"least(size(is_equal), {rule.window}) AS width").selectExpr(
+        "*", f"width - width * {rule.substitutions} div {rule.window} AS needed"
     )
 
     def equal_words(start: str, length: str) -> str:
@@ -157,13 +174,13 @@ def _verified(compared: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """The `seed` of each mask at each `place` of each row's `words`."""
+def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...], chosen: str) -> DataFrame:
+    """The `seed` at each `place` of each row's `words`, for each mask whose number is in the SQL array `chosen`."""
     places = texts.selectExpr(key, "words", "explode(sequence(0, size(words))) AS place")
     hashes = " ".join(
         f"WHEN mask = {number} AND place + {len(mask)} <= size(words) THEN "
         f"xxhash64(mask, {', '.join(f'words[place + {offset}]' for offset in _hashed_offsets(mask))})"
         for number, mask in enumerate(masks)
     )
-    masked = places.selectExpr("*", f"explode(sequence(0, {len(masks) - 1})) AS mask")
+    masked = places.selectExpr("*", f"explode({chosen}) AS mask")
     return masked.selectExpr(key, "place", f"CASE {hashes} END AS seed")
