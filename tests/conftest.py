@@ -10,6 +10,7 @@ from tests import odd_fleet
 from wakeline.plans.scratch import BROADCAST_BYTES_SETTING
 from wakeline.plans.skew import LONG_GROUP_ROWS_SETTING
 from wakeline.session import build_session
+from wakeline.sinks.buckets import BUCKET_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +30,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session that treats tiny tables like huge ones: groups are sliced and nothing is broadcast.
+    """A session that treats tiny tables like huge ones: groups are sliced, state is bucketed and nothing is broadcast.
 
     Its time zone is far from UTC, which must change nothing either.
     """
     session = spark.newSession()
     session.conf.set(LONG_GROUP_ROWS_SETTING, "8")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set(BUCKET_BYTES_SETTING, "20000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session

@@ -22,5 +22,6 @@ ROW = (*SOURCE_TABLE, "key")
 MESSAGE = ("source_id", "stream_seq")
 """One message on the broker."""
 
+POSITION_TYPE = "STRUCT<seq BIGINT, msg_idx INT>"
 LOCATION_SCHEMA = "source_id STRING, run_id BIGINT, seq BIGINT, msg_idx INT"
 ROW_SCHEMA = "source_id STRING, schema_name STRING, table_name STRING, key STRING"

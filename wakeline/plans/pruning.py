@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,9 @@ from wakeline.plans.grouping import aggregate
 
 MAX_RANGES = 64
 
+MAX_PUSHED_VALUES = 512
+"""The most values that are worth naming to a scan one by one."""
+
 
 def reach_of(rows: DataFrame, source: str, position: str) -> Column:
     """A condition that holds for all `rows`: for each `source`, the range of its `position`.
@@ -34,3 +39,10 @@ def reach_of(rows: DataFrame, source: str, position: str) -> Column:
         for each in ranges.take(2 * MAX_RANGES)
     )
     return reduce(or_, conditions, F.lit(False))
+
+
+def is_among(column: str, values: Iterable[int]) -> str:
+    """SQL under which a scan of a table sorted by `column` reads only the pages that hold the `values`."""
+    # Parquet takes a list of over ten values for the one range between its extremes.
+    lists = (", ".join(f"{value}L" for value in some) for some in batched(sorted(values), 10))
+    return " OR ".join(f"{column} IN ({listed})" for listed in lists) or "false"

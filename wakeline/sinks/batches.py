@@ -129,7 +129,8 @@ class KeyedTable:
     merged, but with an older one only when they have reached its size. So a large table is rarely rewritten.
 
     `sorted_by` names a source and a position among the key columns. Parts are sorted by them, and a read
-    that is `matching` both skips what lies outside their ranges.
+    that is `matching` both skips what lies outside their ranges. That suits keys that rise with time. For
+    lookups by any other kind of key, use a `BucketedTable`.
     """
 
     def __init__(
@@ -141,7 +142,7 @@ class KeyedTable:
         sorted_by: tuple[str, str] | None = None,
         max_parts: int = MAX_PARTS,
     ) -> None:
-        self._spark, self._path, self._key = spark, path, list(key)
+        self._spark, self._path, self.schema, self.key = spark, path, schema, list(key)
         self._sorted_by, self._max_parts = sorted_by, max_parts
         self.deltas = BatchLog(spark, f"{path}/deltas", f"{schema}, _removed BOOLEAN")
         self._merged = BatchLog(spark, f"{path}/merged", f"{schema}, _removed BOOLEAN")
@@ -168,14 +169,9 @@ class KeyedTable:
 
         `matching` holds values of key columns, and `columns` names some of the others. Only those are merged.
         """
-        wanted = self._columns if columns is None else [*self._key, *columns]
+        wanted = self._columns if columns is None else [*self.key, *columns]
         return self._last_words(self._parts(before), wanted, matching).where("NOT _removed").selectExpr(*wanted)
 
-    def keys_ever_matching(self, values: DataFrame, before: float = math.inf) -> DataFrame:
-        """The keys whose rows have some of these `values` of other columns, and perhaps some that once had."""
-        columns = list(dict.fromkeys([*self._key, *values.columns]))
-        return self._versions(self._parts(before), columns, values).select(*self._key)
-
     def _write(self, earlier: list[_Part], rows: DataFrame, batch_id: int) -> None:
         claim(self._spark, f"{self._path}/parts")
         files.write_text(self._spark, self._note(batch_id), json.dumps([*earlier, _Part(batch_id, is_merged=False)]))
@@ -200,27 +196,33 @@ class KeyedTable:
         if first == 0:
             rows = rows.where("NOT _removed")
         if self._sorted_by:
-            rows = rows.repartitionByRange(*self._sorted_by, F.xxhash64(*self._key))
+            rows = rows.repartitionByRange(*self._sorted_by, F.xxhash64(*self.key))
             rows = rows.sortWithinPartitions(*self._sorted_by)
         self._merged.write(rows, parts[-1].batch_id)
         return [*parts[:first], _Part(parts[-1].batch_id, is_merged=True)]
 
     def _last_words(self, parts: list[_Part], columns: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         versions = self._versions(parts, columns, matching)
-        return last_per(versions, self._key, ["batch_id"]) if len(parts) > 1 else versions
+        return last_per(versions, self.key, ["batch_id"]) if len(parts) > 1 else versions
 
     def _versions(self, parts: list[_Part], columns: Sequence[str], matching: DataFrame | None) -> DataFrame:
-        merged = self._merged.read_batches([part.batch_id for part in parts if part.is_merged])
-        single = self.deltas.read_batches([part.batch_id for part in parts if not part.is_merged])
-        versions = merged.unionByName(single).selectExpr(*columns, "batch_id", "_removed")
         if matching is None or not parts:
-            return versions
+            return self._scan(parts).selectExpr(*columns, "batch_id", "_removed")
         sought = Lookup(matching.distinct())
+        versions = self._scan_for(sought, parts).selectExpr(*columns, "batch_id", "_removed")
+        return sought.join_to(versions, matching.columns, "left_semi", salt_by=self.key)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        merged = self._merged.read_batches([part.batch_id for part in parts if part.is_merged])
+        return merged.unionByName(self.deltas.read_batches([part.batch_id for part in parts if not part.is_merged]))
+
+    def _scan_for(self, sought: Lookup, parts: list[_Part]) -> DataFrame:
+        """Some of the rows of `parts`, among them all that are `sought`."""
         # Finding the ranges takes a job, which scanning a small table does not repay.
         is_large = not all(fits_broadcast(self._spark, self._folder(part)) for part in parts)
-        if is_large and self._sorted_by and set(self._sorted_by) <= set(matching.columns):
-            versions = versions.where(reach_of(sought.rows, *self._sorted_by))
-        return sought.join_to(versions, matching.columns, "left_semi", salt_by=self._key)
+        if is_large and self._sorted_by and set(self._sorted_by) <= set(sought.rows.columns):
+            return self._scan(parts).where(reach_of(sought.rows, *self._sorted_by))
+        return self._scan(parts)
 
 
 class SeenSet:

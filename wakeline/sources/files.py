@@ -37,6 +37,29 @@ def numbers_in(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return [int(number) for number in re.findall(rf"/{prefix}(-?\d+)[,}}]", _matching(spark, f"{path}/{prefix}*"))]
 
 
+def paths_matching(spark: SparkSession, pattern: str, from_name: str) -> list[str]:
+    """The paths that match a pattern, each from its last name that begins with `from_name`. Names must be plain."""
+    return re.findall(rf"/({from_name}(?:(?!/{from_name})[\w.~=/-])*)(?:,(?=\w+:/)|}}$)", _matching(spark, pattern))
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Rename `source` to `target`, or where that folder exists, move in what it lacks. This can be repeated."""
+    (file_system, source_path), (_, target_path) = locate(spark, source), locate(spark, target)
+
+    def move(origin: JavaObject, destination: JavaObject) -> None:
+        if not file_system.exists(destination):
+            if not file_system.rename(origin, destination):
+                raise OSError(f"cannot move {origin.toString()} to {destination.toString()}")
+        elif file_system.isDirectory(destination):
+            for child in file_system.listStatus(origin):
+                child_path = child.getPath()
+                move(child_path, destination.suffix(f"/{child_path.getName()}"))
+
+    if file_system.exists(source_path):
+        file_system.mkdirs(target_path.getParent())
+        move(source_path, target_path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make `text` the contents of a small file."""
     file_system, location = locate(spark, path)
@@ -51,9 +74,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that the caller has itself written, earlier in this application."""
-    file_system, location = locate(spark, own_folder)
+def remove(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that the caller has itself written, earlier in this application."""
+    file_system, location = locate(spark, own_path)
     file_system.delete(location, True)
 
 

@@ -15,7 +15,7 @@ from wakeline.columns import ROW, ROW_SCHEMA, SOURCE_TABLE
 from wakeline.functions.json_text import decimal_value
 from wakeline.functions.strict_json import KEY, STRING
 from wakeline.functions.table_names import ACCOUNTS, PAYMENTS, is_table
-from wakeline.operators.changes import COPY, COPY_SCHEMA, IS_PUT, ROW_AFTER, effects
+from wakeline.operators.changes import COPY, IS_PUT, ROW_AFTER, effects
 from wakeline.operators.feed import (
     ENVELOPE,
     INVALID,
@@ -25,17 +25,17 @@ from wakeline.operators.feed import (
     parse_payloads,
     with_keys_only,
 )
-from wakeline.plans.grouping import aggregate, first_per, last_per
+from wakeline.plans.grouping import aggregate, last_per
 from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import Scan, Timeline, following
-from wakeline.sinks.batches import BatchLog, KeyedTable, SeenSet, StateTable
+from wakeline.sinks.batches import BatchLog, SeenSet, StateTable
+from wakeline.sinks.buckets import BucketedTable, SecondaryIndex
+from wakeline.sinks.effect_log import EffectLog
 from wakeline.sources.tables import BROKER_MESSAGES
 from wakeline.streaming.job import StreamJob
 
-_BY_KEY = ("source_id", "key")
-
 
 class ReplicaStream(StreamJob):
     """Keeps `output/replica` current from messages that arrive in any order.
@@ -45,14 +45,11 @@ class ReplicaStream(StreamJob):
     row stays in the stored replica with a null `row_json`, so that no older change can bring it back.
     """
 
-    _EFFECT = (*COPY, "key")
-
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        effects_schema = f"{COPY_SCHEMA}, key STRING, stream_seq BIGINT, row_json STRING, displaces BOOLEAN"
-        self._effects = KeyedTable(spark, f"{output}/effects", effects_schema, self._EFFECT, ("source_id", "lsn"))
-        self.replica = KeyedTable(
-            spark, f"{output}/replica", f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT", ROW, _BY_KEY
+        self._effects = EffectLog(spark, f"{output}/effects", "row_json STRING")
+        self.replica = BucketedTable(
+            spark, f"{output}/replica", f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT", ROW
         )
         self.quarantine = BatchLog(spark, f"{output}/quarantine", BROKER_MESSAGES.schema)
 
@@ -69,33 +66,16 @@ class ReplicaStream(StreamJob):
         return self.replica.read().where("row_json IS NOT NULL").withColumnRenamed("key", "row_key")
 
     def _apply(self, envelopes: DataFrame, batch_id: int) -> None:
-        news = self._news(with_keys_only(envelopes), batch_id)
-        self._effects.upsert(news, batch_id, remove_if="NOT stands")
-        revised = self._effects.deltas.read_batches([batch_id])
-
-        # A row's stored winner still counts unless one of the row's effects has moved back. Only then is its past read.
-        word = (*ROW, "row_json", "lsn", "stream_seq")
-        reopened = revised.where("displaces").select(*ROW)
-        winners = self.replica.read(before=batch_id, matching=revised.select(*ROW))
+        changes = first_copies(with_keys_only(envelopes), "row_json")
+        revision = self._effects.record(effects(changes).selectExpr(*COPY, "key", "stream_seq", ROW_AFTER), batch_id)
+        winners = self.replica.read(before=batch_id, matching=revision.touched)
         candidates = (
-            revised.where("NOT _removed")
-            .select(*word)
-            .unionByName(winners.join(reopened.distinct(), list(ROW), "left_anti"))
-            .unionByName(reopened, allowMissingColumns=True)
+            revision.effects.select(*winners.columns)
+            .unionByName(winners.join(revision.reopened, list(ROW), "left_anti"))
+            .unionByName(revision.reopened, allowMissingColumns=True)
         )
-        if not reopened.isEmpty():
-            candidates = candidates.unionByName(self._effects.read(batch_id + 1, matching=reopened).select(*word))
         self.replica.upsert(last_per(candidates, ROW, ["stream_seq"]), batch_id)
 
-    def _news(self, keyed: DataFrame, batch_id: int) -> DataFrame:
-        """The effects of copies that come before all known ones, and the known effects that no longer stand."""
-        changes = first_copies(keyed, "row_json")
-        arrived = effects(changes).selectExpr(*self._EFFECT, "stream_seq", ROW_AFTER, "true AS new")
-        known = self._effects.read(before=batch_id, matching=keyed.select(*COPY), columns=["stream_seq"])
-        rivals = arrived.unionByName(known.withColumn("new", F.lit(False)), allowMissingColumns=True)
-        judged = rivals.selectExpr("*", f"stream_seq = min(stream_seq) OVER (PARTITION BY {', '.join(COPY)}) AS stands")
-        return first_per(judged, self._EFFECT, ["stream_seq", "new"], displaces="any(NOT new)").where("new = stands")
-
 
 class OrderedFeedStream(StreamJob):
     """A job over messages that arrive in `stream_seq` order per source, so that the first copy seen is the change."""
@@ -128,7 +108,7 @@ class HistoryStream(OrderedFeedStream):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = f"{ROW_SCHEMA}, from_seq BIGINT, row_json STRING"
-        self.current = KeyedTable(spark, f"{output}/current", schema, ROW, _BY_KEY)
+        self.current = BucketedTable(spark, f"{output}/current", schema, ROW)
         self.closed = BatchLog(spark, f"{output}/closed", f"{schema}, to_seq BIGINT")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:
@@ -156,7 +136,8 @@ class HistoryStream(OrderedFeedStream):
 class JoinedPaymentsStream(OrderedFeedStream):
     """Keeps `output/joined` current: each current payment with the current account that it names, if there is one.
 
-    A batch revises the payments that it changes, and all those that name an account that it changes.
+    A batch revises the payments that it changes, and all those that name an account that it changes. It finds
+    these through an index by account.
     """
 
     _PAYMENT = ("source_id", "payment_id")
@@ -167,10 +148,9 @@ class JoinedPaymentsStream(OrderedFeedStream):
         super().__init__(spark, output)
         account = "account_id STRING, account_seq BIGINT, account_json STRING"
         joined = f"source_id STRING, payment_id STRING, payment_seq BIGINT, payment_json STRING, {account}"
-        self._accounts = KeyedTable(
-            spark, f"{output}/accounts", f"source_id STRING, {account}", self._ACCOUNT, self._ACCOUNT
-        )
-        self.joined = KeyedTable(spark, f"{output}/joined", joined, self._PAYMENT, self._PAYMENT)
+        self._accounts = BucketedTable(spark, f"{output}/accounts", f"source_id STRING, {account}", self._ACCOUNT)
+        self.joined = BucketedTable(spark, f"{output}/joined", joined, self._PAYMENT)
+        self.by_account = SecondaryIndex(spark, self.joined, f"{output}/joined/by_account", self._ACCOUNT)
 
     def changes_in(self, messages: DataFrame) -> DataFrame:
         return keyed_changes(messages, PAYMENTS, ACCOUNTS, row_json=ROW_JSON, account_id=("row.account_id", KEY))
@@ -198,8 +178,7 @@ class JoinedPaymentsStream(OrderedFeedStream):
 
     def _due(self, payments: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
         """The changed `payments`, and the stored ones that name any of the changed `accounts`."""
-        naming = self.joined.keys_ever_matching(accounts.select(*self._ACCOUNT), before=batch_id)
-        stored = self.joined.read(before=batch_id, matching=naming, columns=self._OF_PAYMENT)
+        stored = self.by_account.rows_with(accounts, before=batch_id).select(*self._PAYMENT, *self._OF_PAYMENT)
         return materialize(last_per(payments.unionByName(stored), self._PAYMENT, ["payment_seq"]))
 
 
@@ -213,7 +192,7 @@ class PaymentTotalsStream(OrderedFeedStream):
         super().__init__(spark, output)
         group = "source_id STRING, currency STRING, status STRING"
         payment = f"{group}, key STRING, amount DECIMAL(28,2)"
-        self._payments = KeyedTable(spark, f"{output}/payments", payment, self._PAYMENT, _BY_KEY)
+        self._payments = BucketedTable(spark, f"{output}/payments", payment, self._PAYMENT)
         self.totals = StateTable(spark, f"{output}/totals", f"{group}, payments BIGINT, total_amount DECIMAL(28,2)")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:
