@@ -116,7 +116,8 @@ def apply_to_events(rows, changes):
         if effect == "put":
             sent = {name: value for name, value in change.row.items() if name in EVENT_COLUMNS and value is not None}
             typed = {name: EVENT_COLUMNS[name](value) for name, value in sent.items()}
-            rows[source, key] = row | typed | {"stream_seq": change.stream_seq}
+            seqs = dict.fromkeys([*(f"{name}_seq" for name in sent), "stream_seq"], change.stream_seq)
+            rows[source, key] = row | typed | seqs
     return rows
 
 
@@ -140,12 +141,17 @@ def exports(tables):
     return positions, rows
 
 
-def merge_into_snapshot(tables):
+def merge_into_snapshot(tables, columns=tuple(EVENT_COLUMNS)):
     positions, exported = exports(tables)
     later = [c for c in changes_of(tables, EVENTS) if c.source_id in positions and c.lsn > positions[c.source_id]]
     for key, row in apply_to_events(dict(exported), later).items():
         origin = "snapshot" if "stream_seq" not in row else "updated" if key in exported else "inserted"
-        yield *key, *map(row.get, EVENT_COLUMNS), origin
+        yield *key, *map(row.get, columns), origin
+
+
+def merge_late_changes(tables):
+    for source_id, key, *seqs, origin in merge_into_snapshot(tables, [f"{name}_seq" for name in EVENT_COLUMNS]):
+        yield source_id, key, origin, *seqs
 
 
 def reconcile_snapshot(tables):

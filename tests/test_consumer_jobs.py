@@ -123,3 +123,39 @@ def test_two_merges_into_a_snapshot_equal_one(spark, output):
         for table in [replicas.merge_into_snapshot(snapshot, frame(spark, BROKER_MESSAGES, part), connectors, output)]
     ]
     assert merged == [[], [("new", None, "updated")], [("new", None, "updated")]]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)], ids=str)
+def test_each_column_of_a_snapshot_takes_its_newest_value_in_whatever_order_the_parts_come(spark, output, order):
+    def event(seq, lsn, op, key, old_key=None, **members):
+        return message(seq, lsn, op, {"id": key, **members}, old_row=old_key and {"id": old_key}, table="public.events")
+
+    parts = [
+        [
+            event(1, 10, "update", "a", kind="new"),
+            event(2, 20, "update", "b", claim_uri="lost"),
+            event(3, 30, "update", "c", kind="first"),
+            event(4, 40, "update", "e"),
+        ],
+        [event(5, 50, "delete", "b"), event(6, 60, "update", "c", kind="second")],
+        [
+            event(10, 70, "update", "a", claim_uri="moved"),
+            event(11, 80, "insert", "b", kind="again"),
+            # Replays, which count for nothing once their first copies are known, whatever else they say.
+            event(12, 30, "update", "c", kind="first", claim_uri="replayed"),
+            event(13, 40, "update", "e", old_key="d"),
+        ],
+    ]
+    exported = [{"source_id": "shop", "id": key, "kind": "old", "claim_uri": "uri"} for key in "abcd"]
+    connectors, replica = [{"source_id": "shop", "snapshot_lsn": 5}], replicas.SnapshotReplica(spark, output)
+    for number in order:
+        messages = frame(spark, BROKER_MESSAGES, parts[number])
+        replica.merge(frame(spark, SNAPSHOT_ROWS, exported), messages, frame(spark, CONNECTORS, connectors))
+    merged = replica.events().select("id", "kind", "kind_seq", "claim_uri", "claim_uri_seq", "origin")
+    assert sorted(rows_of(merged)) == [
+        ("a", "new", 1, "moved", 10, "updated"),
+        ("b", "again", 11, None, None, "updated"),
+        ("c", "second", 6, "uri", None, "updated"),
+        ("d", "old", None, "uri", None, "snapshot"),
+        ("e", None, None, None, None, "inserted"),
+    ]

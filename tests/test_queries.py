@@ -22,6 +22,9 @@ SQL = {
     "event_counts": duckdb_sql.LIVE_EVENT_COUNTS,
     "stamp_transactions": duckdb_sql.STAMPED_CHUNKS,
     "subject_fanout": duckdb_sql.CONSUMER_FEEDS,
+    "merge_late_changes": duckdb_sql.EVENT_COLUMN_ORIGINS,
+    "incremental_merge": duckdb_sql.DAILY_MERGES,
+    "stream_payment_totals": duckdb_sql.PAYMENT_TOTALS,
     "delivery_audit": duckdb_sql.BROKER_DELIVERIES,
     "dead_letter_audit": duckdb_sql.DEAD_LETTER_RECOVERIES,
     "hot_keys": duckdb_sql.HOT_KEYS,

@@ -22,6 +22,17 @@ from wakeline.plans.scratch import broadcast_if_small
 
 EVENT = ["source_id", "id"]
 VALUE_COLUMNS = ("correlation_id", "kind", "claim_uri", "claim_meta", "created_at")
+COLUMN_SEQS = tuple(f"{name}_seq" for name in VALUE_COLUMNS)
+"""For each column, the `stream_seq` of the change that gave it its value."""
+
+_VALUES_SCHEMA = "correlation_id STRING, kind STRING, claim_uri STRING, claim_meta STRING, created_at TIMESTAMP"
+MEMBERS_SCHEMA = ", ".join(f"{name} STRING" for name in VALUE_COLUMNS)
+MERGED_EVENT_SCHEMA = (
+    f"source_id STRING, id STRING, {_VALUES_SCHEMA}, origin STRING, present BOOLEAN, "
+    f"{', '.join(f'{name} BIGINT' for name in (*COLUMN_SEQS, 'put_seq', 'removal_seq'))}, "
+    f"exported STRUCT<{_VALUES_SCHEMA}>"
+)
+"""An event that changes can be merged into in any order. Once one has been, it keeps its `exported` values too."""
 
 
 def event_changes(messages: DataFrame) -> DataFrame:
@@ -29,39 +40,38 @@ def event_changes(messages: DataFrame) -> DataFrame:
     return keyed_changes(messages, EVENTS, **{name: (f"row.{name}", JSON) for name in VALUE_COLUMNS})
 
 
-def event_patches(changes: DataFrame) -> DataFrame:
-    """Fold the changes of each event into one patch.
+def event_patches(event_effects: DataFrame) -> DataFrame:
+    """Fold the effects on each event into one patch.
 
-    `present` says whether its last effect is a put, and `emptied` whether it was ever removed. The
-    struct `patch` holds each column's typed value from its latest member since then, and `sent`
-    whether there was such a member.
+    `present` says whether the last is a put. The struct `patch` holds each column's typed value from its latest
+    member since the last removal, and `sent` that member's `stream_seq`, or null if there was none.
     """
     sent_at = {name: f"if({IS_PUT} AND {name} IS NOT NULL, stream_seq, NULL)" for name in VALUE_COLUMNS}
     latest = {name: f"max_by({name}, {seq})" for name, seq in sent_at.items()}
     latest_seq = {f"{name}_seq": f"max({seq})" for name, seq in sent_at.items()}
     folded = aggregate(
-        effects(changes).withColumnRenamed("key", "id"),
+        event_effects.withColumnRenamed("key", "id"),
         ["id", "source_id"],
         put_seq=f"max(if({IS_PUT}, stream_seq, NULL))",
         removal_seq=f"max(if({IS_PUT}, NULL, stream_seq))",
         **latest,
         **latest_seq,
     )
+    sent = ", ".join(f"if({name}_seq < removal_seq, NULL, {name}_seq) AS {name}" for name in VALUE_COLUMNS)
     members = folded.selectExpr(
         *EVENT,
         "put_seq",
-        "greatest(put_seq, removal_seq) AS last_seq",
+        "removal_seq",
         "coalesce(put_seq > removal_seq, removal_seq IS NULL) AS present",
-        "removal_seq IS NOT NULL AS emptied",
+        f"struct({sent}) AS sent",
         *(f"if({name}_seq < removal_seq, NULL, {name}) AS {name}" for name in VALUE_COLUMNS),
     )
-    sent = F.expr(f"struct({', '.join(f'{name} IS NOT NULL AS {name}' for name in VALUE_COLUMNS)})")
-    return members.withColumns({"patch": _typed_members(), "sent": sent}).drop(*VALUE_COLUMNS)
+    return members.withColumn("patch", _typed_members()).drop(*VALUE_COLUMNS)
 
 
 def current_events(messages: DataFrame) -> DataFrame:
     """The events that are present after applying the whole feed to an empty table."""
-    patches = event_patches(event_changes(messages))
+    patches = event_patches(effects(event_changes(messages)))
     return patches.where("present").selectExpr(*EVENT, "patch.*", "put_seq AS stream_seq")
 
 
@@ -77,18 +87,48 @@ def exported_events(snapshot: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.withColumn("claim_meta", canonical_json(F.col("claim_meta")))
 
 
-def patched_events(patches: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each patch, the event that results from applying it to the `stored` one, unless that is already newer.
+def unmerged(exported: DataFrame) -> DataFrame:
+    """Exported events in the stored form of merged ones."""
+    unset = {name: F.lit(None).cast("long") for name in (*COLUMN_SEQS, "put_seq", "removal_seq")}
+    return exported.withColumns(unset).selectExpr(
+        "*", "'snapshot' AS origin", "true AS present", f"CAST(NULL AS STRUCT<{_VALUES_SCHEMA}>) AS exported"
+    )
+
 
-    A removed event is stored too, without values, so that its `origin` is remembered if it comes back.
+def patched_events(patches: DataFrame, stored: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The `stored` events, and the new ones, with their `patches` merged in. `reopened` ones start from the export.
+
+    In each column the value with the highest `stream_seq` wins, unless a removal has a higher one still. So
+    patches can come in any order, or twice. A removed event is stored too, without values.
     """
-    applicable = patches.join(stored.drop("present"), EVENT, "left").where("coalesce(last_seq >= merged_seq, true)")
-    return applicable.selectExpr(
+    is_untouched = "origin = 'snapshot' AND present"
+    kept = stored.withColumn("exported", F.expr(f"if({is_untouched}, struct({', '.join(VALUE_COLUMNS)}), exported)"))
+    seqs = (*COLUMN_SEQS, "put_seq", "removal_seq")
+    before = kept.join(reopened.withColumn("afresh", F.lit(True)), EVENT, "left").selectExpr(
+        *EVENT,
+        "exported",
+        *(f"if(afresh, exported.{name}, {name}) AS old_{name}" for name in VALUE_COLUMNS),
+        *(f"if(afresh, NULL, {name}) AS old_{name}" for name in seqs),
+    )
+    merged = patches.join(before, EVENT, "full").withColumns(
+        {name: F.greatest(name, f"old_{name}") for name in ("put_seq", "removal_seq")}
+        | {f"{name}_seq": F.greatest(f"sent.{name}", f"old_{name}_seq") for name in VALUE_COLUMNS}
+    )
+
+    def unless_removed(name: str, value: str) -> str:
+        return f"if(removal_seq IS NULL OR {name}_seq > removal_seq, {value}, NULL)"
+
+    winners = {name: f"if(sent.{name} = {name}_seq, patch.{name}, old_{name})" for name in VALUE_COLUMNS}
+    return merged.selectExpr(
         *EVENT,
-        *(f"if(sent.{name} OR emptied, patch.{name}, {name}) AS {name}" for name in VALUE_COLUMNS),
-        "if(origin IN ('snapshot', 'updated'), 'updated', 'inserted') AS origin",
-        "present",
-        "last_seq AS merged_seq",
+        *(f"{unless_removed(name, winner)} AS {name}" for name, winner in winners.items()),
+        "CASE WHEN put_seq IS NULL THEN 'snapshot' WHEN exported IS NULL THEN 'inserted' ELSE 'updated' END AS origin",
+        "coalesce(put_seq > removal_seq, removal_seq IS NULL AND (origin = 'inserted' OR exported IS NOT NULL)) "
+        "AS present",
+        *(f"{unless_removed(name, f'{name}_seq')} AS {name}_seq" for name in VALUE_COLUMNS),
+        "put_seq",
+        "removal_seq",
+        "exported",
     )
 
 
@@ -98,10 +138,10 @@ def snapshot_drift(snapshot: DataFrame, messages: DataFrame, connectors: DataFra
     changes = event_changes(messages).join(sources, "source_id").where("lsn <= snapshot_lsn")
     exported = exported_events(snapshot, sources).join(sources, "source_id")
     differing = ", ".join(
-        f"if(sent.{name} AND NOT coalesce(patch.{name} = {name}, false), '{name}', NULL)" for name in VALUE_COLUMNS
+        f"if(sent.{name} IS NULL OR patch.{name} = {name}, NULL, '{name}')" for name in VALUE_COLUMNS
     )
     return (
-        event_patches(changes)
+        event_patches(effects(changes))
         .where("present")
         .join(exported, EVENT, "full")
         .selectExpr(

@@ -12,6 +12,7 @@ from wakeline.operators import billing, claims, event_table, feed, history, traf
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
 from wakeline.sinks.tables import BY_TABLE, replace_table
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SNAPSHOT_ROWS, SUBSCRIPTIONS
+from wakeline.streaming.replay import consecutive_ranges
 
 
 def parse_broker_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,6 +52,20 @@ def merge_into_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     return replicas.merge_into_snapshot(*inputs, output_folder(spark, output))
 
 
+def merge_late_changes(spark: SparkSession, data_dir: str, output: str | None = None, parts: int = 3) -> DataFrame:
+    """Backfill a replica from the newest messages to the oldest, and say which message each value came from.
+
+    Recent rows are right after the first of the `parts`, and no older part undoes them. One row per event, with the
+    `stream_seq` behind each column; that is null for a value from the export, or for none.
+    """
+    snapshot, connectors = SNAPSHOT_ROWS.load(spark, data_dir), CONNECTORS.load(spark, data_dir)
+    messages = BROKER_MESSAGES.load(spark, data_dir)
+    replica = replicas.SnapshotReplica(spark, output_folder(spark, output))
+    for period in reversed(consecutive_ranges(messages, "unix_micros(published_at)", parts)):
+        replica.merge(snapshot, messages.where(period), connectors)
+    return replica.events().drop(*event_table.VALUE_COLUMNS)
+
+
 def incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day's changes into a stored replica of all tables, and report what every merge did.
 

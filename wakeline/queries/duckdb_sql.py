@@ -84,6 +84,83 @@ _FEED = f"""
     new_events AS (FROM envelopes WHERE op = 'insert' AND schema_name = 'public' AND table_name = 'events')
 """
 
+_EFFECTS = f"""
+    {_FEED},
+    changes AS (
+        SELECT *, {_member("old_row.id", "VARCHAR", "BIGINT", "UBIGINT")} AS old_key
+        FROM envelopes WHERE row_key IS NOT NULL
+        QUALIFY stream_seq = min(stream_seq) OVER (PARTITION BY source_id, schema_name, table_name, lsn, op, row_key)
+    ),
+    effects AS (
+        SELECT *, row_key AS key, op != 'delete' AS is_put FROM changes
+        UNION ALL
+        SELECT *, old_key, false FROM changes WHERE op = 'update' AND old_key != row_key
+    )
+"""
+
+_COLUMN_SEQS = ", ".join(
+    f"max(stream_seq) FILTER (is_standing AND json_type(body, '$.row.{name}') != 'NULL') AS {name}_seq"
+    for name in ("correlation_id", "kind", "claim_uri", "claim_meta", "created_at")
+)
+
+EVENT_COLUMN_ORIGINS = f"""
+    WITH {_EFFECTS},
+    exporting AS (
+        FROM connectors WHERE snapshot_lsn IS NOT NULL AND source_id IN (SELECT source_id FROM broker_messages)
+    ),
+    later AS (
+        SELECT source_id, key AS id, stream_seq, body,
+               is_put AND coalesce(
+                   stream_seq > max(stream_seq) FILTER (NOT is_put) OVER (PARTITION BY source_id, key), true
+               ) AS is_standing
+        FROM effects JOIN exporting USING (source_id)
+        WHERE schema_name = 'public' AND table_name = 'events' AND lsn > snapshot_lsn
+    ),
+    patches AS (SELECT source_id, id, bool_or(is_standing) AS is_present, {_COLUMN_SEQS} FROM later GROUP BY ALL),
+    exported AS (SELECT source_id, id, true AS is_exported FROM snapshot_rows SEMI JOIN exporting USING (source_id))
+    SELECT source_id, id,
+           CASE WHEN is_present IS NULL THEN 'snapshot' WHEN is_exported THEN 'updated' ELSE 'inserted' END AS origin,
+           COLUMNS('_seq$')
+    FROM patches FULL JOIN exported USING (source_id, id)
+    WHERE coalesce(is_present, true)
+"""
+
+PAYMENT_TOTALS = f"""
+    WITH {_EFFECTS},
+    payments AS (
+        FROM effects WHERE schema_name = 'billing' AND table_name = 'payments'
+        QUALIFY is_put AND stream_seq = max(stream_seq) OVER (PARTITION BY source_id, key)
+    )
+    SELECT source_id, {_string("row.currency")} AS currency, {_string("row.status")} AS status, count(*) AS payments,
+           coalesce(sum(try_cast({_string("row.amount")} AS DECIMAL(28, 2))), 0)::DECIMAL(28, 2) AS total_amount
+    FROM payments GROUP BY ALL
+"""
+
+DAILY_MERGES = f"""
+    WITH {_EFFECTS},
+    days AS (
+        SELECT source_id, schema_name, table_name, key, timezone('UTC', published_at)::DATE AS merge_date,
+               max(struct_pack(stream_seq, is_put)) AS newest
+        FROM effects GROUP BY ALL
+    ),
+    decided AS (
+        SELECT *, max(newest) OVER by_day AS winner,
+               max(newest) OVER (by_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS former
+        FROM days WINDOW by_day AS (PARTITION BY source_id, schema_name, table_name, key ORDER BY merge_date)
+    ),
+    merges AS (
+        SELECT source_id, schema_name, table_name, merge_date,
+               count(*) FILTER (winner.is_put AND former.is_put IS NOT TRUE) AS inserted,
+               count(*) FILTER (winner.is_put AND former.is_put AND winner != former) AS updated,
+               count(*) FILTER (NOT winner.is_put AND former.is_put) AS deleted
+        FROM decided GROUP BY ALL
+    )
+    SELECT *, (
+        sum(inserted - deleted) OVER (PARTITION BY source_id, schema_name, table_name ORDER BY merge_date)
+    )::BIGINT AS rows_after
+    FROM merges
+"""
+
 BROKER_DELIVERIES = f"""
     WITH {_FEED}
     SELECT s.source_id, s.id, count(e.stream_seq) AS deliveries,
