@@ -73,11 +73,40 @@ def members(change, cells):
     return texts
 
 
+def identifying(relation):
+    is_full = relation.identity == ord("f")
+    return is_full, [column.name for column in relation.columns if column.flags & 1 or is_full]
+
+
+def plain_id(relation, row):
+    is_full, flagged = identifying(relation)
+    return key_text(json.loads(row.get("id", "null"))) if is_full or set(flagged) <= {"id"} else None
+
+
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def identity(change, row):
-    is_full = change.relation.identity == ord("f")
-    flagged = [column.name for column in change.relation.columns if column.flags & 1 or is_full]
-    key = key_text(json.loads(row.get("id", "null"))) if is_full or set(flagged) <= {"id"} else None
-    return hashlib.sha256(",".join(map(row.get, flagged)).encode()).hexdigest() if key is None and flagged else key
+    key, (_, flagged) = plain_id(change.relation, row), identifying(change.relation)
+    return digest(",".join(row.get(name, "null") for name in flagged)) if key is None and flagged else key
+
+
+def under_new_identity(rows, former, change):
+    """The stored rows, oldest first, as the server names them from `change` on."""
+    (was_full, old_names), (is_full, names) = identifying(former), identifying(change.relation)
+    defined = [column.name for column in change.relation.columns]
+    in_place = zip(names, old_names) if (was_full, len(old_names)) == (is_full, len(names)) else ()
+    renamed, result = {name: old for name, old in in_place if old not in defined}, {}
+    for put, visible in (twin for twins in rows.values() for twin in twins):
+        row = {name: text for name in defined if (text := put.get(name, put.get(renamed.get(name)))) is not None}
+        has_id = plain_id(change.relation, row) is not None
+        is_named = has_id or (names and (is_full or all(row.get(name, "null") != "null" for name in names)))
+        whole = "{" + ",".join(f"{canonical(name)}:{text}" for name, text in sorted(row.items())) + "}"
+        key = identity(change, row) if is_named else "?" + digest(whole)
+        twins = result.pop(key, [])
+        result[key] = [*(twins if not has_id and (is_full or not is_named) else []), (row, visible)]
+    return result
 
 
 def apply(rows, c):
@@ -92,8 +121,8 @@ def apply(rows, c):
         sent = cell_kinds(c, c.old_cells if c.old_kind == "O" else None)
         filled = {name: old[name] if sent.get(name) in ("t", "b") else before.get(name, "null") for name in unchanged}
         put = new | (filled if c.op == "update" else {})
-        twins = rows.get(key, []) if c.relation.identity == ord("f") and c.key is None else []
-        rows[key] = [*twins, (put, dict(put))]
+        twins = rows.pop(key, [])
+        rows[key] = [*(twins if c.relation.identity == ord("f") and c.key is None else []), (put, dict(put))]
 
 
 def definitions_in_force(tables):
@@ -146,13 +175,17 @@ def holds(row, layout):
 
 
 def stream_typed_mirrors(tables):
-    rows, latest = defaultdict(dict), {}
+    rows, latest, keyed_by = defaultdict(dict), {}, {}
     for source_id, relation, change in definitions_in_force(tables):
         stored, names = rows[source_id, relation.rel_id], {column.name for column in relation.columns}
         for _, row in (twin for twins in stored.values() for twin in twins):
             for dropped in row.keys() - names:
                 del row[dropped]
         if change:
+            former = keyed_by.get((source_id, relation.rel_id), relation)
+            if identifying(former) != identifying(relation):
+                stored = rows[source_id, relation.rel_id] = under_new_identity(stored, former, change)
+            keyed_by[source_id, relation.rel_id] = relation
             apply(stored, change)
         latest.pop((source_id, relation.rel_id), None)
         latest[source_id, relation.rel_id] = relation

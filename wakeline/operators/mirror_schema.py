@@ -32,6 +32,10 @@ _RESERVED_NAMES = (*MIRROR_KEY, "_lsn", "_copies", "_unconverted", "_gone", "_re
 HAS_FULL_IDENTITY = "relation.replica_identity = ascii('f')"
 """Holds for a table whose rows are identified by all their values, which several may share."""
 
+_OTHER_KEYS = f"zip_with(relation.key_flags, relation.names, (is_key, name) -> is_key AND name != '{KEY_COLUMN}')"
+GOES_BY_ID = f"({HAS_FULL_IDENTITY} OR NOT array_contains({_OTHER_KEYS}, true))"
+"""Holds for a table whose rows are known by their `id` wherever they have one."""
+
 # The type that holds a column of all sources: their own if they agree, a wide enough decimal, or else a string.
 _PRECISION, _SCALE = (rf"try_cast(regexp_extract(type, r'(\d+),(\d+)', {group}) AS INT)" for group in (1, 2))
 _WIDEST = f"max({_PRECISION} - {_SCALE}) + max({_SCALE})"
@@ -86,10 +90,8 @@ def row_identity(image: str) -> Column:
     if image == NEW:
         value = f"coalesce(if(substr(kinds, at + 1, 1) = 'u', {value}, NULL), values[at])"
     identifying = f"transform(relation.key_flags, (is_key, at) -> if(is_key OR {HAS_FULL_IDENTITY}, {value}, NULL))"
-    other_keys = f"zip_with(relation.key_flags, relation.names, (is_key, name) -> is_key AND name != '{KEY_COLUMN}')"
-    goes_by_id = F.expr(f"{HAS_FULL_IDENTITY} OR NOT array_contains({other_keys}, true)")
     return F.coalesce(
-        F.when(goes_by_id, key_value(F.get(f"{image}values", F.col("relation.key_place")))),
+        F.when(F.expr(GOES_BY_ID), key_value(F.get(f"{image}values", F.col("relation.key_place")))),
         F.expr(f"sha2(nullif(array_join({identifying}, ','), ''), 256)"),
         F.expr("seq || '/' || msg_idx" if image == NEW else "NULL"),
     )

@@ -9,10 +9,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.columns import TABLE
+from wakeline.columns import POSITION_TYPE, TABLE
 from wakeline.functions.framing import Layout
-from wakeline.operators.changes import CAPTURED_COPY, captured_changes, effects
-from wakeline.operators.images import image_columns, last_images
+from wakeline.operators.changes import CAPTURED_COPY, captured_changes
+from wakeline.operators.images import image_columns
 from wakeline.operators.ledger import Ledger
 from wakeline.operators.messages import NEW, OLD, declared_relation
 from wakeline.operators.mirror_schema import (
@@ -24,26 +24,23 @@ from wakeline.operators.mirror_schema import (
     live_relations,
     readable_values,
     row_identity,
-    twin_counts,
     typed_columns,
     visible_members,
 )
+from wakeline.operators.rekeying import KEYING
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.sinks.batches import KeyedTable, SeenSet, StateTable
 from wakeline.sources.tables import no_rows
 from wakeline.streaming.capture import CaptureStream
+from wakeline.streaming.mirror_rows import MirrorRows
 
-_PLACE = "STRUCT<seq BIGINT, msg_idx INT>"
 _COLUMNS = "ARRAY<STRUCT<name STRING, type STRING>>"
 _NAMED_RELATION = "source_id STRING, rel_id BIGINT, schema_name STRING, table_name STRING"
-_CATALOG_SCHEMA = f"{_NAMED_RELATION}, columns {_COLUMNS}, last_used {_PLACE}"
+_CATALOG_SCHEMA = f"{_NAMED_RELATION}, columns {_COLUMNS}, last_used {POSITION_TYPE}"
 _LIVE_SCHEMA = (
-    f"{_NAMED_RELATION}, visible_after ARRAY<STRUCT<name STRING, absent_until {_PLACE}>>, merged_columns {_COLUMNS}"
-)
-_ROWS_SCHEMA = (
-    "source_id STRING, rel_id BIGINT, key STRING, seq BIGINT, msg_idx INT, lsn BIGINT, copies BIGINT, "
-    "members MAP<STRING, STRING>"
+    f"{_NAMED_RELATION}, visible_after ARRAY<STRUCT<name STRING, absent_until {POSITION_TYPE}>>, "
+    f"merged_columns {_COLUMNS}"
 )
 _LISTING_SCHEMA = (
     "schema_name STRING, table_name STRING, source_id STRING, row_key STRING, column_types STRING, row_json STRING"
@@ -53,9 +50,9 @@ _LISTING_SCHEMA = (
 class MirrorStream(CaptureStream):
     """Keeps a typed table per captured table under `output/tables`, holding the current rows of all sources.
 
-    Rows are first kept untyped, by relation id, which survives renames and changes of type. Each batch
-    then passes on to the mirrors the rows it changed, and all rows of the relations whose definition or
-    name it changed. A mirror is rewritten only when its own list of columns changes.
+    Changes are first applied to untyped `MirrorRows`. Each batch then passes on to the mirrors the rows it
+    changed, and all rows of the relations whose definition or name it changed. A mirror is rewritten only when
+    its own list of columns changes.
     """
 
     def __init__(self, spark: SparkSession, output: str, layout: Layout | None = None) -> None:
@@ -63,7 +60,7 @@ class MirrorStream(CaptureStream):
         self._seen = SeenSet(spark, f"{output}/seen", CAPTURED_COPY)
         self._catalog = StateTable(spark, f"{output}/catalog", _CATALOG_SCHEMA)
         self._live = StateTable(spark, f"{output}/live_relations", _LIVE_SCHEMA)
-        self._rows = KeyedTable(spark, f"{output}/rows", _ROWS_SCHEMA, [*RELATION, "key"], RELATION)
+        self._rows = MirrorRows(spark, output)
 
     def table(self, schema_name: str, table_name: str) -> DataFrame:
         """One mirror. Columns that start with an underscore say where each row came from."""
@@ -81,7 +78,7 @@ class MirrorStream(CaptureStream):
     def kept_columns(self) -> Sequence[str | Column]:
         identities = row_identity(NEW).alias("identity"), row_identity(OLD).alias("old_identity")
         shape = typed_columns().alias("columns"), F.expr(f"{HAS_FULL_IDENTITY} AS has_full_identity")
-        return (*image_columns(), *identities, *shape)
+        return (*image_columns(), *identities, *shape, F.expr(KEYING))
 
     def refine(self, decoded: DataFrame) -> DataFrame:
         readable = decoded.withColumns({f"{image}values": readable_values(image) for image in (NEW, OLD)})
@@ -90,38 +87,17 @@ class MirrorStream(CaptureStream):
         return described.withColumns({name: F.col("relation")[name] for name in TABLE})
 
     def deliver(self, ledger: Ledger, batch_id: int) -> None:
-        arrived = captured_changes(
-            ledger, "rel_id", "members", "old_members", "identity", "old_identity", "columns", "has_full_identity"
-        )
+        keys = "identity", "old_identity", "has_full_identity", "keying"
+        arrived = captured_changes(ledger, "rel_id", "members", "old_members", "columns", *keys)
         changes = self._seen.unseen(materialize(arrived), batch_id)
         _, routes, _ = concurrently(
             self.spark,
-            lambda: self._update_rows(changes, batch_id),
+            lambda: self._rows.apply(changes, batch_id),
             lambda: self._update_catalog(changes, ledger, batch_id),
             lambda: self._seen.add(changes, batch_id),
         )
         self._update_mirrors(routes, batch_id)
 
-    def _update_rows(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply changes on top of the stored rows they touch, which take part as inserts.
-
-        The relation id stands in for the table's name, so that a row keeps its history through a rename.
-        """
-        keyed = changes.withColumns({"row_key": F.col("identity"), "old_key": F.col("old_identity")})
-        stored = materialize(self._rows.read(before=batch_id, matching=effects(keyed).select(*RELATION, "key")))
-        earlier = stored.withColumnRenamed("key", "row_key").withColumn("op", F.lit("insert"))
-        by_relation = keyed.unionByName(earlier, allowMissingColumns=True).withColumns(
-            {"schema_name": F.lit(""), "table_name": F.col("rel_id")}
-        )
-        images, twins = concurrently(
-            self.spark,
-            lambda: last_images(by_relation).withColumnRenamed("table_name", "rel_id"),
-            lambda: broadcast_if_small(twin_counts(changes, stored).where("copies > 0")),
-        )
-        counted = images.join(twins, [*RELATION, "key"], "left").fillna(1, ["copies"])
-        surviving = counted.withColumn("members", F.coalesce("members", "twin"))
-        self._rows.upsert(surviving, batch_id, remove_if="members IS NULL")
-
     def _update_catalog(self, changes: DataFrame, ledger: Ledger, batch_id: int) -> DataFrame:
         """Record the definitions in force. Returns a route from each relation to its table, and to any it has left."""
         catalog = catalog_after(self._catalog.latest(batch_id), changes, ledger, self.runs.latest(batch_id))
@@ -137,8 +113,8 @@ class MirrorStream(CaptureStream):
         return broadcast_if_small(routes.selectExpr("*", "md5(to_json(struct(schema_name, table_name))) AS mirror_id"))
 
     def _update_mirrors(self, routes: DataFrame, batch_id: int) -> None:
-        changed = self._rows.deltas.read_batches([batch_id]).drop("_removed", "batch_id")
-        altered = self._rows.read(before=batch_id, matching=routes.where("unaltered IS NULL").select(*RELATION))
+        changed = self._rows.changed_in(batch_id)
+        altered = self._rows.of_relations(routes.where("unaltered IS NULL"), before=batch_id)
         rows = changed.unionByName(altered.join(changed, [*RELATION, "key"], "left_anti")).join(routes, list(RELATION))
         gone = F.expr("members IS NULL OR merged_columns IS NULL")
         outgoing = rows.withColumns({"gone": gone, "members": visible_members()})
