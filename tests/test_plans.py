@@ -13,6 +13,7 @@ from wakeline.operators.envelopes import decode_capture, shared_decoding
 from wakeline.operators.feed import ROW_JSON, keyed_changes
 from wakeline.operators.metrics import change_summary
 from wakeline.plans.graphs import chain_starts, component_roots
+from wakeline.plans.grouping import distinct_in_blocks
 from wakeline.plans.lookup import Lookup
 from wakeline.plans.scratch import broadcast_if_small, materialize, materialize_outcome, release, scratch_scope
 from wakeline.plans.skew import LONG_GROUP_ROWS_SETTING
@@ -184,3 +185,14 @@ def test_payloads_are_parsed_once(spark, stored_dir, plan_of):
 
 def test_counting_events_reads_no_chunk_bytes(spark, stored_dir, plan_of):
     assert "data#" not in plan_of(event_counts(spark, stored_dir))
+
+
+def test_bitmaps_count_distinct_integers_exactly_across_blocks_and_signs(spark):
+    numbers = [None, -32_769, -32_768, -1, 0, 0, 1, 32_767, 32_768, 32_768, 32_769, 2**32 - 1, 2**62]
+    rows = spark.createDataFrame([("all", number) for number in numbers] + [("few", 1)], "name STRING, number BIGINT")
+    counted = distinct_in_blocks(rows, ["name"], "number").groupBy("name").sum("n_distinct")
+    assert dict(rows_of(counted)) == {"all": 10, "few": 1}
+
+
+def test_the_change_summary_does_not_multiply_its_envelopes(spark, odd_dir, plan_of):
+    assert "Expand" not in plan_of(change_summary(WAL_EVENTS.load(spark, odd_dir)))

@@ -11,7 +11,7 @@ from wakeline.functions.framing import Layout
 from wakeline.operators.changes import CAPTURED_COPY, CHANGE_COLUMNS
 from wakeline.operators.events import CHUNK, live_events
 from wakeline.operators.ledger import Ledger
-from wakeline.plans.grouping import aggregate
+from wakeline.plans.grouping import aggregate, distinct_in_blocks
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.plans.timeline import along_timeline, preceding
 
@@ -27,23 +27,23 @@ def event_counts(events: DataFrame) -> DataFrame:
 
 
 def change_summary(events: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """Per table and operation across the fleet: envelopes, and distinct changes, transactions and keys."""
-    per_source = aggregate(
-        Ledger.of(events, *CHANGE_COLUMNS, "tx_xid", layout=layout).envelopes,
-        [*SOURCE_TABLE, "op"],
-        envelopes="count(*)",
-        changes="count(DISTINCT lsn, change_idx, coalesce(row_key, ''), row_digest)",
-        transactions="count(DISTINCT tx_xid)",
-        row_keys="count(DISTINCT row_key)",
-    )
+    """Per table and operation across the fleet: envelopes, and distinct changes, transactions and keys.
+
+    All counts are exact. Copies fold into changes and those into keys, so each step reads the one before it.
+    Transaction ids run densely, and are counted in bitmaps.
+    """
+    envelopes = Ledger.of(events, *CHANGE_COLUMNS, "tx_xid", layout=layout).envelopes
+    group = [*SOURCE_TABLE, "op"]
+    changes = aggregate(envelopes, CAPTURED_COPY, copies="count(*)")
+    keys = aggregate(changes, [*group, "row_key"], copies="sum(copies)", changes="count(*)")
     return aggregate(
-        per_source,
+        keys.unionByName(distinct_in_blocks(envelopes, group, "tx_xid"), allowMissingColumns=True),
         [*TABLE, "op"],
-        envelopes="sum(envelopes)",
+        envelopes="sum(copies)",
         changes="sum(changes)",
-        sources="count(*)",
-        transactions="sum(transactions)",
-        row_keys="sum(row_keys)",
+        sources="count(DISTINCT source_id)",
+        transactions="coalesce(sum(n_distinct), 0)",
+        row_keys="count(row_key)",
     )
 
 

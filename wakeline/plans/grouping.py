@@ -13,6 +13,16 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], **aggregates: str)
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def distinct_in_blocks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Rows of `keys` and `n_distinct`, which add up to how many different non-null values of `number` a group has.
+
+    Each row stands for a block of 32,768 consecutive integers. A task sends one bitmap per block, not its values.
+    """
+    block = F.expr(f"bitmap_bucket_number({number}) AS _block")
+    counted = f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({number})))"
+    return aggregate(rows.dropna(subset=[number]), [block, *keys], n_distinct=counted).drop("_block")
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """The first row of each group in `order`, with further SQL `aggregates` over the whole group."""
     return _one_per("min_by", rows, keys, order, aggregates)
