@@ -10,6 +10,7 @@ from itertools import pairwise, takewhile
 from tests.model.basics import (
     EVENTS,
     MIDWEEK,
+    Accepts,
     Record,
     canonical,
     canonical_or_none,
@@ -258,6 +259,41 @@ def resume_publishing(tables):
         yield *f.at, f.subject, f.payload, 2 if refused else 1
 
 
+def stream_slot_feedback(tables):
+    turns, messages = midweek_turns(tables, "xlog_data"), grouped(sent(tables), lambda fate: fate.at[0])
+    for source_id, runs in runs_by_source(tables).items():
+        url, seqs = tables.setting(source_id, "broker_url"), [fate.at[2] for fate in messages[source_id]]
+        handled = [e for run in runs for e in run.handled if e.kind in ("commit", "xlog_data")]
+        for start_no in (1, 2) if url is not None else ():
+            down_from = turns.get(source_id, math.inf) if start_no == 1 and "broker-1" in url else math.inf
+            pending = [seq for seq in seqs if seq >= down_from]
+            confirmed = largest(e.position for e in handled if e.seq < min(pending, default=math.inf))
+            yield source_id, start_no, len(seqs) - len(pending), len(pending), smallest(pending), confirmed
+
+
+def compact_subject_store(tables):
+    """These inputs are far smaller than the target, so each subject must end up in one file of its own."""
+    file_of, subject_in = {}, {}
+
+    def only_file_of(subject):
+        def test(name):
+            return file_of.setdefault(subject, name) == name and subject_in.setdefault(name, subject) == subject
+
+        return Accepts(f"the file of {subject}", test)
+
+    return [(*f.at, f.subject, f.payload, only_file_of(f.subject)) for f in sent(tables)]
+
+
+def free_delivered_log(tables):
+    for stage, limit in enumerate((2500, 4096, 786432), 1):
+        for run in gated_runs(tables, limit):
+            fault = run.stall or run.bad
+            kept = [event for event in run.events if fault and event.live and event.seq >= fault.seq]
+            where = (fault.seq, "stalled" if run.stall else "bad_chunk") if fault else (None, None)
+            stored = sum(fate.outcome == "published" for fate in run.fates)
+            yield run.source_id, run.run_id, stage, len(kept), sum(len(e.data or b"") for e in kept), *where, stored
+
+
 def stream_publish(tables):
     numbers = Counter()
     for f in sent(tables):

@@ -39,6 +39,11 @@ def test_following_a_folder_twice_reads_it_once(spark, data_dir, output):
         main([*command, "--settings", CONNECTORS.path_in(data_dir)], spark)
     assert stored_rows(f"{output}/messages", "batch_id", "seq") == [(0, 2)]
     assert TextLog(spark, output).lines().count() == 1
+    with pytest.raises(SystemExit, match="takes no --retry-every"):
+        main([*command, "--retry-every", "5"], spark)
+
+    main(["compact", "--output", output, "--target-bytes", "10"], spark)
+    assert stored_rows(f"{output}/messages", "batch_id", "seq") == [(1, 2)]
 
 
 def test_a_stream_publishes_through_a_named_sender_and_is_drained_after_a_stall(spark, data_dir, output):

@@ -146,17 +146,17 @@ def test_a_long_lane_is_sent_in_consecutive_turns(strained_spark, output):
     assert len({turn for turn, _ in receipts}) > 1
 
 
-def test_running_out_of_attempts_fails_without_progress_and_sends_nothing_further(spark, output):
+def test_running_out_of_attempts_fails_and_neither_confirms_nor_sends_anything_further(spark, output):
     outage = wire.WEEK_START + timedelta(hours=1)
     events = frame(spark, WAL_EVENTS, wire.run(DEFINE, row(1), {"data": row(2), "captured_at": outage}, row(3)))
     settings = settings_for(spark, shop={"broker_url": "broker", "max_attempts": "4"})
     with pytest.raises(PublishFailed, match="failed 4 times"):
         publishing.publish(events, settings, broker_down_from(outage), output)
     assert stored_rows(f"{output}/receipts", "seq", "attempts") == [(2, 1), (3, 4)]
-    assert not Path(output, "progress").exists()
+    assert stored_rows(f"{output}/progress", "handled_seq") == [(2,)]
 
     assert publishing.publish(events, settings, healthy_broker(), output).count() == 2
-    assert stored_rows(f"{output}/progress", "handled_seq") == [(4,)]
+    assert stored_rows(f"{output}/progress", "handled_seq") == [(2,), (4,)]
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])

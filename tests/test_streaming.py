@@ -104,6 +104,7 @@ def test_an_outage_fails_the_stream_without_progress_and_a_restart_sends_the_res
     with pytest.raises(PublishFailed, match="failed 8 times"):
         doomed.drain(stream)
     assert rows_of(doomed.runs.latest().select("applied_lsn")) == [(32,)]
+    assert rows_of(doomed.feedback.latest().select("blocked_seq", "confirmed_lsn")) == [(4, 48)]
 
     restarted = PublishingStream(spark, output, broker(spark), healthy_broker())
     restarted.drain(stream)
@@ -230,6 +231,44 @@ def test_mirrors_keep_composite_keys_equal_rows_and_renames_without_rows(spark,
     ]
 
 
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_mirrored_rows_follow_their_table_through_changes_of_identity(spark, output, is_cut):
+    code, size, sku, shelf = ("code", wire.TEXT), ("size", wire.INT8), ("sku", wire.TEXT), ("shelf", wire.TEXT)
+
+    def inserts(rel_id, *rows):
+        return b"".join(wire.insert(rel_id, row) for row in rows)
+
+    first = wire.run(
+        wire.relation(1, "shop.to_full", [code, size], keys=("code",)) + inserts(1, ["a", 1], ["b", 1]),
+        wire.relation(2, "shop.to_key", [code, size], identity=b"f") + inserts(2, ["a", 1], ["b", 1]),
+        wire.relation(3, "shop.narrowed", [code, size], identity=b"f") + inserts(3, ["a", 1], ["a", 2], ["a", 3]),
+        wire.relation(4, "shop.renamed", [code, size], keys=("code",)) + inserts(4, ["a", 1]),
+        wire.relation(5, "shop.unnamed", [code], keys=("code",)) + inserts(5, ["a"], ["b"]),
+    )
+    second = wire.run(
+        wire.relation(1, "shop.to_full", [code, size], identity=b"f"),
+        wire.update(1, ["a", 2], old=["a", 1]) + wire.delete(1, ["b", 1], b"O"),
+        wire.relation(2, "shop.to_key", [code, size], keys=("code",)) + wire.update(2, ["a", 2]),
+        wire.relation(2, "shop.to_key", [code, size], keys=("size",)) + wire.delete(2, [None, 1]),
+        wire.relation(3, "shop.narrowed", [code], identity=b"f") + wire.delete(3, ["a"], b"O"),
+        wire.relation(4, "shop.renamed", [sku, size], keys=("sku",)) + wire.update(4, ["a", 2]),
+        wire.relation(5, "shop.unnamed", [code, shelf], keys=("shelf",)) + inserts(5, ["c", "top"]),
+        first_seq=10,
+    )
+    job = MirrorStream(spark, output)
+    for batch_id, events in enumerate([first, second] if is_cut else [first + second]):
+        job.process(frame(spark, WAL_EVENTS, events), batch_id)
+    assert shown(job, "table_name", "row_json") == [
+        *[("narrowed", '{"code":"a"}')] * 2,
+        ("renamed", '{"size":2,"sku":"a"}'),
+        ("to_full", '{"code":"a","size":2}'),
+        ("to_key", '{"code":"a","size":2}'),
+        ("unnamed", '{"code":"a","shelf":null}'),
+        ("unnamed", '{"code":"b","shelf":null}'),
+        ("unnamed", '{"code":"c","shelf":"top"}'),
+    ]
+
+
 def test_a_change_moves_back_when_its_first_copy_arrives_last(spark, output):
     early = [
         message(9, 10, "insert", {"id": 1}),

@@ -21,6 +21,7 @@ from wakeline.operators.settings import broker_settings, resolve_settings
 from wakeline.queries import auditing, capture_reports, consuming, decoding, delivery, monitoring, streams
 from wakeline.session import build_session
 from wakeline.sinks.sender import Sender
+from wakeline.sinks.subject_store import DEFAULT_FILE_BYTES, SubjectStore
 from wakeline.sources.tables import BROKER_MESSAGES, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
 from wakeline.streaming.connectors import (
     BrokerStream,
@@ -31,6 +32,7 @@ from wakeline.streaming.connectors import (
     MetricsStream,
     PublishingStream,
 )
+from wakeline.streaming.feedback import FeedbackStream
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.mirrors import MirrorStream
 from wakeline.streaming.monitors import SlotAlertStream
@@ -50,6 +52,7 @@ STREAM_JOBS = {
     "fleet": (FleetStream, WAL_EVENTS, resolve_settings),
     "broker": (BrokerStream, WAL_EVENTS, broker_settings),
     "publish": (PublishingStream, WAL_EVENTS, broker_settings),
+    "feedback": (FeedbackStream, WAL_EVENTS, broker_settings),
     "metrics": (MetricsStream, WAL_EVENTS, resolve_settings),
     "envelopes": (EnvelopeStream, WAL_EVENTS, None),
     "log": (LogStream, WAL_EVENTS, None),
@@ -88,6 +91,7 @@ def follow(
         while not query.awaitTermination(timeout=1):
             if stop_requested.is_set():
                 running.stop(query)
+    running.conclude()
     return running.result()
 
 
@@ -96,16 +100,33 @@ def drain(spark: SparkSession, job: str, **options: Any) -> DataFrame:
     return _stream_job(spark, job, **options).release_stalled()
 
 
+def compact(spark: SparkSession, output: str, target_bytes: int) -> DataFrame:
+    """Merge the small files of a stopped job's message store, and list the replaced files that may now be removed."""
+    store = SubjectStore(spark, f"{output}/messages")
+    store.compact(target_bytes)
+    return store.files.unlisted()
+
+
 def _stream_job(
-    spark: SparkSession, job: str, output: str, settings: str | None, sender: Sender | None, layout: Layout | None
+    spark: SparkSession,
+    job: str,
+    output: str,
+    settings: str | None,
+    sender: Sender | None,
+    layout: Layout | None,
+    **periods: int | None,
 ) -> StreamJob:
     job_class, table, resolve = STREAM_JOBS[job]
-    options = {"layout": layout} if table is WAL_EVENTS else {}
+    options = {name: period for name, period in periods.items() if period}
+    for name in options.keys() - inspect.signature(job_class).parameters:
+        raise SystemExit(f"the {job} job takes no --{name.replace('_', '-')}")
+    if table is WAL_EVENTS:
+        options["layout"] = layout
     if resolve:
         if not settings:
             raise SystemExit(f"the {job} job needs --settings")
         options["settings"] = resolve(CONNECTORS.read_checked(spark, settings))
-    if job_class is PublishingStream:
+    if issubclass(job_class, PublishingStream):
         if not sender:
             raise SystemExit(f"the {job} job needs --sender")
         options["sender"] = sender
@@ -143,6 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the input files land")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    stream.add_argument("--compact-every", type=int, help="compact the message store after this many batches")
+    stream.add_argument("--retry-every", type=int, help="try blocked lanes again after this many batches")
+
+    store = add("compact", compact)
+    store.add_argument("--output", required=True, help="the job's own folder")
+    store.add_argument("--target-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the payload to put in one file")
 
     stalled = add("drain", drain)
     gated = [name for name, (job_class, *_) in STREAM_JOBS.items() if issubclass(job_class, ConnectorStream)]

@@ -22,7 +22,7 @@ class OutOfOrderBatch(WakelineError):
 
 
 class PublishFailed(WakelineError):
-    """A message used up its attempts without being acknowledged."""
+    """Some sources are blocked: a message of theirs was not acknowledged, and they confirm nothing from there on."""
 
 
 class DrillFailed(WakelineError):

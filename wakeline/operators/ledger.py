@@ -128,10 +128,19 @@ class Ledger:
             "stall.oversize.*",
         )
 
+    @property
+    def handled(self) -> DataFrame:
+        """The rows of the chunks and commits whose `lsn` may be confirmed once the `messages` are delivered."""
+        return self.rows.where(MOVES_PROGRESS)
+
     def progress(self, *per: str) -> DataFrame:
-        """Per source or run that handled anything, the `applied_lsn` it may confirm and the last `handled_seq`."""
-        handled = self.rows.where(MOVES_PROGRESS)
-        return handled.groupBy(*per).agg(F.expr("max(lsn) AS applied_lsn"), F.expr("max(seq) AS handled_seq"))
+        """The `progress_of` all that was handled."""
+        return progress_of(self.handled, *per)
+
+
+def progress_of(handled: DataFrame, *per: str) -> DataFrame:
+    """Per source or run that `handled` anything, the `applied_lsn` it may confirm and the last `handled_seq`."""
+    return handled.groupBy(*per).agg(F.expr("max(lsn) AS applied_lsn"), F.expr("max(seq) AS handled_seq"))
 
 
 def _run_ends(rows: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def broker_settings(connectors: DataFrame) -> DataFrame:
     return resolve_settings(connectors).where(F.col("sink") == BROKER_SINK)
 
 
+def sources_of_broker(connectors: DataFrame, broker: str) -> DataFrame:
+    """The `source_id` of the connectors whose broker URL contains the text `broker`."""
+    return connectors.where(F.col("broker_url").contains(broker)).select("source_id")
+
+
 def uniform_settings(
     limit_bytes: int = DEFAULT_LIMIT_BYTES, dead_letter_oversized: bool = False, prefix: str = DEFAULT_PREFIX
 ) -> dict[str, Column]:

@@ -67,8 +67,15 @@ class Cuts:
 
     def of_long_groups(self, rows: DataFrame) -> DataFrame:
         """The `rows` of groups that are cut, with the number of their cuts as `_n_cuts`."""
+        return self._against_long_groups(rows, "inner")
+
+    def of_short_groups(self, rows: DataFrame) -> DataFrame:
+        """The `rows` of all other groups."""
+        return self._against_long_groups(rows, "left_anti")
+
+    def _against_long_groups(self, rows: DataFrame, how: str) -> DataFrame:
         counts = self._levels[0].where("_node = 0").select("_group", "_n_cuts")
-        return rows.selectExpr("*", f"{self._group} AS _group").join(counts, "_group").drop("_group")
+        return rows.selectExpr("*", f"{self._group} AS _group").join(counts, "_group", how).drop("_group")
 
 
 def _binary_search(rows: DataFrame, most: int) -> DataFrame:

@@ -148,16 +148,24 @@ class Timeline:
         """Group `rows` by slice, for work that can be done on any part of a group."""
         return self._cuts.sliced(rows).groupBy(*self._keys, "_slice")
 
-    def in_turns(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The first slice of every group, then the second, and so on, for work that must be done in order."""
+    def in_turns(self, rows: DataFrame, max_tracks: int) -> list[Iterator[DataFrame]]:
+        """Deal the groups onto at least two tracks, for work that must be done in order within each group.
+
+        A track gives the first slice of each of its groups, then the second, and so on. No track need wait for
+        another. The groups that are not long share one, which has a single turn.
+        """
         if not self._cuts.most:
-            yield rows
-            return
-        sliced = self._cuts.sliced(rows)
-        yield sliced.where("_slice = 0").drop("_slice")
-        later = materialize(sliced.where("_slice > 0"), "_slice")
-        for number in range(1, self._cuts.most + 1):
-            yield later.where(f"_slice = {number}").drop("_slice")
+            return [iter([rows])]
+        long = self._cuts.sliced(self._cuts.of_long_groups(rows).drop("_n_cuts"))
+        track = F.pmod(F.xxhash64(*self._keys), F.lit(max_tracks - 1))
+        stored = materialize(long.withColumn("_track", track).hint("rebalance", "_track", "_slice"), "_track", "_slice")
+
+        def turns(number: int, last_slice: int) -> Iterator[DataFrame]:
+            for each in range(last_slice + 1):
+                yield stored.where(f"_track = {number} AND _slice = {each}").select(*rows.columns)
+
+        tracks = aggregate(stored, ["_track"], last_slice="max(_slice)").collect()
+        return [iter([self._cuts.of_short_groups(rows)]), *(turns(*each) for each in tracks)]
 
     def _seeds(self, rows: DataFrame, scan: Scan, history: DataFrame | None) -> DataFrame:
         """For each slice of a long group, a row before it and one after it with what the other slices contribute."""

@@ -12,11 +12,18 @@ from wakeline.operators import metrics, progress
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.gate import DEAD_LETTER, apply_gate
 from wakeline.operators.ledger import IS_SENT, MESSAGE_COLUMNS, Ledger
-from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings, uniform_settings
+from wakeline.operators.settings import (
+    DEFAULT_LIMIT_BYTES,
+    broker_settings,
+    resolve_settings,
+    sources_of_broker,
+    uniform_settings,
+)
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import scratch_scope
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
 from wakeline.sinks.stand_ins import flaky_broker
+from wakeline.sinks.subject_store import STORED_COLUMNS
 from wakeline.sinks.text_log import TextLog
 from wakeline.sources.tables import CONNECTORS, WAL_EVENTS
 from wakeline.streaming import drills
@@ -41,7 +48,8 @@ def replicate_to_broker(spark: SparkSession, data_dir: str, output: str | None =
     subject. Replays are stored too, since delivery is at least once.
     """
     with scratch_scope(spark):
-        return replication.replicate(*_broker_inputs(spark, data_dir), output_folder(spark, output)).messages
+        store = replication.replicate(*_broker_inputs(spark, data_dir), output_folder(spark, output)).store
+    return store.read().select(*STORED_COLUMNS)
 
 
 def replicate_to_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,8 +147,7 @@ def resume_publishing(
     Brokers whose URL contains `broker` go down at `moment`. One row per message, with the call that got it
     acknowledged.
     """
-    connectors = CONNECTORS.load(spark, data_dir)
-    affected = connectors.where(connectors["broker_url"].contains(broker)).select("source_id")
+    affected = sources_of_broker(CONNECTORS.load(spark, data_dir), broker)
     return drills.partial_outage_drill(*_broker_inputs(spark, data_dir), affected, moment, output_folder(spark))
 
 

@@ -10,8 +10,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings
+from wakeline.columns import LOCATION, RUN
+from wakeline.operators.settings import DEFAULT_LIMIT_BYTES, broker_settings, resolve_settings, sources_of_broker
 from wakeline.queries.defaults import DEFAULT_MOMENT, output_folder
+from wakeline.sinks.subject_store import DEFAULT_FILE_BYTES
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
 from wakeline.streaming import drills
@@ -43,6 +45,38 @@ def stream_replicate_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, WAL_EVENTS, data_dir, "seq")
 
 
+def compact_subject_store(spark: SparkSession, data_dir: str, target_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Keep a growing subject store tidy: merge the small files of its appends, and change no message.
+
+    The store is compacted before the last batch and after it. One row per message, with the file it ends up in.
+    """
+    job = BrokerStream(spark, output_folder(spark), broker_settings(CONNECTORS.load(spark, data_dir)))
+
+    def compact_near_the_end(batches_left: int) -> None:
+        if batches_left <= 1:
+            job.messages.compact(target_bytes)
+
+    replay(job, WAL_EVENTS, data_dir, "seq", compact_near_the_end)
+    return job.messages.read().select(*LOCATION, "subject", "payload", "file_name")
+
+
+def free_delivered_log(
+    spark: SparkSession,
+    data_dir: str,
+    low_limit: int = 2500,
+    middle_limit: int = 4096,
+    high_limit: int = DEFAULT_LIMIT_BYTES,
+) -> DataFrame:
+    """Keep the connector's own storage bounded: remove spooled log once delivered, and a backlog once drained.
+
+    The capture is streamed under the low limit, and drained under the other two. One row per run and stage, with
+    what the files of the spool still hold of it and why.
+    """
+    limits = low_limit, middle_limit, high_limit
+    reports = drills.spool_drill(WAL_EVENTS.load(spark, data_dir), limits, output_folder(spark))
+    return reports.select(*RUN, "stage", "kept_events", "kept_bytes", "first_kept_seq", "reason", "stored_messages")
+
+
 def stream_replicate_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dry run continuously, appending every envelope to its source's log across restarts.
 
@@ -70,6 +104,20 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.clean_stop_drill(WAL_EVENTS.load(spark, data_dir), settings, output_folder(spark))
 
 
+def stream_slot_feedback(
+    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT, broker: str = "broker-1"
+) -> DataFrame:
+    """Confirm each slot's position on its own acknowledgements, so that one broker's outage holds back no other.
+
+    Brokers whose URL contains `broker` go down at `moment`, and are back for a second start. One row per source and
+    start, with its messages acknowledged and pending, where it is blocked, and the LSN it has confirmed.
+    """
+    events, connectors = WAL_EVENTS.load(spark, data_dir), CONNECTORS.load(spark, data_dir)
+    affected = sources_of_broker(connectors, broker)
+    feedback = drills.feedback_drill(events, broker_settings(connectors), affected, moment, output_folder(spark))
+    return feedback.select("source_id", "start_no", "acknowledged", "pending", "blocked_seq", "confirmed_lsn")
+
+
 def drain_stalled_stream(
     spark: SparkSession,
     data_dir: str,

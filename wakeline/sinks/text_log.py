@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.columns import ENVELOPE_ID, LOCATION, LOCATION_SCHEMA, POSITION
+from wakeline.plans.parallel import concurrently
 from wakeline.plans.pruning import reach_of
-from wakeline.plans.scratch import broadcast_if_small, materialize
+from wakeline.plans.scratch import materialize
 from wakeline.plans.timeline import along_timeline, running_count
 from wakeline.sinks.batches import BatchLog
 from wakeline.sinks.tables import Folders, claim, folder_name
@@ -15,45 +16,65 @@ from wakeline.sources.tables import no_rows
 
 _SOURCE_FOLDER = folder_name("source_id")
 _LINES_SCHEMA = "source_folder STRING, batch_id BIGINT, part BIGINT, block BIGINT, place BIGINT, line STRING"
+_WHOLE_AND_UNMARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class TextLog:
     """UTF-8 text under `output/log` that is only ever added to.
 
-    A source's files, taken by path, hold its lines in order. The table `output/logged` says which envelope
-    each line is, and a batch counts once it is listed there.
+    A source's files, taken by path, hold its lines in order, each once. The table `output/logged` says which
+    envelope each line is. A batch is first written to `output/staged`, and moved in only once it is committed.
+    So any program may read or follow the files, and never meets a line of an abandoned attempt.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._spark, self._path = spark, f"{output}/log"
+        self._spark, self._output, self._path = spark, output, f"{output}/log"
         self.logged = BatchLog(spark, f"{output}/logged", LOCATION_SCHEMA)
+        self._staged_envelopes = BatchLog(spark, f"{output}/staged/logged", LOCATION_SCHEMA)
+        self._staged_here: set[int] = set()
 
     def append(self, envelopes: DataFrame) -> None:
         """Add the `payload` of those `envelopes` that have no line yet, as a new batch."""
         batch_id = self.logged.next_batch_id()
         if batch_id:
+            self.commit(batch_id - 1)
             known = self.logged.read().where(reach_of(envelopes, "source_id", "seq"))
             envelopes = materialize(envelopes.select(*LOCATION, "payload").join(known, list(ENVELOPE_ID), "left_anti"))
             if envelopes.isEmpty():
                 return
-        self.write(envelopes, batch_id)
+        self.stage(envelopes, batch_id)
+        self.commit(batch_id)
 
-    def write(self, envelopes: DataFrame, batch_id: int) -> None:
-        """Store the lines of one batch, in place of an earlier attempt at it."""
-        claim(self._spark, self._path)
+    def stage(self, envelopes: DataFrame, batch_id: int) -> None:
+        """Write the lines of one batch out of sight, in place of an earlier attempt at it."""
+        claim(self._spark, f"{self._output}/staged/log")
         labels = {"source_folder": _SOURCE_FOLDER, "batch": f"'{batch_id:012}'"}
         folders = Folders(labels, POSITION, files_in_order=True)
         lines = folders.arrange(envelopes.select("source_id", *POSITION, "payload")).select(*folders.columns, "payload")
-        writer = lines.write.partitionBy(*folders.columns).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").text(self._path)
-        self.logged.write(envelopes, batch_id)
+        writer = lines.write.partitionBy(*folders.columns).options(**_WHOLE_AND_UNMARKED).mode("overwrite")
+        concurrently(
+            self._spark,
+            lambda: writer.text(self._staged_lines(batch_id)),
+            lambda: self._staged_envelopes.write(envelopes, batch_id),
+            lambda: claim(self._spark, self._path),
+            lambda: claim(self._spark, f"{self._output}/logged"),
+        )
+        self._staged_here.add(batch_id)
+
+    def commit(self, batch_id: int) -> None:
+        """Move a staged batch into the log. Calling this again finishes an interrupted move, or does nothing."""
+        files.move_into(self._spark, self._staged_envelopes.folder(batch_id), self.logged.folder(batch_id))
+        files.move_into(self._spark, self._staged_lines(batch_id), self._path)
+        if batch_id in self._staged_here:
+            files.remove(self._spark, self._staged_lines(batch_id))
+            self._staged_here.remove(batch_id)
 
     def lines(self) -> DataFrame:
-        """Every `line`, read back from the text files, with its `source_folder`."""
+        """Every `line` of the text files, with its `source_folder`."""
         return self._placed_lines().select("source_folder", "line")
 
     def numbered_lines(self) -> DataFrame:
-        """Every `line`, read back from the text files, with its envelope and its `line_no` in its source's log."""
+        """Every `line` of the text files, with its envelope and its `line_no` in its source's log."""
 
         def numbered(rows: DataFrame, *order: str) -> DataFrame:
             return along_timeline(rows, ["source_folder"], ["batch_id", *order], line_no=running_count())
@@ -62,6 +83,9 @@ class TextLog:
         envelopes = numbered(self.logged.read().selectExpr("*", f"{_SOURCE_FOLDER} AS source_folder"), *POSITION)
         return envelopes.join(lines, ["source_folder", "line_no"]).select(*LOCATION, "line_no", "line")
 
+    def _staged_lines(self, batch_id: int) -> str:
+        return f"{self._output}/staged/log/{batch_id}"
+
     def _placed_lines(self) -> DataFrame:
         if not files.exists(self._spark, self._path):
             return no_rows(self._spark, _LINES_SCHEMA)
@@ -69,7 +93,7 @@ class TextLog:
         def in_path(prefix: str) -> str:
             return f"regexp_extract(_metadata.file_path, '.*/{prefix}')"
 
-        lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        return self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True).selectExpr(
             f"{in_path('source_folder=([^/]+)')} AS source_folder",
             f"bigint({in_path('batch=([0-9]+)')}) AS batch_id",
             f"bigint({in_path('part-([0-9]+)')}) AS part",
@@ -77,6 +101,3 @@ class TextLog:
             "monotonically_increasing_id() AS place",
             "value AS line",
         )
-        counted = self.logged.read().select("source_id", "batch_id").distinct()
-        folders = broadcast_if_small(counted.selectExpr(f"{_SOURCE_FOLDER} AS source_folder", "batch_id"))
-        return lines.join(folders, folders.columns, "left_semi")

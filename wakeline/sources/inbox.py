@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.parallel import spread
+from wakeline.sources import files
 from wakeline.sources.tables import Table
 
 
@@ -15,6 +18,8 @@ class Inbox:
         self._spark, self._table, self._path = spark, table, f"{output}/inbox/{table.name}"
 
     def land(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` as new files, and return the stream of all files."""
-        spread(rows, *self._table.identity).write.mode("append").parquet(self._path)
-        return self._table.stream(self._spark, self._path)
+        """Add `rows` as a new folder of files, which a running job sees all at once. Returns the stream of all."""
+        name = uuid.uuid4().hex
+        spread(rows, *self._table.identity).write.parquet(f"{self._path}_staged/{name}")
+        files.move_into(self._spark, f"{self._path}_staged/{name}", f"{self._path}/{name}")
+        return self._table.stream(self._spark, f"{self._path}/*")

@@ -49,6 +49,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as of its last complete batch."""
 
+    def conclude(self) -> None:
+        """End a start whose query has stopped cleanly. Raises what the job put off in order to keep going."""
+
     def start(
         self, stream: DataFrame, interval: str | None = None, max_partitions: int | None = None
     ) -> StreamingQuery:
@@ -78,6 +81,7 @@ class StreamJob(ABC):
             if self._failure is None:
                 raise
             raise self._failure from wrapped
+        self.conclude()
 
     def request_stop(self) -> None:
         """Begin no further batch. The query idles from then on, until `stop` ends it."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,19 @@ def consecutive_ranges(rows: DataFrame, position: str, batches: int = MIN_BATCHE
     return [f"{past_start} AND NOT {past_end}" for past_start, past_end in pairwise(above)]
 
 
-def replay(job: StreamJob, table: Table, data_dir: str, position: str) -> DataFrame:
-    """Stream a table through `job` in the order of `position`, with a restart after each batch. Returns its result."""
+def replay(
+    job: StreamJob, table: Table, data_dir: str, position: str, after_batch: Callable[[int], None] | None = None
+) -> DataFrame:
+    """Stream a table through `job` in the order of `position`, with a restart after each batch. Returns its result.
+
+    While the job is stopped, `after_batch` is told how many batches are still to come.
+    """
     spark, inbox = job.spark, Inbox(job.spark, table, job.output)
     rows, stored_bytes = table.load(spark, data_dir), files.stored_bytes(spark, table.path_in(data_dir))
     partitions = max(spark.sparkContext.defaultParallelism, stored_bytes // STORED_BYTES_PER_PARTITION)
-    for condition in consecutive_ranges(rows, position, max(MIN_BATCHES, stored_bytes // STORED_BYTES_PER_BATCH)):
+    conditions = consecutive_ranges(rows, position, max(MIN_BATCHES, stored_bytes // STORED_BYTES_PER_BATCH))
+    for done, condition in enumerate(conditions, 1):
         job.drain(inbox.land(rows.where(condition)), max_partitions=partitions)
+        if after_batch:
+            after_batch(len(conditions) - done)
     return job.result()
