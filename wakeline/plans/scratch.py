@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -40,9 +40,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/wakeline-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute `rows` now and return them as a stored table without lineage."""
-    return _store(rows, rows.write.partitionBy(*partition_by), _scope.get())
+def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` now and return them as a stored table without lineage, written with some Parquet `options`."""
+    return _store(rows, rows.write.partitionBy(*partition_by).options(**options or {}), _scope.get())
 
 
 def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
