@@ -9,8 +9,12 @@ from wakeline.llm import queries, sql
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.suffix_array_dedup, sql.REMOVED_REPEATS), (queries.jaccard_groups, sql.JACCARD_GROUPS)],
-    ids=["repeats", "groups"],
+    [
+        (queries.suffix_array_dedup, sql.REMOVED_REPEATS),
+        (queries.jaccard_groups, sql.JACCARD_GROUPS),
+        (queries.phrase_collocations, sql.BEST_COLLOCATIONS),
+    ],
+    ids=["repeats", "groups", "collocations"],
 )
 def test_query_agrees_with_its_sql(spark, stored_dir, query, statement):
     with duckdb.connect() as database:

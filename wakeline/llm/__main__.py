@@ -22,6 +22,9 @@ JOBS = (
     queries.line_dedup,
     queries.jaccard_groups,
     queries.benchmark_leaks,
+    queries.personal_data_scan,
+    queries.collapsed_runs,
+    queries.phrase_collocations,
 )
 
 

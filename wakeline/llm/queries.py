@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm import personal_data
 from wakeline.llm.boilerplate import host_of, remove_boilerplate, visible_text
+from wakeline.llm.collocations import mine_collocations
 from wakeline.llm.decontamination import flag_contaminated
 from wakeline.llm.graph_search import nearest_neighbours
 from wakeline.llm.jaccard_join import near_duplicate_groups
@@ -20,6 +22,7 @@ from wakeline.llm.language import identify_languages, learn_profiles
 from wakeline.llm.licenses import scan_licenses
 from wakeline.llm.mixing import mix_sources
 from wakeline.llm.nn_descent import build_graph
+from wakeline.llm.periodic_runs import find_runs
 from wakeline.llm.secret_scan import RULES, TAGGED, scan_secrets, train_tagger
 from wakeline.llm.suffix_dedup import remove_repeats
 from wakeline.llm.token_store import read_documents, write_token_store
@@ -142,3 +145,34 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
     items = "array_join(CAST(item_ids AS ARRAY<STRING>), ',') AS items"
     return flagged.selectExpr("doc_id", "contaminated", "n_equal", items)
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the fixed patterns alone find."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs, kinds = load(spark, data_dir, "documents"), personal_data.PATTERN_KINDS
+    matched = f"filter(personal_data, s -> s.kind IN {kinds})"
+    return personal_data.find_personal_data(docs, personal_data.train_tagger(docs)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(personal_data, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed(matched)}, 256) AS base_sha256",
+        f"{listed('personal_data')} AS spans",
+    )
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of 12 or more words in which each document repeats itself, and its text with each said once."""
+    return find_runs(load(spark, data_dir, "documents"), min_length=12).select("doc_id", "n_words", "runs", "collapsed")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two to four words are most tightly bound to one another.
+
+    A phrase occurs `a` times, and its parts at the weakest cut `l` and `r` times, among the language's `n` words.
+    """
+    best = mine_collocations(load(spark, data_dir, "documents"), max_words=4, min_count=30, nested_percent=80, top=2000)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "n_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
