@@ -76,7 +76,12 @@ _HARMLESS = (
     "(Hello|Hi|Dear) (World|world|there|all|customer)",
     "(the street|a road|the name is|my name|call me|written by|look at|he said|the author|a phone|an account)",
 )
-_BARE = ("(|a |{name} )({Name}|{NAME})", "({Name} {Name}|{NAME} {Name}|{NAME} {NAME}|{Name} {Name} {Name} {Name})")
+# Names as they stand in the personal formats, but without the word that gives them away.
+_NEAR_MISSES = (
+    "(|a |{name} )({Name}|{NAME})",
+    "({Name} {Name}|{NAME} {Name}|{NAME} {NAME}|{Name} {Name} {Name} {Name})(| was| Was)",
+    f"({{name}}|{{Name}})(, |,/|: |. | is | by ){_THING}",
+)
 
 _CASES = {"{name}": str.lower, "{Name}": str.capitalize, "{NAME}": str.upper}
 _ALPHABETS = {"#": string.digits, "?": string.ascii_uppercase, "{sign}": string.punctuation + ".,-'\"(" * 3}
@@ -95,7 +100,8 @@ def practice_examples(excerpts: Sequence[Example], count: int, seed: int = 0) ->
     rng, examples = random.Random(seed), []
     for number in range(count):
         patterns = [(label, rng.choice(_PERSONAL[label])) for label in ("person", rng.choice([*_PERSONAL][1:]))]
-        patterns += [(None, each) for each in (*_BARE, *rng.choices(_HARMLESS[:3], k=2), *rng.choices(_HARMLESS, k=2))]
+        harmless = *_NEAR_MISSES, *rng.choices(_HARMLESS[:3], k=2), *rng.choices(_HARMLESS, k=2)
+        patterns += [(None, pattern) for pattern in harmless]
         mentions = [(label, marked) for label, pattern in patterns for marked in _mentions(_filled(pattern, rng), rng)]
         examples.append(_with_inserted(excerpts[number % len(excerpts)] if excerpts else ("", []), mentions, rng))
     return examples

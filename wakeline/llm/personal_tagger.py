@@ -141,9 +141,9 @@ class PersonalTagger:
             scores.append(emissions[is_open[part]])
 
         undecided, emissions = np.flatnonzero(is_open), np.concatenate(scores)
-        _discount_bare_mentions(emissions, np.searchsorted(undecided, tokens.repeated), tokens.repeated_offsets)
         emissions[~is_open[undecided - 1]] += self.model.potentials[CHAIN, 0, :]
         emissions[~is_open[undecided + 1]] += self.model.potentials[CHAIN, :, 0]
+        _discount_bare_mentions(emissions, np.searchsorted(undecided, tokens.repeated), tokens.repeated_offsets)
         adjacent = np.flatnonzero(np.diff(undecided) == 1)
         edges = (adjacent, adjacent + 1), tuple(np.searchsorted(undecided, side) for side in tokens.skip_edges())
         marginals, is_sure = Beliefs(emissions, edges, self.model.potentials).marginals(), ~is_open
@@ -227,9 +227,10 @@ def _discount_bare_mentions(emissions: np.ndarray, repeated: np.ndarray, offsets
     They only lack a cue, as later mentions do. Counted in full, they would outvote it the more surely the more
     often a person is named.
     """
-    lead, sizes = emissions[repeated, 1:].max(axis=1) - emissions[repeated, 0], np.diff(offsets)
-    is_given_away = np.repeat(np.diff(offsets_of(lead > _GIVEN_AWAY)[offsets]) > 0, sizes)
-    emissions[repeated] /= np.maximum(-lead * np.repeat(sizes, sizes) * is_given_away, 1)[:, None]
+    outside, sizes = emissions[repeated, :1], np.diff(offsets)
+    is_given_away = np.maximum.reduceat(emissions[repeated] - outside, offsets[:-1]) > _GIVEN_AWAY
+    allowed_lag = np.repeat(np.where(is_given_away, 1 / sizes[:, None], np.inf), sizes, axis=0)
+    emissions[repeated] = np.maximum(emissions[repeated], outside - allowed_lag)
 
 
 def _read(text: str, base: int) -> tuple[np.ndarray, ...]:
@@ -251,7 +252,7 @@ def _read(text: str, base: int) -> tuple[np.ndarray, ...]:
     places, is_cue = find(words, _CUE_HASHES)
     cues = np.where(is_cue, _CUE_CLASSES[places], np.where(held == _SIGN, np.minimum(words, 127), 0)).astype(np.uint8)
 
-    linked = np.flatnonzero((first == _UPPER) & (lengths >= 3) | (held & _DIGIT > 0) & (lengths >= 4))
+    linked = np.flatnonzero((first == _UPPER) & (lengths >= 3) & ~is_cue | (held & _DIGIT > 0) & (lengths >= 4))
     stems, stem_ends = np.zeros_like(words), ends[linked] - (lowered[ends[linked] - 1] == ord("s"))
     stems[linked] = (prefixes[stem_ends] - prefixes[starts[linked]]) * back[starts[linked]]
     return base + starts, base + ends, cues, shapes, stems
