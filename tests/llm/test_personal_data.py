@@ -78,9 +78,13 @@ def test_beliefs_are_close_to_the_enumerated_marginals(skips, tolerance):
 
 
 def test_gradients_equal_the_slope_of_the_enumerated_likelihood_where_there_is_no_loop():
-    rng, edges = np.random.default_rng(1), ((np.array([0, 2, 3]), np.array([1, 3, 4])), (np.array([0]), np.array([3])))
-    batch = skip_chain.Batch(rng.integers(4, size=(2, 5)), edges, rng.integers(3, size=5))
-    model = skip_chain.SkipChainModel(rng.normal(size=(4, 3)), rng.normal(size=(2, 3, 3)))
+    rng, chain = np.random.default_rng(1), (np.array([0, 2, 3]), np.array([1, 3, 4]))
+    mentions = skip_chain.Mentions(np.array([0, 3]), np.array([0, 2]))
+    batch = skip_chain.Batch(rng.integers(4, size=(2, 5)), chain, mentions, rng.integers(3, size=5))
+    model = skip_chain.SkipChainModel(0.4 * rng.normal(size=(4, 3)), rng.normal(size=(2, 3, 3)))
+    # The ends of the two chains border on the outside, which must cost nothing here.
+    model.potentials[skip_chain.CHAIN, 0, :] = model.potentials[skip_chain.CHAIN, :, 0] = 0
+    edges = chain, mentions.skip_edges()
 
     def log_likelihood():
         labellings, probabilities = enumerated(model.emissions(batch.features), edges, model.potentials)

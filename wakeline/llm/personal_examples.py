@@ -73,14 +73,15 @@ _HARMLESS = (
     "{name} (at|on|by|is|no|was|me|dot|net) {name} (|at |on |is )({name}|#|{sign} #)",
     "({name}|#|###){sign}(| )({name}|#|##|###|####){sign}(| )({name}|##|###|)(|{sign}|{sign}{name})",
     "{name}(.|_|{sign}){name}(.|_|{sign}){name}{sign}",
-    "(Hello|Hi|Dear) (World|world|there|all|customer)",
+    "(Hello|Hi|Dear) (World|world|there|All|all|customer)",
+    "({name} |{name}_|{name}.|the )name is <{Name}>",
     "(the street|a road|the name is|my name|call me|written by|look at|he said|the author|a phone|an account)",
 )
 # Names as they stand in the personal formats, but without the word that gives them away.
 _NEAR_MISSES = (
     "(|a |{name} )({Name}|{NAME})",
     "({Name} {Name}|{NAME} {Name}|{NAME} {NAME}|{Name} {Name} {Name} {Name})(| was| Was)",
-    f"({{name}}|{{Name}})(, |,/|: |. | is | by ){_THING}",
+    f"({{name}}|{{Name}})(, |,/|: |. | is | name is | by ){_THING}",
 )
 
 _CASES = {"{name}": str.lower, "{Name}": str.capitalize, "{NAME}": str.upper}

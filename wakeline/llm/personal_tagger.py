@@ -19,7 +19,7 @@ import numpy as np
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import find, offsets_of, run_offsets
 from wakeline.llm.personal_patterns import RULES, Span, pattern_spans
-from wakeline.llm.skip_chain import CHAIN, Batch, Beliefs, Edges, SkipChainModel, fit
+from wakeline.llm.skip_chain import CHAIN, Batch, Mentions, SkipChainModel, fit
 
 ship_with_tasks(__name__)
 
@@ -47,6 +47,8 @@ CUE_WORDS = (
     "born birth dob",
     "number no id",
     "com org net",
+    "my her his",
+    "the this that all there world",
     *"at box by dot is me on po was".split(),
 )
 
@@ -57,8 +59,6 @@ _LOWER, _UPPER, _DIGIT, _SIGN = 1, 2, 4, 8
 _REACH = 3
 """How many tokens away a feature may look."""
 _FEATURE_BITS = 17
-_GIVEN_AWAY = 3
-"""By how much the score of a label must lead for a single mention to speak for all of its word."""
 _EXAMPLES_PER_BATCH = 64
 _SIZE_STEPS = np.digitize(np.arange(24), [1, 2, 3, 4, 5, 6, 8, 9, 10, 12, 16, 20]).astype(np.uint16)
 _BASE = 0x01000193
@@ -106,8 +106,8 @@ class PersonalTagger:
             texts, spans = zip(*examples[start : start + _EXAMPLES_PER_BATCH])
             tokens = _Tokens(texts, pattern_spans(texts))
             every = np.arange(len(tokens.starts))
-            edges = (every[:-1], every[1:]), tokens.skip_edges()
-            batches.append(Batch(np.stack(list(tokens.features(0, len(every)))), edges, tokens.marked(spans, LABELS)))
+            features, chain = np.stack(list(tokens.features(0, len(every)))), (every[:-1], every[1:])
+            batches.append(Batch(features, chain, tokens.mentions, tokens.marked(spans, LABELS)))
         return cls(fit(batches, 1 << _FEATURE_BITS, len(LABELS)))
 
     def spans(self, texts: Sequence[str], matched: Sequence[Sequence[Span]] | None = None) -> list[list[Span]]:
@@ -132,7 +132,7 @@ class PersonalTagger:
         Most tokens are plainly outside, and messages pass only among the others.
         """
         labels, is_open = np.zeros(len(tokens.starts), np.uint8), np.zeros(len(tokens.starts), bool)
-        is_open[tokens.repeated] = True
+        is_open[tokens.mentions.tokens] = True
         scores = []
         for start in range(0, len(labels), WINDOW):
             part = slice(start, min(start + WINDOW, len(labels)))
@@ -141,12 +141,9 @@ class PersonalTagger:
             scores.append(emissions[is_open[part]])
 
         undecided, emissions = np.flatnonzero(is_open), np.concatenate(scores)
-        emissions[~is_open[undecided - 1]] += self.model.potentials[CHAIN, 0, :]
-        emissions[~is_open[undecided + 1]] += self.model.potentials[CHAIN, :, 0]
-        _discount_bare_mentions(emissions, np.searchsorted(undecided, tokens.repeated), tokens.repeated_offsets)
+        mentions = tokens.mentions._replace(tokens=np.searchsorted(undecided, tokens.mentions.tokens))
         adjacent = np.flatnonzero(np.diff(undecided) == 1)
-        edges = (adjacent, adjacent + 1), tuple(np.searchsorted(undecided, side) for side in tokens.skip_edges())
-        marginals, is_sure = Beliefs(emissions, edges, self.model.potentials).marginals(), ~is_open
+        marginals, is_sure = self.model.beliefs(emissions, (adjacent, adjacent + 1), mentions).marginals(), ~is_open
         labels[undecided], is_sure[undecided] = marginals.argmax(axis=1), marginals.max(axis=1) >= self.confidence
         return labels, is_sure
 
@@ -161,7 +158,7 @@ class _Tokens:
         blanks = {joined.find(" ", start) for start in range(WINDOW, len(joined), WINDOW)} - {-1}
         parts = [_read(joined[start:end], start) for start, end in pairwise([0, *sorted(blanks), len(joined)])]
         self.starts, self.ends, self._cues, self._shapes, stems = map(np.concatenate, zip(*parts))
-        self.repeated, self.repeated_offsets = self._grouped(stems)
+        self.mentions = self._grouped(stems)
         self.is_line_end = self._cues == ord("\n")
         self._rules = self.marked(matched, [None, *(rule.kind for rule in RULES)])
 
@@ -178,18 +175,13 @@ class _Tokens:
         """The text that each of some tokens belongs to."""
         return np.searchsorted(self.text_offsets, self.starts[tokens], "right") - 1
 
-    def skip_edges(self) -> Edges:
-        """From each mention of a repeated word to the next."""
-        later = np.delete(np.arange(len(self.repeated)), self.repeated_offsets[:-1])
-        return self.repeated[later - 1], self.repeated[later]
-
-    def _grouped(self, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that share their stem with others of their text, group by group, and the offsets of these."""
+    def _grouped(self, stems: np.ndarray) -> Mentions:
+        """The tokens that share their stem with others of their text."""
         linkable = np.flatnonzero(stems)
         keys = self.owners(linkable) << 32 | stems[linkable]
         order = np.argsort(keys, kind="stable")
         sizes = np.diff(run_offsets(keys[order]))
-        return linkable[order[np.repeat(sizes > 1, sizes)]], offsets_of(sizes[sizes > 1])
+        return Mentions(linkable[order[np.repeat(sizes > 1, sizes)]], offsets_of(sizes[sizes > 1]))
 
     def features(self, start: int, end: int) -> Iterator[np.ndarray]:
         """For a range of tokens, one array per kind of feature, hashed into a fixed range."""
@@ -221,18 +213,6 @@ class _Tokens:
             yield ((mixed ^ mixed >> 15) * np.uint32(0xC2B2AE35)) >> (32 - _FEATURE_BITS)
 
 
-def _discount_bare_mentions(emissions: np.ndarray, repeated: np.ndarray, offsets: np.ndarray) -> None:
-    """Where one mention gives a word away, all its bare ones together speak against that by a score of 1 at most.
-
-    They only lack a cue, as later mentions do. Counted in full, they would outvote it the more surely the more
-    often a person is named.
-    """
-    outside, sizes = emissions[repeated, :1], np.diff(offsets)
-    is_given_away = np.maximum.reduceat(emissions[repeated] - outside, offsets[:-1]) > _GIVEN_AWAY
-    allowed_lag = np.repeat(np.where(is_given_away, 1 / sizes[:, None], np.inf), sizes, axis=0)
-    emissions[repeated] = np.maximum(emissions[repeated], outside - allowed_lag)
-
-
 def _read(text: str, base: int) -> tuple[np.ndarray, ...]:
     """Of each token: its start and end, its ASCII sign or class of cue words, its shape, and any linkable stem."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)

@@ -25,21 +25,47 @@ MAX_SWEEPS = 1000
 _SETTLED = 0.02
 """The change in the logarithm of a message that is not worth passing on."""
 
-_STEPS = 0.8, 0.5
+_GIVEN_AWAY = 2
+"""By how much the score of a label must lead for a single mention to speak for all."""
+
+_STEPS = 0.7, 0.5
 """The learning rates of weights and of potentials."""
-_PENALTY = 0.1
+_PENALTY = 0.4
 
 Edges = tuple[np.ndarray, np.ndarray]
 """Earlier and later tokens. No token is twice on the same side."""
 
 
+class Mentions(NamedTuple):
+    """Groups of `tokens` that are alike, each in order, between consecutive `offsets`."""
+
+    tokens: np.ndarray
+    offsets: np.ndarray
+
+    def skip_edges(self) -> Edges:
+        """From each mention to the next of its group."""
+        later = np.delete(np.arange(len(self.tokens)), self.offsets[:-1])
+        return self.tokens[later - 1], self.tokens[later]
+
+    def discounted(self, emissions: np.ndarray) -> np.ndarray:
+        """Where one mention gives a label away, all others together speak against it by a score of 1 at most.
+
+        They only lack a cue, as later mentions do. Counted in full, they would outvote it the more surely the more
+        often a person is named.
+        """
+        own, sizes, result = emissions[self.tokens], np.diff(self.offsets), emissions.copy()
+        is_given_away = np.maximum.reduceat(own - own[:, :1], self.offsets[:-1]) > _GIVEN_AWAY
+        allowed_lag = np.repeat(np.where(is_given_away, 1 / sizes[:, None], np.inf), sizes, axis=0)
+        result[self.tokens] = np.maximum(own, own[:, :1] - allowed_lag)
+        return result
+
+
 class Batch(NamedTuple):
-    """Labelled tokens to learn from."""
+    """Labelled tokens to learn from. Their numbered `features` are given by kind and token."""
 
     features: np.ndarray
-    """Numbered features, by kind and token."""
-    edges: Sequence[Edges]
-    """The `CHAIN` and `SKIP` edges."""
+    chain: Edges
+    mentions: Mentions
     labels: np.ndarray
 
 
@@ -54,6 +80,15 @@ class SkipChainModel:
         """The score of each label for each token. Every array of `features` has one feature per token."""
         return sum(self.weights.take(numbers, axis=0) for numbers in features)
 
+    def beliefs(self, emissions: np.ndarray, chain: Edges, mentions: Mentions) -> Beliefs:
+        """Pass messages among some tokens. One that lacks a `chain` edge on a side has an outside neighbour there."""
+        entering, leaving = self.potentials[CHAIN, 0, :], self.potentials[CHAIN, :, 0]
+        # Mentions are weighed as if each stood alone, and then get their neighbours back.
+        scores = mentions.discounted(emissions + entering + leaving)
+        scores[chain[0]] -= leaving
+        scores[chain[1]] -= entering
+        return Beliefs(scores, (chain, mentions.skip_edges()), self.potentials)
+
     def are_outside(self, emissions: np.ndarray) -> np.ndarray:
         """Which tokens, if they have no skip edges, are best left outside whatever the labels of their neighbours."""
         chain = self.potentials[CHAIN]
@@ -66,7 +101,7 @@ class Beliefs:
     """Sum-product messages on a graph. A token sends anew only after something that it was told has changed."""
 
     def __init__(self, emissions: np.ndarray, edges: Sequence[Edges], potentials: np.ndarray) -> None:
-        self._edges, self._odds = edges, np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), -40))
+        self.edges, self._odds = edges, np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), -40))
         # Each kind of edge has two directions: 2k towards later tokens, and 2k + 1 back.
         self._couplings = [np.exp(each) for potential in potentials for each in (potential, potential.T)]
         self._heard = np.ones((len(self._couplings), *emissions.shape), emissions.dtype)
@@ -81,7 +116,7 @@ class Beliefs:
 
     def expected_pairs(self, kind: int) -> np.ndarray:
         """How often each pair of labels is expected on the edges of one kind."""
-        earlier, later = self._edges[kind]
+        earlier, later = self.edges[kind]
         ours, theirs = self._without(2 * kind + 1, earlier), self._without(2 * kind, later)
         totals = np.einsum("ij,ij->i", ours @ self._couplings[2 * kind], theirs)
         return self._couplings[2 * kind] * ((ours / totals[:, None]).T @ theirs)
@@ -111,11 +146,11 @@ class Beliefs:
 
 def gradients(model: SkipChainModel, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     """The slopes of the log-likelihood: observed counts less those that the beliefs expect."""
-    beliefs = Beliefs(model.emissions(batch.features), batch.edges, model.potentials)
+    beliefs = model.beliefs(model.emissions(batch.features), batch.chain, batch.mentions)
     observed = np.eye(model.weights.shape[1], dtype=model.weights.dtype)[batch.labels]
     surplus = np.tile((observed - beliefs.marginals()).T, len(batch.features))
     by_label = [np.bincount(batch.features.ravel(), each, len(model.weights)) for each in surplus]
-    pairs = [observed[earlier].T @ observed[later] for earlier, later in batch.edges]
+    pairs = [observed[earlier].T @ observed[later] for earlier, later in beliefs.edges]
     return np.stack(by_label, axis=1), np.stack(pairs) - [beliefs.expected_pairs(kind) for kind in (CHAIN, SKIP)]
 
 
