@@ -1,6 +1,7 @@
 """Sessions and input folders shared by all tests."""
 
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # Without its native library, Hadoop starts a process for every file that it creates.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

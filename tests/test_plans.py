@@ -188,7 +188,7 @@ def test_counting_events_reads_no_chunk_bytes(spark, stored_dir, plan_of):
 
 
 def test_bitmaps_count_distinct_integers_exactly_across_blocks_and_signs(spark):
-    numbers = [None, -32_769, -32_768, -1, 0, 0, 1, 32_767, 32_768, 32_768, 32_769, 2**32 - 1, 2**62]
+    numbers = [None, -65, -64, -1, 0, 0, 1, 63, 64, 64, 65, 2**32 - 1, 2**62]
     rows = spark.createDataFrame([("all", number) for number in numbers] + [("few", 1)], "name STRING, number BIGINT")
     counted = distinct_in_blocks(rows, ["name"], "number").groupBy("name").sum("n_distinct")
     assert dict(rows_of(counted)) == {"all": 10, "few": 1}

@@ -211,6 +211,7 @@ def test_a_released_capture_still_decodes_and_releases_add_up(spark, output):
     retained.release(events, settings, wednesday)
     runs = retained.runs.latest().select("source_id", "boundary_seq", "released_events", "applied_lsn")
     assert sorted(rows_of(runs)) == [("shop", None, 4, 64), ("stopped", None, 3, 16)]
+    assert stored_rows(f"{output}/events", "seq") == []
     continued = retained.ledger("tx_xid", continued_by=frame(spark, WAL_EVENTS, shop))
     assert rows_of(continued.envelopes.select("seq", "tx_xid")) == [(5, 7)]
 

@@ -18,7 +18,8 @@ from wakeline.operators.ledger import BAD_CHUNK, STALLED_RUN, Ledger
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, scratch_scope
-from wakeline.sinks.batches import BatchLog, StateTable
+from wakeline.sinks.batches import StateTable
+from wakeline.sinks.spool import Spool
 from wakeline.sources.tables import WAL_EVENTS
 
 _RUNS_SCHEMA = (
@@ -32,12 +33,13 @@ class RetainedCapture:
     """The part of a capture that is still needed, under `output`, with all that it takes to decode it.
 
     Each release writes a new version of `events`, of what was `in_force` where they begin, and last of
-    `runs`, which makes it count. The capture that it is given is never touched.
+    `runs`, which makes it count. Only files that lose events are written anew, and those that this application
+    wrote are then removed. The capture that it is given is never touched.
     """
 
     def __init__(self, spark: SparkSession, output: str, layout: Layout | None = None) -> None:
         self._spark, self._layout = spark, layout
-        self._events = BatchLog(spark, f"{output}/events", WAL_EVENTS.schema)
+        self._events = Spool(spark, f"{output}/events", WAL_EVENTS.schema)
         self._in_force = StateTable(spark, f"{output}/in_force", IN_FORCE_SCHEMA)
 
         self.runs = StateTable(spark, f"{output}/runs", _RUNS_SCHEMA)
@@ -51,36 +53,33 @@ class RetainedCapture:
         """
         version = self.runs.next_batch_id()
         with scratch_scope(self._spark):
-            pending = self.events(continued_by=events)
+            kept = self.events()
+            new = self._unknown(events, kept)
+            pending = kept.union(new)
             gated = apply_gate(self._decoded(pending).join(broadcast_if_small(settings), "source_id", "left"))
             ledger = Ledger(gated, *IN_FORCE_COLUMNS)
             boundaries = broadcast_if_small(_boundaries(pending, ledger, cutoff))
-            marked = pending.join(boundaries, list(RUN), "left")
-            released = marked.where(_IS_RELEASED)
-            if version and released.isEmpty() and pending.count() == self.events().count():
+            released = pending.join(boundaries, list(RUN), "left").where(_IS_RELEASED)
+            if version and released.isEmpty() and new.isEmpty():
                 return
 
             passed = ledger.rows.join(boundaries, list(RUN), "left").where(f"live AND {_IS_RELEASED}")
             in_force = in_force_after(passed, self._in_force.latest(version), version)
+            runs = broadcast_if_small(_runs_after(self.runs.latest(version), released, ledger, boundaries))
+            bounds = runs.selectExpr(*RUN, "boundary_seq AS keep_from")
+            staying = new.join(boundaries, list(RUN)).where(f"NOT {_IS_RELEASED}").select(*new.columns)
             concurrently(
                 self._spark,
-                lambda: self._events.write(marked.where(f"NOT {_IS_RELEASED}"), version),
+                lambda: self._events.free(bounds, version, adding=staying),
                 lambda: self._in_force.write(in_force, version),
             )
-            runs = _runs_after(self.runs.latest(version), released, ledger, boundaries)
             self.runs.write(runs, version)
+        self._events.settle(version)
 
     def events(self, continued_by: DataFrame | None = None) -> DataFrame:
         """The kept events, and those of `continued_by` that are neither released nor kept."""
-        version = self.runs.next_batch_id()
-        kept = self._events.read_batches([version - 1] if version else []).drop("batch_id")
-        if continued_by is None:
-            return kept
-        if not version:
-            return continued_by.select(*kept.columns)
-        later = continued_by.join(self.runs.lookup(version), list(RUN), "left")
-        unreleased = later.where("released_until IS NULL OR seq > released_until").select(*kept.columns)
-        return kept.unionByName(unreleased.join(kept, list(WAL_EVENTS.identity), "left_anti"))
+        kept = self._events.all_waiting(before=self.runs.next_batch_id())
+        return kept if continued_by is None else kept.union(self._unknown(continued_by, kept))
 
     def ledger(self, *keep: str | Column, continued_by: DataFrame | None = None) -> Ledger:
         """Decode the same events, with no size gate, as if nothing had been released."""
@@ -94,6 +93,11 @@ class RetainedCapture:
         totals = runs.join(kept, list(RUN), "left").join(decodable, list(RUN), "left")
         return totals.fillna(0, ["kept_events", "kept_envelopes"])
 
+    def _unknown(self, events: DataFrame, kept: DataFrame) -> DataFrame:
+        later = events.join(self.runs.lookup(), list(RUN), "left")
+        unreleased = later.where("released_until IS NULL OR seq > released_until")
+        return unreleased.join(kept, list(WAL_EVENTS.identity), "left_anti").select(*kept.columns)
+
     def _decoded(self, events: DataFrame) -> DataFrame:
         version = self.runs.next_batch_id()
         ongoing = events.join(self.runs.lookup(version).where("stopped"), list(RUN), "left_anti")

@@ -16,10 +16,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], **aggregates: str)
 def distinct_in_blocks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Rows of `keys` and `n_distinct`, which add up to how many different non-null values of `number` a group has.
 
-    Each row stands for a block of 32,768 consecutive integers. A task sends one bitmap per block, not its values.
+    Each row stands for a block of 64 consecutive integers. A task sends one bitmap per block, not its values. Spark's
+    own bitmaps take 4 KB each, which is too much where a group has only a few values in most blocks.
     """
-    block = F.expr(f"bitmap_bucket_number({number}) AS _block")
-    counted = f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({number})))"
+    block = F.expr(f"shiftright({number}, 6) AS _block")
+    counted = f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))"
     return aggregate(rows.dropna(subset=[number]), [block, *keys], n_distinct=counted).drop("_block")
 
 

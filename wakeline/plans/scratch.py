@@ -62,9 +62,10 @@ def release(*tables: DataFrame) -> None:
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Store `rows`, and say whether they are small enough to broadcast."""
     # Such tables are mostly small, and a file for every shuffle partition would be mostly footers.
-    writer = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).write.options(**UNENCODED)
-    stored = _store(rows, writer, _scope.get())
-    return stored, fits_broadcast(rows.sparkSession, _folders[stored])
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    stored = _store(rows, rows.coalesce(tasks).write.options(**UNENCODED), _scope.get())
+    return stored, fits_broadcast(spark, _folders[stored])
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

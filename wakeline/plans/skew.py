@@ -8,6 +8,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 LONG_GROUP_ROWS_SETTING = "spark.wakeline.longGroupRows"
 """From how many rows on a group is long. If unset: half of a partition's share, within the bounds below."""
@@ -15,6 +16,7 @@ LONG_GROUP_ROWS_SETTING = "spark.wakeline.longGroupRows"
 MIN_LONG_GROUP_ROWS = 20_000
 MAX_LONG_GROUP_ROWS = 10_000_000
 SAMPLES_PER_LONG_GROUP = 128
+_SLOTS = 1024
 
 FINENESS = 8
 """The pieces of a group that is just long enough. Many small ones fall more evenly on partitions than a few large."""
@@ -28,12 +30,16 @@ class GroupSample(NamedTuple):
 
 
 def sample_groups(rows: DataFrame) -> GroupSample | None:
-    """A thin sample that shows the long groups of `rows`; nothing if there are too few rows for one."""
-    conf, total = rows.sparkSession.conf, rows.count()
+    """A thin sample that shows the long groups of `rows`, by their hash `_group`; nothing if there can be none.
+
+    The rows are counted in a fixed number of slots. No group is longer than its slot.
+    """
+    slots = [count for _, count in rows.groupBy(F.expr(f"pmod(_group, {_SLOTS})")).count().collect()]
+    conf, total = rows.sparkSession.conf, sum(slots)
     half_share = total // (2 * int(conf.get("spark.sql.shuffle.partitions")))
     usual = min(max(half_share, MIN_LONG_GROUP_ROWS), MAX_LONG_GROUP_ROWS)
     long_rows = int(conf.get(LONG_GROUP_ROWS_SETTING, str(usual)))
-    if total <= long_rows:
+    if max(slots, default=0) <= long_rows:
         return None
     long_count = min(SAMPLES_PER_LONG_GROUP, long_rows)
     return GroupSample(rows.sample(long_count / long_rows, seed=0), long_count)

@@ -103,16 +103,17 @@ class StateTable(BatchLog):
 
     def latest(self, before: float = math.inf) -> DataFrame:
         """The last version before a given batch; no rows if there is none."""
-        return self._version(self.last_batch_id(before))
+        last = self.last_batch_id(before)
+        return self.read_batches([] if last is None else [last]).drop("batch_id")
 
     def lookup(self, before: float = math.inf) -> DataFrame:
         """The `latest` version as the lookup side of a join, which is broadcast only if it is small."""
-        last = self.last_batch_id(before)
-        is_small = last is not None and fits_broadcast(self._spark, self.folder(last))
-        return F.broadcast(self._version(last)) if is_small else self._version(last)
+        return F.broadcast(self.latest(before)) if self.is_small(before) else self.latest(before)
 
-    def _version(self, batch_id: int | None) -> DataFrame:
-        return self.read_batches([] if batch_id is None else [batch_id]).drop("batch_id")
+    def is_small(self, before: float = math.inf) -> bool:
+        """Whether there is a `latest` version, and it is within the broadcast limit."""
+        last = self.last_batch_id(before)
+        return last is not None and fits_broadcast(self._spark, self.folder(last))
 
 
 class _Part(NamedTuple):

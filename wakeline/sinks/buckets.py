@@ -19,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.plans import bloom
 from wakeline.plans.grouping import aggregate, last_per
@@ -144,7 +145,8 @@ class BucketedTable(KeyedTable):
         merged = [part for part in parts if part.is_merged]
         if _size(merged) <= loose_bytes(self._spark) or not set(self._by) <= set(sought.rows.columns):
             return self._scan(parts)
-        keys = sought.rows.selectExpr(bloom.spot_of(self._by)).distinct()
+        as_stored = StructType([StructType.fromDDL(self.schema)[name] for name in self._by])
+        keys = sought.rows.to(as_stored).selectExpr(bloom.spot_of(self._by)).distinct()
         hits = self._admitted(keys, _in_buckets_of(keys, merged))
         listed, is_wanted = hits.take(MAX_PUSHED_VALUES + 1), None
         if len(listed) <= MAX_PUSHED_VALUES:
@@ -159,8 +161,7 @@ class BucketedTable(KeyedTable):
         filters, probes = self._filters.read_parts(parts), bloom.probes_of(keys, {0, *(p.filter_depth for p in parts)})
         spots = [spot for (spot,) in keys.take(MAX_PUSHED_VALUES + 1)]
         if len(spots) <= MAX_PUSHED_VALUES:
-            pairs = ((spot, part) for spot in spots for part in parts if _is_in(spot, part.bucket))
-            words, probes = {bloom.range_of(spot, part.filter_depth) for spot, part in pairs}, F.broadcast(probes)
+            words, probes = _words_of(spots, parts), F.broadcast(probes)
             filters = filters.where(is_among("word", words)) if len(words) <= MAX_PUSHED_VALUES else filters
         return materialize(bloom.passing(filters, probes).select("batch_id", "_bucket", "_spot"))
 
@@ -264,15 +265,21 @@ def _depth(bucket: int) -> int:
     return bucket.bit_length() - 1
 
 
-def _is_in(spot: int, bucket: int) -> bool:
-    return bloom.range_of(spot, _depth(bucket)) == bucket
-
-
 def _enclosing(bucket: int) -> Iterator[int]:
     """A bucket and all wider ones that it lies in."""
     return (bucket >> bits for bits in range(0, bucket.bit_length(), _FAN_OUT_BITS))
 
 
+def _words_of(spots: list[int], parts: list[_Part]) -> set[int]:
+    """The words that stand for some hashes in the filters of the `parts` whose buckets they fall in."""
+    depths = defaultdict(set)
+    for part in parts:
+        depths[part.bucket].add(part.filter_depth)
+    deepest = max(map(_depth, depths), default=0)
+    paths = ((spot, bucket) for spot in spots for bucket in _enclosing(bloom.range_of(spot, deepest)))
+    return {bloom.range_of(spot, depth) for spot, bucket in paths for depth in depths[bucket]}
+
+
 def _is_any_of(hits: list[Row]) -> Column:
     """A condition that leads a scan to each hash, but only in the parts that admitted it."""
     spots = defaultdict(list)

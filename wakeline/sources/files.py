@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -80,6 +83,12 @@ def remove(spark: SparkSession, own_path: str) -> None:
     file_system.delete(location, True)
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    """Looking these up takes a call to the JVM for every part of their names."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _matching(spark: SparkSession, pattern: str) -> str:
     """The paths that match a pattern, in one string so that they cross from the JVM at once."""
     file_system, location = locate(spark, pattern)
