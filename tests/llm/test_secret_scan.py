@@ -3,15 +3,19 @@
 Every credential here is made up for the tests.
 """
 
+import argparse
+import calendar
 import hashlib
+import inspect
 import itertools
 import re
+import weakref
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, prose, stored_rows, with_clashing_columns
-from wakeline.llm import crf, queries
+from wakeline.llm import crf, queries, secret_tagger
 from wakeline.llm.secret_examples import practice_examples
 from wakeline.llm.secret_scan import scan_secrets, train_tagger
 
@@ -91,6 +95,20 @@ def test_a_text_is_tagged_alike_whatever_stands_beside_it(tagger):
     assert tagger.spans(texts) == [tagger.spans([text])[0] for text in texts]
 
 
+def test_a_text_is_tagged_alike_wherever_its_windows_end(tagger, monkeypatch):
+    text = f"{prose(1, 20)}      pwd: Winter2024 {prose(2, 5)}\nexport api_key = h7Gk2LmQ9xWv4Tn1"
+    whole = tagger.spans([text])
+    assert [text[start:end] for start, end in whole[0]] == ["Winter2024", "h7Gk2LmQ9xWv4Tn1"]
+    for window in (1, 2, 7, 50):
+        monkeypatch.setattr(secret_tagger, "WINDOW", window)
+        assert tagger.spans([text]) == whole
+
+
+def test_ordinary_source_code_is_hardly_ever_tagged(tagger):
+    sources = [inspect.getsource(module) for module in (argparse, calendar, weakref)]
+    assert sum(map(len, tagger.spans(sources))) <= sum(source.count("\n") for source in sources) / 1000
+
+
 def test_odd_rows_with_clashing_columns(spark, tagger):
     key = "AKIA" + "Q7XT" * 4
     texts = [

@@ -17,6 +17,8 @@ from wakeline.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_CHAINS_PER_STEP = 256
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -60,7 +62,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    features: np.ndarray, tags: np.ndarray, n_features: int, n_tags: int, *, epochs: int = 40, penalty: float = 0.1
+    features: np.ndarray, tags: np.ndarray, n_features: int, n_tags: int, *, epochs: int = 25, penalty: float = 0.1
 ) -> ChainModel:
     """Maximize the likelihood of `tags`, less an L2 `penalty`, with AdaGrad.
 
@@ -68,11 +70,13 @@ def fit(
     """
     used, numbers = np.unique(features, return_inverse=True)
     model = ChainModel(np.zeros((len(used), n_tags)), np.zeros((n_tags, n_tags)))
-    squares = [np.full_like(model.weights, 1e-8), np.full_like(model.transitions, 1e-8)]
-    for _ in range(epochs):
-        slopes = gradients(model, numbers, tags)
+    squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
+    n_steps = math.ceil(tags.shape[1] / _CHAINS_PER_STEP)
+    batches = [(numbers[..., step::n_steps].copy(), tags[:, step::n_steps]) for step in range(n_steps)]
+    for batch in batches * epochs:
+        slopes = gradients(model, *batch)
         for values, slope, square in zip((model.weights, model.transitions), slopes, squares):
-            slope -= penalty * values
+            slope -= penalty / n_steps * values
             square += slope**2
             values += 0.4 * slope / np.sqrt(square)
     weights = np.zeros((n_features, n_tags), np.float32)

@@ -1,7 +1,8 @@
 """Training examples for the secret tagger where nobody has labelled any.
 
-Excerpts of the corpus supply the background. Random strings in the shapes of common credentials are
-written into them as positives, and harmless look-alikes as negatives. None of these is a real credential.
+Excerpts of the corpus and invented source code supply the background. Random strings in the shapes of common
+credentials are written into them as positives, and harmless look-alikes as negatives. None of these is a real
+credential.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ _ALPHABETS = {
     "base32": string.ascii_uppercase + "234567",
     "base62": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
+    "sign": string.punctuation,
     "base64url": string.ascii_letters + string.digits + "-_",
 }
 # Credentials that are recognizable on their own.
@@ -63,13 +65,49 @@ _LOOK_ALIKES = (
     "a secret token or key",
 )
 _HARMLESS_NAMES = "name user host port id path version timeout date".split()
+# Source code without secrets: the shapes of its names, and its lines, in which `@` is such a name.
+_IDENTIFIERS = (
+    "<lower:1-9>",
+    "<lower:2-7>_<lower:2-7>",
+    "_<lower:3-9>",
+    "__<lower:3-7>__",
+    "<upper:1-1><lower:2-8>",
+    "<upper:1-4><lower:2-8><upper:1-1><lower:2-7>",
+    "<upper:0-1><lower:2-7><upper:1-1><lower:2-7><upper:1-1><lower:2-7>",
+    "<upper:0-1><lower:3-7><upper:1-1><lower:3-7><upper:1-1><lower:3-7><upper:1-1><lower:3-7>",
+    "<upper:2-7>_<upper:2-7>",
+    "<lower:2-6><digit:1-3>",
+    "<upper:2-5><digit:1-4>-<digit:1-2>",
+    "<digit:1-4>",
+    "<upper:1-3><lower:1-4><digit:1-2>",
+    "<upper:1-3><lower:1-3><digit:1-2><upper:1-1><lower:3-7>",
+    "0x<hex:2-8>",
+)
+_CODE_LINES = (
+    "class @(@):",
+    "def @(@, @=@):",
+    "from @ import @, @",
+    "@ = @(@ + @)",
+    "self.@ = @.@[@]",
+    "raise @('@ @')",
+    "@ = ['@', \"@\"]",
+    "'@': '@',",
+    "if (@ != @) { return @; }",
+    "# @ @ @.",
+    "{name} = @.@(@)",
+    "{name}=None, @=@",
+    "@<sign:1-2>@ <sign:1-3> @<sign:1-1>",
+    "<sign:1-8>",
+)
 
 
 def practice_examples(excerpts: Sequence[Example], count: int, seed: int = 0) -> list[Example]:
-    """`count` examples: the `excerpts` in turn, each with one generated string between two of its words."""
+    """`count` examples: the `excerpts` in turn or some code, each with one generated string among its words."""
     rng, examples = random.Random(seed), []
     for number in range(count):
         text, spans = excerpts[number % len(excerpts)] if excerpts else ("", [])
+        if number % 3 == 2:
+            text, spans = _source_code(rng), []
         gaps = [gap.end() for gap in re.finditer(r"^|\s", text) if all(not a < gap.end() < b for a, b in spans)]
         at, (before, secret, after) = rng.choice(gaps), _insertion(rng)
         inserted = before + secret + after + rng.choice([" ", " ", "\n", ". ", ", "])
@@ -79,6 +117,11 @@ def practice_examples(excerpts: Sequence[Example], count: int, seed: int = 0) ->
     return examples
 
 
+def _source_code(rng: random.Random) -> str:
+    lines = "\n".join(rng.choices(_CODE_LINES, k=5)).replace("{name}", rng.choice(_NAMES))
+    return _filled(re.sub("@", lambda _: rng.choice(_IDENTIFIERS), lines), rng)
+
+
 def _insertion(rng: random.Random) -> tuple[str, str, str]:
     """What stands before a secret, the secret if there is one, and what stands after it."""
     draw = rng.random()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.workers import ship_with_tasks
-from wakeline.llm.arrays import SLICE_BYTES, numbers, text_slices
+from wakeline.llm.arrays import numbers, text_slices
 from wakeline.llm.resources import limit_batch_bytes
 from wakeline.llm.secret_examples import practice_examples
 from wakeline.llm.secret_tagger import Example, SecretTagger, Span
@@ -77,9 +77,9 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     They are sorted by start and then by kind: `assign`, `access` and `hex` for the whole match of a fixed
     pattern, and `crf` for what the tagger marks. Spans of different kinds may overlap.
 
-    A null or empty text has none. A text of over a million characters is tagged in stretches of that
-    length, cut at white space. Rows are judged one by one, without a shuffle; a column `secrets` is
-    replaced and all others pass through.
+    A null or empty text has none. A text of any length is tagged as one chain, in memory of about twenty
+    times its size. Rows are judged one by one, without a shuffle: repeated rows stay, and an empty table
+    stays empty. A column `secrets` is replaced and all others pass through.
     """
     limit_batch_bytes(docs.sparkSession)
 
@@ -97,28 +97,8 @@ def _labelled(text: str) -> Example:
 
 def _secrets(column: pa.Array, tagger: SecretTagger) -> list[list[tuple[str, int, int]]]:
     texts = column.to_pylist()
-    found = [[(TAGGED, *span) for span in spans] for spans in _tagged(texts, tagger)]
+    found = [[(TAGGED, *span) for span in spans] for spans in tagger.spans(texts)]
     for rule in RULES:
         for row in np.flatnonzero(numbers(pc.match_substring_regex(column, rule.screen))):
             found[row] += [(rule.kind, *match.span()) for match in rule.matches(texts[row])]
     return [sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0]))) for spans in found]
-
-
-def _tagged(texts: list[str], tagger: SecretTagger) -> list[list[Span]]:
-    """Tag all short texts in one go, and each long one stretch by stretch."""
-    found = tagger.spans([text if len(text) <= SLICE_BYTES else "" for text in texts])
-    for text, spans in zip(texts, found):
-        if len(text) > SLICE_BYTES:
-            for base, stretch in _stretches(text):
-                spans += [(base + start, base + end) for start, end in tagger.spans([stretch])[0]]
-    return found
-
-
-def _stretches(text: str) -> Iterator[tuple[int, str]]:
-    start = 0
-    while start + SLICE_BYTES < len(text):
-        limit = start + SLICE_BYTES
-        end = text.rfind("\n", start, limit) + 1 or text.rfind(" ", start, limit) + 1 or limit
-        yield start, text[start:end]
-        start = end
-    yield start, text[start:]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,6 +27,9 @@ Example = tuple[str, Sequence[Span]]
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 
+WINDOW = 1 << 18
+"""How many characters or tokens are worked on at a time. No result depends on it."""
+
 _LOWER, _UPPER, _DIGIT, _NOT_HEX, _NOT_ASCII, _SIGN = (1 << bit for bit in range(6))
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 _FEATURE_BITS = 16
@@ -72,7 +76,7 @@ class SecretTagger:
                 after = np.searchsorted(tokens.starts, base + end)
                 tags[first:after], tags[first] = INSIDE, BEGIN
         chains = np.resize(np.arange(len(tags)), (-(-len(tags) // _CHAIN_TOKENS), _CHAIN_TOKENS)).T
-        features = np.stack([numbers[chains] for numbers in tokens.features()])
+        features = np.stack([numbers[chains] for numbers in tokens.features(0, len(tags))])
         return cls(fit(features, tags[chains], 1 << _FEATURE_BITS, n_tags=3))
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
@@ -81,7 +85,8 @@ class SecretTagger:
         if not texts:
             return found
         tokens = _Tokens(texts)
-        emissions = self.model.emissions(tokens.features())
+        windows = pairwise([*range(0, len(tokens.starts), WINDOW), len(tokens.starts)])
+        emissions = np.concatenate([self.model.emissions(tokens.features(*window)) for window in windows])
         emissions[tokens.is_line_end, BEGIN:] = -np.inf
         tags = viterbi(emissions, self.model.transitions)
 
@@ -99,38 +104,67 @@ class _Tokens:
 
     def __init__(self, texts: Sequence[str]) -> None:
         gap = "\n" * _REACH
+        joined = gap.join(texts) + gap
         self.text_offsets = offsets_of([len(text) + len(gap) for text in texts])
-        self._codes = np.frombuffer((gap.join(texts) + gap).encode("utf-32-le"), "<u4")
+        cuts = {joined.find(" ", start) + 1 for start in range(WINDOW, len(joined), WINDOW)} | {0, len(joined)}
+        parts = [_Stretch(joined[start:end]).traits(start) for start, end in pairwise(sorted(cuts))]
+        self.starts, self.ends, *self._own = map(np.concatenate, zip(*parts))
+        shape, word, *_ = self._own
+        self.is_line_end = (word == ord("\n")) & (shape >> 8 == _SIGN)
+        self._file_kinds = self._file_kind(shape >> 8, word)
+
+    def features(self, start: int, end: int) -> Iterator[np.ndarray]:
+        """For a range of tokens, one array per kind of feature, hashed into a fixed range."""
+        for kind, values in enumerate(self._traits(np.arange(start - _REACH, end + _REACH))):
+            # Odd multipliers from MurmurHash3.
+            mixed = (values[_REACH:-_REACH] + np.uint32(kind * 0x01000193)) * np.uint32(0x85EBCA6B)
+            yield ((mixed ^ mixed >> 15) * np.uint32(0xC2B2AE35)) >> (32 - _FEATURE_BITS)
+
+    def _traits(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
+        shape, word, outline, chunk = (each.take(tokens, mode="wrap") for each in self._own)
+        is_glued = outline & 1
+        yield from (shape, word, outline, shape & 0xF, chunk, chunk << 17 | outline)
+        yield np.roll(shape, 1) << 1 | is_glued
+        yield np.roll(shape << 1 | is_glued, -1)
+        yield np.roll(outline, 1) << 16 | np.roll(outline, -1)
+        yield from (np.roll(word, distance) for distance in (-2, -1, 1, 2, 3, _REACH))
+        yield self._file_kinds.take(tokens, mode="wrap") << 8 | shape >> 8
+
+    def _file_kind(self, classes: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether each token's file is rich in signs and in digits, and whether it assigns anything."""
+        bounds = np.searchsorted(self.starts, self.text_offsets)
+
+        def share(is_counted: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(is_counted, bounds[:-1], dtype=np.int64) / np.diff(bounds)
+
+        signs, digits = share((classes == _SIGN) & ~self.is_line_end), share(classes & _DIGIT > 0)
+        kinds = 4 * (signs > 0.3) + 2 * (digits > 0.1) + (share(word == ord("=")) > 0)
+        return np.repeat(kinds.astype(np.uint32), np.diff(bounds))
+
+
+class _Stretch:
+    """Some text that ends in white space, so that no token or chunk reaches beyond it."""
+
+    def __init__(self, text: str) -> None:
+        self._codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
         self._classes = _CLASSES.take(self._codes, mode="clip")
         is_alphanumeric = self._classes & _ALPHANUMERIC > 0
         self._continues = is_alphanumeric & np.roll(is_alphanumeric, 1)
         self.starts = np.flatnonzero((self._classes > 0) & ~self._continues)
         self.ends = np.flatnonzero((self._classes > 0) & ~np.roll(self._continues, -1)) + 1
-        self.is_line_end = self._codes[self.starts] == ord("\n")
 
-    def features(self) -> Iterator[np.ndarray]:
-        """One array per kind of feature, hashed into a fixed range."""
-        for kind, values in enumerate(self._traits()):
-            # Odd multipliers from MurmurHash3.
-            mixed = (values + np.uint32(kind * 0x01000193)) * np.uint32(0x85EBCA6B)
-            yield ((mixed ^ mixed >> 15) * np.uint32(0xC2B2AE35)) >> (32 - _FEATURE_BITS)
-
-    def _traits(self) -> Iterator[np.ndarray]:
-        lengths = self.ends - self.starts
+    def traits(self, base: int) -> tuple[np.ndarray, ...]:
+        """Of each token: its start and end after `base`, its shape, first letters and outline, and its chunk's shape."""
+        lengths, is_line_end = self.ends - self.starts, self._codes[self.starts] == ord("\n")
         classes = np.bitwise_or.reduceat(self._classes, self.starts).astype(np.uint32)
         changes = self._continues & ((self._classes ^ np.roll(self._classes, 1)) & _ALPHANUMERIC > 0)
         n_changes = np.bincount(np.searchsorted(self.ends, np.flatnonzero(changes), "right"), minlength=len(lengths))
         shape = classes << 8 | _size(lengths) << 4 | _size(n_changes)
         word = self._first_letters(lengths)
-        is_glued = (self.starts == np.roll(self.ends, 1)) & ~self.is_line_end & ~np.roll(self.is_line_end, 1)
+        is_glued = (self.starts == np.roll(self.ends, 1)) & ~is_line_end & ~np.roll(is_line_end, 1)
         outline = np.where(classes == _SIGN, word << 8, classes) << 1 | is_glued
-
-        yield from (shape, word, outline, _size(n_changes), self._chunk_shape(classes, n_changes, is_glued))
-        yield np.roll(shape, 1) << 1 | is_glued
-        yield np.roll(shape << 1 | is_glued, -1)
-        yield np.roll(outline, 1) << 16 | np.roll(outline, -1)
-        yield from (np.roll(word, distance) for distance in (-2, -1, 1, 2, 3, _REACH))
-        yield self._file_kind(classes, word) << 8 | classes
+        chunk = self._chunk_shape(classes, n_changes, is_glued)
+        return base + self.starts, base + self.ends, shape, word, outline, chunk
 
     def _first_letters(self, lengths: np.ndarray) -> np.ndarray:
         """Up to four characters of each token, without case, in one number."""
@@ -145,17 +179,6 @@ class _Tokens:
         shapes = np.bitwise_or.reduceat(classes, bounds[:-1]) << 8 | _size(lengths) // 2 << 4 | _size(changes) // 2
         return np.repeat(shapes, np.diff(bounds))
 
-    def _file_kind(self, classes: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Whether each token's file is rich in signs and in digits, and whether it assigns anything."""
-        bounds = np.searchsorted(self.starts, self.text_offsets)
-
-        def share(is_counted: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(is_counted, bounds[:-1], dtype=np.int64) / np.diff(bounds)
-
-        signs, digits = share((classes == _SIGN) & ~self.is_line_end), share(classes & _DIGIT > 0)
-        kinds = 4 * (signs > 0.3) + 2 * (digits > 0.1) + (share(word == ord("=")) > 0)
-        return np.repeat(kinds.astype(np.uint32), np.diff(bounds))
-
 
 def _size(counts: np.ndarray) -> np.ndarray:
     """Counts on a coarse scale of under 16 steps."""
