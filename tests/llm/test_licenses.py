@@ -1,10 +1,12 @@
 """Licence scans: names against a plain search, and notices by hand."""
 
+import math
 import re
+from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import DOCUMENTS, bag, plan_of, prose, runs_python, stored_rows, with_clashing_columns
+from tests.llm.corpora import DOCUMENTS, bag, edited, plan_of, prose, runs_python, stored_rows, with_clashing_columns
 from wakeline.llm import queries
 from wakeline.llm.license_templates import TEMPLATES, Template
 from wakeline.llm.licenses import scan_licenses
@@ -26,7 +28,7 @@ def plain_search(doc_id, text):
 
 def notices_in(spark, *texts, **options):
     rows = scan_licenses(spark.createDataFrame(enumerate(texts), DOCUMENTS), **options).orderBy("doc_id").collect()
-    return [{notice.label: notice.score for notice in row.notices if not notice.is_name} for row in rows]
+    return [dict(sorted((each.label, each.score) for each in row.notices if not each.is_name)) for row in rows]
 
 
 def test_every_template_finds_itself_and_no_other(spark):
@@ -46,6 +48,36 @@ def test_a_reworded_notice_needs_its_key_phrases_and_its_words_in_place(spark):
     assert found[1:] == [{}, {}]
 
 
+def test_a_notice_keeps_its_label_when_its_missing_words_stand_elsewhere(spark):
+    reworded = (
+        "Permission is hereby granted, free of cost, to any human getting a copy of this software and "
+        "related documentation files (the Software), to deal in the Software without restriction"
+    )
+    unrelated, line = "the person in charge is obtaining associated goods", "// SPDX-License-Identifier: GPL-2.0-only"
+    found = notices_in(spark, reworded, unrelated, f"{unrelated} {prose(1, 30)} {reworded}", line)
+    assert list(map(list, found)) == [["mit"], [], ["mit"], ["gpl-2.0"]]
+
+
+def test_labels_and_scores_equal_trying_every_template_at_every_word(spark):
+    notices = [template for template in TEMPLATES if template.key_phrases]
+    damaged = [edited(each.text, seed, len(each.text.split()) * seed // 8) for each in notices for seed in (1, 2, 3)]
+    texts = [f"{prose(number, 12)} {text} {prose(-number, 12)}" for number, text in enumerate(damaged)]
+    files = [re.findall(r"\w+", text.lower()) for text in texts]
+    frequencies = Counter(word for file in files for word in set(file))
+
+    def best_scores(words):
+        for template in notices:
+            own = re.findall(r"\w+", template.text.lower())
+            idf = {word: 1 + math.log((1 + len(files)) / (1 + frequencies[word])) for word in own}
+            phrases = [" ".join(re.findall(r"\w+", phrase.lower())) for phrase in template.key_phrases]
+            for nearby in (words[max(start - 4, 0) : start + len(own) + 4] for start in range(len(words))):
+                if all(f" {phrase} " in f" {' '.join(nearby)} " for phrase in phrases):
+                    yield round(sum(idf[word] for word in idf if word in nearby) / sum(idf.values()), 6), template.label
+
+    expected = [{label: score for score, label in sorted(best_scores(words)) if score >= 0.6} for words in files]
+    assert notices_in(spark, *texts) == expected and {} in expected
+
+
 def test_templates_of_ones_own(spark):
     templates = [Template("house", "Use it freely but feed the zebra", ("feed the zebra",))]
     assert notices_in(

@@ -35,8 +35,13 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+_SPDX_LABELS = (
+    *"mit apache-2.0 bsd isc mpl-2.0 unlicense".split(),
+    *(label for label, _, _ in _GNU_LICENSES),
+    *(f"cc-{code.lower()}-4.0" for code, _ in _CREATIVE_COMMONS),
+)
 
-# Names of licence families, and then the opening words of the licences' own standard notices.
+# Names of licence families, the opening words of the licences' own standard notices, and their SPDX lines.
 TEMPLATES = (
     Template("mit", "MIT License"),
     Template("apache", "Apache License"),
@@ -81,4 +86,5 @@ TEMPLATES = (
         for code, terms in _CREATIVE_COMMONS
         for name in (f"CC {code}", f"Creative Commons {terms}")
     ),
+    *(Template(label, line, (line,)) for label in _SPDX_LABELS for line in [f"SPDX-License-Identifier: {label}"]),
 )

@@ -1,9 +1,11 @@
 """Finding licence notices with a positional index of their rarest words.
 
-1. The words of all templates are weighted by their inverse document frequency (IDF) in the corpus.
-   The few highest of each template that occur at all are its *anchors*; the index lists where they stand in it.
-2. Each anchor found in a text looks up its postings, which say where each template would have to begin.
-3. A beginning is a candidate if at least two of the template's anchors agree on it.
+1. The words of all templates are weighted by their inverse document frequency (IDF) in the corpus, and the
+   index lists where each stands in each template.
+2. For each template whose key words a file has, its *anchors* are the rarest of that template's words in the file:
+   so many that a notice with fewer than two of them could not reach the required score.
+3. Each anchor looks up its postings, which say where the template would have to begin. A beginning is a candidate
+   if at least two anchors agree on it.
 4. A candidate is a notice if every key phrase stands around it, along with enough of the template's weight.
 
 The index is as small as the templates, and is part of the plan. After the pass that counts words, a scan
@@ -17,7 +19,8 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,31 +33,34 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SLACK_WORDS = 4
 """How far beyond its template's length a reworded notice may reach at either end."""
 
-_POSTINGS = "MAP<STRING, ARRAY<STRUCT<template: INT, place: INT>>>"
 _ENTRIES = """ARRAY<STRUCT<label: STRING, is_name: BOOLEAN, length: INT, slack: INT, phrases: ARRAY<STRING>,
-    anchors: ARRAY<STRUCT<word: STRING, place: INT>>, weights: ARRAY<STRUCT<word: STRING, share: DOUBLE>>>>"""
+    key_words: ARRAY<STRING>, weights: ARRAY<STRUCT<word: STRING, share: DOUBLE, places: ARRAY<INT>>>>>"""
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, n_anchors: int = 4, min_score: float = 0.6
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, min_score: float = 0.6) -> DataFrame:
     """Add to each row its `n_words` and the `notices` in its whole `text`, by their first word.
 
     A notice has a `label`, the word at which its template would `start` (from 0), whether that `is_name`
     only, and a `score`: the share of the template's IDF weight that was found, at least `min_score`.
 
-    A null text is empty and has no notices. Rows are judged one by one, whatever their ids, and repeated
-    rows count each time towards the IDF. Columns named like the two new ones are replaced.
+    A null text is empty and has no notices, a long one is read whole, and an empty table stays empty. Rows are
+    judged one by one, whatever their ids, and repeated rows count each time towards the IDF. Columns named like
+    the two new ones are replaced.
     """
     if not templates or not all(_words_in(template.text) for template in templates):
         raise ValueError("a scan needs templates, each with at least one word")
     rows = docs.select(F.struct("*").alias("doc"), words_of(F.col("text")).alias("words"))
     wordings = [text for template in templates for text in (template.text, *template.key_phrases)]
-    n_rows, frequencies = _document_frequencies(rows, sorted(set(_words_in(" ".join(wordings)))))
-    entries = [_entry(template, n_rows, frequencies, n_anchors) for template in templates]
+    vocabulary = sorted(set(_words_in(" ".join(wordings))))
+    n_rows, frequencies = _document_frequencies(rows, vocabulary)
+    index = _constant([_entry(template, n_rows, frequencies) for template in templates], _ENTRIES)
+
+    def notices_with(held: Column) -> Column:
+        possible = F.filter(index, lambda entry: F.forall(entry["key_words"], lambda key: F.array_contains(held, key)))
+        return F.flatten(F.transform(possible, lambda entry: _notices_of(entry, words, held, min_score)))
 
     words = F.col("words")
-    notices = F.transform(_candidates(words, entries), lambda candidate: _judged(words, candidate))
+    notices = _given(F.array_intersect(words, _constant(vocabulary, "ARRAY<STRING>")), notices_with)
     accepted = F.sort_array(F.filter(notices, lambda notice: notice["score"] >= min_score))
     scanned = F.col("doc").withField("n_words", F.size(words).cast("bigint")).withField("notices", accepted)
     return rows.select(scanned.alias("doc")).select("doc.*")
@@ -77,68 +83,74 @@ def _document_frequencies(rows: DataFrame, vocabulary: list[str]) -> tuple[int,
     return frequencies.pop("", 0), frequencies
 
 
-def _entry(template: Template, n_rows: int, frequencies: Counter[str], n_anchors: int) -> dict:
-    """What the index holds on one template. It has no anchors if the corpus lacks a word of its key phrases."""
+def _entry(template: Template, n_rows: int, frequencies: Counter[str]) -> dict:
+    """What the index holds on one template. Its words go from the rarest to the most common."""
     words, phrases = _words_in(template.text), [_words_in(text) for text in template.key_phrases or [template.text]]
     idf = {word: 1 + math.log((1 + n_rows) / (1 + frequencies[word])) for word in words}
-    can_occur = all(frequencies[word] for phrase in phrases for word in phrase)
-    rarest = sorted((word for word in idf if can_occur and frequencies[word]), key=lambda word: -idf[word])
+    places = {word: [place for place, other in enumerate(words) if other == word] for word in idf}
     return {
         "label": template.label,
         "is_name": not template.key_phrases,
         "length": len(words),
         "slack": _SLACK_WORDS if template.key_phrases else 0,
         "phrases": [f" {' '.join(phrase)} " for phrase in phrases],
-        "anchors": [{"word": word, "place": words.index(word)} for word in rarest[:n_anchors]],
-        "weights": [{"word": word, "share": weight / sum(idf.values())} for word, weight in idf.items()],
+        "key_words": sorted(dict.fromkeys(chain(*phrases)), key=frequencies.__getitem__),
+        "weights": [
+            {"word": word, "share": idf[word] / sum(idf.values()), "places": places[word]}
+            for word in sorted(idf, key=frequencies.__getitem__)
+        ],
     }
 
 
-def _candidates(words: Column, entries: list[dict]) -> Column:
-    """Each `start` in `words` on which the anchors of a template agree, with that template's `entry`."""
-    postings: dict[str, list[dict]] = {}
-    for number, entry in enumerate(entries):
-        for anchor in entry["anchors"]:
-            postings.setdefault(anchor["word"], []).append({"template": number, "place": anchor["place"]})
-    index, templates, n_templates = _constant(postings, _POSTINGS), _constant(entries, _ENTRIES), len(entries)
+def _notices_of(entry: Column, words: Column, held: Column, min_score: float) -> Column:
+    """The candidates for one template in `words`, which have the licence words `held`, each as a notice."""
+
+    def rarest_of(present: Column) -> Column:
+        def is_needed(_: Column, at: Column) -> Column:
+            return F.round(present[0]["share"] + _weight_of(F.slice(present, at + 1, F.size(present))), 6) >= min_score
+
+        return F.filter(present, is_needed)
+
+    def starts_by(anchors: Column) -> Column:
+        def votes_of(word: Column, at: Column) -> Column:
+            posted = F.get(anchors, F.array_position(anchors["word"], word).cast("int") - 1)
+            return F.transform(posted["places"], lambda place: at - place)
 
-    # A vote packs start and template into one number, since distinct numbers are found by hashing and structs are not.
-    def votes_of(place: Column) -> Column:
-        return F.transform(
-            index[words[place]],
-            lambda posting: (place - posting["place"]).cast("bigint") * n_templates + posting["template"],
-        )
+        def is_agreed(start: Column) -> Column:
+            def is_in_place(anchor: Column) -> Column:
+                return F.exists(anchor["places"], lambda place: F.get(words, start + place) == anchor["word"])
 
-    def unpacked(vote: Column) -> Column:
-        start, number = F.floor(vote / n_templates).cast("int"), F.pmod(vote, F.lit(n_templates)).cast("int")
-        return F.struct(start.alias("start"), templates[number].alias("entry"))
+            return F.size(F.filter(anchors, is_in_place)) >= F.least(F.size(anchors), F.lit(2))
 
-    def is_agreed(candidate: Column) -> Column:
-        start, anchors = candidate["start"], candidate["entry"]["anchors"]
-        in_place = F.filter(anchors, lambda anchor: F.get(words, start + anchor["place"]) == anchor["word"])
-        return F.size(in_place) >= F.least(F.size(anchors), F.lit(2))
+        return F.filter(F.array_distinct(F.flatten(F.array_compact(F.transform(words, votes_of)))), is_agreed)
 
-    places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*postings), place)))
-    votes = F.array_distinct(F.flatten(F.transform(places, votes_of)))
-    return F.filter(F.transform(votes, unpacked), is_agreed)
+    anchors = _given(F.filter(entry["weights"], lambda each: F.array_contains(held, each["word"])), rarest_of)
+    return F.transform(_given(anchors, starts_by), lambda start: _judged(words, start, entry))
 
 
-def _judged(words: Column, candidate: Column) -> Column:
+def _judged(words: Column, start: Column, entry: Column) -> Column:
     """A candidate as a notice, whose score is null if a key phrase is missing."""
-    start, entry = candidate["start"], candidate["entry"]
     first = F.greatest(start - entry["slack"], F.lit(0))
     nearby = F.slice(words, first + 1, start + entry["length"] + entry["slack"] - first)
     passage = F.concat(F.lit(" "), F.array_join(nearby, " "), F.lit(" "))
 
     def score_in(text: Column) -> Column:
         found = F.filter(entry["weights"], lambda each: text.contains(F.concat(F.lit(" "), each["word"], F.lit(" "))))
-        weight = F.aggregate(found, F.lit(0.0), lambda total, each: total + each["share"])
-        return F.when(F.forall(entry["phrases"], lambda phrase: text.contains(phrase)), F.round(weight, 6))
+        return F.when(F.forall(entry["phrases"], lambda phrase: text.contains(phrase)), F.round(_weight_of(found), 6))
 
-    score = F.transform(F.array(passage), score_in)[0]
+    score = _given(passage, score_in)
     fields = {"start": start, "label": entry["label"], "is_name": entry["is_name"], "score": score}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _weight_of(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, each: total + each["share"])
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
