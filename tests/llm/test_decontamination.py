@@ -38,7 +38,7 @@ def test_two_substitutions_are_found_anywhere_and_three_are_not(spark):
     cases = [places for count in range(4) for places in itertools.combinations(range(13), count)]
     rows = [(number, f"{prose(number, 5)} {replaced(item, places)}") for number, places in enumerate(cases)]
     flagged = flag_contaminated(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([(7, item)], BENCHMARK))
-    expected = [(True, [7], 13 - len(places)) if len(places) <= 2 else (False, [], 0) for places in cases]
+    expected = [(True, [7], 13 - len(places), []) if len(places) <= 2 else (False, [], 0, []) for places in cases]
     assert [row[2:] for row in flagged.orderBy("doc_id").collect()] == expected
 
 
@@ -50,16 +50,26 @@ def test_short_items_may_differ_in_proportion_to_their_length(spark):
         (number, f"{'before ' * (number % 3)}{replaced(items[n], places)}{' after' * (number % 2)}")
         for number, (n, places) in enumerate(cases)
     ]
-    flagged = flag_contaminated(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items.items(), BENCHMARK))
+    docs, benchmark = spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items.items(), BENCHMARK)
+    flagged = flag_contaminated(docs, benchmark, OverlapRule(min_words=1))
     expected = [(True, [n], n - len(places)) if len(places) <= allowed[n] else (False, [], 0) for n, places in cases]
-    assert [row[2:] for row in flagged.orderBy("doc_id").collect()] == expected
+    assert [row[2:5] for row in flagged.orderBy("doc_id").collect()] == expected
+
+
+def test_a_very_short_item_is_reported_but_drops_only_a_text_that_is_nothing_else(spark):
+    seven = prose("seven", 7)
+    docs = spark.createDataFrame(enumerate(["far in the north", "In.", f"in {seven} again"]), DOCUMENTS)
+    benchmark = spark.createDataFrame([(1, "in"), (7, seven)], BENCHMARK)
+    flagged = flag_contaminated(docs, benchmark).orderBy("doc_id").collect()
+    assert [row[2:] for row in flagged] == [(False, [], 0, [1]), (True, [1], 1, []), (True, [7], 7, [1])]
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [0]
 
 
 def test_an_overlap_is_located_by_its_words(spark):
     text = f"{prose(1, 10)}\n\n{replaced(QUESTION, [20]).upper().replace(' ', ', ')}! {prose(2, 10)}"
     docs, benchmark = spark.createDataFrame([(1, text)], DOCUMENTS), spark.createDataFrame([(7, QUESTION)], BENCHMARK)
     assert [row.asDict() for row in find_overlaps(docs, benchmark).collect()] == [
-        {"doc_id": 1, "item_id": 7, "start_word": 10, "end_word": 50, "n_equal": 39}
+        {"doc_id": 1, "item_id": 7, "start_word": 10, "end_word": 50, "n_equal": 39, "contaminates": True}
     ]
 
 
@@ -67,7 +77,7 @@ def test_a_long_text_that_aligns_with_an_item_at_every_word(spark):
     docs = spark.createDataFrame([(1, "la " * 20_000)], DOCUMENTS)
     found = find_overlaps(docs, spark.createDataFrame([(7, "la " * 40)], BENCHMARK))
     spans = [(max(shift, 0), min(shift + 40, 20_000)) for shift in range(13 - 40, 20_000 - 13 + 1)]
-    assert bag(found.collect()) == bag((1, 7, start, end, end - start) for start, end in spans)
+    assert bag(found.collect()) == bag((1, 7, start, end, end - start, True) for start, end in spans)
 
 
 def test_a_widely_leaked_item_without_broadcasts(strained_spark):

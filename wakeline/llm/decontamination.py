@@ -36,13 +36,14 @@ class OverlapRule:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
 
     An item shorter than the window must occur whole, and may differ in the same share of its words, rounded
-    down: by default in one of 7 to 12 words, and in none of fewer. So even an item of one word matches
-    every text that has this word.
+    down: by default in one of 7 to 12 words, and in none of fewer. An item of under `min_words` words, such as
+    "yes", occurs by chance, and so contaminates only a document that is nothing else.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111010011")
+    min_words: int = 7
 
     def __post_init__(self) -> None:
         for replaced in combinations(range(self.window), self.substitutions):
@@ -70,7 +71,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     """One row for each way of aligning an item of `benchmark` (`item_id`, `text`) with a document so that they overlap.
 
     Gives `doc_id`, `item_id`, and the words of the document from `start_word` to before `end_word` that
-    reach from the first overlapping window to the last, with the `n_equal` that equal the item's.
+    reach from the first overlapping window to the last, with the `n_equal` that equal the item's, and whether
+    that `contaminates` the document.
     """
     return _overlaps(docs, benchmark, rule).selectExpr("row.doc_id", "* EXCEPT (row)")
 
@@ -78,25 +80,32 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """Add to each row whether it is `contaminated`, the sorted `item_ids` it overlaps and its largest `n_equal`.
 
+    Items that it holds but that are too short to contaminate it are listed apart, as `short_item_ids`.
+
     Null and empty texts, on either side, match nothing, and with an empty benchmark all rows are clean.
     Rows with a null or repeated `doc_id` are each judged on their own text. An item with a null id
-    contaminates without being listed. Columns named like the three new ones are replaced.
+    contaminates without being listed. Columns named like the four new ones are replaced.
     """
     found = aggregate(
-        _overlaps(docs, benchmark, rule), ["row"], item_ids="sort_array(collect_set(item_id))", n_equal="max(n_equal)"
+        _overlaps(docs, benchmark, rule),
+        ["row"],
+        item_ids="sort_array(collect_set(item_id) FILTER (WHERE contaminates))",
+        n_equal="max(n_equal) FILTER (WHERE contaminates)",
+        short_item_ids="sort_array(collect_set(item_id) FILTER (WHERE NOT contaminates))",
     )
     flagged = (
         F.col("doc")
         .withField("contaminated", F.expr("n_equal IS NOT NULL"))
         .withField("item_ids", F.expr("coalesce(item_ids, array())"))
         .withField("n_equal", F.expr("coalesce(n_equal, 0)"))
+        .withField("short_item_ids", F.expr("coalesce(short_item_ids, array())"))
     )
     return _keyed(docs).join(broadcast_if_small(found), "row", "left").select(flagged.alias("doc")).select("doc.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """The rows, unchanged, that `flag_contaminated` finds clean."""
-    found = broadcast_if_small(_overlaps(docs, benchmark, rule).select("row").distinct())
+    found = broadcast_if_small(_overlaps(docs, benchmark, rule).where("contaminates").select("row").distinct())
     return _keyed(docs).join(found, "row", "left_anti").select("doc.*")
 
 
@@ -171,6 +180,7 @@ def _verified(compared: DataFrame, rule: OverlapRule) -> DataFrame:
         "shift + starts[0] AS start_word",
         "shift + array_max(starts) + width AS end_word",
         f"{equal_words('starts[0]', 'array_max(starts) + width - starts[0]')} AS n_equal",
+        f"size(is_equal) >= {rule.min_words} OR size(is_equal) = n_words AS contaminates",
     )
 
 
