@@ -34,8 +34,8 @@ def test_recall_with_clusters_uneven_lengths_and_a_flood_of_copies(spark):
     assert graph.nodes.count() == graph.n_nodes == len(np.unique(points, axis=0))
     assert graph.nodes.selectExpr("max(size(links))").first()[0] <= 3 * 16
 
-    # Small shards leave each query few entry points, so that it has to walk the graph.
     result = nearest_neighbours(graph, graph.vectors.where("vec_id % 20 = 0"), 10, 40, shard_nodes=30)
+    assert result.first().path == "graph"
     found, expected = result.collect(), list(brute_force(vectors, range(0, 4000, 20), 10))
     assert recall(found, expected) >= 0.95
     nearest_seven = result.where("rank <= 7")
@@ -69,6 +69,18 @@ def test_neighbours_that_no_link_leads_to_are_found_for_queries_outside_the_grap
     asked = spark.createDataFrame([(-1, query)], graph.vectors.schema)
     found = nearest_neighbours(graph, asked, shard_nodes=1000).collect()
     assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(vectors | {-1: query}, [-1], 20)]
+    assert (found[0].path, nearest_neighbours(graph, asked, scan_if_poor=False).first().path) == ("scan", "poor_graph")
+
+
+def test_the_descent_finds_the_true_neighbours_which_its_first_lists_lack(spark):
+    vectors, true_graph = random_graph(spark, 2000, degree=10)
+    wanted = {(row.node, other) for row in true_graph.nodes.collect() for other in row.links}
+
+    def share_found(**options):
+        nodes = build_graph(spark.createDataFrame(vectors.items(), EMBEDDINGS), **options).nodes.collect()
+        return len(wanted & {(row.node, other) for row in nodes for other in row.links}) / len(wanted)
+
+    assert share_found(max_passes=0) < 0.6 and share_found() > 0.95
 
 
 def test_odd_rows_with_clashing_columns(strained_spark):
@@ -80,7 +92,7 @@ def test_odd_rows_with_clashing_columns(strained_spark):
     graph = build_graph(with_clashing_columns(strained_spark.createDataFrame(rows, EMBEDDINGS), "node", "vector"))
     for k in (3, 20):
         found = nearest_neighbours(graph, graph.vectors, k).collect()
-        assert sorted(map(tuple, found)) == list(brute_force(usable, usable, k))
+        assert sorted(row[:4] for row in found) == list(brute_force(usable, usable, k))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]], ids=["empty", "single"])
@@ -92,5 +104,6 @@ def test_a_table_without_candidates(spark, rows):
 def test_recall_on_the_stored_embeddings(spark, stored_dir):
     vectors = dict(stored_rows(stored_dir, "embeddings", "vec_id", "embedding"))
     result = queries.graph_neighbours(spark, stored_dir)
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert result.dtypes[:4] == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert result.first().path == "graph"
     assert recall(result.collect(), brute_force(vectors, [i for i in vectors if i % 20 == 0], 20)) >= 0.95

@@ -31,10 +31,10 @@ SHARD_NODES = 4096
 _BEAM = "ARRAY<STRUCT<distance: DOUBLE, node: BIGINT>>"
 """Nodes with their inner product negated, so that ascending order is best first and then by id."""
 _REQUESTS = "shard BIGINT, query_id BIGINT, vector ARRAY<DOUBLE>, limit DOUBLE, candidates ARRAY<BIGINT>"
-_ENTRY_POINTS = 512
+_ENTRY_POINTS = 32
 _SAMPLE_QUERIES = 200
 _WIDEST_BEAM = 1 << 13
-"""A beam is one row. Where it would have to grow beyond this, all nodes are scanned instead."""
+"""A beam is one row, and grows no further than this."""
 
 
 def nearest_neighbours(
@@ -44,16 +44,18 @@ def nearest_neighbours(
     beam_width: int = 200,
     *,
     min_recall: float = 0.9,
+    scan_if_poor: bool = True,
     shard_nodes: int = SHARD_NODES,
 ) -> DataFrame:
-    """The `k` rows found nearest to each of the `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
+    """The `k` rows found nearest to each of the `queries`: `query_id`, `rank` from 1, `vec_id`, `score` and `path`.
 
     `queries` are rows like those of `graph.vectors`, and none finds the row with its own id. The score is
     the exact inner product in double precision, and ties go to the smaller id.
 
     The beam starts at `beam_width`, and is doubled until the mean recall of a sample of the queries is at least
-    three standard errors above `min_recall`. If no beam gets there, as in a graph that falls into many pieces,
-    every query is compared with every node, which is exact but quadratic.
+    three standard errors above `min_recall`. The `path` is then `graph`. If widening stops helping, as in a graph
+    that falls into many pieces, the last result is returned as `poor_graph`; or with `scan_if_poor`, every query
+    is compared with every node, which is exact but quadratic, and the path is `scan`.
     """
     spark, n_shards = queries.sparkSession, max(graph.n_nodes // shard_nodes, 1)
     asked = queries.selectExpr("vec_id AS query_id", "vector")
@@ -63,16 +65,21 @@ def nearest_neighbours(
 
     wanted = _true_neighbours(graph, queries, k, _SAMPLE_QUERIES)
     width = max(beam_width, k + 1)
-    # The links of an eighth of the nodes reach nearly all, so that a scan is cheaper than a wider beam.
-    widest = max(width, min(graph.n_nodes // 8, _WIDEST_BEAM))
-    while width <= widest:
+    best_recall = -1.0
+    while True:
         found = found_by(_Search(width, n_shards).beams)
         recalls = _recalls(wanted, found)
         if max(recalls.mean() - 3 * recalls.std() / np.sqrt(len(recalls)), 0) >= min_recall:
-            return found
+            return found.withColumn("path", F.lit("graph"))
+        if recalls.mean() <= best_recall or width >= graph.n_nodes or 2 * width > _WIDEST_BEAM:
+            break
         release(found)
-        width *= 2
-    return found_by(_Search(k + 1, n_shards, n_entries=graph.n_nodes).enter_everywhere)
+        width, best_recall = 2 * width, recalls.mean()
+    if not scan_if_poor:
+        return found.withColumn("path", F.lit("poor_graph"))
+    release(found)
+    scan = _Search(k + 1, n_shards, n_entries=graph.n_nodes)
+    return found_by(scan.enter_everywhere).withColumn("path", F.lit("scan"))
 
 
 def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int = 20, n_queries: int = _SAMPLE_QUERIES) -> float:

@@ -59,7 +59,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
+    """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20.
+
+    `path` says whether the graph gave them, or a scan because the graph's measured recall was too low.
+    """
     graph = build_graph(load(spark, data_dir, "embeddings"))
     return nearest_neighbours(graph, graph.vectors.where("vec_id % 20 = 0"), k=20)
 
@@ -143,8 +146,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document shares 13 words, with at most two replaced, with a benchmark item, and with which."""
     flagged = flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
-    items = "array_join(CAST(item_ids AS ARRAY<STRING>), ',') AS items"
-    return flagged.selectExpr("doc_id", "contaminated", "n_equal", items)
+    items = (f"array_join(CAST({kind}_ids AS ARRAY<STRING>), ',') AS {kind}s" for kind in ("item", "short_item"))
+    return flagged.selectExpr("doc_id", "contaminated", "n_equal", *items)
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
