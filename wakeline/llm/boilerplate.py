@@ -62,13 +62,15 @@ def visible_text(html: Column) -> Column:
 def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
     """Drop from each `text` the lines that stand on more than `max_ratio` of the pages of its `host`.
 
-    A line counts once per page and must stand on at least `min_pages`, so that a small site keeps its
-    content. Lines are compared without the blanks, tabs and carriage returns at their ends, by a 64-bit
-    hash. Blank lines are neither counted nor kept.
+    A line counts once per page and must stand on at least `min_pages`. On a host with fewer than `min_pages /
+    max_ratio` pages that alone decides, so a small site that prints each story twice loses it. Lines are compared
+    without the blanks, tabs and carriage returns at their ends, by a 64-bit hash. Blank lines are neither counted
+    nor kept.
 
     Each row keeps its other columns, and gains `n_lines` and `n_dropped`, replacing columns of those
     names. Every row is a page of its host, also if it is repeated or its text is empty or null; a null
-    text stays null. A page with a null host belongs to no site and loses no line.
+    text stays null. A page with a null host belongs to no site and loses no line. A long text is read
+    whole, and an empty table stays empty.
     """
     lines = f"filter(split(coalesce(page.text, ''), '\\n'), line -> {_TRIMMED} != '')"
     rows = pages.selectExpr("struct(*) AS page", "host").selectExpr("*", f"{lines} AS lines")

@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add `lang_pred` and a `score` from 0 to 1 to each row, judging by its whole `text` and nothing else.
 
     A text that is null or has no letter is `und` with score 0, as are all if there are no profiles. Columns
-    of those two names are replaced, and all others pass through. There is no shuffle.
+    of those two names are replaced, and all others pass through. There is no shuffle, and an empty table
+    stays empty.
     """
     limit_batch_bytes(docs.sparkSession)
     verdict = _closest_language(profiles, F.col("text"))

@@ -50,7 +50,8 @@ def mix_sources(
     Each row keeps its columns and gains `copy`, counting from 0, and `shuffle_key`, by which the result is
     sorted across partitions. Columns of those two names are replaced. Null is a source like any other,
     and a document weighs one byte more than its text, so null and empty texts take part. Rows that agree in
-    `doc_id` and `text` are all repeated equally often. An empty table gives an empty result.
+    `doc_id` and `text` are all repeated equally often. A long text is repeated or left out whole, and an empty
+    table gives an empty result.
     """
     if scale < 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("scale and weights must not be negative")

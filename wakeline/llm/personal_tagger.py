@@ -19,7 +19,7 @@ import numpy as np
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import find, offsets_of, run_offsets
 from wakeline.llm.personal_patterns import RULES, Span, pattern_spans
-from wakeline.llm.skip_chain import CHAIN, Batch, Mentions, SkipChainModel, fit
+from wakeline.llm.skip_chain import Batch, Mentions, SkipChainModel, fit
 
 ship_with_tasks(__name__)
 

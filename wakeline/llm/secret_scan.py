@@ -20,7 +20,7 @@ from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import numbers, text_slices
 from wakeline.llm.resources import limit_batch_bytes
 from wakeline.llm.secret_examples import practice_examples
-from wakeline.llm.secret_tagger import Example, SecretTagger, Span
+from wakeline.llm.secret_tagger import Example, SecretTagger
 
 ship_with_tasks(__name__)
 

@@ -154,7 +154,7 @@ class _Stretch:
         self.ends = np.flatnonzero((self._classes > 0) & ~np.roll(self._continues, -1)) + 1
 
     def traits(self, base: int) -> tuple[np.ndarray, ...]:
-        """Of each token: its start and end after `base`, its shape, first letters and outline, and its chunk's shape."""
+        """Of each token: its start and end after `base`, shape, first letters and outline, and its chunk's shape."""
         lengths, is_line_end = self.ends - self.starts, self._codes[self.starts] == ord("\n")
         classes = np.bitwise_or.reduceat(self._classes, self.starts).astype(np.uint32)
         changes = self._continues & ((self._classes ^ np.roll(self._classes, 1)) & _ALPHANUMERIC > 0)
