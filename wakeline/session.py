@@ -20,6 +20,8 @@ _DEFAULTS = {
     # A streaming batch generates more classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan anew after every adaptive stage, and by default at length.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
