@@ -53,6 +53,11 @@ def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) ->
         return _store(rows, rows.write, outer)
 
 
+def folder_of(table: DataFrame) -> str:
+    """Where a table that `materialize` returned is stored."""
+    return _folders[table]
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again."""
     for table in tables:
