@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, bag, edited, prose, runs_python, stored_rows, with_clashing_columns
-from wakeline.llm import queries
+from wakeline.llm import decontamination, queries
 from wakeline.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 
 BENCHMARK = "item_id BIGINT, text STRING"
@@ -33,7 +33,12 @@ def overlaps(text, item):
     return sum(equal[i : len(ours) - 12 + i, i : len(theirs) - 12 + i] for i in range(13)).max() >= 11
 
 
-def test_two_substitutions_are_found_anywhere_and_three_are_not(spark):
+@pytest.fixture(params=[decontamination.MAX_SEED_PLACES, 0], ids=["plain seeds", "extended seeds"])
+def either_seeds(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SEED_PLACES", request.param)
+
+
+def test_two_substitutions_are_found_anywhere_and_three_are_not(spark, either_seeds):
     item = prose("item", 13)
     cases = [places for count in range(4) for places in itertools.combinations(range(13), count)]
     rows = [(number, f"{prose(number, 5)} {replaced(item, places)}") for number, places in enumerate(cases)]
@@ -42,7 +47,7 @@ def test_two_substitutions_are_found_anywhere_and_three_are_not(spark):
     assert [row[2:] for row in flagged.orderBy("doc_id").collect()] == expected
 
 
-def test_short_items_may_differ_in_proportion_to_their_length(spark):
+def test_short_items_may_differ_in_proportion_to_their_length(spark, either_seeds):
     items = {length: " ".join(f"w{length}x{place}" for place in range(length)) for length in range(1, 14)}
     allowed = dict(zip(items, [0] * 6 + [1] * 6 + [2]))
     cases = [(n, places) for n in items for count in range(3) for places in itertools.combinations(range(n), count)]
@@ -89,6 +94,25 @@ def test_a_widely_leaked_item_without_broadcasts(strained_spark):
     assert 10 < len(clean) < 150 and bag(drop_contaminated(docs, benchmark).collect()) == bag(clean)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_phrase_that_all_texts_share_aligns_only_real_overlaps(session, request, monkeypatch):
+    spark, aligned, align = request.getfixturevalue(session), [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", lambda *given: aligned.append(align(*given)) or aligned[0])
+
+    def around_phrase(name):
+        own = [f"{name}x{place}" for place in range(36)]
+        return " ".join([*own[:28], "which one of the following four statements is not true", *own[28:]])
+
+    items = [(number, around_phrase(f"item{number}")) for number in range(400)]
+    rows = [(number, around_phrase(f"doc{number}")) for number in range(400)]
+    # These have the phrase and one more word of an item, with the two words between them replaced.
+    rows += [(400, replaced(" ".join(items[5][1].split()[28:41]), [10, 11]))]
+    rows += [(401, f"{prose(1, 50)} {replaced(' '.join(items[6][1].split()[25:38]), [1, 2])}")]
+    found = find_overlaps(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, BENCHMARK))
+    assert bag(found.collect()) == bag([(400, 5, 0, 13, 11, True), (401, 6, 50, 63, 11, True)])
+    assert aligned[0].count() == 2
+
+
 def test_odd_rows_with_clashing_columns(spark):
     short, nameless = prose("short", 8), prose("nameless", 20)
     items = [

@@ -5,6 +5,10 @@ see Ma, Tromp and Li, "PatternHunter" (2002). Documents and benchmark items are
 and the words around each hit are then compared one by one. The masks are checked to leave no placement
 of the substitutions unseen, so the result equals a comparison of everything with everything.
 
+A seed that many items share, such as the opening of a templated question, is *crowded*: joining on it would
+pair every document that has the phrase with all those items. Both sides *extend* such a seed to whole windows
+less each possible set of substituted words, and join on these instead, so that only real overlaps meet.
+
 Words are lower-cased runs of letters and digits. Everything here is a Spark expression.
 """
 
@@ -12,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +25,9 @@ from wakeline.plans.grouping import aggregate
 from wakeline.plans.lookup import Lookup
 from wakeline.plans.scratch import broadcast_if_small, materialize
 
+MAX_SEED_PLACES = 8
+"""A seed that stands at more places of the benchmark is crowded. No result depends on it."""
+
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), r'[\p{L}\p{M}\p{N}]+', 0)"
 _ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 """Identifies a row although ids may be null or repeated."""
@@ -31,6 +39,15 @@ def _hashed_offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "1"]
 
 
+class Extension(NamedTuple):
+    """A window of `width` words around a seed of `mask`. Its `start` and hashed `offsets` count from the seed."""
+
+    mask: str
+    width: int
+    start: int
+    offsets: tuple[int, ...]
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
@@ -46,13 +63,7 @@ class OverlapRule:
     min_words: int = 7
 
     def __post_init__(self) -> None:
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(
-                all(start + offset not in replaced for offset in _hashed_offsets(mask))
-                for mask in self.masks
-                for start in range(self.window - len(mask) + 1)
-            ):
-                raise ValueError(f"no mask survives substitutions at words {replaced} of the window")
+        self.extensions(self.window)
 
     def masks_for(self, n_words: int) -> tuple[str, ...]:
         """Masks that see every overlap with an item of `n_words`.
@@ -63,6 +74,18 @@ class OverlapRule:
             return self.masks
         return ("1" * (n_words // (n_words * self.substitutions // self.window + 1)),)
 
+    def extensions(self, width: int) -> list[Extension]:
+        """For each placement of the substitutions in a window, a seed that survives it, extended to all the rest."""
+        seeds = [(mask, start) for mask in self.masks_for(width) for start in range(width - len(mask) + 1)]
+        extensions = []
+        for replaced in combinations(range(width), width * self.substitutions // self.window):
+            intact = [(mask, at) for mask, at in seeds if all(at + i not in replaced for i in _hashed_offsets(mask))]
+            if not intact:
+                raise ValueError(f"no mask survives substitutions at words {replaced} of the window")
+            mask, at = intact[0]
+            extensions.append(Extension(mask, width, -at, tuple(i - at for i in range(width) if i not in replaced)))
+        return extensions
+
 
 DEFAULT_RULE = OverlapRule()
 
@@ -118,7 +141,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     # Items with the same words are searched for once.
     worded = benchmark.selectExpr("item_id", f"{_WORDS} AS item_words").distinct()
     items = Lookup(worded.selectExpr("*", "xxhash64(item_words) AS item"))
+    return _verified(_compared(texts, items, _alignments(texts, items, rule)), rule).distinct()
+
 
+def _alignments(texts: DataFrame, items: Lookup, rule: OverlapRule) -> DataFrame:
+    """Each `row` and `item` that share a seed, and the `shift` from the item's words to the document's."""
     # Documents are hashed only under the masks that some item needs.
     searched = items.rows.selectExpr("item", "item_words AS words").where("size(words) > 0")
     width = f"least(size(words), {rule.window})"
@@ -128,30 +155,75 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         f"WHEN {n_words} THEN array({', '.join(str(masks.index(mask)) for mask in rule.masks_for(n_words))})"
         for n_words in widths
     )
-    item_seeds = _seeds(searched.distinct(), "item", masks, f"CASE {width} {by_width} END")
+    item_seeds = _seeds(searched.distinct(), "item", masks, f"CASE {width} {by_width} END").dropna()
+    crowded = Lookup(aggregate(item_seeds, ["seed"], crowd="count(*)").where(f"crowd > {MAX_SEED_PLACES}"))
+    marked = crowded.join_to(item_seeds, ["seed"], "left", salt_by=["item"])
+
+    # A crowded seed has a single entry, without an item, so a hit only notes its own place.
+    entries = marked.where("crowd IS NULL").selectExpr("seed", "item", "place")
     doc_seeds = _seeds(texts.selectExpr("row", f"{_WORDS} AS words"), "row", masks, f"sequence(0, {len(masks) - 1})")
-    index = Lookup(item_seeds.withColumnRenamed("place", "item_place").dropna())
+    hits = _hits(doc_seeds, entries.union(crowded.rows.selectExpr("seed", "NULL", "0")))
+    hits = materialize(hits.selectExpr("row", "item", "shift", "if(item IS NULL, mask, NULL) AS mask").distinct())
+    alignments, in_crowds = hits.where("item IS NOT NULL").drop("mask"), hits.where("item IS NULL")
+    if in_crowds.isEmpty():
+        return alignments
+
+    extensions = [extension for n_words in widths for extension in rule.extensions(n_words)]
+    item_places = items.join_to(marked.where("crowd IS NOT NULL"), ["item"], salt_by=["place"])
+    item_places = item_places.selectExpr("item", "mask", "place", "0 AS base", "item_words AS stretch")
+    item_windows = _extended(item_places, masks, extensions).where(f"width = least(size(stretch), {rule.window})")
+    stride = 2 * rule.window
+    doc_places = in_crowds.selectExpr("row", "mask", "shift AS place", _base(f"shift - {rule.window}", stride))
+    doc_windows = _extended(_with_stretches(texts, doc_places, stride), masks, extensions)
+    sharp = _hits(doc_windows.select("row", "place", "seed"), item_windows.select("seed", "item", "place").distinct())
+    return materialize(alignments.union(sharp.select("row", "item", "shift")).distinct())
+
+
+def _hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join on `seed`, and give the `shift` between the two places."""
+    index = Lookup(item_seeds.withColumnRenamed("place", "item_place"))
     if not index.is_small:
         doc_seeds = materialize(_screened(doc_seeds, index.rows))
-    hits = index.join_to(doc_seeds, ["seed"], salt_by=["row"])
-    alignments = materialize(hits.selectExpr("row", "item", "place - item_place AS shift").distinct())
-    return _verified(_compared(texts, items, alignments), rule).distinct()
+    return index.join_to(doc_seeds, ["seed"], salt_by=["row"]).withColumn("shift", F.expr("place - item_place"))
+
+
+def _extended(places: DataFrame, masks: tuple[str, ...], extensions: list[Extension]) -> DataFrame:
+    """The longer `seed` and its `width`, for each extension of the seed at `place` that fits in the `stretch`."""
+    listed = ", ".join(
+        f"struct({number} AS extension, {masks.index(mask)} AS of_mask, {width} AS width, {start} AS start, "
+        f"array({', '.join(map(str, offsets))}) AS offsets)"
+        for number, (mask, width, start, offsets) in enumerate(extensions)
+    )
+    windows = places.selectExpr("*", f"inline(array({listed}))")
+    fitting = windows.where("of_mask = mask AND place - base + start BETWEEN 0 AND size(stretch) - width")
+    words = "transform(offsets, i -> get(stretch, place - base + i))"
+    return fitting.selectExpr("*", f"xxhash64(extension, {words}) AS seed")
 
 
 def _compared(texts: DataFrame, items: Lookup, alignments: DataFrame) -> DataFrame:
-    """For each alignment, whether each word of its item `is_equal` to the document's.
+    """For each alignment, whether each word of its item `is_equal` to the document's."""
+    stride = items.rows.selectExpr("max(size(item_words))").first()[0] or 1
+    placed = items.join_to(alignments.selectExpr("*", _base("shift", stride)), ["item"], salt_by=["row", "base"])
+    is_equal = "transform(item_words, (word, i) -> int(word = get(stretch, i + shift - base))) AS is_equal"
+    return _with_stretches(texts, placed, stride).selectExpr("row", "n_words", "item_id", "shift", is_equal)
+
 
-    Only documents with a hit are split into words again. They are cut into overlapping stretches of twice the
-    longest item, and an alignment meets just the one it lies in, so no row grows with a document's hits or length.
+def _base(start: str, stride: int) -> str:
+    """SQL for the `base` of the stretch that holds the `stride` words from `start` on."""
+    return f"int(greatest({start}, 0) div {stride} * {stride}) AS base"
+
+
+def _with_stretches(texts: DataFrame, places: DataFrame, stride: int) -> DataFrame:
+    """Add to each of the `places` the `n_words` of its `row`, and the `stretch` of two strides of them from `base`.
+
+    Only documents with a place are split into words again. They are cut into overlapping stretches, and a place
+    meets just the one it lies in, so no row grows with a document's hits or length.
     """
-    stride = items.rows.selectExpr("max(size(item_words))").first()[0] or 1
-    placed = alignments.selectExpr("*", f"int(greatest(shift, 0) div {stride} * {stride}) AS base")
-    candidates = broadcast_if_small(items.join_to(placed, ["item"], salt_by=["row", "base"]))
-    suspects = texts.join(candidates.select("row"), "row", "left_semi").selectExpr("row", f"{_WORDS} AS words")
+    wanted = broadcast_if_small(places)
+    suspects = texts.join(wanted.select("row"), "row", "left_semi").selectExpr("row", f"{_WORDS} AS words")
     stretch = f"struct(base, size(words) AS n_words, slice(words, base + 1, {2 * stride}) AS stretch)"
     stretches = suspects.selectExpr("row", f"inline(transform(sequence(0, size(words), {stride}), base -> {stretch}))")
-    is_equal = "transform(item_words, (word, i) -> int(word = get(stretch, i + shift - base))) AS is_equal"
-    return stretches.join(candidates, ["row", "base"]).selectExpr("row", "n_words", "item_id", "shift", is_equal)
+    return stretches.join(wanted, ["row", "base"])
 
 
 def _screened(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
@@ -193,4 +265,4 @@ def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...], chosen: str) -> D
         for number, mask in enumerate(masks)
     )
     masked = places.selectExpr("*", f"explode({chosen}) AS mask")
-    return masked.selectExpr(key, "place", f"CASE {hashes} END AS seed")
+    return masked.selectExpr(key, "place", "mask", f"CASE {hashes} END AS seed")
