@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import list_column, offsets_of, place_in_run, row_of_each, run_offsets
 from wakeline.llm.copies import DIGEST, Copies, find_copies
-from wakeline.llm.resources import run_in_steps
+from wakeline.llm.resources import partitions_for, run_in_steps
 from wakeline.llm.shared_keys import KeyCounts, map_with_key_counts
 from wakeline.llm.shingles import Similarity
 from wakeline.llm.voronoi import LINKS, N_PIVOTS, ROUTED, SET_COLUMNS, RegionJoin
@@ -37,6 +37,8 @@ ship_with_tasks(__name__)
 
 TASK_SHINGLES = 1 << 19
 """About the most shingles that one task joins. No result depends on it."""
+MIN_TASK_SHINGLES = 1 << 15
+"""A region with fewer is not worth dealing out to several tasks, however idle the cluster."""
 
 _WEIGHT = "size(shingles) + 32"
 """What a set adds to the load of a task. The constant bounds the number of tiny ones."""
@@ -121,6 +123,7 @@ def _join(docs: DataFrame, shingle_words: int, threshold: float, task_shingles:
             _PROFILES,
         )
     )
+    task_shingles = min(task_shingles, _fair_share(profiles))
     links = _join_regions(_first_regions(profiles), RegionJoin(similarity, every_link), task_shingles)
 
     wordless = Lookup(profiles.where("n_shingles = 0").select("digest", "n_shingles").distinct())
@@ -136,6 +139,12 @@ def _roots(links: DataFrame) -> Lookup:
     return Lookup(component_roots(edges, ["graph"]).selectExpr("node AS doc_id", "root"))
 
 
+def _fair_share(profiles: DataFrame) -> int:
+    """Twice the shingles that a partition would join if all had as many. A larger region would hold up the rest."""
+    total = profiles.where("size(signatures) > 0").selectExpr("sum(n_shingles)").first()[0] or 0
+    return max(2 * total // partitions_for(profiles.sparkSession, 0), MIN_TASK_SHINGLES)
+
+
 def _first_regions(profiles: DataFrame) -> DataFrame:
     """The sets that may have a partner, in regions that no link leaves."""
     candidates = profiles.where("doc_id IS NOT NULL AND size(signatures) > 0")

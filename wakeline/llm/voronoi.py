@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class RegionJoin:
     def join(self, members: pa.Table) -> pa.Table:
         """The links of a region that fits in a task."""
         region = _Region(self, members)
-        region.join(np.arange(members.num_rows), numbers(members["side"]))
+        region.join(np.arange(members.num_rows), numbers(members["side"]), leaf_sets=0)
         return region.links()
 
 
@@ -77,12 +78,15 @@ class _Region:
         first, second, similarity = map(np.concatenate, zip(*self._links))
         return pa.table({"doc_id": first, "other_id": second, "similarity": similarity})
 
-    def join(self, rows: np.ndarray, sides: np.ndarray) -> None:
-        """Join a region: recursively while pivots save work, and then set against set."""
+    def join(self, rows: np.ndarray, sides: np.ndarray, leaf_sets: int = _LEAF_SETS) -> None:
+        """Join a region at pivots, about the square root of its size in number, and so on while that saves work.
+
+        What is left, or has no more than `leaf_sets` pairs for each set, is compared set against set.
+        """
         if not _n_pairs(sides) or not self._every_link and np.ptp(self._components[rows]) == 0:
             return
-        if _n_pairs(sides) > _LEAF_SETS * len(rows):
-            pivots = rows[np.argsort(scramble(self._ids[rows] + len(rows)))[:N_PIVOTS]]
+        if _n_pairs(sides) > leaf_sets * len(rows):
+            pivots = rows[np.argsort(scramble(self._ids[rows] + len(rows)))[: min(isqrt(len(rows)), N_PIVOTS)]]
             members, children, new_sides = self.route(rows, sides, pivots)
             parts = [slice(start, end) for start, end in pairwise(run_offsets(children))]
             if sum(_n_pairs(new_sides[part]) for part in parts) <= 0.75 * _n_pairs(sides):
