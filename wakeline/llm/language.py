@@ -10,7 +10,7 @@ packed into one integer, 21 bits to a character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,8 @@ from wakeline.plans.grouping import aggregate
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.35
+"""With profiles of 400 n-grams, prose scores over 0.4 in a learnt language, and about 0.25 in any other."""
 
 _BLANK = ord(" ")
 _CHARACTER_BITS = 21
@@ -55,11 +57,11 @@ class LanguageProfiles:
         return self.languages[nearest], 1.0 - float(distances[nearest]) / (len(profile) * self.size)
 
 
-def learn_profiles(labelled: DataFrame, size: int = 400) -> LanguageProfiles:
+def learn_profiles(labelled: DataFrame, size: int = 400, max_languages: int = 300) -> LanguageProfiles:
     """Rank the n-grams of all `text` of each `lang`, and keep the first `size`. Ties rank in n-gram order.
 
     Rows with a null in either column are skipped, and repeated rows count each time. Without any labelled
-    letters there are no languages.
+    letters there are no languages. Every task gets the profiles, so more than `max_languages` labels are refused.
     """
     limit_batch_bytes(labelled.sparkSession)
     examples = labelled.selectExpr("string(lang) AS lang", "text").dropna()
@@ -67,8 +69,10 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> LanguageProfiles:
     ranked = aggregate(counts, ["lang", "gram"], n="sum(n)").selectExpr(
         "lang", "gram", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, gram) AS place"
     )
-    leading = ranked.where(f"place <= {size}").toArrow()
+    leading = ranked.where(f"place <= {size}").limit(max_languages * size + 1).toArrow()
     languages, column = np.unique(leading["lang"].to_pylist(), return_inverse=True)
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; clean the labels or raise max_languages")
     grams, row = np.unique(leading["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), -1, np.int32)
     ranks[row, column] = leading["place"].to_numpy() - 1
@@ -87,16 +91,22 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2) -> DataFrame:
-    """The rows, unchanged, whose text resembles a profiled language with at least `min_score`.
+def keep_identified(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
+) -> DataFrame:
+    """The rows, unchanged, whose text is closest to one of the wanted `languages`, with at least `min_score`.
 
-    Texts without letters always go. If there are no profiles to judge by, all others stay.
+    By default all profiled languages are wanted; one without a profile is refused. Texts without letters always
+    go. If there are no profiles to judge by, all others stay.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    wanted = set(profiles.languages if languages is None else languages)
+    if unknown := wanted - set(profiles.languages):
+        raise ValueError(f"there is no profile of {sorted(unknown)}")
     limit_batch_bytes(docs.sparkSession)
     verdict = _closest_language(profiles, F.col("text"))
-    return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    return docs.where(verdict["lang_pred"].isin(sorted(wanted - {UNDETERMINED})) & (verdict["score"] >= min_score))
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
