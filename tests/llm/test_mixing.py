@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import bag, with_clashing_columns
+from tests.llm.corpora import bag, plan_of, with_clashing_columns
 from wakeline.llm import mixing, queries
-from wakeline.llm.mixing import mix_sources, poisson_quantiles, restore_shuffle_keys
+from wakeline.llm.mixing import STORED_ORDER, mix_sources, poisson_quantiles, restore_shuffle_keys, with_stored_order
 
 SOURCED = "doc_id BIGINT, text STRING, source STRING"
 
@@ -106,3 +106,26 @@ def test_the_stored_corpus_keeps_about_its_size(spark, stored_dir):
     mixed = queries.source_mix(spark, stored_dir)
     assert mixed.count() == pytest.approx(given.count(), rel=0.12)
     assert mixed.select(given.columns).subtract(given).isEmpty()
+
+
+def test_the_order_of_a_stored_mix_is_read_from_its_files_without_a_shuffle(spark, output):
+    mixed, reader = mix_sources(corpus(spark)), spark.newSession()
+    mixed.drop("copy", "shuffle_key").write.option("parquet.block.size", 4096).parquet(output)
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    placed = with_stored_order(reader.read.parquet(output))
+    assert "Exchange" not in plan_of(placed) and placed.select("split").distinct().count() > 1
+    assert [row.doc_id for row in placed.orderBy(*STORED_ORDER).collect()] == [row.doc_id for row in mixed.collect()]
+
+
+def test_the_job_equals_a_serial_draw_for_every_document(spark, stored_dir):
+    docs = queries.load(spark, stored_dir, "documents").selectExpr("*", "xxhash64(0, doc_id, text) AS hash").collect()
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc.source] += len(doc.text.encode()) + 1
+    expected = []
+    for doc in docs:
+        rate = sizes.total() / sum(size**0.5 for size in sizes.values()) / sizes[doc.source] ** 0.5
+        masses = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(100))
+        n_copies = sum(below <= doc.hash % 2**64 / 2**64 for below in itertools.accumulate(masses))
+        expected += [(doc.doc_id, copy) for copy in range(n_copies)]
+    assert bag(queries.source_mix(spark, stored_dir).select("doc_id", "copy").collect()) == bag(expected)

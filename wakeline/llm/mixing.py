@@ -30,6 +30,14 @@ MAX_LOCAL_RATE = 16
 MAX_MEETING_COPIES = 4096
 """The most copies of a document that meet in one task to be numbered again. No result depends on it."""
 
+STORED_ORDER = {
+    "path_length": "length(input_file_name())",
+    "path": "input_file_name()",
+    "split": "input_file_block_start()",
+    "row": "monotonically_increasing_id()",
+}
+"""Where a row was read. The length comes first because the numbers in the names of files outgrow their padding."""
+
 _TAIL_DEVIATIONS = 12
 """Further from its mean, a Poisson distribution has less mass than a 53-bit draw can reach."""
 
@@ -83,6 +91,14 @@ def mix_sources(
     return shuffled.select(marked.alias("doc")).select("doc.*")
 
 
+def with_stored_order(mixed: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of a mix as read from its files, and the `STORED_ORDER` that sorts it as it was written.
+
+    This moves no row. For a mix that was rearranged since, use `restore_shuffle_keys`.
+    """
+    return mixed.selectExpr("doc_id", "text", *(f"{value} AS {name}" for name, value in STORED_ORDER.items()))
+
+
 def restore_shuffle_keys(mixed: DataFrame, seed: int = 0) -> DataFrame:
     """The `doc_id`, `text` and `shuffle_key` of each row of a mix that was stored without its keys.
 
