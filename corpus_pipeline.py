@@ -2,11 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and `sf_dir`
 is the folder of input tables. All but the last return the columns of `documents` and drop any others.
-An empty table stays empty through every stage.
+Texts of any length are judged and stored whole, and an empty table stays empty through every stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.llm.decontamination import drop_contaminated
 from wakeline.llm.jaccard_join import drop_near_duplicates
 from wakeline.llm.language import keep_identified, learn_profiles
-from wakeline.llm.mixing import mix_sources, restore_shuffle_keys
+from wakeline.llm.mixing import STORED_ORDER, mix_sources, with_stored_order
 from wakeline.llm.queries import load, store_and_read_back
 from wakeline.llm.resources import run_in_steps
 from wakeline.plans.scratch import release
@@ -22,12 +23,14 @@ from wakeline.plans.scratch import release
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages of the labelled ones, or that have no letters.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop the documents that have no letters, or resemble none of the wanted `languages`: by default, all labels.
 
     Only the text is judged, so a document with a null or wrong `lang` stays as it is.
     """
-    return keep_identified(docs.select(*COLUMNS), learn_profiles(docs))
+    return keep_identified(docs.select(*COLUMNS), learn_profiles(docs), languages=languages)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row as token ids in the shuffled order of the mix, and return its place, length and checksum.
 
-    A null or empty text is stored as just the end id.
+    That order is taken from the mix's files, so the texts are shuffled once. A null or empty text is just the end id.
     """
-    return store_and_read_back(restore_shuffle_keys(docs.select("doc_id", "text")), ["shuffle_key"])
+    return store_and_read_back(with_stored_order(docs), list(STORED_ORDER))
 
 
 STAGES = [
@@ -68,11 +71,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each one's result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, keeping only the `languages` if any are named.
+
+    Each stage's result is written as Parquet and read by the next.
+    """
+    options = {"language_id": {"languages": languages}}
     docs, stored = load(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = run_in_steps(spark, partial(stage, spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = run_in_steps(spark, partial(stage, spark, docs, sf_dir, **options.get(name, {})))
         release(*stored)
         stored = [docs]
     return docs
