@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpora import stored_rows, with_clashing_columns
-from wakeline.llm import queries
+from tests.llm.corpora import plan_of, stored_rows, with_clashing_columns
+from wakeline.llm import graph_search, queries
 from wakeline.llm.graph_search import measure_recall, nearest_neighbours
 from wakeline.llm.nn_descent import NeighbourGraph, build_graph
 
@@ -56,11 +56,25 @@ def random_graph(spark, n_nodes, degree):
     return dict(enumerate(points.tolist())), graph
 
 
-def test_a_beam_that_is_too_narrow_for_the_table_is_widened(spark):
+def test_a_beam_that_is_too_narrow_for_the_table_is_widened(spark, monkeypatch):
+    asked, beams = [], graph_search._Search.beams
+    monkeypatch.setattr(graph_search._Search, "beams", lambda *given: asked.append(given[1].count()) or beams(*given))
     vectors, graph = random_graph(spark, 2000, degree=8)
     found = nearest_neighbours(graph, graph.vectors.where("vec_id % 5 = 0"), 30, 31, shard_nodes=200)
     # A recall of 1 would mean that the search gave up and scanned all nodes.
     assert 0.9 <= recall(found.collect(), brute_force(vectors, range(0, 2000, 5), 30)) < 1
+    assert (asked[0], set(asked[1:-1]), asked[-1]) == (400, {200}, 400)
+
+
+def test_no_hop_scans_the_index_and_empty_shards_do_no_harm(spark, monkeypatch, tmp_path):
+    plans, store = [], graph_search.materialize
+    monkeypatch.setattr(graph_search, "materialize", lambda state: plans.append(plan_of(state)) or store(state))
+    vectors, built = random_graph(spark, 12, degree=11)
+    built.vectors.write.parquet(str(tmp_path / "vectors"))
+    graph = NeighbourGraph(spark.read.parquet(str(tmp_path / "vectors")), built.nodes, 12)
+    found = nearest_neighbours(graph, graph.vectors, 3, shard_nodes=1).collect()
+    assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(vectors, vectors, 3)]
+    assert "ExistingRDD" in plan_of(graph.nodes) and len(plans) > 1 and not any("ExistingRDD" in plan for plan in plans)
 
 
 def test_neighbours_that_no_link_leads_to_are_found_for_queries_outside_the_graph(spark):

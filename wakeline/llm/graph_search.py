@@ -1,16 +1,17 @@
 """Greedy search of a neighbour graph, for many queries at once.
 
 A query keeps a *beam* of the best nodes it has met. At each hop it follows the links of those that are
-new in the beam, and it is done when a hop brings none. The graph stays partitioned: a query sends its
-vector to the shards that hold its candidates, and gets back those that beat the worst of its beam.
+new in the beam, and it is done when a hop brings none. The graph is stored once and stays where it is: a
+query asks the shards of its new nodes for their links, sends its vector to the shards that these lead to, and
+gets back the candidates that beat the worst of its beam.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import flat_lists, list_column, numbers, offsets_of, row_of_each, run_offsets
+from wakeline.llm.graph_shards import Shards, shard_of, stored_shards
 from wakeline.llm.nn_descent import NeighbourGraph
 from wakeline.llm.resources import run_in_steps
 from wakeline.plans.grouping import aggregate
@@ -28,10 +30,14 @@ ship_with_tasks(__name__)
 
 SHARD_NODES = 4096
 
+_Answer = Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch]
 _BEAM = "ARRAY<STRUCT<distance: DOUBLE, node: BIGINT>>"
 """Nodes with their inner product negated, so that ascending order is best first and then by id."""
 _REQUESTS = "shard BIGINT, query_id BIGINT, vector ARRAY<DOUBLE>, limit DOUBLE, candidates ARRAY<BIGINT>"
+_ENTERING = "double('inf') AS limit", "CAST(array() AS ARRAY<BIGINT>) AS candidates"
 _ENTRY_POINTS = 32
+_LANES = 4
+"""Among how many tasks the requests for one shard are dealt, in case it holds a node that most queries pass."""
 _SAMPLE_QUERIES = 200
 _WIDEST_BEAM = 1 << 13
 """A beam is one row, and grows no further than this."""
@@ -52,34 +58,39 @@ def nearest_neighbours(
     `queries` are rows like those of `graph.vectors`, and none finds the row with its own id. The score is
     the exact inner product in double precision, and ties go to the smaller id.
 
-    The beam starts at `beam_width`, and is doubled until the mean recall of a sample of the queries is at least
-    three standard errors above `min_recall`. The `path` is then `graph`. If widening stops helping, as in a graph
-    that falls into many pieces, the last result is returned as `poor_graph`; or with `scan_if_poor`, every query
-    is compared with every node, which is exact but quadratic, and the path is `scan`.
+    The mean recall of a sample of the queries must be three standard errors above `min_recall`. If it is not at
+    `beam_width`, the beam is doubled on that sample alone until it is, and all queries are searched once more.
+    The `path` is then `graph`. If widening stops helping, as in a graph that falls into many pieces, the last
+    result is returned as `poor_graph`; or with `scan_if_poor`, every query is compared with every node, which is
+    exact but quadratic, and the path is `scan`.
     """
-    spark, n_shards = queries.sparkSession, max(graph.n_nodes // shard_nodes, 1)
-    asked = queries.selectExpr("vec_id AS query_id", "vector")
-
-    def found_by(beams: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        return run_in_steps(spark, lambda: _ranked(graph, beams(graph.nodes, asked), k))
-
+    spark, asked = queries.sparkSession, queries.selectExpr("vec_id AS query_id", "vector")
     wanted = _true_neighbours(graph, queries, k, _SAMPLE_QUERIES)
-    width = max(beam_width, k + 1)
-    best_recall = -1.0
-    while True:
-        found = found_by(_Search(width, n_shards).beams)
-        recalls = _recalls(wanted, found)
-        if max(recalls.mean() - 3 * recalls.std() / np.sqrt(len(recalls)), 0) >= min_recall:
-            return found.withColumn("path", F.lit("graph"))
-        if recalls.mean() <= best_recall or width >= graph.n_nodes or 2 * width > _WIDEST_BEAM:
-            break
-        release(found)
-        width, best_recall = 2 * width, recalls.mean()
-    if not scan_if_poor:
-        return found.withColumn("path", F.lit("poor_graph"))
-    release(found)
-    scan = _Search(k + 1, n_shards, n_entries=graph.n_nodes)
-    return found_by(scan.enter_everywhere).withColumn("path", F.lit("scan"))
+    sample = asked.where(F.col("query_id").isin(list(wanted)))
+
+    def found_by(beams: Callable[[DataFrame], DataFrame], askers: DataFrame) -> DataFrame:
+        return run_in_steps(spark, lambda: _ranked(graph, beams(askers), k))
+
+    def is_enough(recalls: np.ndarray) -> bool:
+        return max(recalls.mean() - 3 * recalls.std() / np.sqrt(len(recalls)), 0) >= min_recall
+
+    with stored_shards(graph.nodes, max(graph.n_nodes // shard_nodes, 1)) as shards:
+        width = first_width = max(beam_width, k + 1)
+        found = found_by(_Search(shards, width).beams, asked)
+        recalls, before = _recalls(wanted, found), -1.0
+        while not is_enough(recalls) and recalls.mean() > before and width <= min(graph.n_nodes - 1, _WIDEST_BEAM // 2):
+            release(found)
+            width, before = 2 * width, recalls.mean()
+            found = found_by(_Search(shards, width).beams, sample)
+            recalls = _recalls(wanted, found)
+        if scan_if_poor and not is_enough(recalls):
+            release(found)
+            scan = _Search(shards, k + 1, n_entries=graph.n_nodes)
+            return found_by(scan.enter_everywhere, asked).withColumn("path", F.lit("scan"))
+        if width > first_width:
+            release(found)
+            found = found_by(_Search(shards, width).beams, asked)
+        return found.withColumn("path", F.lit("graph" if is_enough(recalls) else "poor_graph"))
 
 
 def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int = 20, n_queries: int = _SAMPLE_QUERIES) -> float:
@@ -156,36 +167,44 @@ def _first_ranks(found: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
+    shards: Shards
     width: int
-    n_shards: int
     n_entries: int = _ENTRY_POINTS
 
-    def beams(self, nodes: DataFrame, queries: DataFrame) -> DataFrame:
+    def beams(self, queries: DataFrame) -> DataFrame:
         """The final `beam` of each query."""
         active = queries.selectExpr("*", f"CAST(array() AS {_BEAM}) AS beam")
         # Each query enters at nodes of a shard of its own, so that no part of the graph is asked by all.
-        requests = queries.selectExpr("*", f"{self._shard_of('query_id')} AS shard", "double('inf') AS limit")
+        requests = queries.selectExpr("*", f"{self._shard_of('query_id')} AS shard", *_ENTERING)
         finished = []
         while True:
-            state = materialize(self._advance(active, self._ask(nodes, requests)))
+            state = materialize(self._advance(active, self._ask(requests)))
             finished.append(state.where("size(fresh) = 0").select("query_id", "beam"))
             active = state.where("size(fresh) > 0")
             if active.isEmpty():
                 return reduce(DataFrame.union, finished)
-            requests = self._follow_links(nodes, active)
+            requests = self._follow_links(active)
 
-    def enter_everywhere(self, nodes: DataFrame, queries: DataFrame) -> DataFrame:
+    def enter_everywhere(self, queries: DataFrame) -> DataFrame:
         """The `beam` of each query among the entry points of all shards, without following a link."""
         active = queries.selectExpr("*", f"CAST(array() AS {_BEAM}) AS beam")
-        shards = f"explode(sequence(0L, {self.n_shards - 1}L)) AS shard"
-        return self._advance(active, self._ask(nodes, queries.selectExpr("*", shards, "double('inf') AS limit")))
+        shards = f"explode(sequence(0L, {self.shards.count - 1}L)) AS shard"
+        return self._advance(active, self._ask(queries.selectExpr("*", shards, *_ENTERING)))
 
     def _shard_of(self, column: str) -> str:
-        return f"pmod(xxhash64({column}), {self.n_shards})"
+        return shard_of(column, self.shards.count)
+
+    def _at_shards(self, requests: DataFrame, column: str, answer: _Answer, schema: str) -> DataFrame:
+        """`answer` the requests from that `column` of their `shard`. Several tasks share the requests of each one."""
+        shards, lane = self.shards, F.expr(f"pmod(hash(query_id), {_LANES})")
+        in_order = requests.repartition("shard", lane).sortWithinPartitions("shard")
+        return in_order.mapInArrow(lambda batches: starmap(answer, shards.meet(batches, column)), schema)
 
-    def _follow_links(self, nodes: DataFrame, active: DataFrame) -> DataFrame:
+    def _follow_links(self, active: DataFrame) -> DataFrame:
         """One request for each query and each shard that its fresh nodes link into."""
-        steps = active.selectExpr("query_id", "explode(fresh) AS node").join(nodes.select("node", "links"), "node")
+        fresh = active.selectExpr("query_id", "explode(fresh) AS node")
+        placed = fresh.selectExpr("*", f"{self._shard_of('node')} AS shard")
+        steps = self._at_shards(placed, "links", _links, "query_id BIGINT, links ARRAY<BIGINT>")
         reached = aggregate(steps.repartition("query_id"), ["query_id"], reached="flatten(collect_list(links))")
         wanted = active.join(reached, "query_id").selectExpr(
             "query_id",
@@ -196,16 +215,9 @@ class _Search:
         sharded = wanted.selectExpr("*", f"transform(candidates, node -> {self._shard_of('node')}) AS shards")
         return sharded.mapInArrow(_by_shard, _REQUESTS)
 
-    def _ask(self, nodes: DataFrame, requests: DataFrame) -> DataFrame:
-        """Stream each shard's requests past its vectors, which sort first as they have no `query_id`."""
-        held = nodes.selectExpr(
-            f"{self._shard_of('node')} AS shard", "node", "vector", "CAST(NULL AS ARRAY<BIGINT>) AS candidates"
-        )
-        both, width, n_entries = held.unionByName(requests, allowMissingColumns=True), self.width, self.n_entries
-        in_order = both.repartition("shard").sortWithinPartitions("shard", "query_id", "node")
-        return in_order.mapInArrow(
-            lambda batches: _answer(batches, width, n_entries), f"query_id BIGINT, found {_BEAM}"
-        )
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        score = partial(_score, width=self.width, n_entries=self.n_entries)
+        return self._at_shards(requests, "vector", score, f"query_id BIGINT, found {_BEAM}")
 
     def _advance(self, active: DataFrame, answers: DataFrame) -> DataFrame:
         found = aggregate(answers.repartition("query_id"), ["query_id"], found="flatten(collect_list(found))")
@@ -218,17 +230,9 @@ class _Search:
         return merged.selectExpr("query_id", "vector", "beam", "array_except(beam.node, known) AS fresh")
 
 
-def _answer(batches: Iterator[pa.RecordBatch], width: int, n_entries: int) -> Iterator[pa.RecordBatch]:
-    shard, held = None, []
-    for batch in batches:
-        shards, is_request = numbers(batch["shard"]), numbers(batch["query_id"].is_valid())
-        for start, end in pairwise(run_offsets(shards, is_request)):
-            if shards[start] != shard:
-                shard, held = shards[start], []
-            if not is_request[start]:
-                held.append(batch[start:end])
-            elif held:
-                yield _score(pa.Table.from_batches(held), batch[start:end], width, n_entries)
+def _links(held: pa.Table, steps: pa.RecordBatch) -> pa.RecordBatch:
+    rows = np.searchsorted(numbers(held["node"]), numbers(steps["node"]))
+    return pa.record_batch({"query_id": steps["query_id"], "links": held["links"].chunk(0).take(rows)})
 
 
 def _score(held: pa.Table, requests: pa.RecordBatch, width: int, n_entries: int) -> pa.RecordBatch:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.scratch import materialize_outcome
+from wakeline.sources import files
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,6 +29,13 @@ def partitions_for(spark: SparkSession, total_bytes: float) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total_bytes // PARTITION_BYTES) + 1)
 
 
+def uri_for_tasks(spark: SparkSession, path: str) -> str:
+    """`path` as Spark resolves it, in the spelling that PyArrow knows."""
+    file_system, location = files.locate(spark, path)
+    uri = urlsplit(file_system.makeQualified(location).toUri().toASCIIString())
+    return uri._replace(scheme={"s3a": "s3"}.get(uri.scheme, uri.scheme)).geturl()
+
+
 def run_in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a job that writes a table at each step, and free what the steps leave behind."""
     limit_batch_bytes(spark)

@@ -17,7 +17,6 @@ import struct
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import chain
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.workers import ship_with_tasks
 from wakeline.llm.arrays import binary_column, offsets_of, text_slices
 from wakeline.llm.dac import Codes, encode
-from wakeline.llm.resources import limit_batch_bytes, shuffles_freed
+from wakeline.llm.resources import limit_batch_bytes, shuffles_freed, uri_for_tasks
 from wakeline.llm.tokenizing import ID_TYPE, Encoder
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.lookup import Lookup
@@ -72,7 +71,7 @@ def write_token_store(
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", *(key.alias(name) for name, key in keys.items()))
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
 
-    shared, folder = encoder.broadcast(spark.sparkContext), _uri(spark, path)
+    shared, folder = encoder.broadcast(spark.sparkContext), uri_for_tasks(spark, path)
     written = in_order.mapInArrow(
         lambda batches: _write_file(_pages(batches, shared.value, end_id, page_tokens), folder), _PAGES
     )
@@ -94,7 +93,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Decode a store: each `doc_id` with its `start`, `n_tokens` and `token_ids` as little-endian unsigned 32 bits."""
-    folder = _uri(spark, path)
+    folder = uri_for_tasks(spark, path)
     pages = read_manifest(spark, path).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     return pages.mapInArrow(
         lambda batches: (_decode_page(folder, page) for batch in batches for page in batch.to_pylist()),
@@ -104,7 +103,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     """The `token_id` at each distinct `position` that lies in the store, read without decoding anything else."""
-    folder = _uri(positions.sparkSession, path)
+    folder = uri_for_tasks(positions.sparkSession, path)
     zones = f"explode(sequence(start div {_ZONE_TOKENS}, (start + n_tokens - 1) div {_ZONE_TOKENS})) AS zone"
     pages = Lookup(read_manifest(positions.sparkSession, path).selectExpr("*", zones))
     wanted = positions.selectExpr("bigint(position) AS position", f"position div {_ZONE_TOKENS} AS zone").distinct()
@@ -183,10 +182,3 @@ def _pick_tokens(folder: str, wanted: pa.Table) -> pa.Table:
         codes = _codes_of(file, page["offset"])
         ids = [codes[position - page["start"]] for position in wanted["position"].to_pylist()]
     return pa.table({"position": wanted["position"], "token_id": ids})
-
-
-def _uri(spark: SparkSession, path: str) -> str:
-    """`path` as Spark resolves it, in the spelling that PyArrow knows."""
-    file_system, location = files.locate(spark, path)
-    uri = urlsplit(file_system.makeQualified(location).toUri().toASCIIString())
-    return uri._replace(scheme={"s3a": "s3"}.get(uri.scheme, uri.scheme)).geturl()
