@@ -90,6 +90,23 @@ def test_visible_text(spark):
     assert [line for line in text.split("\n") if line] == ["1 < 2 &lt;", "x", "©"]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("caf&eacute; it&#8217;s &#x1F600;&#X41;&nbsp;&#39;", "café it’s 😀A '"),
+        ("lt; &unknown; &; &#; R&D &amp;amp; &", "lt; &unknown; &; &#; R&D &amp; &"),
+        ("&#0;&#xD800;&#999999999;", "\N{REPLACEMENT CHARACTER}" * 3),
+        ("""<a title="1 > 0" alt = '>'>one</a><p data-x="->">two""", "one\ntwo"),
+        ("""<a title="unclosed>one</a> <b class=it's>"two"</b>""", 'one "two"'),
+        ("<a " + 'x="y" ' * 50_000 + ">long", "long"),
+        (None, None),
+    ],
+    ids=["references", "no references", "no characters", "quoted brackets", "stray quotes", "long tag", "null"],
+)
+def test_references_and_attributes(spark, html, text):
+    assert spark.createDataFrame([(html,)], "html STRING").select(visible_text(F.col("html"))).first()[0] == text
+
+
 def test_rotating_adverts_go_and_a_story_that_is_printed_twice_stays(spark, tmp_path):
     # These pages are made up for the test.
     rows = [(n, f"https://example.org/{n}", f"<div>advert {n % 60}</div><p>story {n // 2}</p>") for n in range(300)]

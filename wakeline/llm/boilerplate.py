@@ -6,6 +6,8 @@ content on another. Everything here is a Spark expression.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,15 @@ _BLOCK_TAGS = (
     "address article aside blockquote body br dd div dl dt figcaption figure footer form h[1-6] head header hr li "
     "main nav ol option p pre section table td th title tr ul"
 ).split()
-# Common HTML character references, without their `&` and `;`.
-_ENTITIES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "#39": "'",
-    "#x27": "'",
-    "nbsp": " ",
-    "copy": "©",
-    "middot": "·",
-}
+# The code points of the named character references of XHTML.
+_ENTITIES = name2codepoint | {"apos": ord("'")}
+_REFERENCE = r"^(#[0-9]{1,9}|#[xX][0-9A-Fa-f]{1,8}|[A-Za-z][A-Za-z0-9]{1,7});"
+# A quoted value may hold `>`. Nothing reaches past a `<`, so an unclosed quote costs only its own tag.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+')?)*+"""
+_TAG_END = rf"(?:{_ATTRIBUTES}|[^<>]*+)>"
 _HIDDEN = r"(?:script\b.*?(?:</script\s*>|\z)|style\b.*?(?:</style\s*>|\z)|!--.*?(?:-->|\z))"
-_LINE_BREAK = rf"(?is)<(?:{_HIDDEN}|/?(?:{'|'.join(_BLOCK_TAGS)})(?:[\s/][^<>]*)?>)"
-_OTHER_TAG = r"<[A-Za-z/!?][^<>]*>"
+_LINE_BREAK = rf"(?is)<(?:{_HIDDEN}|/?(?:{'|'.join(_BLOCK_TAGS)})(?:>|[\s/]{_TAG_END}))"
+_OTHER_TAG = rf"<[A-Za-z/!?]{_TAG_END}"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
 # Trimming the right end walks the whole line, so it is done only where there is something to trim.
 _TRIMMED = r"""if(endswith(line, ' ') OR endswith(line, '\t') OR endswith(line, '\r'),
@@ -46,17 +41,39 @@ def host_of(url: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """The text of a page with a line for each block, and without tags, scripts, styles and comments."""
+    """The text of a page with a line for each block, and without tags, scripts, styles and comments.
+
+    Character references are decoded, once. One with an unknown name stays as it is.
+    """
     text = F.regexp_replace(F.regexp_replace(html, _LINE_BREAK, "\n"), _OTHER_TAG, "")
 
+    def with_code(piece: Column, place: Column) -> Column:
+        code = F.transform(F.array(F.regexp_extract(piece, _REFERENCE, 1)), _code_point)[0]
+        return F.struct(piece.alias("text"), F.when(place > 0, code).alias("code"))
+
     def decoded(piece: Column, place: Column) -> Column:
-        choices = F.when(place == 0, piece)
-        for name, character in _ENTITIES.items():
-            rest = F.substr(piece, F.lit(len(name) + 2))
-            choices = choices.when(piece.startswith(f"{name};"), F.concat(F.lit(character), rest))
-        return choices.otherwise(F.concat(F.lit("&"), piece))
+        rest = F.substr(piece.text, F.instr(piece.text, ";") + 1)
+        unchanged = F.when(place == 0, piece.text).when(piece.code.isNull(), F.concat(F.lit("&"), piece.text))
+        return unchanged.otherwise(F.concat(_character(piece.code), rest))
+
+    return F.array_join(F.transform(F.transform(F.split(text, "&"), with_code), decoded), "")
+
+
+def _code_point(reference: Column) -> Column:
+    """What a character reference, given without its `&` and `;`, stands for; null if that is not known."""
+    named = F.expr(f"map({', '.join(f'{name!r}, {code}L' for name, code in _ENTITIES.items())})")
+    return (
+        F.when(F.lower(reference).startswith("#x"), F.conv(F.substr(reference, F.lit(3)), 16, 10).cast("bigint"))
+        .when(reference.startswith("#"), F.substr(reference, F.lit(2)).cast("bigint"))
+        .otherwise(F.try_element_at(named, reference))
+    )
+
 
-    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
+def _character(code: Column) -> Column:
+    """The character of a code point: a blank for a no-break space, and U+FFFD where Unicode has none."""
+    is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    spelled = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(code == _ENTITIES["nbsp"], " ").when(is_valid, spelled).otherwise("\N{REPLACEMENT CHARACTER}")
 
 
 def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
