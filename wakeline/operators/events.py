@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import RUN
-from wakeline.plans.scratch import broadcast_if_small
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.timeline import Scan, Timeline, preceding
 
 BEGIN = "begin"
@@ -50,13 +50,8 @@ def validation_failure() -> Column:
 
 def live_events(events: DataFrame) -> DataFrame:
     """The events a connector acts on: no keep-alives or logical messages, and nothing after a run's first stop."""
-    stops = events.where(kind_is(STOPPED)).groupBy(*RUN).agg(F.min("seq").alias("stop_seq"))
-    return (
-        events.where(kind_is(*ACTED_ON))
-        .join(broadcast_if_small(stops), list(RUN), "left")
-        .where(IS_LIVE)
-        .drop("stop_seq")
-    )
+    stops = Lookup(events.where(kind_is(STOPPED)).groupBy(*RUN).agg(F.min("seq").alias("stop_seq")))
+    return stops.join_to(events.where(kind_is(*ACTED_ON)), RUN, "left", salt_by=["seq"]).where(IS_LIVE).drop("stop_seq")
 
 
 def run_timeline(events: DataFrame) -> Timeline:

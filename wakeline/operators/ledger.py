@@ -19,6 +19,7 @@ from wakeline.functions.lsn import lsn_text
 from wakeline.operators.envelopes import decode_capture
 from wakeline.operators.events import CHUNK, COMMIT, IS_LIVE, STOPPED
 from wakeline.operators.gate import DEAD_LETTER, PUBLISHED, STALLED, WITHHELD, apply_gate
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.scratch import broadcast_if_small, materialize
 
 IS_SOUND = f"({IS_LIVE} AND (bad IS NULL OR seq < bad.seq))"
@@ -67,10 +68,11 @@ class Ledger:
             oversize = "CAST(NULL AS STRUCT<payload_bytes BIGINT, limit_bytes BIGINT>)"
         stored = materialize(decoded.withColumn("oversize", F.expr(oversize)).select(*_ALWAYS_KEPT, *keep))
 
-        self.ends = broadcast_if_small(_run_ends(stored))
+        ends = Lookup(_run_ends(stored))
+        self.ends = F.broadcast(ends.rows) if ends.is_small else ends.rows
         """Per run that ended: `stop_seq`, its first live `bad` chunk and its first sound `stall`."""
 
-        self.rows = stored.join(self.ends, list(RUN), "left").selectExpr(
+        self.rows = ends.join_to(stored, RUN, "left", salt_by=["seq"]).selectExpr(
             "*",
             f"{IS_LIVE} AS live",
             f"{IS_SOUND} AS sound",
