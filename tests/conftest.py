@@ -1,7 +1,6 @@
 """Sessions and input folders shared by all tests."""
 
 import os
-import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -13,12 +12,6 @@ from wakeline.plans.skew import LONG_GROUP_ROWS_SETTING
 from wakeline.session import build_session
 from wakeline.sinks.buckets import BUCKET_BYTES_SETTING
 
-# Thousands of small jobs generate much code and garbage. Without its native library, Hadoop also starts a process
-# for every file that it creates.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=600m"
-if sys.platform == "linux":
-    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

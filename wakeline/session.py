@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,25 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Many small jobs generate much code and garbage. Without its native library, Hadoop also starts a process for every
+# local file that it creates.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=600m"
+if sys.platform == "linux":
+    _LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
+
+_ON_ONE_MACHINE = {
+    "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+    # From 32 paths on Spark lists them in a job with a task for each, which only pays with other machines to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` is used.
 
     The library works in any session; no result depends on the settings made here.
     """
-    builder = SparkSession.builder.appName("wakeline").config(map={**_DEFAULTS, **(settings or {})})
+    is_local = master is not None and master.partition("[")[0] == "local"
+    chosen = {**_DEFAULTS, **(_ON_ONE_MACHINE if is_local else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("wakeline").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
