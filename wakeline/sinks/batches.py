@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,31 @@ class BatchLog:
         return f"{self._path}/batch_id={batch_id}"
 
 
+class OwnPaths:
+    """What one writer has stored. Each path is removed once none of its last `KEPT_VERSIONS` batches needs it.
+
+    That leaves readers time to finish, and keeps all that a repeated batch starts from.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._recent: list[int] = []
+        self._last_needed: dict[str, int] = {}
+
+    def add(self, batch_id: int, paths: Iterable[str]) -> None:
+        """Note some `paths` that a batch has just written."""
+        self._last_needed |= dict.fromkeys(paths, batch_id)
+
+    def sweep(self, batch_id: int, needed: Iterable[str] = ()) -> None:
+        """End a batch that still has the `needed` paths in use, beside those it wrote. Others' paths are ignored."""
+        self._recent = sorted({*self._recent, batch_id})[-KEPT_VERSIONS:]
+        for path in self._last_needed.keys() & needed:
+            self._last_needed[path] = max(self._last_needed[path], batch_id)
+        for path in [path for path, last in self._last_needed.items() if last < self._recent[0]]:
+            files.remove(self._spark, path)
+            del self._last_needed[path]
+
+
 class StateTable(BatchLog):
     """A table of which each batch writes a whole new version.
 
@@ -92,14 +117,12 @@ class StateTable(BatchLog):
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, schema)
-        self._written: set[int] = set()
+        self._own = OwnPaths(spark)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         super().write(rows, batch_id)
-        self._written.add(batch_id)
-        for superseded in sorted(self._written)[:-KEPT_VERSIONS]:
-            files.remove(self._spark, self.folder(superseded))
-            self._written.remove(superseded)
+        self._own.add(batch_id, [self.folder(batch_id)])
+        self._own.sweep(batch_id)
 
     def latest(self, before: float = math.inf) -> DataFrame:
         """The last version before a given batch; no rows if there is none."""
@@ -132,6 +155,10 @@ class KeyedTable:
     `sorted_by` names a source and a position among the key columns. Parts are sorted by them, and a read
     that is `matching` both skips what lies outside their ranges. That suits keys that rise with time. For
     lookups by any other kind of key, use a `BucketedTable`.
+
+    With `keep_history`, the table can be read as of any batch, and its `deltas` are a log of all its changes. Without,
+    an instance removes what it wrote itself and its last `KEPT_VERSIONS` batches no longer need. The files then
+    follow the size of the table, not its age.
     """
 
     def __init__(
@@ -142,9 +169,11 @@ class KeyedTable:
         key: Sequence[str],
         sorted_by: tuple[str, str] | None = None,
         max_parts: int = MAX_PARTS,
+        keep_history: bool = True,
     ) -> None:
         self._spark, self._path, self.schema, self.key = spark, path, schema, list(key)
         self._sorted_by, self._max_parts = sorted_by, max_parts
+        self.keeps_history, self._own = keep_history, OwnPaths(spark)
         self.deltas = BatchLog(spark, f"{path}/deltas", f"{schema}, _removed BOOLEAN")
         self._merged = BatchLog(spark, f"{path}/merged", f"{schema}, _removed BOOLEAN")
         self._columns = self.deltas.columns[:-1]
@@ -160,7 +189,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: str = "false") -> None:
         """Set each key, given at most once, to its row; or delete it where the SQL condition `remove_if` holds."""
         parts = self._parts(batch_id)
-        earlier = self._compacted(parts) if len(parts) >= self._max_parts else parts
+        earlier = self._compacted(parts, batch_id) if len(parts) >= self._max_parts else parts
         self._write(earlier, rows.withColumn("_removed", F.expr(remove_if)), batch_id)
 
     def read(
@@ -177,6 +206,19 @@ class KeyedTable:
         claim(self._spark, f"{self._path}/parts")
         files.write_text(self._spark, self._note(batch_id), json.dumps([*earlier, _Part(batch_id, is_merged=False)]))
         self.deltas.write(rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows, batch_id)
+        self._remove_when_superseded(batch_id, self.deltas.folder(batch_id), self._note(batch_id))
+        self._own.sweep(batch_id, self._paths(earlier))
+
+    def _remove_when_superseded(self, batch_id: int, *written: str) -> None:
+        if not self.keeps_history:
+            self._own.add(batch_id, written)
+
+    def _paths(self, parts: Iterable[_Part]) -> Iterator[str]:
+        """All that must stay for as long as some `parts` are in use."""
+        for part in parts:
+            yield self._folder(part)
+            if not part.is_merged:
+                yield self._note(part.batch_id)
 
     def _note(self, batch_id: int) -> str:
         return f"{self._path}/parts/{batch_id}.json"
@@ -189,7 +231,7 @@ class KeyedTable:
     def _folder(self, part: _Part) -> str:
         return (self._merged if part.is_merged else self.deltas).folder(part.batch_id)
 
-    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+    def _compacted(self, parts: list[_Part], batch_id: int) -> list[_Part]:
         sizes, first = [files.stored_bytes(self._spark, self._folder(part)) for part in parts], len(parts) - 2
         while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
@@ -200,6 +242,7 @@ class KeyedTable:
             rows = rows.repartitionByRange(*self._sorted_by, F.xxhash64(*self.key))
             rows = rows.sortWithinPartitions(*self._sorted_by)
         self._merged.write(rows, parts[-1].batch_id)
+        self._remove_when_superseded(batch_id, self._merged.folder(parts[-1].batch_id))
         return [*parts[:first], _Part(parts[-1].batch_id, is_merged=True)]
 
     def _last_words(self, parts: list[_Part], columns: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
@@ -237,7 +280,7 @@ class SeenSet:
         self._digest = f"unhex(sha2(to_json(struct({', '.join(identity)})), 256)) AS digest"
         self._entry = ("source_id", f"{position} AS position", self._digest)
         schema, key = "source_id STRING, position BIGINT, digest BINARY", ["source_id", "position", "digest"]
-        self._table = KeyedTable(spark, path, schema, key, sorted_by=("source_id", "position"))
+        self._table = KeyedTable(spark, path, schema, key, sorted_by=("source_id", "position"), keep_history=False)
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Those of the stored `rows` that no batch before this one has added."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -73,7 +73,11 @@ class _BucketFiles(BatchLog):
         if not parts:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*(f"{self.folder(part.batch_id)}/_bucket={part.bucket}" for part in parts))
+        return reader.parquet(*map(self.part_folder, parts))
+
+    def part_folder(self, part: _Part) -> str:
+        """Where a part is stored."""
+        return f"{self.folder(part.batch_id)}/_bucket={part.bucket}"
 
 
 class BucketedTable(KeyedTable):
@@ -91,8 +95,9 @@ class BucketedTable(KeyedTable):
         key: Sequence[str],
         by: Sequence[str] | None = None,
         max_parts: int = MAX_PARTS,
+        keep_history: bool = True,
     ) -> None:
-        super().__init__(spark, path, schema, key, max_parts=max_parts)
+        super().__init__(spark, path, schema, key, max_parts=max_parts, keep_history=keep_history)
         self._by = list(by or key)
         placed = f"{schema}, _removed BOOLEAN, _written_in BIGINT, _merged_in BIGINT, _spot BIGINT"
         self._buckets = _BucketFiles(spark, f"{path}/buckets", placed, ["_spot", *key])
@@ -108,10 +113,21 @@ class BucketedTable(KeyedTable):
         claim(self._spark, f"{self._path}/parts")
         files.write_text(self._spark, self._note(batch_id), json.dumps([compacted_in, loose]))
         self.deltas.write(rows, batch_id)
+        self._remove_when_superseded(batch_id, self.deltas.folder(batch_id), self._note(batch_id))
 
         loose.append(self._loose_part(batch_id))
         if len(loose) >= self._max_parts or _size(loose) > loose_bytes(self._spark):
             self._compact([*earlier, loose[-1]], batch_id)
+        with_directory = [] if compacted_in is None else [self.deltas.folder(compacted_in)]
+        self._own.sweep(batch_id, [*with_directory, *self._paths(earlier)])
+
+    def _paths(self, parts: Iterable[_Part]) -> Iterator[str]:
+        for part in parts:
+            if part.is_merged:
+                for stored in (self._buckets, self._filters):
+                    yield from (stored.part_folder(part), stored.folder(part.batch_id))
+            else:
+                yield from (self.deltas.folder(part.batch_id), self._note(part.batch_id))
 
     def _parts(self, before: float) -> list[_Part]:
         last = self.last_batch_id(before)
@@ -183,8 +199,9 @@ class BucketedTable(KeyedTable):
         new_bucket = f"shiftright(_spot, int({bloom.HASH_BITS} - _depth)) AS _bucket"
         self._buckets.write(placed.selectExpr("*", new_bucket, f"{batch_id}L AS _merged_in"), batch_id)
 
-        listing = json.dumps([*left, *self._filtered_parts(batch_id)])
-        files.write_text(self._spark, f"{self._directory(batch_id)}.staged", listing)
+        written = self._filtered_parts(batch_id)
+        self._remove_when_superseded(batch_id, self._buckets.folder(batch_id), *self._paths(written))
+        files.write_text(self._spark, f"{self._directory(batch_id)}.staged", json.dumps([*left, *written]))
         files.move_into(self._spark, f"{self._directory(batch_id)}.staged", self._directory(batch_id))
 
     def _filtered_parts(self, batch_id: int) -> list[_Part]:
@@ -215,8 +232,11 @@ class SecondaryIndex:
     """
 
     def __init__(self, spark: SparkSession, table: KeyedTable, path: str, columns: Sequence[str]) -> None:
+        if not table.keeps_history:
+            raise ValueError("an index catches up from the history of its table, which this one does not keep")
         self._spark, self._table, self._columns = spark, table, list(columns)
-        self._copy = BucketedTable(spark, path, table.schema, list(dict.fromkeys([*columns, *table.key])), by=columns)
+        key = list(dict.fromkeys([*columns, *table.key]))
+        self._copy = BucketedTable(spark, path, table.schema, key, by=columns, keep_history=False)
 
     def rows_with(self, values: DataFrame, before: int) -> DataFrame:
         """The rows that had any of these `values` before a batch. No earlier batch may be written again."""

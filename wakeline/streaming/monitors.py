@@ -47,7 +47,7 @@ class ClaimArrivalStream(StreamJob):
         waiter = f"{event}, at_us BIGINT, is_object BOOLEAN, found_us BIGINT"
         verdict = f"{event}, stored_at TIMESTAMP, status STRING"
         self.waiting = StateTable(spark, f"{output}/waiting", waiter)
-        self.verdicts = KeyedTable(spark, f"{output}/verdicts", verdict, MESSAGE)
+        self.verdicts = KeyedTable(spark, f"{output}/verdicts", verdict, MESSAGE, keep_history=False)
 
     def combine(self, messages: DataFrame, objects: DataFrame) -> DataFrame:
         """Make the job's one input stream from the broker feed and the object listing."""
@@ -102,7 +102,7 @@ class SlotAlertStream(StreamJob):
         self._thresholds = (alert_above, clear_at)
         self._clocks = StateTable(spark, f"{output}/clocks", "source_id STRING, seen_until TIMESTAMP")
         schema = "source_id STRING, opened_at TIMESTAMP, cleared_at TIMESTAMP, samples BIGINT, peak_lag_bytes BIGINT"
-        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["source_id", "opened_at"])
+        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["source_id", "opened_at"], keep_history=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clocks = self._clocks.latest(batch_id)

@@ -48,9 +48,8 @@ class ReplicaStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self._effects = EffectLog(spark, f"{output}/effects", "row_json STRING")
-        self.replica = BucketedTable(
-            spark, f"{output}/replica", f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT", ROW
-        )
+        schema = f"{ROW_SCHEMA}, row_json STRING, lsn BIGINT, stream_seq BIGINT"
+        self.replica = BucketedTable(spark, f"{output}/replica", schema, ROW, keep_history=False)
         self.quarantine = BatchLog(spark, f"{output}/quarantine", BROKER_MESSAGES.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +107,7 @@ class HistoryStream(OrderedFeedStream):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = f"{ROW_SCHEMA}, from_seq BIGINT, row_json STRING"
-        self.current = BucketedTable(spark, f"{output}/current", schema, ROW)
+        self.current = BucketedTable(spark, f"{output}/current", schema, ROW, keep_history=False)
         self.closed = BatchLog(spark, f"{output}/closed", f"{schema}, to_seq BIGINT")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:
@@ -148,7 +147,9 @@ class JoinedPaymentsStream(OrderedFeedStream):
         super().__init__(spark, output)
         account = "account_id STRING, account_seq BIGINT, account_json STRING"
         joined = f"source_id STRING, payment_id STRING, payment_seq BIGINT, payment_json STRING, {account}"
-        self._accounts = BucketedTable(spark, f"{output}/accounts", f"source_id STRING, {account}", self._ACCOUNT)
+        self._accounts = BucketedTable(
+            spark, f"{output}/accounts", f"source_id STRING, {account}", self._ACCOUNT, keep_history=False
+        )
         self.joined = BucketedTable(spark, f"{output}/joined", joined, self._PAYMENT)
         self.by_account = SecondaryIndex(spark, self.joined, f"{output}/joined/by_account", self._ACCOUNT)
 
@@ -192,7 +193,7 @@ class PaymentTotalsStream(OrderedFeedStream):
         super().__init__(spark, output)
         group = "source_id STRING, currency STRING, status STRING"
         payment = f"{group}, key STRING, amount DECIMAL(28,2)"
-        self._payments = BucketedTable(spark, f"{output}/payments", payment, self._PAYMENT)
+        self._payments = BucketedTable(spark, f"{output}/payments", payment, self._PAYMENT, keep_history=False)
         self.totals = StateTable(spark, f"{output}/totals", f"{group}, payments BIGINT, total_amount DECIMAL(28,2)")
 
     def changes_in(self, messages: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ class RateStream(StreamJob):
             "source_id STRING, subject STRING, window_start TIMESTAMP, messages BIGINT, inserts BIGINT, "
             "updates BIGINT, deletes BIGINT, payload_bytes BIGINT"
         )
-        self.rates = KeyedTable(spark, f"{output}/rates", schema, ["source_id", "subject", "window_start"])
+        key = ["source_id", "subject", "window_start"]
+        self.rates = KeyedTable(spark, f"{output}/rates", schema, key, keep_history=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = parse_payloads(stream).selectExpr(
