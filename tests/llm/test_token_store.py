@@ -133,3 +133,16 @@ def test_the_stored_corpus(spark, stored_dir):
         (*row[:3], zlib.crc32(row[3])) for row in plain_layout(stored_rows(stored_dir, "documents", "doc_id", "text"))
     ]
     assert sorted(map(tuple, queries.token_files(spark, stored_dir).collect())) == expected
+
+
+def test_new_words_reach_the_tokenizer_in_few_texts_and_a_crowded_memory_changes_no_id(encoders, monkeypatch):
+    # These words are made up for the test. The last ones do not come out as they are spelt.
+    words = [f"{stem}{number}." for stem in ("Word", "wörd", "x" * 20) for number in range(300)]
+    texts = pa.array([" ".join([*words, "e\u0301", "a\u00a0b", "\0" * 24]), None])
+    expected, n_texts, tokenize = encoders[0].encode(texts), [], Encoder._tokenize
+    monkeypatch.setattr(Encoder, "_tokenize", lambda self, given: n_texts.append(len(given)) or tokenize(self, given))
+    monkeypatch.setattr("wakeline.llm.tokenizing._REMEMBERED_WORDS", 64)
+    encoder = Encoder(tokenizer_file(), by_word=True)
+    for _ in range(2):
+        assert all(map(np.array_equal, encoder.encode(texts), expected))
+    assert sum(n_texts) < len(words) / 4

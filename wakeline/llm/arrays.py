@@ -110,8 +110,14 @@ def text_slices(texts: ArrowColumn) -> Iterator[slice]:
 
 def split_words(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space: the distinct words, each occurrence as an index into them, and offsets."""
+    words, occurrences, offsets = split_words_in_arrow(texts)
+    return numbers(words), occurrences, offsets
+
+
+def split_words_in_arrow(texts: ArrowColumn) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like `split_words`, but without making a Python string of any word."""
     pieces = pc.ascii_split_whitespace(whole(texts).fill_null(""))
     is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
     words = pieces.flatten().filter(is_word).dictionary_encode()
     offsets = offsets_of(numbers(is_word))[offsets_of(numbers(pieces.value_lengths()))]
-    return numbers(words.dictionary), numbers(words.indices), offsets
+    return words.dictionary, numbers(words.indices), offsets

@@ -4,22 +4,40 @@ from __future__ import annotations
 
 import os
 import pickle
+from functools import cached_property, reduce
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext, cloudpickle
 from tokenizers import Tokenizer
 
 from wakeline.functions.workers import ship_with_tasks
-from wakeline.llm.arrays import flat_bytes, split_words
+from wakeline.llm.arrays import (
+    binary_column,
+    find,
+    flat_bytes,
+    numbers,
+    offsets_of,
+    ranges,
+    scramble,
+    split_words_in_arrow,
+)
 
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_LENGTH = 40
+_REMEMBERED_BYTES = 24
+_REMEMBERED_IDS = 9
+_WORDS_PER_TEXT = 32
+"""How many new words the tokenizer gets in one text. A text of its own costs more than a word does."""
+
+_STAND_INS = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
+"""The characters that byte-level vocabularies write in place of unprintable bytes, each with its byte."""
 
 
 class Encoder:
@@ -32,8 +50,6 @@ class Encoder:
     def __init__(self, tokenizer_file: str, *, by_word: bool = False) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
 
     def broadcast(self, context: SparkContext) -> Broadcast[Encoder]:
         """Send the encoder to the workers, each of which keeps it, and the words it remembers, from task to task."""
@@ -42,31 +58,105 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and their offsets. A null text is empty."""
         if not self._by_word:
-            data, offsets = flat_bytes(pa.array(self._tokenize(texts.fill_null("").to_pylist()), pa.large_binary()))
-            return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-        words, occurrences, first_words = split_words(texts)
-        data, offsets = flat_bytes(pa.array(self._recall(words.tolist()), pa.large_binary()).take(occurrences))
+            return self._tokenize(texts.fill_null("").to_pylist())
+        words, occurrences, first_words = split_words_in_arrow(texts)
+        data, offsets = flat_bytes(self._recall(words).take(occurrences))
         return data.view(ID_TYPE), offsets[first_words] // ID_TYPE.itemsize
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        has_room = len(self._known) < _REMEMBERED_WORDS
-        for place, encoded in zip(missing, self._tokenize([words[place] for place in missing])):
-            ids[place] = encoded
-            if has_room and len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = encoded
-        return ids
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes that each id stands for, if tokens are written byte by byte, without the marks of their place."""
+        tokenizer = self._tokenizer
+        marks = "continuing_subword_prefix", "end_of_word_suffix"
+        prefix, suffix = (getattr(tokenizer.model, mark, None) or "" for mark in marks)
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        bare = ((token or "").removeprefix(prefix).removesuffix(suffix) for token in tokens)
+        return pa.array([token.translate(_STAND_INS).encode("latin-1", "replace").lower() for token in bare])
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        is_known, known = self._memory.recall(words)
+        unknown = np.flatnonzero(~is_known)
+        is_done, done = self._tokenize_together(words.take(unknown))
+        rest = _as_bytes(*self._tokenize(numbers(words.take(unknown[~is_done])).tolist()))
+        unknown, new = np.concatenate([unknown[is_done], unknown[~is_done]]), pa.concat_arrays([done, rest])
+        self._memory.keep(words.take(unknown), new)
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([np.flatnonzero(is_known), unknown])] = np.arange(len(words))
+        return pa.concat_arrays([known, new]).cast(pa.large_binary()).take(places)
+
+    def _tokenize_together(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Tokenize `words` many to a text. Returns which of them that has done, and the ids of each of those.
+
+        The ids of a text are dealt back to its words only if they spell just these, apart from case.
+        """
+        listed, bounds = numbers(words).tolist(), np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        ids, id_bounds = self._tokenize([" ".join(listed[start:end]) for start, end in pairwise(bounds)])
+        spelt, token_offsets = flat_bytes(self._spellings.take(ids))
+        given, word_offsets = flat_bytes(pc.utf8_lower(words))
+        texts = binary_column(spelt, token_offsets[id_bounds]), binary_column(given, word_offsets[bounds])
+        agrees = numbers(pc.equal(*texts))
+        is_done, is_used = np.repeat(agrees, np.diff(bounds)), np.repeat(agrees, np.diff(id_bounds))
+        lengths = np.diff(token_offsets)[is_used]
+        offsets, is_boundary = find(offsets_of(np.diff(word_offsets)[is_done]), offsets_of(lengths))
+        if is_boundary.all() and lengths.all():
+            return is_done, _as_bytes(ids[is_used], offsets)
+        return np.zeros(len(words), bool), pa.array([], pa.binary())
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+
+
+class _Memory:
+    """The ids of short words in a table of fixed size. A word takes the slot that its hash names from any other."""
+
+    def __init__(self) -> None:
+        slot = [("word", "<i8", (_REMEMBERED_BYTES // 8,)), ("n_ids", "<i4"), ("ids", ID_TYPE, (_REMEMBERED_IDS,))]
+        self._slots = np.zeros(_REMEMBERED_WORDS, slot)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the `words` are known, and the ids of each of those."""
+        padded, places, fits = self._keys(words)
+        slots = self._slots.take(places)
+        is_known = fits & (slots["word"] == padded).all(axis=1)
+        slots = slots.compress(is_known)
+        ids = slots["ids"][np.arange(_REMEMBERED_IDS) < slots["n_ids"][:, None]]
+        return is_known, _as_bytes(ids, offsets_of(slots["n_ids"]))
+
+    def keep(self, words: pa.Array, encoded: pa.Array) -> None:
+        """Remember those of the `words` that fit a slot together with their ids."""
+        (padded, places, fits), (data, offsets) = self._keys(words), flat_bytes(encoded)
+        starts, counts = offsets[:-1] // ID_TYPE.itemsize, np.diff(offsets) // ID_TYPE.itemsize
+        kept = np.flatnonzero(fits & (counts <= _REMEMBERED_IDS))
+        slots, ids = np.zeros(len(kept), self._slots.dtype), data.view(ID_TYPE)[ranges(starts[kept], counts[kept])]
+        slots["word"], slots["n_ids"] = padded[kept], counts[kept]
+        slots["ids"][np.arange(_REMEMBERED_IDS) < slots["n_ids"][:, None]] = ids
+        self._slots.put(places[kept], slots)
+
+    def _keys(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word padded with spaces, its slot, and whether it leaves room for a space, which an empty slot lacks."""
+        cut = pc.binary_slice(pc.ascii_rpad(words, _REMEMBERED_BYTES).cast(pa.large_binary()), 0, _REMEMBERED_BYTES)
+        padded = flat_bytes(cut)[0].view("<i8").reshape(len(words), _REMEMBERED_BYTES // 8)
+        hashes = scramble(reduce(lambda hashed, part: scramble(hashed) ^ part, padded.T))
+        return padded, hashes % len(self._slots), numbers(pc.binary_length(words)) < _REMEMBERED_BYTES
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_column(ids.view(np.uint8), offsets * ID_TYPE.itemsize)
 
 
 class _WithCode:
