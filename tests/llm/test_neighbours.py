@@ -121,3 +121,18 @@ def test_recall_on_the_stored_embeddings(spark, stored_dir):
     assert result.dtypes[:4] == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert result.first().path == "graph"
     assert recall(result.collect(), brute_force(vectors, [i for i in vectors if i % 20 == 0], 20)) >= 0.95
+
+
+def test_many_queries_are_searched_only_once_the_sample_has_settled_the_width(spark, monkeypatch):
+    asked, beams = [], graph_search._Search.beams
+    monkeypatch.setattr(graph_search._Search, "beams", lambda *given: asked.append(given[1].count()) or beams(*given))
+    vectors, graph = random_graph(spark, 12, degree=11)
+    copies = graph.vectors.selectExpr("explode(sequence(vec_id + 12, vec_id + 3600, 12)) AS vec_id", "vector")
+    found = nearest_neighbours(graph, copies, 1).collect()
+    assert asked == [200, 3600]
+    assert sorted((row.query_id, row.vec_id) for row in found) == [(i, i % len(vectors)) for i in range(12, 3612)]
+
+
+@pytest.mark.parametrize("nodes", [[], [-5], [0, 255, 256, 70_000], [-(2**63), 2**63 - 1]])
+def test_any_ids_survive_packing(nodes):
+    assert graph_search._unpacked(graph_search._packed(np.array(nodes, np.int64))).tolist() == nodes

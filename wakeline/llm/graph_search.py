@@ -3,15 +3,19 @@
 A query keeps a *beam* of the best nodes it has met. At each hop it follows the links of those that are
 new in the beam, and it is done when a hop brings none. The graph is stored once and stays where it is: a
 query asks the shards of its new nodes for their links, sends its vector to the shards that these lead to, and
-gets back the candidates that beat the worst of its beam.
+gets back the candidates that beat the worst of its beam. Beams and sets of nodes travel as packed bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise, starmap
+from itertools import chain, groupby
+from operator import attrgetter
+from sys import getsizeof
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +23,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.workers import ship_with_tasks
-from wakeline.llm.arrays import flat_lists, list_column, numbers, offsets_of, row_of_each, run_offsets
-from wakeline.llm.graph_shards import Shards, shard_of, stored_shards
+from wakeline.llm.arrays import find, flat_bytes, flat_lists, numbers, ranges
+from wakeline.llm.graph_shards import Shards, by_shard, shard_of, stored_shards
 from wakeline.llm.nn_descent import NeighbourGraph
-from wakeline.llm.resources import run_in_steps
+from wakeline.llm.resources import BATCH_BYTES, run_in_steps
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
-SHARD_NODES = 4096
+SHARD_BYTES = 32 << 20
 
-_Answer = Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch]
-_BEAM = "ARRAY<STRUCT<distance: DOUBLE, node: BIGINT>>"
-"""Nodes with their inner product negated, so that ascending order is best first and then by id."""
-_REQUESTS = "shard BIGINT, query_id BIGINT, vector ARRAY<DOUBLE>, limit DOUBLE, candidates ARRAY<BIGINT>"
-_ENTERING = "double('inf') AS limit", "CAST(array() AS ARRAY<BIGINT>) AS candidates"
+
+class _Note(NamedTuple):
+    """The state of a query, one of its requests to a `shard`, or the answer to one."""
+
+    query_id: int
+    shard: int = 0
+    vector: bytes = b""
+    """The query's own, which an answer lacks."""
+    limit: float = np.inf
+    """The distance beyond which nothing can enter the beam."""
+    nodes: bytes = b""
+    """The `_packed` nodes to go on with."""
+    beam: bytes = b""
+
+
+_NOTES = "query_id BIGINT, shard BIGINT, vector BINARY, limit DOUBLE, nodes BINARY, beam BINARY"
+_Answer = Callable[[pa.Table, Iterator[_Note]], Iterator[_Note]]
+_FOUND = np.dtype([("distance", "<f8"), ("node", "<i8")])
+"""A beam's nodes with their inner product negated, so that ascending order is best first and then by id."""
+_TASK_BEAM_NODES = 1 << 14
+"""For how many nodes in the beams of its queries it pays to start a task."""
 _ENTRY_POINTS = 32
-_LANES = 4
-"""Among how many tasks the requests for one shard are dealt, in case it holds a node that most queries pass."""
 _SAMPLE_QUERIES = 200
+_FEW_QUERIES = 16 * _SAMPLE_QUERIES
 _WIDEST_BEAM = 1 << 13
 """A beam is one row, and grows no further than this."""
 
@@ -51,7 +70,7 @@ def nearest_neighbours(
     *,
     min_recall: float = 0.9,
     scan_if_poor: bool = True,
-    shard_nodes: int = SHARD_NODES,
+    shard_nodes: int | None = None,
 ) -> DataFrame:
     """The `k` rows found nearest to each of the `queries`: `query_id`, `rank` from 1, `vec_id`, `score` and `path`.
 
@@ -59,24 +78,28 @@ def nearest_neighbours(
     the exact inner product in double precision, and ties go to the smaller id.
 
     The mean recall of a sample of the queries must be three standard errors above `min_recall`. If it is not at
-    `beam_width`, the beam is doubled on that sample alone until it is, and all queries are searched once more.
+    `beam_width`, the beam is doubled on that sample alone until it is, and all queries are searched at that width.
     The `path` is then `graph`. If widening stops helping, as in a graph that falls into many pieces, the last
     result is returned as `poor_graph`; or with `scan_if_poor`, every query is compared with every node, which is
     exact but quadratic, and the path is `scan`.
+
+    A task holds one shard of the graph at a time, of `shard_nodes` or else of about `SHARD_BYTES`.
     """
     spark, asked = queries.sparkSession, queries.selectExpr("vec_id AS query_id", "vector")
     wanted = _true_neighbours(graph, queries, k, _SAMPLE_QUERIES)
     sample = asked.where(F.col("query_id").isin(list(wanted)))
 
     def found_by(beams: Callable[[DataFrame], DataFrame], askers: DataFrame) -> DataFrame:
-        return run_in_steps(spark, lambda: _ranked(graph, beams(askers), k))
+        return run_in_steps(spark, lambda: _ranked(rows, beams(askers), k))
 
     def is_enough(recalls: np.ndarray) -> bool:
         return max(recalls.mean() - 3 * recalls.std() / np.sqrt(len(recalls)), 0) >= min_recall
 
-    with stored_shards(graph.nodes, max(graph.n_nodes // shard_nodes, 1)) as shards:
+    # A search of many queries is too costly to repeat, so it waits until the sample has settled the width.
+    are_many = asked.count() > _FEW_QUERIES
+    with stored_shards(graph.nodes, _n_shards(graph, shard_nodes)) as shards, _first_copies(graph, k + 1) as rows:
         width = first_width = max(beam_width, k + 1)
-        found = found_by(_Search(shards, width).beams, asked)
+        found = found_by(_Search(shards, width).beams, sample if are_many else asked)
         recalls, before = _recalls(wanted, found), -1.0
         while not is_enough(recalls) and recalls.mean() > before and width <= min(graph.n_nodes - 1, _WIDEST_BEAM // 2):
             release(found)
@@ -87,7 +110,7 @@ def nearest_neighbours(
             release(found)
             scan = _Search(shards, k + 1, n_entries=graph.n_nodes)
             return found_by(scan.enter_everywhere, asked).withColumn("path", F.lit("scan"))
-        if width > first_width:
+        if are_many or width > first_width:
             release(found)
             found = found_by(_Search(shards, width).beams, asked)
         return found.withColumn("path", F.lit("graph" if is_enough(recalls) else "poor_graph"))
@@ -102,6 +125,13 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, k: int = 20, n_queri
     return float(_recalls(_true_neighbours(graph, asked, k, n_queries), found).mean())
 
 
+def _n_shards(graph: NeighbourGraph, shard_nodes: int | None) -> int:
+    if shard_nodes is not None:
+        return max(graph.n_nodes // shard_nodes, 1)
+    n_numbers = graph.nodes.selectExpr("sum(greatest(size(vector), size(links)))").first()[0] or 0
+    return 8 * n_numbers // SHARD_BYTES + 1
+
+
 def _true_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, n_queries: int) -> dict[int, set[int]]:
     """The ids of the `k` nearest rows of each of a sample of at most `n_queries`."""
     sample = queries.select("vec_id", "vector").orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
@@ -144,12 +174,31 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return flat_lists(rows["vector"])[0].reshape(rows.num_rows, -1)
 
 
-def _ranked(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
-    """Turn the best nodes back into rows. One more than `k` is carried along, in case it is the query's own."""
-    by_id = "OVER (PARTITION BY vector ORDER BY vec_id)"
-    firsts = graph.vectors.selectExpr("*", f"row_number() {by_id} AS place").where(f"place <= {k + 1}")
-    rows = firsts.selectExpr("vec_id", f"first(vec_id) {by_id} AS node")
-    return _first_ranks(beams.selectExpr("query_id", f"inline(slice(beam, 1, {k + 1}))").join(rows, "node"), k)
+@contextmanager
+def _first_copies(graph: NeighbourGraph, count: int) -> Iterator[DataFrame]:
+    """The first `count` rows of each `node` by `vec_id`, stored for the length of the block."""
+    # A leading hash spares the sort nearly all comparisons of whole vectors.
+    by_id = "OVER (PARTITION BY xxhash64(vector), vector ORDER BY vec_id)"
+    placed = graph.vectors.selectExpr("vec_id", f"first(vec_id) {by_id} AS node", f"row_number() {by_id} AS place")
+    stored = materialize(placed.where(f"place <= {count}").drop("place"))
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
+def _ranked(rows: DataFrame, beams: DataFrame, k: int) -> DataFrame:
+    """Turn the best nodes back into `rows`. One more than `k` is carried along, in case it is the query's own."""
+    heads = beams.selectExpr("query_id", f"substr(beam, 1, {(k + 1) * _FOUND.itemsize}) AS beam")
+    best = heads.mapInArrow(_unrolled, "query_id BIGINT, distance DOUBLE, node BIGINT")
+    return _first_ranks(best.join(rows, "node"), k)
+
+
+def _unrolled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = flat_bytes(batch["beam"])
+        query_ids = np.repeat(numbers(batch["query_id"]), np.diff(offsets) // _FOUND.itemsize)
+        yield pa.record_batch({"query_id": query_ids, **{name: data.view(_FOUND)[name] for name in _FOUND.names}})
 
 
 def _first_ranks(found: DataFrame, k: int) -> DataFrame:
@@ -173,98 +222,170 @@ class _Search:
 
     def beams(self, queries: DataFrame) -> DataFrame:
         """The final `beam` of each query."""
-        active = queries.selectExpr("*", f"CAST(array() AS {_BEAM}) AS beam")
-        # Each query enters at nodes of a shard of its own, so that no part of the graph is asked by all.
-        requests = queries.selectExpr("*", f"{self._shard_of('query_id')} AS shard", *_ENTERING)
-        finished = []
+        active = requests = self._entering(queries)
+        finished, n_active, n_shards = [], queries.count(), self.shards.count
         while True:
-            state = materialize(self._advance(active, self._ask(requests)))
-            finished.append(state.where("size(fresh) = 0").select("query_id", "beam"))
-            active = state.where("size(fresh) > 0")
-            if active.isEmpty():
+            state = materialize(self._ask(active, requests, n_active))
+            finished.append(state.where("length(nodes) = 0").select("query_id", "beam"))
+            active = state.where("length(nodes) > 0")
+            if not (n_active := active.count()):
                 return reduce(DataFrame.union, finished)
-            requests = self._follow_links(active)
+            steps = _mapped(active.withColumn("beam", F.lit(b"")), partial(_steps, n_shards=n_shards))
+            reached = self._at_shards(steps, "links", _links, n_active)
+            requests = self._at_queries(active, reached, partial(_requests, n_shards=n_shards), n_active)
 
     def enter_everywhere(self, queries: DataFrame) -> DataFrame:
         """The `beam` of each query among the entry points of all shards, without following a link."""
-        active = queries.selectExpr("*", f"CAST(array() AS {_BEAM}) AS beam")
-        shards = f"explode(sequence(0L, {self.shards.count - 1}L)) AS shard"
-        return self._advance(active, self._ask(queries.selectExpr("*", shards, *_ENTERING)))
+        active = self._entering(queries)
+        requests = active.withColumn("shard", F.expr(f"explode(sequence(0L, {self.shards.count - 1}L))"))
+        return self._ask(active, requests, queries.count() * self.shards.count)
+
+    def _entering(self, queries: DataFrame) -> DataFrame:
+        typed = queries.selectExpr("bigint(query_id) AS query_id", "CAST(vector AS ARRAY<DOUBLE>) AS vector")
+        return _mapped(typed, partial(_entries, n_shards=self.shards.count))
+
+    def _ask(self, active: DataFrame, requests: DataFrame, n_beams: int) -> DataFrame:
+        """The next states of the `active` queries, once the candidates of their `requests` are scored."""
+        score = partial(_score, width=self.width, n_entries=self.n_entries)
+        answers = self._at_shards(requests, "vector", score, n_beams)
+        return self._at_queries(active, answers, partial(_advance, width=self.width), n_beams)
 
-    def _shard_of(self, column: str) -> str:
-        return shard_of(column, self.shards.count)
+    def _tasks(self, spark: SparkSession, n_beams: int) -> int:
+        """A task per core; fewer for the last few queries, and more if their shares would be large."""
+        worthwhile = n_beams * self.width // _TASK_BEAM_NODES + 1
+        return max(min(worthwhile, spark.sparkContext.defaultParallelism), worthwhile // 64)
 
-    def _at_shards(self, requests: DataFrame, column: str, answer: _Answer, schema: str) -> DataFrame:
+    def _at_shards(self, requests: DataFrame, column: str, answer: _Answer, n_beams: int) -> DataFrame:
         """`answer` the requests from that `column` of their `shard`. Several tasks share the requests of each one."""
-        shards, lane = self.shards, F.expr(f"pmod(hash(query_id), {_LANES})")
-        in_order = requests.repartition("shard", lane).sortWithinPartitions("shard")
-        return in_order.mapInArrow(lambda batches: starmap(answer, shards.meet(batches, column)), schema)
-
-    def _follow_links(self, active: DataFrame) -> DataFrame:
-        """One request for each query and each shard that its fresh nodes link into."""
-        fresh = active.selectExpr("query_id", "explode(fresh) AS node")
-        placed = fresh.selectExpr("*", f"{self._shard_of('node')} AS shard")
-        steps = self._at_shards(placed, "links", _links, "query_id BIGINT, links ARRAY<BIGINT>")
-        reached = aggregate(steps.repartition("query_id"), ["query_id"], reached="flatten(collect_list(links))")
-        wanted = active.join(reached, "query_id").selectExpr(
-            "query_id",
-            "vector",
-            f"coalesce(get(beam, {self.width - 1}).distance, double('inf')) AS limit",
-            "array_except(reached, beam.node) AS candidates",
-        )
-        sharded = wanted.selectExpr("*", f"transform(candidates, node -> {self._shard_of('node')}) AS shards")
-        return sharded.mapInArrow(_by_shard, _REQUESTS)
+        shards, wanted = self.shards, self._tasks(requests.sparkSession, n_beams)
+        lanes = -(-wanted // shards.count)
+        tasks = min(shards.count * lanes, max(2 * wanted, requests.sparkSession.sparkContext.defaultParallelism))
+        lane = F.expr(f"int(shard * {lanes} + pmod(hash(query_id), {lanes}))")
 
-    def _ask(self, requests: DataFrame) -> DataFrame:
-        score = partial(_score, width=self.width, n_entries=self.n_entries)
-        return self._at_shards(requests, "vector", score, f"query_id BIGINT, found {_BEAM}")
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[_Note]:
+            for held, asked in shards.meet(batches, column):
+                yield from answer(held, _notes_in([asked]))
 
-    def _advance(self, active: DataFrame, answers: DataFrame) -> DataFrame:
-        found = aggregate(answers.repartition("query_id"), ["query_id"], found="flatten(collect_list(found))")
-        merged = active.join(found, "query_id", "left").selectExpr(
-            "query_id",
-            "vector",
-            "beam.node AS known",
-            f"slice(sort_array(concat(beam, coalesce(found, array()))), 1, {self.width}) AS beam",
-        )
-        return merged.selectExpr("query_id", "vector", "beam", "array_except(beam.node, known) AS fresh")
+        return _mapped(requests.repartitionById(tasks, lane).sortWithinPartitions("shard"), answers)
+
+    def _at_queries(
+        self, active: DataFrame, answers: DataFrame, digest: Callable[..., Iterator[_Note]], n_beams: int
+    ) -> DataFrame:
+        """Have each active query `digest` its answers."""
+        together = active.union(answers).repartition(self._tasks(active.sparkSession, n_beams), "query_id")
 
+        def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[_Note]:
+            for _, notes in groupby(_notes_in(batches), attrgetter("query_id")):
+                yield from digest(next(notes), notes)
 
-def _links(held: pa.Table, steps: pa.RecordBatch) -> pa.RecordBatch:
-    rows = np.searchsorted(numbers(held["node"]), numbers(steps["node"]))
-    return pa.record_batch({"query_id": steps["query_id"], "links": held["links"].chunk(0).take(rows)})
+        return _mapped(together.sortWithinPartitions("query_id", F.length("vector").desc()), digested)
 
 
-def _score(held: pa.Table, requests: pa.RecordBatch, width: int, n_entries: int) -> pa.RecordBatch:
+def _entries(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[_Note]:
+    """Each query enters at nodes of a shard of its own, so that no part of the graph is asked by all."""
+    for batch in batches:
+        ids = numbers(batch["query_id"])
+        yield from map(_Note, ids.tolist(), shard_of(ids, n_shards).tolist(), map(np.ndarray.tobytes, _matrix(batch)))
+
+
+def _steps(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[_Note]:
+    """One request for links for each query and each shard that holds fresh nodes of its beam."""
+    for state in _notes_in(batches):
+        fresh = _unpacked(state.nodes)
+        for shard, rows in by_shard(fresh, n_shards):
+            yield _Note(state.query_id, shard, nodes=_packed(fresh[rows]))
+
+def _requests(state: _Note, answers: Iterator[_Note], n_shards: int) -> Iterator[_Note]:
+    """One request for each shard that a query's fresh nodes link into, outside its beam."""
+    reached = _distinct(np.concatenate([np.empty(0, np.int64), *(_unpacked(answer.nodes) for answer in answers)]))
+    places, is_known = find(np.sort(np.frombuffer(state.beam, _FOUND)["node"]), reached)
+    candidates = np.delete(reached, places[is_known])
+    for shard, rows in by_shard(candidates, n_shards):
+        yield _Note(state.query_id, shard, state.vector, state.limit, _packed(candidates[rows]))
+
+def _advance(state: _Note, answers: Iterator[_Note], width: int) -> Iterator[_Note]:
+    """A query's next state, whose `nodes` are those that are new in its beam."""
+    met = np.frombuffer(b"".join(note.beam for note in chain([state], answers)), _FOUND)
+    best = _best(met["distance"], met["node"], width)
+    beam, fresh = met.take(best), met["node"][best[best >= len(state.beam) // _FOUND.itemsize]]
+    limit = float(beam["distance"][-1]) if len(beam) == width else np.inf
+    yield state._replace(limit=limit, nodes=_packed(np.sort(fresh)), beam=beam.tobytes())
+
+
+def _links(held: pa.Table, steps: Iterator[_Note]) -> Iterator[_Note]:
+    nodes, (links, offsets) = numbers(held["node"]), flat_lists(held["links"].chunk(0))
+    counts = np.diff(offsets)
+    for step in steps:
+        rows = nodes.searchsorted(_unpacked(step.nodes))
+        yield _Note(step.query_id, nodes=_packed(_distinct(links[ranges(offsets[rows], counts[rows])])))
+
+
+def _score(held: pa.Table, requests: Iterator[_Note], width: int, n_entries: int) -> Iterator[_Note]:
     """The best `width` candidates within each request's limit. A request without any gets entry points."""
-    nodes, vectors, asked = numbers(held["node"]), _matrix(held), _matrix(requests)
-    candidates, offsets = flat_lists(requests["candidates"])
-    places, distances = [], []
-    for query_id, vector, limit, (start, end) in zip(
-        numbers(requests["query_id"]), asked, numbers(requests["limit"]), pairwise(offsets)
-    ):
-        if end > start:
-            rows = np.searchsorted(nodes, candidates[start:end])
+    nodes, vectors = numbers(held["node"]), _matrix(held.to_batches()[0])
+    for request in requests:
+        if request.nodes:
+            rows = nodes.searchsorted(_unpacked(request.nodes))
         else:
-            rows = (query_id % len(nodes) + np.arange(min(n_entries, len(nodes)))) % len(nodes)
-        away = -np.einsum("ij,j->i", vectors.take(rows, axis=0), vector)
-        rows, away = rows[away <= limit], away[away <= limit]
-        best = np.lexsort((rows, away))[:width]
-        places.append(rows[best])
-        distances.append(away[best])
-    found = pa.StructArray.from_arrays([np.concatenate(distances), nodes[np.concatenate(places)]], ["distance", "node"])
-    answers = list_column(found, offsets_of([len(rows) for rows in places]))
-    return pa.record_batch({"query_id": requests["query_id"], "found": answers})
-
-
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each row's `candidates` by their `shards`."""
+            rows = (request.query_id % len(nodes) + np.arange(min(n_entries, len(nodes)))) % len(nodes)
+        away = -np.einsum("ij,j->i", vectors.take(rows, axis=0), np.frombuffer(request.vector))
+        kept = np.flatnonzero(away <= request.limit)
+        if len(kept) > width:
+            kept = kept[_best(away[kept], rows[kept], width)]
+        if len(kept):
+            found = np.empty(len(kept), _FOUND)
+            found["distance"], found["node"] = away[kept], nodes[rows[kept]]
+            yield _Note(request.query_id, beam=found.tobytes())
+
+
+def _best(distances: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` nearest stand, nearest first. Sorting by node as well is slow, and needed only for ties."""
+    order = np.argsort(distances)[: count + 1]
+    nearest = distances[order]
+    return (np.lexsort((nodes, distances)) if (nearest[1:] == nearest[:-1]).any() else order)[:count]
+
+
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    nodes = np.sort(nodes)
+    return np.concatenate([nodes[:1], nodes[1:][nodes[1:] != nodes[:-1]]])
+
+
+def _packed(ascending: np.ndarray) -> bytes:
+    """Nodes as the first one, the number of bytes that the widest gap between them takes, and the gaps."""
+    if not len(ascending):
+        return b""
+    gaps = (ascending[1:] - ascending[:-1]).view(np.uint64)
+    gaps = gaps.astype(np.min_scalar_type(gaps.max(initial=0)))
+    return ascending[:1].tobytes() + bytes([gaps.itemsize]) + gaps.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    if not packed:
+        return np.empty(0, np.int64)
+    first, gaps = np.frombuffer(packed, np.uint64, 1), np.frombuffer(packed, f"u{packed[8]}", offset=9)
+    return np.concatenate([first, gaps]).cumsum().view(np.int64)
+
+
+def _notes_in(batches: Iterable[pa.RecordBatch]) -> Iterator[_Note]:
     for batch in batches:
-        (candidates, offsets), shards = flat_lists(batch["candidates"]), flat_lists(batch["shards"])[0]
-        rows = row_of_each(offsets)
-        order = np.argsort(shards * batch.num_rows + rows)
-        runs = run_offsets(shards[order], rows[order])
-        firsts = order[runs[:-1]]
-        requests = batch.select(["query_id", "vector", "limit"]).take(rows[firsts])
-        requests = requests.add_column(0, "shard", pa.array(shards[firsts]))
-        yield requests.append_column("candidates", list_column(candidates[order], runs))
+        yield from map(_Note, *(numbers(column).tolist() for column in batch.columns))
+
+
+def _mapped(rows: DataFrame, notes_of: Callable[[Iterator[pa.RecordBatch]], Iterator[_Note]]) -> DataFrame:
+    """The notes that a function makes of each partition, handed on in batches of bounded size."""
+
+    def batch_of(notes: list[_Note]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column) for column in zip(*notes)], names=_Note._fields)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notes, size = [], 0
+        for note in notes_of(batches):
+            notes.append(note)
+            size += getsizeof(note) + len(note.vector) + len(note.nodes) + len(note.beam)
+            if size >= BATCH_BYTES:
+                yield batch_of(notes)
+                notes, size = [], 0
+        if notes:
+            yield batch_of(notes)
+
+    return rows.mapInArrow(in_batches, _NOTES)

@@ -10,22 +10,40 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.workers import ship_with_tasks
-from wakeline.llm.arrays import numbers, run_offsets
+from wakeline.llm.arrays import numbers, run_offsets, scramble
 from wakeline.llm.resources import uri_for_tasks
 from wakeline.plans.scratch import UNENCODED, folder_of, materialize, release
 
 ship_with_tasks(__name__)
 
 
-def shard_of(column: str, n_shards: int) -> str:
-    """SQL for the shard that holds the node `column`."""
-    return f"pmod(xxhash64({column}), {n_shards})"
+def shard_of(nodes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard that holds each of the `nodes`, in the narrowest type, which is the fastest to sort."""
+    return ((scramble(nodes).view(np.uint64) >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+
+
+def shard_column(name: str, n_shards: int) -> Column:
+    """The `shard_of` a column of nodes."""
+
+    def shards(nodes: pa.Array) -> pa.Array:
+        return pa.array(shard_of(numbers(nodes), n_shards), pa.int32())
+
+    return F.arrow_udf(shards, "INT")(name)
+
+
+def by_shard(nodes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that holds any of the `nodes`, with the ascending places of those."""
+    shards = shard_of(nodes, n_shards)
+    order = np.argsort(shards, kind="stable")
+    return ((int(shards[order[start]]), order[start:end]) for start, end in pairwise(run_offsets(shards[order])))
 
 
 @dataclass(frozen=True)
@@ -52,7 +70,7 @@ class Shards:
     def _read(self, shard: int, column: str) -> pa.Table:
         store, root = FileSystem.from_uri(self.folder)
         held = pq.read_table(f"{root}/shard={shard}", columns=["node", column], filesystem=store, use_threads=False)
-        return held.filter(held["node"].is_valid()).sort_by("node").combine_chunks()
+        return held.sort_by("node").slice(0, held.num_rows - held["node"].null_count).combine_chunks()
 
 
 @contextmanager
@@ -62,7 +80,7 @@ def stored_shards(nodes: DataFrame, count: int) -> Iterator[Shards]:
     Each shard gets a row without a node, so that an empty one has a folder too and a missing one is an error.
     """
     spark = nodes.sparkSession
-    placed = nodes.selectExpr("node", "vector", "links", f"{shard_of('node', count)} AS shard")
+    placed = nodes.select("node", "vector", "links", shard_column("node", count).alias("shard"))
     padded = placed.unionByName(spark.range(count).toDF("shard"), allowMissingColumns=True)
     stored = materialize(padded.repartition("shard"), "shard", options=UNENCODED)
     try:

@@ -1,35 +1,62 @@
 """A graph of nearest neighbours by inner product, built with NN-descent.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (2011). A neighbour of a neighbour is likely to be a neighbour. In each pass, a join brings
+Measures" (2011). A neighbour of a neighbour is likely to be a neighbour. Each pass brings
 together the vectors of every node's *circle*, the nodes it lists and those that list it. The members of a
 circle are proposed to each other, and every node keeps the best it has seen.
 
 A node is in a bounded number of circles, each of bounded size, so a pass is linear in the nodes and has
 no hot key. Equal vectors are one node.
+
+Nodes are dealt into shards of bounded size. All that one shard has for another travels as one row, a *parcel*
+of packed records, and a vector goes to a shard once, however many of the circles there it sits in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from wakeline.functions.workers import ship_with_tasks
-from wakeline.llm.arrays import flat_lists, list_column, numbers, offsets_of, place_in_run, row_of_each, run_offsets
+from wakeline.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    numbers,
+    offsets_of,
+    place_in_run,
+    run_offsets,
+    scramble,
+)
+from wakeline.llm.graph_shards import by_shard, shard_column, shard_of
 from wakeline.llm.resources import run_in_steps
 from wakeline.plans.grouping import aggregate
-from wakeline.plans.scratch import materialize, release
+from wakeline.plans.scratch import UNENCODED, materialize, release
 
 ship_with_tasks(__name__)
 
-_LISTS = "node BIGINT, code ARRAY<FLOAT>, near ARRAY<BIGINT>, scores ARRAY<FLOAT>, fresh ARRAY<BOOLEAN>"
-"""Each node's vector in single precision, its neighbours from the best on, and which of them the last pass found."""
-_PROPOSALS = "shard BIGINT, nodes ARRAY<BIGINT>, others ARRAY<BIGINT>, scores ARRAY<FLOAT>"
-_SHARD_NODES = 512
+_LISTS = "shard INT, node BIGINT, record BINARY, edges BINARY, n_fresh BIGINT"
+"""Each node's own record, with its vector in half precision, and its `_EDGE`s from the best on."""
+_PARCELS = "shard INT, sender INT, records BINARY, nodes BINARY"
+_PARCEL_FIELDS = {"shard": pa.int32(), "sender": pa.int32(), "records": pa.binary(), "nodes": pa.binary()}
+
+_EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4"), ("is_fresh", "?")])
+"""A node lists another. That is fresh if the last pass found it."""
+_MEMBERSHIP = np.dtype([("node", "<i8"), ("circle", "<i8"), ("is_fresh", "?")])
+_SEAT = np.dtype([("member", "<i4"), ("circle", "<i8"), ("is_fresh", "?")])
+"""A membership that names its node by the place among the `nodes` of its parcel."""
+_PROPOSAL = np.dtype([("place", "<i4"), ("other", "<i8"), ("score", "<f4")])
+"""A neighbour for the node at some place of the receiving shard."""
+
+_SHARD_NODES = 8192
+_SHARD_NUMBERS = 1 << 19
+"""A shard has fewer nodes if their vectors would hold more numbers than this."""
+_LEAST_SHARD_NODES = 512
 _CIRCLES_AT_A_TIME = 64
 
 
@@ -58,22 +85,24 @@ def build_graph(
     spark = embeddings.sparkSession
     vectors = materialize(_usable(embeddings))
     distinct = materialize(aggregate(vectors, ["vector"], node="min(vec_id)"))
-    n_nodes, largest = distinct.selectExpr("count(*)", "max(greatest(array_max(vector), -array_min(vector)))").first()
-    descent = _Descent(degree, max(n_nodes // _SHARD_NODES, 1))
+    n_nodes, dimensions, largest = distinct.selectExpr(
+        "count(*)", "coalesce(max(size(vector)), 1)", "max(greatest(array_max(vector), -array_min(vector)))"
+    ).first()
+    bounded = max(n_nodes // _SHARD_NODES, n_nodes * dimensions // _SHARD_NUMBERS) + 1
+    n_shards = max(bounded, min(n_nodes // _LEAST_SHARD_NODES, spark.sparkContext.defaultParallelism))
+    descent = _Descent(degree, n_shards, n_nodes, dimensions, largest or 1.0)
 
     def steps() -> DataFrame:
-        # One common scale keeps all products within single precision, and in the same order.
-        code = f"transform(vector, x -> float(x / {largest or 1.0!r}D)) AS code"
-        lists = materialize(descent.first_lists(distinct.selectExpr("node", code), n_nodes))
+        empty = materialize(descent.empty_lists(distinct), options=UNENCODED)
+        lists = materialize(descent.first_lists(empty), options=UNENCODED)
+        release(empty)
         for _ in range(max_passes):
-            earlier, lists = lists, materialize(descent.improve(lists))
+            earlier, lists = lists, materialize(descent.improve(lists), options=UNENCODED)
             release(earlier)
-            changes = lists.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0
+            changes = lists.selectExpr("sum(n_fresh)").first()[0] or 0
             if changes <= min_change * n_nodes * degree:
                 break
-        listed_by = aggregate(descent.nearest_edges(lists), ["other"], listed_by="collect_list(node)")
-        linked = distinct.join(lists, "node").join(listed_by.withColumnRenamed("other", "node"), "node", "left")
-        return linked.selectExpr("node", "vector", "array_union(near, coalesce(listed_by, array())) AS links")
+        return distinct.join(descent.links(lists), "node")
 
     nodes = run_in_steps(spark, steps)
     release(distinct)
@@ -91,104 +120,215 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Descent:
-    """Passes over lists of `degree` neighbours. Circles and nodes are handled in `n_shards` groups."""
+    """Passes over lists of `degree` neighbours. No number in any vector is beyond the `largest` in size."""
 
     degree: int
     n_shards: int
+    n_nodes: int
+    dimensions: int
+    largest: float
+
+    def empty_lists(self, distinct: DataFrame) -> DataFrame:
+        """Deal the nodes into their shards."""
+        return self._each(distinct.withColumn("shard", shard_column("node", self.n_shards)), self._encode, _LISTS)
 
-    def first_lists(self, codes: DataFrame, n_nodes: int) -> DataFrame:
+    def first_lists(self, lists: DataFrame) -> DataFrame:
         """Start from random circles. Each node is in two, so that they hang together."""
-        lists = codes.selectExpr(
-            "*",
-            "CAST(array() AS ARRAY<BIGINT>) AS near",
-            "CAST(array() AS ARRAY<FLOAT>) AS scores",
-            "CAST(array() AS ARRAY<BOOLEAN>) AS fresh",
-        )
-        n_circles = max(n_nodes // (2 * self.degree), 1)
-        circles = codes.selectExpr(
-            f"explode(transform(array(0, 1), i -> 2 * pmod(xxhash64(node, i), {n_circles}) + i)) AS circle",
-            "node",
-            "true AS is_fresh",
-        )
-        return self._pass(lists, circles, n_proposals=self.degree)
+        return self._pass(lists, self._each(lists, self._random_circles), n_proposals=self.degree)
 
     def improve(self, lists: DataFrame) -> DataFrame:
         """Introduce the neighbours of each node to each other."""
-        both_ways = "stack(2, node, other, other, node) AS (circle, node)"
-        circles = self.nearest_edges(lists).selectExpr(both_ways, "is_fresh")
-        return self._pass(lists, circles, n_proposals=max(self.degree // 3, 2))
-
-    def nearest_edges(self, lists: DataFrame) -> DataFrame:
-        """Each `node` with each `other` that it lists. Of the many that may list a popular one, only the best count."""
-        edges = lists.selectExpr("node", "inline(arrays_zip(near, scores, fresh)) AS (other, score, is_fresh)")
-        ranked = edges.selectExpr("*", "row_number() OVER (PARTITION BY other ORDER BY score DESC, node) AS place")
-        return ranked.where(f"place <= {2 * self.degree}")
-
-    def _pass(self, lists: DataFrame, circles: DataFrame, n_proposals: int) -> DataFrame:
-        def shard_of(column: str) -> str:
-            return f"pmod(xxhash64({column}), {self.n_shards})"
-
-        floor = f"coalesce(get(scores, {self.degree - 1}), float('-inf')) AS floor"
-        members = circles.join(lists.selectExpr("node", "code", floor), "node")
-        members = members.selectExpr("*", f"{shard_of('node')} AS shard", f"{shard_of('circle')} AS batch")
-        proposals = members.groupBy("batch").applyInArrow(lambda batch: _propose(batch, n_proposals), _PROPOSALS)
-        owners, degree = lists.selectExpr("*", f"{shard_of('node')} AS shard"), self.degree
-        shards = owners.groupBy("shard").cogroup(proposals.groupBy("shard"))
-        return shards.applyInArrow(lambda own, new: _merge(own, new, degree), _LISTS)
-
-
-def _merge(lists: pa.Table, proposals: pa.Table, degree: int) -> pa.Table:
-    """Give each node the best of its present neighbours and those proposed to it."""
-    lists = lists.sort_by("node")
-    near, offsets = flat_lists(lists["near"])
-    proposed_to = np.searchsorted(numbers(lists["node"]), flat_lists(proposals["nodes"])[0])
-    rows = np.concatenate([row_of_each(offsets), proposed_to])
-    others = np.concatenate([near, flat_lists(proposals["others"])[0]])
-    scores = np.concatenate([flat_lists(lists["scores"])[0], flat_lists(proposals["scores"])[0]])
-
-    # Present neighbours come first, so a proposal that repeats one is not taken as fresh.
-    pairs = numbers(pa.array(others).dictionary_encode().indices).astype(np.int64) * lists.num_rows + rows
-    best = np.unique(pairs, return_index=True)[1]
-    best = best[np.lexsort((others[best], -scores[best], rows[best]))]
-    best = best[place_in_run(run_offsets(rows[best])) < degree]
-    offsets = offsets_of(np.bincount(rows[best], minlength=lists.num_rows))
-    merged = {"near": others[best], "scores": scores[best], "fresh": best >= len(near)}
-    columns = {name: list_column(values, offsets) for name, values in merged.items()}
-    return pa.table({"node": lists["node"], "code": lists["code"], **columns})
-
-
-def _propose(members: pa.Table, n_proposals: int) -> pa.Table:
-    """For each member of each circle, its best new partners there, packed by the shard of that member."""
-    rows, others, scores = map(np.concatenate, zip(*_best_partners(members, n_proposals)))
-    shards, nodes = numbers(members["shard"])[rows], numbers(members["node"])
-    order = np.argsort(shards)
-    offsets = run_offsets(shards[order])
-    packed = {"nodes": nodes[rows[order]], "others": nodes[others[order]], "scores": scores[order]}
-    columns = {name: list_column(values, offsets) for name, values in packed.items()}
-    return pa.table({"shard": shards[order][offsets[:-1]], **columns})
-
-
-def _best_partners(members: pa.Table, n_proposals: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pairs of rows with their score. One of the two is fresh, and the score beats the first one's worst neighbour."""
-    circles, nodes, is_fresh, floors = (numbers(members[name]) for name in ("circle", "node", "is_fresh", "floor"))
-    codes = flat_lists(members["code"])[0].reshape(members.num_rows, -1)
-    rows = np.lexsort((~is_fresh, nodes, circles))
-    rows = rows[run_offsets(circles[rows], nodes[rows])[:-1]]
+        return self._pass(lists, self._circles(lists), n_proposals=max(self.degree // 3, 2))
+
+    def links(self, lists: DataFrame) -> DataFrame:
+        """Each `node` with its `links`: the nodes that it lists, and the best of those that list it."""
+        return self._meet(lists, self._circles(lists), self._linked, "node BIGINT, links ARRAY<BIGINT>")
+
+    def _circles(self, lists: DataFrame) -> DataFrame:
+        return self._each(self._each(lists, self._edges_to_listed), self._nearest_circles)
+
+    def _pass(self, lists: DataFrame, memberships: DataFrame, n_proposals: int) -> DataFrame:
+        seats = self._meet(lists, memberships, self._take_seats, _PARCELS)
+        proposals = self._each(seats, lambda parcels: self._propose(parcels, n_proposals))
+        return self._meet(lists, proposals, self._merge, _LISTS)
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        # Renewing the columns lets two tables that have a common source be grouped together.
+        return rows.toDF(*rows.columns).repartitionById(self.n_shards, "shard").groupBy("shard")
+
+    def _each(self, rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = _PARCELS) -> DataFrame:
+        return self._grouped(rows).applyInArrow(lambda shard: work(shard), schema)
+
+    def _meet(self, lists: DataFrame, parcels: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        return self._grouped(lists).cogroup(self._grouped(parcels)).applyInArrow(lambda a, b: work(a, b), schema)
+
+    @property
+    def _node(self) -> np.dtype:
+        """A node at its `place` in its shard. Its vector is `code` times `scale`, and `floor` the score to beat."""
+        head = [("node", "<i8"), ("place", "<i4"), ("floor", "<f4"), ("scale", "<f4")]
+        return np.dtype([*head, ("code", "<f2", (self.dimensions,))])
+
+    def _own(self, lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        lists = lists.sort_by("node")
+        return _records(lists["record"], self._node), _records(lists["edges"], _EDGE)
+
+    def _parcels(self, origin: pa.Table, records: np.ndarray, to_nodes: np.ndarray) -> pa.Table:
+        return _posted(origin, [(shard, records.take(rows), b"") for shard, rows in by_shard(to_nodes, self.n_shards)])
+
+    def _encode(self, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        vectors = flat_lists(shard["vector"])[0].reshape(shard.num_rows, -1)
+        sizes, nodes = np.abs(vectors).max(axis=1), np.empty(shard.num_rows, self._node)
+        nodes["node"], nodes["place"], nodes["floor"] = numbers(shard["node"]), np.arange(len(nodes)), -np.inf
+        # One common divisor keeps all products within single precision, and in the same order.
+        nodes["scale"], nodes["code"] = sizes / self.largest, vectors / sizes[:, None]
+        return _lists(shard, nodes, np.empty(0, _EDGE), np.zeros(len(nodes) + 1, np.int64))
+
+    def _random_circles(self, lists: pa.Table) -> pa.Table:
+        nodes, n_circles = np.sort(numbers(lists["node"])), max(self.n_nodes // (2 * self.degree), 1)
+        circles = [2 * shard_of(scramble(nodes) ^ i, n_circles).astype(np.int64) + i for i in (0, 1)]
+        members = np.tile(nodes, 2)
+        return self._parcels(lists, _packed(_MEMBERSHIP, members, np.concatenate(circles), True), members)
+
+    def _edges_to_listed(self, lists: pa.Table) -> pa.Table:
+        edges = self._own(lists)[1]
+        return self._parcels(lists, edges, edges["other"])
+
+    def _nearest_circles(self, parcels: pa.Table) -> pa.Table:
+        """Put both ends of each edge in the other's circle. Of the many that may list one node, only the best count."""
+        edges = _opened(parcels, _EDGE)
+        edges = edges.take(_best_per(_numbered(edges["other"]), edges["score"], 2 * self.degree))
+        members, circles = (np.concatenate([edges[a], edges[b]]) for a, b in (("node", "other"), ("other", "node")))
+        return self._parcels(parcels, _packed(_MEMBERSHIP, members, circles, np.tile(edges["is_fresh"], 2)), members)
+
+    def _take_seats(self, lists: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Send each node to the shards of its circles. It takes one seat in each, a fresh one if it has the choice."""
+        nodes, memberships = self._own(lists)[0], _opened(parcels, _MEMBERSHIP)
+        memberships = memberships.take(np.argsort(~memberships["is_fresh"], kind="stable"))
+        places = np.searchsorted(nodes["node"].copy(), memberships["node"])
+        firsts = _firsts(_numbered(memberships["circle"]) * len(nodes) + places)
+        places, circles, is_fresh = places[firsts], memberships["circle"][firsts], memberships["is_fresh"][firsts]
+        posted = []
+        for shard, rows in by_shard(circles, self.n_shards):
+            sent, members = np.unique(places[rows], return_inverse=True)
+            posted.append((shard, _packed(_SEAT, members, circles[rows], is_fresh[rows]), nodes.take(sent).tobytes()))
+        return _posted(lists, posted)
+
+    def _propose(self, parcels: pa.Table, n_proposals: int) -> pa.Table:
+        """Send each member of each circle its best new partners there."""
+        parcels = parcels.sort_by("sender")
+        nodes, seats = _records(parcels["nodes"], self._node), _records(parcels["records"], _SEAT)
+        n_seats = np.diff(flat_bytes(parcels["records"])[1]) // _SEAT.itemsize
+        members = seats["member"] + np.repeat(flat_bytes(parcels["nodes"])[1][:-1] // nodes.itemsize, n_seats)
+        partners = _best_partners(nodes, members, seats["circle"].copy(), seats["is_fresh"].copy(), n_proposals)
+        rows, others, scores = map(np.concatenate, zip(*partners))
+        ids, places = nodes["node"].copy(), nodes["place"].copy()
+        return self._parcels(parcels, _packed(_PROPOSAL, places[rows], ids[others], scores), ids[rows])
+
+    def _merge(self, lists: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Give each node the best of its present neighbours and those proposed to it."""
+        (nodes, edges), proposals = self._own(lists), _opened(parcels, _PROPOSAL)
+        nodes, ids = nodes.copy(), nodes["node"].copy()
+        rows = np.concatenate([np.searchsorted(ids, edges["node"]), proposals["place"]])
+        others, scores = (np.concatenate([edges[name], proposals[name]]) for name in ("other", "score"))
+
+        # Present neighbours come first, so a proposal that repeats one is not taken as fresh.
+        best = _firsts(_numbered(others) * len(nodes) + rows)
+        best = best[_best_per(rows[best], scores[best], self.degree)]
+        offsets = offsets_of(np.bincount(rows[best], minlength=len(nodes)))
+        is_full = np.diff(offsets) == self.degree
+        nodes["floor"][is_full] = scores[best[offsets[1:][is_full] - 1]]
+        merged = _packed(_EDGE, ids[rows[best]], others[best], scores[best], best >= len(edges))
+        return _lists(lists, nodes, merged, offsets)
+
+    def _linked(self, lists: pa.Table, parcels: pa.Table) -> pa.Table:
+        (nodes, edges), memberships = self._own(lists), _opened(parcels, _MEMBERSHIP)
+        ids, links = nodes["node"].copy(), np.concatenate([edges["other"], memberships["circle"]])
+        rows = np.searchsorted(ids, np.concatenate([edges["node"], memberships["node"]]))
+        kept = _firsts(rows * len(links) + _numbered(links))
+        offsets = offsets_of(np.bincount(rows[kept], minlength=len(ids)))
+        return pa.table({"node": ids, "links": list_column(links[kept], offsets)})
+
+
+def _packed(layout: np.dtype, *columns: np.ndarray | bool) -> np.ndarray:
+    records = np.empty(len(columns[0]), layout)
+    for name, values in zip(layout.names, columns, strict=True):
+        records[name] = values
+    return records
+
+
+def _records(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    return flat_bytes(column)[0].view(layout) if len(column) else np.empty(0, layout)
+
+
+def _posted(origin: pa.Table, parcels: list[tuple[int, np.ndarray, bytes]]) -> pa.Table:
+    """Parcels from the shard of `origin`, each given as its receiver, its records and its nodes."""
+    sender = origin["shard"][0].as_py()
+    rows = [dict(zip(_PARCEL_FIELDS, (shard, sender, records.tobytes(), nodes))) for shard, records, nodes in parcels]
+    return pa.Table.from_pylist(rows, pa.schema(_PARCEL_FIELDS))
+
+
+def _opened(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
+    """The records of some parcels, in an order that does not depend on how they arrived."""
+    return _records(parcels.sort_by("sender")["records"], layout) if parcels.num_rows else np.empty(0, layout)
+
+
+def _lists(origin: pa.Table, nodes: np.ndarray, edges: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "shard": origin["shard"],
+            "node": nodes["node"].copy(),
+            "record": binary_column(nodes.view(np.uint8), np.arange(len(nodes) + 1) * nodes.itemsize),
+            "edges": binary_column(edges.view(np.uint8), offsets * edges.itemsize),
+            "n_fresh": np.diff(offsets_of(edges["is_fresh"])[offsets]),
+        }
+    )
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Small numbers from 0 on that are equal just where the `values` are."""
+    return numbers(pa.array(np.ascontiguousarray(values)).dictionary_encode().indices).astype(np.int64)
+
+
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key stands first, by ascending key."""
+    order = np.argsort(keys)
+    return np.minimum.reduceat(order, run_offsets(keys[order])[:-1])
+
+
+def _best_per(groups: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` highest `scores` of each group stand, group by group and from the highest on."""
+    # The bits of a float sort as the float does once those of a negative one are inverted.
+    bits = (-scores).view(np.int32)
+    order = np.argsort((groups << 32) + (bits ^ ((bits >> 31) & 0x7FFFFFFF)))
+    return order[place_in_run(run_offsets(groups[order])) < count]
+
+
+def _best_partners(
+    nodes: np.ndarray, members: np.ndarray, circles: np.ndarray, is_fresh: np.ndarray, n_proposals: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of `nodes`, by place, with their score. One of the two is fresh, and the score beats the first's floor."""
+    codes, floors = nodes["code"].astype(np.float32), nodes["floor"].copy()
+    codes *= nodes["scale"][:, None]
+    rows = np.argsort(circles, kind="stable")
     offsets = run_offsets(circles[rows])
-    by_size = np.argsort(np.diff(offsets), kind="stable")
+    all_sizes = np.diff(offsets)
+    by_size = np.argsort(all_sizes, kind="stable")
 
     for start in range(0, len(by_size), _CIRCLES_AT_A_TIME):
         chosen = by_size[start : start + _CIRCLES_AT_A_TIME]
-        sizes = np.diff(offsets)[chosen]
+        sizes = all_sizes[chosen]
         places = np.arange(sizes.max())
         is_taken = places < sizes[:, None]
         seats = rows[offsets[chosen][:, None] + places * is_taken]
+        seated, fresh = members[seats], is_fresh[seats]
 
-        scores = codes[seats] @ codes[seats].transpose(0, 2, 1)
-        is_wanted = (is_fresh[seats][:, :, None] | is_fresh[seats][:, None]) & (scores > floors[seats][:, :, None])
+        vectors = codes.take(seated, axis=0)
+        scores = vectors @ vectors.transpose(0, 2, 1)
+        is_wanted = (fresh[:, :, None] | fresh[:, None]) & (scores > floors[seated][:, :, None])
         is_wanted &= is_taken[:, :, None] & is_taken[:, None] & (places[:, None] != places)
-        scores = np.where(is_wanted, scores, -np.inf)
-        top = np.argsort(-scores, axis=2)[:, :, :n_proposals]
-        circle, seat, rank = np.nonzero(np.take_along_axis(is_wanted, top, axis=2))
-        partner = top[circle, seat, rank]
-        yield seats[circle, seat], seats[circle, partner], scores[circle, seat, partner]
+        circle, seat = np.nonzero(is_wanted.sum(axis=2, dtype=np.int32) > n_proposals)
+        surplus = np.argsort(np.where(is_wanted[circle, seat], -scores[circle, seat], np.inf))[:, n_proposals:]
+        is_wanted[circle[:, None], seat[:, None], surplus] = False
+        circle, seat, partner = np.unravel_index(np.flatnonzero(is_wanted), is_wanted.shape)
+        yield seated[circle, seat], seated[circle, partner], scores[circle, seat, partner]
