@@ -374,3 +374,16 @@ def test_an_alert_shows_at_once_and_does_not_flap(spark, output):
         job.process(frame(spark, SLOT_SAMPLES, part), batch_id)
         seen.append(shown(job, "cleared_at", "samples", "peak_lag_bytes"))
     assert seen == [[(None, 2, 101)], [(samples[4]["sampled_at"], 3, 200)]]
+
+
+def test_mirrors_store_no_copy_of_a_definition_with_each_change(spark, output):
+    class Watched(MirrorStream):
+        def deliver(self, ledger, batch_id):
+            assert not {"columns", "keying"} & set(ledger.rows.columns)
+            super().deliver(ledger, batch_id)
+
+    events, inbox = wire.run(DEFINE, wire.insert(9, [1]), wire.insert(9, [2])), Inbox(spark, WAL_EVENTS, output)
+    job = Watched(spark, output)
+    for part in (events[:1], events[1:]):
+        job.drain(inbox.land(frame(spark, WAL_EVENTS, part)))
+    assert shown(job, "column_types", "row_json") == [("id bigint", '{"id":1}'), ("id bigint", '{"id":2}')]

@@ -125,13 +125,15 @@ def twin_counts(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return counted.withColumn("twin", F.transform_values("twin", lambda _, value: F.coalesce(value, F.lit(JSON_NULL))))
 
 
-def catalog_after(catalog: DataFrame, changes: DataFrame, ledger: Ledger, runs: DataFrame) -> DataFrame:
-    """The `catalog` once a batch has used some shapes for its `changes`, and declared some in its `ledger`.
+def catalog_after(
+    catalog: DataFrame, changes: DataFrame, declared: DataFrame, ledger: Ledger, runs: DataFrame
+) -> DataFrame:
+    """The `catalog` once a batch has used some shapes for its `changes`, and `declared` some in its `ledger`.
 
     A Relation message takes effect without waiting for a row. But a run begins by replaying old ones. So
     a known shape counts again only once its run has passed all log that the source's earlier `runs` reached.
     """
-    declared = ledger.rows.where("sound AND definition IS NOT NULL").join(_replay_ends(ledger, runs), list(RUN), "left")
+    declared = declared.join(_replay_ends(ledger, runs), list(RUN), "left")
     place = "struct(seq, msg_idx)"
     mentions = (
         declared.selectExpr(*SHAPE, f"if(seq >= replay_end, {place}, NULL) AS last_used", f"{place} AS declared_at")

@@ -50,13 +50,12 @@ _DIGEST = f"""
 """
 
 
-def keyings_after(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """The latest keying of each relation, and whether the `changes` have turned from one keying to another.
+def keyings_after(before: DataFrame, uses: DataFrame) -> DataFrame:
+    """The latest keying of each relation, and whether some further `uses` have turned from one keying to another.
 
-    That does not matter for a relation whose rows have only ever gone by their `id`.
+    That does not matter for a relation whose rows have only ever gone by their `id`, which `only_ids` says of a use.
     """
-    by_id = "identity <=> row_key AND old_identity <=> old_key AS only_ids"
-    used = changes.selectExpr(*RELATION, "keying", "struct(seq, msg_idx) AS last_used", by_id)
+    used = uses.selectExpr(*RELATION, "keying", "struct(seq, msg_idx) AS last_used", "only_ids")
     return aggregate(
         used.unionByName(before.drop("has_turned")),
         RELATION,

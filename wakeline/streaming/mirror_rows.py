@@ -31,9 +31,12 @@ class MirrorRows:
         self._by_relation = SecondaryIndex(spark, self._table, f"{output}/rows/by_relation", RELATION)
         self._keyings = StateTable(spark, f"{output}/keyings", KEYINGS_SCHEMA)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply the stored `changes` of a batch. Only a relation whose keying changes has all its rows read."""
-        self._keyings.write(keyings_after(self._keyings.latest(batch_id), changes), batch_id)
+    def apply(self, changes: DataFrame, uses: DataFrame, batch_id: int) -> None:
+        """Apply the stored `changes` of a batch, whose keyings `uses` sums up as `keyings_after` needs them.
+
+        Only a relation whose keying changes has all its rows read.
+        """
+        self._keyings.write(keyings_after(self._keyings.latest(batch_id), uses), batch_id)
         turning = self._keyings.lookup(batch_id + 1).where("has_turned").select(*RELATION)
         if turning.isEmpty():
             outcome = self._under_one_keying(changes, batch_id)

@@ -9,7 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.columns import POSITION_TYPE, TABLE
+from wakeline.columns import POSITION, POSITION_TYPE, TABLE
 from wakeline.functions.framing import Layout
 from wakeline.operators.changes import CAPTURED_COPY, captured_changes
 from wakeline.operators.images import image_columns
@@ -28,6 +28,8 @@ from wakeline.operators.mirror_schema import (
     visible_members,
 )
 from wakeline.operators.rekeying import KEYING
+from wakeline.plans.grouping import aggregate
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.scratch import broadcast_if_small, materialize
 from wakeline.sinks.batches import KeyedTable, SeenSet, StateTable
@@ -35,6 +37,10 @@ from wakeline.sources.tables import no_rows
 from wakeline.streaming.capture import CaptureStream
 from wakeline.streaming.mirror_rows import MirrorRows
 
+_DEFINITION = ["source_id", "defined_seq", "defined_idx"]
+"""The Relation message that explains a change. Changes carry this, and not the definition itself."""
+_DEFINED_AT = "relation.seq AS defined_seq", "relation.msg_idx AS defined_idx"
+
 _COLUMNS = "ARRAY<STRUCT<name STRING, type STRING>>"
 _NAMED_RELATION = "source_id STRING, rel_id BIGINT, schema_name STRING, table_name STRING"
 _CATALOG_SCHEMA = f"{_NAMED_RELATION}, columns {_COLUMNS}, last_used {POSITION_TYPE}"
@@ -77,30 +83,44 @@ class MirrorStream(CaptureStream):
 
     def kept_columns(self) -> Sequence[str | Column]:
         identities = row_identity(NEW).alias("identity"), row_identity(OLD).alias("old_identity")
-        shape = typed_columns().alias("columns"), F.expr(f"{HAS_FULL_IDENTITY} AS has_full_identity")
-        return (*image_columns(), *identities, *shape, F.expr(KEYING))
+        relation = f"{HAS_FULL_IDENTITY} AS has_full_identity", *_DEFINED_AT
+        return (*image_columns(), *identities, *map(F.expr, relation))
 
     def refine(self, decoded: DataFrame) -> DataFrame:
         readable = decoded.withColumns({f"{image}values": readable_values(image) for image in (NEW, OLD)})
         # A Relation message is described by its own definition, not by the one that it replaces.
-        described = readable.withColumn("relation", F.coalesce(declared_relation(), "relation"))
-        return described.withColumns({name: F.col("relation")[name] for name in TABLE})
+        return readable.withColumns({name: F.coalesce(f"definition.{name}", name) for name in TABLE})
 
     def deliver(self, ledger: Ledger, batch_id: int) -> None:
-        keys = "identity", "old_identity", "has_full_identity", "keying"
-        arrived = captured_changes(ledger, "rel_id", "members", "old_members", "columns", *keys)
-        changes = self._seen.unseen(materialize(arrived), batch_id)
+        keys = "identity", "old_identity", "has_full_identity"
+        arrived = captured_changes(ledger, "rel_id", "members", "old_members", "defined_seq", "defined_idx", *keys)
+        changes, shapes = concurrently(
+            self.spark,
+            lambda: self._seen.unseen(materialize(arrived), batch_id),
+            lambda: Lookup(self._shapes(ledger, batch_id)),
+        )
+        uses = materialize(_uses(changes).join(shapes.rows, _DEFINITION))
+        declared = ledger.rows.where("sound AND definition IS NOT NULL").withColumns(
+            {"defined_seq": F.col("seq"), "defined_idx": F.col("msg_idx")}
+        )
         _, routes, _ = concurrently(
             self.spark,
-            lambda: self._rows.apply(changes, batch_id),
-            lambda: self._update_catalog(changes, ledger, batch_id),
+            lambda: self._rows.apply(shapes.join_to(changes, _DEFINITION, salt_by=POSITION), uses, batch_id),
+            lambda: self._update_catalog(uses, declared.join(shapes.rows, _DEFINITION), ledger, batch_id),
             lambda: self._seen.add(changes, batch_id),
         )
         self._update_mirrors(routes, batch_id)
 
-    def _update_catalog(self, changes: DataFrame, ledger: Ledger, batch_id: int) -> DataFrame:
+    def _shapes(self, ledger: Ledger, batch_id: int) -> DataFrame:
+        """The `columns` and `keying` of each definition that a batch can use, worked out once for all its rows."""
+        message = "source_id", *POSITION, "definition"
+        known = ledger.rows.select(*message).union(self.in_force.latest(batch_id).select(*message))
+        relations = known.where("definition IS NOT NULL").distinct().withColumn("relation", declared_relation())
+        return relations.select("source_id", *map(F.expr, (*_DEFINED_AT, KEYING)), typed_columns().alias("columns"))
+
+    def _update_catalog(self, uses: DataFrame, declared: DataFrame, ledger: Ledger, batch_id: int) -> DataFrame:
         """Record the definitions in force. Returns a route from each relation to its table, and to any it has left."""
-        catalog = catalog_after(self._catalog.latest(batch_id), changes, ledger, self.runs.latest(batch_id))
+        catalog = catalog_after(self._catalog.latest(batch_id), uses, declared, ledger, self.runs.latest(batch_id))
         self._catalog.write(catalog, batch_id)
         self._live.write(live_relations(self._catalog.latest(batch_id + 1)), batch_id)
 
@@ -153,6 +173,13 @@ class MirrorStream(CaptureStream):
         return self._contents(entry).select(*table, "_source_id", "_key", F.lit(schema.description), row_json)
 
 
+def _uses(changes: DataFrame) -> DataFrame:
+    """Per definition, the position of the last of the `changes` under it, and whether they all went by their `id`."""
+    by_id = "every(identity <=> row_key AND old_identity <=> old_key)"
+    uses = aggregate(changes, [*_DEFINITION, "rel_id", *TABLE], last="max(struct(seq, msg_idx))", only_ids=by_id)
+    return uses.selectExpr("* EXCEPT (last)", "last.*")
+
+
 def _each(tables: DataFrame) -> Iterator[Row]:
     """One catalog entry per table. Every table has a schema of its own, and so needs a plan of its own."""
     return tables.distinct().toLocalIterator()
