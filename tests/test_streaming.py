@@ -14,7 +14,8 @@ from tests.frames import frame, message
 from tests.model.basics import Tables
 from tests.wire import UNCHANGED, WEEK_START
 from wakeline.errors import DrillFailed, OutOfOrderBatch, PublishFailed
-from wakeline.operators.settings import resolve_settings
+from wakeline.operators.early_stalls import TRIAL_EVENTS_SETTING
+from wakeline.operators.settings import resolve_settings, uniform_settings
 from wakeline.sinks.stand_ins import broker_down_from, healthy_broker
 from wakeline.sources.inbox import Inbox
 from wakeline.sources.tables import BROKER_MESSAGES, CLAIM_OBJECTS, CONNECTORS, SLOT_SAMPLES, WAL_EVENTS
@@ -387,3 +388,31 @@ def test_mirrors_store_no_copy_of_a_definition_with_each_change(spark, output):
     for part in (events[:1], events[1:]):
         job.drain(inbox.land(frame(spark, WAL_EVENTS, part)))
     assert shown(job, "column_types", "row_json") == [("id bigint", '{"id":1}'), ("id bigint", '{"id":2}')]
+
+
+def stalling_early(spark, output):
+    """A stream whose second and fourth events are large, a job for any limit, and the last `seq` each step decodes."""
+    session, decoded = spark.newSession(), []
+    session.conf.set(TRIAL_EVENTS_SETTING, "10")
+
+    class Watched(BrokerStream):
+        def deliver(self, ledger, batch_id):
+            decoded.append(ledger.rows.selectExpr("max(seq)").first()[0])
+            super().deliver(ledger, batch_id)
+
+    def job_with(limit):
+        return Watched(session, output, session.sql("SELECT 'shop' AS source_id").withColumns(uniform_settings(limit)))
+
+    rows = (wire.insert(9, ["x" * size]) for size in (600, 1, 1200, *[1] * 60))
+    events = wire.run(wire.relation(9, "public.notes", [("note", wire.TEXT)]), *rows)
+    return Inbox(session, WAL_EVENTS, output).land(frame(session, WAL_EVENTS, events)), job_with, decoded
+
+
+def test_a_drain_that_soon_stalls_again_leaves_the_rest_of_the_backlog_undecoded(spark, output):
+    stream, job_with, decoded = stalling_early(spark, output)
+    job_with(500).drain(stream)
+    assert rows_of(job_with(1000).release_stalled().select("seq")) == [(4,)]
+    assert stored_rows(f"{output}/spool", "seq") == [(seq,) for seq in range(4, 65)]
+    assert job_with(2000).release_stalled().isEmpty()
+    assert decoded[1:] == [4, 64]
+    assert shown(job_with(2000), "seq") == [(seq,) for seq in range(2, 65)]
