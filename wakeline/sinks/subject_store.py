@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import ENVELOPE_ID, LOCATION, LOCATION_SCHEMA, POSITION, POSITION_TYPE
 from wakeline.plans.grouping import aggregate
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.scratch import materialize, scratch_scope
 from wakeline.plans.timeline import along_timeline, running_sum
 from wakeline.sinks.listed import ListedFiles, Listing, file_names
@@ -28,6 +29,7 @@ _RANGES = Listing(
     },
 )
 _SOURCE_ORDER = "xxhash64(source_id)"
+_LANE = "struct(subject, source_id) AS lane"
 
 
 class SubjectStore:
@@ -124,9 +126,23 @@ def _untidy(entries: DataFrame, target_bytes: int) -> DataFrame:
 
 
 def _packed(messages: DataFrame, total_bytes: int, target_bytes: int) -> DataFrame:
-    """Cut each subject into pieces at the multiples of the target, and give no task two pieces of one subject."""
-    ordered = messages.selectExpr(*STORED_COLUMNS, "payload_bytes", f"{_SOURCE_ORDER} AS source_order")
-    summed = along_timeline(ordered, ["subject"], ["source_order", *POSITION], end=running_sum(F.col("payload_bytes")))
-    tasks = max(total_bytes // target_bytes + 1, messages.sparkSession.sparkContext.defaultParallelism)
-    piece = f"(end - (payload_bytes + 1) div 2) div {target_bytes}"
-    return summed.repartitionById(tasks, F.expr(f"int(pmod(hash(subject) + {piece}, {tasks}))"))
+    """Cut each subject into pieces at the multiples of the target, and give no task two pieces of one subject.
+
+    The pieces are worked out from positions and sizes alone, so the payloads are shuffled only once.
+    """
+    sizes = messages.selectExpr("subject", "source_id", *POSITION, "payload_bytes", f"{_SOURCE_ORDER} AS source_order")
+    summed = along_timeline(sizes, ["subject"], ["source_order", *POSITION], end=running_sum(F.col("payload_bytes")))
+    piece = F.expr(f"(end - (payload_bytes + 1) div 2) div {target_bytes} AS piece")
+    starts = aggregate(summed, ["subject", "source_id", piece], first="min(struct(seq, msg_idx))")
+    pieces = Lookup(aggregate(starts, [F.expr(_LANE)], pieces="sort_array(collect_list(struct(first, piece)))"))
+
+    # A binary search for the last of its source's pieces that starts at or before each message.
+    most = total_bytes // target_bytes + 1
+    placed = pieces.join_to(messages.selectExpr("*", _LANE), ["lane"], salt_by=POSITION).withColumn("at", F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        further = f"at + {1 << bit}"
+        is_reached = f"get(pieces, {further}).first <= struct(seq, msg_idx)"
+        placed = placed.withColumn("at", F.expr(f"if({is_reached}, {further}, at)"))
+    tasks = max(most, messages.sparkSession.sparkContext.defaultParallelism)
+    task = f"int(pmod(hash(subject) + pieces[at].piece, {tasks})) AS task"
+    return placed.selectExpr(*STORED_COLUMNS, "payload_bytes", task).repartitionById(tasks, "task")
