@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.columns import ENVELOPE_ID, LOCATION, LOCATION_SCHEMA, POSITION
+from wakeline.plans.grouping import aggregate
+from wakeline.plans.lookup import Lookup
 from wakeline.plans.parallel import concurrently
 from wakeline.plans.pruning import reach_of
-from wakeline.plans.scratch import materialize
-from wakeline.plans.timeline import along_timeline, running_count
+from wakeline.plans.scratch import COMPACT, materialize
+from wakeline.plans.timeline import along_timeline, running_count, running_sum
 from wakeline.sinks.batches import BatchLog
 from wakeline.sinks.tables import Folders, claim, folder_name
 from wakeline.sources import files
@@ -16,6 +19,8 @@ from wakeline.sources.tables import no_rows
 
 _SOURCE_FOLDER = folder_name("source_id")
 _LINES_SCHEMA = "source_folder STRING, batch_id BIGINT, part BIGINT, block BIGINT, place BIGINT, line STRING"
+_BLOCK = ("source_folder", "batch_id", "part", "block")
+"""A stretch of one file that a single task reads."""
 _WHOLE_AND_UNMARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -75,12 +80,14 @@ class TextLog:
 
     def numbered_lines(self) -> DataFrame:
         """Every `line` of the text files, with its envelope and its `line_no` in its source's log."""
-
-        def numbered(rows: DataFrame, *order: str) -> DataFrame:
-            return along_timeline(rows, ["source_folder"], ["batch_id", *order], line_no=running_count())
-
-        lines = numbered(materialize(self._placed_lines()), "part", "block", "place")
-        envelopes = numbered(self.logged.read().selectExpr("*", f"{_SOURCE_FOLDER} AS source_folder"), *POSITION)
+        stored = materialize(self._placed_lines(), options=COMPACT)
+        # The lines of a block have consecutive places, so they are numbered where they lie, by what precedes it.
+        blocks = aggregate(stored, _BLOCK, n_lines="count(*)", last_place="max(place)")
+        summed = along_timeline(materialize(blocks), _BLOCK[:1], _BLOCK[1:], last_no=running_sum(F.col("n_lines")))
+        shifts = Lookup(summed.selectExpr(*_BLOCK, "last_no - last_place AS shift"))
+        lines = shifts.join_to(stored, _BLOCK, salt_by=["place"]).withColumn("line_no", F.expr("place + shift"))
+        logged = self.logged.read().selectExpr("*", f"{_SOURCE_FOLDER} AS source_folder")
+        envelopes = along_timeline(logged, ["source_folder"], ["batch_id", *POSITION], line_no=running_count())
         return envelopes.join(lines, ["source_folder", "line_no"]).select(*LOCATION, "line_no", "line")
 
     def _staged_lines(self, batch_id: int) -> str:
