@@ -416,3 +416,11 @@ def test_a_drain_that_soon_stalls_again_leaves_the_rest_of_the_backlog_undecoded
     assert job_with(2000).release_stalled().isEmpty()
     assert decoded[1:] == [4, 64]
     assert shown(job_with(2000), "seq") == [(seq,) for seq in range(2, 65)]
+
+
+def test_a_batch_spools_what_lies_behind_an_early_stall_without_decoding_it(spark, output):
+    stream, job_with, decoded = stalling_early(spark, output)
+    job = job_with(1000)
+    job.drain(stream)
+    assert (decoded, shown(job, "seq")) == ([4], [(2,), (3,)])
+    assert stored_rows(f"{output}/spool", "seq") == [(seq,) for seq in range(4, 65)]
