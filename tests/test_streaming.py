@@ -424,3 +424,18 @@ def test_a_batch_spools_what_lies_behind_an_early_stall_without_decoding_it(spar
     job.drain(stream)
     assert (decoded, shown(job, "seq")) == ([4], [(2,), (3,)])
     assert stored_rows(f"{output}/spool", "seq") == [(seq,) for seq in range(4, 65)]
+
+
+def test_deduplication_hands_python_small_batches_and_leaves_the_session_as_it_was(spark, output):
+    session, setting, sizes = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch", []
+
+    class Watched(DedupeStream):
+        def process(self, batch, batch_id):
+            sizes.append(batch.sparkSession.conf.get(setting, None))
+            super().process(batch, batch_id)
+
+    rows = [message(seq, 5, "insert", row) for seq, row in enumerate([{"id": 1, "n": 2}, {"n": 2}] * 2)]
+    job = Watched(session, output)
+    job.drain(Inbox(session, BROKER_MESSAGES, output).land(frame(session, BROKER_MESSAGES, rows)))
+    assert (set(sizes), session.conf.get(setting, None)) == ({"2097152"}, None)
+    assert shown(job, "row_identity") == [("1",), ('{"n":2}',)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.columns import MESSAGE
 from wakeline.operators.changes import COPY
 from wakeline.operators.envelopes import ROW_DIGEST
-from wakeline.operators.feed import ENVELOPE, ROW_JSON, feed_envelopes, parse_payloads
+from wakeline.operators.feed import ENVELOPE, KEYLESS_ROW_JSON, feed_envelopes, parse_payloads
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.thinning import drop_local_repeats
 from wakeline.sinks.batches import BatchLog, KeyedTable
@@ -34,7 +34,7 @@ class DedupeStream(StreamJob):
         self.changes = BatchLog(spark, f"{output}/changes", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        envelopes = feed_envelopes(stream, row_json=ROW_JSON).withColumn("row_digest", F.expr(ROW_DIGEST))
+        envelopes = feed_envelopes(stream, row_json=KEYLESS_ROW_JSON).withColumn("row_digest", F.expr(ROW_DIGEST))
         copies = envelopes.selectExpr(
             *COPY, "coalesce(row_key, row_json) AS row_identity", "stream_seq", "payload", "published_at"
         )
