@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.columns import ENVELOPE_ID, LOCATION, LOCATION_SCHEMA, POSITION, POSITION_TYPE
 from wakeline.plans.grouping import aggregate
 from wakeline.plans.lookup import Lookup
-from wakeline.plans.scratch import materialize, scratch_scope
+from wakeline.plans.scratch import broadcast_if_small, materialize, scratch_scope
 from wakeline.plans.timeline import along_timeline, running_sum
 from wakeline.sinks.listed import ListedFiles, Listing, file_names
 from wakeline.sinks.tables import BY_SUBJECT
@@ -50,9 +50,12 @@ class SubjectStore:
         version, missing = self.files.next_version(), messages.select(*STORED_COLUMNS)
         with scratch_scope(self._spark):
             if version and (nearby := file_names(self._entries_meeting(messages))):
-                missing = materialize(missing.join(self.files.read(nearby), list(ENVELOPE_ID), "left_anti"))
-                if missing.isEmpty():
+                # Positions alone show that a batch is a repeat, and then its payloads are never read.
+                ids = list(ENVELOPE_ID)
+                lacking = broadcast_if_small(missing.select(ids).join(self.files.read(nearby), ids, "left_anti"))
+                if lacking.isEmpty():
                     return
+                missing = missing.join(lacking, ids, "left_semi")
             # Each subject comes together in one file, unless it is large enough for several.
             sized = missing.selectExpr("*", "bigint(octet_length(payload)) AS payload_bytes")
             self.files.write(sized.hint("rebalance", "subject"), version, packed_to=F.lit(None).cast("long"))
